@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,18 +11,20 @@ from modelyard.sources.storage import Folder
 
 
 def read_objects(spark: SparkSession, root: str, *, pattern: str = "*", key_prefix: str = "") -> DataFrame:
-    """The files under ``root`` whose name matches ``pattern``, as (object_key, content, modified_at).
+    """The files under ``root`` whose name matches ``pattern``, as (object_key, content).
 
     The key is ``key_prefix`` plus the path below ``root``. Selecting only keys reads no bytes.
-    Spark's listing skips files of no bytes and names that start with ``_`` or ``.`` below the root.
+    As everywhere in Spark, names below the root that start with ``_`` or ``.`` are hidden.
     """
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
-    below_root = F.substr("path", F.lit(len(Folder(spark, root).qualified_path()) + 2))
-    return files.select(
-        F.concat(F.lit(key_prefix), below_root).alias("object_key"),
-        "content",
-        F.col("modificationTime").alias("modified_at"),
-    )
+    # Spark lists files of no bytes but doesn't scan them; their names come from the listing it already holds.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
+    empty = listed.select(path.alias("path"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
+
+    below_root = F.substr("path", F.lit(len(Folder(spark, root).qualified_path().rstrip("/")) + 2))
+    key = F.concat(F.lit(key_prefix), below_root).alias("object_key")
+    return files.select("path", "content").unionByName(empty).select(key, "content")
 
 
 def read_lines(spark: SparkSession, path: str, *, encoding: str = "UTF-8", pattern: str = "*") -> DataFrame:

@@ -28,10 +28,9 @@ def store_feature_matrix(
 
     ``csv_files`` names the training, validation and store CSV files to read instead of the tables.
     """
-    path = f"{output_folder(spark, output, 'store_matrix')}/matrices"
     matrix = _matrix(spark, data, csv_files)
-    matrix.write.parquet(path, partitionBy="file_name")
-    return spark.read.schema(matrix.schema).parquet(path).select(*matrix.columns)
+    matrix.write.parquet(f"{output_folder(spark, output, 'store_matrix')}/matrices", partitionBy="file_name")
+    return matrix
 
 
 def store_days_random_split(

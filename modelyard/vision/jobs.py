@@ -39,7 +39,10 @@ def _training_table(objects: DataFrame, folder: str) -> VersionedTable:
 
 
 def _append_second_release(objects: DataFrame, table: VersionedTable) -> int:
-    return table.append_absent(photos.table_rows(photos.listed_photos(objects, SECOND_RELEASE)), ["key"])
+    """The version that holds both releases. Run again with nothing new, it adds no further version."""
+    absent = photos.table_rows(photos.listed_photos(objects, SECOND_RELEASE)).join(table.read(), "key", "left_anti")
+    latest = table.latest_version()
+    return latest if latest > 0 and absent.isEmpty() else table.append(absent)
 
 
 def _releases(objects: DataFrame) -> list[DataFrame]:
