@@ -24,13 +24,15 @@ def token_f1(first: Column, second: Column) -> Column:
         return F.size(tokens) - F.size(F.array_remove(tokens, token))
 
     shared = F.aggregate(
-        F.array_intersect(first, second), F.lit(0), lambda count, token: count + F.least(occurrences(first, token), occurrences(second, token))
+        F.array_intersect(first, second),
+        F.lit(0),
+        lambda count, token: count + F.least(occurrences(first, token), occurrences(second, token)),
     )
     return F.coalesce(F.try_divide(2 * shared, F.size(first) + F.size(second)), F.lit(1.0))
 
 
 def grade(answers: DataFrame) -> DataFrame:
-    """Add ``has_answer``, ``exact`` and ``f1`` to rows with a predicted ``answer`` and gold ``answers``; the best gold counts."""
+    """Add ``has_answer``, ``exact`` and ``f1`` for a predicted ``answer`` and the best of its gold ``answers``."""
     golds = F.filter(F.transform("answers", answer_tokens), lambda tokens: F.size(tokens) > 0)
     tokenised = answers.withColumns({"predicted": answer_tokens(F.col("answer")), "golds": golds})
     golds = F.when(F.size("golds") > 0, F.col("golds")).otherwise(F.array(F.array().cast("array<string>")))

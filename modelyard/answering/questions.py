@@ -47,7 +47,12 @@ def read_questions(objects: DataFrame) -> DataFrame:
     entries = (
         _documents(objects)
         .select("object_key", F.posexplode(articles).alias("article_no", "article"))
-        .select("object_key", "article_no", "article.title", F.posexplode("article.paragraphs").alias("paragraph_no", "paragraph"))
+        .select(
+            "object_key",
+            "article_no",
+            "article.title",
+            F.posexplode("article.paragraphs").alias("paragraph_no", "paragraph"),
+        )
         .select("*", "paragraph.context", F.posexplode("paragraph.qas").alias("entry_no", "entry"))
     )
     is_impossible = F.coalesce("entry.is_impossible", F.lit(False))

@@ -51,11 +51,15 @@ def with_logits(windows: DataFrame, reader: Reader, layout: Layout = DEFAULT_LAY
 
     def read(*texts: pa.Array) -> pa.Array:
         calls = [
-            shipped.value(*[list(map(_split, column.slice(start, WINDOWS_PER_CALL).to_pylist())) for column in texts], positions)
+            shipped.value(
+                *[list(map(_split, column.slice(start, WINDOWS_PER_CALL).to_pylist())) for column in texts], positions
+            )
             for start in range(0, len(texts[0]), WINDOWS_PER_CALL)
         ]
         logits = np.concatenate(calls)
-        return pa.StructArray.from_arrays([from_matrix(logits[:, 0]), from_matrix(logits[:, 1])], ["start_logits", "end_logits"])
+        return pa.StructArray.from_arrays(
+            [from_matrix(logits[:, 0]), from_matrix(logits[:, 1])], ["start_logits", "end_logits"]
+        )
 
     logits = batch_udf(read, "struct<start_logits: array<double>, end_logits: array<double>>")(*_window_texts())
     return windows.withColumn("logits", logits).select(*windows.columns, "logits.*")
@@ -72,7 +76,9 @@ def _neighbour_matches(question: Words, words: Words) -> np.ndarray:
     return padded[np.arange(len(words))[:, None] + np.arange(2 * REACH + 1)]
 
 
-def _lay_out(questions: Sequence[Words], word_logits: Sequence[np.ndarray], positions: int, first: float, others: float) -> np.ndarray:
+def _lay_out(
+    questions: Sequence[Words], word_logits: Sequence[np.ndarray], positions: int, first: float, others: float
+) -> np.ndarray:
     logits = np.full((len(questions), 2, positions), others)
     logits[:, :, 0] = first
     for window, question, scores in zip(logits, questions, word_logits):
@@ -98,8 +104,12 @@ class TrainedReader:
     abstain_below: float = -3.0
 
     def __call__(self, questions: Sequence[Words], contexts: Sequence[Words], positions: int) -> np.ndarray:
-        flags = (np.unpackbits(_neighbour_matches(*window), axis=1, bitorder="little") for window in zip(questions, contexts))
-        return _lay_out(questions, [self.model(features) for features in flags], positions, first=self.abstain_below, others=-1e4)
+        flags = (
+            np.unpackbits(_neighbour_matches(*window), axis=1, bitorder="little") for window in zip(questions, contexts)
+        )
+        return _lay_out(
+            questions, [self.model(features) for features in flags], positions, first=self.abstain_below, others=-1e4
+        )
 
 
 def _patterns(question: str, context: str) -> np.ndarray:
@@ -122,6 +132,9 @@ def train_reader(training_windows: DataFrame) -> LinearModel:
     counts = words.groupBy("pattern", *[(F.col("word") == F.col(name)).alias(name) for name in ends]).count()
     flags = F.transform(F.sequence(F.lit(0), F.lit(FEATURES - 1)), lambda bit: F.getbit("pattern", bit).cast("double"))
     examples = stage(counts.select(flags.alias("features"), F.col("count").alias("weight"), *ends))
-    fits = [fit_classifier(examples.withColumnRenamed(name, "label"), FEATURES, 2, penalty=1e-4, iterations=15) for name in ends]
+    fits = [
+        fit_classifier(examples.withColumnRenamed(name, "label"), FEATURES, 2, penalty=1e-4, iterations=15)
+        for name in ends
+    ]
     odds = np.stack([fit.matrix[:, 1] - fit.matrix[:, 0] for fit in fits], axis=1)
     return LinearModel(odds[0], odds[1:])

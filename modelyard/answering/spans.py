@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.answering.windows import DEFAULT_LAYOUT, Layout, context_offset
-from modelyard.functions.arrays import all_finite, let
+from modelyard.functions.arrays import all_finite, let, softmax
 from modelyard.sources.exports import write_json
 
 BEST_COUNT = 20
@@ -27,59 +27,108 @@ def _peaks(logits: str, count: int, first_word: Column, end_word: Column) -> Col
     backwards = F.sequence(F.lit(0), 1 - F.size(logits), F.lit(-1)).alias("back")
     highest = F.slice(F.sort_array(F.arrays_zip(F.col(logits).alias("logit"), backwards), asc=False), 1, count)
     peaks = F.transform(
-        highest, lambda peak: F.struct((-peak.back - context_offset()).alias("word"), peak.logit.cast("double").alias("logit"))
+        highest,
+        lambda peak: F.struct((-peak.back - context_offset()).alias("word"), peak.logit.cast("double").alias("logit")),
     )
     return F.filter(peaks, lambda peak: (peak.word >= first_word) & (peak.word < end_word))
 
 
 def _candidate(text: Column, score: Column) -> Column:
-    return F.struct(text.alias("text"), score.alias("score"))
+    """A struct that sorts by falling score, then by text."""
+    return F.struct((0 - score).alias("cost"), text.alias("text"))
 
 
-def best_spans(windows: DataFrame, may_abstain: Column, count: int = BEST_COUNT, longest: int = LONGEST_ANSWER) -> DataFrame:
-    """Each question's ``count`` best distinct texts and, where ``may_abstain``, the empty text, with softmax probabilities.
+def _best_distinct(candidates: Column, count: int) -> Column:
+    """The best ``count`` texts of a list of candidates, in order, each with its best score."""
 
-    Only a window's top logits are paired, within its own row, so it gives ``count`` squared candidates at most.
-    """
+    def first_of_each_text(ordered: Column) -> Column:
+        return let(
+            ordered.text,
+            lambda texts: F.transform(
+                F.slice(F.array_distinct(texts), 1, count), lambda text: ordered[F.array_position(texts, text) - 1]
+            ),
+        )
+
+    return let(F.sort_array(candidates), first_of_each_text)
+
+
+def _window_spans(count: int, longest: int) -> Column:
+    """A window's candidates: its top starts, where it owns the word, paired with its top ends."""
+
+    def span(start: Column, end: Column) -> Column:
+        words = F.slice("words", start.word + 1, end.word - start.word + 1)
+        return _candidate(F.array_join(words, " "), start.logit + end.logit)
 
     def spans_from(start: Column, ends: Column) -> Column:
-        return F.transform(
-            F.filter(ends, lambda end: (end.word - start.word).between(0, longest - 1)),
-            lambda end: _candidate(F.array_join(F.slice("words", start.word + 1, end.word - start.word + 1), " "), start.logit + end.logit),
-        )
+        within_reach = F.filter(ends, lambda end: (end.word - start.word).between(0, longest - 1))
+        return F.transform(within_reach, lambda end: span(start, end))
 
     starts = _peaks("start_logits", count, F.col("owned_from"), F.col("owned_to"))
-    ends = _peaks("end_logits", count, F.lit(0), F.size("words"))
-    spans = let(ends, lambda bound: F.flatten(F.transform(starts, lambda start: spans_from(start, bound))))
-    abstention = _candidate(F.when(may_abstain, NO_ANSWER), F.col("start_logits")[0].cast("double") + F.col("end_logits")[0])
-    candidates = windows.select("question_id", F.inline(F.array_append(spans, abstention))).where(F.col("text").isNotNull())
+    return let(
+        _peaks("end_logits", count, F.lit(0), F.size("words")),
+        lambda ends: F.flatten(F.transform(starts, lambda start: spans_from(start, ends))),
+    )
+
+
+def best_spans(
+    windows: DataFrame, may_abstain: Column, count: int = BEST_COUNT, longest: int = LONGEST_ANSWER
+) -> DataFrame:
+    """One row per question with its ``candidates``, a list of (rank, text, score, probability).
 
-    abstains, score = F.col("text") == NO_ANSWER, F.col("score")
-    texts = candidates.groupBy("question_id", "text").agg(F.when(abstains, F.min(score)).otherwise(F.max(score)).alias("score"))
-    # A question's texts all come from its one context, which bounds these windows.
-    question = Window.partitionBy("question_id")
-    ranked = texts.withColumn("rank", F.least(F.row_number().over(question.orderBy(score.desc(), "text")), F.lit(count + 1)))
-    kept = ranked.where((F.col("rank") <= count) | abstains).withColumn("weight", F.exp(score - F.max(score).over(question)))
-    probability = F.col("weight") / F.sum("weight").over(question)
-    return kept.select("question_id", "rank", "text", score, probability.alias("probability"))
+    They are its ``count`` best distinct texts. Where ``may_abstain``, the empty text competes too,
+    with its lowest score in any window, and is added last if it doesn't make the list. A text among
+    a question's best is among the best of the window that scores it highest, so each window passes
+    on only ``count`` texts.
+    """
+    abstention = F.when(may_abstain, F.col("start_logits")[0].cast("double") + F.col("end_logits")[0])
+    pruned = windows.select(
+        "question_id",
+        _best_distinct(_window_spans(count, longest), count).alias("spans"),
+        abstention.alias("abstention"),
+    )
+    questions = pruned.groupBy("question_id").agg(
+        _best_distinct(F.flatten(F.collect_list("spans")), count).alias("spans"),
+        F.min("abstention").alias("abstention"),
+    )
+
+    def ranked(ordered: Column) -> Column:
+        def entry(probability: Column, index: Column) -> Column:
+            text, score = ordered[index].text.alias("text"), (0 - ordered[index].cost).alias("score")
+            return F.struct((index + 1).alias("rank"), text, score, probability.alias("probability"))
+
+        return F.transform(softmax(F.transform(ordered, lambda candidate: -candidate.cost)), entry)
+
+    no_answer = F.when(F.col("abstention").isNotNull(), _candidate(F.lit(NO_ANSWER), F.col("abstention")))
+    candidates = F.filter(
+        F.sort_array(F.array_compact(F.array_append("spans", no_answer))),
+        lambda candidate, index: (index < count) | (candidate.text == NO_ANSWER),
+    )
+    return questions.select("question_id", let(candidates, ranked).alias("candidates"))
+
+
+def span_rows(spans: DataFrame) -> DataFrame:
+    """One row per question and rank."""
+    return spans.select("question_id", F.inline_outer("candidates")).where(F.col("rank").isNotNull())
 
 
 def choose_answers(questions: DataFrame, spans: DataFrame, abstain_above: float = 0.0) -> DataFrame:
     """Add ``answer``, ``span_score`` and ``null_odds``: the best span, unless the empty text beats it by too much."""
-    abstains = F.col("text") == NO_ANSWER
-    span_score = F.max(F.when(~abstains, F.col("score")))
-    best = spans.groupBy("question_id").agg(
-        F.min_by("text", F.when(~abstains, F.col("rank"))).alias("span"),
-        span_score.alias("span_score"),
-        (F.max(F.when(abstains, F.col("score"))) - span_score).alias("null_odds"),
+    span = F.get(F.filter("candidates", lambda candidate: candidate.text != NO_ANSWER), 0)
+    no_answer = F.get(F.filter("candidates", lambda candidate: candidate.text == NO_ANSWER), 0)
+    best = spans.select(
+        "question_id",
+        span.text.alias("span"),
+        span.score.alias("span_score"),
+        (no_answer.score - span.score).alias("null_odds"),
     )
     answer = F.when(F.col("span").isNull() | (F.col("null_odds") > abstain_above), NO_ANSWER).otherwise(F.col("span"))
-    return questions.join(best, "question_id", "left").select(*questions.columns, answer.alias("answer"), "span_score", "null_odds")
+    return questions.join(best, "question_id", "left").select(
+        *questions.columns, answer.alias("answer"), "span_score", "null_odds"
+    )
 
 
 def write_predictions(answers: DataFrame, spans: DataFrame, folder: str) -> None:
     """Write ``predictions``, ``nbest`` and ``null_odds`` as JSON lines, one per question."""
-    lists = F.sort_array(F.collect_list(F.struct("rank", "text", "score", "probability"))).alias("candidates")
     write_json(answers.select("question_id", "answer"), f"{folder}/predictions")
-    write_json(spans.groupBy("question_id").agg(lists), f"{folder}/nbest")
+    write_json(spans.where(F.size("candidates") > 0), f"{folder}/nbest")
     write_json(answers.where(F.col("null_odds").isNotNull()).select("question_id", "null_odds"), f"{folder}/null_odds")

@@ -97,7 +97,9 @@ def model_features(windows: DataFrame) -> DataFrame:
         F.array_repeat(F.lit(False), F.size("words") - F.col("owned_to")),
     )
     word_count = F.size("words").alias("word_count")
-    return windows.select("question_id", "window_no", "subset", "first_word", word_count, tokens.alias("tokens"), owned.alias("owned"))
+    return windows.select(
+        "question_id", "window_no", "subset", "first_word", word_count, tokens.alias("tokens"), owned.alias("owned")
+    )
 
 
 def locate_answers(questions: DataFrame) -> DataFrame:
@@ -116,9 +118,14 @@ def locate_answers(questions: DataFrame) -> DataFrame:
         .when(F.size(words_of(answer)) == 0, "the answer is blank")
         .when(first.isNull(), "the answer lies outside the context")
         .when(first < 0, "the answer starts before the first word")
-        .when(~F.contains(F.array_join(covered, " "), F.array_join(words_of(answer), " ")), "the answer isn't at its offset")
+        .when(
+            ~F.contains(F.array_join(covered, " "), F.array_join(words_of(answer), " ")),
+            "the answer isn't at its offset",
+        )
+    )
+    located = questions.withColumns(
+        {"answer_from": last_word_within(start + 1), "answer_to": last_word_within(start + F.length(answer))}
     )
-    located = questions.withColumns({"answer_from": last_word_within(start + 1), "answer_to": last_word_within(start + F.length(answer))})
     return located.select("question_id", "question", "context", first, last, problem.alias("problem"))
 
 

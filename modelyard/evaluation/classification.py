@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arithmetic import float_divide, floor_divide
 from modelyard.functions.arrays import all_finite, argmax, cross_entropy
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_count, with_running
 
 PASS = ("experiment_id", "epoch")
@@ -21,8 +22,8 @@ def judge_examples(outputs: DataFrame, classes: int) -> DataFrame:
     """Each labelled example with finite logits, once, with the model's ``guess`` and its cross-entropy ``loss``."""
     logits, label = F.col("logits"), F.col("label")
     usable = outputs.where(label.between(0, classes - 1) & (F.size(logits) == classes) & all_finite(logits))
-    judged = usable.select(*PASS, "example_no", "label", argmax(logits).alias("guess"), cross_entropy(logits, label).alias("loss"))
-    return judged.dropDuplicates([*PASS, "example_no"])
+    verdicts = {"guess": argmax(logits), "loss": cross_entropy(logits, label)}
+    return usable.withColumns(verdicts).drop("logits").dropDuplicates([*PASS, "example_no"])
 
 
 def _is_correct() -> Column:
@@ -34,7 +35,7 @@ def _in_batches(examples: DataFrame, batch_size: int) -> DataFrame:
     return numbered.withColumn("batch_no", floor_divide(F.col("position"), batch_size))
 
 
-def report(examples: DataFrame, class_names: Sequence[str]) -> DataFrame:
+def report(examples: DataFrame, class_names: Sequence[str], keys: Sequence[str] = PASS) -> DataFrame:
     """Precision, recall and F1 per pass and class, NaN where they are 0 over 0, and the pass's accuracy."""
     tallies = [
         F.struct(
@@ -45,11 +46,13 @@ def report(examples: DataFrame, class_names: Sequence[str]) -> DataFrame:
         )
         for number, name in enumerate(class_names)
     ]
-    passes = examples.groupBy(*PASS).agg(F.array(*tallies).alias("classes"), F.avg(_is_correct().cast("int")).alias("accuracy"))
+    passes = examples.groupBy(*keys).agg(
+        F.array(*tallies).alias("classes"), F.avg(_is_correct().cast("int")).alias("accuracy")
+    )
     precision = float_divide(F.col("correct"), F.col("guessed"))
     recall = float_divide(F.col("correct"), F.col("support"))
-    return passes.select(*PASS, F.inline("classes"), "accuracy").select(
-        *PASS,
+    return passes.select(*keys, F.inline("classes"), "accuracy").select(
+        *keys,
         "class_name",
         "support",
         "guessed",
@@ -77,6 +80,13 @@ def accuracy(examples: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     )
 
 
+def by_agreement(examples: DataFrame) -> DataFrame:
+    """Accuracy and loss per pass and level of annotator agreement."""
+    return examples.groupBy(*PASS, "agree_level").agg(
+        F.count("*").alias("examples"), F.avg(_is_correct().cast("int")).alias("accuracy"), F.avg("loss").alias("loss")
+    )
+
+
 def loss(examples: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Cross-entropy per pass: plain, weighted by the rarity of each class, and the weighted one per batch."""
     class_sizes = examples.groupBy(*PASS, "label").agg(F.count("*").alias("class_size"))
@@ -84,8 +94,8 @@ def loss(examples: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
         _in_batches(examples, batch_size)
         .groupBy(*PASS, "batch_no", "label")
         .agg(F.count("*").alias("size"), F.sum("loss").alias("loss"))
-        .join(class_sizes, [*PASS, "label"])
     )
+    cells = join_lookup(cells, class_sizes, [*PASS, "label"])
     # A class weighs the pass's size over its own; the former cancels in every weighted mean.
     batches = cells.groupBy(*PASS, "batch_no").agg(
         F.sum("size").alias("size"),
@@ -105,6 +115,8 @@ def mark_best_epochs(losses: DataFrame) -> DataFrame:
     """Mark the epochs whose ``batch_loss`` is the lowest so far, and the last such epoch as ``kept``."""
     # These windows see one row per epoch, never the examples.
     experiment = Window.partitionBy("experiment_id")
-    marked = losses.select(*PASS, "batch_loss", F.min("batch_loss").over(experiment.orderBy("epoch")).alias("best_so_far"))
+    marked = losses.select(
+        *PASS, "batch_loss", F.min("batch_loss").over(experiment.orderBy("epoch")).alias("best_so_far")
+    )
     marked = marked.withColumn("is_best", F.col("batch_loss") <= F.col("best_so_far") * (1 + _TIE_TOLERANCE))
     return marked.withColumn("kept", F.col("epoch") == F.max(F.when(F.col("is_best"), F.col("epoch"))).over(experiment))

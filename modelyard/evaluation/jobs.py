@@ -21,12 +21,17 @@ def classification_report(spark: SparkSession, data: str) -> DataFrame:
 
 def validation_accuracy(spark: SparkSession, data: str, batch_size: int = classification.BATCH_SIZE) -> DataFrame:
     """Give every pass's true accuracy beside the mean over batches that a training loop reports."""
-    return classification.accuracy(stage(_examples(spark, data).drop("loss")), batch_size)
+    return classification.accuracy(stage(_examples(spark, data).drop("loss", "agree_level")), batch_size)
+
+
+def validation_by_agreement(spark: SparkSession, data: str) -> DataFrame:
+    """Split every pass by how far the annotators agreed, to tell a weak model from doubtful labels."""
+    return classification.by_agreement(_examples(spark, data))
 
 
 def validation_loss(spark: SparkSession, data: str, batch_size: int = classification.BATCH_SIZE) -> DataFrame:
     """Give every pass's cross-entropy: plain, class-weighted, and class-weighted per batch."""
-    return classification.loss(stage(_examples(spark, data).drop("guess")), batch_size)
+    return classification.loss(stage(_examples(spark, data).drop("guess", "agree_level")), batch_size)
 
 
 def best_epochs(spark: SparkSession, data: str, batch_size: int = classification.BATCH_SIZE) -> DataFrame:

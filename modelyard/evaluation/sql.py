@@ -2,7 +2,7 @@
 
 _EXAMPLES = """
 WITH usable AS (
-    SELECT DISTINCT experiment_id, epoch, example_no, label, logits::DOUBLE[] AS z
+    SELECT DISTINCT experiment_id, epoch, example_no, label, agree_level, logits::DOUBLE[] AS z
     FROM eval_logits
     WHERE label IN (0, 1, 2) AND len(logits) = 3 AND isfinite(logits[1]) AND isfinite(logits[2]) AND isfinite(logits[3])
 ),
@@ -36,6 +36,11 @@ SELECT experiment_id, epoch, sum(size)::BIGINT AS examples, sum(hits)::BIGINT AS
 FROM batches GROUP BY ALL
 """
 
+VALIDATION_BY_AGREEMENT = f"""{_EXAMPLES}
+SELECT experiment_id, epoch, agree_level, count(*) AS examples, avg((guess = label)::INT) AS accuracy, avg(loss) AS loss
+FROM examples GROUP BY ALL
+"""
+
 VALIDATION_LOSS = f"""{_EXAMPLES}
 SELECT experiment_id, epoch, sum(size)::BIGINT AS examples, sum(loss_sum) / sum(size) AS loss,
        sum(weighted_sum) / sum(weight_sum) AS weighted_loss, avg(weighted_sum / weight_sum) AS batch_loss
@@ -45,7 +50,8 @@ FROM batches GROUP BY ALL
 BEST_EPOCHS = f"""
 SELECT *, epoch = max(epoch) FILTER (is_best) OVER (PARTITION BY experiment_id) AS kept
 FROM (
-    SELECT experiment_id, epoch, batch_loss, min(batch_loss) OVER (PARTITION BY experiment_id ORDER BY epoch) AS best_so_far,
+    SELECT experiment_id, epoch, batch_loss,
+           min(batch_loss) OVER (PARTITION BY experiment_id ORDER BY epoch) AS best_so_far,
            batch_loss <= best_so_far * (1 + 1e-9) AS is_best
     FROM ({VALIDATION_LOSS})
 )

@@ -15,9 +15,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def indices(count: Column) -> Column:
-    """The integers from 0 to ``count - 1``; empty for a count of 0."""
-    return F.slice(F.sequence(F.lit(0), count), 1, count)
+def once(value: Column) -> Column:
+    """``value`` as a top-level column that a later filter reads, instead of computing it a second time."""
+    return F.explode(F.array(value))
 
 
 def all_finite(values: Column) -> Column:

@@ -12,7 +12,8 @@ import numpy as np
 
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS_OF_COLOUR_TYPE = {0: 1, 2: 3}
-_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+# A row is filtered in one of five ways: 0 none, 1 sub, 2 up, 3 average, 4 Paeth.
+_SUB, _UP, _PAETH = 1, 2, 4
 
 
 def decode(content: bytes | None) -> np.ndarray | None:

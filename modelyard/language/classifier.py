@@ -22,8 +22,14 @@ def with_word_features(examples: DataFrame, buckets: int = WORD_BUCKETS) -> Data
     """The examples with a known label, now a number, and with ``features`` marking their words' buckets."""
     words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
     known = examples.where(F.col("label").isin(*SENTIMENTS))
-    worded = known.select("path", "line_no", "phase", number_of(F.col("label"), SENTIMENTS).alias("label"), words.alias("words"))
-    return HashingTF(numFeatures=buckets, binary=True, inputCol="words", outputCol="features").transform(worded).drop("words")
+    worded = known.select(
+        "path", "line_no", "phase", number_of(F.col("label"), SENTIMENTS).alias("label"), words.alias("words")
+    )
+    return (
+        HashingTF(numFeatures=buckets, binary=True, inputCol="words", outputCol="features")
+        .transform(worded)
+        .drop("words")
+    )
 
 
 def train(examples: DataFrame, buckets: int = WORD_BUCKETS) -> LinearModel:

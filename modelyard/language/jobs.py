@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import argmax, cross_entropy, name_of, softmax
+from modelyard.evaluation import classification
+from modelyard.functions.arrays import argmax, cross_entropy, name_of, number_of, softmax
 from modelyard.language import classifier, phrases, sentiment
 from modelyard.language.wordpiece import Vocabulary, encode_whole
 from modelyard.operators.scoring import LinearModel, Model
@@ -32,7 +33,9 @@ def _vocabulary(spark: SparkSession, data: str) -> Vocabulary:
     return Vocabulary.from_table(read_table(spark, data, "model_weights"), "sentiment")
 
 
-def phrase_bank_split(spark: SparkSession, data: str, output: str | None = None, files: str | None = None, seed: int = 0) -> DataFrame:
+def phrase_bank_split(
+    spark: SparkSession, data: str, output: str | None = None, files: str | None = None, seed: int = 0
+) -> DataFrame:
     """Split raw ``sentence.@label`` files into training, validation and test files under ``sets``.
 
     Ambiguous lines go to ``rejected``. ``files`` names an ISO-8859-1 file or folder to read instead of the table.
@@ -81,7 +84,9 @@ def sentiment_class_weights(spark: SparkSession, data: str, output: str | None =
     return weights
 
 
-def training_batch_order(spark: SparkSession, data: str, batch_size: int = phrases.BATCH_SIZE, seed: int = 0) -> DataFrame:
+def training_batch_order(
+    spark: SparkSession, data: str, batch_size: int = phrases.BATCH_SIZE, seed: int = 0
+) -> DataFrame:
     """Assign examples to batches, shuffled for training; pass the epoch as ``seed`` for a new order each time."""
     return phrases.batch_order(_examples(spark, data), batch_size, seed)
 
@@ -96,6 +101,15 @@ def sentence_sentiment(spark: SparkSession, data: str, model: Model | None = Non
     return scores
 
 
+def sentiment_model_evaluation(spark: SparkSession, data: str, model: Model | None = None) -> DataFrame:
+    """Run a sentiment model over the validation files, and report precision, recall and F1 per file and class."""
+    scorer = sentiment.SentenceScorer.from_table(read_table(spark, data, "model_weights"), model)
+    held_out = _examples(spark, data).where((F.col("phase") == "eval") & F.col("label").isin(*phrases.SENTIMENTS))
+    label = number_of(F.col("label"), phrases.SENTIMENTS).alias("label")
+    scored = scorer.with_logits(held_out.select("path", label, F.col("text").alias("sentence")))
+    return classification.report(scored.withColumn("guess", argmax(F.col("logits"))), phrases.SENTIMENTS, ["path"])
+
+
 def sentiment_classifier_train(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Train a class-weighted sentiment model, save it in ``model`` and score the validation files with it.
 
@@ -109,7 +123,9 @@ def sentiment_classifier_train(spark: SparkSession, data: str, output: str | Non
 
     logits, label = F.col("logits"), F.col("label")
     scored = stage(classifier.with_logits(examples.where(F.col("phase") == "eval"), model))
-    VersionedTable(spark, f"{folder}/validation").overwrite(scored.agg(F.avg(cross_entropy(logits, label)).alias("loss")))
+    VersionedTable(spark, f"{folder}/validation").overwrite(
+        scored.agg(F.avg(cross_entropy(logits, label)).alias("loss"))
+    )
     return scored.select(
         "path",
         "line_no",

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arithmetic import ceil_divide, floor_divide
+from modelyard.functions.arrays import once
 from modelyard.functions.strings import file_name, strip, whole
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_count, with_positions, with_running
 from modelyard.operators.sampling import random_bits, split_exactly
 from modelyard.sources.exports import write_delimited
@@ -27,7 +29,7 @@ def _field(fields: Column, position: int) -> Column:
 
 def _bank_fields(lines: DataFrame) -> DataFrame:
     line = strip(F.col("line"))
-    return lines.where(line != "").withColumn("fields", F.split(line, _BANK_SEPARATOR))
+    return lines.where(line != "").withColumn("fields", once(F.split(line, _BANK_SEPARATOR)))
 
 
 def rejected_bank_lines(lines: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def parse_examples(lines: DataFrame) -> DataFrame:
     headers = lines.join(first_lines, ["path", "line_no"], "left_semi").select(
         "path", F.col("line_no").alias("header_no"), header_width.alias("header_width")
     )
-    parsed = lines.where(line != "").withColumn("fields", tab_fields(line)).join(headers, "path")
+    parsed = join_lookup(lines.where(line != ""), headers, ["path"]).withColumn("fields", once(tab_fields(line)))
     kept = parsed.where((F.col("line_no") > F.col("header_no")) & (F.array_size(fields) <= F.col("header_width")))
     phase = F.when(file_name(F.col("path")) == "validation.csv", "eval").otherwise("train")
     columns = [_field(fields, position).alias(name) for position, name in enumerate(("text", "label", "agree"), 1)]
@@ -107,5 +109,7 @@ def batch_order(examples: DataFrame, batch_size: int = BATCH_SIZE, seed: int = 0
     """Place each file's examples in batches: at random for training, in file order for evaluation."""
     draw = F.when(F.col("phase") == "train", random_bits(seed, ["path", "line_no"]))
     placed = with_positions(examples.select("path", "line_no", "phase"), ["path"], [draw, "line_no"], size="examples")
-    batches = {"batch_no": floor_divide(F.col("position"), batch_size), "batches": ceil_divide(F.col("examples"), batch_size)}
+    batches = {
+        "batch_no": floor_divide(F.col("position"), batch_size), "batches": ceil_divide(F.col("examples"), batch_size)
+    }
     return placed.withColumns(batches).drop("examples")

@@ -20,6 +20,7 @@ SEQUENCE_LENGTH = 64
 LONGEST_WORD = 100
 CONTINUATION = "##"
 _REMEMBERED_CHUNKS = 200_000
+_ID = ""
 
 
 class _Spacing(dict):
@@ -39,13 +40,25 @@ class _Spacing(dict):
         return self[code]
 
 
+def _trie(ids: dict[str, int], prefix: str) -> dict:
+    """The tokens that start with ``prefix`` as nested dicts by character; ``_ID`` marks where one ends."""
+    root: dict = {}
+    for token, number in ids.items():
+        if token.startswith(prefix):
+            node = root
+            for character in token.removeprefix(prefix):
+                node = node.setdefault(character, {})
+            node[_ID] = number
+    return root
+
+
 class Vocabulary:
     """Tokens and their ids. Id 0 is padding."""
 
     def __init__(self, ids: dict[str, int]):
-        self.ids = ids
         self.unknown, self.start, self.end = ids["[UNK]"], ids["[CLS]"], ids["[SEP]"]
-        self._longest_token = max(map(len, ids))
+        self._first_pieces = _trie(ids, "")
+        self._later_pieces = _trie(ids, CONTINUATION)
         self._spacing = _Spacing()
         self._remembered: dict[str, list[int]] = {}
 
@@ -60,7 +73,9 @@ class Vocabulary:
         """The token ids of each text. Arrow splits the batch, and only its distinct chunks reach Python."""
         chunks = pc.ascii_split_whitespace(texts.fill_null(""))
         distinct = chunks.flatten().dictionary_encode()
-        pieces = pa.array([self._encode_chunk(chunk) for chunk in distinct.dictionary.to_pylist()], pa.list_(pa.int32()))
+        pieces = pa.array(
+            [self._encode_chunk(chunk) for chunk in distinct.dictionary.to_pylist()], pa.list_(pa.int32())
+        )
         per_chunk = pieces.take(distinct.indices)
         return pa.ListArray.from_arrays(per_chunk.offsets.take(chunks.offsets), per_chunk.values)
 
@@ -76,15 +91,18 @@ class Vocabulary:
     def _encode_word(self, word: str) -> list[int]:
         if len(word) > LONGEST_WORD:
             return [self.unknown]
-        ids, prefix = [], ""
-        while word:
-            length = min(len(word), self._longest_token)
-            while length and prefix + word[:length] not in self.ids:
-                length -= 1
-            if not length:
+        ids, start = [], 0
+        while start < len(word):
+            node, piece = self._later_pieces if ids else self._first_pieces, None
+            for end, character in enumerate(word[start:], start + 1):
+                node = node.get(character)
+                if node is None:
+                    break
+                if _ID in node:
+                    piece, start = node[_ID], end
+            if piece is None:
                 return [self.unknown]
-            ids.append(self.ids[prefix + word[:length]])
-            word, prefix = word[length:], CONTINUATION
+            ids.append(piece)
         return ids
 
 

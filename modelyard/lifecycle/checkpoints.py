@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import let
+from modelyard.functions.arrays import let, once
 from modelyard.functions.json_values import at, boolean_at, members_at, number_at, parse_object, string_at
 
 
@@ -29,7 +29,9 @@ DEFAULT_POLICY = RetentionPolicy()
 
 def _first_of_each_uuid(checkpoints: Column) -> Column:
     named = F.filter(checkpoints, lambda checkpoint: checkpoint.uuid.isNotNull())
-    keyed = F.transform(named, lambda checkpoint, i: F.struct(checkpoint.uuid.alias("uuid"), i, checkpoint.alias("entry")))
+    keyed = F.transform(
+        named, lambda checkpoint, i: F.struct(checkpoint.uuid.alias("uuid"), i, checkpoint.alias("entry"))
+    )
     return let(
         F.sort_array(keyed),
         lambda by_uuid: F.filter(by_uuid, lambda item, i: ~item.uuid.eqNullSafe(F.get(by_uuid, i - 1).uuid)),
@@ -40,29 +42,33 @@ def _validation_metric(validation: Column, name: Column) -> Column:
     """The named number in a validation record, which spells its section in one of two ways."""
     section = let(
         parse_object(validation),
-        lambda record: F.coalesce(at(record, "$.metrics.validation_metrics"), at(record, "$.metrics.validationMetrics")),
+        lambda record: F.coalesce(
+            at(record, "$.metrics.validation_metrics"), at(record, "$.metrics.validationMetrics")
+        ),
     )
     return let(members_at(section)[name], number_at)
 
 
 def _learning_rate() -> Column:
-    return let(parse_object(F.col("hparams")), lambda hparams: number_at(hparams, "$.learning_rate")).alias("learning_rate")
+    return (
+        let(parse_object(F.col("hparams")), lambda hparams: number_at(hparams, "$.learning_rate"))
+        .alias("learning_rate")
+    )
 
 
 def _measured(experiments: DataFrame) -> DataFrame:
     """Add the search ``metric_name`` and its direction, and give each distinct checkpoint its ``metric``."""
-    searcher = F.transform(
-        F.array(parse_object(F.col("config"))),
-        lambda config: F.struct(
-            string_at(config, "$.searcher.metric").alias("metric_name"),
-            F.coalesce(boolean_at(config, "$.searcher.smaller_is_better"), F.lit(True)).alias("smaller_is_better"),
-        ),
-    )
+    config = F.col("config")
+    searcher = {
+        "metric_name": string_at(config, "$.searcher.metric"),
+        "smaller_is_better": F.coalesce(boolean_at(config, "$.searcher.smaller_is_better"), F.lit(True)),
+    }
     checkpoints = F.transform(
         _first_of_each_uuid(F.col("checkpoints")),
         lambda entry: entry.withField("metric", _validation_metric(entry.validation, F.col("metric_name"))),
     )
-    return experiments.select("*", F.inline(searcher)).withColumn("checkpoints", checkpoints)
+    configured = experiments.withColumn("config", once(parse_object(config))).withColumns(searcher)
+    return configured.withColumn("checkpoints", checkpoints)
 
 
 def _merit(metric: Column, reported_at: Column, uuid: Column) -> Column:
@@ -73,7 +79,9 @@ def _merit(metric: Column, reported_at: Column, uuid: Column) -> Column:
 
 def metrics(experiments: DataFrame) -> DataFrame:
     """One row per experiment and checkpoint uuid, with the value of the experiment's search metric."""
-    entries = _measured(experiments).select("experiment_id", "metric_name", "smaller_is_better", F.inline_outer("checkpoints"))
+    entries = _measured(experiments).select(
+        "experiment_id", "metric_name", "smaller_is_better", F.inline_outer("checkpoints")
+    )
     return entries.where(F.col("uuid").isNotNull()).select(
         "experiment_id",
         "uuid",
@@ -93,11 +101,16 @@ def with_top_checkpoint(experiments: DataFrame) -> DataFrame:
         F.filter("checkpoints", lambda entry: entry.metric.isNotNull()),
         lambda entry: F.struct(_merit(entry.metric, entry.reported_at, entry.uuid), entry.alias("entry")),
     )
-    best = let(ranked, lambda all_: F.when(F.size(all_) > 0, F.array(F.array_min(all_).entry.withField("candidates", F.size(all_)))))
+
+    def top(entries: Column) -> Column:
+        return F.array_min(entries).entry.withField("candidates", F.size(entries).cast("bigint"))
+
+    best = F.array_compact(F.array(let(ranked, top)))
     own = [name for name in experiments.columns if name not in ("config", "checkpoints")]
     tops = _measured(experiments).select(*own, "metric_name", "smaller_is_better", F.inline(best))
-    candidates = F.col("candidates").cast("bigint").alias("candidates")
-    return tops.select(*own, "uuid", "trial_id", "metric_name", "smaller_is_better", "metric", _learning_rate(), candidates)
+    return tops.select(
+        *own, "uuid", "trial_id", "metric_name", "smaller_is_better", "metric", _learning_rate(), "candidates"
+    )
 
 
 def top_checkpoints(experiments: DataFrame) -> DataFrame:
@@ -120,8 +133,12 @@ def retention(checkpoints: DataFrame, policy: RetentionPolicy = DEFAULT_POLICY)
     merit = _merit(F.col("metric"), F.col("reported_at"), F.col("uuid"))
     newest = trial.orderBy(F.col("reported_at").desc_nulls_last(), F.col("batches").desc_nulls_last(), "uuid")
 
-    def among_best(group: Window, count: int) -> Column:
-        return F.col("metric").isNotNull() & (F.row_number().over(group.orderBy(merit)) <= count) if count else F.lit(False)
+    def among_best(group: WindowSpec, count: int) -> Column:
+        return (
+            F.col("metric").isNotNull() & (F.row_number().over(group.orderBy(merit)) <= count)
+            if count
+            else F.lit(False)
+        )
 
     trial_best, trial_latest = among_best(trial, policy.trial_best), F.row_number().over(newest) <= policy.trial_latest
     return checkpoints.select(

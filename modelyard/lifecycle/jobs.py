@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.lifecycle import checkpoints, lineage, submissions
-from modelyard.lifecycle.registry import ModelRegistry, number_versions
+from modelyard.lifecycle.registry import ModelRegistry, current_versions, number_versions
 from modelyard.plans.staging import output_folder, stage
 from modelyard.sources.tables import read_table
 
@@ -24,7 +24,9 @@ def top_checkpoints(spark: SparkSession, data: str) -> DataFrame:
     return checkpoints.top_checkpoints(_experiments(spark, data))
 
 
-def checkpoint_retention(spark: SparkSession, data: str, policy: checkpoints.RetentionPolicy = checkpoints.DEFAULT_POLICY) -> DataFrame:
+def checkpoint_retention(
+    spark: SparkSession, data: str, policy: checkpoints.RetentionPolicy = checkpoints.DEFAULT_POLICY
+) -> DataFrame:
     """Mark the checkpoints worth their storage: by default the best and the latest of each trial."""
     return checkpoints.retention(checkpoint_metrics(spark, data), policy)
 
@@ -36,6 +38,11 @@ def model_registry_versions(spark: SparkSession, data: str, output: str | None =
     return registry.listing()
 
 
+def model_latest_versions(spark: SparkSession, data: str) -> DataFrame:
+    """Name the run and checkpoint behind each model's latest version, which is what a new server loads."""
+    return current_versions(checkpoints.finished_runs(_experiments(spark, data)))
+
+
 def promotion_gate(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Register only the runs that beat their model's latest version, and list the decision on every run."""
     registry = ModelRegistry(spark, output_folder(spark, output, "promotion_gate"))
@@ -54,7 +61,9 @@ def experiment_ancestry(spark: SparkSession, data: str) -> DataFrame:
     return lineage.ancestry(read_table(spark, data, "experiments"))
 
 
-def submitted_run_check(spark: SparkSession, data: str, metric_to_beat: float = 0.0, leaderboard: str | None = None) -> DataFrame:
+def submitted_run_check(
+    spark: SparkSession, data: str, metric_to_beat: float = 0.0, leaderboard: str | None = None
+) -> DataFrame:
     """Check whether the experiment that each submission log names beat a metric.
 
     The top metrics come from the experiments or, if given, from the CSV file ``leaderboard``.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.operators.forests import find_roots
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import join_as_of
 
 
@@ -15,9 +16,13 @@ def warm_starts(experiments: DataFrame, versions: DataFrame) -> DataFrame:
     Version numbers must rise with ``registered_at``, without gaps. ``versions`` is read more than once.
     """
     labels = F.array_compact(F.array("repo", "commit_id")).alias("labels")
-    starts = experiments.where(F.col("model_name").isNotNull()).select("experiment_id", "model_name", "started_at", labels)
+    starts = experiments.where(F.col("model_name").isNotNull()).select(
+        "experiment_id", "model_name", "started_at", labels
+    )
     registrations = versions.withColumn("latest", F.struct("version", "experiment_id"))
-    seen = join_as_of(starts, registrations, ["model_name"], probe_time="started_at", event_time="registered_at", value="latest")
+    seen = join_as_of(
+        starts, registrations, ["model_name"], probe_time="started_at", event_time="registered_at", value="latest"
+    )
     # An experiment that ended as it started finds itself; it then continues the version before.
     found_itself = (F.col("latest.experiment_id") == F.col("experiment_id")).cast("int")
     bases = versions.select(
@@ -28,7 +33,7 @@ def warm_starts(experiments: DataFrame, versions: DataFrame) -> DataFrame:
     )
     based = seen.withColumn("base_version", F.nullif(F.col("latest.version") - found_itself, F.lit(0)))
     mode = F.when(F.col("base_version").isNull(), "new").otherwise("continue").alias("mode")
-    return based.join(bases, ["model_name", "base_version"], "left").select(
+    return join_lookup(based, bases, ["model_name", "base_version"], "left").select(
         "experiment_id", "model_name", mode, "base_version", "parent_id", "checkpoint_uuid", "labels"
     )
 
@@ -37,11 +42,15 @@ def ancestry(experiments: DataFrame) -> DataFrame:
     """Follow forks back to each experiment's root. A fork counts only if it names an existing, older experiment."""
     nodes = experiments.select(F.col("experiment_id").alias("id"), "forked_from")
     forks = nodes.where(F.col("forked_from") < F.col("id")).withColumnRenamed("forked_from", "parent")
-    real_forks = forks.join(nodes.select(F.col("id").alias("parent")), "parent", "left_semi")
+    real_forks = join_lookup(forks, nodes.select(F.col("id").alias("parent")), ["parent"], "left_semi")
     rooted = find_roots(nodes.join(real_forks, "id", "left"))
 
     origins = nodes.select(F.col("id").alias("root"), F.col("forked_from").isNotNull().alias("broken"))
     families = rooted.groupBy("root").agg(F.count("*").alias("family_size")).join(origins, "root")
-    return rooted.join(families, "root").select(
-        F.col("id").alias("experiment_id"), F.col("root").alias("root_id"), F.col("depth").cast("int"), "family_size", "broken"
+    return join_lookup(rooted, families, ["root"]).select(
+        F.col("id").alias("experiment_id"),
+        F.col("root").alias("root_id"),
+        F.col("depth").cast("int"),
+        "family_size",
+        "broken",
     )

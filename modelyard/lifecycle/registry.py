@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.bests import with_reigning_value
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import first_by, running_sum, with_positions, with_running
 from modelyard.plans.staging import stage
 from modelyard.sources.versioned import VersionedTable
@@ -38,6 +39,12 @@ def number_versions(runs: DataFrame) -> DataFrame:
     return _as_versions(numbered.withColumn("version", F.col("position") + 1))
 
 
+def current_versions(runs: DataFrame) -> DataFrame:
+    """Each model's last row of ``number_versions``, by counting its runs instead of sorting them."""
+    last = F.max(F.struct(*RUN_ORDER, "uuid", "metric", "commit_id", "repo")).alias("last")
+    return _as_versions(runs.groupBy("model_name").agg(F.count("*").alias("version"), last).select("*", "last.*"))
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     """Each model's highest version."""
     return first_by(versions, ["model_name"], [-F.col("version")])
@@ -54,7 +61,12 @@ def gate_runs(runs: DataFrame, latest: DataFrame) -> DataFrame:
     field = stage(runs.unionByName(holders, allowMissingColumns=True))
     numbered = stage(with_positions(field, ["model_name"], RUN_ORDER))
     compared = with_reigning_value(
-        numbered, ["model_name"], position="position", value="metric", smaller_is_better="smaller_is_better", name="previous_metric"
+        numbered,
+        ["model_name"],
+        position="position",
+        value="metric",
+        smaller_is_better="smaller_is_better",
+        name="previous_metric",
     )
     metric, previous = F.col("metric"), F.col("previous_metric")
     better = F.when(F.col("smaller_is_better"), metric < previous).otherwise(metric > previous)
@@ -83,8 +95,10 @@ class ModelRegistry:
         known = self.versions.read_or_empty(VERSION_SCHEMA)
         fresh = number_versions(runs.join(known, "experiment_id", "left_anti"))
         taken = known.groupBy("model_name").agg(F.max("version").alias("taken"))
-        continued = fresh.join(taken, "model_name", "left")
-        self.versions.append(continued.withColumn("version", F.col("version") + F.coalesce("taken", F.lit(0))).drop("taken"))
+        continued = join_lookup(fresh, taken, ["model_name"], "left")
+        self.versions.append(
+            continued.withColumn("version", F.col("version") + F.coalesce("taken", F.lit(0))).drop("taken")
+        )
         self._add_models()
         info = self.versions.read().select("model_name", "version", "version_name", "repo")
         self.model_info.append_absent(info, ["model_name", "version"])
@@ -100,11 +114,13 @@ class ModelRegistry:
 
     def listing(self) -> DataFrame:
         """All versions, each with the repo that its model was created from."""
-        return self.versions.read().drop("repo").join(self.models.read(), "model_name")
+        return join_lookup(self.versions.read().drop("repo"), self.models.read(), ["model_name"])
 
     def decision_records(self) -> DataFrame:
         decision = F.when(F.col("promoted"), "yes").otherwise("no").alias("decision")
-        return self.decisions.read().select("experiment_id", "model_name", "metric", "previous_metric", decision, "version")
+        return self.decisions.read().select(
+            "experiment_id", "model_name", "metric", "previous_metric", decision, "version"
+        )
 
     def find_version(self, model_name: str, version_name: str | None = None) -> dict:
         """The model's first version of that name or, without a name, its latest. Raises if there is none."""
@@ -114,7 +130,9 @@ class ModelRegistry:
         else:
             found = versions.where(F.col("version_name") == version_name).orderBy("version").first()
         if found is None:
-            raise LookupError(f"model {model_name!r} has no version" + (f" named {version_name!r}" if version_name else ""))
+            raise LookupError(
+                f"model {model_name!r} has no version" + (f" named {version_name!r}" if version_name else "")
+            )
         return found.asDict()
 
     def _add_promoted_versions(self) -> None:

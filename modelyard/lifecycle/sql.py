@@ -7,20 +7,25 @@ WITH RECURSIVE listed AS (
     FROM experiments
 ),
 parsed AS (
-    SELECT *, if(json_type(settings, '$.searcher.metric') = 'VARCHAR', settings ->> '$.searcher.metric', NULL) AS metric_name,
+    SELECT *, if(json_type(settings, '$.searcher.metric') = 'VARCHAR', settings ->> '$.searcher.metric', NULL)
+           AS metric_name,
            try_cast(validation AS JSON) AS record, json_extract(try_cast(hparams AS JSON), '$.learning_rate') AS rate,
            json_extract(
                if(json_exists(record, '$.metrics.validation_metrics'),
-                  json_extract(record, '$.metrics.validation_metrics'), json_extract(record, '$.metrics.validationMetrics')),
+                  json_extract(record, '$.metrics.validation_metrics'),
+                  json_extract(record, '$.metrics.validationMetrics')),
                '/' || replace(replace(metric_name, '~', '~0'), '/', '~1')) AS measured
     FROM listed WHERE uuid IS NOT NULL
     QUALIFY place = min(place) OVER (PARTITION BY experiment_id, uuid)
 ),
 measures AS (
     SELECT experiment_id, uuid, trial_id, batches, make_timestamp(epoch_us(reported_at)) AS reported_at, metric_name,
-           json_extract(settings, '$.searcher.smaller_is_better')::VARCHAR IS DISTINCT FROM 'false' AS smaller_is_better,
-           CASE WHEN json_type(measured) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN nullif(measured::DOUBLE, 'NaN') END AS metric,
-           CASE WHEN json_type(rate) IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN nullif(rate::DOUBLE, 'NaN') END AS learning_rate
+           json_extract(settings, '$.searcher.smaller_is_better')::VARCHAR IS DISTINCT
+           FROM 'false' AS smaller_is_better,
+           CASE WHEN json_type(measured) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+               THEN nullif(measured::DOUBLE, 'NaN') END AS metric,
+           CASE WHEN json_type(rate) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+               THEN nullif(rate::DOUBLE, 'NaN') END AS learning_rate
     FROM parsed
 ),
 tops AS (
@@ -46,7 +51,8 @@ FROM (
     SELECT experiment_id, uuid, trial_id,
            metric IS NOT NULL AND row_number() OVER (
                PARTITION BY experiment_id, trial_id
-               ORDER BY if(smaller_is_better, metric, -metric) NULLS LAST, reported_at NULLS LAST, uuid) = 1 AS trial_best,
+               ORDER BY if(smaller_is_better, metric, -metric) NULLS LAST, reported_at NULLS LAST, uuid) = 1
+                   AS trial_best,
            row_number() OVER (
                PARTITION BY experiment_id, trial_id
                ORDER BY reported_at DESC NULLS LAST, batches DESC NULLS LAST, uuid) = 1 AS trial_latest
@@ -61,6 +67,11 @@ SELECT model_name, version, experiment_id, uuid, metric, make_timestamp(epoch_us
 FROM runs
 """
 
+LATEST_VERSIONS = f"""
+SELECT v.* EXCLUDE (model_repo), repo FROM ({MODEL_VERSIONS}) v JOIN experiments USING (experiment_id)
+QUALIFY version = max(version) OVER (PARTITION BY v.model_name)
+"""
+
 PROMOTION_DECISIONS = f"""{_RUNS},
 walk AS (
     SELECT experiment_id, model_name, version AS turn, metric, NULL::DOUBLE AS previous_metric, metric AS reigning,
@@ -105,7 +116,8 @@ EXPERIMENT_ANCESTRY = """
 WITH RECURSIVE links AS (
     SELECT child.experiment_id, child.forked_from, parent.experiment_id AS parent_id
     FROM experiments child
-    LEFT JOIN experiments parent ON parent.experiment_id = child.forked_from AND parent.experiment_id < child.experiment_id
+    LEFT JOIN experiments parent ON parent.experiment_id = child.forked_from
+      AND parent.experiment_id < child.experiment_id
 ),
 walk AS (
     SELECT experiment_id, experiment_id AS root_id, 0 AS depth, forked_from IS NOT NULL AS broken

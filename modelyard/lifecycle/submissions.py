@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import join_lookup
+
 # What the submission tool prints once the experiment exists.
 CREATED_PATTERN = "Created experiment ([0-9]+)"
 
@@ -16,11 +18,16 @@ def read_leaderboard(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(F.col("experiment_id").cast("bigint"), metric.alias("metric"))
 
 
-def check_submissions(objects: DataFrame, experiments: DataFrame, tops: DataFrame, metric_to_beat: float = 0.0) -> DataFrame:
+def check_submissions(
+    objects: DataFrame, experiments: DataFrame, tops: DataFrame, metric_to_beat: float = 0.0
+) -> DataFrame:
     """One row per log under ``submits/``: the first experiment it names, and whether its top metric passes."""
     created = F.regexp_extract(F.make_valid_utf8(F.col("content").cast("string")), CREATED_PATTERN, 1)
     logs = objects.where(F.col("object_key").startswith("submits/"))
     named = logs.select("object_key", created.try_cast("bigint").alias("experiment_id"))
-    outcomes = experiments.select("experiment_id", "state").join(tops.select("experiment_id", "metric"), "experiment_id", "left")
+    outcomes = experiments.select("experiment_id", "state").join(
+        tops.select("experiment_id", "metric"), "experiment_id", "left"
+    )
     passed = F.coalesce(F.col("metric") > metric_to_beat, F.lit(False)).alias("passed")
-    return named.join(outcomes, "experiment_id", "left").select("object_key", "experiment_id", "state", "metric", passed)
+    checked = join_lookup(named, outcomes, ["experiment_id"], "left")
+    return checked.select("object_key", "experiment_id", "state", "metric", passed)

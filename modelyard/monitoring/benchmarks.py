@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.json_values import integer_at, members_at, number_at, parse_object
 from modelyard.functions.strings import key_matches, segment, utf8_text
+from modelyard.operators.joins import join_lookup
 
 NAMES = ("scope", "test", "metric", "statistic")
 DEFAULT_DEVIATION = 0.1
@@ -30,7 +31,10 @@ def flatten(objects: DataFrame) -> DataFrame:
     for name in NAMES:
         rows = rows.select(*rows.drop("node").columns, F.explode(members_at(node)).alias(name, "node"))
     site = segment(F.col("object_key"), 2).alias("site")
-    return rows.select("object_key", *NAMES, number_at(node).alias("value"), site, *sizes).where(F.col("value").isNotNull())
+    return (
+        rows.select("object_key", *NAMES, number_at(node).alias("value"), site, *sizes)
+        .where(F.col("value").isNotNull())
+    )
 
 
 def validate(objects: DataFrame, deviation: float = DEFAULT_DEVIATION) -> DataFrame:
@@ -42,7 +46,8 @@ def validate(objects: DataFrame, deviation: float = DEFAULT_DEVIATION) -> DataFr
     site, run = segment(key, 2).alias("site"), segment(key, 3).alias("run")
     result_files = objects.where(key_matches("bench/", r"[^/]+/[^/]+/result\.json"))
     references = flatten(objects.where(key_matches("bench/", r"[^/]+/reference\.json")))
-    expected = result_files.select(site, run).join(references.select("site", *NAMES, F.col("value").alias("reference_value")), "site")
+    figures = references.select("site", *NAMES, F.col("value").alias("reference_value"))
+    expected = join_lookup(result_files.select(site, run), figures, ["site"])
     measured = flatten(result_files).select("site", run, *NAMES, F.col("value").alias("result_value"))
 
     reference, result = F.col("reference_value"), F.col("result_value")
@@ -57,7 +62,9 @@ def validate(objects: DataFrame, deviation: float = DEFAULT_DEVIATION) -> DataFr
     return compared.withColumn("verdict", F.when(passed, "PASS").otherwise("FAIL"))
 
 
-def validate_files(spark: SparkSession, reference: str, results: str, deviation: float = DEFAULT_DEVIATION) -> DataFrame:
+def validate_files(
+    spark: SparkSession, reference: str, results: str, deviation: float = DEFAULT_DEVIATION
+) -> DataFrame:
     """Compare result files (a path, folder or pattern) with one reference file. ``run`` is the result's path."""
     files = spark.read.format("binaryFile")
     reference_file = files.load(reference).select(F.lit("bench/files/reference.json").alias("object_key"), "content")
@@ -68,6 +75,8 @@ def validate_files(spark: SparkSession, reference: str, results: str, deviation:
 
 def run_reports(comparison: DataFrame) -> DataFrame:
     """One text per run: a line for each statistic, and the verdict as the last line."""
-    line = F.format_string("%s: [%s] expected %s, got %s", "status", F.concat_ws(", ", *NAMES), "reference_value", "result_value")
+    line = F.format_string(
+        "%s: [%s] expected %s, got %s", "status", F.concat_ws(", ", *NAMES), "reference_value", "result_value"
+    )
     lines = F.sort_array(F.collect_list(F.struct(*NAMES, line.alias("line")))).line
     return comparison.groupBy("site", "run", "verdict").agg(F.concat_ws("\n", lines, "verdict").alias("report"))

@@ -153,7 +153,9 @@ def _per_step(series: DataFrame, grid: Grid, width: Column, summary: Callable[[C
         return let(
             borders,
             lambda ends: F.flatten(
-                F.transform(ends, lambda end, count: F.array_repeat(count, end - F.coalesce(F.get(ends, count - 1), F.lit(0))))
+                F.transform(
+                    ends, lambda end, count: F.array_repeat(count, end - F.coalesce(F.get(ends, count - 1), F.lit(0)))
+                )
             ),
         )
 

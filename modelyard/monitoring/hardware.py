@@ -51,7 +51,9 @@ def hardware_series(samples: DataFrame, metrics: Collection[str], grid: Grid = E
     return series_for(samples.where(metric_is(*metrics)), grid)
 
 
-def _in_pools(series: DataFrame, metrics: Collection[str], pools: Collection[str] | None, *more: Column | str) -> DataFrame:
+def _in_pools(
+    series: DataFrame, metrics: Collection[str], pools: Collection[str] | None, *more: Column | str
+) -> DataFrame:
     chosen = series.where(metric_is(*metrics) & selected(pool(), pools))
     return chosen.select("metric", pool().alias("pool"), *more, "hour", "points")
 
@@ -83,13 +85,19 @@ def cpu_memory_usage(series: DataFrame, pools: Collection[str] | None = None, gr
     """
     busy = rates(_in_pools(series, [CPU_SECONDS], pools), 60, grid).withColumnRenamed("rate", "value")
     memory = instant_values(_in_pools(series, [MEMORY_USED, MEMORY_INSTALLED], pools), grid)
-    cores = instant_values(_in_pools(series, [CPU_CORES], None), grid).groupBy("step").agg(F.sum("value").alias("cores"))
+    cores = (
+        instant_values(_in_pools(series, [CPU_CORES], None), grid)
+        .groupBy("step")
+        .agg(F.sum("value").alias("cores"))
+    )
     per_pool = (
         with_all_pools(busy.unionByName(memory, allowMissingColumns=True))
         .groupBy("step", "pool")
         .agg(
             F.sum(_value_of(CPU_SECONDS)).alias("busy_cores"),
-            float_divide(100 * F.sum(_value_of(MEMORY_USED)), F.sum(_value_of(MEMORY_INSTALLED))).alias("memory_percent"),
+            float_divide(
+                100 * F.sum(_value_of(MEMORY_USED)), F.sum(_value_of(MEMORY_INSTALLED))
+            ).alias("memory_percent"),
         )
     )
     cpu_percent = float_divide(100 * F.col("busy_cores"), F.col("cores")).alias("cpu_percent")
@@ -120,7 +128,9 @@ def gauges(samples: DataFrame, pools: Collection[str] | None = None, grid: Grid
         cpu_memory_usage(series, pools, grid).select("step", "pool", F.col("cpu_percent").alias("cpu")),
         free_disk(series, pools, grid).withColumnRenamed("free_percent", "free_disk"),
     ]
-    points = reduce(DataFrame.unionByName, [chart.unpivot(["step", "pool"], None, "gauge", "point") for chart in charts])
+    points = reduce(
+        DataFrame.unionByName, [chart.unpivot(["step", "pool"], None, "gauge", "point") for chart in charts]
+    )
     value = F.when(F.col("gauge").isin(*peaks.values()), F.max("point")).otherwise(F.avg("point"))
     alert_level = F.when(F.col("gauge") == "allocation", ALLOCATION_ALERT).otherwise(DEFAULT_ALERT)
     return (

@@ -39,7 +39,9 @@ def metric_instant_values(spark: SparkSession, data: str, grid: Grid = EVERY_MIN
     return values.select(*SOURCE, "label_text", "step", "sample_ts", "value")
 
 
-def counter_rates(spark: SparkSession, data: str, ranges: Collection[int] = (60, 300), grid: Grid = EVERY_MINUTE) -> DataFrame:
+def counter_rates(
+    spark: SparkSession, data: str, ranges: Collection[int] = (60, 300), grid: Grid = EVERY_MINUTE
+) -> DataFrame:
     """Turn every counter into rates per second over the last one and five minutes, allowing for restarts."""
     series = series_for(_samples(spark, data).where(is_counter()), grid, lookback_seconds=max(ranges))
     per_second = rates(with_label_text(series), F.lit(list(ranges)), grid)
@@ -56,7 +58,9 @@ def api_p95_latency(spark: SparkSession, data: str, job: str = api.API_JOB, grid
     return api.P95_LATENCY.draw(_samples(spark, data), job, grid)
 
 
-def api_slow_request_share(spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def api_slow_request_share(
+    spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE
+) -> DataFrame:
     """Chart the percentage of each endpoint's requests that took over five seconds."""
     return api.SLOW_REQUEST_SHARE.draw(_samples(spark, data), job, grid)
 
@@ -66,7 +70,9 @@ def api_mean_duration(spark: SparkSession, data: str, job: str = api.API_JOB, gr
     return api.MEAN_DURATION.draw(_samples(spark, data), job, grid)
 
 
-def api_errors_by_endpoint(spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def api_errors_by_endpoint(
+    spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE
+) -> DataFrame:
     """Chart errors per second, and as a percentage of requests, for the endpoints that count any."""
     return api.ERRORS_BY_ENDPOINT.draw(_samples(spark, data), job, grid)
 
@@ -80,7 +86,9 @@ def api_dashboard_refresh(
     return table.points()
 
 
-def cluster_gpu_usage(spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def cluster_gpu_usage(
+    spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
+) -> DataFrame:
     """Chart per resource pool how many GPUs are busy and how hard they and their memory work."""
     return hardware.gpu_usage(hardware.hardware_series(_samples(spark, data), hardware.GPU_METRICS, grid), pools, grid)
 
@@ -93,12 +101,16 @@ def cluster_cpu_memory_usage(
     return hardware.cpu_memory_usage(series, pools, grid)
 
 
-def cluster_free_disk(spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def cluster_free_disk(
+    spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
+) -> DataFrame:
     """Chart the percentage of disk space that is free in each resource pool."""
     return hardware.free_disk(hardware.hardware_series(_samples(spark, data), hardware.DISK_METRICS, grid), pools, grid)
 
 
-def hardware_gauges(spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def hardware_gauges(
+    spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
+) -> DataFrame:
     """Reduce the hardware charts over a time range to five gauges per pool, and say which are in alert."""
     return hardware.gauges(_samples(spark, data), pools, grid)
 
@@ -109,19 +121,37 @@ def gpu_usage_by_owner(
     pools: Collection[str] | None = None,
     selection: owners.Owners = owners.EVERYONE,
     grid: Grid = EVERY_MINUTE,
+    strict: bool = False,
 ) -> DataFrame:
-    """Chart GPU and GPU memory utilisation per task, experiment and experiment label."""
+    """Chart GPU and GPU memory utilisation per task, experiment and experiment label.
+
+    A GPU that is scraped twice counts with its sum or, with ``strict``, fails the job.
+    """
+    if strict:
+        owners.require_no_conflicts(owners.match_conflicts(_samples(spark, data), grid, hardware.GPU_METRICS))
     return owners.gpu_use(_samples(spark, data), pools, selection, grid)
 
 
 def cpu_usage_by_owner(
-    spark: SparkSession, data: str, selection: owners.Owners = owners.EVERYONE, grid: Grid = EVERY_MINUTE
+    spark: SparkSession,
+    data: str,
+    selection: owners.Owners = owners.EVERYONE,
+    grid: Grid = EVERY_MINUTE,
+    strict: bool = False,
 ) -> DataFrame:
-    """Chart the cores kept busy per task, experiment and experiment label."""
+    """Chart the cores kept busy per task, experiment and experiment label.
+
+    An experiment with several allocations counts with their sum or, with ``strict``, fails the job.
+    """
+    if strict:
+        links = [owners.ALLOCATION_TO_EXPERIMENT.metric]
+        owners.require_no_conflicts(owners.match_conflicts(_samples(spark, data), grid, links))
     return owners.cpu_use(_samples(spark, data), selection, grid)
 
 
-def metric_match_conflicts(spark: SparkSession, data: str, strict: bool = False, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def metric_match_conflicts(
+    spark: SparkSession, data: str, strict: bool = False, grid: Grid = EVERY_MINUTE
+) -> DataFrame:
     """List the ids that have several series at once, which one-to-many charts can't resolve.
 
     With ``strict`` the job fails instead, naming the earliest conflict.

@@ -40,6 +40,7 @@ ALLOCATION_TO_TASK = Link("allocation_id_task_id_task_actor", "allocation_id", "
 ALLOCATION_TO_EXPERIMENT = Link("allocation_id_task_id_task_actor", "allocation_id", "experiment_id")
 EXPERIMENT_TO_LABEL = Link("experiment_id_label", "experiment_id", "label")
 _OWNER_METRICS = (CONTAINER_TO_ALLOCATION.metric, ALLOCATION_TO_TASK.metric, EXPERIMENT_TO_LABEL.metric)
+_MATCHED_METRICS = (*GPU_METRICS, ALLOCATION_TO_EXPERIMENT.metric)
 
 
 @dataclass(frozen=True)
@@ -110,9 +111,11 @@ def _attribute(
     )
 
 
-def match_conflicts(samples: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def match_conflicts(
+    samples: DataFrame, grid: Grid = EVERY_MINUTE, metrics: Collection[str] = _MATCHED_METRICS
+) -> DataFrame:
     """The steps at which a GPU has several utilisation series, or an experiment several allocations."""
-    series = hardware_series(samples, (*GPU_METRICS, ALLOCATION_TO_EXPERIMENT.metric), grid)
+    series = hardware_series(samples, metrics, grid)
     identifier = F.when(metric_is(*GPU_METRICS), label("gpu_uuid")).otherwise(label("experiment_id"))
     values = instant_values(_by_id(series, identifier), grid)
     counts = values.groupBy("metric", F.col("id").alias("match_value"), "step").agg(F.count("*").alias("series"))
@@ -123,7 +126,9 @@ def require_no_conflicts(conflicts: DataFrame) -> None:
     """Raise ``AmbiguousMatchError``, naming the earliest conflict, if there is any."""
     first = conflicts.orderBy("step", "metric", "match_value").withColumn("step", F.col("step").cast("string")).first()
     if first is not None:
-        raise AmbiguousMatchError(f"{first.series} series of {first.metric} match {first.match_value!r} at {first.step}")
+        raise AmbiguousMatchError(
+            f"{first.series} series of {first.metric} match {first.match_value!r} at {first.step}"
+        )
 
 
 def selector_values(samples: DataFrame, variables: Collection[str] = SELECTORS) -> DataFrame:

@@ -46,7 +46,8 @@ def bundle_samples(samples: DataFrame, rules: Sequence[RelabelRule] = DEFAULT_RU
     """
     field_mark, item_mark = F.lit(_FIELD_MARK).cast("string"), F.lit(_ITEM_MARK).cast("string")
     names, values = (
-        F.call_function("array_join", part, item_mark, F.lit("")) for part in (F.map_keys("labels"), F.map_values("labels"))
+        F.call_function("array_join", part, item_mark, F.lit(""))
+        for part in (F.map_keys("labels"), F.map_values("labels"))
     )
     packed = samples.select(
         F.call_function("concat_ws", field_mark, *SOURCE, names, values).cast("binary").alias("key"),
@@ -68,7 +69,9 @@ def merge_series(parts: DataFrame, lookback_seconds: int = 0) -> DataFrame:
         reach = lookback_seconds * SECOND
         last_hour = floor_divide(F.element_at("points", -1).micros + reach, HOUR)
         parts = parts.withColumn("hour", F.explode(F.sequence("hour", last_hour)))
-        parts = parts.withColumn("points", F.filter("points", lambda point: point.micros >= F.col("hour") * HOUR - reach))
+        parts = parts.withColumn(
+            "points", F.filter("points", lambda point: point.micros >= F.col("hour") * HOUR - reach)
+        )
     merged = parts.groupBy(*SOURCE, F.sort_array(F.map_entries("labels")).alias("labels"), "hour").agg(
         F.sort_array(F.flatten(F.collect_list("points"))).alias("points")
     )
@@ -111,7 +114,9 @@ def _bundle(samples: pa.Table) -> pa.RecordBatch:
     codes, micros, values = codes[order[distinct]], micros[order[distinct]], np.fmax.reduceat(values[order], distinct)
 
     starts = _run_starts(codes, micros // HOUR)
-    points = pa.StructArray.from_arrays([pa.array(micros), pa.array(values, mask=np.isnan(values))], ["micros", "value"])
+    points = pa.StructArray.from_arrays(
+        [pa.array(micros), pa.array(values, mask=np.isnan(values))], ["micros", "value"]
+    )
     fields = pc.split_pattern(keys.dictionary.take(codes[starts]), _FIELD_MARK)
     *source, names, label_values = (pc.list_element(fields, index) for index in range(len(SOURCE) + 2))
     return pa.record_batch(

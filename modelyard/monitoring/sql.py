@@ -23,7 +23,8 @@ relabelled AS (
 samples AS (
     SELECT job, instance, metric, t, max(value) AS value, any_value(labels) AS labels,
            coalesce(array_to_string(
-               list_transform(list_sort(map_entries(labels)), lambda e: e.key || '=' || e.value), ','), '') AS label_text
+               list_transform(list_sort(map_entries(labels)), lambda e: e.key || '=' || e.value), ','), '')
+                   AS label_text
     FROM relabelled GROUP BY ALL
 ),
 seen AS (
@@ -35,7 +36,8 @@ instants AS (
     WHERE value IS NOT NULL
 ),
 in_range AS (
-    SELECT *, lag(value) OVER (PARTITION BY job, instance, metric, label_text, range_seconds, step_us ORDER BY t) AS prior
+    SELECT *, lag(value) OVER (PARTITION BY job, instance, metric, label_text, range_seconds, step_us ORDER BY t)
+           AS prior
     FROM seen, (VALUES (60), (300)) AS ranges(range_seconds)
     WHERE value IS NOT NULL AND t > step_us - range_seconds * 1000000
       AND regexp_matches(metric, '_(total|sum|count|bucket)$')
@@ -59,7 +61,8 @@ rates AS (
 ),
 api AS (
     SELECT replace(metric, 'grpc_server_', '') AS counter, range_seconds, step, rate, labels['le'] AS le,
-           labels['grpc_type'] IS NOT DISTINCT FROM 'unary' AS unary, coalesce(labels['grpc_method'], '') AS grpc_method,
+           labels['grpc_type'] IS NOT DISTINCT FROM 'unary' AS unary,
+           coalesce(labels['grpc_method'], '') AS grpc_method,
            coalesce(labels['grpc_code'], '') AS code, code NOT IN ('OK', 'NotFound', 'InvalidArgument') AS failed
     FROM rates WHERE job = 'api-server' AND metric LIKE 'grpc_server_%'
 ),
@@ -78,7 +81,9 @@ _SAMPLE_ROWS = "SELECT job, instance, metric, label_text, make_timestamp(t) AS t
 MERGED_SAMPLES = _ALL + _SAMPLE_ROWS
 TIMELY_SAMPLES = _IN_TIME + _SAMPLE_ROWS
 
-INSTANT_VALUES = _ALL + "SELECT job, instance, metric, label_text, step, make_timestamp(t) AS sample_ts, value FROM instants"
+INSTANT_VALUES = f"""{_ALL}
+SELECT job, instance, metric, label_text, step, make_timestamp(t) AS sample_ts, value FROM instants
+"""
 COUNTER_RATES = _ALL + "SELECT job, instance, metric, label_text, range_seconds, step, rate FROM rates"
 
 TIMELY_ENDPOINT_RATES = f"""{_IN_TIME}
@@ -107,11 +112,14 @@ SELECT step, grpc_method,
 FROM (
     SELECT *, list_position(list_transform(sums, lambda s: s >= 0.95 * sums[-1] * (1 - 1e-9)), true) AS i
     FROM (
-        SELECT step, grpc_method, [0] || list(bound ORDER BY bound) AS bounds, [0] || list(raised ORDER BY bound) AS sums
+        SELECT step, grpc_method, [0] || list(bound ORDER BY bound) AS bounds,
+               [0] || list(raised ORDER BY bound) AS sums
         FROM (
-            SELECT step, grpc_method, bound, max(sum(rate)) OVER (PARTITION BY step, grpc_method ORDER BY bound) AS raised
+            SELECT step, grpc_method, bound,
+                   max(sum(rate)) OVER (PARTITION BY step, grpc_method ORDER BY bound) AS raised
             FROM (SELECT *, try_cast(le AS DOUBLE) AS bound FROM api)
-            WHERE counter = 'handling_seconds_bucket' AND unary AND range_seconds = 300 AND (le = '+Inf' OR isfinite(bound))
+            WHERE counter = 'handling_seconds_bucket' AND unary AND range_seconds = 300
+              AND (le = '+Inf' OR isfinite(bound))
             GROUP BY step, grpc_method, bound
         )
         GROUP BY ALL
@@ -199,13 +207,15 @@ points AS (
     UNION ALL SELECT pool, 'free_disk', free_percent FROM ({_FREE_DISK})
 )
 SELECT pool, gauge, if(gauge IN ('cpu', 'free_disk'), avg(point), max(point)) AS value, count(*) AS points,
-       count(*) FILTER (round(point, 6) >= 80) AS points_high, round(value, 6) >= if(gauge = 'allocation', 88.2, 90) AS alert
+       count(*) FILTER (round(point, 6) >= 80) AS points_high,
+       round(value, 6) >= if(gauge = 'allocation', 88.2, 90) AS alert
 FROM points WHERE isfinite(point) GROUP BY pool, gauge
 """
 
 _OWNERS_OF = """,
 sources AS (
-    SELECT metric, labels['{id}'] AS id, step, sum(value) AS value FROM readings WHERE metric IN ({metrics}) GROUP BY ALL
+    SELECT metric, labels['{id}'] AS id, step, sum(value) AS value
+    FROM readings WHERE metric IN ({metrics}) GROUP BY ALL
 ),
 containers AS (
     SELECT v.metric, l.labels['container_id'] AS id, v.step, {combine}(v.value) AS value
@@ -220,14 +230,16 @@ allocations AS (
 jobs AS (
     SELECT v.metric, level, l.labels[level || '_id'] AS owner, v.step, {combine}(v.value) AS value
     FROM (VALUES ('task'), ('experiment')) AS levels(level), allocations v
-    JOIN instants l ON l.metric = 'allocation_id_task_id_task_actor' AND l.step = v.step AND l.labels['allocation_id'] = v.id
+    JOIN instants l ON l.metric = 'allocation_id_task_id_task_actor' AND l.step = v.step
+      AND l.labels['allocation_id'] = v.id
     GROUP BY ALL
 ),
 owners AS (
     FROM jobs
     UNION ALL
     SELECT v.metric, 'label', l.labels['label'], v.step, {combine}(v.value)
-    FROM jobs v JOIN instants l ON l.metric = 'experiment_id_label' AND l.step = v.step AND l.labels['experiment_id'] = v.owner
+    FROM jobs v JOIN instants l ON l.metric = 'experiment_id_label' AND l.step = v.step
+      AND l.labels['experiment_id'] = v.owner
     WHERE level = 'experiment' GROUP BY ALL
 )
 SELECT {columns} FROM owners WHERE owner IS NOT NULL
@@ -271,7 +283,8 @@ FROM (
     SELECT metric, coalesce(labels['resource_pool'], '') AS pool, instance,
            count(*) AS n, avg(value) AS mean, quantile_cont(value, [0.5, 0.75, 0.9]) AS q
     FROM samples
-    WHERE isfinite(value) AND metric IN ('DCGM_FI_DEV_GPU_UTIL', 'DCGM_FI_DEV_MEM_COPY_UTIL', 'container_memory_usage_bytes')
+    WHERE isfinite(value) AND metric IN ('DCGM_FI_DEV_GPU_UTIL', 'DCGM_FI_DEV_MEM_COPY_UTIL',
+    'container_memory_usage_bytes')
     GROUP BY GROUPING SETS ((metric, pool, instance), (metric, pool))
 )
 GROUP BY 1, 2, 3

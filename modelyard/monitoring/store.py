@@ -37,7 +37,9 @@ class SeriesTable:
             return
         parts = stage(parts)
         hours = self.table.partitions_of(parts)
-        self.table.replace_partitions(merge_series(parts.unionByName(self.table.read(partitions=hours))), hours, batch_id)
+        self.table.replace_partitions(
+            merge_series(parts.unionByName(self.table.read(partitions=hours))), hours, batch_id
+        )
 
     def samples(self) -> DataFrame:
         """One row per stored sample: job, instance, metric, label_text, ts and value."""

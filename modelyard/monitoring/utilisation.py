@@ -16,7 +16,10 @@ PERCENTILES = {"median": 0.5, "p75": 0.75, "p90": 0.9}
 def _readings(samples: DataFrame) -> DataFrame:
     series = to_series(samples.where(metric_is(*GPU_METRICS, MEMORY_USED)))
     values = series.select("metric", pool().alias("pool"), "instance", F.col("points.value").alias("values"))
-    return values.select("metric", "pool", "instance", F.explode("values").alias("value")).where(is_finite(F.col("value")))
+    return (
+        values.select("metric", "pool", "instance", F.explode("values").alias("value"))
+        .where(is_finite(F.col("value")))
+    )
 
 
 def percentiles(samples: DataFrame) -> DataFrame:
@@ -36,4 +39,6 @@ def approximate_percentiles(samples: DataFrame, accuracy: int = 2000) -> DataFra
     """Percentiles from mergeable sketches of fixed size, wrong by about ``1/accuracy`` in rank at most."""
     sketch = F.percentile_approx("value", list(PERCENTILES.values()), accuracy)
     summary = with_all_pools(_readings(samples)).groupBy("metric", "pool")
-    return summary.agg(F.count("*").alias("samples"), *[sketch[index].alias(name) for index, name in enumerate(PERCENTILES)])
+    return summary.agg(
+        F.count("*").alias("samples"), *[sketch[index].alias(name) for index, name in enumerate(PERCENTILES)]
+    )

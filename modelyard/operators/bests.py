@@ -47,7 +47,9 @@ def _clamps_before(clamps: DataFrame, keys: Sequence[str], last_index: int) -> D
     """For rows of (keys, index, clamp), the combined clamp of all lower indexes, as ``before``."""
     in_order = F.sort_array(F.collect_list(F.struct("index", "clamp"))).clamp
     no_clamp = _clamp(F.lit(-math.inf), F.lit(math.inf))
-    folded = F.aggregate(in_order, F.array(no_clamp), lambda done, clamp: F.array_append(done, _then(F.element_at(done, -1), clamp)))
+    folded = F.aggregate(
+        in_order, F.array(no_clamp), lambda done, clamp: F.array_append(done, _then(F.element_at(done, -1), clamp))
+    )
     runs = clamps.groupBy(*keys, floor_divide(F.col("index"), FAN_OUT).alias("run")).agg(folded.alias("folded"))
 
     before = F.col("within")

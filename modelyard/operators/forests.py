@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import join_lookup
 from modelyard.plans.staging import stage
 
 _MAX_DOUBLINGS = 62
@@ -30,8 +31,8 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         asking = links.where(~F.col("done"))
         if asking.isEmpty():
             return links.select("id", F.col("ancestor").alias("root"), "depth")
-        jumped = asking.alias("node").join(links.alias("up"), F.col("node.ancestor") == F.col("up.id"))
-        depth = (F.col("node.depth") + F.col("up.depth")).alias("depth")
-        moved = jumped.select("node.id", "up.ancestor", depth, "up.done")
+        above = links.select(F.col("id").alias("ancestor"), F.struct("ancestor", "depth", "done").alias("up"))
+        depth = (F.col("depth") + F.col("up.depth")).alias("depth")
+        moved = join_lookup(asking, above, ["ancestor"]).select("id", "up.ancestor", depth, "up.done")
         links = stage(moved.unionByName(links.where("done")))
     raise ValueError("the parent links form a cycle")

@@ -92,7 +92,10 @@ def with_running(
         .select(
             *_BLOCK,
             F.row_number().over(by_block).alias("_block_no"),
-            *[total.reduce(F.col(name)).over(earlier_blocks).alias(f"_before_{name}") for name, total in totals.items()],
+            *[
+                total.reduce(F.col(name)).over(earlier_blocks).alias(f"_before_{name}")
+                for name, total in totals.items()
+            ],
         )
         .where(F.col("_block_no") > 1)
         .drop("_block_no")
@@ -153,7 +156,9 @@ def join_as_of(
     """
     event = F.struct(F.col(event_time).alias("time"), F.col(value).alias("value"))
     timeline = probes.withColumn("_time", F.col(probe_time)).unionByName(
-        events.where(F.col(event_time).isNotNull()).select(*keys, F.col(event_time).alias("_time"), event.alias("_event")),
+        events.where(F.col(event_time).isNotNull()).select(
+            *keys, F.col(event_time).alias("_time"), event.alias("_event")
+        ),
         allowMissingColumns=True,
     )
     # The hash lets the sort split a crowd of probes that share one key and one instant.

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import SEQUENCE, running_sum, with_running, with_sequence
 
 
@@ -18,7 +19,7 @@ def exact_percentiles(counts: DataFrame, keys: Sequence[str], percentiles: Mappi
     """
     ordered = with_sequence(counts, keys, ["value"]).select(F.struct(*keys).alias("key"), "value", "count", SEQUENCE)
     sizes = ordered.groupBy("key").agg(F.sum("count").alias("samples"))
-    ranked = with_running(ordered, ["key"], up_to=running_sum(F.col("count"))).join(sizes, "key")
+    ranked = join_lookup(with_running(ordered, ["key"], up_to=running_sum(F.col("count"))), sizes, ["key"])
 
     def percentile(share: float) -> Column:
         position = (F.col("samples") - 1) * share

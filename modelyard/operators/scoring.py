@@ -85,7 +85,9 @@ def broadcast_model(model: object) -> Broadcast:
     """Send a model to every executor, after checking its size."""
     payload = cloudpickle.dumps(model)
     if len(payload) > MAX_MODEL_BYTES:
-        raise ValueError(f"a model of {len(payload)} bytes is too large to broadcast; let it load its weights from a file")
+        raise ValueError(
+            f"a model of {len(payload)} bytes is too large to broadcast; let it load its weights from a file"
+        )
     return SparkSession.active().sparkContext.broadcast(_Pickled(payload))
 
 

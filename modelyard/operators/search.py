@@ -57,7 +57,9 @@ def shuffle_examples(examples: DataFrame, identity: Sequence[str], seed: int) ->
 def train_pass(examples: DataFrame, trials: Sequence[Trial]) -> list[Trial]:
     """Advance all trials by one pass over shuffled examples."""
     shipped = broadcast_model(list(trials))
-    local = examples.mapInArrow(lambda batches: _descend(batches, shipped.value), "number bigint, rows bigint, matrix array<double>")
+    local = examples.mapInArrow(
+        lambda batches: _descend(batches, shipped.value), "number bigint, rows bigint, matrix array<double>"
+    )
     mean = vector_to_array(Summarizer.mean(array_to_vector("matrix"), F.col("rows").cast("double")))
     averaged = fetch_at_most(local.groupBy("number").agg(mean.alias("matrix")), len(trials), "the trials")
     matrices = dict(zip(averaged["number"].to_pylist(), averaged["matrix"].to_numpy()))
@@ -74,7 +76,9 @@ def with_trial_logits(examples: DataFrame, trials: Sequence[Trial]) -> DataFrame
     side_by_side = np.hstack([trial.model.matrix for trial in trials])
     classes = len(trials[0].model.bias)
     kept = [name for name in examples.columns if name != "features"]
-    scored = examples.select(*kept, logits_of(LinearModel(side_by_side[0], side_by_side[1:]), F.col("features")).alias("all"))
+    scored = examples.select(
+        *kept, logits_of(LinearModel(side_by_side[0], side_by_side[1:]), F.col("features")).alias("all")
+    )
     numbered = scored.select("*", F.posexplode(F.lit([trial.number for trial in trials])).alias("slot", "trial_no"))
     return numbered.select(*kept, "trial_no", F.slice("all", F.col("slot") * classes + 1, classes).alias("logits"))
 
@@ -124,7 +128,10 @@ def _merit(trial: Trial) -> tuple:
 def _descend(batches: Iterator[pa.RecordBatch], trials: Sequence[Trial]) -> Iterator[pa.RecordBatch]:
     """Gradient descent with momentum over one partition, for all trials at once."""
     matrices = np.stack([trial.model.matrix for trial in trials])
-    rates, momenta, decays = np.array([(t.learning_rate, t.momentum, t.weight_decay) for t in trials]).T[..., None, None]
+    rates, momenta, decays = (
+        np.array([(t.learning_rate, t.momentum, t.weight_decay) for t in trials])
+        .T[..., None, None]
+    )
     velocity, rows = np.zeros_like(matrices), 0
     for batch in batches:
         inputs, labels = np.c_[np.ones(len(batch)), to_matrix(batch["features"])], batch["label"].to_numpy()
@@ -138,4 +145,6 @@ def _descend(batches: Iterator[pa.RecordBatch], trials: Sequence[Trial]) -> Iter
             matrices = matrices - rates * velocity
     if rows:
         flat = from_matrix(matrices.reshape(len(trials), -1))
-        yield pa.record_batch({"number": [trial.number for trial in trials], "rows": [rows] * len(trials), "matrix": flat})
+        yield pa.record_batch(
+            {"number": [trial.number for trial in trials], "rows": [rows] * len(trials), "matrix": flat}
+        )

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def widen(scan: DataFrame) -> DataFrame:
-    """Spread a file scan over all cores if it has fewer splits than that; a large scan is left alone.
+def widen(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Spread a file scan over all cores if its splits leave most of them idle; a large scan is left alone.
 
-    Worth it before decoding or parsing, where a few compressed megabytes hold seconds of work.
+    Worth it before decoding or parsing, where a few compressed megabytes hold seconds of work. A
+    stream has no splits yet, so it is judged by ``like``, a batch scan of the same files.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    splits = (scan if like is None else like).rdd.getNumPartitions()
+    return scan if 2 * splits > cores else scan.repartition(cores)
+
+
+def keep_wide(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle ``rows`` for a join on ``keys`` into partitions that Spark won't merge for being small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def fetch_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:

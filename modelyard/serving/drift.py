@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arithmetic import floor_divide
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_sum, with_positions, with_running, with_sequence
 from modelyard.serving.payloads import FLOWER_FEATURES, with_content
 
@@ -53,7 +54,11 @@ def complete_batches(numbered: DataFrame, size: int = REQUESTS_PER_BATCH) -> Dat
 
 def value_counts(instances: DataFrame) -> DataFrame:
     """All that a drift test needs of the reference: how often each feature took each value."""
-    return instances.select(F.posexplode("features").alias("feature_no", "value")).groupBy("feature_no", "value").count()
+    return (
+        instances.select(F.posexplode("features").alias("feature_no", "value"))
+        .groupBy("feature_no", "value")
+        .count()
+    )
 
 
 def drift_tests(batches: DataFrame, reference: DataFrame, coefficient: float = DRIFT_COEFFICIENT) -> DataFrame:
@@ -67,15 +72,21 @@ def drift_tests(batches: DataFrame, reference: DataFrame, coefficient: float = D
     instances = batches.select(*BATCH, F.explode("instances").alias("features"))
     values = instances.select(*BATCH, F.posexplode("features").alias(*point))
 
-    scale = reference.unionByName(values.select(*point, F.lit(0).alias("count"))).groupBy(*point).agg(F.sum("count").alias("count"))
-    cumulative = with_running(with_sequence(scale, ["feature_no"], ["value"]), ["feature_no"], up_to=running_sum(F.col("count")))
+    scale = (
+        reference.unionByName(values.select(*point, F.lit(0).alias("count")))
+        .groupBy(*point)
+        .agg(F.sum("count").alias("count"))
+    )
+    cumulative = with_running(
+        with_sequence(scale, ["feature_no"], ["value"]), ["feature_no"], up_to=running_sum(F.col("count"))
+    )
     sizes = reference.groupBy("feature_no").agg(F.sum("count").alias("reference_size"))
     # ``sizes`` has one row per feature.
     shares = cumulative.join(F.broadcast(sizes), "feature_no").select(*point, "count", "up_to", "reference_size")
 
     sample = Window.partitionBy(*BATCH, "feature_no").orderBy("value")
     rank, n, m = F.row_number().over(sample), F.col("instances"), F.col("reference_size")
-    sized = values.join(shares, point).withColumn(
+    sized = join_lookup(values, shares, point).withColumn(
         "instances", F.count("*").over(sample.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     )
     gap = F.greatest(rank / n - F.col("up_to") / m, (F.col("up_to") - F.col("count")) / m - (rank - 1) / n)
@@ -87,7 +98,8 @@ def drift_tests(batches: DataFrame, reference: DataFrame, coefficient: float = D
 def drift_verdicts(batches: DataFrame, reference: DataFrame) -> DataFrame:
     """One row per batch: its first and last request, and whether any feature drifted."""
     ends = batches.groupBy(*BATCH).agg(
-        F.min_by("request_id", "position").alias("first_request_id"), F.max_by("request_id", "position").alias("last_request_id")
+        F.min_by("request_id", "position").alias("first_request_id"),
+        F.max_by("request_id", "position").alias("last_request_id"),
     )
     verdicts = drift_tests(batches, reference).groupBy(*BATCH).agg(
         F.max("instances").alias("instances"),
@@ -102,7 +114,9 @@ def moments(instances: DataFrame) -> DataFrame:
     """One row with the number of instances, their ``mean`` and their sample ``covariance`` matrix."""
     features = [F.col("features")[index] for index in range(FLOWER_FEATURES)]
     covariance = F.array(*[F.array(*[F.covar_samp(first, second) for second in features]) for first in features])
-    return instances.agg(F.count("*").alias("instances"), F.array(*map(F.avg, features)).alias("mean"), covariance.alias("covariance"))
+    return instances.agg(
+        F.count("*").alias("instances"), F.array(*map(F.avg, features)).alias("mean"), covariance.alias("covariance")
+    )
 
 
 @dataclass(frozen=True)
@@ -129,7 +143,10 @@ class OutlierDetector:
 
     def score(self, features: Column) -> Column:
         offsets = [features[index] - centre for index, centre in enumerate(self.mean)]
-        return sum(offset * sum(other * weight for other, weight in zip(offsets, row)) for offset, row in zip(offsets, self.inverse_covariance))
+        return sum(
+            offset * sum(other * weight for other, weight in zip(offsets, row))
+            for offset, row in zip(offsets, self.inverse_covariance)
+        )
 
 
 def outlier_scores(batches: DataFrame, detector: OutlierDetector | None, limit: float = OUTLIER_SCORE) -> DataFrame:

@@ -33,7 +33,9 @@ def digit_request_scoring(spark: SparkSession, data: str, model: Model | None =
 
 def pet_request_scoring(spark: SparkSession, data: str, classifier: PictureModel | None = None) -> DataFrame:
     """Replay the pet requests through a model, answering '???' for whatever can't be read."""
-    classifier = classifier or PictureClassifier(LinearModel.from_table(read_table(spark, data, "model_weights"), "pets"))
+    classifier = (
+        classifier or PictureClassifier(LinearModel.from_table(read_table(spark, data, "model_weights"), "pets"))
+    )
     return replies.pet_replies(_requests(spark, data), classifier)
 
 
@@ -50,9 +52,12 @@ def request_version_lookup(spark: SparkSession, data: str) -> DataFrame:
 
 
 def request_drift_batches(
-    spark: SparkSession, data: str, reference_end: datetime = drift.REFERENCE_END, batch_size: int = drift.REQUESTS_PER_BATCH
+    spark: SparkSession,
+    data: str,
+    reference_end: datetime = drift.REFERENCE_END,
+    batch_size: int = drift.REQUESTS_PER_BATCH,
 ) -> DataFrame:
-    """Test, feature by feature, whether each model's batches of requests still look like those before ``reference_end``."""
+    """Test per feature whether each model's batches of requests still look like those before ``reference_end``."""
     requests = _requests(spark, data)
     reference = stage(drift.value_counts(drift.reference_instances(requests, reference_end)))
     batches = drift.complete_batches(drift.number_requests(drift.watched_requests(requests, reference_end)), batch_size)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import let, total
+from modelyard.functions.arrays import let, once, total
 from modelyard.functions.json_values import at, list_at, parse_object, string_at
 from modelyard.functions.strings import whole
 from modelyard.vision.digits import SIDE
@@ -45,7 +45,9 @@ def pet_pictures(body: Column) -> Column:
     """The bytes of each instance's base64 ``data``."""
 
     def decoded(texts: Column) -> Column:
-        is_base64 = F.forall(texts, lambda text: (F.octet_length(text) % 4 == 0) & text.rlike(whole("[A-Za-z0-9+/]*+={0,2}")))
+        is_base64 = F.forall(
+            texts, lambda text: (F.octet_length(text) % 4 == 0) & text.rlike(whole("[A-Za-z0-9+/]*+={0,2}"))
+        )
         return F.when((F.size(texts) > 0) & is_base64, F.transform(texts, lambda text: F.unbase64(text)))
 
     return let(F.transform(list_at(body, "$.instances"), lambda instance: string_at(instance, "$.data")), decoded)
@@ -56,14 +58,15 @@ def sentiment_text(body: Column) -> Column:
     return string_at(body, "$.data.ndarray[0]")
 
 
-CONTENT_OF_TASK = {"flowers": flower_instances, "pets": pet_pictures, "digits": digit_pixels, "sentiment": sentiment_text}
+CONTENT_OF_TASK = {
+    "flowers": flower_instances, "pets": pet_pictures, "digits": digit_pixels, "sentiment": sentiment_text
+}
 
 
 def with_content(requests: DataFrame, task: str) -> DataFrame:
     """A task's requests, repeats included, with ``content`` in place of ``body``; null if the body is bad."""
-    content = F.transform(F.array(parse_object(F.col("body"))), lambda body: CONTENT_OF_TASK[task](body))
-    # Going through a generator keeps a later filter on the content from parsing the body again.
-    return requests.where(F.col("task") == task).select("request_id", "model_name", "received_at", F.explode(content).alias("content"))
+    content = once(let(parse_object(F.col("body")), CONTENT_OF_TASK[task])).alias("content")
+    return requests.where(F.col("task") == task).select("request_id", "model_name", "received_at", content)
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -79,7 +82,10 @@ def validate(requests: DataFrame) -> DataFrame:
         return F.struct(F.lit(status), instances, size).cast("struct<status: string, instances: int, size: bigint>")
 
     def accepted(task: str, body: Column) -> Column:
-        measured = let(CONTENT_OF_TASK[task](body), lambda content: F.when(content.isNotNull(), verdict("ok", *measures[task](content))))
+        measured = let(
+            CONTENT_OF_TASK[task](body),
+            lambda content: F.when(content.isNotNull(), verdict("ok", *measures[task](content))),
+        )
         return F.when(F.col("task") == task, measured)
 
     def judge(body: Column) -> Column:
@@ -87,4 +93,5 @@ def validate(requests: DataFrame) -> DataFrame:
         return F.coalesce(F.when(body.isNull(), bad_json), *[accepted(task, body) for task in measures], bad_shape)
 
     # Repeats are dropped after parsing, so that no body is shuffled.
-    return requests.select("request_id", "task", F.inline(F.transform(F.array(parse_object(F.col("body"))), judge))).distinct()
+    judged = requests.withColumn("verdict", once(let(parse_object(F.col("body")), judge)))
+    return judged.select("request_id", "task", "verdict.*").distinct()

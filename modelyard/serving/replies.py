@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import argmax, let, name_of, softmax
 from modelyard.language.phrases import SENTIMENTS
 from modelyard.language.sentiment import SENTENCES_PER_CHUNK, SentenceScorer, sentences_of, sentiment_score
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import first_by, join_as_of
 from modelyard.operators.scoring import Model, logits_of
 from modelyard.serving.payloads import with_content
@@ -30,7 +31,9 @@ def digit_replies(requests: DataFrame, model: Model) -> DataFrame:
 
 def pet_replies(requests: DataFrame, classifier: PictureModel) -> DataFrame:
     """'dog' or 'cat' for every picture of every request."""
-    pictures = with_content(requests, "pets").select("request_id", F.posexplode_outer("content").alias("instance_no", "picture"))
+    pictures = with_content(requests, "pets").select(
+        "request_id", F.posexplode_outer("content").alias("instance_no", "picture")
+    )
     scored = pictures.withColumn("logits", apply_to_pictures(classifier, F.col("picture"), "array<double>"))
     reply = F.coalesce(name_of(argmax(F.col("logits")), PET_NAMES), F.lit(NO_REPLY))
     replies = scored.select("request_id", "instance_no", reply.alias("reply"), p_dog(F.col("logits")).alias("p_dog"))
@@ -50,9 +53,13 @@ def _last_chunk(text: Column) -> Column:
 def sentiment_replies(requests: DataFrame, scorer: SentenceScorer) -> DataFrame:
     """The classes of the last chunk's sentences, with that chunk's first sentence and its score."""
     chunks = with_content(requests, "sentiment").select("request_id", _last_chunk(F.col("content")).alias("chunk"))
-    sentences = chunks.dropDuplicates(["request_id"]).select("request_id", F.posexplode_outer("chunk").alias("place", "sentence"))
+    sentences = chunks.dropDuplicates(["request_id"]).select(
+        "request_id", F.posexplode_outer("chunk").alias("place", "sentence")
+    )
     logits = F.col("logits")
-    verdict = F.struct("place", "sentence", argmax(logits).alias("prediction"), sentiment_score(softmax(logits)).alias("score"))
+    verdict = F.struct(
+        "place", "sentence", argmax(logits).alias("prediction"), sentiment_score(softmax(logits)).alias("score")
+    )
     verdicts = F.sort_array(F.collect_list(F.when(F.col("sentence").isNotNull(), verdict)))
     gathered = scorer.with_logits(sentences).groupBy("request_id").agg(verdicts.alias("verdicts"))
     success, first = F.size("verdicts") > 0, F.get("verdicts", 0)
@@ -66,7 +73,7 @@ def sentiment_replies(requests: DataFrame, scorer: SentenceScorer) -> DataFrame:
 
 
 def reply_sentiments(requests: DataFrame, scorer: SentenceScorer) -> DataFrame:
-    """The name of each successful reply's first prediction, repeats included. Needs no state, so it runs on a stream."""
+    """The name of each successful reply's first prediction, repeats included. It also runs on a stream."""
     first_sentence = F.explode(F.slice(_last_chunk(F.col("content")), 1, 1)).alias("sentence")
     scored = scorer.with_logits(with_content(requests, "sentiment").select("request_id", "model_name", first_sentence))
     return scored.select("request_id", "model_name", name_of(argmax(F.col("logits")), SENTIMENTS).alias("sentiment"))
@@ -81,15 +88,25 @@ def resolve_versions(requests: DataFrame, versions: DataFrame) -> DataFrame:
     asked = requests.select("request_id", "model_name", "version_name", "received_at").distinct()
     offers = versions.select("model_name", "version_name", "registered_at", F.struct("version", "uuid").alias("choice"))
     wants_latest = F.col("version_name").isNull()
-    latest = join_as_of(asked.where(wants_latest), offers, ["model_name"], probe_time="received_at", event_time="registered_at", value="choice")
+    latest = join_as_of(
+        asked.where(wants_latest),
+        offers,
+        ["model_name"],
+        probe_time="received_at",
+        event_time="registered_at",
+        value="choice",
+    )
 
     first_of_name = first_by(offers.where(~wants_latest), ["model_name", "version_name"], ["choice"])
     created = offers.groupBy("model_name").agg(F.min("registered_at").alias("created_at"))
-    named = asked.where(~wants_latest).join(created, "model_name", "left").join(first_of_name, ["model_name", "version_name"], "left")
+    named = join_lookup(asked.where(~wants_latest), created, ["model_name"], "left")
+    named = join_lookup(named, first_of_name, ["model_name", "version_name"], "left")
 
     def answer(rows: DataFrame, has_model: Column, choice: Column) -> DataFrame:
         status = F.when(choice.isNotNull(), "ok").when(has_model, "no_version").otherwise("no_model")
-        return rows.select("request_id", status.alias("status"), choice.version.alias("version"), choice.uuid.alias("uuid"))
+        return rows.select(
+            "request_id", status.alias("status"), choice.version.alias("version"), choice.uuid.alias("uuid")
+        )
 
     received = F.col("received_at")
     return answer(latest, F.lit(False), F.col("choice")).unionByName(

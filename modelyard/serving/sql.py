@@ -5,14 +5,17 @@ from modelyard.lifecycle.sql import MODEL_VERSIONS
 SERVING_VERSIONS = f"""
 WITH choices AS (
     SELECT request_id, count(v.version) AS available,
-           if(r.version_name IS NULL, max(v.version), min(v.version) FILTER (v.version_name = r.version_name)) AS chosen,
+           if(r.version_name IS NULL, max(v.version), min(v.version) FILTER (v.version_name = r.version_name))
+               AS chosen,
            if(r.version_name IS NULL, arg_max(v.uuid, v.version),
               arg_min(v.uuid, v.version) FILTER (v.version_name = r.version_name)) AS uuid
     FROM serving_requests r
-    LEFT JOIN ({MODEL_VERSIONS}) v ON v.model_name = r.model_name AND epoch_us(v.registered_at) <= epoch_us(r.received_at)
+    LEFT JOIN ({MODEL_VERSIONS}) v ON v.model_name = r.model_name
+      AND epoch_us(v.registered_at) <= epoch_us(r.received_at)
     GROUP BY request_id, r.version_name
 )
-SELECT request_id, CASE WHEN available = 0 THEN 'no_model' WHEN chosen IS NULL THEN 'no_version' ELSE 'ok' END AS status,
+SELECT request_id, CASE WHEN available = 0 THEN 'no_model' WHEN chosen IS NULL THEN 'no_version'
+       ELSE 'ok' END AS status,
        chosen AS version, uuid
 FROM choices
 """

@@ -10,18 +10,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.plans.sizing import widen
+from modelyard.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data: str, name: str, *, wide: bool = False) -> DataFrame:
     """Scan a table. ``wide`` asks for all cores even if it is small, for heavy per-row work."""
-    scan = spark.read.parquet(f"{data}/{name}.parquet")
+    scan = spark.read.schema(TABLES[name]).parquet(f"{data}/{name}.parquet")
     return widen(scan) if wide else scan
 
 
-def stream_table(spark: SparkSession, data: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data: str, name: str, *, wide: bool = False) -> DataFrame:
     """Read a table as a stream: what it holds now, then the files that are added to it."""
     # The file source takes a single file only when it is named by a pattern, hence the braces.
-    return spark.readStream.schema(read_table(spark, data, name).schema).parquet(f"{data}/{{{name}.parquet}}")
+    stream = spark.readStream.schema(TABLES[name]).parquet(f"{data}/{{{name}.parquet}}")
+    return widen(stream, like=read_table(spark, data, name)) if wide else stream
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections.abc import Callable, Container, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from modelyard.operators.joins import join_lookup
 from modelyard.plans.sizing import fetch_at_most
 from modelyard.sources.storage import Folder
 
@@ -49,10 +50,6 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._folder.exists(_manifest_name(0))
 
-    def holds_batch(self, batch_id: int) -> bool:
-        """Whether the stream batch ``batch_id`` has been written already."""
-        return self.exists() and self._manifest(None)["last_batch"] >= batch_id
-
     def read(self, version: int | None = None, *, partitions: Container[int] | None = None) -> DataFrame:
         """The rows as of ``version`` (the latest by default), optionally of some partitions only."""
         manifest = self._manifest(version)
@@ -62,11 +59,11 @@ class VersionedTable:
             for folder, partition in manifest["folders"].items()
             if partitions is None or partition in partitions
         ]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else _no_rows(self.spark, schema)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The latest rows, or no rows of the given schema before the first write."""
-        return self.read() if self.exists() else no_rows(self.spark, schema)
+        return self.read() if self.exists() else _no_rows(self.spark, schema)
 
     def read_or_create(self, compute: Callable[[], DataFrame]) -> DataFrame:
         """Use the table as a cache: compute and store its rows unless a complete write has done so before."""
@@ -100,7 +97,7 @@ class VersionedTable:
         if not self.exists():
             return self.append(rows, batch_id)
         touched = self.partitions_of(rows)
-        others = self.read(partitions=touched).join(rows.select(*keys).distinct(), list(keys), "left_anti")
+        others = join_lookup(self.read(partitions=touched), rows.select(*keys).distinct(), keys, "left_anti")
         return self.replace_partitions(rows.unionByName(others), touched, batch_id)
 
     def _manifest(self, version: int | None) -> dict:
@@ -146,6 +143,6 @@ def _manifest_name(version: int) -> str:
     return f"_versions/{version:020d}.json"
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame. The limit tells the optimizer so, which then removes joins and unions with it."""
     return spark.createDataFrame([], schema).limit(0)

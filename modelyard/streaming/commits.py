@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_sum, with_running
 from modelyard.plans.staging import stage
 from modelyard.sources.versioned import VersionedTable
@@ -29,18 +30,20 @@ class CommitRuns(MicroBatchJob):
         arrived = stage(digests(batch))
         heads = self._heads_of(arrived)
         known = heads.select(*COMMIT, "runs").distinct()
-        changes = stage(changed_files(arrived.unionByName(heads.drop("runs"))).join(known, list(COMMIT), "left_anti"))
+        compared = changed_files(arrived.unionByName(heads.drop("runs")))
+        changes = stage(join_lookup(compared, known, COMMIT, "left_anti"))
         runs = stage(_count_runs(arrived.select(*COMMIT).distinct(), changes, known.drop("commit_no")))
 
         self.run_files.append(with_contents(changes, batch).sortWithinPartitions(*COMMIT), batch_id)
         self.ledger.append(runs.drop("runs"), batch_id)
-        self.heads.upsert(arrived.join(newest_commits(runs).select(*COMMIT, "runs"), list(COMMIT)), ["repo"], batch_id)
+        newest = newest_commits(runs).select(*COMMIT, "runs")
+        self.heads.upsert(join_lookup(arrived, newest, COMMIT), ["repo"], batch_id)
 
     def _heads_of(self, arrived: DataFrame) -> DataFrame:
         if not self.heads.exists():
             return arrived.limit(0).withColumn("runs", F.lit(0))
         stored = self.heads.read(partitions=self.heads.partitions_of(arrived))
-        return stored.join(arrived.select("repo").distinct(), "repo", "left_semi")
+        return join_lookup(stored, arrived.select("repo").distinct(), ["repo"], "left_semi")
 
 
 def _count_runs(commits: DataFrame, changes: DataFrame, earlier_runs: DataFrame) -> DataFrame:
@@ -51,9 +54,13 @@ def _count_runs(commits: DataFrame, changes: DataFrame, earlier_runs: DataFrame)
         F.count_if(label_from_path() == 0).alias("dogs"),
         F.count_if(label_from_path() == 1).alias("cats"),
     )
-    entries = commits.join(tallies, list(COMMIT), "left").join(earlier_runs, "repo", "left").fillna(0)
+    entries = join_lookup(commits.join(tallies, list(COMMIT), "left"), earlier_runs, ["repo"], "left").fillna(0)
     has_data = F.col("changed_files") > 0
     counted = with_running(entries, ["repo"], "commit_no", new_runs=running_sum(has_data.cast("int")))
     runs = F.col("runs") + F.col("new_runs")
-    outcome = {"status": F.when(has_data, "run").otherwise("no_data"), "run_no": F.when(has_data, runs.cast("int")), "runs": runs}
+    outcome = {
+        "status": F.when(has_data, "run").otherwise("no_data"),
+        "run_no": F.when(has_data, runs.cast("int")),
+        "runs": runs,
+    }
     return counted.withColumns(outcome).drop("new_runs")

@@ -8,15 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from modelyard.lifecycle.checkpoints import finished_runs
 from modelyard.lifecycle.registry import RUN_ORDER
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_min, with_running, with_sequence
 from modelyard.plans.staging import stage
 from modelyard.sources.versioned import VersionedTable
 from modelyard.streaming.microbatch import MicroBatchJob, start_query
 
 DETECTOR_NAME_LENGTH = 5
-MODEL_INFO_SCHEMA = "model_name string, ended_at timestamp, experiment_id bigint, version_name string, repo string, uuid string"
+MODEL_INFO_SCHEMA = (
+    "model_name string, ended_at timestamp, experiment_id bigint, version_name string, repo string, uuid string"
+)
 DEPLOYMENT_SCHEMA = (
-    "model_name string, experiment_id bigint, version_name string, repo string, uuid string, detector_name string, rollouts bigint"
+    "model_name string, experiment_id bigint, version_name string, repo string, uuid string, "
+    "detector_name string, rollouts bigint"
 )
 
 
@@ -40,13 +44,15 @@ class DeployGate(MicroBatchJob):
         compared = with_running(runs, ["model_name"], best_in_batch=running_min(F.col("metric"), inclusive=False))
         last_best = F.least("best_in_batch", "best_metric")
         decision = F.when(last_best <= F.col("metric"), "failure").otherwise("deploy")
-        decisions = compared.join(stored, "model_name", "left").select(
+        decisions = join_lookup(compared, stored, ["model_name"], "left").select(
             "experiment_id", "model_name", "metric", last_best.alias("last_best"), decision.alias("decision")
         )
         self.decisions.append(decisions, batch_id)
 
         lowest = runs.groupBy("model_name").agg(F.min("metric").alias("metric")).join(stored, "model_name", "left")
-        self.best.upsert(lowest.select("model_name", F.least("metric", "best_metric").alias("best_metric")), ["model_name"], batch_id)
+        self.best.upsert(
+            lowest.select("model_name", F.least("metric", "best_metric").alias("best_metric")), ["model_name"], batch_id
+        )
 
 
 def publish_model_info(experiments: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -63,7 +69,7 @@ def model_info_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Deployments(MicroBatchJob):
-    """The second stage: points each model's row in ``deployments`` at its newest record, in whatever order they come."""
+    """The second stage: points each model in ``deployments`` at its newest record, however late that comes."""
 
     output_mode = "update"
 

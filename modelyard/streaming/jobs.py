@@ -50,24 +50,26 @@ def api_rate_stream(spark: SparkSession, data: str, output: str | None = None, j
 def deploy_gate_stream(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Decide for each finishing run whether it beats its model's best metric, and return all decisions."""
     gate = DeployGate(spark, output_folder(spark, output, "deploy_gate"))
-    gate.catch_up(stream_table(spark, data, "experiments"))
+    gate.catch_up(stream_table(spark, data, "experiments", wide=True))
     return gate.decisions.read()
 
 
 def deploy_cascade_stream(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Let finished runs publish model-info records, let these update the deployments, and return the deployments."""
     folder = output_folder(spark, output, "deploy_cascade")
-    publish_model_info(stream_table(spark, data, "experiments"), folder).awaitTermination()
+    publish_model_info(stream_table(spark, data, "experiments", wide=True), folder).awaitTermination()
     deployments = Deployments(spark, folder)
     deployments.catch_up(model_info_stream(spark, folder))
     return deployments.current()
 
 
-def sentiment_counts_stream(spark: SparkSession, data: str, output: str | None = None, model: Model | None = None) -> DataFrame:
+def sentiment_counts_stream(
+    spark: SparkSession, data: str, output: str | None = None, model: Model | None = None
+) -> DataFrame:
     """Score arriving texts and return how many of each model's replies were positive, negative and neutral."""
     scorer = SentenceScorer.from_table(read_table(spark, data, "model_weights"), model)
     counts = SentimentCounts(spark, output_folder(spark, output, "sentiment_counts"), scorer)
-    counts.catch_up(stream_table(spark, data, "serving_requests"))
+    counts.catch_up(stream_table(spark, data, "serving_requests", wide=True))
     return counts.shares()
 
 
@@ -75,18 +77,22 @@ def _reference_instances(spark: SparkSession, data: str, end: datetime) -> DataF
     return drift.reference_instances(read_table(spark, data, "serving_requests"), end)
 
 
-def request_drift_stream(spark: SparkSession, data: str, output: str | None = None, reference_end: datetime = drift.REFERENCE_END) -> DataFrame:
+def request_drift_stream(
+    spark: SparkSession, data: str, output: str | None = None, reference_end: datetime = drift.REFERENCE_END
+) -> DataFrame:
     """Give a drift verdict for every four requests to a model, against the stored table ``reference``."""
     folder = output_folder(spark, output, "request_drift")
     reference = VersionedTable(spark, f"{folder}/reference").read_or_create(
         lambda: drift.value_counts(_reference_instances(spark, data, reference_end))
     )
     monitor = BatchMonitor(spark, folder, lambda batches: drift.drift_verdicts(batches, reference), reference_end)
-    monitor.catch_up(stream_table(spark, data, "serving_requests"))
+    monitor.catch_up(stream_table(spark, data, "serving_requests", wide=True))
     return monitor.results.read()
 
 
-def request_outlier_stream(spark: SparkSession, data: str, output: str | None = None, reference_end: datetime = drift.REFERENCE_END) -> DataFrame:
+def request_outlier_stream(
+    spark: SparkSession, data: str, output: str | None = None, reference_end: datetime = drift.REFERENCE_END
+) -> DataFrame:
     """Flag the arriving instances that lie far from the mean and covariance in the stored table ``detector``."""
     folder = output_folder(spark, output, "request_outliers")
     moments = VersionedTable(spark, f"{folder}/detector").read_or_create(
@@ -94,5 +100,5 @@ def request_outlier_stream(spark: SparkSession, data: str, output: str | None =
     )
     detector = drift.OutlierDetector.from_moments(moments)
     monitor = BatchMonitor(spark, folder, lambda batches: drift.outlier_scores(batches, detector), reference_end)
-    monitor.catch_up(stream_table(spark, data, "serving_requests"))
+    monitor.catch_up(stream_table(spark, data, "serving_requests", wide=True))
     return monitor.results.read()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.language.sentiment import SentenceScorer
+from modelyard.operators.joins import join_lookup
 from modelyard.plans.staging import stage
 from modelyard.serving import drift
 from modelyard.serving.replies import reply_sentiments
@@ -39,7 +40,9 @@ class SentimentCounts(MicroBatchJob):
 
     def shares(self) -> DataFrame:
         """The counts, each with its share of the model's replies."""
-        return self.counts.read().withColumn("share", F.col("replies") / F.sum("replies").over(Window.partitionBy("model_name")))
+        return self.counts.read().withColumn(
+            "share", F.col("replies") / F.sum("replies").over(Window.partitionBy("model_name"))
+        )
 
 
 class BatchMonitor(MicroBatchJob):
@@ -77,7 +80,8 @@ class BatchMonitor(MicroBatchJob):
         """Number the new requests on from the ``seen`` ones of their model, and put its recent ones before them."""
         recent, arrival = self.recent.read(), F.struct(*drift.ARRIVAL_ORDER)
         marks = recent.groupBy("model_name").agg(F.max(arrival).alias("mark"), (F.max("position") + 1).alias("seen"))
-        unseen = batch.join(marks, "model_name", "left").where(F.col("mark").isNull() | (arrival > F.col("mark")))
+        marked = join_lookup(batch, marks, ["model_name"], "left")
+        unseen = marked.where(F.col("mark").isNull() | (arrival > F.col("mark")))
         fresh = drift.number_requests(unseen.drop("mark").fillna({"seen": 0}))
         fresh = fresh.withColumns({name: F.col(name) + F.col("seen") for name in ("position", "requests")})
         return fresh.unionByName(recent.join(fresh.select("model_name", "seen", "requests").distinct(), "model_name"))

@@ -33,8 +33,20 @@ def store_feature_matrix(
     return matrix
 
 
+def store_positional_join_audit(spark: SparkSession, data: str) -> DataFrame:
+    """Show which stores get another store's features from a loader that takes the store id for a row number.
+
+    Such a join is right only while the ids run from 0 without gaps; this tells how many days it would spoil.
+    """
+    return stores.positional_matches(read_table(spark, data, "store_days"), read_table(spark, data, "stores"))
+
+
 def store_days_random_split(
-    spark: SparkSession, data: str, output: str | None = None, validation_share: float = stores.VALIDATION_SHARE, seed: int = 0
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    validation_share: float = stores.VALIDATION_SHARE,
+    seed: int = 0,
 ) -> DataFrame:
     """Send each daily row by a repeatable coin to the training or the validation CSV output under ``days``."""
     days = stores.toss_subsets(read_table(spark, data, "store_days"), validation_share, seed)
@@ -48,14 +60,15 @@ def store_sales_regression(spark: SparkSession, data: str, output: str | None =
     The validation mean squared error goes to the table ``validation``.
     """
     folder = output_folder(spark, output, "store_regression")
-    matrix = stage(_matrix(spark, data))
+    matrix = _matrix(spark, data)
     training = matrix.where((F.col("file_name") == stores.TRAINING_FILE) & is_finite(F.col("target")))
     models = VersionedTable(spark, f"{folder}/model")
     model = LinearModel.load(models, "sales", fit_regression(training, len(stores.FEATURES)).save(models, "sales"))
 
     terms = (F.col("features")[index] * weight for index, weight in enumerate(model.weights[:, 0].tolist()))
     prediction = sum(terms, F.lit(model.bias.item())).alias("prediction")
-    predicted = matrix.where(F.col("file_name") == stores.VALIDATION_FILE).select("store_id", "day_index", "target", prediction)
+    validation = matrix.where(F.col("file_name") == stores.VALIDATION_FILE)
+    predicted = stage(validation.select("store_id", "day_index", "target", prediction))
     error = F.avg(F.pow(F.col("prediction") - F.col("target"), 2)).alias("mean_squared_error")
     VersionedTable(spark, f"{folder}/validation").overwrite(predicted.agg(error))
     return predicted

@@ -1,4 +1,4 @@
-"""The store feature matrix stated in plain DuckDB SQL. The tests compare the job with it."""
+"""The store results stated in plain DuckDB SQL. The tests compare the jobs with these."""
 
 FEATURE_MATRIX = """
 SELECT file_name, store_id, day_index,
@@ -9,3 +9,11 @@ SELECT file_name, store_id, day_index,
        if(sales IS NULL OR isnan(sales), 0, sales)::FLOAT AS target
 FROM store_days LEFT JOIN stores USING (store_id)
 """
+
+POSITIONAL_MATCHES = """
+SELECT d.store_id, days, by_row.store_id AS store_in_that_row,
+       by_row.store_id IS NOT DISTINCT FROM by_key.store_id AS same_as_by_key
+FROM (SELECT store_id, count(*) AS days FROM store_days GROUP BY ALL) d
+LEFT JOIN (SELECT store_id, row_number() OVER (ORDER BY store_id) - 1 AS row FROM stores) by_row ON row = d.store_id
+LEFT JOIN stores by_key ON by_key.store_id = d.store_id
+"""

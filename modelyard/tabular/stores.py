@@ -6,19 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arithmetic import floor_divide
+from modelyard.operators.ordering import with_positions
 from modelyard.operators.sampling import uniform
 from modelyard.sources.files import read_checked_csv
+from modelyard.sources.schemas import DAY_FEATURES, DAY_SCHEMA, STORE_FEATURES, STORE_SCHEMA
 
-DAY_FEATURES = tuple(f"x{number}" for number in range(1, 11))
-STORE_FEATURES = tuple(f"store_x{number}" for number in range(1, 11))
 FEATURES = ("store_id", "day_index", *DAY_FEATURES, *STORE_FEATURES)
 DAY_COLUMNS = ("store_id", "day_index", *DAY_FEATURES, "sales")
 TRAINING_FILE, VALIDATION_FILE = "train.csv", "val.csv"
 VALIDATION_SHARE = 0.1
 
-DAY_SCHEMA = ", ".join(["store_id bigint", "day_index int", *(f"{name} int" for name in DAY_FEATURES), "sales double"])
-STORE_SCHEMA = ", ".join(["store_id bigint", *(f"{name} int" for name in STORE_FEATURES)])
-
 
 def read_csv_files(spark: SparkSession, training: str, validation: str, stores: str) -> tuple[DataFrame, DataFrame]:
     """The daily rows and the stores from three CSV paths. Wrong columns or types fail the read."""
@@ -37,7 +34,25 @@ def feature_matrix(days: DataFrame, stores: DataFrame) -> DataFrame:
         return F.nanvl(F.coalesce(F.col(name).cast("float"), zero), zero)
 
     features = F.array(*map(filled, FEATURES)).alias("features")
-    return days.join(stores, "store_id", "left").select("file_name", "store_id", "day_index", features, filled("sales").alias("target"))
+    return days.join(stores, "store_id", "left").select(
+        "file_name", "store_id", "day_index", features, filled("sales").alias("target")
+    )
+
+
+def positional_matches(days: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per store with days, the store in the row of that number when the stores are listed by id."""
+    rows = with_positions(
+        stores.select(F.col("store_id").alias("store_in_that_row")), [], ["store_in_that_row"], position="store_id"
+    )
+    listed = stores.select("store_id", F.lit(True).alias("listed"))
+    matched = (
+        days.groupBy("store_id")
+        .agg(F.count("*").alias("days"))
+        .join(rows, "store_id", "left")
+        .join(listed, "store_id", "left")
+    )
+    same = F.col("store_in_that_row").eqNullSafe(F.when(F.col("listed"), F.col("store_id")))
+    return matched.select("store_id", "days", "store_in_that_row", same.alias("same_as_by_key"))
 
 
 def toss_subsets(days: DataFrame, validation_share: float = VALIDATION_SHARE, seed: int = 0) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_max, with_running
 from modelyard.operators.sampling import split_exactly
 
@@ -39,7 +40,7 @@ def digests(listings: DataFrame) -> DataFrame:
 def newest_commits(listings: DataFrame) -> DataFrame:
     """The rows of each repo's newest commit."""
     newest = listings.groupBy("repo").agg(F.max("commit_no").alias("commit_no"))
-    return listings.join(newest, list(COMMIT), "left_semi")
+    return join_lookup(listings, newest, COMMIT, "left_semi")
 
 
 def changed_files(entries: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def changed_files(entries: DataFrame) -> DataFrame:
     commits = entries.select(*COMMIT).distinct()
     linked = with_running(commits, ["repo"], "commit_no", previous=running_max(F.col("commit_no"), inclusive=False))
     successors = linked.select("repo", F.col("previous").alias("commit_no"), F.col("commit_no").alias("next_no"))
-    files = entries.join(successors, list(COMMIT), "left")
+    files = join_lookup(entries, successors, COMMIT, "left")
 
     # Each entry is the new side of its own commit and the old side of the next: groups of two rows.
     sides = files.withColumn("compared_in", F.explode(F.array_compact(F.array("commit_no", "next_no"))))
@@ -67,9 +68,13 @@ def training_sets(changes: DataFrame, seed: int = 0) -> DataFrame:
     def train_size(files: Column) -> Column:
         return F.bround(files.cast("decimal(20,0)") * TRAIN_PERCENT / 100).cast("bigint")
 
-    dealt = split_exactly(changes.select(*FILE), COMMIT, ["path"], sizes=lambda files: {"train": train_size(files)}, rest="val", seed=seed)
+    dealt = split_exactly(
+        changes.select(*FILE), COMMIT, ["path"], sizes=lambda files: {"train": train_size(files)}, rest="val", seed=seed
+    )
     files = F.col("group_size")
-    return dealt.select(*FILE, label_from_path().alias("label"), files.alias("files"), train_size(files).alias("train_size"), "subset")
+    return dealt.select(
+        *FILE, label_from_path().alias("label"), files.alias("files"), train_size(files).alias("train_size"), "subset"
+    )
 
 
 def with_contents(files: DataFrame, listings: DataFrame) -> DataFrame:
@@ -85,7 +90,9 @@ def fingerprints(listings: DataFrame, folder: str = "/images/") -> DataFrame:
     """
     member = is_file() & F.col("path").startswith(folder)
     file_hash = F.sha2(F.concat(F.sha2(_bytes(), 256), F.col("path")), 256)
-    hashed = listings.select(*COMMIT, F.when(member, F.length(_bytes())).alias("size"), F.when(member, file_hash).alias("hash"))
+    hashed = listings.select(
+        *COMMIT, F.when(member, F.length(_bytes())).alias("size"), F.when(member, file_hash).alias("hash")
+    )
     sums = [F.sum(F.conv(F.substring("hash", start, 15), 16, 10).cast("decimal(28,0)")) for start in (1, 16, 31, 46)]
     return hashed.groupBy(*COMMIT).agg(
         F.count("hash").alias("files"),

@@ -35,7 +35,9 @@ def dataset_fingerprint(spark: SparkSession, data: str, folder: str = "/images/"
     return commits.fingerprints(read_table(spark, data, "repo_files"), folder)
 
 
-def table_log_snapshot(spark: SparkSession, data: str, table: str | None = None, version: int | None = None) -> DataFrame:
+def table_log_snapshot(
+    spark: SparkSession, data: str, table: str | None = None, version: int | None = None
+) -> DataFrame:
     """List the data files of each logged table's last readable version, or of a requested table and version."""
     objects = read_table(spark, data, "bucket_objects", wide=True)
     if table is not None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import let
 from modelyard.functions.json_values import at, integer_at, parse_object, string_at
 from modelyard.functions.strings import key_matches, segment, stem, utf8_text
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import first_by, running_count, running_max, running_min, running_sum, with_running
 from modelyard.plans.sizing import fetch_at_most
 from modelyard.plans.staging import stage
@@ -34,7 +35,9 @@ class TableLogs:
     def __init__(self, objects: DataFrame):
         key = F.col("object_key")
         files = objects.where(key_matches("tables/", rf"[^/]+/{LOG_FOLDER}/[0-9]{{20}}\.json"))
-        logs = files.select(segment(key, 2).alias("table_name"), stem(key).try_cast("bigint").alias("version"), "content")
+        logs = files.select(
+            segment(key, 2).alias("table_name"), stem(key).try_cast("bigint").alias("version"), "content"
+        )
         self._actions = stage(_parse_actions(logs.where(F.col("version").isNotNull())))
 
     def history(self) -> DataFrame:
@@ -53,7 +56,9 @@ class TableLogs:
             F.concat(F.lit("version "), F.col("first_fault.version").cast("string"), F.lit(": "), "first_fault.fault"),
         )
         sizes = [F.when(reason.isNull(), F.col(name)).alias(name) for name in ("live_files", "live_bytes")]
-        return versions.select("table_name", "version", reason.isNull().alias("readable"), *sizes, reason.alias("reason"))
+        return versions.select(
+            "table_name", "version", reason.isNull().alias("readable"), *sizes, reason.alias("reason")
+        )
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The live files of each table's last readable version or, if all tables can be read there, of ``version``."""
@@ -62,7 +67,8 @@ class TableLogs:
             _require_readable(history, version)
             history = history.where(F.col("version") == version)
         wanted = history.where("readable").groupBy("table_name").agg(F.max("version").alias("wanted"))
-        replayed = self._actions.join(wanted, "table_name").where(F.col("path").isNotNull() & (F.col("version") <= F.col("wanted")))
+        actions = join_lookup(self._actions.where(F.col("path").isNotNull()), wanted, ["table_name"])
+        replayed = actions.where(F.col("version") <= F.col("wanted"))
         last = first_by(replayed, ["table_name", "path", "wanted"], [-F.col("version"), -F.col("action_no")])
         return last.where("adds").select(
             "table_name", "path", F.col("wanted").alias("version"), "size", F.col("version").alias("added_in")

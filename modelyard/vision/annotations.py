@@ -62,7 +62,10 @@ def _object_texts(xml: str | None) -> list[list[str | None]] | None:
     if root.tag != "annotation":
         return None
     boxes = ((element, element.find("bndbox")) for element in root.findall("object"))
-    return [[element.findtext("name"), *(None if box is None else box.findtext(tag) for tag in _CORNER_TAGS)] for element, box in boxes]
+    return [
+        [element.findtext("name"), *(None if box is None else box.findtext(tag) for tag in _CORNER_TAGS)]
+        for element, box in boxes
+    ]
 
 
 def with_targets(rows: DataFrame, xml: Column) -> DataFrame:
@@ -81,14 +84,20 @@ def with_targets(rows: DataFrame, xml: Column) -> DataFrame:
         .when(F.exists("targets", lacks_corners), "an object lacks four numeric corners")
     )
     parsed = rows.withColumn("targets", F.transform(value_udf(_object_texts, "array<array<string>>")(xml), target))
-    return parsed.withColumn("problem", problem).withColumn("targets", F.when(F.col("problem").isNull(), F.col("targets")))
+    return parsed.withColumn("problem", problem).withColumn(
+        "targets", F.when(F.col("problem").isNull(), F.col("targets"))
+    )
 
 
 def annotation_files(objects: DataFrame) -> DataFrame:
-    """Every annotation file of a bucket: ``object_key``, the ``image_key`` it describes, ``targets`` and ``problem``."""
+    """Every annotation file: ``object_key``, the ``image_key`` it describes, ``targets`` and ``problem``."""
     files = objects.where(key_matches("photos/", r"[^/]+/[^/]+/Annotations/[^/]+\.xml"))
-    image_key = F.replace(F.replace("object_key", F.lit("Annotations"), F.lit("JPEGImages")), F.lit(".xml"), F.lit(".jpg"))
-    return with_targets(files, utf8_text(F.col("content"))).select("object_key", image_key.alias("image_key"), "targets", "problem")
+    image_key = F.replace(
+        F.replace("object_key", F.lit("Annotations"), F.lit("JPEGImages")), F.lit(".xml"), F.lit(".jpg")
+    )
+    return with_targets(files, utf8_text(F.col("content"))).select(
+        "object_key", image_key.alias("image_key"), "targets", "problem"
+    )
 
 
 def bad_files(files: DataFrame) -> DataFrame:

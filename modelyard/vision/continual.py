@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import total
 from modelyard.functions.arrow_udfs import batch_udf, from_matrix, to_matrix
 from modelyard.functions.pictures import BLOCKS, block_means
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import first_by, running_max, running_sum, with_running
+from modelyard.plans.sizing import keep_wide
 from modelyard.plans.staging import stage
 from modelyard.sources.versioned import VersionedTable
-from modelyard.versioning.commits import COMMIT, with_contents
+from modelyard.versioning.commits import COMMIT, FILE, with_contents
 from modelyard.vision.inference import apply_to_pictures
 
 RIDGE = 0.1
@@ -31,16 +33,19 @@ def continue_training(sets: DataFrame, listings: DataFrame, models: VersionedTab
     """Append to ``models`` one version for each commit in ``sets`` that is newer than its repo's latest."""
     saved = models.read_or_empty(_STATE_SCHEMA).select(*COMMIT, "version", "sums")
     latest = first_by(saved, ["repo"], [-F.col("commit_no")])
-    reached = sets.join(latest.select("repo", F.col("commit_no").alias("reached")), "repo", "left")
-    files = with_contents(reached.where(F.col("reached").isNull() | (F.col("commit_no") > F.col("reached"))), listings)
-    inputs = apply_to_pictures(lambda pictures: [_inputs(pixels) for pixels in pictures], F.col("content"), "array<double>")
+    marked = join_lookup(sets, latest.select("repo", F.col("commit_no").alias("reached")), ["repo"], "left")
+    pending = marked.where(F.col("reached").isNull() | (F.col("commit_no") > F.col("reached")))
+    files = with_contents(pending, keep_wide(listings, FILE))
+    inputs = apply_to_pictures(
+        lambda pictures: [_inputs(pixels) for pixels in pictures], F.col("content"), "array<double>"
+    )
     examples = stage(files.select(*COMMIT, "commit_id", "subset", "label", inputs.alias("inputs")))
 
     versions = stage(_next_versions(examples, latest))
     guess = (total(F.zip_with("inputs", "weights", lambda value, weight: value * weight)) > 0).cast("int")
     validating = F.col("subset") == "val"
     results = (
-        examples.join(versions.select(*COMMIT, "weights"), list(COMMIT))
+        join_lookup(examples, versions.select(*COMMIT, "weights"), COMMIT)
         .groupBy(*COMMIT)
         .agg(
             F.max("commit_id").alias("version_name"),

@@ -40,7 +40,9 @@ def unpack(prediction: Column) -> Column:
 
     def box(score: Column, number: Column) -> Column:
         corners = [prediction[0][4 * number + offset].alias(name) for offset, name in enumerate(CORNERS)]
-        return F.struct(number.alias("box_no"), *corners, prediction[1][number].cast("int").alias("label"), score.alias("score"))
+        return F.struct(
+            number.alias("box_no"), *corners, prediction[1][number].cast("int").alias("label"), score.alias("score")
+        )
 
     return F.transform(prediction[2], box)
 
@@ -56,17 +58,26 @@ def predicted_boxes(detections: DataFrame) -> DataFrame:
     return valid.select(*IMAGE, unpack(F.col("prediction")).alias("boxes"))
 
 
+def best_first(boxes: Column) -> Column:
+    """The boxes by falling score, then by number."""
+    return F.sort_array(F.transform(boxes, lambda box: F.struct(-box.score, box.alias("box")))).box
+
+
 def suppress_overlaps(boxes: Column, limit: float = OVERLAP_LIMIT) -> Column:
     """Non-maximum suppression: the boxes, best first, that overlap no better kept box by more than ``limit``."""
-    best_first = F.sort_array(F.transform(boxes, lambda box: F.struct(-box.score, box.alias("box")))).box
 
     def consider(kept: Column, box: Column) -> Column:
-        return F.when(F.exists(kept, lambda better: iou(box, better) > limit), kept).otherwise(F.array_append(kept, box))
+        return (
+            F.when(F.exists(kept, lambda better: iou(box, better) > limit), kept)
+            .otherwise(F.array_append(kept, box))
+        )
 
-    return F.aggregate(best_first, F.slice(boxes, 1, 0), consider)
+    return F.aggregate(best_first(boxes), F.slice(boxes, 1, 0), consider)
 
 
-def cut_by_score(predictions: DataFrame, served_score: float = SERVED_SCORE, preview_score: float = PREVIEW_SCORE) -> DataFrame:
+def cut_by_score(
+    predictions: DataFrame, served_score: float = SERVED_SCORE, preview_score: float = PREVIEW_SCORE
+) -> DataFrame:
     """Cut each image's boxes at the first one that scores too low, without sorting them.
 
     A served reply always keeps the first box; a preview stops one box short.

@@ -48,7 +48,9 @@ def propose_regions(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     rgb = (np.stack(np.unravel_index(colours[large], shape), axis=1) + 0.5) / COLOUR_LEVELS
     nearness = 3 * np.exp(-12 * np.square(rgb[:, None] - _ANCHOR_COLOURS).sum(axis=2))
     edges_touched = (boxes == (0, 0, width, height)).mean(axis=1)
-    return boxes, np.column_stack([nearness, counts[large] / sides.prod(axis=1), sides / (width, height), edges_touched])
+    return boxes, np.column_stack(
+        [nearness, counts[large] / sides.prod(axis=1), sides / (width, height), edges_touched]
+    )
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,9 @@ def _regions(pictures: Sequence[np.ndarray]) -> list[list[tuple]]:
 
 def with_regions(photos: DataFrame) -> DataFrame:
     """A photo table's readable, well-annotated photos as (image_key, regions, targets)."""
-    regions = apply_to_pictures(_regions, F.col("image"), "array<struct<x1: int, y1: int, x2: int, y2: int, features: array<float>>>")
+    regions = apply_to_pictures(
+        _regions, F.col("image"), "array<struct<x1: int, y1: int, x2: int, y2: int, features: array<float>>>"
+    )
     proposed = with_targets(photos.select("key", "annotations", regions.alias("regions")), F.col("annotations"))
     return proposed.select(F.col("key").alias("image_key"), "regions", "targets").dropna()
 
@@ -83,7 +87,10 @@ def _training_examples(images: DataFrame, seed: int) -> DataFrame:
     """Each region with the label of the target that it matches, or as background."""
 
     def label(overlaps: Column) -> Column:
-        return F.when(F.array_max(overlaps) >= MATCH_IOU, F.get("targets.label", argmax(overlaps))).otherwise(BACKGROUND)
+        return (
+            F.when(F.array_max(overlaps) >= MATCH_IOU, F.get("targets.label", argmax(overlaps)))
+            .otherwise(BACKGROUND)
+        )
 
     regions = images.select("image_key", "targets", F.posexplode("regions").alias("region_no", "region"))
     overlaps = F.transform("targets", lambda target: iou(F.col("region"), target))
@@ -119,9 +126,13 @@ class DetectorSearch:
         scored = with_trial_logits(self._validation.select("image_key", F.inline("regions")), trials)
         box = F.struct(F.array_max(softmax(logits)).alias("score"), *CORNERS, argmax(logits).alias("label"))
         found = scored.where(argmax(logits) != BACKGROUND).groupBy("image_key", F.col("trial_no").alias("model"))
-        best_first = F.transform(F.sort_array(F.collect_list(box), asc=False), lambda item, i: item.withField("box_no", i))
+        best_first = F.transform(
+            F.sort_array(F.collect_list(box), asc=False), lambda item, i: item.withField("box_no", i)
+        )
 
-        images = self._validation.select("image_key", "targets", F.explode(F.lit([t.number for t in trials])).alias("model"))
+        images = self._validation.select(
+            "image_key", "targets", F.explode(F.lit([t.number for t in trials])).alias("model")
+        )
         judged = images.join(found.agg(best_first.alias("boxes")), ["image_key", "model"], "left")
         means = dict(average_precision(match_boxes(judged)).groupBy("model").agg(F.avg("ap")).take(len(trials)))
         return {trial.number: 1 - means.get(trial.number, 0.0) for trial in trials}

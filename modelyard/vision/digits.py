@@ -34,7 +34,9 @@ def read_examples(objects: DataFrame) -> DataFrame:
     key = F.col("object_key")
     pictures = objects.where(key_matches("digits/", r"[^/]+/(?:train|val)/[0-9]/[^/]+\.png"))
     features = value_udf(_features, "array<float>")("content").alias("features")
-    examples = pictures.select(key, segment(key, 3).alias("subset"), segment(key, 4).cast("int").alias("label"), features)
+    examples = pictures.select(
+        key, segment(key, 3).alias("subset"), segment(key, 4).cast("int").alias("label"), features
+    )
     return examples.where(F.col("features").isNotNull())
 
 
@@ -52,6 +54,8 @@ def search(training: DataFrame, validation: DataFrame, trials: int = 16, seed: i
         generator.uniform(0.5, 0.9, trials).tolist(),
         log_uniform(1e-5, 1e-2, trials, generator),
     )
-    candidates = [Trial(number, *setting, LinearModel.untrained(SIDE * SIDE, DIGITS)) for number, setting in enumerate(settings)]
+    candidates = [
+        Trial(number, *setting, LinearModel.untrained(SIDE * SIDE, DIGITS)) for number, setting in enumerate(settings)
+    ]
     shuffled = shuffle_examples(training, ["object_key"], seed)
     return successive_halving(shuffled, candidates, lambda live: validation_losses(validation, live), rungs=(1, 2, 4))

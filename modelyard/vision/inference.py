@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from modelyard.functions.arrow_udfs import batch_udf
 from modelyard.functions.pictures import block_means
@@ -20,7 +21,9 @@ PictureModel = Callable[[Sequence[np.ndarray]], Sequence]
 PICTURES_PER_CALL = 128
 
 
-def apply_to_pictures(model: PictureModel, content: Column, sql_type: str, pictures_per_call: int = PICTURES_PER_CALL) -> Column:
+def apply_to_pictures(
+    model: PictureModel, content: Column, sql_type: str, pictures_per_call: int = PICTURES_PER_CALL
+) -> Column:
     """The model's result for each picture; null for an unreadable one, which never reaches the model."""
     shipped = broadcast_model(model)
 
@@ -37,8 +40,9 @@ def apply_to_pictures(model: PictureModel, content: Column, sql_type: str, pictu
 
 
 def detect_objects(photos: DataFrame, detector: PictureModel) -> DataFrame:
-    """For rows of (key, image), the detector's raw ``prediction``: flat boxes, labels and scores."""
-    return photos.select("key", apply_to_pictures(detector, photos["image"], "array<array<float>>").alias("prediction"))
+    """Replace each row's ``image`` by the detector's raw ``prediction``: flat boxes, labels and scores."""
+    prediction = apply_to_pictures(detector, F.col("image"), "array<array<float>>")
+    return photos.withColumn("prediction", prediction).drop("image")
 
 
 @dataclass(frozen=True)

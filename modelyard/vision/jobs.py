@@ -49,10 +49,12 @@ def _releases(objects: DataFrame) -> list[DataFrame]:
     return [photos.accepted(photos.listed_photos(objects, release)) for release in (FIRST_RELEASE, SECOND_RELEASE)]
 
 
-def photo_train_table_load(spark: SparkSession, data: str, output: str | None = None, files: str | None = None) -> DataFrame:
+def photo_train_table_load(
+    spark: SparkSession, data: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Land the first release's training photos and annotations in the table ``train``, and describe what it holds.
 
-    Rejected photos go to ``rejected`` with their reason. ``files`` names a folder to read instead of the table of objects.
+    Rejected photos go to ``rejected`` with their reason. ``files`` names a folder to read instead of the table.
     """
     folder = output_folder(spark, output, "photos")
     selected = photos.listed_photos(_objects(spark, data, files), FIRST_RELEASE)
@@ -63,7 +65,9 @@ def photo_train_table_load(spark: SparkSession, data: str, output: str | None =
     return table.read(version).select("key", image_bytes, F.md5("image").alias("image_md5"), "annotations")
 
 
-def photo_table_append_version(spark: SparkSession, data: str, output: str | None = None, files: str | None = None) -> DataFrame:
+def photo_table_append_version(
+    spark: SparkSession, data: str, output: str | None = None, files: str | None = None
+) -> DataFrame:
     """Append the second release to the table ``train``, and list its first and its new version side by side."""
     objects = _objects(spark, data, files)
     table = _training_table(objects, output_folder(spark, output, "photos"))
@@ -75,7 +79,9 @@ def photo_table_append_version(spark: SparkSession, data: str, output: str | Non
     return first.unionByName(appended)
 
 
-def photo_val_table_sample(spark: SparkSession, data: str, output: str | None = None, count: int = 1000, seed: int = 42) -> DataFrame:
+def photo_val_table_sample(
+    spark: SparkSession, data: str, output: str | None = None, count: int = 1000, seed: int = 42
+) -> DataFrame:
     """Land the photos of a repeatable sample of validation ids in the table ``val``, and list all candidate ids."""
     objects, keys = _objects(spark, data), list(photos.PHOTO_ID)
     candidates = stage(photos.listed_ids(objects, FIRST_RELEASE, "val"))
@@ -100,6 +106,31 @@ def photo_batch_inference(
     return predictions.read(predictions.overwrite(detected))
 
 
+def _validation_boxes(spark: SparkSession, data: str, detector: PictureModel | None) -> DataFrame:
+    """The readable validation photos with their ``annotations`` and the detector's ``boxes``, best first."""
+    held_out = photos.table_rows(photos.listed_photos(_objects(spark, data, wide=True), FIRST_RELEASE, "val"))
+    detected = detect_objects(held_out, detector or CellDetector(_stored_model(spark, data, "detector")))
+    boxes = detections.best_first(detections.unpack(F.col("prediction"))).alias("boxes")
+    readable = detected.where(F.col("prediction").isNotNull())
+    return readable.select(F.lit("detector").alias("model"), F.col("key").alias("image_key"), "annotations", boxes)
+
+
+def photo_served_detections(
+    spark: SparkSession, data: str, detector: PictureModel | None = None, served_score: float = detections.SERVED_SCORE
+) -> DataFrame:
+    """Show what a detector would serve for each validation photo: its boxes, best first, cut at a score."""
+    return detections.cut_by_score(_validation_boxes(spark, data, detector), served_score).drop("model")
+
+
+def photo_detector_evaluation(
+    spark: SparkSession, data: str, detector: PictureModel | None = None, least_iou: float = precision.MATCH_IOU
+) -> DataFrame:
+    """Grade a detector end to end, from the validation photos' pixels to its average precision per class."""
+    annotated = annotations.with_targets(_validation_boxes(spark, data, detector), F.col("annotations"))
+    judged = annotated.where(F.col("targets").isNotNull())
+    return precision.average_precision(precision.match_boxes(judged, least_iou)).drop("model")
+
+
 def annotation_targets(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Turn annotation XML into labelled boxes, and list the files that can't be used in ``bad_files``."""
     files = stage(annotations.annotation_files(_objects(spark, data, wide=True)))
@@ -130,12 +161,19 @@ def walker_dataset_split(spark: SparkSession, data: str, seed: int = 0) -> DataF
     return walkers.split_sets(walkers.pair_by_position(_objects(spark, data)), seed)
 
 
+def walker_pairs_by_name(spark: SparkSession, data: str) -> DataFrame:
+    """Pair pedestrian pictures with masks by name, and so find the missing files that make positions slip."""
+    return walkers.pair_by_name(_objects(spark, data))
+
+
 def _predictions(spark: SparkSession, data: str) -> DataFrame:
     return detections.predicted_boxes(read_table(spark, data, "detections"))
 
 
 def _judged(spark: SparkSession, data: str) -> DataFrame:
-    return precision.judged_images(_predictions(spark, data), annotations.annotation_files(_objects(spark, data, wide=True)))
+    return precision.judged_images(
+        _predictions(spark, data), annotations.annotation_files(_objects(spark, data, wide=True))
+    )
 
 
 def walker_average_best_iou(spark: SparkSession, data: str, model: str = "walker") -> DataFrame:
@@ -148,7 +186,11 @@ def detection_boxes(spark: SparkSession, data: str, output: str | None = None) -
     """Unpack raw detector output into one row per box, listing malformed predictions in ``invalid``."""
     invalid = detections.invalid_predictions(read_table(spark, data, "detections"))
     write_json(invalid, f"{output_folder(spark, output, 'detection_boxes')}/invalid")
-    return _predictions(spark, data).select(*detections.IMAGE, F.inline_outer("boxes")).where(F.col("box_no").isNotNull())
+    return (
+        _predictions(spark, data)
+        .select(*detections.IMAGE, F.inline_outer("boxes"))
+        .where(F.col("box_no").isNotNull())
+    )
 
 
 def detection_overlap_suppression(spark: SparkSession, data: str, limit: float = detections.OVERLAP_LIMIT) -> DataFrame:
@@ -192,7 +234,9 @@ def detection_model_comparison(spark: SparkSession, data: str, before: str = "ba
     return precision.compare_models(_judged(spark, data), class_histogram(spark, data), before, after)
 
 
-def detector_train_and_search(spark: SparkSession, data: str, output: str | None = None, trials: int = 32, seed: int = 0) -> DataFrame:
+def detector_train_and_search(
+    spark: SparkSession, data: str, output: str | None = None, trials: int = 32, seed: int = 0
+) -> DataFrame:
     """Search detector settings on version 0 of the table ``train``, then fine-tune the best on the next version.
 
     Returns one row per search trial and one for the fine-tuning, each with its mean average
@@ -211,8 +255,12 @@ def detector_train_and_search(spark: SparkSession, data: str, output: str | None
     runs = [("search", 0, trial) for trial in last_results(history)] + [("fine_tune", next_version, tuned)]
     return literal_rows(
         spark,
-        [(phase, t.number, version, t.learning_rate, t.momentum, t.passes, 1 - t.loss, t is best or t is tuned) for phase, version, t in runs],
-        "phase string, trial_no int, table_version int, learning_rate double, momentum double, rounds int, mean_ap double, best boolean",
+        [
+            (phase, t.number, version, t.learning_rate, t.momentum, t.passes, 1 - t.loss, t is best or t is tuned)
+            for phase, version, t in runs
+        ],
+        "phase string, trial_no int, table_version int, learning_rate double, momentum double, "
+        "rounds int, mean_ap double, best boolean",
     )
 
 
@@ -221,7 +269,7 @@ def _pet_pictures(spark: SparkSession, data: str) -> DataFrame:
 
 
 def pet_folder_labels(spark: SparkSession, data: str, files: str | None = None) -> DataFrame:
-    """Label the pictures of each repo's newest commit, or of the checkout in the folder ``files``, by both naming rules."""
+    """Label the pictures of each repo's newest commit, or of the checkout ``files``, by both naming rules."""
     listings = read_table(spark, data, "repo_files") if files is None else pets.read_checkout(spark, files, repo=files)
     return pets.labelled_pictures(listings).drop("content")
 
@@ -243,7 +291,7 @@ def pet_classifier_evaluation(spark: SparkSession, data: str, classifier: Pictur
 
 
 def pet_classifier_train(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Train a dog-or-cat model on all training folders, save it in ``model`` and score the evaluation folders with it."""
+    """Train a dog-or-cat model on all training folders, save it in ``model`` and score the evaluation folders."""
     examples = stage(pets.preprocess(_pet_pictures(spark, data)).where(F.col("features").isNotNull()))
     models = VersionedTable(spark, f"{output_folder(spark, output, 'pet_classifier')}/model")
     version = pets.train(examples.where(F.col("subset") == "train")).save(models, "pets")
@@ -255,9 +303,10 @@ def pet_classifier_continue(spark: SparkSession, data: str, output: str | None =
 
     Run again on the same output, it trains only on the commits that have no version yet.
     """
-    sets = commits.training_sets(commits.changed_files(commits.digests(read_table(spark, data, "repo_files"))), seed)
+    listings = read_table(spark, data, "repo_files")
+    sets = commits.training_sets(commits.changed_files(commits.digests(listings)), seed)
     models = VersionedTable(spark, f"{output_folder(spark, output, 'pet_continual')}/models")
-    continual.continue_training(sets, read_table(spark, data, "repo_files", wide=True), models)
+    continual.continue_training(sets, listings, models)
     return models.read().select(*continual.RUN_COLUMNS)
 
 
@@ -267,7 +316,10 @@ def _digit_sets(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
 
 
 def digit_classifier_train(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Train a digit model, save it in ``model`` and score the validation pictures; loss and accuracy go to ``validation``."""
+    """Train a digit model, save it in ``model`` and score the validation pictures with it.
+
+    Their loss and accuracy go to the table ``validation``.
+    """
     folder = output_folder(spark, output, "digit_classifier")
     training, validation = _digit_sets(spark, data)
     models = VersionedTable(spark, f"{folder}/model")
@@ -275,12 +327,18 @@ def digit_classifier_train(spark: SparkSession, data: str, output: str | None =
 
     logits, label = F.col("logits"), F.col("label")
     scored = stage(validation.select("object_key", label, logits_of(model, F.col("features")).alias("logits")))
-    quality = F.avg(cross_entropy(logits, label)).alias("loss"), F.avg((argmax(logits) == label).cast("int")).alias("accuracy")
+    quality = F.avg(cross_entropy(logits, label)).alias("loss"), F.avg(
+        (argmax(logits) == label).cast("int")
+    ).alias("accuracy")
     VersionedTable(spark, f"{folder}/validation").overwrite(scored.agg(*quality))
-    return scored.select("object_key", label, softmax(logits).alias("probabilities"), argmax(logits).alias("prediction"))
+    return scored.select(
+        "object_key", label, softmax(logits).alias("probabilities"), argmax(logits).alias("prediction")
+    )
 
 
-def digit_classifier_search(spark: SparkSession, data: str, output: str | None = None, trials: int = 16, seed: int = 0) -> DataFrame:
+def digit_classifier_search(
+    spark: SparkSession, data: str, output: str | None = None, trials: int = 16, seed: int = 0
+) -> DataFrame:
     """Search settings for the digit model, stopping weak trials early.
 
     Every validation is recorded in the table ``validations``, and the best trial's model in ``model``.

@@ -25,7 +25,11 @@ FEATURES = 3 * BLOCKS * BLOCKS
 def read_checkout(spark: SparkSession, root: str, repo: str) -> DataFrame:
     """The files under a folder, as the listing of a repo with a single commit."""
     return read_objects(spark, root, key_prefix="/").select(
-        F.lit(repo).alias("repo"), F.lit(0).alias("commit_no"), F.col("object_key").alias("path"), F.lit("FILE").alias("file_type"), "content"
+        F.lit(repo).alias("repo"),
+        F.lit(0).alias("commit_no"),
+        F.col("object_key").alias("path"),
+        F.lit("FILE").alias("file_type"),
+        "content",
     )
 
 
@@ -58,7 +62,9 @@ def preprocess(pictures: DataFrame) -> DataFrame:
 
 def full_crop(content: Column) -> Column:
     """All 3 x 224 x 224 normalised values of a picture's central crop, flat; null if unreadable."""
-    return apply_to_pictures(lambda pictures: [crop_values(pixels).ravel().astype("float32") for pixels in pictures], content, "array<float>")
+    return apply_to_pictures(
+        lambda pictures: [crop_values(pixels).ravel().astype("float32") for pixels in pictures], content, "array<float>"
+    )
 
 
 def _augment(content: bytes | None, across: float, down: float, flipped: bool) -> tuple | None:
@@ -74,7 +80,8 @@ def augment(pictures: DataFrame, seed: int = 0) -> DataFrame:
     """Crop each readable picture at a random place and mirror every second one, the same way for the same seed."""
     augmented = value_udf(
         _augment,
-        "struct<resized_width: int, resized_height: int, crop_left: int, crop_top: int, flipped: boolean, features: array<double>>",
+        "struct<resized_width: int, resized_height: int, crop_left: int, crop_top: int, "
+        "flipped: boolean, features: array<double>>",
     )
     across, down, coin = (uniform(f"{seed}/{purpose}", PICTURE) for purpose in ("left", "top", "flip"))
     drawn = pictures.select(*PICTURE, augmented("content", across, down, coin < 0.5).alias("result"))
@@ -88,7 +95,9 @@ def p_dog(logits: Column) -> Column:
 def evaluate(pictures: DataFrame, classifier: PictureModel) -> DataFrame:
     """Accuracy and cross-entropy per repo over its readable pictures, and how many were unreadable."""
     logits, label = F.col("logits"), F.col("label")
-    scored = pictures.select("repo", label, apply_to_pictures(classifier, F.col("content"), "array<double>").alias("logits"))
+    scored = pictures.select(
+        "repo", label, apply_to_pictures(classifier, F.col("content"), "array<double>").alias("logits")
+    )
     return scored.groupBy("repo").agg(
         F.count(logits).alias("pictures"),
         F.count_if(logits.isNull()).alias("unreadable"),
@@ -105,5 +114,7 @@ def train(examples: DataFrame) -> LinearModel:
 
 def classify(examples: DataFrame, model: Model) -> DataFrame:
     """Each preprocessed picture's probability of showing a dog, and the label predicted from that."""
-    scored = examples.withColumn("logits", logits_of(model, F.col("features"))).withColumn("p_dog", p_dog(F.col("logits")))
+    scored = examples.withColumn("logits", logits_of(model, F.col("features"))).withColumn(
+        "p_dog", p_dog(F.col("logits"))
+    )
     return scored.select(*PICTURE, "label", "p_dog", (F.col("p_dog") < 0.5).cast("int").alias("predicted"))

@@ -22,7 +22,10 @@ def listed_ids(objects: DataFrame, release: str, subset: str) -> DataFrame:
     """The distinct (set_name, image_id) in each set's id list for a subset. Lines are not trimmed."""
     lists = objects.where(key_matches("photos/", "[^/]+/" + re.escape(f"{release}/ImageSets/Main/{subset}.txt")))
     lines = F.array_remove(F.split(F.make_valid_utf8(F.col("content").cast("string")), "\n"), "")
-    return lists.select(segment(F.col("object_key"), 2).alias("set_name"), F.explode(lines).alias("image_id")).distinct()
+    return (
+        lists.select(segment(F.col("object_key"), 2).alias("set_name"), F.explode(lines).alias("image_id"))
+        .distinct()
+    )
 
 
 def select_photos(objects: DataFrame, ids: DataFrame, release: str) -> DataFrame:
@@ -34,20 +37,27 @@ def select_photos(objects: DataFrame, ids: DataFrame, release: str) -> DataFrame
     pictures = objects.where(key_matches("photos/", rf"[^/]+/{re.escape(release)}/JPEGImages/.*\.jpg"))
     annotation_key = F.replace(F.replace(key, F.lit("JPEGImages"), F.lit("Annotations")), F.lit(".jpg"), F.lit(".xml"))
     named = pictures.select(
-        key.alias("key"), segment(key, 2).alias("set_name"), stem(key).alias("image_id"), annotation_key.alias("annotation_key")
+        key.alias("key"),
+        segment(key, 2).alias("set_name"),
+        stem(key).alias("image_id"),
+        annotation_key.alias("annotation_key"),
     )
     annotations = objects.where(key.startswith("photos/") & key.endswith(".xml")).select(
         key.alias("annotation_key"), utf8_text(F.col("content")).alias("annotations"), F.lit(True).alias("annotated")
     )
     wanted = named.join(ids, list(PHOTO_ID), "left_semi").join(annotations, "annotation_key", "left")
 
-    contents = pictures.select(key.alias("key"), F.col("content").alias("image"), F.length("content").cast("bigint").alias("image_bytes"))
+    contents = pictures.select(
+        key.alias("key"), F.col("content").alias("image"), F.length("content").cast("bigint").alias("image_bytes")
+    )
     reason = (
         F.when(F.col("image_bytes") == 0, "the picture is empty")
         .when(F.col("annotated").isNull(), "the annotation is missing")
         .when(F.col("annotations").isNull(), "the annotation isn't UTF-8")
     )
-    return contents.join(wanted, "key").select(*PHOTO_ID, "key", "image", "image_bytes", "annotations", reason.alias("reason"))
+    return contents.join(wanted, "key").select(
+        *PHOTO_ID, "key", "image", "image_bytes", "annotations", reason.alias("reason")
+    )
 
 
 def listed_photos(objects: DataFrame, release: str, subset: str = "train") -> DataFrame:

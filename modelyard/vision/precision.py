@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import argmax, let
 from modelyard.functions.boxes import iou
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import SEQUENCE, running_count, running_max, running_sum, with_running, with_sequence
 from modelyard.plans.staging import stage
 from modelyard.vision.annotations import class_name
@@ -50,7 +51,8 @@ def match_boxes(judged: DataFrame, least_iou: float = MATCH_IOU) -> DataFrame:
         return let(
             F.transform(boxes, claim),
             lambda claims: F.transform(
-                boxes, lambda box, i: box.withField("true_positive", F.array_position(claims, claims[i]).eqNullSafe(i + 1))
+                boxes,
+                lambda box, i: box.withField("true_positive", F.array_position(claims, claims[i]).eqNullSafe(i + 1)),
             ),
         )
 
@@ -72,7 +74,9 @@ def _ranked(boxes: DataFrame) -> DataFrame:
     """Add ``rank``, ``true_positives`` and ``precision`` as they stand after each box of a class."""
     slim = boxes.select(*CLASS, "image_key", "box_no", "score", "true_positive")
     ordered = with_sequence(slim, CLASS, [F.desc("score"), "image_key", "box_no"])
-    counted = with_running(ordered, CLASS, rank=running_count(), true_positives=running_sum(F.col("true_positive").cast("int")))
+    counted = with_running(
+        ordered, CLASS, rank=running_count(), true_positives=running_sum(F.col("true_positive").cast("int"))
+    )
     return counted.withColumn("precision", F.col("true_positives") / F.col("rank"))
 
 
@@ -93,9 +97,11 @@ def _with_mean_ap(classes: DataFrame) -> DataFrame:
 def curves(matched: DataFrame) -> DataFrame:
     """The precision-recall curve of every class that has targets, one point per box."""
     matched = stage(matched)
-    points = _with_envelope(_ranked(match_rows(matched))).join(_target_counts(matched), list(CLASS))
+    points = join_lookup(_with_envelope(_ranked(match_rows(matched))), _target_counts(matched), CLASS)
     recall = (F.col("true_positives") / F.col("targets")).alias("recall")
-    return points.select(*CLASS, "rank", "image_key", "box_no", "score", "true_positives", "precision", recall, "envelope")
+    return points.select(
+        *CLASS, "rank", "image_key", "box_no", "score", "true_positives", "precision", recall, "envelope"
+    )
 
 
 def average_precision(matched: DataFrame) -> DataFrame:
@@ -103,7 +109,11 @@ def average_precision(matched: DataFrame) -> DataFrame:
     matched = stage(matched)
     boxes = match_rows(matched)
     tallies = boxes.groupBy(*CLASS).agg(F.count("*").alias("predictions"), F.count_if("true_positive").alias("hits"))
-    classes = _target_counts(matched).join(tallies, list(CLASS), "left").join(_envelope_sums(boxes), list(CLASS), "left")
+    classes = (
+        _target_counts(matched)
+        .join(tallies, list(CLASS), "left")
+        .join(_envelope_sums(boxes), list(CLASS), "left")
+    )
     hits, predictions, targets = F.col("hits"), F.col("predictions"), F.col("targets")
     return _with_mean_ap(
         classes.fillna(0).select(
@@ -128,11 +138,15 @@ def estimate_average_precision(matched: DataFrame, max_error: float = 0.01, bins
     matched = stage(matched)
     boxes = match_rows(matched)
     score_bin = F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * bins).alias("bin")
-    histogram = boxes.groupBy(*CLASS, score_bin).agg(F.count("*").alias("boxes"), F.count_if("true_positive").alias("hits"))
+    histogram = boxes.groupBy(*CLASS, score_bin).agg(
+        F.count("*").alias("boxes"), F.count_if("true_positive").alias("hits")
+    )
 
     downwards, upwards = (Window.partitionBy(*CLASS).orderBy(order) for order in (F.desc("bin"), F.asc("bin")))
     hits, hits_so_far, boxes_so_far = F.col("hits"), F.sum("hits").over(downwards), F.sum("boxes").over(downwards)
-    precisions = {"low": hits_so_far / boxes_so_far, "high": F.try_divide(hits_so_far, boxes_so_far - F.col("boxes") + hits)}
+    precisions = {
+        "low": hits_so_far / boxes_so_far, "high": F.try_divide(hits_so_far, boxes_so_far - F.col("boxes") + hits)
+    }
     envelopes = histogram.withColumns(precisions).withColumns({name: F.max(name).over(upwards) for name in precisions})
     sums = envelopes.groupBy(*CLASS).agg(
         F.sum("boxes").alias("predictions"),
@@ -144,9 +158,12 @@ def estimate_average_precision(matched: DataFrame, max_error: float = 0.01, bins
     area = (F.col("low") + F.col("high")) / 2
     unsettled = classes.where((F.col("high") - area) / F.col("targets") >= max_error * (1 - 1e-9))
     if not unsettled.isEmpty():
-        classes = classes.join(_envelope_sums(boxes.join(unsettled, list(CLASS), "left_semi")), list(CLASS), "left")
+        exact = _envelope_sums(join_lookup(boxes, unsettled, CLASS, "left_semi"))
+        classes = classes.join(exact, list(CLASS), "left")
         area = F.coalesce("envelope_sum", area)
-    return _with_mean_ap(classes.select(*CLASS, "targets", "predictions", "true_positives", (area / F.col("targets")).alias("ap")))
+    return _with_mean_ap(
+        classes.select(*CLASS, "targets", "predictions", "true_positives", (area / F.col("targets")).alias("ap"))
+    )
 
 
 def metrics_records(classes: DataFrame) -> DataFrame:
@@ -165,6 +182,9 @@ def compare_models(judged: DataFrame, histogram: DataFrame, before: str, after:
         *[F.max(F.when(F.col("model") == model, F.col("ap"))).alias(f"ap_{model}") for model in (before, after)],
     )
     objects = histogram.groupBy("class_name").agg(
-        *[F.max(F.when(F.col("version") == version, F.col("objects"))).alias(f"objects_v{version}") for version in (0, 1)]
+        *[
+            F.max(F.when(F.col("version") == version, F.col("objects"))).alias(f"objects_v{version}")
+            for version in (0, 1)
+        ]
     )
     return scores.join(objects, "class_name", "right").fillna(0, ["targets"])

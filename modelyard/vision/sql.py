@@ -9,7 +9,8 @@ WITH listed AS (
 photos AS (
     SELECT release, picture.object_key AS key, picture.content AS image, try(decode(xml.content)) AS annotations
     FROM bucket_objects picture
-    JOIN listed ON set_name = split_part(picture.object_key, '/', 2) AND release = split_part(picture.object_key, '/', 3)
+    JOIN listed ON set_name = split_part(picture.object_key, '/', 2)
+      AND release = split_part(picture.object_key, '/', 3)
                AND image_id = split_part(split_part(picture.object_key, '/', -1), '.', 1) AND image_id <> ''
     JOIN bucket_objects xml
       ON xml.object_key = replace(replace(picture.object_key, 'JPEGImages', 'Annotations'), '.jpg', '.xml')
@@ -23,7 +24,8 @@ SELECT key, octet_length(image) AS image_bytes, md5(image) AS image_md5, annotat
 """
 
 PHOTO_VERSIONS = f"""{_PHOTOS}
-SELECT unnest(if(release = 'v1', [0, 1], [1])) AS version, key, md5(image) AS image_md5, md5(annotations) AS annotations_md5
+SELECT unnest(if(release = 'v1', [0, 1], [1])) AS version, key, md5(image) AS image_md5,
+       md5(annotations) AS annotations_md5
 FROM photos
 """
 

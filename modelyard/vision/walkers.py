@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arithmetic import floor_divide
@@ -28,14 +28,16 @@ def _instances(content: bytes) -> list[tuple] | None:
 
 
 def read_masks(objects: DataFrame) -> DataFrame:
-    """Each mask's ``targets``: a box per pixel value but the smallest, the background. Null unless it is a grey picture."""
+    """Each mask's ``targets``: a box per pixel value but the smallest, the background; null if unreadable."""
     instances = value_udf(_instances, "array<struct<instance: int, x1: int, y1: int, x2: int, y2: int>>")
     masks = objects.where(key_matches("walkers/", "[^/]+/PedMasks/.+"))
     return masks.select(F.col("object_key").alias("mask_key"), instances("content").alias("targets"))
 
 
 def unreadable_masks(masks: DataFrame) -> DataFrame:
-    return masks.where(F.col("targets").isNull()).select("mask_key", F.lit("not a complete 8-bit grey PNG").alias("reason"))
+    return masks.where(F.col("targets").isNull()).select(
+        "mask_key", F.lit("not a complete 8-bit grey PNG").alias("reason")
+    )
 
 
 def mask_targets(masks: DataFrame) -> DataFrame:
@@ -46,39 +48,61 @@ def mask_targets(masks: DataFrame) -> DataFrame:
     return targets.select("mask_key", "instance", "target_no", *CORNERS, area.alias("area"), *constants)
 
 
+def _files(objects: DataFrame) -> DataFrame:
+    key = F.col("object_key")
+    files = objects.where(key_matches("walkers/", "[^/]+/(?:PNGImages|PedMasks)/.+"))
+    return files.select(key, segment(key, 2).alias("set_name"), (segment(key, 3) == "PedMasks").alias("is_mask"))
+
+
+def _mask_name(picture: Column) -> Column:
+    """The picture's name or key with '_mask' before its final '.png'; null without that suffix."""
+    return F.when(picture.endswith(".png"), F.regexp_replace(picture, r"\.png\z", "_mask.png"))
+
+
 def pair_by_position(objects: DataFrame) -> DataFrame:
     """Pair each set's n-th picture with its n-th mask. ``aligned`` says whether their names agree."""
-    key = F.col("object_key")
-    files = objects.where(key_matches("walkers/", "[^/]+/(?:PNGImages|PedMasks)/.+")).select(
-        key, segment(key, 2).alias("set_name"), (segment(key, 3) == "PedMasks").alias("is_mask")
-    )
+    key, is_mask = F.col("object_key"), F.col("is_mask")
     pairs = (
-        with_positions(files, ["set_name", "is_mask"], ["object_key"], position="image_id")
+        with_positions(_files(objects), ["set_name", "is_mask"], ["object_key"], position="image_id")
         .groupBy("set_name", "image_id")
-        .agg(F.max(F.when(~F.col("is_mask"), key)).alias("image_key"), F.max(F.when(F.col("is_mask"), key)).alias("mask_key"))
+        .agg(F.max(F.when(~is_mask, key)).alias("image_key"), F.max(F.when(is_mask, key)).alias("mask_key"))
+        .where(F.col("image_key").isNotNull())
     )
-    picture_name, mask_name = file_name(F.col("image_key")), file_name(F.col("mask_key"))
-    aligned = picture_name.endswith(".png") & mask_name.eqNullSafe(F.regexp_replace(picture_name, r"\.png\z", "_mask.png"))
-    return pairs.where(F.col("image_key").isNotNull()).select("image_key", "set_name", "image_id", "mask_key", aligned.alias("aligned"))
+    aligned = (file_name(F.col("mask_key")) == _mask_name(file_name(F.col("image_key")))).eqNullSafe(True)
+    return pairs.select("image_key", "set_name", "image_id", "mask_key", aligned.alias("aligned"))
+
+
+def pair_by_name(objects: DataFrame) -> DataFrame:
+    """Pair each picture with the mask named after it. A file without its partner keeps a row of its own."""
+    files, key = _files(objects), F.col("object_key")
+    wanted = F.regexp_replace(_mask_name(key), r"\A([^/]+/[^/]+)/PNGImages/", "$1/PedMasks/").alias("wanted")
+    pictures = files.where(~F.col("is_mask")).select("set_name", wanted, key.alias("image_key"))
+    masks = files.where("is_mask").select("set_name", key.alias("wanted"), key.alias("mask_key"))
+    return pictures.join(masks, ["set_name", "wanted"], "full").drop("wanted")
 
 
 def split_sets(pairs: DataFrame, seed: int = 0) -> DataFrame:
     """Deal four fifths of each set's pictures, rounded down, to 'train' and the others to 'val'."""
-    dealt = split_exactly(pairs, ["set_name"], ["image_key"], sizes=lambda n: {"train": floor_divide(4 * n, 5)}, rest="val", seed=seed)
+    dealt = split_exactly(
+        pairs, ["set_name"], ["image_key"], sizes=lambda n: {"train": floor_divide(4 * n, 5)}, rest="val", seed=seed
+    )
     return dealt.drop("group_size")
 
 
 def average_best_iou(pairs: DataFrame, masks: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per set, the mean over targets of the best overlap with a box that survives suppression (0 without boxes)."""
 
-    def best_overlaps(kept):
+    def best_overlaps(kept: Column) -> Column:
         return F.transform(
-            "targets", lambda target: F.aggregate(kept, F.lit(0.0), lambda best, box: F.greatest(best, iou(box, target)))
+            "targets",
+            lambda target: F.aggregate(kept, F.lit(0.0), lambda best, box: F.greatest(best, iou(box, target))),
         )
 
     pictures = pairs.join(masks.where(F.size("targets") > 0), "mask_key").join(predictions, "image_key")
     overlap = total(let(suppress_overlaps(F.col("boxes")), best_overlaps))
     scored = pictures.select("set_name", F.size("targets").alias("count"), overlap.alias("overlap"))
     return scored.groupBy("set_name").agg(
-        F.count("*").alias("pictures"), F.sum("count").alias("targets"), (F.sum("overlap") / F.sum("count")).alias("average_iou")
+        F.count("*").alias("pictures"),
+        F.sum("count").alias("targets"),
+        (F.sum("overlap") / F.sum("count")).alias("average_iou"),
     )

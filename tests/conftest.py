@@ -10,7 +10,9 @@ from tests.support import Dataset
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the tests add their rows to")
+    parser.addoption(
+        "--tables", default="sf0.01", help="the folder under TEST_DATA_DIR that the tests add their rows to"
+    )
 
 
 @pytest.fixture(scope="session")

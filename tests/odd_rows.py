@@ -17,7 +17,9 @@ def samples_of(metric: str, labels: dict, points: dict, *, job="nodes", instance
     """A series' samples, from a map of seconds after nine o'clock to values."""
     source = {"job": job, "instance": instance, "metric": metric, "labels": list(labels.items())}
     return [
-        source | {"ts": NINE + timedelta(seconds=at), "value": value, "received_at": NINE + timedelta(seconds=at + delay)}
+        source | {
+            "ts": NINE + timedelta(seconds=at), "value": value, "received_at": NINE + timedelta(seconds=at + delay)
+        }
         for at, value in points.items()
     ]
 
@@ -28,7 +30,11 @@ def metric_samples() -> list[dict]:
         return samples_of(f"grpc_server_{metric}", {"grpc_type": "unary"} | labels, points, job="api-server")
 
     def histogram(method: str, slopes: dict) -> list[dict]:
-        return [row for le, slope in slopes.items() for row in api("handling_seconds_bucket", {"grpc_method": method, "le": le}, slope)]
+        return [
+            row
+            for le, slope in slopes.items()
+            for row in api("handling_seconds_bucket", {"grpc_method": method, "le": le}, slope)
+        ]
 
     def link(metric: str, **labels: str) -> list[dict]:
         return samples_of(metric, labels, {-30: 1.0, 100: 1.0, 130: None}, job="master")
@@ -37,13 +43,23 @@ def metric_samples() -> list[dict]:
     empty_pool = {"resource_pool": "zeros"}
     return [
         # Repeats, in another label order and with other values; exact minutes; gaps; resets; an hour boundary.
-        *samples_of("odd_total", {"a": "1", "b": "2"}, {-300: 5.0, -60: 9.0, -1e-6: 12.0, 0: 2.0, 1e-6: None, 60: 7.0, 700: 1.0}),
-        *samples_of("odd_total", {"b": "2", "a": "1", "c": "", "d": None}, {-60: 11.0, 0: math.nan, 700: None, 701: math.nan}),
+        *samples_of(
+            "odd_total", {"a": "1", "b": "2"}, {-300: 5.0, -60: 9.0, -1e-6: 12.0, 0: 2.0, 1e-6: None, 60: 7.0, 700: 1.0}
+        ),
+        *samples_of(
+            "odd_total", {"b": "2", "a": "1", "c": "", "d": None}, {-60: 11.0, 0: math.nan, 700: None, 701: math.nan}
+        ),
         *samples_of("odd_total", {}, {3540 + 16.5: -4.0, 3540 + 31.5: 3.0, 3599: 8.0, 3601: 9.0, 7300: 1.0}),
         *samples_of("odd_gauge", {"a": "x\ny", "a-b": "ü😀", "Z": " "}, {5: 1.5}),
         *samples_of("odd_gauge", {"late": "just"}, {0: 1.0}, delay=120),
         *samples_of("odd_gauge", {"late": "too"}, {0: 1.0}, delay=120.000001),
-        *samples_of("grpc_server_handled_total", {"grpc_method": "WrongClock"}, {90_000: 1.0, 90_010: 3.0}, job="api-server", delay=-89_900),
+        *samples_of(
+            "grpc_server_handled_total",
+            {"grpc_method": "WrongClock"},
+            {90_000: 1.0, 90_010: 3.0},
+            job="api-server",
+            delay=-89_900,
+        ),
         *histogram("Idle", {"1": 0, "5": 0, "+Inf": 0}),
         *histogram("OnlyOpen", {"+Inf": 1}),
         *histogram("Sagging", {"1": 0.3, "5": 0.9, "5.0": 0.1, "many": 7, "NaN": 7, "+Inf": 0}),
@@ -98,20 +114,52 @@ def experiments() -> list[dict]:
     both_spellings = '{"metrics": {"validation_metrics": {"other": 1}, "validationMetrics": {"loss": 2}}}'
     # One long chain of forks, all of one model whose runs keep changing direction and often tie.
     chain = [
-        experiment(n, [checkpoint(f"u{n}", draw.randint(-5, 25))], smaller=draw.random() < 0.5, minute=n // 3, forked_from=9_000_000 + n - 1)
+        experiment(
+            n,
+            [checkpoint(f"u{n}", draw.randint(-5, 25))],
+            smaller=draw.random() < 0.5,
+            minute=n // 3,
+            forked_from=9_000_000 + n - 1,
+        )
         for n in range(100, 700)
     ]
     return chain + [
         experiment(0, None, forked_from=9_000_000),
         experiment(1, [], forked_from=9_000_002),
-        experiment(2, [None, checkpoint(None, 0), checkpoint("b", 5), checkpoint("a", 5), checkpoint("b", 1)], forked_from=9_000_001),
-        experiment(3, [checkpoint("a", "0.1"), checkpoint("b", True), checkpoint("c", None), checkpoint("d", math.nan)]),
-        experiment(4, [checkpoint("a", 1, name="val.a/b", section="validationMetrics")], metric="val.a/b", repo=None, commit_id=None),
-        experiment(5, [checkpoint("a", 1), checkpoint("b", 2, hparams='{"learning_rate": "1"}')], smaller="false", model_name="Odd"),
+        experiment(
+            2,
+            [None, checkpoint(None, 0), checkpoint("b", 5), checkpoint("a", 5), checkpoint("b", 1)],
+            forked_from=9_000_001,
+        ),
+        experiment(
+            3, [checkpoint("a", "0.1"), checkpoint("b", True), checkpoint("c", None), checkpoint("d", math.nan)]
+        ),
+        experiment(
+            4,
+            [checkpoint("a", 1, name="val.a/b", section="validationMetrics")],
+            metric="val.a/b",
+            repo=None,
+            commit_id=None,
+        ),
+        experiment(
+            5,
+            [checkpoint("a", 1), checkpoint("b", 2, hparams='{"learning_rate": "1"}')],
+            smaller="false",
+            model_name="Odd",
+        ),
         experiment(6, [checkpoint("a", 1, name="7")], metric=7),
         experiment(7, [checkpoint("a", 1)], config='{"searcher": {"metric": "loss"}}}'),
-        experiment(8, [checkpoint("a", 1, validation=both_spellings), checkpoint("b", 1, validation=None, hparams=None)]),
-        experiment(9, [checkpoint("a", 1, trial_id=None), checkpoint("b", 1, trial_id=None, reported_at=NINE), checkpoint("c", 1, batches=3)]),
+        experiment(
+            8, [checkpoint("a", 1, validation=both_spellings), checkpoint("b", 1, validation=None, hparams=None)]
+        ),
+        experiment(
+            9,
+            [
+                checkpoint("a", 1, trial_id=None),
+                checkpoint("b", 1, trial_id=None, reported_at=NINE),
+                checkpoint("c", 1, batches=3),
+            ],
+        ),
         experiment(10, [checkpoint("a", 1)], model_name=None),
         experiment(11, [checkpoint("a", 1)], ended_at=None),
     ]
@@ -144,7 +192,16 @@ def repo_files() -> list[dict]:
         rows.append(commit | {"path": "/", "file_type": "DIR"})
         rows += [commit | {"path": path, "file_type": "FILE", "content": content} for path, content in files.items()]
     # A folder that takes the place of a file.
-    return rows + [{"repo": "odd", "commit_no": 6, "commit_id": "id6", "committed_at": NINE, "path": "/images/a", "file_type": "DIR"}]
+    return rows + [
+        {
+            "repo": "odd",
+            "commit_no": 6,
+            "commit_id": "id6",
+            "committed_at": NINE,
+            "path": "/images/a",
+            "file_type": "DIR",
+        }
+    ]
 
 
 def serving_requests() -> list[dict]:
@@ -155,27 +212,50 @@ def serving_requests() -> list[dict]:
             '[{"instances": [[1, 2, 3, 4]]}]',
             '{"instances": [[1, 2, 3, NaN]]}',
             ' {"instances": 1, "instances": [[1, 2.5, 3e0, 4]], "more": {}}\n',
-            *({"instances": value} for value in ([[1, 2, 3, "4"]], [[1, 2, 3, True]], [[1, 2, 3, 4], None], [[]], [1, 2, 3, 4], "x")),
+            *(
+                {"instances": value}
+                for value in ([[1, 2, 3, "4"]], [[1, 2, 3, True]], [[1, 2, 3, 4], None], [[]], [1, 2, 3, 4], "x")
+            ),
             {"instances": [[[1], [2], [3], [4]]]},
         ],
         "pets": [
-            *({"instances": [{"data": text}]} for text in ("", "QQ==", "QQ", "QQ==\n", "Q Q=", "Q===", "-_-_", 1234, None)),
+            *(
+                {"instances": [{"data": text}]}
+                for text in ("", "QQ==", "QQ", "QQ==\n", "Q Q=", "Q===", "-_-_", 1234, None)
+            ),
             *({"instances": value} for value in ([], ["QQ=="], [{"data": "QUJD"}, {}], {"data": "QQ=="})),
         ],
-        "digits": [{"data": {"ndarray": rows}} for rows in (picture, picture[1:], [[0.5] * 28] * 28, [["1"] * 28] * 28, [[None] * 28] * 28)],
+        "digits": [
+            {"data": {"ndarray": rows}}
+            for rows in (picture, picture[1:], [[0.5] * 28] * 28, [["1"] * 28] * 28, [[None] * 28] * 28)
+        ],
         "sentiment": [
             {"data": {"ndarray": value}}
             for value in (["A. B! C? D. E."], ["A. B! C? D. E. F 😀", 7], [""], [], [None], [["A."]], "A.", {"0": "A."})
         ],
         "unknown": [{"instances": [[1, 2, 3, 4]]}, "{"],
     }
-    texts = [(task, body if isinstance(body, str) else json.dumps(body)) for task, listed in bodies.items() for body in listed]
+    texts = [
+        (task, body if isinstance(body, str) else json.dumps(body))
+        for task, listed in bodies.items()
+        for body in listed
+    ]
     # Eleven requests at the very instant that the reference period ends, with equal values.
     texts += [("flowers", json.dumps({"instances": [[5.0, 3.0, n % 2, -100.0]] * (1 + n % 3)})) for n in range(11)]
     names = (None, "commit3", "commit", "Commit3")
     rows = [
-        {"request_id": -n, "task": task, "model_name": "odd", "version_name": names[n % 4], "received_at": utc(2025, 3, 8), "body": text}
+        {
+            "request_id": -n,
+            "task": task,
+            "model_name": "odd",
+            "version_name": names[n % 4],
+            "received_at": utc(2025, 3, 8),
+            "body": text,
+        }
         for n, (task, text) in enumerate(texts, 1)
     ]
-    early = [rows[n] | {"request_id": -1000 - n, "received_at": utc(2025, 3, 1) + timedelta(minutes=n * 4 - 8)} for n in range(16)]
+    early = [
+        rows[n] | {"request_id": -1000 - n, "received_at": utc(2025, 3, 1) + timedelta(minutes=n * 4 - 8)}
+        for n in range(16)
+    ]
     return rows + early + rows[-3:]

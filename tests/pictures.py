@@ -30,7 +30,11 @@ def encode_png(pixels: np.ndarray, filters: Sequence[int] = (0,)) -> bytes:
     raw, above = bytearray(), [0] * (width * channels)
     for number, row in enumerate(pixels.reshape(height, -1).tolist()):
         kind = filters[number % len(filters)]
-        raw += bytes([kind] + [(value - _guess(kind, row, above, i, channels)) % 256 if kind else value for i, value in enumerate(row)])
+        raw += bytes(
+            [kind] + [
+                (value - _guess(kind, row, above, i, channels)) % 256 if kind else value for i, value in enumerate(row)
+            ]
+        )
         above = row
     header = struct.pack(">IIBBBBB", width, height, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, 0)
     return SIGNATURE + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
@@ -61,7 +65,9 @@ def resized(pixels: np.ndarray) -> np.ndarray:
         new = 240 * old // min(pixels.shape[:2])
         at = np.clip((np.arange(new) + 0.5) * old / new - 0.5, 0, old - 1)
         share = (at % 1).reshape([-1] + [1] * (2 - axis))
-        picture = picture.take(np.floor(at).astype(int), axis) * (1 - share) + picture.take(np.ceil(at).astype(int), axis) * share
+        picture = picture.take(
+            np.floor(at).astype(int), axis
+        ) * (1 - share) + picture.take(np.ceil(at).astype(int), axis) * share
     return picture
 
 

@@ -13,7 +13,10 @@ from tests.texts import PlainSentiment, sentences
 
 
 def _is_table(rows, width: int) -> bool:
-    return isinstance(rows, list) and all(isinstance(row, list) and len(row) == width and all(map(is_number, row)) for row in rows)
+    return (
+        isinstance(rows, list)
+        and all(isinstance(row, list) and len(row) == width and all(map(is_number, row)) for row in rows)
+    )
 
 
 def content_of(task: str, body: dict | None):
@@ -27,7 +30,10 @@ def content_of(task: str, body: dict | None):
         return array[0]
     if task == "pets" and instances and isinstance(instances, list):
         texts = [item.get("data") if isinstance(item, dict) else None for item in instances]
-        if all(isinstance(text, str) and re.fullmatch("(.{4})*", text) and re.fullmatch("[A-Za-z0-9+/]*=?=?", text) for text in texts):
+        if all(
+            isinstance(text, str) and re.fullmatch("(.{4})*", text) and re.fullmatch("[A-Za-z0-9+/]*=?=?", text)
+            for text in texts
+        ):
             return list(map(base64.b64decode, texts))
     return None
 
@@ -49,7 +55,9 @@ def sentiment_reply(model: PlainSentiment, text: str | None) -> tuple:
 
 
 def reference_and_batches(data: Dataset) -> tuple[np.ndarray, dict]:
-    periods = grouped((r for r in parsed_requests(data, "flowers") if r["content"]), lambda r: r["received_at"] < utc(2025, 3, 8))
+    periods = grouped(
+        (r for r in parsed_requests(data, "flowers") if r["content"]), lambda r: r["received_at"] < utc(2025, 3, 8)
+    )
     models = grouped(periods[False], lambda row: row["model_name"])
     batches = {(model, n): rows[4 * n : 4 * n + 4] for model, rows in models.items() for n in range(len(rows) // 4)}
     return np.concatenate([row["content"] for row in periods[True]]), batches
@@ -61,6 +69,9 @@ def drift_tests(reference: np.ndarray, batch: list[dict]) -> list[tuple[int, flo
     n, m = len(instances), len(reference)
     for ours, theirs in zip(instances.T, reference.T):
         points = np.union1d(ours, theirs)
-        distance = np.abs(np.sort(ours).searchsorted(points, "right") / n - np.sort(theirs).searchsorted(points, "right") / m).max()
+        distance = (
+            np.abs(np.sort(ours).searchsorted(points, "right") / n - np.sort(theirs).searchsorted(points, "right") / m)
+            .max()
+        )
         tests.append((n, float(distance), bool(distance > 1.593 * math.sqrt((n + m) / (n * m)))))
     return tests

@@ -53,7 +53,9 @@ class Dataset:
 
     def weights(self, model: str) -> tuple[np.ndarray, np.ndarray]:
         """A stored model's bias and weights."""
-        rows = sorted((row["feature_no"], row["weights"]) for row in self.rows("model_weights") if row["model"] == model)
+        rows = sorted(
+            (row["feature_no"], row["weights"]) for row in self.rows("model_weights") if row["model"] == model
+        )
         return np.array(rows[0][1]), np.array([weights for _, weights in rows[1:]])
 
     def sql(self, query: str) -> pa.Table:

@@ -22,7 +22,9 @@ ODD_OBJECTS = {
     "bench/odd/typed/result.json": document(mean="100", zero=False, deep={"er": 1}, extra=1),
     "bench/odd/cut/result.json": document(mean=100)[:-1],
     "bench/odd/a/b/result.json": document(mean=1),
-    "bench/odd/repeated.json": '{"node_gpus": "8", "cluster_gpus": 2.5, "a": {"b": {"c": {"d": 1}}}, "a": {"b": {"c": {"e": 2, "e": 3}}}}',
+    "bench/odd/repeated.json": (
+        '{"node_gpus": "8", "cluster_gpus": 2.5, "a": {"b": {"c": {"d": 1}}}, "a": {"b": {"c": {"e": 2, "e": 3}}}}'
+    ),
     "bench/odd/list.json": "[1]",
     "bench/odd/trailing.json": document(mean=1) + "}",
 }
@@ -43,12 +45,20 @@ def statistics(node, names=()) -> dict:
 def test_flattening_finds_every_number_four_objects_deep(spark, data, output):
     documents = {key: json_object(content) for key, content in data.objects().items() if key.startswith("bench/")}
     expected = [
-        (key, *names, value, key.split("/")[1], *[doc[n] if type(doc.get(n)) is int else None for n in ("cluster_gpus", "node_gpus")])
+        (
+            key,
+            *names,
+            value,
+            key.split("/")[1],
+            *[doc[n] if type(doc.get(n)) is int else None for n in ("cluster_gpus", "node_gpus")],
+        )
         for key, doc in documents.items()
         for names, value in statistics(doc).items()
     ]
     assert_same(jobs.bench_results_flatten(spark, data.path, output), expected)
-    assert {row["object_key"] for row in json_lines(f"{output}/unreadable")} == {k for k, d in documents.items() if d is None}
+    assert {row["object_key"] for row in json_lines(f"{output}/unreadable")} == {
+        k for k, d in documents.items() if d is None
+    }
 
 
 def test_runs_are_judged_against_their_site(spark, data, output):
@@ -58,14 +68,19 @@ def test_runs_are_judged_against_their_site(spark, data, output):
             wanted = statistics(json_object(objects.get(f"bench/{found[1]}/reference.json")))
             got = statistics(json_object(content))
             rows = [(*names, wanted.get(names), got.get(names)) for names in wanted | got]
-            states = ["MISSING" if None in (a, b) else "OK" if abs(b - a) <= 0.1 * abs(a) else "DEVIATION" for *_, a, b in rows]
+            states = [
+                "MISSING" if None in (a, b) else "OK" if abs(b - a) <= 0.1 * abs(a) else "DEVIATION"
+                for *_, a, b in rows
+            ]
             verdict = "PASS" if set(states) == {"OK"} else "FAIL"
             expected += [(*found.groups(), *row, state, verdict) for row, state in zip(rows, states)]
     assert_same(jobs.bench_validation(spark, data.path, output), expected)
 
     reports = {(row["site"], row["run"]): row["report"].split("\n") for row in json_lines(f"{output}/reports")}
     runs = grouped(expected, lambda row: row[:2])
-    assert {run: (len(lines) - 1, lines[-1]) for run, lines in reports.items()} == {run: (len(r), r[0][-1]) for run, r in runs.items()}
+    assert {run: (len(lines) - 1, lines[-1]) for run, lines in reports.items()} == {
+        run: (len(r), r[0][-1]) for run, r in runs.items()
+    }
 
 
 def test_files_are_compared_with_a_chosen_deviation(spark, tmp_path):

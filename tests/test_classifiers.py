@@ -21,15 +21,24 @@ from tests.support import assert_same, grouped, softmax, tuples, write_files
 
 @pytest.fixture(scope="module")
 def data(new_dataset):
-    dataset = new_dataset().add_given("repo_files", "bucket_objects", "model_weights").add("repo_files", odd_rows.repo_files())
+    dataset = (
+        new_dataset()
+        .add_given("repo_files", "bucket_objects", "model_weights")
+        .add("repo_files", odd_rows.repo_files())
+    )
     shapes = {"val/1/rgb": (28, 28, 3), "val/1/wide": (28, 29, 1), "val/10/1": (28, 28, 1), "test/1/1": (28, 28, 1)}
-    return dataset.add_objects({f"digits/odd/{name}.png": encode_png(noise(0, *shape)) for name, shape in shapes.items()})
+    return dataset.add_objects(
+        {f"digits/odd/{name}.png": encode_png(noise(0, *shape)) for name, shape in shapes.items()}
+    )
 
 
 @pytest.fixture(scope="module")
 def labelled(data) -> list[tuple]:
     """Each labelled picture as (repo, path, subset, label, content)."""
-    contents = {(row["repo"], row["path"]): row["content"] for row in sorted(data.rows("repo_files"), key=lambda r: r["commit_no"])}
+    contents = {
+        (row["repo"], row["path"]): row["content"]
+        for row in sorted(data.rows("repo_files"), key=lambda r: r["commit_no"])
+    }
     return [(*row[:4], contents[row[:2]]) for row in tuples(data.sql(sql.PET_LABELS))]
 
 
@@ -38,14 +47,21 @@ def test_folder_labels_equal_their_sql(spark, data):
 
 
 def test_a_checkout_is_labelled_by_its_own_paths_only(spark, tmp_path):
-    root = write_files(tmp_path / "dogs", {"images/train/cat.1.jpg": b"x", "images/eval/dog.1.jpg": b"", "notes.txt": b"x"})
+    root = write_files(
+        tmp_path / "dogs", {"images/train/cat.1.jpg": b"x", "images/eval/dog.1.jpg": b"", "notes.txt": b"x"}
+    )
     expected = [("/images/train/cat.1.jpg", "train", 1, "cat", 1), ("/images/eval/dog.1.jpg", "eval", 0, "dog", 0)]
     assert_same(jobs.pet_folder_labels(spark, "unused", root).drop("repo"), expected)
 
 
 def test_preprocessing_equals_resizing_the_whole_picture(spark, data, labelled):
     expected = [
-        (repo, path, *((None, None) if (pixels := decode_png(content)) is None else pixels.shape[1::-1]), central_features(content))
+        (
+            repo,
+            path,
+            *((None, None) if (pixels := decode_png(content)) is None else pixels.shape[1::-1]),
+            central_features(content),
+        )
         for repo, path, _, _, content in labelled
     ]
     assert_same(jobs.pet_image_preprocess(spark, data.path), expected)
@@ -72,16 +88,23 @@ def test_augmented_features_belong_to_the_reported_crop(spark, data, labelled):
 def evaluation(labelled: list[tuple], logits_of) -> list[tuple]:
     rows = []
     for repo, pictures in grouped((row for row in labelled if row[2] == "eval"), lambda row: row[0]).items():
-        scored = [(softmax(logits_of(content)), label) for *_, label, content in pictures if decode_png(content) is not None]
+        scored = [
+            (softmax(logits_of(content)), label) for *_, label, content in pictures if decode_png(content) is not None
+        ]
         correct = sum(int(p.argmax() == label) for p, label in scored)
-        means = (correct / len(scored), np.mean([-math.log(p[label]) for p, label in scored])) if scored else (None, None)
+        means = (
+            (correct / len(scored), np.mean([-math.log(p[label]) for p, label in scored])) if scored else (None, None)
+        )
         rows.append((repo, len(scored), len(pictures) - len(scored), correct, *means))
     return rows
 
 
 def test_evaluation_with_the_stored_model(spark, data, labelled):
     bias, weights = data.weights("pets")
-    assert_same(jobs.pet_classifier_evaluation(spark, data.path), evaluation(labelled, lambda c: bias + central_features(c) @ weights))
+    assert_same(
+        jobs.pet_classifier_evaluation(spark, data.path),
+        evaluation(labelled, lambda c: bias + central_features(c) @ weights),
+    )
 
 
 def test_evaluation_with_a_model_that_reads_the_full_crop(spark, data, labelled):
@@ -110,7 +133,9 @@ def test_resumed_training_equals_training_in_one_go(spark, data, new_dataset, ou
 
     expected, sets = [], grouped(sorted(tuples(commit_training_sets(spark, data.path))), lambda row: row[:2])
     for repo, runs in grouped(sets, lambda commit: commit[0]).items():
-        for version, (previous, number) in enumerate(itertools.pairwise([None] + [commit_no for _, commit_no in runs]), 1):
+        for version, (previous, number) in enumerate(
+            itertools.pairwise([None] + [commit_no for _, commit_no in runs]), 1
+        ):
             files, train_size = sets[repo, number][0][4:6]
             expected.append((repo, number, version, previous, train_size, files - train_size))
     assert_same([row[:6] for row in resumed], expected)
@@ -151,7 +176,9 @@ def test_the_search_stops_weak_trials_and_keeps_the_best(spark, large, output):
     best = min(finalists, key=lambda trial: trial.loss)
     assert len(finalists) <= 8 and best.loss < 0.8 and [trial for trial in trials if trial.best] == [best]
 
-    losses = {(row.trial_no, row.rounds): row.loss for row in VersionedTable(spark, f"{output}/validations").read().collect()}
+    losses = {
+        (row.trial_no, row.rounds): row.loss for row in VersionedTable(spark, f"{output}/validations").read().collect()
+    }
     for longer, shorter in itertools.permutations(trials, 2):
         assert longer.rounds <= shorter.rounds or losses[longer.trial_no, shorter.rounds] <= shorter.loss
     assert LinearModel.load(VersionedTable(spark, f"{output}/model"), "digits").weights.shape == (784, 10)

@@ -18,7 +18,8 @@ from tests.support import assert_same, grouped, json_lines, tuples
 
 
 def xml_object(name: str, x1=0, y1=0, x2=10, y2=10, more="") -> str:
-    return f"<object><name>{name}</name><bndbox><xmin>{x1}</xmin><ymin>{y1}</ymin><xmax>{x2}</xmax><ymax>{y2}</ymax></bndbox>{more}</object>"
+    corners = f"<xmin>{x1}</xmin><ymin>{y1}</ymin><xmax>{x2}</xmax><ymax>{y2}</ymax>"
+    return f"<object><name>{name}</name><bndbox>{corners}</bndbox>{more}</object>"
 
 
 def annotation(*objects: str) -> str:
@@ -56,7 +57,16 @@ def odd_detections() -> list[dict]:
 
     box, draw = [0, 0, 10, 10], random.Random(2)
     crowd = [box * 3 + [20, 0, 30, 5, 10, 10, 0, 0, 5, 5, 5, 5], [3, 7, 11, 11, 7, 7], [0.9, 0.7, 0.95, 0.95, -2, 7]]
-    invalid = [None, [], [[], []], [box, None, [1]], [box, [20], [1]], [box, [1.5], [1]], [box, [1], [math.nan]], [[0, 0, 1, None], [1], [1]]]
+    invalid = [
+        None,
+        [],
+        [[], []],
+        [box, None, [1]],
+        [box, [20], [1]],
+        [box, [1.5], [1]],
+        [box, [1], [math.nan]],
+        [[0, 0, 1, None], [1], [1]],
+    ]
     return [
         *[row("twins", crowd)] * 2,
         row("twins", [[], [], []], "tuned"),
@@ -85,7 +95,10 @@ def read_targets(content: bytes) -> list[tuple] | None:
 
     try:
         targets = [
-            (CLASS_NAMES.index(text(item, "name")), [float(text(children(item, "bndbox")[0], t)) for t in ("xmin", "ymin", "xmax", "ymax")])
+            (
+                CLASS_NAMES.index(text(item, "name")),
+                [float(text(children(item, "bndbox")[0], t)) for t in ("xmin", "ymin", "xmax", "ymax")],
+            )
             for item in children(children(minidom.parseString(content.decode()), "annotation")[0], "object")
         ]
     except (ExpatError, ValueError, IndexError):
@@ -96,7 +109,10 @@ def read_targets(content: bytes) -> list[tuple] | None:
 @pytest.fixture(scope="module")
 def targets(data) -> dict:
     files = {key: content for key, content in data.objects().items() if "/Annotations/" in key}
-    return {key.replace("Annotations", "JPEGImages").replace(".xml", ".jpg"): read_targets(xml) for key, xml in files.items()}
+    return {
+        key.replace("Annotations", "JPEGImages").replace(".xml", ".jpg"): read_targets(xml)
+        for key, xml in files.items()
+    }
 
 
 @pytest.fixture(scope="module")
@@ -136,11 +152,16 @@ def evaluate(predictions: dict, targets: dict) -> tuple[list[tuple], list[tuple]
         boxes = by_class.get((model, label), [])
         found = np.cumsum([box[7] for box in boxes]).tolist()
         precisions = [hits / rank for rank, hits in enumerate(found, 1)]
-        points = [(i + 1, box[1], box[2], box[4], found[i], precisions[i], found[i] / count, max(precisions[i:])) for i, box in enumerate(boxes)]
+        points = [
+            (i + 1, box[1], box[2], box[4], found[i], precisions[i], found[i] / count, max(precisions[i:]))
+            for i, box in enumerate(boxes)
+        ]
         curves += [(model, label, *point) for point in points]
         p, r = points[-1][5:7] if points else (0.0, 0.0)
         area = sum(point[7] for point, box in zip(points, boxes) if box[7]) / count
-        classes.append((model, label, CLASS_NAMES[label], count, len(boxes), p, r, 2 * p * r / (p + r) if p else 0.0, area))
+        classes.append(
+            (model, label, CLASS_NAMES[label], count, len(boxes), p, r, 2 * p * r / (p + r) if p else 0.0, area)
+        )
     return curves, [(*row, np.mean([other[8] for other in classes if other[0] == row[0]])) for row in classes]
 
 
@@ -152,18 +173,28 @@ def suppress(boxes: list[tuple]) -> list[tuple]:
 
 
 def test_annotations_become_targets_and_bad_files_are_reported(spark, data, targets, output):
-    expected = [(key, n, CLASS_NAMES[label], label, *box) for key, listed in targets.items() for n, (label, box) in enumerate(listed or ())]
+    expected = [
+        (key, n, CLASS_NAMES[label], label, *box)
+        for key, listed in targets.items()
+        for n, (label, box) in enumerate(listed or ())
+    ]
     assert_same(jobs.annotation_targets(spark, data.path, output), expected)
     assert len(json_lines(f"{output}/bad_files")) == sum(listed is None for listed in targets.values())
 
 
 @pytest.fixture(scope="module")
 def histogram(data, targets) -> Counter:
-    return Counter((version, label) for version, key, *_ in tuples(data.sql(sql.PHOTO_VERSIONS)) for label, _ in targets[key] or ())
+    return Counter(
+        (version, label) for version, key, *_ in tuples(data.sql(sql.PHOTO_VERSIONS)) for label, _ in targets[key] or ()
+    )
 
 
 def test_class_histogram(spark, data, histogram):
-    expected = [(version, name, label, histogram[version, label]) for version in (0, 1) for label, name in enumerate(CLASS_NAMES)]
+    expected = [
+        (version, name, label, histogram[version, label])
+        for version in (0, 1)
+        for label, name in enumerate(CLASS_NAMES)
+    ]
     assert_same(jobs.class_histogram(spark, data.path), expected)
 
 
@@ -176,7 +207,9 @@ def test_boxes_equal_their_sql_and_invalid_predictions_are_reported(spark, data,
 def test_packing_restores_the_prediction(spark, data, predictions):
     unpacked = detections.predicted_boxes(spark.read.parquet(f"{data.path}/detections.parquet"))
     raw = {(row["model"], row["image_key"]): row["prediction"] for row in data.rows("detections")}
-    assert_same(unpacked.withColumn("boxes", detections.pack(F.col("boxes"))), [(*image, raw[image]) for image in predictions])
+    assert_same(
+        unpacked.withColumn("boxes", detections.pack(F.col("boxes"))), [(*image, raw[image]) for image in predictions]
+    )
 
 
 def test_score_cutoff_equals_its_sql(spark, data):
@@ -184,7 +217,9 @@ def test_score_cutoff_equals_its_sql(spark, data):
 
 
 def test_overlap_suppression(spark, data, predictions):
-    expected = [(*image, box[0], *box[2:], n) for image, boxes in predictions.items() for n, box in enumerate(suppress(boxes))]
+    expected = [
+        (*image, box[0], *box[2:], n) for image, boxes in predictions.items() for n, box in enumerate(suppress(boxes))
+    ]
     assert_same(jobs.detection_overlap_suppression(spark, data.path), expected)
 
 
@@ -208,7 +243,11 @@ def test_estimated_average_precision_keeps_its_bound_despite_ties(spark, data, p
 
 
 def test_models_are_compared_on_the_images_they_share(spark, data, predictions, targets, histogram):
-    shared = {image: boxes for image, boxes in predictions.items() if {("base", image[1]), ("tuned", image[1])} <= predictions.keys()}
+    shared = {
+        image: boxes
+        for image, boxes in predictions.items()
+        if {("base", image[1]), ("tuned", image[1])} <= predictions.keys()
+    }
     classes = {row[:2]: row for row in evaluate(shared, targets)[1]}
     expected = []
     for label, name in enumerate(CLASS_NAMES):
@@ -230,12 +269,16 @@ def pedestrians(data) -> dict:
 
 @pytest.fixture(scope="module")
 def pairs(data) -> list[tuple]:
-    folders = grouped((key for key in data.objects() if key.startswith("walkers/")), lambda key: tuple(key.split("/")[1:3]))
+    folders = grouped(
+        (key for key in data.objects() if key.startswith("walkers/")), lambda key: tuple(key.split("/")[1:3])
+    )
     rows = []
     for (name, kind), keys in folders.items():
         masks = folders.get((name, "PedMasks"), []) + [None] * len(keys)
         for number, (key, mask) in enumerate(zip(keys, masks) if kind == "PNGImages" else ()):
-            rows.append((key, name, number, mask, mask == re.sub(r"PNGImages/(.*)\.png$", r"PedMasks/\1_mask.png", key)))
+            rows.append(
+                (key, name, number, mask, mask == re.sub(r"PNGImages/(.*)\.png$", r"PedMasks/\1_mask.png", key))
+            )
     return rows
 
 
@@ -258,6 +301,14 @@ def test_pictures_pair_with_masks_by_position_and_split_exactly(spark, data, pai
         assert sum(row[5] == "train" for row in members) == 4 * len(members) // 5
 
 
+def test_pairing_by_name_keeps_files_without_a_partner(spark, data, pairs):
+    masks = {key for key in data.objects() if "/PedMasks/" in key}
+    wanted = {key: re.sub(r"PNGImages/(.*)\.png$", r"PedMasks/\1_mask.png", key) for key, *_ in pairs}
+    expected = [(key.split("/")[1], key, mask if mask in masks else None) for key, mask in wanted.items()]
+    expected += [(mask.split("/")[1], None, mask) for mask in masks - set(wanted.values())]
+    assert_same(jobs.walker_pairs_by_name(spark, data.path), expected)
+
+
 def test_average_best_overlap(spark, data, pairs, pedestrians, predictions):
     overlaps = [
         (name, key, max((iou(box[1], target) for box in suppress(predictions["walker", key])), default=0.0))
@@ -266,5 +317,8 @@ def test_average_best_overlap(spark, data, pairs, pedestrians, predictions):
         for target in pedestrians.get(mask, {}).values()
     ]
     sets = grouped(overlaps, lambda row: row[0])
-    expected = [(name, len({row[1] for row in rows}), len(rows), np.mean([row[2] for row in rows])) for name, rows in sets.items()]
+    expected = [
+        (name, len({row[1] for row in rows}), len(rows), np.mean([row[2] for row in rows]))
+        for name, rows in sets.items()
+    ]
     assert_same(jobs.walker_average_best_iou(spark, data.path), expected)

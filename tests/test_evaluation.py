@@ -10,12 +10,26 @@ from tests.support import assert_same
 
 def outputs(experiment_id: int, epoch: int, examples: list[tuple], spacing: int = 1) -> list[dict]:
     return [
-        {"experiment_id": experiment_id, "epoch": epoch, "example_no": (number - 20) * spacing, "logits": logits, "label": label}
+        {
+            "experiment_id": experiment_id,
+            "epoch": epoch,
+            "example_no": (number - 20) * spacing,
+            "logits": logits,
+            "label": label,
+        }
         for number, (logits, label) in enumerate(examples)
     ]
 
 
-UNUSABLE = [([1, 2], 0), ([1, 2, 3, 4], 0), ([], 0), ([1, None, 0], 0), ([math.inf, 0, 0], 0), ([math.nan, 0, 0], 1), ([1, 2, 3], -1)]
+UNUSABLE = [
+    ([1, 2], 0),
+    ([1, 2, 3, 4], 0),
+    ([], 0),
+    ([1, None, 0], 0),
+    ([math.inf, 0, 0], 0),
+    ([math.nan, 0, 0], 1),
+    ([1, 2, 3], -1),
+]
 MIXED = [([n % 5, n % 3, n % 7], n % 4 % 3) for n in range(300)]
 
 
@@ -36,6 +50,7 @@ def data(new_dataset):
         (jobs.classification_report, sql.CLASSIFICATION_REPORT),
         (jobs.validation_accuracy, sql.VALIDATION_ACCURACY),
         (jobs.validation_loss, sql.VALIDATION_LOSS),
+        (jobs.validation_by_agreement, sql.VALIDATION_BY_AGREEMENT),
         (jobs.best_epochs, sql.BEST_EPOCHS),
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
@@ -46,5 +61,7 @@ def test_job_equals_its_sql(spark, data, job, query):
 
 def test_a_class_never_guessed_has_no_precision(spark, data):
     report = jobs.classification_report(spark, data.path).where("experiment_id = -1 AND epoch = 0")
-    expected = [("positive", 1 / 3, 1.0, 0.5), ("negative", math.nan, 0.0, math.nan), ("neutral", math.nan, math.nan, math.nan)]
+    expected = [
+        ("positive", 1 / 3, 1.0, 0.5), ("negative", math.nan, 0.0, math.nan), ("neutral", math.nan, math.nan, math.nan)
+    ]
     assert_same(report.select("class_name", "precision", "recall", "f1"), expected)

@@ -17,7 +17,9 @@ from tests.support import assert_same
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(1, 9), st.integers(1, 9), st.sampled_from([1, 3]), st.lists(st.integers(0, 4), min_size=1, max_size=9))
+@given(
+    st.integers(1, 9), st.integers(1, 9), st.sampled_from([1, 3]), st.lists(st.integers(0, 4), min_size=1, max_size=9)
+)
 def test_decoding_restores_the_pixels_under_every_filter(height, width, channels, filters):
     pixels = noise(sum(filters), height, width, channels)
     assert np.array_equal(png.decode(encode_png(pixels, filters)), pixels)

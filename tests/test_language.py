@@ -17,7 +17,9 @@ from tests.texts import PlainSentiment, sentences, trim
 
 # Made-up lines and texts, many of them deliberately malformed.
 ODD_FILES = {
-    "bank/odd/sentences.txt": ["A grew .@positive", "No dot@negative", "@@@", "@a", "a.@", "a.@b.@c", " \xa0", "x😀@ y", "é\x85", 'a\t"b".@c'],
+    "bank/odd/sentences.txt": [
+        "A grew .@positive", "No dot@negative", "@@@", "@a", "a.@", "a.@b.@c", " \xa0", "x😀@ y", "é\x85", 'a\t"b".@c'
+    ],
     "labelled/odd/train.csv": [
         '\ttext\t"la\tbel"\tagree',
         '0\t"a\t""b"""\tpositive\t0.50',
@@ -46,7 +48,11 @@ ODD_TEXTS = [
 
 @pytest.fixture(scope="module")
 def data(new_dataset):
-    lines = [{"path": path, "line_no": 3 + 40_000 * n, "line": line} for path, listed in ODD_FILES.items() for n, line in enumerate(listed)]
+    lines = [
+        {"path": path, "line_no": 3 + 40_000 * n, "line": line}
+        for path, listed in ODD_FILES.items()
+        for n, line in enumerate(listed)
+    ]
     dataset = new_dataset().add_given("phrase_lines", "documents", "model_weights").add("phrase_lines", lines)
     return dataset.add("documents", [{"doc_id": -n, "text": text} for n, text in enumerate(ODD_TEXTS, 1)])
 
@@ -73,9 +79,15 @@ def examples(files) -> list[tuple]:
     rows = []
     for path, ((_, _, header), *lines) in files.items():
         phase = "eval" if path.endswith("/validation.csv") else "train"
-        kept = [(number, fields) for _, number, line in lines if 0 < len(fields := fields_of(line)) <= len(fields_of(header))]
+        kept = [
+            (number, fields)
+            for _, number, line in lines
+            if 0 < len(fields := fields_of(line)) <= len(fields_of(header))
+        ]
         for place, (number, fields) in enumerate(kept if path.startswith("labelled/") else (), 1):
-            rows.append((path, number, phase, f"{phase}-{place}", *[field or None for field in (fields + [""] * 3)[1:4]]))
+            rows.append(
+                (path, number, phase, f"{phase}-{place}", *[field or None for field in (fields + [""] * 3)[1:4]])
+            )
     return rows
 
 
@@ -91,15 +103,25 @@ def read_delimited(folder: str, header: list[str], delimiter: str = "\t") -> lis
 
 @pytest.mark.usefixtures("many_partitions")
 def test_bank_files_are_parsed_and_split_exactly(spark, data, files, output):
-    lines = [(path, n, re.split("(?s).@", trim(line))) for path in files if path.startswith("bank/") for _, n, line in files[path] if trim(line)]
-    kept = [(path, n, *[field or None for field in (fields + [""])[:2]]) for path, n, fields in lines if len(fields) <= 2]
+    lines = [
+        (path, n, re.split("(?s).@", trim(line)))
+        for path in files
+        if path.startswith("bank/")
+        for _, n, line in files[path]
+        if trim(line)
+    ]
+    kept = [
+        (path, n, *[field or None for field in (fields + [""])[:2]]) for path, n, fields in lines if len(fields) <= 2
+    ]
     rows = tuples(jobs.phrase_bank_split(spark, data.path, output))
     assert_same([row[:4] for row in rows], kept)
     for members in grouped(rows, lambda row: row[0]).values():
         sizes, test = Counter(row[4] for row in members), math.ceil(len(members) / 5)
         assert (sizes["test"], sizes["validation"]) == (test, math.ceil((len(members) - test) / 10))
     assert len(json_lines(f"{output}/rejected")) == len(lines) - len(kept)
-    assert_same(read_delimited(f"{output}/sets", ["index", "text", "label"]), [(str(n), *fields) for _, n, *fields in kept])
+    assert_same(
+        read_delimited(f"{output}/sets", ["index", "text", "label"]), [(str(n), *fields) for _, n, *fields in kept]
+    )
 
 
 def test_a_latin_1_bank_file_is_read_directly(spark, tmp_path):
@@ -128,7 +150,18 @@ def test_features_have_fixed_length_and_ids(spark, data, examples, model, output
         if label in label_ids:
             ids = model.inputs(text)
             padding = [0] * (64 - len(ids))
-            expected.append((path, number, guid, ids + padding, [1] * len(ids) + padding, [0] * 64, label_ids[label], agree_id(agree)))
+            expected.append(
+                (
+                    path,
+                    number,
+                    guid,
+                    ids + padding,
+                    [1] * len(ids) + padding,
+                    [0] * 64,
+                    label_ids[label],
+                    agree_id(agree),
+                )
+            )
     assert_same(jobs.sentiment_features(spark, data.path, output), expected)
     assert len(json_lines(f"{output}/unknown_labels")) == len(examples) - len(expected)
 
@@ -140,7 +173,9 @@ def test_class_weights_and_missing_classes(spark, data, examples, output):
         for label in SENTIMENTS
     ]
     assert_same(jobs.sentiment_class_weights(spark, data.path, output), expected)
-    assert_same([row.values() for row in json_lines(f"{output}/missing_classes")], [row[:2] for row in expected if not row[2]])
+    assert_same(
+        [row.values() for row in json_lines(f"{output}/missing_classes")], [row[:2] for row in expected if not row[2]]
+    )
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -155,7 +190,9 @@ def test_training_batches_are_shuffled_and_evaluation_batches_are_not(spark, dat
 
 def test_whole_documents_are_encoded(spark, data, model):
     encoded = {row["doc_id"]: model.tokens(row["text"]) for row in data.rows("documents")}
-    expected = [(doc_id, len(ids), ids.count(1), [2, *ids, 3] + [0] * (62 - len(ids))) for doc_id, ids in encoded.items()]
+    expected = [
+        (doc_id, len(ids), ids.count(1), [2, *ids, 3] + [0] * (62 - len(ids))) for doc_id, ids in encoded.items()
+    ]
     assert_same(jobs.wordpiece_encode(spark, data.path), expected)
 
 
@@ -170,11 +207,26 @@ def test_every_sentence_is_scored(spark, data, model):
 
 def test_sentences_are_scored_by_the_callers_model_and_written_as_csv(spark, new_dataset, output):
     data = new_dataset().add_given("model_weights").add("documents", [{"doc_id": 1, "text": 'A, "a".'}])
-    scores = jobs.sentence_sentiment(spark, data.path, lambda ids: np.outer((ids > 0).sum(axis=1), [0, 0.1, 0]), csv=output)
+    scores = jobs.sentence_sentiment(
+        spark, data.path, lambda ids: np.outer((ids > 0).sum(axis=1), [0, 0.1, 0]), csv=output
+    )
     assert_same(scores.select("probabilities", "prediction"), [(softmax([0, 0.8, 0]), "negative")])
     assert [row[:4] for row in read_delimited(output, scores.columns, ",")] == [["1", "0", "0", 'A, "a".']]
 
 
+def test_the_stored_model_is_evaluated_per_validation_file(spark, data, examples, model):
+    expected = []
+    for path, rows in grouped(
+        (row for row in examples if row[2] == "eval" and row[5] in SENTIMENTS), lambda row: row[0]
+    ).items():
+        labels, guesses = [row[5] for row in rows], [SENTIMENTS[model.probabilities(row[4]).argmax()] for row in rows]
+        right = [label for label, guess in zip(labels, guesses) if label == guess]
+        expected += [
+            (path, c, labels.count(c), guesses.count(c), right.count(c), len(right) / len(rows)) for c in SENTIMENTS
+        ]
+    assert_same(jobs.sentiment_model_evaluation(spark, data.path).drop("precision", "recall", "f1"), expected)
+
+
 def test_the_classifier_finds_every_class_in_held_out_files(spark, large, output):
     rows = jobs.sentiment_classifier_train(spark, large, output).collect()
     assert np.mean([row.prediction == row.label for row in rows]) >= 0.8

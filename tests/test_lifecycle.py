@@ -19,7 +19,12 @@ ODD_LOGS = {
 
 @pytest.fixture(scope="module")
 def data(new_dataset):
-    return new_dataset().add_given("experiments", "bucket_objects").add("experiments", odd_rows.experiments()).add_objects(ODD_LOGS)
+    return (
+        new_dataset()
+        .add_given("experiments", "bucket_objects")
+        .add("experiments", odd_rows.experiments())
+        .add_objects(ODD_LOGS)
+    )
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -29,6 +34,7 @@ def data(new_dataset):
         (jobs.checkpoint_metrics, sql.CHECKPOINT_METRICS),
         (jobs.top_checkpoints, sql.TOP_CHECKPOINTS),
         (jobs.checkpoint_retention, sql.CHECKPOINT_RETENTION),
+        (jobs.model_latest_versions, sql.LATEST_VERSIONS),
         (jobs.run_warm_start, sql.WARM_STARTS),
         (jobs.experiment_ancestry, sql.EXPERIMENT_ANCESTRY),
         (jobs.submitted_run_check, sql.SUBMISSION_CHECKS),
@@ -68,12 +74,16 @@ def test_the_gate_resumes_after_a_stop_between_decision_and_registration(spark,
     assert_same(jobs.promotion_gate(spark, data.path, output), data.sql(sql.PROMOTION_DECISIONS))
 
     registry = ModelRegistry(spark, output)
-    promoted = data.sql(f"SELECT model_name, version, experiment_id FROM ({sql.PROMOTION_DECISIONS}) WHERE decision = 'yes'")
+    promoted = data.sql(
+        f"SELECT model_name, version, experiment_id FROM ({sql.PROMOTION_DECISIONS}) WHERE decision = 'yes'"
+    )
     assert_same(registry.listing().select(*promoted.column_names), promoted)
 
 
 def test_retention_counts_are_settings(spark, new_dataset):
-    listed = [checkpoint(f"{trial}{n}", 10 * trial + n, trial_id=trial, batches=n) for trial in (1, 2) for n in range(6)]
+    listed = [
+        checkpoint(f"{trial}{n}", 10 * trial + n, trial_id=trial, batches=n) for trial in (1, 2) for n in range(6)
+    ]
     data = new_dataset().add("experiments", [experiment(0, listed)])
     kept = jobs.checkpoint_retention(spark, data.path, RetentionPolicy(experiment_best=3, trial_best=0, trial_latest=2))
     assert {row.uuid for row in kept.where("keep").collect()} == {"10", "11", "12", "14", "15", "24", "25"}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from modelyard.operators import bests, ordering
 from modelyard.operators.forests import find_roots
+from modelyard.operators.joins import join_lookup
 from modelyard.operators.quantiles import exact_percentiles
 from modelyard.operators.sampling import sample_exactly, split_exactly, uniform
 from modelyard.operators.scoring import LinearModel, logits_of
@@ -35,7 +36,12 @@ def test_positions_and_sizes(spark):
     rows = skewed(600)
     groups = grouped(sorted(rows, key=lambda row: (row[2] is None, -(row[2] or 0), row[1])), lambda row: row[0])
     expected = [(*row, position, len(group)) for group in groups.values() for position, row in enumerate(group)]
-    assert_same(ordering.with_positions(frame(spark, rows), ["key"], [F.desc("value"), "id"], size="n").select("key", "id", "value", "position", "n"), expected)
+    assert_same(
+        ordering.with_positions(frame(spark, rows), ["key"], [F.desc("value"), "id"], size="n").select(
+            "key", "id", "value", "position", "n"
+        ),
+        expected,
+    )
 
 
 def test_a_dominant_group_is_spread_over_the_tasks(spark):
@@ -69,19 +75,40 @@ def test_as_of_join_takes_the_latest_event_up_to_the_probe(spark):
     events = [(key, number, value) for key, number, value in skewed(40) if key != "b"]
     expected = []
     for key, number, time in probes:
-        seen = [(at, payload) for other, payload, at in events if other == key and None not in (at, time) and at <= time]
+        seen = [
+            (at, payload) for other, payload, at in events if other == key and None not in (at, time) and at <= time
+        ]
         expected.append((key, number, time, max(seen)[1] if seen else None))
     joined = ordering.join_as_of(
-        frame(spark, probes), frame(spark, events).withColumnRenamed("id", "found"), ["key"], probe_time="value", event_time="value", value="found"
+        frame(spark, probes),
+        frame(spark, events).withColumnRenamed("id", "found"),
+        ["key"],
+        probe_time="value",
+        event_time="value",
+        value="found",
     )
     assert_same(joined, expected)
 
 
+def test_a_lookup_too_large_to_broadcast_still_splits_the_hot_key(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = session.range(30_000).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).when(F.col("id") > 1, 0))
+    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert Counter(row["count"] for row in joined.collect()) == {27_000: 27_000, 1: 2999, None: 1}
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_exact_percentiles_equal_numpy(spark):
     rows = [row for row in skewed(500) if row[2] is not None] + [("single", 0, 3)]
     shares = {"least": 0.0, "third": 1 / 3, "p90": 0.9, "greatest": 1.0}
     values = {key: [float(row[2]) for row in group] for key, group in grouped(rows, lambda row: row[0]).items()}
-    expected = [(key, len(group), np.mean(group), *np.quantile(group, list(shares.values()))) for key, group in values.items()]
+    expected = [
+        (key, len(group), np.mean(group), *np.quantile(group, list(shares.values()))) for key, group in values.items()
+    ]
     assert_same(exact_percentiles(frame(spark, rows).groupBy("key", "value").count(), ["key"], shares), expected)
 
 
@@ -95,18 +122,27 @@ def test_the_reigning_value_survives_several_levels_of_folding(spark, monkeypatc
             expected.append((*rows[-1], reigning))
             reigning = rows[-1][2] if reigning is None else (min if rows[-1][3] else max)(reigning, rows[-1][2])
     runs = literal_rows(spark, rows, "key string, position bigint, metric double, smaller boolean").repartition(3)
-    assert_same(bests.with_reigning_value(runs, ["key"], position="position", value="metric", smaller_is_better="smaller", name="best"), expected)
+    assert_same(
+        bests.with_reigning_value(
+            runs, ["key"], position="position", value="metric", smaller_is_better="smaller", name="best"
+        ),
+        expected,
+    )
 
 
 def test_roots_of_a_chain_and_a_star(spark):
-    links = [(0, None), *((n, n - 1) for n in range(1, 20)), (100, None), *((n, 100) for n in range(101, 120)), (200, None)]
+    links = [
+        (0, None), *((n, n - 1) for n in range(1, 20)), (100, None), *((n, 100) for n in range(101, 120)), (200, None)
+    ]
     expected = [(n, n // 100 * 100, n if n < 100 else int(parent is not None)) for n, parent in links]
     assert_same(find_roots(literal_rows(spark, links, "id bigint, parent bigint")), expected)
 
 
 def test_splits_and_samples_depend_on_the_seed_but_not_on_the_layout(spark):
     def split(rows, seed: int) -> set:
-        return set(tuples(split_exactly(rows, ["key"], ["id"], sizes=lambda n: {"x": F.floor(n / 3)}, rest="y", seed=seed)))
+        return set(
+            tuples(split_exactly(rows, ["key"], ["id"], sizes=lambda n: {"x": F.floor(n / 3)}, rest="y", seed=seed))
+        )
 
     rows = skewed(300)
     first, second = frame(spark, rows), frame(spark, rows[::-1]).repartition(11)
@@ -115,7 +151,9 @@ def test_splits_and_samples_depend_on_the_seed_but_not_on_the_layout(spark):
 
 
 def test_draws_are_uniform_and_independent_between_seeds(spark):
-    cells = Counter(tuples(spark.range(32_000).select(*[F.floor(4 * uniform(seed, ["id"])).alias(f"s{seed}") for seed in (1, 2)])))
+    cells = Counter(
+        tuples(spark.range(32_000).select(*[F.floor(4 * uniform(seed, ["id"])).alias(f"s{seed}") for seed in (1, 2)]))
+    )
     assert set(cells) == set(itertools.product(range(4), repeat=2))
     assert all(abs(count - 2000) < 200 for count in cells.values())
 
@@ -130,12 +168,16 @@ def test_scoring_passes_nulls_through_and_is_the_same_in_any_batch(spark):
 
 @pytest.mark.parametrize("labels", [[1] * 6, [0, 1] * 3], ids=["one class", "a class missing"])
 def test_a_classifier_keeps_the_classes_that_its_examples_lack(spark, labels):
-    examples = literal_rows(spark, [([float(label), 1.0], label) for label in labels], "features array<double>, label int")
+    examples = literal_rows(
+        spark, [([float(label), 1.0], label) for label in labels], "features array<double>, label int"
+    )
     logits = fit_classifier(examples, 2, 3, penalty=0.01, iterations=10)(np.array([[1.0, 1.0]]))
     assert logits.shape == (1, 3) and np.isfinite(logits).all() and logits.argmax() == 1
 
 
 @pytest.mark.parametrize("targets", [[], [4.0], [0.0, 0.0], [4.0, 4.0]])
 def test_a_regression_on_too_little_data_predicts_the_mean(spark, targets):
-    examples = literal_rows(spark, [([float(n), 1.0], target) for n, target in enumerate(targets)], "features array<double>, target double")
+    examples = literal_rows(
+        spark, [([float(n), 1.0], target) for n, target in enumerate(targets)], "features array<double>, target double"
+    )
     assert fit_regression(examples, 2)(np.array([[7.0, 1.0]])).item() == pytest.approx(max(targets, default=0))

@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 from modelyard.operators.scoring import LinearModel
 from modelyard.sources.versioned import VersionedTable
-from modelyard.vision import annotations, detections, jobs, photos, precision, sql
+from modelyard.vision import jobs, photos, sql
 from modelyard.vision.detector import RegionDetector
-from modelyard.vision.inference import detect_objects
 from tests.pictures import decode_png, encode_png, noise
 from tests.support import assert_same, softmax, tuples, write_files
 
+VALIDATION_PHOTOS = sql.TRAINING_PHOTOS.replace("Main/train", "Main/val")
+
 # A made-up release; some of its pictures and annotations are deliberately broken.
 ODD_RELEASE = {
     "ImageSets/Main/train.txt": "a\n\na\nb\r\nC\nempty\nbare\nlatin\ntiny\n😀",
     "ImageSets/Main/val.txt": "a\n\nempty\nnowhere\na\n",
-    **{f"JPEGImages/{name}.jpg": encode_png(noise(1, 5, 9, 3)) for name in ("a", "a.2", "deep/a", "b", "c", "", "bare", "latin")},
+    **{
+        f"JPEGImages/{name}.jpg": encode_png(noise(1, 5, 9, 3))
+        for name in ("a", "a.2", "deep/a", "b", "c", "", "bare", "latin")
+    },
     **{f"Annotations/{name}.xml": "" for name in ("a", "a.2", "deep/a", "b", "c", "", "empty", "tiny", "😀")},
     "JPEGImages/empty.jpg": b"",
     "JPEGImages/tiny.jpg": encode_png(noise(1, 3, 9, 1)),
@@ -70,9 +74,13 @@ def test_rows_are_numbered_in_key_order_and_fetched_by_position(spark, data):
 
 
 def test_the_validation_sample_has_the_asked_size_and_lands_its_photos(spark, data, output):
-    usable = tuples(data.sql(sql.TRAINING_PHOTOS.replace("Main/train", "Main/val")))
+    usable = tuples(data.sql(VALIDATION_PHOTOS))
     id_of = {key: (key.split("/")[1], key.split("/")[-1].split(".")[0]) for key, *_ in usable}
-    lists = {key.split("/")[1]: text.decode() for key, text in data.objects().items() if key.endswith("v1/ImageSets/Main/val.txt")}
+    lists = {
+        key.split("/")[1]: text.decode()
+        for key, text in data.objects().items()
+        if key.endswith("v1/ImageSets/Main/val.txt")
+    }
     candidates = {(name, line) for name, text in lists.items() for line in text.split("\n") if line}
 
     rows = tuples(jobs.photo_val_table_sample(spark, data.path, output, count=10))
@@ -80,13 +88,17 @@ def test_the_validation_sample_has_the_asked_size_and_lands_its_photos(spark, da
     assert_same([row[:3] for row in rows], [(*candidate, counts[candidate]) for candidate in candidates])
     chosen = {row[:2] for row in rows if row[3]}
     assert len(chosen) == 10
-    assert_same(VersionedTable(spark, f"{output}/val").read().select("key"), [(key,) for key in id_of if id_of[key] in chosen])
+    assert_same(
+        VersionedTable(spark, f"{output}/val").read().select("key"), [(key,) for key in id_of if id_of[key] in chosen]
+    )
 
 
-def test_batch_inference_scores_every_cell(spark, data):
+@pytest.fixture(scope="module")
+def predict(data):
+    """The stored detector, one cell at a time."""
     bias, weights = data.weights("detector")
 
-    def predict(pixels):
+    def detect(pixels):
         if pixels is None or min(pixels.shape[:2]) < 4:
             return None
         boxes, labels, scores = [], [], []
@@ -99,6 +111,20 @@ def test_batch_inference_scores_every_cell(spark, data):
                 scores.append(probabilities.max())
         return boxes, labels, scores
 
+    return detect
+
+
+def test_served_boxes_are_the_best_ones(spark, data, predict):
+    objects, expected = data.objects(), []
+    for key, *_ in tuples(data.sql(VALIDATION_PHOTOS)):
+        if prediction := predict(decode_png(objects[key])):
+            boxes, scores = np.reshape(prediction[0], (-1, 4)), np.float32(prediction[2]).astype(float)
+            served = boxes[np.argsort(-scores, kind="stable")][: max(1, sum(scores >= 0.9))]
+            expected.append((key, len(boxes), len(served), served, max(0, sum(scores >= 0.7) - 1)))
+    assert_same(jobs.photo_served_detections(spark, data.path), expected)
+
+
+def test_batch_inference_scores_every_cell(spark, data, predict):
     objects = data.objects()
     expected = [(key, predict(decode_png(objects[key]))) for key, *_ in tuples(data.sql(sql.TRAINING_PHOTOS))]
     assert_same(jobs.photo_batch_inference(spark, data.path), expected, relative=1e-6)
@@ -124,8 +150,5 @@ def test_the_trained_detector_finds_held_out_objects(spark, data, output):
 
     # The saved model, run as an ordinary detector, earns the score that the search reported.
     detector = RegionDetector(LinearModel.load(VersionedTable(spark, f"{output}/detector"), "detector"))
-    held_out = photos.table_rows(photos.listed_photos(spark.read.parquet(f"{data.path}/bucket_objects.parquet"), "v1", "val"))
-    raw = detect_objects(held_out, detector).select(F.lit("tuned").alias("model"), F.col("key").alias("image_key"), "prediction")
-    truth = annotations.with_targets(held_out, F.col("annotations")).withColumnRenamed("key", "image_key")
-    classes = precision.average_precision(precision.match_boxes(precision.judged_images(detections.predicted_boxes(raw), truth)))
+    classes = jobs.photo_detector_evaluation(spark, data.path, detector)
     assert classes.first().mean_ap == pytest.approx(tuned.mean_ap, abs=1e-4)

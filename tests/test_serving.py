@@ -24,9 +24,16 @@ def test_payloads_are_validated_strictly(spark, data):
         content = row["content"]
         if content is None:
             return "bad_json" if json_object(row["body"]) is None else "bad_shape", None, None
-        return ("ok", len(content), sum(map(len, content))) if row["task"] in ("flowers", "pets") else ("ok", 1, len(content))
+        return (
+            ("ok", len(content), sum(map(len, content)))
+            if row["task"] in ("flowers", "pets")
+            else ("ok", 1, len(content))
+        )
 
-    assert_same(jobs.request_payloads(spark, data.path), [(row["request_id"], row["task"], *verdict(row)) for row in parsed_requests(data)])
+    assert_same(
+        jobs.request_payloads(spark, data.path),
+        [(row["request_id"], row["task"], *verdict(row)) for row in parsed_requests(data)],
+    )
 
 
 def test_digit_requests(spark, data):
@@ -44,7 +51,9 @@ def test_pet_requests(spark, data):
     for row in parsed_requests(data, "pets"):
         for number, features in enumerate(map(central_features, row["content"] or [None])):
             p_dog = None if features is None else softmax(bias + features @ weights)[0]
-            expected.append((row["request_id"], number, "???" if p_dog is None else "dog" if p_dog >= 0.5 else "cat", p_dog))
+            expected.append(
+                (row["request_id"], number, "???" if p_dog is None else "dog" if p_dog >= 0.5 else "cat", p_dog)
+            )
     assert_same(jobs.pet_request_scoring(spark, data.path), expected)
 
 
@@ -57,7 +66,9 @@ def test_requests_are_scored_by_the_callers_models(spark, data):
 
 def test_sentiment_replies_describe_the_last_chunk(spark, data):
     model = PlainSentiment(data)
-    expected = [(row["request_id"], *sentiment_reply(model, row["content"])) for row in parsed_requests(data, "sentiment")]
+    expected = [
+        (row["request_id"], *sentiment_reply(model, row["content"])) for row in parsed_requests(data, "sentiment")
+    ]
     assert_same(jobs.sentiment_replies(spark, data.path), expected)
 
 
@@ -69,7 +80,11 @@ def test_version_lookup_equals_its_sql(spark, data):
 @pytest.mark.usefixtures("many_partitions")
 def test_drift_equals_comparing_whole_distributions(spark, data):
     reference, batches = reference_and_batches(data)
-    expected = [(*key, feature, *test) for key, batch in batches.items() for feature, test in enumerate(drift_tests(reference, batch))]
+    expected = [
+        (*key, feature, *test)
+        for key, batch in batches.items()
+        for feature, test in enumerate(drift_tests(reference, batch))
+    ]
     assert_same(jobs.request_drift_batches(spark, data.path), expected)
 
 
@@ -77,7 +92,11 @@ def test_there_is_no_drift_test_without_a_reference(spark, data):
     assert jobs.request_drift_batches(spark, data.path, reference_end=utc(2000, 1, 1)).isEmpty()
 
 
-@pytest.mark.parametrize("last_feature", [lambda row: 0.1, lambda row: 0.3 * row[0] - row[1]], ids=["constant", "dependent"])
+@pytest.mark.parametrize(
+    "last_feature", [lambda row: 0.1, lambda row: 0.3 * row[0] - row[1]], ids=["constant", "dependent"]
+)
 def test_a_singular_reference_gives_no_outlier_detector(spark, last_feature):
     rows = [([*row, last_feature(row)],) for row in np.random.default_rng(0).normal(5, 1, (200, 3)).tolist()]
-    assert OutlierDetector.from_moments(moments(literal_rows(spark, rows, "features array<double>").repartition(3))) is None
+    assert OutlierDetector.from_moments(
+        moments(literal_rows(spark, rows, "features array<double>").repartition(3))
+    ) is None

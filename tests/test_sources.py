@@ -20,7 +20,9 @@ def ids(rows) -> list[int]:
 def test_every_version_stays_readable(spark, output):
     table = VersionedTable(spark, output)
     assert table.latest_version() is None
-    writes = [table.append(spark.range(2)), table.append_absent(spark.range(4), ["id"]), table.overwrite(spark.range(0))]
+    writes = [
+        table.append(spark.range(2)), table.append_absent(spark.range(4), ["id"]), table.overwrite(spark.range(0))
+    ]
     assert writes == [0, 1, 2]
     assert [ids(table.read(version)) for version in writes] == [[0, 1], [0, 1, 2, 3], []]
     with pytest.raises(LookupError, match="no version 3"):

@@ -27,6 +27,10 @@ def test_the_matrix_equals_its_sql(spark, data):
     assert_same(jobs.store_feature_matrix(spark, data.path), data.sql(sql.FEATURE_MATRIX), relative=0, absolute=0)
 
 
+def test_the_positional_audit_equals_its_sql(spark, data):
+    assert_same(jobs.store_positional_join_audit(spark, data.path), data.sql(sql.POSITIONAL_MATCHES))
+
+
 def csv_files(folder, day_header: str, day: str) -> tuple[str, ...]:
     texts = {
         "train.csv": f"{day_header}\n{day}\n",
@@ -45,7 +49,10 @@ def test_csv_files_are_joined_by_key(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("columns", "day", "message"),
-    [(stores.DAY_COLUMNS[::-1], "1" + ",1" * 12, "header does not conform"), (stores.DAY_COLUMNS, "one" + ",1" * 12, "MALFORMED")],
+    [
+        (stores.DAY_COLUMNS[::-1], "1" + ",1" * 12, "header does not conform"),
+        (stores.DAY_COLUMNS, "one" + ",1" * 12, "MALFORMED"),
+    ],
 )
 def test_csv_files_with_wrong_columns_or_types_are_refused(spark, tmp_path, columns, day, message):
     with pytest.raises(Exception, match=message):
@@ -55,7 +62,9 @@ def test_csv_files_with_wrong_columns_or_types_are_refused(spark, tmp_path, colu
 def test_the_random_split_writes_every_row_once(spark, data, output):
     rows = tuples(jobs.store_days_random_split(spark, data.path, output))
     assert abs(sum(row[3] == "val" for row in rows) - len(rows) / 10) <= 1.5 * math.sqrt(len(rows))
-    written = spark.read.csv(f"{output}/days", header=True, schema=f"{stores.DAY_SCHEMA}, subset string", enforceSchema=False)
+    written = spark.read.csv(
+        f"{output}/days", header=True, schema=f"{stores.DAY_SCHEMA}, subset string", enforceSchema=False
+    )
     assert_same(written.drop("subset"), data.table("store_days").drop_columns("file_name"))
     assert_same(written.select("store_id", "day_index", "sales", "subset"), rows)
 
@@ -71,6 +80,10 @@ def test_the_regression_beats_the_mean_on_held_out_days(spark, data, output):
 
 def test_generated_data_has_every_store_and_day(spark):
     days, store_rows = stores.generate(spark, stores=7, days=30)
-    assert sorted(tuples(days.select("store_id", "day_index"))) == [(store, day) for store in range(7) for day in range(30)]
+    assert sorted(tuples(days.select("store_id", "day_index"))) == [
+        (store, day) for store in range(7) for day in range(30)
+    ]
     matrix = stores.feature_matrix(days.withColumn("file_name", F.lit("train.csv")), store_rows)
-    assert all(0 <= min(features) <= max(features) <= 999 and 0 <= target < 10_000 for *_, features, target in tuples(matrix))
+    assert all(
+        0 <= min(features) <= max(features) <= 999 and 0 <= target < 10_000 for *_, features, target in tuples(matrix)
+    )

@@ -25,7 +25,12 @@ def remove(path: str) -> str:
 
 # Made-up logs, most of which break at some version.
 ODD_LOGS = {
-    "churn": {0: [add("a", 1), add("b"), add("a", 5)], 1: [remove("a"), "", add("a", 7), add("c", 2), remove("c")], 2: [], 3: [remove("a"), remove("b")]},
+    "churn": {
+        0: [add("a", 1), add("b"), add("a", 5)],
+        1: [remove("a"), "", add("a", 7), add("c", 2), remove("c")],
+        2: [],
+        3: [remove("a"), remove("b")],
+    },
     "gap": {0: [add("a", 1)], 2: [add("b", 1)], 70_000: [remove("a")]},
     "headless": {1: [add("a", 1)]},
     "twice": {0: [add("a", 1)], 1: [remove("a"), remove("a")], 2: [add("b", 1)]},
@@ -71,7 +76,9 @@ def snapshots(data) -> dict:
 
 def test_history_equals_a_sequential_replay(spark, data, snapshots):
     expected = [
-        (*key, False, None, None) if live is None else (*key, True, len(live), sum(size or 0 for size, _ in live.values()))
+        (*key, False, None, None)
+        if live is None
+        else (*key, True, len(live), sum(size or 0 for size, _ in live.values()))
         for key, live in snapshots.items()
     ]
     assert_same(jobs.table_log_history(spark, data.path), expected)
@@ -79,13 +86,19 @@ def test_history_equals_a_sequential_replay(spark, data, snapshots):
 
 def test_snapshot_is_the_last_readable_version(spark, data, snapshots):
     last = {table: (version, live) for (table, version), live in snapshots.items() if live is not None}
-    expected = [(table, path, version, *entry) for table, (version, live) in last.items() for path, entry in live.items()]
+    expected = [
+        (table, path, version, *entry) for table, (version, live) in last.items() for path, entry in live.items()
+    ]
     assert_same(jobs.table_log_snapshot(spark, data.path), expected)
 
 
 @pytest.mark.parametrize(
     ("table", "version", "reason"),
-    [("twice", 2, "version 1: removes a, which isn't live"), ("gap", 2, "earlier version is missing"), ("gap", 1, "its log is missing")],
+    [
+        ("twice", 2, "version 1: removes a, which isn't live"),
+        ("gap", 2, "earlier version is missing"),
+        ("gap", 1, "its log is missing"),
+    ],
 )
 def test_an_unreadable_version_is_refused_with_the_reason(spark, data, table, version, reason):
     with pytest.raises(UnreadableVersionError, match=reason):
@@ -96,7 +109,9 @@ def test_a_logged_table_is_read_as_of_a_version(spark, tmp_path):
     for name in ("a", "b c"):
         pq.write_table(pa.table({"name": [name]}), tmp_path / name)
     logs = [add("a"), remove("a") + "\n" + add("b%20c")]
-    root = write_files(tmp_path, {f"_delta_log/{version:020d}.json": text.encode() for version, text in enumerate(logs)})
+    root = write_files(
+        tmp_path, {f"_delta_log/{version:020d}.json": text.encode() for version, text in enumerate(logs)}
+    )
     assert tuples(read_snapshot(spark, root, 0)) == [("a",)]
     assert tuples(read_snapshot(spark, root)) == [("b c",)]
 
@@ -121,10 +136,19 @@ def test_each_commit_is_split_exactly_and_written_with_its_contents(spark, data,
 
 def test_fingerprints_are_equal_exactly_for_equal_data(spark, data):
     sets = {
-        commit: frozenset((r["path"], r["content"] or b"") for r in rows if r["file_type"] == "FILE" and r["path"].startswith("/images/"))
+        commit: frozenset(
+            (r["path"], r["content"] or b"")
+            for r in rows
+            if r["file_type"] == "FILE" and r["path"].startswith("/images/")
+        )
         for commit, rows in grouped(data.rows("repo_files"), lambda row: (row["repo"], row["commit_no"])).items()
     }
     rows = tuples(jobs.dataset_fingerprint(spark, data.path))
-    assert_same([row[:4] for row in rows], [(*commit, len(files), sum(len(c) for _, c in files)) for commit, files in sets.items()])
+    assert_same(
+        [row[:4] for row in rows],
+        [(*commit, len(files), sum(len(c) for _, c in files)) for commit, files in sets.items()],
+    )
     assert all(re.fullmatch(r"[0-9a-f]{32}\.dir", row[4]) for row in rows)
-    assert len({(sets[row[:2]], row[4]) for row in rows}) == len(set(sets.values())) == len({row[4] for row in rows}) < len(rows)
+    assert len(
+        {(sets[row[:2]], row[4]) for row in rows}
+    ) == len(set(sets.values())) == len({row[4] for row in rows}) < len(rows)

@@ -37,7 +37,10 @@ class PlainSentiment:
 
     def tokens(self, text: str | None) -> list[int]:
         letters = (c for c in unicodedata.normalize("NFD", (text or "").lower()) if unicodedata.category(c) != "Mn")
-        spaced = "".join(f" {c} " if unicodedata.category(c)[0] == "P" or ("!" <= c <= "~" and not c.isalnum()) else c for c in letters)
+        spaced = "".join(
+            f" {c} " if unicodedata.category(c)[0] == "P" or ("!" <= c <= "~" and not c.isalnum()) else c
+            for c in letters
+        )
         words = filter(None, re.split(SPACE, spaced))
         return [piece for word in words for piece in (len(word) <= 100 and self._pieces(word)) or [1]]
 
