@@ -41,34 +41,38 @@ def unreadable_files(objects: DataFrame) -> DataFrame:
     return unreadable.select("object_key", F.lit("not a valid JSON object").alias("reason"))
 
 
+def _unnest(rows: DataFrame, items: str, number: str) -> DataFrame:
+    """One row per struct of the list ``items``, with its fields and its ``number`` as columns.
+
+    Keeping the struct as one column instead would copy it, inner lists and all, into every row made from it.
+    """
+    numbered = F.transform(items, lambda item, index: item.withField(number, index))
+    return rows.select(*rows.drop(items).columns, F.inline(numbered))
+
+
 def read_questions(objects: DataFrame) -> DataFrame:
     """One row per question id, from its first occurrence by object key and then file order."""
-    articles = F.try_variant_get("document", "$.data", _ARTICLES)
-    entries = (
-        _documents(objects)
-        .select("object_key", F.posexplode(articles).alias("article_no", "article"))
-        .select(
-            "object_key",
-            "article_no",
-            "article.title",
-            F.posexplode("article.paragraphs").alias("paragraph_no", "paragraph"),
-        )
-        .select("*", "paragraph.context", F.posexplode("paragraph.qas").alias("entry_no", "entry"))
+    levels = {"articles": "article_no", "paragraphs": "paragraph_no", "qas": "question_no"}
+    entries = _documents(objects).select(
+        "object_key", F.try_variant_get("document", "$.data", _ARTICLES).alias("articles")
     )
-    is_impossible = F.coalesce("entry.is_impossible", F.lit(False))
-    answers = F.filter("entry.answers", lambda answer: answer.text.isNotNull() & ~is_impossible)
-    occurrences = entries.select(
-        F.col("entry.id").alias("question_id"),
+    for items, number in levels.items():
+        entries = _unnest(entries, items, number)
+
+    is_impossible = F.coalesce("is_impossible", F.lit(False))
+    answers = F.filter("answers", lambda answer: answer.text.isNotNull() & ~is_impossible)
+    occurrences = entries.dropna(subset=["id", "question", "context"]).select(
+        F.col("id").alias("question_id"),
         "object_key",
         F.regexp_extract("object_key", rf"{_FILE_NAME}\z", 1).alias("subset"),
         F.regexp_extract("object_key", rf"{_FILE_NAME}\z", 2).alias("version"),
         "title",
-        "entry.question",
+        "question",
         "context",
         is_impossible.alias("is_impossible"),
-        F.coalesce(answers.text, F.array().cast("array<string>")).alias("answers"),
+        F.coalesce(answers.text, F.array()).alias("answers"),
         F.get(answers, 0).answer_start.alias("answer_start"),
-        F.struct("object_key", "article_no", "paragraph_no", "entry_no").alias("place"),
-    ).dropna(subset=["question_id", "question", "context"])
+        F.struct("object_key", *levels.values()).alias("place"),
+    )
     counts = {f"{name}_words": F.size(words_of(F.col(name))) for name in ("question", "context")}
     return first_by(occurrences, ["question_id"], ["place"]).drop("place").withColumns(counts)

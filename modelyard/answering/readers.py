@@ -49,17 +49,14 @@ def with_logits(windows: DataFrame, reader: Reader, layout: Layout = DEFAULT_LAY
     """Add the reader's ``start_logits`` and ``end_logits`` to each window."""
     shipped, positions = broadcast_model(reader), layout.length
 
-    def read(*texts: pa.Array) -> pa.Array:
-        calls = [
-            shipped.value(
-                *[list(map(_split, column.slice(start, WINDOWS_PER_CALL).to_pylist())) for column in texts], positions
-            )
-            for start in range(0, len(texts[0]), WINDOWS_PER_CALL)
-        ]
-        logits = np.concatenate(calls)
-        return pa.StructArray.from_arrays(
-            [from_matrix(logits[:, 0]), from_matrix(logits[:, 1])], ["start_logits", "end_logits"]
-        )
+    def read_some(questions: pa.Array, contexts: pa.Array) -> np.ndarray:
+        asked, words = ([_split(text) for text in texts.to_pylist()] for texts in (questions, contexts))
+        return shipped.value(asked, words, positions)
+
+    def read(questions: pa.Array, contexts: pa.Array) -> pa.Array:
+        calls = [slice(start, start + WINDOWS_PER_CALL) for start in range(0, len(questions), WINDOWS_PER_CALL)]
+        starts, ends = np.concatenate([read_some(questions[call], contexts[call]) for call in calls]).swapaxes(0, 1)
+        return pa.StructArray.from_arrays([from_matrix(starts), from_matrix(ends)], ["start_logits", "end_logits"])
 
     logits = batch_udf(read, "struct<start_logits: array<double>, end_logits: array<double>>")(*_window_texts())
     return windows.withColumn("logits", logits).select(*windows.columns, "logits.*")
@@ -137,4 +134,4 @@ def train_reader(training_windows: DataFrame) -> LinearModel:
         for name in ends
     ]
     odds = np.stack([fit.matrix[:, 1] - fit.matrix[:, 0] for fit in fits], axis=1)
-    return LinearModel(odds[0], odds[1:])
+    return LinearModel.from_matrix(odds)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.answering.windows import DEFAULT_LAYOUT, Layout, context_offset
-from modelyard.functions.arrays import all_finite, let, softmax
+from modelyard.functions.arrays import all_finite, let, part, softmax
 from modelyard.sources.exports import write_json
 
 BEST_COUNT = 20
@@ -56,7 +56,7 @@ def _window_spans(count: int, longest: int) -> Column:
     """A window's candidates: its top starts, where it owns the word, paired with its top ends."""
 
     def span(start: Column, end: Column) -> Column:
-        words = F.slice("words", start.word + 1, end.word - start.word + 1)
+        words = part(F.col("words"), start.word, end.word + 1)
         return _candidate(F.array_join(words, " "), start.logit + end.logit)
 
     def spans_from(start: Column, ends: Column) -> Column:

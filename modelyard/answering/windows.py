@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from modelyard.answering.questions import words_of
 from modelyard.functions.arithmetic import ceil_divide, floor_divide
-from modelyard.functions.arrays import let
+from modelyard.functions.arrays import let, part
 
 MARKERS = 3
 
@@ -61,7 +61,7 @@ def cut_windows(questions: DataFrame, layout: Layout = DEFAULT_LAYOUT) -> DataFr
             return F.struct(
                 number.alias("window_no"),
                 start.alias("first_word"),
-                F.slice(words, start + 1, size(start)).alias("words"),
+                part(words, start, start + size(start)).alias("words"),
                 F.when(number > 0, handover(start - layout.stride) - layout.stride).otherwise(0).alias("owned_from"),
                 F.when(start + room < total, handover(start)).otherwise(size(start)).alias("owned_to"),
             )

@@ -20,6 +20,16 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def indexes(start: Column, stop: Column) -> Column:
+    """The integers from ``start`` up to but excluding ``stop``."""
+    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
+
+
+def part(values: Column, start: Column, stop: Column) -> Column:
+    """``values[start:stop]`` for use inside lambdas, where ``slice`` would first copy the whole array."""
+    return F.transform(indexes(start, stop), lambda index: values[index])
+
+
 def all_finite(values: Column) -> Column:
     """Whether the array exists and holds no null, NaN or infinity."""
     return F.coalesce(F.forall(values, is_finite), F.lit(False))

@@ -67,6 +67,8 @@ class Vocabulary:
         """The features of the model ``name`` in a table of weights, each with its number as its id."""
         rows = weights.where((F.col("model") == name) & (F.col("feature_no") >= 0)).select("feature", "feature_no")
         table = fetch_at_most(rows, MAX_FEATURES, f"the vocabulary of {name!r}")
+        if not table.num_rows:
+            raise LookupError(f"no vocabulary for model {name!r}")
         return cls(dict(zip(table["feature"].to_pylist(), table["feature_no"].to_pylist())))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

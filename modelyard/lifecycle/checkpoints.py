@@ -50,10 +50,7 @@ def _validation_metric(validation: Column, name: Column) -> Column:
 
 
 def _learning_rate() -> Column:
-    return (
-        let(parse_object(F.col("hparams")), lambda hparams: number_at(hparams, "$.learning_rate"))
-        .alias("learning_rate")
-    )
+    return let(at(parse_object(F.col("hparams")), "$.learning_rate"), number_at).alias("learning_rate")
 
 
 def _measured(experiments: DataFrame) -> DataFrame:
@@ -134,11 +131,9 @@ def retention(checkpoints: DataFrame, policy: RetentionPolicy = DEFAULT_POLICY)
     newest = trial.orderBy(F.col("reported_at").desc_nulls_last(), F.col("batches").desc_nulls_last(), "uuid")
 
     def among_best(group: WindowSpec, count: int) -> Column:
-        return (
-            F.col("metric").isNotNull() & (F.row_number().over(group.orderBy(merit)) <= count)
-            if count
-            else F.lit(False)
-        )
+        if not count:
+            return F.lit(False)
+        return F.col("metric").isNotNull() & (F.row_number().over(group.orderBy(merit)) <= count)
 
     trial_best, trial_latest = among_best(trial, policy.trial_best), F.row_number().over(newest) <= policy.trial_latest
     return checkpoints.select(

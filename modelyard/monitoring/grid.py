@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arithmetic import ceil_divide
-from modelyard.functions.arrays import let, total
+from modelyard.functions.arrays import indexes, let
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
 from modelyard.monitoring.series import HOUR, SECOND, to_series
 
@@ -82,20 +82,19 @@ def rates(series: DataFrame, range_seconds: int | Column, grid: Grid = EVERY_MIN
     ``range_seconds`` may be an array column, to give each series ranges of its own.
     """
     ranges = F.array(F.lit(range_seconds)) if isinstance(range_seconds, int) else range_seconds
-    live = F.filter("points", lambda point: point.value.isNotNull())
-    counters = (
-        series.withColumn("points", let(live, _with_gains))
-        .withColumn("range_seconds", F.explode(ranges))
-    )
+    points = F.col("points")
+    live = F.filter(points, lambda point: point.value.isNotNull())
+    counters = series.withColumn("points", let(live, _with_gains)).withColumn("range_seconds", F.explode(ranges))
 
     def summary(start: Column, end: Column) -> Column:
-        first, last = F.get("points", start), F.get("points", end - 1)
+        first, last = points[start], points[end - 1]
+        increase = F.aggregate(indexes(start + 1, end), F.lit(0.0), lambda so_far, index: so_far + points[index].gain)
         return F.struct(
             (end - start - 1).alias("gaps"),
             first.micros.alias("first_micros"),
             last.micros.alias("last_micros"),
             first.value.alias("first_value"),
-            total(F.slice("points", start + 2, end - start - 1).gain).alias("increase"),
+            increase.alias("increase"),
         )
 
     width = F.col("range_seconds").cast("bigint") * SECOND
@@ -141,27 +140,9 @@ def _per_step(series: DataFrame, grid: Grid, width: Column, summary: Callable[[C
     steps = ceil_divide((F.col("hour") + 1) * HOUR, step) - first_step
     framed = series.withColumns({"origin": first_step * step, "steps": steps.cast("int")})
 
-    def points_up_to_each_step(delay: Column) -> Column:
-        """For every step, how many points lie at least ``delay`` before it: one pass, no search."""
-        due = F.transform(
-            "points",
-            lambda point: F.least(
-                F.greatest(F.ceil((point.micros + delay - F.col("origin")) / step), F.lit(0)), F.col("steps")
-            ).cast("int"),
-        )
-        borders = F.concat(due, F.array("steps"))
-        return let(
-            borders,
-            lambda ends: F.flatten(
-                F.transform(
-                    ends, lambda end, count: F.array_repeat(count, end - F.coalesce(F.get(ends, count - 1), F.lit(0)))
-                )
-            ),
-        )
-
     summaries = F.zip_with(
-        points_up_to_each_step(width),
-        points_up_to_each_step(F.lit(0)),
+        _points_before_each_step(step, width),
+        _points_before_each_step(step, F.lit(0)),
         lambda start, end: F.when(start < end, summary(start, end)),
     )
     kept = [name for name in series.columns if name not in ("hour", "points")]
@@ -171,3 +152,23 @@ def _per_step(series: DataFrame, grid: Grid, width: Column, summary: Callable[[C
         .select(*kept, (F.col("origin") + F.col("step_no").cast("bigint") * step).alias("step"), "summary.*")
         .where(grid.covers(F.timestamp_micros("step")))
     )
+
+
+def _points_before_each_step(step: int, lead: Column) -> Column:
+    """For each of the row's ``steps`` from its ``origin``, how many points lie at least ``lead`` before it.
+
+    The count is n from the first step that point n is due for until the one that the next point is
+    due for, so repeating each n that often builds the list in one pass, with no search per step.
+    """
+
+    def due_step(point: Column) -> Column:
+        number = F.ceil((point.micros + lead - F.col("origin")) / step)
+        return F.least(F.greatest(number, F.lit(0)), F.col("steps")).cast("int")
+
+    def counts(due: Column) -> Column:
+        def repeated(until: Column, count: Column) -> Column:
+            return F.array_repeat(count, until - F.coalesce(F.get(due, count - 1), F.lit(0)))
+
+        return F.flatten(F.transform(due, repeated))
+
+    return let(F.concat(F.transform("points", due_step), F.array("steps")), counts)

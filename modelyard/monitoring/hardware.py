@@ -90,14 +90,13 @@ def cpu_memory_usage(series: DataFrame, pools: Collection[str] | None = None, gr
         .groupBy("step")
         .agg(F.sum("value").alias("cores"))
     )
+    used, installed = F.sum(_value_of(MEMORY_USED)), F.sum(_value_of(MEMORY_INSTALLED))
     per_pool = (
         with_all_pools(busy.unionByName(memory, allowMissingColumns=True))
         .groupBy("step", "pool")
         .agg(
             F.sum(_value_of(CPU_SECONDS)).alias("busy_cores"),
-            float_divide(
-                100 * F.sum(_value_of(MEMORY_USED)), F.sum(_value_of(MEMORY_INSTALLED))
-            ).alias("memory_percent"),
+            float_divide(100 * used, installed).alias("memory_percent"),
         )
     )
     cpu_percent = float_divide(100 * F.col("busy_cores"), F.col("cores")).alias("cpu_percent")

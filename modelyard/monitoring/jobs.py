@@ -185,9 +185,19 @@ def bench_results_flatten(spark: SparkSession, data: str, output: str | None = N
 
 
 def bench_validation(
-    spark: SparkSession, data: str, output: str | None = None, deviation: float = benchmarks.DEFAULT_DEVIATION
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    deviation: float = benchmarks.DEFAULT_DEVIATION,
+    files: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """Pass or fail each benchmark run against its site's reference figures, with one text per run in ``reports``."""
-    comparison = stage(benchmarks.validate(read_table(spark, data, "bucket_objects"), deviation))
+    """Pass or fail each benchmark run against its site's reference figures, with one text per run in ``reports``.
+
+    ``files`` names a reference file and a result file, folder or pattern to compare instead of the table's objects.
+    """
+    if files is None:
+        comparison = stage(benchmarks.validate(read_table(spark, data, "bucket_objects"), deviation))
+    else:
+        comparison = stage(benchmarks.validate_files(spark, *files, deviation))
     write_json(benchmarks.run_reports(comparison), f"{output_folder(spark, output, 'bench_validation')}/reports")
     return comparison

@@ -118,6 +118,9 @@ def with_positions(
     size: str | None = None,
 ) -> DataFrame:
     """Number each group's rows from 0 in ``order``, and add the group's row count as ``size`` if named."""
+    if not keys:
+        as_one_group = rows.withColumn("_all", F.lit(True))
+        return with_positions(as_one_group, ["_all"], order, position=position, size=size).drop("_all")
     blocks = _in_blocks(with_sequence(rows, keys, order), keys, F.col(SEQUENCE), _PARTITION_BITS)
     # A group has at most one block per sorted partition.
     group = Window.partitionBy("_group")

@@ -41,6 +41,10 @@ class LinearModel:
         """The bias as the first row, then the weights."""
         return np.vstack([self.bias, self.weights])
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> LinearModel:
+        return cls(matrix[0], matrix[1:])
+
     @classmethod
     def untrained(cls, features: int, outputs: int) -> LinearModel:
         return cls(np.zeros(outputs), np.zeros((features, outputs)))
@@ -55,7 +59,7 @@ class LinearModel:
         numbers, values = table["feature_no"].to_numpy(), to_matrix(table["weights"].combine_chunks())
         matrix = np.zeros((numbers.max() + 2, values.shape[1]))
         matrix[numbers + 1] = values
-        return cls(matrix[0], matrix[1:])
+        return cls.from_matrix(matrix)
 
     def to_table(self, spark: SparkSession, name: str) -> DataFrame:
         """The rows that ``from_table`` reads."""

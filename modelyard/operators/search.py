@@ -7,6 +7,7 @@ stopped by successive halving (Jamieson and Talwalkar, 2016).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -66,19 +67,17 @@ def train_pass(examples: DataFrame, trials: Sequence[Trial]) -> list[Trial]:
 
     def advanced(trial: Trial) -> Trial:
         matrix = matrices.get(trial.number, trial.model.matrix).reshape(-1, len(trial.model.bias))
-        return replace(trial, model=LinearModel(matrix[0], matrix[1:]), passes=trial.passes + 1, loss=None)
+        return replace(trial, model=LinearModel.from_matrix(matrix), passes=trial.passes + 1, loss=None)
 
     return [advanced(trial) for trial in trials]
 
 
 def with_trial_logits(examples: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     """Replace each example's ``features`` by one row per trial with ``trial_no`` and ``logits``."""
-    side_by_side = np.hstack([trial.model.matrix for trial in trials])
+    side_by_side = LinearModel.from_matrix(np.hstack([trial.model.matrix for trial in trials]))
     classes = len(trials[0].model.bias)
     kept = [name for name in examples.columns if name != "features"]
-    scored = examples.select(
-        *kept, logits_of(LinearModel(side_by_side[0], side_by_side[1:]), F.col("features")).alias("all")
-    )
+    scored = examples.select(*kept, logits_of(side_by_side, F.col("features")).alias("all"))
     numbered = scored.select("*", F.posexplode(F.lit([trial.number for trial in trials])).alias("slot", "trial_no"))
     return numbered.select(*kept, "trial_no", F.slice("all", F.col("slot") * classes + 1, classes).alias("logits"))
 
@@ -128,15 +127,14 @@ def _merit(trial: Trial) -> tuple:
 def _descend(batches: Iterator[pa.RecordBatch], trials: Sequence[Trial]) -> Iterator[pa.RecordBatch]:
     """Gradient descent with momentum over one partition, for all trials at once."""
     matrices = np.stack([trial.model.matrix for trial in trials])
-    rates, momenta, decays = (
-        np.array([(t.learning_rate, t.momentum, t.weight_decay) for t in trials])
-        .T[..., None, None]
-    )
+    settings = np.array([(trial.learning_rate, trial.momentum, trial.weight_decay) for trial in trials])
+    rates, momenta, decays = settings.T[..., None, None]
     velocity, rows = np.zeros_like(matrices), 0
     for batch in batches:
         inputs, labels = np.c_[np.ones(len(batch)), to_matrix(batch["features"])], batch["label"].to_numpy()
         rows += len(batch)
-        for chosen in np.array_split(np.arange(len(batch)), -(-len(batch) // BATCH_SIZE)) * LOCAL_EPOCHS:
+        mini_batches = np.array_split(np.arange(len(batch)), math.ceil(len(batch) / BATCH_SIZE))
+        for chosen in mini_batches * LOCAL_EPOCHS:
             logits = inputs[chosen] @ matrices
             errors = np.exp(logits - logits.max(axis=2, keepdims=True))
             errors /= errors.sum(axis=2, keepdims=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 
 def widen(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Spread a file scan over all cores if its splits leave most of them idle; a large scan is left alone.
+    """Spread a scan or a staged result over all cores if it leaves most of them idle; a large one is left alone.
 
     Worth it before decoding or parsing, where a few compressed megabytes hold seconds of work. A
     stream has no splits yet, so it is judged by ``like``, a batch scan of the same files.

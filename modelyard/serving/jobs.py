@@ -20,6 +20,10 @@ def _requests(spark: SparkSession, data: str) -> DataFrame:
     return read_table(spark, data, "serving_requests", wide=True)
 
 
+def _stored_model(spark: SparkSession, data: str, name: str) -> LinearModel:
+    return LinearModel.from_table(read_table(spark, data, "model_weights"), name)
+
+
 def request_payloads(spark: SparkSession, data: str) -> DataFrame:
     """Tell for every logged request whether its body is valid JSON of its task's shape, and how much it holds."""
     return payloads.validate(_requests(spark, data))
@@ -27,15 +31,12 @@ def request_payloads(spark: SparkSession, data: str) -> DataFrame:
 
 def digit_request_scoring(spark: SparkSession, data: str, model: Model | None = None) -> DataFrame:
     """Replay the digit requests through a model; a malformed request keeps its row, without a prediction."""
-    model = model or LinearModel.from_table(read_table(spark, data, "model_weights"), "digits")
-    return replies.digit_replies(_requests(spark, data), model)
+    return replies.digit_replies(_requests(spark, data), model or _stored_model(spark, data, "digits"))
 
 
 def pet_request_scoring(spark: SparkSession, data: str, classifier: PictureModel | None = None) -> DataFrame:
     """Replay the pet requests through a model, answering '???' for whatever can't be read."""
-    classifier = (
-        classifier or PictureClassifier(LinearModel.from_table(read_table(spark, data, "model_weights"), "pets"))
-    )
+    classifier = classifier or PictureClassifier(_stored_model(spark, data, "pets"))
     return replies.pet_replies(_requests(spark, data), classifier)
 
 

@@ -6,7 +6,6 @@ import re
 import pytest
 
 from modelyard.monitoring import jobs
-from modelyard.monitoring.benchmarks import validate_files
 from tests.support import assert_same, grouped, is_number, json_lines, json_object, write_files
 
 
@@ -86,5 +85,6 @@ def test_runs_are_judged_against_their_site(spark, data, output):
 def test_files_are_compared_with_a_chosen_deviation(spark, tmp_path):
     means = {"wanted.json": 100, "runs/a b.json": 120, "runs/c.json": 130}
     root = write_files(tmp_path, {name: document(mean=mean).encode() for name, mean in means.items()})
-    verdicts = validate_files(spark, f"{root}/wanted.json", f"{root}/runs", deviation=0.25).select("run", "verdict")
+    files = f"{root}/wanted.json", f"{root}/runs"
+    verdicts = jobs.bench_validation(spark, "unused", deviation=0.25, files=files).select("run", "verdict")
     assert_same(verdicts, [(f"file:{root}/runs/a b.json", "PASS"), (f"file:{root}/runs/c.json", "FAIL")])
