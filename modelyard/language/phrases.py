@@ -11,6 +11,7 @@ from modelyard.functions.strings import file_name, strip, whole
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_count, with_positions, with_running
 from modelyard.operators.sampling import random_bits, split_exactly
+from modelyard.plans.sizing import broadcast_if_small
 from modelyard.sources.exports import write_delimited
 
 # The sentiment classes; a class's number is its position here.
@@ -79,7 +80,8 @@ def parse_examples(lines: DataFrame) -> DataFrame:
     headers = lines.join(first_lines, ["path", "line_no"], "left_semi").select(
         "path", F.col("line_no").alias("header_no"), header_width.alias("header_width")
     )
-    parsed = join_lookup(lines.where(line != ""), headers, ["path"]).withColumn("fields", once(tab_fields(line)))
+    headed = join_lookup(lines.where(line != ""), broadcast_if_small(headers), ["path"])
+    parsed = headed.withColumn("fields", once(tab_fields(line)))
     kept = parsed.where((F.col("line_no") > F.col("header_no")) & (F.array_size(fields) <= F.col("header_width")))
     phase = F.when(file_name(F.col("path")) == "validation.csv", "eval").otherwise("train")
     columns = [_field(fields, position).alias(name) for position, name in enumerate(("text", "label", "agree"), 1)]

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelyard.plans.sizing import broadcast_if_small
 from modelyard.plans.staging import stage
 
 SEQUENCE = "_sequence"
@@ -53,7 +54,7 @@ def running_min(value: Column, *, inclusive: bool = True) -> Running:
     return Running(value, F.min, F.least, inclusive)
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], counter: Column, bits: int) -> DataFrame:
+def _in_blocks(rows: DataFrame, keys: Sequence[str], counter: str, bits: int) -> DataFrame:
     # As fields of a struct, null keys compare equal in joins.
     group = F.struct(*keys) if keys else F.lit(0)
     return rows.withColumns({"_block": F.shiftright(counter, bits), "_group": group})
@@ -71,20 +72,22 @@ def with_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Co
 def with_running(
     rows: DataFrame,
     keys: Sequence[str],
-    counter: str | Column = SEQUENCE,
+    counter: str = SEQUENCE,
     ties: Sequence[str] = (),
+    *,
+    backwards: bool = False,
     **totals: Running,
 ) -> DataFrame:
     """Add one column per running aggregate, over each group in the order of an integer ``counter``.
 
     The counter is a column that few rows of a group share, such as a line or version number, with
-    ``ties`` ordering those that do. For any other order call ``with_sequence`` first. Negate the
-    counter to run backwards. ``rows`` is read twice, so stage it if it is costly.
+    ``ties`` ordering those that do. For any other order call ``with_sequence`` first. Successive
+    calls with the same keys and counter share one shuffle. ``rows`` is read twice, so stage it if it is costly.
     """
-    counter = F.col(counter) if isinstance(counter, str) else counter
+    direction = F.desc if backwards else F.asc
     blocks = _in_blocks(rows, keys, counter, BLOCK_BITS)
 
-    by_block = Window.partitionBy("_group").orderBy("_block")
+    by_block = Window.partitionBy("_group").orderBy(direction("_block"))
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
         blocks.groupBy(*_BLOCK)
@@ -101,7 +104,7 @@ def with_running(
         .drop("_block_no")
     )
 
-    in_block = Window.partitionBy(*_BLOCK).orderBy(counter, *ties)
+    in_block = Window.partitionBy(*_BLOCK).orderBy(*map(direction, [counter, *ties]))
     columns = {}
     for name, total in totals.items():
         frame = in_block.rowsBetween(Window.unboundedPreceding, 0 if total.inclusive else -1)
@@ -121,7 +124,7 @@ def with_positions(
     if not keys:
         as_one_group = rows.withColumn("_all", F.lit(True))
         return with_positions(as_one_group, ["_all"], order, position=position, size=size).drop("_all")
-    blocks = _in_blocks(with_sequence(rows, keys, order), keys, F.col(SEQUENCE), _PARTITION_BITS)
+    blocks = _in_blocks(with_sequence(rows, keys, order), keys, SEQUENCE, _PARTITION_BITS)
     # A group has at most one block per sorted partition.
     group = Window.partitionBy("_group")
     offsets = (
@@ -133,8 +136,8 @@ def with_positions(
             *([F.sum("_rows").over(group).alias(size)] if size else []),
         )
     )
-    numbered = blocks.join(offsets, _BLOCK).withColumn(position, F.col(SEQUENCE) + F.col("_shift"))
-    return numbered.drop(*_BLOCK, "_shift", SEQUENCE)
+    shifted = blocks.join(broadcast_if_small(offsets), _BLOCK)
+    return shifted.withColumn(position, F.col(SEQUENCE) + F.col("_shift")).drop(*_BLOCK, "_shift", SEQUENCE)
 
 
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

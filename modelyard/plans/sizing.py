@@ -1,4 +1,4 @@
-"""Size checks: how wide a scan runs, and how much may leave the executors."""
+"""Size checks: how wide a scan runs, what may be broadcast, and how much may leave the executors."""
 
 from __future__ import annotations
 
@@ -6,17 +6,34 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from modelyard.plans.staging import stage
+
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def widen(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Spread a scan or a staged result over all cores if it leaves most of them idle; a large one is left alone.
+    """Spread a small scan or staged result evenly over all cores; one with splits to spare is left alone.
 
-    Worth it before decoding or parsing, where a few compressed megabytes hold seconds of work. A
-    stream has no splits yet, so it is judged by ``like``, a batch scan of the same files.
+    Worth it before decoding or parsing, where a few compressed megabytes hold seconds of work. One
+    split per core isn't enough to go by, since all rows of a Parquet row group fall into one of them.
+    A stream has no splits yet, so it is judged by ``like``, a batch scan of the same files.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan if 2 * splits > cores else scan.repartition(cores)
+    return scan if splits >= 2 * cores else scan.repartition(cores)
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Stage and measure ``rows``, and mark them for broadcast only if they fit in ``max_bytes``.
+
+    Adaptive execution would find that out too, but only after writing the other side of the join
+    to a shuffle. Beyond the limit the join is an ordinary shuffled one.
+    """
+    staged = stage(rows)
+    size = staged.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(staged) if size <= max_bytes else staged
 
 
 def keep_wide(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,9 +17,15 @@ SETTINGS = {
     # Parquet keeps statistics for this timestamp type, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine inputs are small, and Spark's default sizes would leave most cores idle.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -27,4 +33,5 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     builder = SparkSession.builder.appName("modelyard").config(map=SETTINGS)
     if local_cores is not None:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -10,7 +10,7 @@ from modelyard.operators.ordering import running_sum, with_running
 from modelyard.plans.staging import stage
 from modelyard.sources.versioned import VersionedTable
 from modelyard.streaming.microbatch import MicroBatchJob
-from modelyard.versioning.commits import COMMIT, changed_files, digests, label_from_path, newest_commits, with_contents
+from modelyard.versioning.commits import COMMIT, changed_files, digests, label_from_path, with_contents
 
 
 class CommitRuns(MicroBatchJob):
@@ -36,7 +36,7 @@ class CommitRuns(MicroBatchJob):
 
         self.run_files.append(with_contents(changes, batch).sortWithinPartitions(*COMMIT), batch_id)
         self.ledger.append(runs.drop("runs"), batch_id)
-        newest = newest_commits(runs).select(*COMMIT, "runs")
+        newest = runs.groupBy("repo").agg(F.max("commit_no").alias("commit_no"), F.max("runs").alias("runs"))
         self.heads.upsert(join_lookup(arrived, newest, COMMIT), ["repo"], batch_id)
 
     def _heads_of(self, arrived: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_max, with_running
 from modelyard.operators.sampling import split_exactly
+from modelyard.plans.sizing import broadcast_if_small
 
 COMMIT = ("repo", "commit_no")
 FILE = (*COMMIT, "path")
@@ -38,9 +39,9 @@ def digests(listings: DataFrame) -> DataFrame:
 
 
 def newest_commits(listings: DataFrame) -> DataFrame:
-    """The rows of each repo's newest commit."""
+    """The rows of each repo's newest commit, picked without shuffling contents unless there are very many repos."""
     newest = listings.groupBy("repo").agg(F.max("commit_no").alias("commit_no"))
-    return join_lookup(listings, newest, COMMIT, "left_semi")
+    return join_lookup(listings, broadcast_if_small(newest), COMMIT, "left_semi")
 
 
 def changed_files(entries: DataFrame) -> DataFrame:

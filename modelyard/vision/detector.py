@@ -134,5 +134,6 @@ class DetectorSearch:
             "image_key", "targets", F.explode(F.lit([t.number for t in trials])).alias("model")
         )
         judged = images.join(found.agg(best_first.alias("boxes")), ["image_key", "model"], "left")
+        judged = judged.withColumn("boxes", F.coalesce("boxes", F.array()))
         means = dict(average_precision(match_boxes(judged)).groupBy("model").agg(F.avg("ap")).take(len(trials)))
         return {trial.number: 1 - means.get(trial.number, 0.0) for trial in trials}

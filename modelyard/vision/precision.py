@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import argmax, let
 from modelyard.functions.boxes import iou
 from modelyard.operators.joins import join_lookup
-from modelyard.operators.ordering import SEQUENCE, running_count, running_max, running_sum, with_running, with_sequence
+from modelyard.operators.ordering import running_count, running_max, running_sum, with_running, with_sequence
+from modelyard.plans.sizing import broadcast_if_small
 from modelyard.plans.staging import stage
 from modelyard.vision.annotations import class_name
 from modelyard.vision.detections import IMAGE
@@ -65,9 +66,16 @@ def match_rows(matched: DataFrame) -> DataFrame:
     return matched.select(*IMAGE, F.inline_outer("matches")).where(F.col("box_no").isNotNull())
 
 
-def _target_counts(matched: DataFrame) -> DataFrame:
-    labels = matched.select("model", F.explode("target_labels").alias("label"))
-    return labels.groupBy(*CLASS).agg(F.count("*").alias("targets"))
+def _class_totals(matched: DataFrame) -> DataFrame:
+    """The number of ``targets``, ``predictions`` and ``hits`` (true positives) of each class that has targets."""
+    boxes = F.transform("matches", lambda box: F.struct(box.label.alias("label"), box.true_positive.alias("hit")))
+    targets = F.transform("target_labels", lambda label: F.struct(label.alias("label"), F.lit(None).alias("hit")))
+    totals = matched.select("model", F.inline(F.concat(boxes, targets))).groupBy(*CLASS).agg(
+        F.count_if(F.col("hit").isNull()).alias("targets"),
+        F.count("hit").alias("predictions"),
+        F.count_if("hit").alias("hits"),
+    )
+    return totals.where(F.col("targets") > 0)
 
 
 def _ranked(boxes: DataFrame) -> DataFrame:
@@ -81,7 +89,7 @@ def _ranked(boxes: DataFrame) -> DataFrame:
 
 
 def _with_envelope(ranked: DataFrame) -> DataFrame:
-    return with_running(ranked, CLASS, -F.col(SEQUENCE), envelope=running_max(F.col("precision")))
+    return with_running(ranked, CLASS, backwards=True, envelope=running_max(F.col("precision")))
 
 
 def _envelope_sums(boxes: DataFrame) -> DataFrame:
@@ -97,7 +105,9 @@ def _with_mean_ap(classes: DataFrame) -> DataFrame:
 def curves(matched: DataFrame) -> DataFrame:
     """The precision-recall curve of every class that has targets, one point per box."""
     matched = stage(matched)
-    points = join_lookup(_with_envelope(_ranked(match_rows(matched))), _target_counts(matched), CLASS)
+    points = join_lookup(
+        _with_envelope(_ranked(match_rows(matched))), broadcast_if_small(_class_totals(matched)), CLASS
+    )
     recall = (F.col("true_positives") / F.col("targets")).alias("recall")
     return points.select(
         *CLASS, "rank", "image_key", "box_no", "score", "true_positives", "precision", recall, "envelope"
@@ -107,13 +117,7 @@ def curves(matched: DataFrame) -> DataFrame:
 def average_precision(matched: DataFrame) -> DataFrame:
     """Precision, recall, F1 and the area under the precision envelope per class that has targets, and its mean."""
     matched = stage(matched)
-    boxes = match_rows(matched)
-    tallies = boxes.groupBy(*CLASS).agg(F.count("*").alias("predictions"), F.count_if("true_positive").alias("hits"))
-    classes = (
-        _target_counts(matched)
-        .join(tallies, list(CLASS), "left")
-        .join(_envelope_sums(boxes), list(CLASS), "left")
-    )
+    classes = _class_totals(matched).join(_envelope_sums(match_rows(matched)), list(CLASS), "left")
     hits, predictions, targets = F.col("hits"), F.col("predictions"), F.col("targets")
     return _with_mean_ap(
         classes.fillna(0).select(
@@ -148,12 +152,9 @@ def estimate_average_precision(matched: DataFrame, max_error: float = 0.01, bins
         "low": hits_so_far / boxes_so_far, "high": F.try_divide(hits_so_far, boxes_so_far - F.col("boxes") + hits)
     }
     envelopes = histogram.withColumns(precisions).withColumns({name: F.max(name).over(upwards) for name in precisions})
-    sums = envelopes.groupBy(*CLASS).agg(
-        F.sum("boxes").alias("predictions"),
-        F.sum(hits).alias("true_positives"),
-        *[F.sum(hits * F.col(name)).alias(name) for name in precisions],
-    )
-    classes = stage(_target_counts(matched).join(sums, list(CLASS), "left").fillna(0))
+    sums = envelopes.groupBy(*CLASS).agg(*[F.sum(hits * F.col(name)).alias(name) for name in precisions])
+    totals = _class_totals(matched).withColumnRenamed("hits", "true_positives")
+    classes = stage(totals.join(sums, list(CLASS), "left").fillna(0))
 
     area = (F.col("low") + F.col("high")) / 2
     unsettled = classes.where((F.col("high") - area) / F.col("targets") >= max_error * (1 - 1e-9))

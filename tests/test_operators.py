@@ -61,7 +61,8 @@ def test_running_totals_carry_across_blocks(spark, backwards):
     totals = ordering.with_running(
         frame(spark, rows),
         ["key"],
-        -F.col("id") if backwards else "id",
+        "id",
+        backwards=backwards,
         count=ordering.running_count(inclusive=False),
         sum=ordering.running_sum(value),
         high=ordering.running_max(value),

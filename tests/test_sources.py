@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.plans.sizing import fetch_at_most
+from modelyard.plans.sizing import broadcast_if_small, fetch_at_most
 from modelyard.plans.staging import shared_folder
 from modelyard.sources.exports import write_json
 from modelyard.sources.files import read_lines, read_objects
@@ -92,6 +92,15 @@ def test_a_result_that_is_too_large_is_refused_rather_than_cut(spark):
         fetch_at_most(spark.range(3), 2, "numbers")
 
 
+@pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_only_a_side_measured_to_be_small_is_broadcast(spark, capsys, max_bytes, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    joined = session.range(1000).join(broadcast_if_small(session.range(100), max_bytes), "id")
+    joined.explain()
+    assert join in capsys.readouterr().out and joined.count() == 100
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
