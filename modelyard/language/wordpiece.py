@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import string
+import sys
 import unicodedata
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,48 +21,45 @@ from modelyard.plans.sizing import fetch_at_most
 SEQUENCE_LENGTH = 64
 LONGEST_WORD = 100
 CONTINUATION = "##"
-_REMEMBERED_CHUNKS = 200_000
-_ID = ""
-
-
-class _Spacing(dict):
-    """A translation table, filled as characters turn up, that drops accents and sets words apart by spaces."""
-
-    def __missing__(self, code: int) -> str:
-        character = chr(code)
-        category = unicodedata.category(character)
-        if category == "Mn":
-            self[code] = ""
-        elif character in WHITE_SPACE:
-            self[code] = " "
-        elif category.startswith("P") or character in string.punctuation:
-            self[code] = f" {character} "
-        else:
-            self[code] = character
-        return self[code]
-
-
-def _trie(ids: dict[str, int], prefix: str) -> dict:
-    """The tokens that start with ``prefix`` as nested dicts by character; ``_ID`` marks where one ends."""
-    root: dict = {}
-    for token, number in ids.items():
-        if token.startswith(prefix):
-            node = root
-            for character in token.removeprefix(prefix):
-                node = node.setdefault(character, {})
-            node[_ID] = number
-    return root
+
+_LETTER, _SPACE, _PUNCTUATION, _ACCENT = range(4)
+_CODE_POINTS = sys.maxunicode + 1
+_NO_TOKEN = -1
+
+
+def _kind(character: str) -> int:
+    category = unicodedata.category(character)
+    if category.startswith("P") or character in string.punctuation:
+        return _PUNCTUATION
+    if category == "Mn":
+        return _ACCENT
+    return _SPACE if character in WHITE_SPACE else _LETTER
+
+
+def _find_words(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of the text in lower case and without accents, and where its words start and stop."""
+    codes = np.frombuffer(unicodedata.normalize("NFD", text.lower()).encode("utf-32-le"), np.uint32)
+    distinct = pa.array(codes).dictionary_encode()
+    kinds = np.array([_kind(chr(code)) for code in distinct.dictionary.to_pylist()])[distinct.indices.to_numpy()]
+    codes, kinds = codes[kinds != _ACCENT], kinds[kinds != _ACCENT]
+    letters = np.r_[False, kinds == _LETTER, False]
+    border, in_word = ~(letters[:-1] & letters[1:]), kinds != _SPACE
+    return codes, np.flatnonzero(in_word & border[:-1]), np.flatnonzero(in_word & border[1:]) + 1
 
 
 class Vocabulary:
-    """Tokens and their ids. Id 0 is padding."""
+    """Tokens and their ids, as a trie in arrays so that all words of a batch are cut at once. Id 0 is padding."""
 
     def __init__(self, ids: dict[str, int]):
         self.unknown, self.start, self.end = ids["[UNK]"], ids["[CLS]"], ids["[SEP]"]
-        self._first_pieces = _trie(ids, "")
-        self._later_pieces = _trie(ids, CONTINUATION)
-        self._spacing = _Spacing()
-        self._remembered: dict[str, list[int]] = {}
+        prefixes = {token[:length] for token in (*ids, CONTINUATION) for length in range(len(token) + 1)}
+        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda prefix: (len(prefix), prefix)))}
+        # A node's key names its parent and its last character. In this order of nodes the keys rise.
+        self._keys = np.array(
+            [nodes[prefix[:-1]] * _CODE_POINTS + ord(prefix[-1]) if prefix else -1 for prefix in nodes]
+        )
+        self._tokens = np.array([ids.get(prefix, _NO_TOKEN) for prefix in nodes], np.int32)
+        self._first_root, self._later_root = nodes[""], nodes[CONTINUATION]
 
     @classmethod
     def from_table(cls, weights: DataFrame, name: str) -> Vocabulary:
@@ -72,40 +71,47 @@ class Vocabulary:
         return cls(dict(zip(table["feature"].to_pylist(), table["feature_no"].to_pylist())))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. Arrow splits the batch, and only its distinct chunks reach Python."""
+        """The token ids of each text. Each distinct chunk between spaces is cut only once per batch."""
         chunks = pc.ascii_split_whitespace(texts.fill_null(""))
         distinct = chunks.flatten().dictionary_encode()
-        pieces = pa.array(
-            [self._encode_chunk(chunk) for chunk in distinct.dictionary.to_pylist()], pa.list_(pa.int32())
-        )
-        per_chunk = pieces.take(distinct.indices)
+        codes, starts, stops = _find_words(" ".join(["", *distinct.dictionary.to_numpy(zero_copy_only=False), ""]))
+        places, ids = self._cut(codes, starts, stops)
+        chunk_offsets = places.searchsorted(np.flatnonzero(codes == ord(" "))).astype(np.int32)
+        per_chunk = pa.ListArray.from_arrays(chunk_offsets, ids).take(distinct.indices)
         return pa.ListArray.from_arrays(per_chunk.offsets.take(chunks.offsets), per_chunk.values)
 
-    def _encode_chunk(self, chunk: str) -> list[int]:
-        ids = self._remembered.get(chunk)
-        if ids is None:
-            words = unicodedata.normalize("NFD", chunk.lower()).translate(self._spacing).split(" ")
-            ids = [piece for word in words for piece in self._encode_word(word)]
-            if len(chunk) <= LONGEST_WORD and len(self._remembered) < _REMEMBERED_CHUNKS:
-                self._remembered[chunk] = ids
-        return ids
-
-    def _encode_word(self, word: str) -> list[int]:
-        if len(word) > LONGEST_WORD:
-            return [self.unknown]
-        ids, start = [], 0
-        while start < len(word):
-            node, piece = self._later_pieces if ids else self._first_pieces, None
-            for end, character in enumerate(word[start:], start + 1):
-                node = node.get(character)
-                if node is None:
-                    break
-                if _ID in node:
-                    piece, start = node[_ID], end
-            if piece is None:
-                return [self.unknown]
-            ids.append(piece)
-        return ids
+    def _cut(self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the pieces of all words start, in order, and their ids. A word that can't be finished is unknown."""
+        token_at, unknown = np.full(len(codes), _NO_TOKEN, np.int32), stops - starts > LONGEST_WORD
+        words, reached, root = np.flatnonzero(~unknown), starts[~unknown], self._first_root
+        while len(words):
+            tokens, ends = self._longest_tokens(codes, reached, stops[words], root)
+            token_at[reached] = tokens
+            unknown[words[tokens == _NO_TOKEN]] = True
+            unfinished = (tokens != _NO_TOKEN) & (ends < stops[words])
+            words, reached, root = words[unfinished], ends[unfinished], self._later_root
+
+        places = np.flatnonzero(token_at != _NO_TOKEN)
+        token_at[places[unknown[starts.searchsorted(places, "right") - 1]]] = _NO_TOKEN
+        token_at[starts[unknown]] = self.unknown
+        places = np.flatnonzero(token_at != _NO_TOKEN)
+        return places, token_at[places]
+
+    def _longest_tokens(
+        self, codes: np.ndarray, starts: np.ndarray, stops: np.ndarray, root: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token below ``root`` that each stretch of code points begins with, and where it ends."""
+        tokens, ends = np.full(len(starts), _NO_TOKEN), starts.copy()
+        active, reached, nodes = np.arange(len(starts)), starts, np.full(len(starts), root)
+        while len(active):
+            keys = nodes * _CODE_POINTS + codes[reached]
+            nodes, reached = self._keys.searchsorted(keys, "right") - 1, reached + 1
+            matches = self._keys[nodes] == keys
+            complete = matches & (self._tokens[nodes] != _NO_TOKEN)
+            tokens[active[complete]], ends[active[complete]] = self._tokens[nodes[complete]], reached[complete]
+            going_on = matches & (reached < stops[active])
+            active, reached, nodes = active[going_on], reached[going_on], nodes[going_on]
+        return tokens, ends
 
 
 def token_ids(vocabulary: Vocabulary, text: Column) -> Column:

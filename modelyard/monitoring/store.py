@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arithmetic import floor_divide
+from modelyard.functions.arrays import once
 from modelyard.monitoring.grid import EPOCH, LOOKBACK_SECONDS, Grid
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
-from modelyard.monitoring.series import HOUR, bundle_samples, merge_series, to_samples
-from modelyard.plans.staging import stage
+from modelyard.monitoring.series import HOUR, merge_series, to_samples, to_series
 from modelyard.sources.versioned import VersionedTable
 
 
@@ -23,32 +23,34 @@ def _periods(grid: Grid, length: timedelta, lookback_seconds: int = 0) -> range:
 
 
 class SeriesTable:
-    """A table of series rows, partitioned by hour."""
+    """A table of series rows, partitioned by hour.
+
+    A load only appends, so its cost doesn't depend on what is stored. Until an hour is compacted,
+    a series may have several rows in it, and reads merge these.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rules: tuple[RelabelRule, ...] = DEFAULT_RULES):
         self.table = VersionedTable(spark, path, partition=F.col("hour"))
         self._rules = rules
 
-    def load(self, samples: DataFrame, batch_id: int | None = None) -> None:
-        """Merge raw samples into the hours they belong to. Loading the same samples again changes nothing."""
-        parts = bundle_samples(samples, self._rules)
-        if not self.table.exists():
-            self.table.append(merge_series(parts), batch_id)
-            return
-        parts = stage(parts)
-        hours = self.table.partitions_of(parts)
-        self.table.replace_partitions(
-            merge_series(parts.unionByName(self.table.read(partitions=hours))), hours, batch_id
-        )
+    def load(self, samples: DataFrame, batch_id: int | None = None, compact_after: int = 2) -> None:
+        """Add raw samples, and compact the hours that now hold ``compact_after`` loads. Repeats change nothing."""
+        self.table.append(to_series(samples, self._rules), batch_id)
+        self.table.compact(compact_after, merge_series)
 
     def samples(self) -> DataFrame:
         """One row per stored sample: job, instance, metric, label_text, ts and value."""
-        return to_samples(self.table.read()).drop("labels")
+        loads = self.table.writes_per_partition()
+        compact = {hour for hour, count in loads.items() if count == 1}
+        merged = merge_series(self.table.read(partitions=loads.keys() - compact))
+        return to_samples(self.table.read(partitions=compact).unionByName(merged)).drop("labels")
 
     def series_for(self, grid: Grid, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
-        """The series rows that the steps of ``grid`` need, read from those hours only."""
-        hours = _periods(grid, timedelta(hours=1), lookback_seconds)
-        return merge_series(self.table.read(partitions=hours), lookback_seconds)
+        """The series rows that the steps of ``grid`` need. Only their hours are read and their points shuffled."""
+        stored = self.table.read(partitions=_periods(grid, timedelta(hours=1), lookback_seconds))
+        needed = F.filter("points", lambda point: grid.covers(F.timestamp_micros(point.micros), lookback_seconds))
+        parts = stored.withColumn("points", once(needed)).where(F.size("points") > 0)
+        return merge_series(parts, lookback_seconds)
 
 
 class PointTable:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Container, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,6 +101,16 @@ class VersionedTable:
         others = join_lookup(self.read(partitions=touched), rows.select(*keys).distinct(), keys, "left_anti")
         return self.replace_partitions(rows.unionByName(others), touched, batch_id)
 
+    def writes_per_partition(self) -> Counter[int]:
+        """How many separate writes each partition of the latest version is made of."""
+        return Counter(self._manifest(None)["folders"].values())
+
+    def compact(self, least_writes: int = 2, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite, through ``merge``, each partition that is made of at least ``least_writes`` writes."""
+        scattered = {partition for partition, writes in self.writes_per_partition().items() if writes >= least_writes}
+        if scattered:
+            self.replace_partitions(merge(self.read(partitions=scattered)), scattered)
+
     def _manifest(self, version: int | None) -> dict:
         version = self.latest_version() if version is None else version
         if version is None:

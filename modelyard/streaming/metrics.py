@@ -21,6 +21,8 @@ from modelyard.streaming.microbatch import MicroBatchJob
 
 ALLOWED_DELAY = timedelta(minutes=2)
 RANGES = (60, 300)
+# An hour of stored series is rewritten once this many micro-batches have added to it.
+COMPACT_AFTER = 32
 
 
 def is_late(allowed: timedelta = ALLOWED_DELAY) -> Column:
@@ -37,13 +39,13 @@ class SampleIngest(MicroBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.late.append(batch.where(is_late()), batch_id)
-        self.series.load(batch.where(~is_late()), batch_id)
+        self.series.load(batch.where(~is_late()), batch_id, COMPACT_AFTER)
 
 
 class RequestRates(MicroBatchJob):
     """Keeps each endpoint's sliding request and error rates current in the table ``rates``.
 
-    A batch is merged into the stored counters, and just the steps that its samples can affect are
+    A batch is added to the stored counters, and just the steps that its samples can affect are
     computed again. So the newest points appear at once and are corrected as stragglers come in.
     """
 
@@ -57,7 +59,7 @@ class RequestRates(MicroBatchJob):
         return stream.where((F.col("job") == self._job) & metric_is(HANDLED) & ~is_late())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counters.load(batch, batch_id)
+        self.counters.load(batch, batch_id, COMPACT_AFTER)
         bounds = batch.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
         first, last = (EPOCH + timedelta(microseconds=bound or 0) for bound in bounds)
         affected = Grid(start=first, end=last + timedelta(seconds=max(RANGES)))

@@ -7,10 +7,14 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from modelyard.language import jobs
 from modelyard.language.phrases import SENTIMENTS
+from modelyard.language.wordpiece import Vocabulary
 from modelyard.sources.versioned import VersionedTable
 from tests.support import assert_same, grouped, json_lines, softmax, tuples, write_files
 from tests.texts import PlainSentiment, sentences, trim
@@ -188,6 +192,19 @@ def test_training_batches_are_shuffled_and_evaluation_batches_are_not(spark, dat
         assert all(row[4:] == (row[3] // 64, math.ceil(len(members) / 64)) for row in members)
 
 
+@pytest.fixture(scope="module")
+def vocabulary(model) -> Vocabulary:
+    return Vocabulary(model.ids)
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(draws=st.data())
+def test_any_batch_of_texts_is_cut_as_one_word_at_a_time(model, vocabulary, draws):
+    fragments = st.sampled_from([token.removeprefix("##") for token in model.ids]) | st.just(" ") | st.text(max_size=2)
+    texts = draws.draw(st.lists(st.none() | st.lists(fragments).map("".join)))
+    assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == list(map(model.tokens, texts))
+
+
 def test_whole_documents_are_encoded(spark, data, model):
     encoded = {row["doc_id"]: model.tokens(row["text"]) for row in data.rows("documents")}
     expected = [

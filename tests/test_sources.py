@@ -47,6 +47,15 @@ def test_a_replayed_batch_is_written_once(spark, output):
     assert ids(table.read()) == [0, 1]
 
 
+def test_compacting_keeps_the_rows_and_still_knows_the_last_batch(spark, output):
+    table = VersionedTable(spark, output, partition=F.col("id") % 2)
+    table.append(spark.range(2), batch_id=0)
+    table.append(spark.range(2, 3), batch_id=1)
+    table.compact()
+    table.append(spark.range(2, 3), batch_id=1)
+    assert (table.writes_per_partition(), ids(table.read())) == ({0: 1, 1: 1}, [0, 1, 2])
+
+
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
     table = VersionedTable(spark, output, partition=F.col("id") % 3 - 1)
     table.append(spark.range(6).withColumn("value", F.lit("old")))
