@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -124,11 +125,10 @@ def match_conflicts(
 
 def require_no_conflicts(conflicts: DataFrame) -> None:
     """Raise ``AmbiguousMatchError``, naming the earliest conflict, if there is any."""
-    first = conflicts.orderBy("step", "metric", "match_value").withColumn("step", F.col("step").cast("string")).first()
+    first = conflicts.withColumn("step", F.unix_seconds("step")).orderBy("step", "metric", "match_value").first()
     if first is not None:
-        raise AmbiguousMatchError(
-            f"{first.series} series of {first.metric} match {first.match_value!r} at {first.step}"
-        )
+        step = datetime.fromtimestamp(first.step, UTC)
+        raise AmbiguousMatchError(f"{first.series} series of {first.metric} match {first.match_value!r} at {step}")
 
 
 def selector_values(samples: DataFrame, variables: Collection[str] = SELECTORS) -> DataFrame:
