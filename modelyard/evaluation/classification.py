@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arithmetic import float_divide, floor_divide
 from modelyard.functions.arrays import all_finite, argmax, cross_entropy
 from modelyard.operators.joins import join_lookup
-from modelyard.operators.ordering import running_count, with_running
+from modelyard.operators.ordering import with_positions
 
 PASS = ("experiment_id", "epoch")
 BATCH_SIZE = 64
@@ -30,8 +30,9 @@ def _is_correct() -> Column:
     return F.col("guess") == F.col("label")
 
 
-def _in_batches(examples: DataFrame, batch_size: int) -> DataFrame:
-    numbered = with_running(examples, PASS, "example_no", position=running_count(inclusive=False))
+def _in_batches(examples: DataFrame, batch_size: int, *columns: str) -> DataFrame:
+    """Some columns of the examples, with the ``batch_no`` that their order puts them in."""
+    numbered = with_positions(examples.select(*PASS, "example_no", *columns), PASS, ["example_no"])
     return numbered.withColumn("batch_no", floor_divide(F.col("position"), batch_size))
 
 
@@ -67,7 +68,7 @@ def report(examples: DataFrame, class_names: Sequence[str], keys: Sequence[str]
 def accuracy(examples: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Accuracy per pass, over all examples and as the mean over consecutive batches."""
     batches = (
-        _in_batches(examples, batch_size)
+        _in_batches(examples, batch_size, "label", "guess")
         .groupBy(*PASS, "batch_no")
         .agg(F.count("*").alias("size"), F.count_if(_is_correct()).alias("right"))
     )
@@ -89,12 +90,9 @@ def by_agreement(examples: DataFrame) -> DataFrame:
 
 def loss(examples: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Cross-entropy per pass: plain, weighted by the rarity of each class, and the weighted one per batch."""
-    class_sizes = examples.groupBy(*PASS, "label").agg(F.count("*").alias("class_size"))
-    cells = (
-        _in_batches(examples, batch_size)
-        .groupBy(*PASS, "batch_no", "label")
-        .agg(F.count("*").alias("size"), F.sum("loss").alias("loss"))
-    )
+    batched = _in_batches(examples, batch_size, "label", "loss")
+    class_sizes = batched.groupBy(*PASS, "label").agg(F.count("*").alias("class_size"))
+    cells = batched.groupBy(*PASS, "batch_no", "label").agg(F.count("*").alias("size"), F.sum("loss").alias("loss"))
     cells = join_lookup(cells, class_sizes, [*PASS, "label"])
     # A class weighs the pass's size over its own; the former cancels in every weighted mean.
     batches = cells.groupBy(*PASS, "batch_no").agg(

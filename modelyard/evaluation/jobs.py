@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.evaluation import classification
 from modelyard.language.phrases import SENTIMENTS
-from modelyard.plans.staging import stage
 from modelyard.sources.tables import read_table
 
 
@@ -21,7 +20,7 @@ def classification_report(spark: SparkSession, data: str) -> DataFrame:
 
 def validation_accuracy(spark: SparkSession, data: str, batch_size: int = classification.BATCH_SIZE) -> DataFrame:
     """Give every pass's true accuracy beside the mean over batches that a training loop reports."""
-    return classification.accuracy(stage(_examples(spark, data).drop("loss", "agree_level")), batch_size)
+    return classification.accuracy(_examples(spark, data), batch_size)
 
 
 def validation_by_agreement(spark: SparkSession, data: str) -> DataFrame:
@@ -31,7 +30,7 @@ def validation_by_agreement(spark: SparkSession, data: str) -> DataFrame:
 
 def validation_loss(spark: SparkSession, data: str, batch_size: int = classification.BATCH_SIZE) -> DataFrame:
     """Give every pass's cross-entropy: plain, class-weighted, and class-weighted per batch."""
-    return classification.loss(stage(_examples(spark, data).drop("guess", "agree_level")), batch_size)
+    return classification.loss(_examples(spark, data), batch_size)
 
 
 def best_epochs(spark: SparkSession, data: str, batch_size: int = classification.BATCH_SIZE) -> DataFrame:

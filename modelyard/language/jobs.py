@@ -53,7 +53,7 @@ def labelled_examples(spark: SparkSession, data: str, output: str | None = None,
 
     ``files`` names a file or folder to read instead of the table.
     """
-    examples = stage(phrases.with_guids(_examples(spark, data, files)))
+    examples = phrases.with_guids(_examples(spark, data, files))
     phrases.write_cleaned(examples, f"{output_folder(spark, output, 'labelled_examples')}/cleaned")
     return examples.select("path", "line_no", "phase", "guid", "text", "label", "agree")
 
@@ -64,9 +64,9 @@ def sentiment_features(spark: SparkSession, data: str, output: str | None = None
     Examples with a label that isn't a sentiment are listed in ``unknown_labels``.
     """
     folder = output_folder(spark, output, "sentiment_features")
-    examples = stage(_examples(spark, data))
+    examples = phrases.with_guids(_examples(spark, data))
     write_json(sentiment.unknown_labels(examples), f"{folder}/unknown_labels")
-    features = sentiment.model_inputs(phrases.with_guids(examples), _vocabulary(spark, data))
+    features = sentiment.model_inputs(examples, _vocabulary(spark, data))
     features.write.parquet(f"{folder}/features", partitionBy="phase")
     return spark.read.schema(features.schema).parquet(f"{folder}/features").drop("phase")
 

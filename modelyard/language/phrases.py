@@ -9,7 +9,7 @@ from modelyard.functions.arithmetic import ceil_divide, floor_divide
 from modelyard.functions.arrays import once
 from modelyard.functions.strings import file_name, strip, whole
 from modelyard.operators.joins import join_lookup
-from modelyard.operators.ordering import running_count, with_positions, with_running
+from modelyard.operators.ordering import with_positions
 from modelyard.operators.sampling import random_bits, split_exactly
 from modelyard.plans.sizing import broadcast_if_small
 from modelyard.sources.exports import write_delimited
@@ -90,7 +90,7 @@ def parse_examples(lines: DataFrame) -> DataFrame:
 
 def with_guids(examples: DataFrame) -> DataFrame:
     """Add ``index``, an example's place in its file from 0, and ``guid``, its phase and its place from 1."""
-    numbered = with_running(examples, ["path"], "line_no", index=running_count(inclusive=False))
+    numbered = with_positions(examples, ["path"], ["line_no"], position="index")
     return numbered.withColumn("guid", F.concat_ws("-", "phase", (F.col("index") + 1).cast("string")))
 
 

@@ -80,9 +80,10 @@ def with_running(
 ) -> DataFrame:
     """Add one column per running aggregate, over each group in the order of an integer ``counter``.
 
-    The counter is a column that few rows of a group share, such as a line or version number, with
-    ``ties`` ordering those that do. For any other order call ``with_sequence`` first. Successive
-    calls with the same keys and counter share one shuffle. ``rows`` is read twice, so stage it if it is costly.
+    The counter must run fairly densely, as a version or commit number does, and few rows of a group
+    may share a value; ``ties`` orders those. For any other order call ``with_sequence`` first.
+    Successive calls with the same keys and counter share one shuffle. ``rows`` is read twice, so
+    stage it if it is costly.
     """
     direction = F.desc if backwards else F.asc
     blocks = _in_blocks(rows, keys, counter, BLOCK_BITS)
