@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arithmetic import floor_divide
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_sum, with_positions, with_running, with_sequence
+from modelyard.plans.sizing import broadcast_if_small
 from modelyard.serving.payloads import FLOWER_FEATURES, with_content
 
 REFERENCE_END = datetime(2025, 3, 8, tzinfo=UTC)
@@ -86,7 +87,7 @@ def drift_tests(batches: DataFrame, reference: DataFrame, coefficient: float = D
 
     sample = Window.partitionBy(*BATCH, "feature_no").orderBy("value")
     rank, n, m = F.row_number().over(sample), F.col("instances"), F.col("reference_size")
-    sized = join_lookup(values, shares, point).withColumn(
+    sized = join_lookup(values, broadcast_if_small(shares), point).withColumn(
         "instances", F.count("*").over(sample.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     )
     gap = F.greatest(rank / n - F.col("up_to") / m, (F.col("up_to") - F.col("count")) / m - (rank - 1) / n)

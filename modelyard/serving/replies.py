@@ -12,6 +12,7 @@ from modelyard.language.sentiment import SENTENCES_PER_CHUNK, SentenceScorer, se
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import first_by, join_as_of
 from modelyard.operators.scoring import Model, logits_of
+from modelyard.plans.sizing import broadcast_if_small
 from modelyard.serving.payloads import with_content
 from modelyard.vision.digits import normalise
 from modelyard.vision.inference import PictureModel, apply_to_pictures
@@ -99,8 +100,8 @@ def resolve_versions(requests: DataFrame, versions: DataFrame) -> DataFrame:
 
     first_of_name = first_by(offers.where(~wants_latest), ["model_name", "version_name"], ["choice"])
     created = offers.groupBy("model_name").agg(F.min("registered_at").alias("created_at"))
-    named = join_lookup(asked.where(~wants_latest), created, ["model_name"], "left")
-    named = join_lookup(named, first_of_name, ["model_name", "version_name"], "left")
+    named = join_lookup(asked.where(~wants_latest), broadcast_if_small(created), ["model_name"], "left")
+    named = join_lookup(named, broadcast_if_small(first_of_name), ["model_name", "version_name"], "left")
 
     def answer(rows: DataFrame, has_model: Column, choice: Column) -> DataFrame:
         status = F.when(choice.isNotNull(), "ok").when(has_model, "no_version").otherwise("no_model")

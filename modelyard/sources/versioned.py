@@ -51,6 +51,10 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._folder.exists(_manifest_name(0))
 
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether the stream batch ``batch_id`` has been written already."""
+        return self.exists() and batch_id <= self._manifest(None)["last_batch"]
+
     def read(self, version: int | None = None, *, partitions: Container[int] | None = None) -> DataFrame:
         """The rows as of ``version`` (the latest by default), optionally of some partitions only."""
         manifest = self._manifest(version)

@@ -16,8 +16,8 @@ from modelyard.versioning.commits import COMMIT, changed_files, digests, label_f
 class CommitRuns(MicroBatchJob):
     """Delivers each commit's changed files to the table ``run_files`` and enters its run in ``ledger``.
 
-    Commits must arrive whole and, per repo, in order. The table ``heads`` remembers each repo's
-    latest listing as digests, in ``buckets`` partitions of which a batch rewrites those it touches.
+    Commits must arrive whole and, per repo, in order, or the job fails. The table ``heads`` remembers
+    each repo's latest listing as digests, in ``buckets`` partitions of which a batch rewrites those it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
@@ -27,6 +27,8 @@ class CommitRuns(MicroBatchJob):
         self.heads = VersionedTable(spark, f"{folder}/heads", partition=F.pmod(F.xxhash64("repo"), F.lit(buckets)))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.heads.holds_batch(batch_id):
+            return
         arrived = stage(digests(batch))
         heads = self._heads_of(arrived)
         known = heads.select(*COMMIT, "runs").distinct()
@@ -43,7 +45,12 @@ class CommitRuns(MicroBatchJob):
         if not self.heads.exists():
             return arrived.limit(0).withColumn("runs", F.lit(0))
         stored = self.heads.read(partitions=self.heads.partitions_of(arrived))
-        return join_lookup(stored, arrived.select("repo").distinct(), ["repo"], "left_semi")
+        first_arrivals = arrived.groupBy("repo").agg(F.min("commit_no").alias("first_no"))
+        heads = join_lookup(stored, first_arrivals, ["repo"])
+        stale = heads.where(F.col("first_no") <= F.col("commit_no")).first()
+        if stale is not None:
+            raise ValueError(f"commit {stale.first_no} of {stale.repo} arrived after its commit {stale.commit_no}")
+        return heads.drop("first_no")
 
 
 def _count_runs(commits: DataFrame, changes: DataFrame, earlier_runs: DataFrame) -> DataFrame:

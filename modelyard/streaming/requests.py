@@ -49,7 +49,8 @@ class BatchMonitor(MicroBatchJob):
     """Cuts each model's requests into batches, and appends what ``judge`` says of the full ones to ``results``.
 
     Requests must arrive in order. The table ``recent`` holds each model's last few. These are the
-    batch that is still filling up, and the mark up to which an arriving request is a repeat.
+    batch that is still filling up, and the mark up to which an arriving request is a repeat. Such
+    requests are kept in ``skipped``, where one that merely came out of order can be found too.
     """
 
     def __init__(
@@ -63,24 +64,28 @@ class BatchMonitor(MicroBatchJob):
         super().__init__(spark, folder)
         self.results = VersionedTable(spark, f"{folder}/results")
         self.recent = VersionedTable(spark, f"{folder}/recent")
+        self.skipped = VersionedTable(spark, f"{folder}/skipped")
         self._judge, self._start, self._size = judge, start, batch_size
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return drift.watched_requests(stream, self._start)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        first = not self.recent.exists()
-        numbered = stage(drift.number_requests(batch).withColumn("seen", F.lit(0)) if first else self._continue(batch))
+        if self.recent.exists():
+            numbered = stage(self._continue(stage(batch), batch_id))
+        else:
+            numbered = drift.number_requests(batch).withColumn("seen", F.lit(0))
         unjudged = numbered.where(F.col("position") >= F.col("seen") - F.col("seen") % self._size)
         self.results.append(self._judge(drift.complete_batches(unjudged, self._size)), batch_id)
         last = numbered.where(F.col("position") >= F.col("requests") - self._size)
         self.recent.upsert(last.select(*batch.columns, "position"), ["model_name"], batch_id)
 
-    def _continue(self, batch: DataFrame) -> DataFrame:
+    def _continue(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Number the new requests on from the ``seen`` ones of their model, and put its recent ones before them."""
         recent, arrival = self.recent.read(), F.struct(*drift.ARRIVAL_ORDER)
         marks = recent.groupBy("model_name").agg(F.max(arrival).alias("mark"), (F.max("position") + 1).alias("seen"))
         marked = join_lookup(batch, marks, ["model_name"], "left")
+        self.skipped.append(marked.where(arrival <= F.col("mark")).select(*batch.columns), batch_id)
         unseen = marked.where(F.col("mark").isNull() | (arrival > F.col("mark")))
         fresh = drift.number_requests(unseen.drop("mark").fillna({"seen": 0}))
         fresh = fresh.withColumns({name: F.col(name) + F.col("seen") for name in ("position", "requests")})

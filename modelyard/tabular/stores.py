@@ -39,11 +39,15 @@ def feature_matrix(days: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def keyed_by_position(stores: DataFrame) -> DataFrame:
+    """The stores with their row number, when listed by id, as ``store_id``; the real id is ``store_in_that_row``."""
+    renamed = stores.withColumnRenamed("store_id", "store_in_that_row")
+    return with_positions(renamed, [], ["store_in_that_row"], position="store_id")
+
+
 def positional_matches(days: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per store with days, the store in the row of that number when the stores are listed by id."""
-    rows = with_positions(
-        stores.select(F.col("store_id").alias("store_in_that_row")), [], ["store_in_that_row"], position="store_id"
-    )
+    """Per store with days, the store that a join by position would give it."""
+    rows = keyed_by_position(stores.select("store_id"))
     listed = stores.select("store_id", F.lit(True).alias("listed"))
     matched = (
         days.groupBy("store_id")

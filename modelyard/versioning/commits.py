@@ -49,7 +49,7 @@ def changed_files(entries: DataFrame) -> DataFrame:
     commits = entries.select(*COMMIT).distinct()
     linked = with_running(commits, ["repo"], "commit_no", previous=running_max(F.col("commit_no"), inclusive=False))
     successors = linked.select("repo", F.col("previous").alias("commit_no"), F.col("commit_no").alias("next_no"))
-    files = join_lookup(entries, successors, COMMIT, "left")
+    files = join_lookup(entries, broadcast_if_small(successors), COMMIT, "left")
 
     # Each entry is the new side of its own commit and the old side of the next: groups of two rows.
     sides = files.withColumn("compared_in", F.explode(F.array_compact(F.array("commit_no", "next_no"))))

@@ -46,7 +46,7 @@ def _append_second_release(objects: DataFrame, table: VersionedTable) -> int:
 
 
 def _releases(objects: DataFrame) -> list[DataFrame]:
-    return [photos.accepted(photos.listed_photos(objects, release)) for release in (FIRST_RELEASE, SECOND_RELEASE)]
+    return [photos.listed_photos(objects, release) for release in (FIRST_RELEASE, SECOND_RELEASE)]
 
 
 def photo_train_table_load(
@@ -57,12 +57,12 @@ def photo_train_table_load(
     Rejected photos go to ``rejected`` with their reason. ``files`` names a folder to read instead of the table.
     """
     folder = output_folder(spark, output, "photos")
-    selected = photos.listed_photos(_objects(spark, data, files), FIRST_RELEASE)
+    objects = _objects(spark, data, files)
     table = photos.gzip_table(spark, f"{folder}/train")
-    version = table.overwrite(photos.table_rows(selected))
-    VersionedTable(spark, f"{folder}/rejected").overwrite(photos.rejected(selected))
+    loaded = table.read(table.overwrite(photos.table_rows(photos.listed_photos(objects, FIRST_RELEASE))))
+    VersionedTable(spark, f"{folder}/rejected").overwrite(photos.rejected_photos(objects, loaded, FIRST_RELEASE))
     image_bytes = F.length("image").cast("bigint").alias("image_bytes")
-    return table.read(version).select("key", image_bytes, F.md5("image").alias("image_md5"), "annotations")
+    return loaded.select("key", image_bytes, F.md5("image").alias("image_md5"), "annotations")
 
 
 def photo_table_append_version(
@@ -89,7 +89,7 @@ def photo_val_table_sample(
     table = photos.gzip_table(spark, f"{output_folder(spark, output, 'photos')}/val")
     table.overwrite(photos.table_rows(photos.select_photos(objects, chosen, FIRST_RELEASE)))
 
-    usable = photos.accepted(photos.select_photos(objects, candidates, FIRST_RELEASE))
+    usable = photos.select_photos(objects, candidates, FIRST_RELEASE)
     counts = usable.groupBy(*keys).agg(F.count("*").cast("int").alias("photos"))
     marked = candidates.join(counts, keys, "left").join(chosen.withColumn("chosen", F.lit(True)), keys, "left")
     return marked.fillna({"photos": 0, "chosen": False})

@@ -28,36 +28,33 @@ def listed_ids(objects: DataFrame, release: str, subset: str) -> DataFrame:
     )
 
 
-def select_photos(objects: DataFrame, ids: DataFrame, release: str) -> DataFrame:
-    """The photos that ``ids`` name, with their annotation text and, for those to reject, a ``reason``.
-
-    Ids and annotations are matched on keys alone. Picture bytes join last, so they move at most once.
-    """
-    key = F.col("object_key")
+def _pictures(objects: DataFrame, release: str) -> DataFrame:
     pictures = objects.where(key_matches("photos/", rf"[^/]+/{re.escape(release)}/JPEGImages/.*\.jpg"))
+    return pictures.select(F.col("object_key").alias("key"), F.col("content").alias("image"))
+
+
+def _wanted(objects: DataFrame, ids: DataFrame, release: str) -> DataFrame:
+    """The keys of the photos that ``ids`` name, with their annotation text. It reads no picture bytes."""
+    key, object_key = F.col("key"), F.col("object_key")
     annotation_key = F.replace(F.replace(key, F.lit("JPEGImages"), F.lit("Annotations")), F.lit(".jpg"), F.lit(".xml"))
-    named = pictures.select(
-        key.alias("key"),
-        segment(key, 2).alias("set_name"),
-        stem(key).alias("image_id"),
-        annotation_key.alias("annotation_key"),
+    named = _pictures(objects, release).select(
+        key, segment(key, 2).alias("set_name"), stem(key).alias("image_id"), annotation_key.alias("object_key")
     )
-    annotations = objects.where(key.startswith("photos/") & key.endswith(".xml")).select(
-        key.alias("annotation_key"), utf8_text(F.col("content")).alias("annotations"), F.lit(True).alias("annotated")
+    annotations = objects.where(object_key.startswith("photos/") & object_key.endswith(".xml")).select(
+        object_key, utf8_text(F.col("content")).alias("annotations"), F.lit(True).alias("annotated")
     )
-    wanted = named.join(ids, list(PHOTO_ID), "left_semi").join(annotations, "annotation_key", "left")
+    return named.join(ids, list(PHOTO_ID), "left_semi").join(annotations, "object_key", "left")
 
-    contents = pictures.select(
-        key.alias("key"), F.col("content").alias("image"), F.length("content").cast("bigint").alias("image_bytes")
-    )
-    reason = (
-        F.when(F.col("image_bytes") == 0, "the picture is empty")
-        .when(F.col("annotated").isNull(), "the annotation is missing")
-        .when(F.col("annotations").isNull(), "the annotation isn't UTF-8")
-    )
-    return contents.join(wanted, "key").select(
-        *PHOTO_ID, "key", "image", "image_bytes", "annotations", reason.alias("reason")
-    )
+
+def select_photos(objects: DataFrame, ids: DataFrame, release: str) -> DataFrame:
+    """The photos that ``ids`` name, if they have a picture and a UTF-8 annotation.
+
+    Ids and annotations are matched on keys alone. Picture bytes join last, so they move at most once.
+    """
+    annotated = _wanted(objects, ids, release).where(F.col("annotations").isNotNull())
+    pictures = _pictures(objects, release).withColumn("image_bytes", F.length("image").cast("bigint"))
+    photos = pictures.where(F.col("image_bytes") > 0).join(annotated, "key")
+    return photos.select(*PHOTO_ID, "key", "image", "image_bytes", "annotations")
 
 
 def listed_photos(objects: DataFrame, release: str, subset: str = "train") -> DataFrame:
@@ -65,17 +62,20 @@ def listed_photos(objects: DataFrame, release: str, subset: str = "train") -> Da
     return select_photos(objects, listed_ids(objects, release, subset), release)
 
 
-def accepted(photos: DataFrame) -> DataFrame:
-    return photos.where(F.col("reason").isNull())
-
-
-def rejected(photos: DataFrame) -> DataFrame:
-    return photos.where(F.col("reason").isNotNull()).select("key", "reason")
+def table_rows(photos: DataFrame) -> DataFrame:
+    """The photos as a photo table holds them."""
+    return photos.select("key", "image", "annotations")
 
 
-def table_rows(photos: DataFrame) -> DataFrame:
-    """The accepted photos as a photo table holds them."""
-    return accepted(photos).select("key", "image", "annotations")
+def rejected_photos(objects: DataFrame, loaded: DataFrame, release: str, subset: str = "train") -> DataFrame:
+    """The listed photos that ``loaded`` lacks, with the reason. Comparing keys spares a second read of all pictures."""
+    reason = (
+        F.when(F.col("annotated").isNull(), "the annotation is missing")
+        .when(F.col("annotations").isNull(), "the annotation isn't UTF-8")
+        .otherwise("the picture is empty")
+    )
+    listed = _wanted(objects, listed_ids(objects, release, subset), release)
+    return listed.select("key", reason.alias("reason")).join(loaded, "key", "left_anti")
 
 
 def number_rows(photos: DataFrame) -> DataFrame:

@@ -31,6 +31,16 @@ def test_the_positional_audit_equals_its_sql(spark, data):
     assert_same(jobs.store_positional_join_audit(spark, data.path), data.sql(sql.POSITIONAL_MATCHES))
 
 
+def test_a_join_by_position_takes_the_features_of_that_row(spark):
+    days, store_rows = stores.generate(spark, stores=3, days=1)
+    days, renumbered = days.withColumn("file_name", F.lit("")), store_rows.withColumn(
+        "store_id", F.col("store_id") + 10
+    )
+    assert_same(
+        stores.feature_matrix(days, stores.keyed_by_position(renumbered)), stores.feature_matrix(days, store_rows)
+    )
+
+
 def csv_files(folder, day_header: str, day: str) -> tuple[str, ...]:
     texts = {
         "train.csv": f"{day_header}\n{day}\n",
