@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.answering.windows import DEFAULT_LAYOUT, Layout, context_offset
-from modelyard.functions.arrays import all_finite, let, part, softmax
+from modelyard.functions.arrays import all_finite, indexes, let, part, softmax
 from modelyard.sources.exports import write_json
 
 BEST_COUNT = 20
@@ -22,15 +22,27 @@ def attach_logits(windows: DataFrame, logits: DataFrame, layout: Layout = DEFAUL
     return windows.join(logits.dropDuplicates(list(WINDOW)), list(WINDOW))
 
 
-def _peaks(logits: str, count: int, first_word: Column, end_word: Column) -> Column:
+def _highest_positions(logits: Column, count: int) -> Column:
+    """The positions of the ``count`` highest logits; of equal ones the first."""
+
+    def best_first(lowest: Column) -> Column:
+        contenders = F.filter(indexes(F.lit(0), F.size(logits)), lambda position: logits[position] >= lowest)
+        return F.sort_array(
+            F.transform(contenders, lambda position: F.struct(-logits[position], position.alias("at")))
+        ).at
+
+    # Sorting plain numbers for the cut-off, and then only the few pairs above it, beats sorting all pairs.
+    return F.slice(let(F.array_min(F.slice(F.sort_array(logits, asc=False), 1, count)), best_first), 1, count)
+
+
+def _peaks(logits: Column, count: int, first_word: Column, end_word: Column) -> Column:
     """Of a window's ``count`` highest logits, those on a context word in the given range, as (word, logit)."""
-    backwards = F.sequence(F.lit(0), 1 - F.size(logits), F.lit(-1)).alias("back")
-    highest = F.slice(F.sort_array(F.arrays_zip(F.col(logits).alias("logit"), backwards), asc=False), 1, count)
-    peaks = F.transform(
-        highest,
-        lambda peak: F.struct((-peak.back - context_offset()).alias("word"), peak.logit.cast("double").alias("logit")),
-    )
-    return F.filter(peaks, lambda peak: (peak.word >= first_word) & (peak.word < end_word))
+
+    def peak(position: Column) -> Column:
+        return F.struct((position - context_offset()).alias("word"), logits[position].cast("double").alias("logit"))
+
+    peaks = F.transform(_highest_positions(logits, count), peak)
+    return F.filter(peaks, lambda found: (found.word >= first_word) & (found.word < end_word))
 
 
 def _candidate(text: Column, score: Column) -> Column:
@@ -63,9 +75,9 @@ def _window_spans(count: int, longest: int) -> Column:
         within_reach = F.filter(ends, lambda end: (end.word - start.word).between(0, longest - 1))
         return F.transform(within_reach, lambda end: span(start, end))
 
-    starts = _peaks("start_logits", count, F.col("owned_from"), F.col("owned_to"))
+    starts = _peaks(F.col("start_logits"), count, F.col("owned_from"), F.col("owned_to"))
     return let(
-        _peaks("end_logits", count, F.lit(0), F.size("words")),
+        _peaks(F.col("end_logits"), count, F.lit(0), F.size("words")),
         lambda ends: F.flatten(F.transform(starts, lambda start: spans_from(start, ends))),
     )
 

@@ -37,8 +37,8 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
 
 def keep_wide(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shuffle ``rows`` for a join on ``keys`` into partitions that Spark won't merge for being small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Make a join of ``rows`` on ``keys`` run in all shuffle partitions, however small, for heavy work after it."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).hint("merge")
 
 
 def fetch_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:

@@ -74,7 +74,7 @@ def sentiment_counts_stream(
 
 
 def _reference_instances(spark: SparkSession, data: str, end: datetime) -> DataFrame:
-    return drift.reference_instances(read_table(spark, data, "serving_requests"), end)
+    return drift.reference_instances(read_table(spark, data, "serving_requests", wide=True), end)
 
 
 def request_drift_stream(
