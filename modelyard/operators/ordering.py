@@ -76,17 +76,18 @@ def with_running(
     ties: Sequence[str] = (),
     *,
     backwards: bool = False,
+    keep_blocks: bool = False,
     **totals: Running,
 ) -> DataFrame:
     """Add one column per running aggregate, over each group in the order of an integer ``counter``.
 
     The counter must run fairly densely, as a version or commit number does, and few rows of a group
     may share a value; ``ties`` orders those. For any other order call ``with_sequence`` first.
-    Successive calls with the same keys and counter share one shuffle. ``rows`` is read twice, so
-    stage it if it is costly.
+    With ``keep_blocks``, the next call, which must have the same keys and counter, needs no shuffle
+    of its own. ``rows`` is read twice, so stage it if it is costly.
     """
     direction = F.desc if backwards else F.asc
-    blocks = _in_blocks(rows, keys, counter, BLOCK_BITS)
+    blocks = rows if "_block" in rows.columns else _in_blocks(rows, keys, counter, BLOCK_BITS)
 
     by_block = Window.partitionBy("_group").orderBy(direction("_block"))
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -110,7 +111,8 @@ def with_running(
     for name, total in totals.items():
         frame = in_block.rowsBetween(Window.unboundedPreceding, 0 if total.inclusive else -1)
         columns[name] = total.combine(F.col(f"_before_{name}"), total.reduce(total.value).over(frame))
-    return blocks.join(inherited, _BLOCK, "left").withColumns(columns).drop(*inherited.columns)
+    helpers = [name for name in inherited.columns if not (keep_blocks and name in _BLOCK)]
+    return blocks.join(inherited, _BLOCK, "left").withColumns(columns).drop(*helpers)
 
 
 def with_positions(

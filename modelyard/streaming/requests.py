@@ -21,7 +21,7 @@ class SentimentCounts(MicroBatchJob):
     """Keeps the number of replies per model and sentiment current in the table ``counts``.
 
     A repeat is recognised however late it comes, so the state holds one id per request ever seen.
-    Run it with the RocksDB state store, which keeps these off the heap.
+    Run it with the RocksDB state store, as ``build_session`` does, to keep these off the heap.
     """
 
     output_mode = "update"

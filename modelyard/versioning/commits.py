@@ -80,7 +80,7 @@ def training_sets(changes: DataFrame, seed: int = 0) -> DataFrame:
 
 def with_contents(files: DataFrame, listings: DataFrame) -> DataFrame:
     """Attach ``commit_id`` and ``content`` to rows that name a file of a commit."""
-    return listings.select(*FILE, "commit_id", "content").join(files, list(FILE))
+    return listings.select(*FILE, "commit_id", "content").join(broadcast_if_small(files), list(FILE))
 
 
 def fingerprints(listings: DataFrame, folder: str = "/images/") -> DataFrame:

@@ -87,7 +87,7 @@ def photo_val_table_sample(
     candidates = stage(photos.listed_ids(objects, FIRST_RELEASE, "val"))
     chosen = sample_exactly(candidates, count, keys, seed)
     table = photos.gzip_table(spark, f"{output_folder(spark, output, 'photos')}/val")
-    table.overwrite(photos.table_rows(photos.select_photos(objects, chosen, FIRST_RELEASE)))
+    table.overwrite(photos.table_rows(photos.select_photos(objects, chosen, FIRST_RELEASE, sampled=True)))
 
     usable = photos.select_photos(objects, candidates, FIRST_RELEASE)
     counts = usable.groupBy(*keys).agg(F.count("*").cast("int").alias("photos"))

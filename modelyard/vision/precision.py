@@ -82,9 +82,8 @@ def _ranked(boxes: DataFrame) -> DataFrame:
     """Add ``rank``, ``true_positives`` and ``precision`` as they stand after each box of a class."""
     slim = boxes.select(*CLASS, "image_key", "box_no", "score", "true_positive")
     ordered = with_sequence(slim, CLASS, [F.desc("score"), "image_key", "box_no"])
-    counted = with_running(
-        ordered, CLASS, rank=running_count(), true_positives=running_sum(F.col("true_positive").cast("int"))
-    )
+    hits = running_sum(F.col("true_positive").cast("int"))
+    counted = with_running(ordered, CLASS, keep_blocks=True, rank=running_count(), true_positives=hits)
     return counted.withColumn("precision", F.col("true_positives") / F.col("rank"))
 
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelyard.cli import all_jobs
+from modelyard.operators.ordering import running_count, running_max, with_running
+from modelyard.plans.staging import stage
 
 
 @pytest.fixture
@@ -20,6 +23,15 @@ def plan(spark, given, capsys):
     return explain
 
 
+def test_running_totals_in_both_directions_shuffle_the_rows_once(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = stage(session.range(100).withColumns({"key": F.col("id") % 2, "payload": F.col("id").cast("string")}))
+    counted = with_running(rows, ["key"], "id", keep_blocks=True, rank=running_count())
+    with_running(counted, ["key"], "id", backwards=True, last=running_max(F.col("rank"))).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*payload", capsys.readouterr().out)) == 1
+
+
 def key_shuffles(plan: str) -> int:
     return len(re.findall(r"Arguments: (?:hashpartitioning|rangepartitioning|SinglePartition)", plan))
 
