@@ -17,12 +17,14 @@ def widen(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Spread a small scan or staged result evenly over all cores; one with splits to spare is left alone.
 
     Worth it before decoding or parsing, where a few compressed megabytes hold seconds of work. One
-    split per core isn't enough to go by, since all rows of a Parquet row group fall into one of them.
+    split per core is enough only with as many files, since a Parquet row group falls into a single split.
     A stream has no splits yet, so it is judged by ``like``, a batch scan of the same files.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = (scan if like is None else like).rdd.getNumPartitions()
-    return scan if splits >= 2 * cores else scan.repartition(cores)
+    measured = scan if like is None else like
+    splits = measured.rdd.getNumPartitions()
+    is_wide = splits >= 2 * cores or (splits >= cores and len(measured.inputFiles()) >= cores)
+    return scan if is_wide else scan.repartition(cores)
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
