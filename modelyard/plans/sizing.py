@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from modelyard.plans.staging import stage
 
@@ -34,10 +35,20 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     to a shuffle. Beyond the limit the join is an ordinary shuffled one.
     """
     staged = stage(rows)
-    size = staged.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    size = staged.agg(F.sum(_bytes_of(F.struct("*"), staged.schema))).first()[0] or 0
     return F.broadcast(staged) if size <= max_bytes else staged
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a row."""
+    slot = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, (ArrayType, MapType)):
+        return _bytes_of(F.to_json(value), StringType())
+    return slot + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, (StringType, BinaryType)) else slot
+
+
 def keep_wide(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make a join of ``rows`` on ``keys`` run in all shuffle partitions, however small, for heavy work after it."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).hint("merge")
