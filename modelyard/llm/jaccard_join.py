@@ -57,12 +57,17 @@ def jaccard_components(
     jaccard = Jaccard.at_least(similarity)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), whole_text().alias("text"))
     describe = chunked_udf(partial(_describe, width, jaccard), "size bigint, digest binary, cells array<bigint>")
-    rows = stage(texts.select("id", describe("text").alias("set")).select("id", "set.*"))
+    described = texts.select("id", describe("text").alias("set"))
+    rows = stage(described.select(F.monotonically_increasing_id().alias("row"), "id", "set.*"))
     sets = rows.where(F.col("id").isNotNull() & (F.col("size") > 0))
 
-    firsts = sets.groupBy("digest").agg(F.min("id").alias("first"))
-    links = join_lookup(sets.select("id", "digest"), firsts, ["digest"]).select("id", "first")
-    postings = stage(_shared_cells(sets, jaccard))
+    firsts = sets.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("copies"))
+    repeated = join_lookup(sets.select("row", "id", "digest"), firsts.where(F.col("copies") > 1), ["digest"])
+    copies = broadcast_if_small(
+        repeated.where(F.col("row") != F.col("first.row")).select("row", "id", F.col("first.id").alias("first"))
+    )
+    links = copies.select("id", "first")
+    postings = stage(_shared_cells(sets.join(copies, "row", "left_anti"), jaccard))
     if not postings.isEmpty():
         links = links.union(_links_from_trees(texts, postings, width, jaccard, shard_shingles))
     return rows.join(connected_components(links), "id", "left").select(
@@ -91,7 +96,7 @@ def _describe(width: int, jaccard: Jaccard, texts: pa.Array) -> pa.Array:
 
 
 def _shared_cells(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """(id, weight, cell, leader) for cells in which different sets meet; the leader is a cell's smallest id."""
+    """(id, weight, cell, leader) for the cells in which distinct sets meet; the leader is a cell's smallest id."""
     # A sample shows the most crowded cells. Those are plainly shared, and are not gathered for counting.
     crowds = (
         sets.where(F.pmod(F.xxhash64("digest"), F.lit(_CROWD_SAMPLING)) == 0)
@@ -104,9 +109,7 @@ def _shared_cells(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
     )
     in_cell = Window.partitionBy("cell", F.when(F.col("crowd").isNotNull(), F.col("id")))
     shared = (
-        sets.groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("cells").alias("cells"))
-        .select("id", F.explode("cells").alias("cell"))
+        sets.select("id", F.explode("cells").alias("cell"))
         .join(F.broadcast(crowds), "cell", "left")
         .select(
             "id",
@@ -136,7 +139,7 @@ def _links_from_trees(texts: DataFrame, postings: DataFrame, width: int, jaccard
         return tiles.groupBy(*keys).applyInArrow(lambda tile: _search(tile, width, jaccard), "id bigint, root bigint")
 
     homes = broadcast_if_small(_deal_into_shards(postings, limit))
-    sets = stage(texts.join(homes, "id"))
+    sets = stage(texts.join(homes, "id").distinct())
     at_home = sets.select(
         F.explode(F.array_distinct(F.array("shard", "scouted"))).alias("shard"),
         F.col("id").alias("component"),
