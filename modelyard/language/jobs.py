@@ -11,7 +11,7 @@ from modelyard.language import classifier, phrases, sentiment
 from modelyard.language.wordpiece import Vocabulary, encode_whole
 from modelyard.operators.scoring import LinearModel, Model
 from modelyard.plans.staging import output_folder, stage
-from modelyard.sources.exports import write_delimited, write_json
+from modelyard.sources.exports import write_delimited, write_json, write_parquet
 from modelyard.sources.files import read_lines
 from modelyard.sources.tables import read_table
 from modelyard.sources.versioned import VersionedTable
@@ -67,8 +67,8 @@ def sentiment_features(spark: SparkSession, data: str, output: str | None = None
     examples = phrases.with_guids(_examples(spark, data))
     write_json(sentiment.unknown_labels(examples), f"{folder}/unknown_labels")
     features = sentiment.model_inputs(examples, _vocabulary(spark, data))
-    features.write.parquet(f"{folder}/features", partitionBy="phase")
-    return spark.read.schema(features.schema).parquet(f"{folder}/features").drop("phase")
+    stored = write_parquet(features, f"{folder}/features", folders=["phase"])
+    return spark.read.schema(features.schema).parquet(stored).drop("phase")
 
 
 def wordpiece_encode(spark: SparkSession, data: str) -> DataFrame:

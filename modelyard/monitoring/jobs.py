@@ -11,10 +11,11 @@ from modelyard.monitoring import api, benchmarks, hardware, owners, utilisation
 from modelyard.monitoring.grid import EVERY_MINUTE, Grid, instant_values, is_counter, rates, series_for
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
 from modelyard.monitoring.series import SOURCE, with_label_text
-from modelyard.monitoring.store import PointTable, SeriesTable
+from modelyard.monitoring.store import SeriesTable, refresh_points
 from modelyard.plans.staging import output_folder, stage
 from modelyard.sources.exports import write_json
 from modelyard.sources.tables import read_table
+from modelyard.sources.versioned import VersionedTable
 
 
 def _samples(spark: SparkSession, data: str) -> DataFrame:
@@ -81,9 +82,8 @@ def api_dashboard_refresh(
     spark: SparkSession, data: str, output: str | None = None, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE
 ) -> DataFrame:
     """Compute all ten API panels in one pass and replace the grid's time range in the table ``points/JOB``."""
-    table = PointTable(spark, f"{output_folder(spark, output, 'api_dashboard')}/points/{job}")
-    table.refresh(api.DASHBOARD.draw(_samples(spark, data), job, grid), grid)
-    return table.points()
+    table = VersionedTable(spark, f"{output_folder(spark, output, 'api_dashboard')}/points/{job}")
+    return table.read(refresh_points(table, api.DASHBOARD.draw(_samples(spark, data), job, grid), grid))
 
 
 def cluster_gpu_usage(

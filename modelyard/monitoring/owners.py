@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from modelyard.monitoring.grid import EVERY_MINUTE, Grid, instant_values, rates
 from modelyard.monitoring.hardware import CPU_SECONDS, GPU_METRICS, hardware_series, pool
-from modelyard.monitoring.labels import label, selected
-from modelyard.monitoring.series import SOURCE, bundle_samples, metric_is
+from modelyard.monitoring.labels import label, relabel, selected
+from modelyard.monitoring.series import SOURCE, metric_is
 from modelyard.operators.ordering import with_positions
 from modelyard.plans.staging import stage
 
@@ -133,7 +133,9 @@ def require_no_conflicts(conflicts: DataFrame) -> None:
 
 def selector_values(samples: DataFrame, variables: Collection[str] = SELECTORS) -> DataFrame:
     """The distinct values of some labels, each with its number of series and its rank in the sorted list."""
-    series = bundle_samples(samples).select(*SOURCE, F.sort_array(F.map_entries("labels")).alias("labels")).distinct()
+    scraped = samples.select(*SOURCE, F.map_entries("labels").alias("labels")).distinct()
+    relabelled = relabel(scraped.withColumn("labels", F.map_from_entries("labels")))
+    series = relabelled.withColumn("labels", F.sort_array(F.map_entries("labels"))).distinct()
     pairs = series.select(F.inline("labels")).where(F.col("key").isin(*variables))
     counts = pairs.groupBy(F.col("key").alias("variable"), "value").agg(F.count("*").alias("series"))
     return with_positions(counts, ["variable"], ["value"])

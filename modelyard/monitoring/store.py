@@ -1,73 +1,50 @@
-"""Stored series and chart points, partitioned by time so that a load rewrites only what it touches."""
+"""Stored series and chart points."""
 
 from __future__ import annotations
 
-import sys
-from datetime import timedelta
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.arithmetic import floor_divide
 from modelyard.functions.arrays import once
-from modelyard.monitoring.grid import EPOCH, LOOKBACK_SECONDS, Grid
+from modelyard.monitoring.grid import Grid
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
-from modelyard.monitoring.series import HOUR, merge_series, to_samples, to_series
+from modelyard.monitoring.series import merge_series, to_samples, to_series
+from modelyard.sources.batched import BatchTable
 from modelyard.sources.versioned import VersionedTable
 
 
-def _periods(grid: Grid, length: timedelta, lookback_seconds: int = 0) -> range:
-    """The numbers of the periods since 1970 that the grid and its lookback reach into."""
-    first = -sys.maxsize if grid.start is None else (grid.start - timedelta(seconds=lookback_seconds) - EPOCH) // length
-    return range(first, sys.maxsize if grid.end is None else (grid.end - EPOCH) // length + 1)
-
-
 class SeriesTable:
-    """A table of series rows, partitioned by hour.
+    """A table of series rows, sorted by hour so that reading some hours skips the others.
 
-    A load only appends, so its cost doesn't depend on what is stored. Until an hour is compacted,
-    a series may have several rows in it, and reads merge these.
+    A load only adds files, so its cost doesn't depend on what is stored. A series may thus have several
+    rows for an hour, and reads merge these.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: tuple[RelabelRule, ...] = DEFAULT_RULES):
-        self.table = VersionedTable(spark, path, partition=F.col("hour"))
+        self.table = BatchTable(spark, path)
         self._rules = rules
 
-    def load(self, samples: DataFrame, batch_id: int | None = None, compact_after: int = 2) -> None:
-        """Add raw samples, and compact the hours that now hold ``compact_after`` loads. Repeats change nothing."""
-        self.table.append(to_series(samples, self._rules), batch_id)
-        self.table.compact(compact_after, merge_series)
+    def load(self, samples: DataFrame, batch_id: int | None = None) -> None:
+        """Add raw samples, as a stream's batch or as the next one. Repeated samples change nothing."""
+        batch_id = max(self.table.batch_ids(), default=-1) + 1 if batch_id is None else batch_id
+        self.table.write(to_series(samples, self._rules).sortWithinPartitions("hour"), batch_id)
 
     def samples(self) -> DataFrame:
         """One row per stored sample: job, instance, metric, label_text, ts and value."""
-        loads = self.table.writes_per_partition()
-        compact = {hour for hour, count in loads.items() if count == 1}
-        merged = merge_series(self.table.read(partitions=loads.keys() - compact))
-        return to_samples(self.table.read(partitions=compact).unionByName(merged)).drop("labels")
+        series = self.table.read()
+        return to_samples(merge_series(series) if len(self.table.batch_ids()) > 1 else series).drop("labels")
 
-    def series_for(self, grid: Grid, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
-        """The series rows that the steps of ``grid`` need. Only their hours are read and their points shuffled."""
-        stored = self.table.read(partitions=_periods(grid, timedelta(hours=1), lookback_seconds))
+    def series_for(self, grid: Grid, hours: Collection[int], lookback_seconds: int) -> DataFrame:
+        """The series rows for the steps of ``grid`` in some ``hours``, looking back by at most one hour."""
+        stored = self.table.read().where(F.col("hour").isin(sorted({*hours, *(hour - 1 for hour in hours)})))
         needed = F.filter("points", lambda point: grid.covers(F.timestamp_micros(point.micros), lookback_seconds))
         parts = stored.withColumn("points", once(needed)).where(F.size("points") > 0)
-        return merge_series(parts, lookback_seconds)
-
-
-class PointTable:
-    """A table of chart points with a ``step`` column, partitioned by periods of some hours."""
-
-    def __init__(self, spark: SparkSession, path: str, period_hours: int = 24):
-        self.table = VersionedTable(spark, path, partition=floor_divide(F.unix_micros("step"), period_hours * HOUR))
-        self._period = timedelta(hours=period_hours)
+        return merge_series(parts, lookback_seconds).where(F.col("hour").isin(sorted(hours)))
 
-    def refresh(self, points: DataFrame, grid: Grid, batch_id: int | None = None) -> None:
-        """Replace the stored points within the grid's time range, and only those, by ``points``."""
-        periods = _periods(grid, self._period)
-        in_range = grid.covers(F.col("step"))
-        points = points.where(in_range)
-        if self.table.exists():
-            points = points.unionByName(self.table.read(partitions=periods).where(~in_range))
-        self.table.replace_partitions(points, periods, batch_id)
 
-    def points(self) -> DataFrame:
-        return self.table.read()
+def refresh_points(table: VersionedTable, points: DataFrame, grid: Grid) -> int:
+    """Add a version in which ``points`` replace the stored ones within the grid's time range, and only those."""
+    in_range = grid.covers(F.col("step"))
+    return table.overwrite(points.where(in_range).unionByName(table.read_or_empty(points.schema).where(~in_range)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from modelyard.plans.staging import stage
 
 MAX_BROADCAST_BYTES = 64 << 20
+# A Bloom filter has at most this many 64-bit words, one row each, which always fit in a broadcast.
+_FILTER_WORDS = 1 << 21
 
 
 def widen(scan: DataFrame, like: DataFrame | None = None) -> DataFrame:
@@ -35,8 +38,29 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     to a shuffle. Beyond the limit the join is an ordinary shuffled one.
     """
     staged = stage(rows)
-    size = staged.agg(F.sum(_bytes_of(F.struct("*"), staged.schema))).first()[0] or 0
-    return F.broadcast(staged) if size <= max_bytes else staged
+    return F.broadcast(staged) if _size_of(staged) <= max_bytes else staged
+
+
+def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Join heavy ``rows`` to the ``few`` that name some of them, without shuffling the others.
+
+    If ``few`` is too large to broadcast, a Bloom filter of its keys is broadcast instead and thins out
+    ``rows`` in their scan. It lets about one in a hundred others through at ten million keys, and more beyond.
+    """
+    staged = stage(few)
+    if _size_of(staged) <= max_bytes:
+        return rows.join(F.broadcast(staged), list(keys))
+    word = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_WORDS))
+    places = [F.shiftright(F.xxhash64(*keys), shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    mask = reduce(lambda some, other: some.bitwiseOR(other), bits)
+    bloom = staged.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), may_match, "left_semi").join(staged, list(keys))
+
+
+def _size_of(rows: DataFrame) -> int:
+    return rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
@@ -49,11 +73,6 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return slot + F.coalesce(F.octet_length(value), F.lit(0)) if isinstance(kind, (StringType, BinaryType)) else slot
 
 
-def keep_wide(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Make a join of ``rows`` on ``keys`` run in all shuffle partitions, however small, for heavy work after it."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys).hint("merge")
-
-
 def fetch_at_most(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """Fetch a result that must be small, failing instead of truncating if it has over ``limit`` rows."""
     table = rows.limit(limit + 1).toArrow()

@@ -1,24 +1,55 @@
-"""Plain files for people and for other tools. An export refuses to replace an existing path."""
+"""Plain files for people and for other tools.
+
+Every export to a path becomes its next numbered subfolder, which appears whole or not at all. So a job
+can be run again on the same output, also after a failure, and nothing is ever replaced.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from modelyard.sources.storage import Folder
 
-from pyspark.sql import DataFrame
 
+def latest_export(spark: SparkSession, path: str) -> str:
+    """The folder that holds the newest complete export to ``path``."""
+    folder = Folder(spark, path)
+    if not (numbers := _numbers(folder)):
+        raise LookupError(f"nothing was exported to {path}")
+    return f"{folder.path}/{_name(max(numbers))}"
 
-def write_delimited(rows: DataFrame, path: str, *, separator: str = ",", folders: Sequence[str] = ()) -> None:
+
+def write_delimited(rows: DataFrame, path: str, *, separator: str = ",", folders: Sequence[str] = ()) -> str:
     """Write CSV or TSV with a header, doubled quotes and untrimmed values; one subfolder per ``folders`` value."""
-    rows.write.partitionBy(*folders).csv(
-        path,
-        sep=separator,
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    writer = rows.write.partitionBy(*folders).options(
+        sep=separator, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    return _export(rows.sparkSession, path, writer.csv)
 
 
-def write_json(rows: DataFrame, path: str) -> None:
+def write_json(rows: DataFrame, path: str) -> str:
     """Write one JSON object per line, keeping null fields."""
-    rows.write.json(path, ignoreNullFields=False)
+    return _export(rows.sparkSession, path, rows.write.option("ignoreNullFields", False).json)
+
+
+def write_parquet(rows: DataFrame, path: str, *, folders: Sequence[str] = ()) -> str:
+    """Write Parquet, with one subfolder per ``folders`` value."""
+    return _export(rows.sparkSession, path, rows.write.partitionBy(*folders).parquet)
+
+
+def _export(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    folder = Folder(spark, path)
+    name = _name(max(_numbers(folder), default=-1) + 1)
+    folder.publish(name, write)
+    return f"{folder.path}/{name}"
+
+
+def _numbers(folder: Folder) -> list[int]:
+    return [int(name[1:]) for name in folder.names() if re.fullmatch(r"v[0-9]{6,}", name)]
+
+
+def _name(number: int) -> str:
+    return f"v{number:06d}"

@@ -39,4 +39,6 @@ TABLES = {
         request_id bigint, task string, model_name string, version_name string, received_at timestamp, body string""",
     "store_days": f"{DAY_SCHEMA}, file_name string",
     "stores": STORE_SCHEMA,
+    # One file of an object store that holds logged photo tables with their data files; keys are unique.
+    "table_objects": "object_key string, content binary, modified_at timestamp",
 }

@@ -1,8 +1,9 @@
-"""Small metadata files on whatever file system Spark is configured for."""
+"""Folders and small files on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -25,11 +26,11 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The sorted entries of a subfolder; none if it is absent."""
-        if not self.exists(name):
+    def names(self) -> list[str]:
+        """The folder's sorted entries; none if it is absent."""
+        if not self.exists(""):
             return []
-        entries = self._files.listStatus(self._at(name))
+        entries = self._files.listStatus(self._at(""))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def read_text(self, name: str) -> str:
@@ -39,13 +40,19 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all, and never replaces an existing one."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._at(name)):
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a hidden path, then name it: it appears whole or not at all, and replaces nothing."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        write(f"{self.path}/{draft}")
+        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
+
+    def publish_text(self, name: str, text: str) -> None:
+        def write(path: str) -> None:
+            stream = self._files.create(self._path_class(path), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+
+        self.publish(name, write)

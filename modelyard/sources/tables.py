@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from modelyard.plans.sizing import widen
 from modelyard.sources.schemas import TABLES
 
+BATCH_BYTES = 16 << 30
+
 
 def read_table(spark: SparkSession, data: str, name: str, *, wide: bool = False) -> DataFrame:
     """Scan a table. ``wide`` asks for all cores even if it is small, for heavy per-row work."""
@@ -19,10 +21,16 @@ def read_table(spark: SparkSession, data: str, name: str, *, wide: bool = False)
     return widen(scan) if wide else scan
 
 
-def stream_table(spark: SparkSession, data: str, name: str, *, wide: bool = False) -> DataFrame:
-    """Read a table as a stream: what it holds now, then the files that are added to it."""
+def stream_table(
+    spark: SparkSession, data: str, name: str, batch_bytes: int = BATCH_BYTES, *, wide: bool = False
+) -> DataFrame:
+    """Read a table as a stream: what it holds now, then the files that are added to it.
+
+    A micro-batch takes the oldest unread files up to ``batch_bytes``, and at least one.
+    """
+    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a single file only when it is named by a pattern, hence the braces.
-    stream = spark.readStream.schema(TABLES[name]).parquet(f"{data}/{{{name}.parquet}}")
+    stream = reader.parquet(f"{data}/{{{name}.parquet}}")
     return widen(stream, like=read_table(spark, data, name)) if wide else stream
 
 
@@ -31,3 +39,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Dat
     struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct).coalesce(1)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame. The limit tells the optimizer so, which then removes joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)

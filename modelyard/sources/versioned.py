@@ -1,163 +1,88 @@
-"""Parquet tables with numbered versions.
+"""Parquet tables that can be overwritten, appended to and read as of a version.
 
-Spark writes each change as ordinary Parquet into a new folder. A small manifest then lists the
-folders that make up the new version. So old versions stay readable, a write that stops halfway is
-never seen, and nothing is ever deleted. A table has one writer at a time.
+Spark writes each change as ordinary Parquet into a new folder, and a small manifest then lists the
+folders of the new version. So old versions stay readable, and a write that stops halfway is never
+seen. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Callable, Container, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from modelyard.operators.joins import join_lookup
-from modelyard.plans.sizing import fetch_at_most
 from modelyard.sources.storage import Folder
-
-MAX_PARTITIONS = 1_000_000
-_PARTITION = "partition_no"
+from modelyard.sources.tables import no_rows
 
 
 class VersionedTable:
-    """A table at ``path`` whose every write adds a version, counted from 0.
-
-    ``partition`` is an integer expression, such as the hour of a timestamp. It lets reads skip,
-    and writes replace, parts of the table. Streaming writers pass their ``batch_id``: a batch that
-    the table already holds is skipped, which makes a replay after a failure harmless.
-    """
+    """A table at ``path`` whose every write adds a version, counted from 0."""
 
-    def __init__(self, spark: SparkSession, path: str, *, partition: Column | None = None, compression: str = "snappy"):
+    def __init__(self, spark: SparkSession, path: str, *, compression: str = "snappy"):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self._partition = partition
+        self.path = path.rstrip("/")
+        self._manifests = Folder(spark, f"{self.path}/_versions")
         self._compression = compression
 
     def latest_version(self) -> int | None:
         """The newest version, or None before the first write."""
-        # Versions have no gaps, so a binary search finds the last without listing a long history.
-        present, absent = -1, 0
-        while self._folder.exists(_manifest_name(absent)):
-            present, absent = absent, 2 * absent + 1
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            present, absent = (middle, absent) if self._folder.exists(_manifest_name(middle)) else (present, middle)
-        return present if present >= 0 else None
+        names = self._manifests.names()
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=None)
 
     def exists(self) -> bool:
-        return self._folder.exists(_manifest_name(0))
+        return self._manifests.exists(_manifest_name(0))
 
-    def holds_batch(self, batch_id: int) -> bool:
-        """Whether the stream batch ``batch_id`` has been written already."""
-        return self.exists() and batch_id <= self._manifest(None)["last_batch"]
-
-    def read(self, version: int | None = None, *, partitions: Container[int] | None = None) -> DataFrame:
-        """The rows as of ``version`` (the latest by default), optionally of some partitions only."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as of ``version``, the latest by default."""
         manifest = self._manifest(version)
-        schema = StructType.fromJson(manifest["schema"])
-        folders = [
-            f"{self._folder.path}/{folder}"
-            for folder, partition in manifest["folders"].items()
-            if partitions is None or partition in partitions
-        ]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else _no_rows(self.spark, schema)
+        folders = [f"{self.path}/{folder}" for folder in manifest["folders"]]
+        return self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The latest rows, or no rows of the given schema before the first write."""
-        return self.read() if self.exists() else _no_rows(self.spark, schema)
+        return self.read() if self.exists() else no_rows(self.spark, schema)
 
     def read_or_create(self, compute: Callable[[], DataFrame]) -> DataFrame:
         """Use the table as a cache: compute and store its rows unless a complete write has done so before."""
         return self.read() if self.exists() else self.read(self.overwrite(compute()))
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that ``rows`` fall into."""
-        if self._partition is None:
-            return {0}
-        numbers = fetch_at_most(rows.select(self._partition).distinct(), MAX_PARTITIONS, "the list of partitions")
-        return set(numbers.column(0).to_pylist())
-
-    def overwrite(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def overwrite(self, rows: DataFrame) -> int:
         """Add a version that holds ``rows`` only, and return its number."""
-        return self._commit(rows, lambda partition: False, batch_id)
+        return self._commit(rows, rows.schema, [])
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> int:
+    def append(self, rows: DataFrame) -> int:
         """Add a version that holds the current rows and ``rows``, without rewriting the former."""
-        return self._commit(rows, lambda partition: True, batch_id)
+        if not self.exists():
+            return self.overwrite(rows)
+        current = self._manifest(None)
+        schema = StructType.fromJson(current["schema"])
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
+            raise ValueError(f"{self.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
+        return self._commit(rows, schema, current["folders"])
 
     def append_absent(self, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append the rows whose keys the table lacks, so that running it again adds nothing."""
         return self.append(rows.join(self.read(), list(keys), "left_anti") if self.exists() else rows)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Container[int], batch_id: int | None = None) -> int:
-        """Add a version in which ``rows`` take the place of the given partitions."""
-        return self._commit(rows, lambda partition: partition not in partitions, batch_id)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None) -> int:
-        """Replace all stored rows whose keys occur in ``rows``. The keys must determine the partition."""
-        if not self.exists():
-            return self.append(rows, batch_id)
-        touched = self.partitions_of(rows)
-        others = join_lookup(self.read(partitions=touched), rows.select(*keys).distinct(), keys, "left_anti")
-        return self.replace_partitions(rows.unionByName(others), touched, batch_id)
-
-    def writes_per_partition(self) -> Counter[int]:
-        """How many separate writes each partition of the latest version is made of."""
-        return Counter(self._manifest(None)["folders"].values())
-
-    def compact(self, least_writes: int = 2, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite, through ``merge``, each partition that is made of at least ``least_writes`` writes."""
-        scattered = {partition for partition, writes in self.writes_per_partition().items() if writes >= least_writes}
-        if scattered:
-            self.replace_partitions(merge(self.read(partitions=scattered)), scattered)
-
     def _manifest(self, version: int | None) -> dict:
         version = self.latest_version() if version is None else version
         if version is None:
-            raise LookupError(f"{self._folder.path} holds no table")
-        if not self._folder.exists(_manifest_name(version)):
-            raise LookupError(f"{self._folder.path} has no version {version}")
-        return json.loads(self._folder.read_text(_manifest_name(version)))
-
-    def _commit(self, rows: DataFrame, keeps: Callable[[int], bool], batch_id: int | None) -> int:
-        latest = self.latest_version()
-        previous = {"folders": {}, "last_batch": -1} if latest is None else self._manifest(latest)
-        if batch_id is not None and batch_id <= previous["last_batch"]:
-            return latest
-        kept = {folder: partition for folder, partition in previous["folders"].items() if keeps(partition)}
-        schema = StructType.fromJson(previous["schema"]) if kept else rows.schema
-        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in schema}:
-            raise ValueError(f"{self._folder.path} holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        manifest = {
-            "schema": schema.jsonValue(),
-            "folders": kept | self._write(rows),
-            "last_batch": previous["last_batch"] if batch_id is None else batch_id,
-        }
+            raise LookupError(f"{self.path} holds no table")
+        if not self._manifests.exists(_manifest_name(version)):
+            raise LookupError(f"{self.path} has no version {version}")
+        return json.loads(self._manifests.read_text(_manifest_name(version)))
+
+    def _commit(self, rows: DataFrame, schema: StructType, kept: Sequence[str]) -> int:
+        latest, folder = self.latest_version(), f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}", compression=self._compression)
         version = 0 if latest is None else latest + 1
-        self._folder.publish_text(_manifest_name(version), json.dumps(manifest))
+        manifest = {"schema": schema.jsonValue(), "folders": [*kept, folder]}
+        self._manifests.publish_text(_manifest_name(version), json.dumps(manifest))
         return version
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        """Write ``rows`` to a new place and return the folders made, each with its partition."""
-        name = f"data/{uuid.uuid4().hex}"
-        path = f"{self._folder.path}/{name}"
-        if self._partition is None:
-            rows.write.parquet(path, compression=self._compression)
-            return {name: 0}
-        numbered = rows.withColumn(_PARTITION, self._partition)
-        numbered.write.parquet(path, partitionBy=_PARTITION, compression=self._compression)
-        parts = [entry for entry in self._folder.names_in(name) if entry.startswith(f"{_PARTITION}=")]
-        return {f"{name}/{part}": int(part.partition("=")[2]) for part in parts}
-
 
 def _manifest_name(version: int) -> str:
-    return f"_versions/{version:020d}.json"
-
-
-def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame. The limit tells the optimizer so, which then removes joins and unions with it."""
-    return spark.createDataFrame([], schema).limit(0)
+    return f"{version:020d}.json"

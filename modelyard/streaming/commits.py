@@ -8,45 +8,41 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_sum, with_running
 from modelyard.plans.staging import stage
-from modelyard.sources.versioned import VersionedTable
-from modelyard.streaming.microbatch import MicroBatchJob
+from modelyard.streaming.microbatch import OrderedJob
 from modelyard.versioning.commits import COMMIT, changed_files, digests, label_from_path, with_contents
 
 
-class CommitRuns(MicroBatchJob):
+class CommitRuns(OrderedJob):
     """Delivers each commit's changed files to the table ``run_files`` and enters its run in ``ledger``.
 
-    Commits must arrive whole and, per repo, in order, or the job fails. The table ``heads`` remembers
-    each repo's latest listing as digests, in ``buckets`` partitions of which a batch rewrites those it touches.
+    A commit that arrives after a later one of its repo has run fails the job. The table ``heads``
+    remembers each repo's latest listing as digests; a batch adds those of the repos that it touches.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        super().__init__(spark, folder)
-        self.run_files = VersionedTable(spark, f"{folder}/run_files")
-        self.ledger = VersionedTable(spark, f"{folder}/ledger")
-        self.heads = VersionedTable(spark, f"{folder}/heads", partition=F.pmod(F.xxhash64("repo"), F.lit(buckets)))
+    order, lane = "commit_no", "repo"
+
+    def __init__(self, spark: SparkSession, folder: str, backlog: DataFrame | None = None):
+        super().__init__(spark, folder, backlog)
+        self.run_files, self.ledger, self.heads = map(self.table, ("run_files", "ledger", "heads"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.heads.holds_batch(batch_id):
+        if self.heads.holds(batch_id):
             return
         arrived = stage(digests(batch))
-        heads = self._heads_of(arrived)
+        heads = self._heads_of(arrived) if batch_id else arrived.limit(0).withColumn("runs", F.lit(0))
         known = heads.select(*COMMIT, "runs").distinct()
         compared = changed_files(arrived.unionByName(heads.drop("runs")))
         changes = stage(join_lookup(compared, known, COMMIT, "left_anti"))
         runs = stage(_count_runs(arrived.select(*COMMIT).distinct(), changes, known.drop("commit_no")))
 
-        self.run_files.append(with_contents(changes, batch).sortWithinPartitions(*COMMIT), batch_id)
-        self.ledger.append(runs.drop("runs"), batch_id)
+        self.run_files.write(with_contents(changes, batch).sortWithinPartitions(*COMMIT), batch_id)
+        self.ledger.write(runs.drop("runs"), batch_id)
         newest = runs.groupBy("repo").agg(F.max("commit_no").alias("commit_no"), F.max("runs").alias("runs"))
-        self.heads.upsert(join_lookup(arrived, newest, COMMIT), ["repo"], batch_id)
+        self.heads.write(join_lookup(arrived, newest, COMMIT), batch_id)
 
     def _heads_of(self, arrived: DataFrame) -> DataFrame:
-        if not self.heads.exists():
-            return arrived.limit(0).withColumn("runs", F.lit(0))
-        stored = self.heads.read(partitions=self.heads.partitions_of(arrived))
         first_arrivals = arrived.groupBy("repo").agg(F.min("commit_no").alias("first_no"))
-        heads = join_lookup(stored, first_arrivals, ["repo"])
+        heads = stage(join_lookup(self.heads.current(["repo"]), first_arrivals, ["repo"]))
         stale = heads.where(F.col("first_no") <= F.col("commit_no")).first()
         if stale is not None:
             raise ValueError(f"commit {stale.first_no} of {stale.repo} arrived after its commit {stale.commit_no}")

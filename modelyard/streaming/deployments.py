@@ -11,10 +11,11 @@ from modelyard.lifecycle.registry import RUN_ORDER
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_min, with_running, with_sequence
 from modelyard.plans.staging import stage
-from modelyard.sources.versioned import VersionedTable
-from modelyard.streaming.microbatch import MicroBatchJob, start_query
+from modelyard.sources.tables import BATCH_BYTES, no_rows
+from modelyard.streaming.microbatch import MicroBatchJob, OrderedJob, start_query
 
 DETECTOR_NAME_LENGTH = 5
+BEST_SCHEMA = "model_name string, best_metric double"
 MODEL_INFO_SCHEMA = (
     "model_name string, ended_at timestamp, experiment_id bigint, version_name string, repo string, uuid string"
 )
@@ -24,35 +25,34 @@ DEPLOYMENT_SCHEMA = (
 )
 
 
-class DeployGate(MicroBatchJob):
-    """Deploys a run only if its metric is its model's smallest yet. Experiments must arrive in the order they ended.
+class DeployGate(OrderedJob):
+    """Deploys a run only if its metric is its model's smallest yet, taking runs in the order they ended.
 
-    Decisions are appended to the table ``decisions``; ``best`` holds each model's smallest metric.
+    Decisions are appended to the table ``decisions``; ``best`` gets a model's smallest metric whenever that
+    falls. A decision is final, so a run that turns up after later ones were decided has to beat those too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.decisions = VersionedTable(spark, f"{folder}/decisions")
-        self.best = VersionedTable(spark, f"{folder}/best")
+    order = "ended_at"
+
+    def __init__(self, spark: SparkSession, folder: str, backlog: DataFrame | None = None):
+        super().__init__(spark, folder, backlog)
+        self.decisions, self.best = self.table("decisions"), self.table("best")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return finished_runs(stream).select("model_name", *RUN_ORDER, "metric")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         runs = with_sequence(stage(batch), ["model_name"], RUN_ORDER)
-        stored = self.best.read_or_empty("model_name string, best_metric double")
+        stored = self.best.current(["model_name"]) if batch_id else no_rows(self.spark, BEST_SCHEMA)
         compared = with_running(runs, ["model_name"], best_in_batch=running_min(F.col("metric"), inclusive=False))
         last_best = F.least("best_in_batch", "best_metric")
         decision = F.when(last_best <= F.col("metric"), "failure").otherwise("deploy")
         decisions = join_lookup(compared, stored, ["model_name"], "left").select(
             "experiment_id", "model_name", "metric", last_best.alias("last_best"), decision.alias("decision")
         )
-        self.decisions.append(decisions, batch_id)
-
-        lowest = runs.groupBy("model_name").agg(F.min("metric").alias("metric")).join(stored, "model_name", "left")
-        self.best.upsert(
-            lowest.select("model_name", F.least("metric", "best_metric").alias("best_metric")), ["model_name"], batch_id
-        )
+        self.decisions.write(decisions, batch_id)
+        deployed = self.decisions.read_batch(batch_id).where(F.col("decision") == "deploy")
+        self.best.write(deployed.groupBy("model_name").agg(F.min("metric").alias("best_metric")), batch_id)
 
 
 def publish_model_info(experiments: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -63,9 +63,10 @@ def publish_model_info(experiments: DataFrame, folder: str, every: str | None =
     return start_query(writer, f"{folder}/model_info_progress", every)
 
 
-def model_info_stream(spark: SparkSession, folder: str) -> DataFrame:
+def model_info_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The records that ``publish_model_info`` has committed, as a stream."""
-    return spark.readStream.schema(MODEL_INFO_SCHEMA).parquet(f"{folder}/model_info")
+    reader = spark.readStream.schema(MODEL_INFO_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(f"{folder}/model_info")
 
 
 class Deployments(MicroBatchJob):
@@ -75,7 +76,7 @@ class Deployments(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = VersionedTable(spark, f"{folder}/deployments")
+        self.deployments = self.table("deployments")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         newest = F.max(F.struct(*RUN_ORDER, "version_name", "repo", "uuid")).alias("newest")
@@ -84,7 +85,10 @@ class Deployments(MicroBatchJob):
         return models.select("model_name", "newest.*", detector_name, "rollouts").drop("ended_at")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(stage(batch), ["model_name"], batch_id)
+        # Staging runs the batch, and so saves its state, even if a replay finds it written already.
+        self.deployments.write(stage(batch), batch_id)
 
     def current(self) -> DataFrame:
-        return self.table.read_or_empty(DEPLOYMENT_SCHEMA)
+        if not self.deployments.holds(0):
+            return no_rows(self.spark, DEPLOYMENT_SCHEMA)
+        return self.deployments.current(["model_name"])

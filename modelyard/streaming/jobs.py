@@ -1,12 +1,15 @@
 """The continuous jobs, each run until it has caught up with its input table.
 
-Called again with the same ``output``, a job goes on with the files added to the table since. To
-keep one running, call ``start(stream, every=...)`` on its class instead.
+Called again with the same ``output``, a job goes on with the files added to the table since. A
+micro-batch takes at most ``batch_bytes`` of files, and the results don't depend on that. To keep
+one running, call ``start(stream, every=...)`` on its class instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +19,7 @@ from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
 from modelyard.operators.scoring import Model
 from modelyard.plans.staging import output_folder
 from modelyard.serving import drift
-from modelyard.sources.tables import read_table, stream_table
+from modelyard.sources.tables import BATCH_BYTES, read_table, stream_table
 from modelyard.sources.versioned import VersionedTable
 from modelyard.streaming.commits import CommitRuns
 from modelyard.streaming.deployments import DeployGate, Deployments, model_info_stream, publish_model_info
@@ -24,52 +27,68 @@ from modelyard.streaming.metrics import RequestRates, SampleIngest
 from modelyard.streaming.requests import BatchMonitor, SentimentCounts
 
 
-def commit_runs_stream(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def commit_runs_stream(
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Start a run for each arriving commit that changed data, and return the ledger of all commits."""
-    runs = CommitRuns(spark, output_folder(spark, output, "commit_runs"))
-    runs.catch_up(stream_table(spark, data, "repo_files"))
+    runs = CommitRuns(spark, output_folder(spark, output, "commit_runs"), read_table(spark, data, "repo_files"))
+    runs.catch_up(stream_table(spark, data, "repo_files", batch_bytes))
     return runs.ledger.read()
 
 
 def metric_ingest_stream(
-    spark: SparkSession, data: str, output: str | None = None, rules: tuple[RelabelRule, ...] = DEFAULT_RULES
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    rules: tuple[RelabelRule, ...] = DEFAULT_RULES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Store scraped samples as they arrive, setting aside those over two minutes late, and return all stored ones."""
     ingest = SampleIngest(spark, output_folder(spark, output, "sample_ingest"), rules)
-    ingest.catch_up(stream_table(spark, data, "metric_samples"))
+    ingest.catch_up(stream_table(spark, data, "metric_samples", batch_bytes))
     return ingest.series.samples()
 
 
-def api_rate_stream(spark: SparkSession, data: str, output: str | None = None, job: str = API_JOB) -> DataFrame:
+def api_rate_stream(
+    spark: SparkSession, data: str, output: str | None = None, job: str = API_JOB, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each endpoint's one-minute and five-minute request and error rates up to date, and return them."""
     rates = RequestRates(spark, output_folder(spark, output, "request_rates"), job)
-    rates.catch_up(stream_table(spark, data, "metric_samples"))
-    return rates.rates.points()
+    rates.catch_up(stream_table(spark, data, "metric_samples", batch_bytes))
+    return rates.current()
 
 
-def deploy_gate_stream(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def deploy_gate_stream(
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Decide for each finishing run whether it beats its model's best metric, and return all decisions."""
-    gate = DeployGate(spark, output_folder(spark, output, "deploy_gate"))
-    gate.catch_up(stream_table(spark, data, "experiments", wide=True))
+    gate = DeployGate(spark, output_folder(spark, output, "deploy_gate"), read_table(spark, data, "experiments"))
+    gate.catch_up(stream_table(spark, data, "experiments", batch_bytes, wide=True))
     return gate.decisions.read()
 
 
-def deploy_cascade_stream(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def deploy_cascade_stream(
+    spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Let finished runs publish model-info records, let these update the deployments, and return the deployments."""
     folder = output_folder(spark, output, "deploy_cascade")
-    publish_model_info(stream_table(spark, data, "experiments", wide=True), folder).awaitTermination()
+    publish_model_info(stream_table(spark, data, "experiments", batch_bytes, wide=True), folder).awaitTermination()
     deployments = Deployments(spark, folder)
-    deployments.catch_up(model_info_stream(spark, folder))
+    deployments.catch_up(model_info_stream(spark, folder, batch_bytes))
     return deployments.current()
 
 
 def sentiment_counts_stream(
-    spark: SparkSession, data: str, output: str | None = None, model: Model | None = None
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    model: Model | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Score arriving texts and return how many of each model's replies were positive, negative and neutral."""
     scorer = SentenceScorer.from_table(read_table(spark, data, "model_weights"), model)
     counts = SentimentCounts(spark, output_folder(spark, output, "sentiment_counts"), scorer)
-    counts.catch_up(stream_table(spark, data, "serving_requests", wide=True))
+    counts.catch_up(stream_table(spark, data, "serving_requests", batch_bytes, wide=True))
     return counts.shares()
 
 
@@ -77,21 +96,41 @@ def _reference_instances(spark: SparkSession, data: str, end: datetime) -> DataF
     return drift.reference_instances(read_table(spark, data, "serving_requests", wide=True), end)
 
 
+def _monitor(
+    spark: SparkSession,
+    data: str,
+    folder: str,
+    judge: Callable[[DataFrame], DataFrame],
+    start: datetime,
+    batch_bytes: int,
+) -> DataFrame:
+    monitor = BatchMonitor(spark, folder, judge, start, backlog=read_table(spark, data, "serving_requests"))
+    monitor.catch_up(stream_table(spark, data, "serving_requests", batch_bytes, wide=True))
+    return monitor.results.read()
+
+
 def request_drift_stream(
-    spark: SparkSession, data: str, output: str | None = None, reference_end: datetime = drift.REFERENCE_END
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    reference_end: datetime = drift.REFERENCE_END,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Give a drift verdict for every four requests to a model, against the stored table ``reference``."""
     folder = output_folder(spark, output, "request_drift")
     reference = VersionedTable(spark, f"{folder}/reference").read_or_create(
         lambda: drift.value_counts(_reference_instances(spark, data, reference_end))
     )
-    monitor = BatchMonitor(spark, folder, lambda batches: drift.drift_verdicts(batches, reference), reference_end)
-    monitor.catch_up(stream_table(spark, data, "serving_requests", wide=True))
-    return monitor.results.read()
+    judge = partial(drift.drift_verdicts, reference=reference)
+    return _monitor(spark, data, folder, judge, reference_end, batch_bytes)
 
 
 def request_outlier_stream(
-    spark: SparkSession, data: str, output: str | None = None, reference_end: datetime = drift.REFERENCE_END
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    reference_end: datetime = drift.REFERENCE_END,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Flag the arriving instances that lie far from the mean and covariance in the stored table ``detector``."""
     folder = output_folder(spark, output, "request_outliers")
@@ -99,6 +138,5 @@ def request_outlier_stream(
         lambda: drift.moments(_reference_instances(spark, data, reference_end))
     )
     detector = drift.OutlierDetector.from_moments(moments)
-    monitor = BatchMonitor(spark, folder, lambda batches: drift.outlier_scores(batches, detector), reference_end)
-    monitor.catch_up(stream_table(spark, data, "serving_requests", wide=True))
-    return monitor.results.read()
+    judge = partial(drift.outlier_scores, detector=detector)
+    return _monitor(spark, data, folder, judge, reference_end, batch_bytes)

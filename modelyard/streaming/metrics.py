@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 from modelyard.monitoring.api import API_JOB, HANDLED, is_error, request_totals
 from modelyard.monitoring.grid import EPOCH, Grid
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
-from modelyard.monitoring.series import metric_is
-from modelyard.monitoring.store import PointTable, SeriesTable
-from modelyard.sources.versioned import VersionedTable
+from modelyard.monitoring.series import HOUR, SECOND, metric_is
+from modelyard.monitoring.store import SeriesTable
+from modelyard.plans.sizing import fetch_at_most
 from modelyard.streaming.microbatch import MicroBatchJob
 
 ALLOWED_DELAY = timedelta(minutes=2)
 RANGES = (60, 300)
-# An hour of stored series is rewritten once this many micro-batches have added to it.
-COMPACT_AFTER = 32
+MAX_HOURS_PER_BATCH = 100_000
 
 
 def is_late(allowed: timedelta = ALLOWED_DELAY) -> Column:
@@ -35,11 +34,11 @@ class SampleIngest(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, rules: tuple[RelabelRule, ...] = DEFAULT_RULES):
         super().__init__(spark, folder)
         self.series = SeriesTable(spark, f"{folder}/series", rules)
-        self.late = VersionedTable(spark, f"{folder}/late")
+        self.late = self.table("late")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.late.append(batch.where(is_late()), batch_id)
-        self.series.load(batch.where(~is_late()), batch_id, COMPACT_AFTER)
+        self.late.write(batch.where(is_late()), batch_id)
+        self.series.load(batch.where(~is_late()), batch_id)
 
 
 class RequestRates(MicroBatchJob):
@@ -52,18 +51,21 @@ class RequestRates(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, job: str = API_JOB):
         super().__init__(spark, folder)
         self.counters = SeriesTable(spark, f"{folder}/counters")
-        self.rates = PointTable(spark, f"{folder}/rates", period_hours=1)
+        self.rates = self.table("rates")
         self._job = job
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where((F.col("job") == self._job) & metric_is(HANDLED) & ~is_late())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counters.load(batch, batch_id, COMPACT_AFTER)
-        bounds = batch.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-        first, last = (EPOCH + timedelta(microseconds=bound or 0) for bound in bounds)
-        affected = Grid(start=first, end=last + timedelta(seconds=max(RANGES)))
-        series = self.counters.series_for(affected, max(RANGES))
+        self.counters.load(batch, batch_id)
+        ends = F.min(F.get("points", 0).micros).alias("first"), F.max(F.element_at("points", -1).micros).alias("last")
+        loaded = self.counters.table.read_batch(batch_id).groupBy("hour").agg(*ends)
+        spans = fetch_at_most(loaded, MAX_HOURS_PER_BATCH, "the list of a batch's hours")
+        firsts, lasts = spans["first"].to_pylist(), [last + max(RANGES) * SECOND for last in spans["last"].to_pylist()]
+        start, end = (EPOCH + timedelta(microseconds=time) for time in (min(firsts, default=0), max(lasts, default=0)))
+        affected = Grid(start=start, end=end)
+        series = self.counters.series_for(affected, {time // HOUR for time in firsts + lasts}, max(RANGES))
         points = (
             request_totals(series, [(HANDLED, seconds) for seconds in RANGES], affected)
             .groupBy("range_seconds", "step", "grpc_method")
@@ -72,4 +74,7 @@ class RequestRates(MicroBatchJob):
                 F.sum(F.when(is_error(), F.col("rate")).otherwise(0.0)).alias("errors_per_second"),
             )
         )
-        self.rates.refresh(points, affected, batch_id)
+        self.rates.write(points.where(affected.covers(F.col("step"))), batch_id)
+
+    def current(self) -> DataFrame:
+        return self.rates.current(["step"])

@@ -5,8 +5,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from modelyard.plans.sizing import broadcast_if_small
+from modelyard.plans.staging import stage
+from modelyard.sources.batched import BatchTable
+
 
 def start_query(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     """Start a query that keeps its progress in a folder.
@@ -32,8 +37,11 @@ class MicroBatchJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def table(self, name: str) -> BatchTable:
+        return BatchTable(self.spark, f"{self.folder}/{name}")
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming transformations ahead of ``process``."""
+        """The transformations ahead of ``process``."""
         return stream
 
     @abstractmethod
@@ -41,9 +49,46 @@ class MicroBatchJob(ABC):
         """Bring the tables up to date with one micro-batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        return start_query(writer, f"{self.folder}/progress", every)
+        return start_query(self._writer(stream), f"{self.folder}/progress", every)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived since the last call, then stop."""
         self.start(stream).awaitTermination()
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+
+
+class OrderedJob(MicroBatchJob):
+    """A job that must see its rows by rising ``order``, equal ones together, separately for each ``lane``.
+
+    A file source goes by modification time, which says little about the rows of a large backlog. Given
+    ``backlog``, a batch scan of the streamed files, a row therefore waits in the table ``waiting`` until
+    no unread file holds one that isn't later. Files that do come in order leave next to nothing there.
+    """
+
+    order: str
+    lane: str | None = None
+
+    def __init__(self, spark: SparkSession, folder: str, backlog: DataFrame | None = None):
+        super().__init__(spark, folder)
+        self._backlog = backlog
+
+    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        if self._backlog is None:
+            return super()._writer(stream)
+        place = {"file": F.col("_metadata.file_path"), "lane": F.lit("") if self.lane is None else F.col(self.lane)}
+        starts = stage(self._backlog.withColumns(place).groupBy(*place).agg(F.min(self.order).alias("start")))
+        files_read, waiting = self.table("files_read"), self.table("waiting")
+
+        def release(batch: DataFrame, batch_id: int) -> None:
+            files_read.write(batch.select("file").distinct(), batch_id)
+            unread = starts.join(files_read.read(), "file", "left_anti")
+            horizons = broadcast_if_small(unread.groupBy("lane").agg(F.min("start").alias("horizon")))
+            rows = batch.unionByName(waiting.read_batch(batch_id - 1)) if waiting.holds(batch_id - 1) else batch
+            rows = rows.join(horizons, "lane", "left")
+            must_wait = F.coalesce(F.col(self.order) >= F.col("horizon"), F.lit(False))
+            waiting.write(rows.where(must_wait).drop("horizon"), batch_id)
+            self.process(self.prepare(rows.where(~must_wait).select(*stream.columns)), batch_id)
+
+        return stream.withColumns(place).writeStream.foreachBatch(release)

@@ -13,8 +13,7 @@ from modelyard.operators.joins import join_lookup
 from modelyard.plans.staging import stage
 from modelyard.serving import drift
 from modelyard.serving.replies import reply_sentiments
-from modelyard.sources.versioned import VersionedTable
-from modelyard.streaming.microbatch import MicroBatchJob
+from modelyard.streaming.microbatch import MicroBatchJob, OrderedJob
 
 
 class SentimentCounts(MicroBatchJob):
@@ -28,7 +27,7 @@ class SentimentCounts(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, scorer: SentenceScorer):
         super().__init__(spark, folder)
-        self.counts = VersionedTable(spark, f"{folder}/counts")
+        self.counts = self.table("counts")
         self._scorer = scorer
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -36,23 +35,26 @@ class SentimentCounts(MicroBatchJob):
         return replies.groupBy("model_name", "sentiment").agg(F.count("*").alias("replies"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counts.upsert(stage(batch), ["model_name", "sentiment"], batch_id)
+        # Staging runs the batch, and so saves its state, even if a replay finds it written already.
+        self.counts.write(stage(batch), batch_id)
 
     def shares(self) -> DataFrame:
         """The counts, each with its share of the model's replies."""
-        return self.counts.read().withColumn(
+        return self.counts.current(["model_name", "sentiment"]).withColumn(
             "share", F.col("replies") / F.sum("replies").over(Window.partitionBy("model_name"))
         )
 
 
-class BatchMonitor(MicroBatchJob):
+class BatchMonitor(OrderedJob):
     """Cuts each model's requests into batches, and appends what ``judge`` says of the full ones to ``results``.
 
-    Requests must arrive in order. The table ``recent`` holds each model's last few. These are the
-    batch that is still filling up, and the mark up to which an arriving request is a repeat. Such
-    requests are kept in ``skipped``, where one that merely came out of order can be found too.
+    The table ``recent`` holds each model's last few, which include the batch that is still filling up.
+    A request is a repeat only if its id is in the table ``counted``. A new one that turns up after later
+    ones were counted takes the next place, so it is judged all the same.
     """
 
+    order = "received_at"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -60,33 +62,36 @@ class BatchMonitor(MicroBatchJob):
         judge: Callable[[DataFrame], DataFrame],
         start: datetime = drift.REFERENCE_END,
         batch_size: int = drift.REQUESTS_PER_BATCH,
+        backlog: DataFrame | None = None,
     ):
-        super().__init__(spark, folder)
-        self.results = VersionedTable(spark, f"{folder}/results")
-        self.recent = VersionedTable(spark, f"{folder}/recent")
-        self.skipped = VersionedTable(spark, f"{folder}/skipped")
+        super().__init__(spark, folder, backlog)
+        self.results, self.counted, self.recent = map(self.table, ("results", "counted", "recent"))
         self._judge, self._start, self._size = judge, start, batch_size
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return drift.watched_requests(stream, self._start)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.recent.exists():
-            numbered = stage(self._continue(stage(batch), batch_id))
-        else:
-            numbered = drift.number_requests(batch).withColumn("seen", F.lit(0))
+        if self.recent.holds(batch_id):
+            return
+        if not self.counted.holds(batch_id):
+            self.counted.write(self._unseen(stage(batch)) if batch_id else batch, batch_id)
+        new = self.counted.read_batch(batch_id)
+        numbered = stage(self._continue(new)) if batch_id else drift.number_requests(new).withColumn("seen", F.lit(0))
         unjudged = numbered.where(F.col("position") >= F.col("seen") - F.col("seen") % self._size)
-        self.results.append(self._judge(drift.complete_batches(unjudged, self._size)), batch_id)
+        self.results.write(self._judge(drift.complete_batches(unjudged, self._size)), batch_id)
         last = numbered.where(F.col("position") >= F.col("requests") - self._size)
-        self.recent.upsert(last.select(*batch.columns, "position"), ["model_name"], batch_id)
+        self.recent.write(last.select(*batch.columns, "position"), batch_id)
+
+    def _unseen(self, batch: DataFrame) -> DataFrame:
+        # A repeat has the time of its original, so files of earlier requests are skipped unread.
+        earliest = F.timestamp_micros(F.lit(batch.agg(F.min(F.unix_micros("received_at"))).first()[0] or 0))
+        return batch.join(self.counted.read().where(F.col("received_at") >= earliest), "request_id", "left_anti")
 
-    def _continue(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _continue(self, new: DataFrame) -> DataFrame:
         """Number the new requests on from the ``seen`` ones of their model, and put its recent ones before them."""
-        recent, arrival = self.recent.read(), F.struct(*drift.ARRIVAL_ORDER)
-        marks = recent.groupBy("model_name").agg(F.max(arrival).alias("mark"), (F.max("position") + 1).alias("seen"))
-        marked = join_lookup(batch, marks, ["model_name"], "left")
-        self.skipped.append(marked.where(arrival <= F.col("mark")).select(*batch.columns), batch_id)
-        unseen = marked.where(F.col("mark").isNull() | (arrival > F.col("mark")))
-        fresh = drift.number_requests(unseen.drop("mark").fillna({"seen": 0}))
+        recent = stage(self.recent.current(["model_name"]))
+        seen = recent.groupBy("model_name").agg((F.max("position") + 1).alias("seen"))
+        fresh = drift.number_requests(join_lookup(new, seen, ["model_name"], "left").fillna({"seen": 0}))
         fresh = fresh.withColumns({name: F.col(name) + F.col("seen") for name in ("position", "requests")})
         return fresh.unionByName(recent.join(fresh.select("model_name", "seen", "requests").distinct(), "model_name"))

@@ -9,7 +9,7 @@ from modelyard.functions.arithmetic import is_finite
 from modelyard.operators.scoring import LinearModel
 from modelyard.operators.training import fit_regression
 from modelyard.plans.staging import output_folder, stage
-from modelyard.sources.exports import write_delimited
+from modelyard.sources.exports import write_delimited, write_parquet
 from modelyard.sources.tables import read_table
 from modelyard.sources.versioned import VersionedTable
 from modelyard.tabular import stores
@@ -29,16 +29,22 @@ def store_feature_matrix(
     ``csv_files`` names the training, validation and store CSV files to read instead of the tables.
     """
     matrix = _matrix(spark, data, csv_files)
-    matrix.write.parquet(f"{output_folder(spark, output, 'store_matrix')}/matrices", partitionBy="file_name")
+    write_parquet(matrix, f"{output_folder(spark, output, 'store_matrix')}/matrices", folders=["file_name"])
     return matrix
 
 
-def store_positional_join_audit(spark: SparkSession, data: str) -> DataFrame:
+def store_positional_join_audit(spark: SparkSession, data: str, store_csv: str | None = None) -> DataFrame:
     """Show which stores get another store's features from a loader that takes the store id for a row number.
 
     Such a join is right only while the ids run from 0 without gaps; this tells how many days it would spoil.
+    The row numbers are those of the file ``store_csv``. The table ``stores`` has no row order, so without
+    a file it is audited as a listing by id.
     """
-    return stores.positional_matches(read_table(spark, data, "store_days"), read_table(spark, data, "stores"))
+    if store_csv is None:
+        listing = read_table(spark, data, "stores").select("store_id", F.col("store_id").alias("line_no"))
+    else:
+        listing = stores.read_listing(spark, store_csv)
+    return stores.positional_matches(read_table(spark, data, "store_days"), listing)
 
 
 def store_days_random_split(

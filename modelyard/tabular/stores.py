@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arithmetic import floor_divide
 from modelyard.operators.ordering import with_positions
 from modelyard.operators.sampling import uniform
-from modelyard.sources.files import read_checked_csv
+from modelyard.sources.files import read_checked_csv, read_lines
 from modelyard.sources.schemas import DAY_FEATURES, DAY_SCHEMA, STORE_FEATURES, STORE_SCHEMA
 
 FEATURES = ("store_id", "day_index", *DAY_FEATURES, *STORE_FEATURES)
@@ -39,16 +39,22 @@ def feature_matrix(days: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def keyed_by_position(stores: DataFrame) -> DataFrame:
-    """The stores with their row number, when listed by id, as ``store_id``; the real id is ``store_in_that_row``."""
-    renamed = stores.withColumnRenamed("store_id", "store_in_that_row")
-    return with_positions(renamed, [], ["store_in_that_row"], position="store_id")
+def read_listing(spark: SparkSession, path: str) -> DataFrame:
+    """The (store_id, line_no) of each row of a store CSV file."""
+    rows = read_lines(spark, path).where((F.col("line_no") > 0) & (F.col("line") != ""))
+    return rows.select(F.from_csv("line", STORE_SCHEMA).store_id.alias("store_id"), "line_no")
 
 
-def positional_matches(days: DataFrame, stores: DataFrame) -> DataFrame:
-    """Per store with days, the store that a join by position would give it."""
-    rows = keyed_by_position(stores.select("store_id"))
-    listed = stores.select("store_id", F.lit(True).alias("listed"))
+def keyed_by_position(stores: DataFrame, order: str = "store_id") -> DataFrame:
+    """The stores with their row number, when listed by ``order``, as ``store_id``; the id is ``store_in_that_row``."""
+    numbered = with_positions(stores, [], [order])
+    return numbered.withColumnRenamed("store_id", "store_in_that_row").withColumnRenamed("position", "store_id")
+
+
+def positional_matches(days: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per store with days, the store that a join by position in ``listing`` (store_id, line_no) would give it."""
+    rows = keyed_by_position(listing, "line_no")
+    listed = listing.select("store_id", F.lit(True).alias("listed")).distinct()
     matched = (
         days.groupBy("store_id")
         .agg(F.count("*").alias("days"))

@@ -98,8 +98,14 @@ def is_number(value: object) -> bool:
     return type(value) in (int, float)
 
 
-def json_lines(folder: str) -> list[dict]:
-    return [json.loads(line) for file in sorted(Path(folder).glob("part-*")) for line in file.read_bytes().splitlines()]
+def newest(export: str) -> str:
+    """The folder of the last export to a path."""
+    return str(max(Path(export).glob("v*")))
+
+
+def json_lines(export: str) -> list[dict]:
+    files = sorted(Path(newest(export)).glob("part-*"))
+    return [json.loads(line) for file in files for line in file.read_bytes().splitlines()]
 
 
 def write_files(root: Path, contents: dict[str, bytes]) -> str:

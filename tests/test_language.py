@@ -16,7 +16,7 @@ from modelyard.language import jobs
 from modelyard.language.phrases import SENTIMENTS
 from modelyard.language.wordpiece import Vocabulary
 from modelyard.sources.versioned import VersionedTable
-from tests.support import assert_same, grouped, json_lines, softmax, tuples, write_files
+from tests.support import assert_same, grouped, json_lines, newest, softmax, tuples, write_files
 from tests.texts import PlainSentiment, sentences, trim
 
 # Made-up lines and texts, many of them deliberately malformed.
@@ -124,7 +124,8 @@ def test_bank_files_are_parsed_and_split_exactly(spark, data, files, output):
         assert (sizes["test"], sizes["validation"]) == (test, math.ceil((len(members) - test) / 10))
     assert len(json_lines(f"{output}/rejected")) == len(lines) - len(kept)
     assert_same(
-        read_delimited(f"{output}/sets", ["index", "text", "label"]), [(str(n), *fields) for _, n, *fields in kept]
+        read_delimited(newest(f"{output}/sets"), ["index", "text", "label"]),
+        [(str(n), *fields) for _, n, *fields in kept],
     )
 
 
@@ -137,8 +138,8 @@ def test_a_latin_1_bank_file_is_read_directly(spark, tmp_path):
 def test_examples_equal_a_strict_csv_reader_and_survive_a_round_trip(spark, data, examples, output):
     assert_same(jobs.labelled_examples(spark, data.path, output), examples)
     cleaned = [(str(int(row[3].partition("-")[2]) - 1), *row[4:]) for row in examples]
-    assert_same(read_delimited(f"{output}/cleaned", ["index", "text", "label", "agree"]), cleaned)
-    again = jobs.labelled_examples(spark, "unused", files=f"{output}/cleaned")
+    assert_same(read_delimited(newest(f"{output}/cleaned"), ["index", "text", "label", "agree"]), cleaned)
+    again = jobs.labelled_examples(spark, "unused", files=newest(f"{output}/cleaned"))
     assert_same(again.select("text", "label", "agree"), [row[4:] for row in examples])
 
 

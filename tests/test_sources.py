@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.plans.sizing import broadcast_if_small, fetch_at_most
+from modelyard.plans.sizing import broadcast_if_small, fetch_at_most, join_few
 from modelyard.plans.staging import shared_folder
-from modelyard.sources.exports import write_json
+from modelyard.sources.batched import BatchTable
+from modelyard.sources.exports import latest_export, write_json
 from modelyard.sources.files import read_lines, read_objects
 from modelyard.sources.versioned import VersionedTable
 from tests.support import assert_same, tuples, write_files
@@ -41,28 +43,18 @@ def test_a_write_that_fails_halfway_stays_invisible(spark, output):
 
 
 def test_a_replayed_batch_is_written_once(spark, output):
-    table = VersionedTable(spark, output)
+    table = BatchTable(spark, output)
     for batch_id in (0, 0, 1, 1):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
+        table.write(spark.range(batch_id, batch_id + 1), batch_id)
     assert ids(table.read()) == [0, 1]
 
 
-def test_compacting_keeps_the_rows_and_still_knows_the_last_batch(spark, output):
-    table = VersionedTable(spark, output, partition=F.col("id") % 2)
-    table.append(spark.range(2), batch_id=0)
-    table.append(spark.range(2, 3), batch_id=1)
-    table.compact()
-    table.append(spark.range(2, 3), batch_id=1)
-    assert (table.writes_per_partition(), ids(table.read())) == ({0: 1, 1: 1}, [0, 1, 2])
-
-
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
-    table = VersionedTable(spark, output, partition=F.col("id") % 3 - 1)
-    table.append(spark.range(6).withColumn("value", F.lit("old")))
-    untouched = table.read(partitions={-1, 1}).inputFiles()
-    table.upsert(spark.range(4, 8, 3).withColumn("value", F.lit("new")), ["id"])
-    assert_same(table.read(), [(n, "new" if n in (4, 7) else "old") for n in (0, 1, 2, 3, 4, 5, 7)])
-    assert set(untouched) < set(table.read().inputFiles())
+def test_a_batch_writes_only_the_keys_that_it_changes(spark, output):
+    table = BatchTable(spark, output)
+    for batch_id, rows in enumerate([spark.range(6), spark.range(4, 8, 3), spark.range(0)]):
+        table.write(rows.withColumn("value", F.lit(batch_id)), batch_id)
+    assert_same(table.current(["id"]), [(n, int(n in (4, 7))) for n in (0, 1, 2, 3, 4, 5, 7)])
+    assert ids(table.read_batch(1)) == [4, 7]
 
 
 def test_rows_of_another_schema_are_refused(spark, output):
@@ -72,10 +64,15 @@ def test_rows_of_another_schema_are_refused(spark, output):
         table.append(spark.range(1).select(F.col("id").cast("string")))
 
 
-def test_an_export_never_replaces_a_path(spark, tmp_path):
+def test_an_export_can_be_repeated_after_a_failure_and_replaces_nothing(spark, tmp_path):
     root = write_files(tmp_path, {"keep.txt": b"x"})
-    with pytest.raises(Exception, match="already exists"):
-        write_json(spark.range(1), root)
+    first = write_json(spark.range(1), root)
+    with pytest.raises(Exception, match="is not true"):
+        write_json(spark.range(0, 100, numPartitions=4).where(F.assert_true(F.col("id") < 99).isNull()), root)
+    assert latest_export(spark, root) == first
+    assert write_json(spark.range(2), root) == latest_export(spark, root)
+    assert [ids(spark.read.json(folder)) for folder in (first, latest_export(spark, root))] == [[0], [0, 1]]
+    assert (tmp_path / "keep.txt").read_bytes() == b"x"
 
 
 def test_objects_include_empty_files_and_odd_names(spark, tmp_path):
@@ -114,3 +111,14 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_unwanted_rows_are_filtered_out_before_a_shuffled_join(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(10_000).withColumn("payload", F.col("id").cast("string"))
+    joined = join_few(rows, session.range(0, 20_000, 100), ["id"], max_bytes=0)
+    joined.explain()
+    shuffle_above_filter = r"(?s)SortMergeJoin.*Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi.*Range"
+    assert re.search(shuffle_above_filter, capsys.readouterr().out)
+    assert ids(joined) == list(range(0, 10_000, 100))

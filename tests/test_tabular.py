@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from modelyard.sources.versioned import VersionedTable
 from modelyard.tabular import jobs, sql, stores
-from tests.support import assert_same, tuples, write_files
+from tests.support import assert_same, newest, tuples, write_files
 
 ODD_DAYS = [
     {"store_id": -7, "day_index": 0, "sales": math.nan, "file_name": "train.csv"},
@@ -73,7 +73,7 @@ def test_the_random_split_writes_every_row_once(spark, data, output):
     rows = tuples(jobs.store_days_random_split(spark, data.path, output))
     assert abs(sum(row[3] == "val" for row in rows) - len(rows) / 10) <= 1.5 * math.sqrt(len(rows))
     written = spark.read.csv(
-        f"{output}/days", header=True, schema=f"{stores.DAY_SCHEMA}, subset string", enforceSchema=False
+        newest(f"{output}/days"), header=True, schema=f"{stores.DAY_SCHEMA}, subset string", enforceSchema=False
     )
     assert_same(written.drop("subset"), data.table("store_days").drop_columns("file_name"))
     assert_same(written.select("store_id", "day_index", "sales", "subset"), rows)
@@ -97,3 +97,10 @@ def test_generated_data_has_every_store_and_day(spark):
     assert all(
         0 <= min(features) <= max(features) <= 999 and 0 <= target < 10_000 for *_, features, target in tuples(matrix)
     )
+
+
+def test_the_positional_audit_takes_its_row_numbers_from_a_file(spark, new_dataset, tmp_path):
+    days = new_dataset().add("store_days", [{"store_id": n, "day_index": 0, "file_name": "a"} for n in range(4)])
+    listing = write_files(tmp_path, {"stores.csv": b"store_id,store_x1\n2,5\n1,5\n0,5\n"})
+    audit = jobs.store_positional_join_audit(spark, days.path, listing)
+    assert_same(audit, [(0, 1, 2, False), (1, 1, 1, True), (2, 1, 0, False), (3, 1, None, True)])
