@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.json_values import parse_object
+from modelyard.functions.arrays import let
+from modelyard.functions.json_values import is_object, read_as
 from modelyard.functions.strings import key_matches, utf8_text
 from modelyard.operators.ordering import first_by
 
@@ -14,6 +15,7 @@ VERSION_WITH_IMPOSSIBLE = "v2.0"
 
 _WORD = r"[^ \t\r\n]+"
 _FILE_NAME = r"(train|dev)-(v1\.1|v2\.0)\.json"
+_TEXTS = ("title", "question", "context", "answers")
 _ARTICLES = """array<struct<
     title: string,
     paragraphs: array<struct<
@@ -31,13 +33,18 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _documents(objects: DataFrame) -> DataFrame:
+def parse_files(objects: DataFrame) -> DataFrame:
+    """The question files as (object_key, articles), where the articles are null if it isn't a valid JSON object."""
+
+    def articles(text: Column) -> Column:
+        return F.when(is_object(text), F.coalesce(read_as(text, f"struct<data: {_ARTICLES}>").data, F.array()))
+
     files = objects.where(key_matches("qa/", f"[^/]+/{_FILE_NAME}"))
-    return files.select("object_key", parse_object(utf8_text(F.col("content"))).alias("document"))
+    return files.select("object_key", let(utf8_text(F.col("content")), articles).alias("articles"))
 
 
-def unreadable_files(objects: DataFrame) -> DataFrame:
-    unreadable = _documents(objects).where(F.col("document").isNull())
+def unreadable_files(files: DataFrame) -> DataFrame:
+    unreadable = files.where(F.col("articles").isNull())
     return unreadable.select("object_key", F.lit("not a valid JSON object").alias("reason"))
 
 
@@ -50,18 +57,28 @@ def _unnest(rows: DataFrame, items: str, number: str) -> DataFrame:
     return rows.select(*rows.drop(items).columns, F.inline(numbered))
 
 
-def read_questions(objects: DataFrame) -> DataFrame:
-    """One row per question id, from its first occurrence by object key and then file order."""
+def read_questions(files: DataFrame, subset: str | None = None) -> DataFrame:
+    """One row per question id, from its first occurrence by object key and then file order.
+
+    With ``subset``, only the questions whose first occurrence is in it. The other subset then brings
+    nothing but ids and places to the shuffle.
+    """
+    occurrences = _occurrences(files)
+    is_wanted = F.lit(True) if subset is None else F.col("subset") == subset
+    slim = occurrences.withColumns({name: F.when(is_wanted, F.col(name)) for name in _TEXTS})
+    counts = {f"{name}_words": F.size(words_of(F.col(name))) for name in ("question", "context")}
+    return first_by(slim, ["question_id"], ["place"]).where(is_wanted).drop("place").withColumns(counts)
+
+
+def _occurrences(files: DataFrame) -> DataFrame:
     levels = {"articles": "article_no", "paragraphs": "paragraph_no", "qas": "question_no"}
-    entries = _documents(objects).select(
-        "object_key", F.try_variant_get("document", "$.data", _ARTICLES).alias("articles")
-    )
+    entries = files
     for items, number in levels.items():
         entries = _unnest(entries, items, number)
 
     is_impossible = F.coalesce("is_impossible", F.lit(False))
     answers = F.filter("answers", lambda answer: answer.text.isNotNull() & ~is_impossible)
-    occurrences = entries.dropna(subset=["id", "question", "context"]).select(
+    return entries.dropna(subset=["id", "question", "context"]).select(
         F.col("id").alias("question_id"),
         "object_key",
         F.regexp_extract("object_key", rf"{_FILE_NAME}\z", 1).alias("subset"),
@@ -74,5 +91,3 @@ def read_questions(objects: DataFrame) -> DataFrame:
         F.get(answers, 0).answer_start.alias("answer_start"),
         F.struct("object_key", *levels.values()).alias("place"),
     )
-    counts = {f"{name}_words": F.size(words_of(F.col(name))) for name in ("question", "context")}
-    return first_by(occurrences, ["question_id"], ["place"]).drop("place").withColumns(counts)

@@ -1,29 +1,28 @@
 """Models that score windows, and the training of one.
 
-A *reader* is any picklable callable that takes a batch of windows, as a list of question tokens and
-a list of lower-cased context words each, and the number of positions. It returns an array of shape
-(windows, 2, positions): the start logits and the end logits.
+A *reader* is any picklable callable that takes a batch of windows, as two Arrow arrays with a list of
+question tokens and a list of lower-cased context words each, and the number of positions. It returns an
+array of shape (windows, 2, positions): the start logits and the end logits.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.answering.windows import DEFAULT_LAYOUT, Layout, context_offset
-from modelyard.functions.arrow_udfs import batch_udf, from_matrix, value_udf
+from modelyard.functions.arrow_udfs import batch_udf, from_matrix
 from modelyard.operators.scoring import LinearModel, broadcast_model
 from modelyard.operators.training import fit_classifier
 from modelyard.plans.staging import stage
 
-Words = Sequence[str]
-Reader = Callable[[Sequence[Words], Sequence[Words], int], np.ndarray]
+Reader = Callable[[pa.ListArray, pa.ListArray, int], np.ndarray]
 
 WINDOWS_PER_CALL = 256
 # A word is described by the words up to REACH before and after it. For each of them there is one
@@ -33,11 +32,15 @@ REACH = 3
 SLOTS = 8
 FEATURES = (2 * REACH + 1) * SLOTS
 
-_NO_PUNCTUATION = str.maketrans("", "", string.punctuation)
 
+def _split(texts: pa.Array) -> pa.ListArray:
+    lists = pc.split_pattern(texts, " ")
+    return pc.if_else(pc.equal(texts, ""), pa.scalar([], lists.type), lists)
 
-def _split(text: str) -> list[str]:
-    return text.split(" ") if text else []
+
+def _in_calls(questions: pa.Array, contexts: pa.Array) -> list[tuple[pa.Array, pa.Array]]:
+    calls = (slice(start, start + WINDOWS_PER_CALL) for start in range(0, len(questions), WINDOWS_PER_CALL))
+    return [(_split(questions[call]), _split(contexts[call])) for call in calls]
 
 
 def _window_texts() -> tuple[Column, Column]:
@@ -49,45 +52,55 @@ def with_logits(windows: DataFrame, reader: Reader, layout: Layout = DEFAULT_LAY
     """Add the reader's ``start_logits`` and ``end_logits`` to each window."""
     shipped, positions = broadcast_model(reader), layout.length
 
-    def read_some(questions: pa.Array, contexts: pa.Array) -> np.ndarray:
-        asked, words = ([_split(text) for text in texts.to_pylist()] for texts in (questions, contexts))
-        return shipped.value(asked, words, positions)
-
     def read(questions: pa.Array, contexts: pa.Array) -> pa.Array:
-        calls = [slice(start, start + WINDOWS_PER_CALL) for start in range(0, len(questions), WINDOWS_PER_CALL)]
-        starts, ends = np.concatenate([read_some(questions[call], contexts[call]) for call in calls]).swapaxes(0, 1)
+        calls = _in_calls(questions, contexts)
+        starts, ends = np.concatenate([shipped.value(*call, positions) for call in calls]).swapaxes(0, 1)
         return pa.StructArray.from_arrays([from_matrix(starts), from_matrix(ends)], ["start_logits", "end_logits"])
 
     logits = batch_udf(read, "struct<start_logits: array<double>, end_logits: array<double>>")(*_window_texts())
     return windows.withColumn("logits", logits).select(*windows.columns, "logits.*")
 
 
-def _neighbour_matches(question: Words, words: Words) -> np.ndarray:
-    """For each word and each of its neighbours, the bits of the question slots that this neighbour matches."""
-    slots: dict[str, int] = {}
-    for distance, token in enumerate(reversed(question)):
-        bare = token.translate(_NO_PUNCTUATION)
-        slots[bare] = slots.get(bare, 0) | 1 << min(distance, SLOTS - 1)
-    matches = [slots.get(bare, 0) for bare in " ".join(words).translate(_NO_PUNCTUATION).split(" ")]
-    padded = np.array([0] * REACH + matches + [0] * REACH, np.uint8)
-    return padded[np.arange(len(words))[:, None] + np.arange(2 * REACH + 1)]
+def _places(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each element of all lists, the number of its list and its place in it."""
+    lengths = lists.value_lengths().to_numpy()
+    owners = np.repeat(np.arange(len(lists)), lengths)
+    return owners, np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners]
+
+
+def _neighbour_matches(questions: pa.ListArray, contexts: pa.ListArray) -> np.ndarray:
+    """For each word of all windows and each of its neighbours, the bits of the question slots that it matches."""
+    (asked_in, place), (found_in, _) = _places(questions), _places(contexts)
+    words = pa.concat_arrays([questions.flatten(), contexts.flatten()]).dictionary_encode()
+    bare = pc.replace_substring_regex(words.dictionary, "[[:punct:]]", "").dictionary_encode().indices
+    keys = np.concatenate([asked_in, found_in]) << 32 | bare.take(words.indices).to_numpy()
+    asked, numbers = np.unique(keys[: len(asked_in)], return_inverse=True)
+
+    distance = questions.value_lengths().to_numpy()[asked_in] - 1 - place
+    slots = np.zeros(len(asked) + 1, np.int64)
+    np.bitwise_or.at(slots, numbers, 1 << np.minimum(distance, SLOTS - 1))
+    # Zeros between the windows keep a word's neighbours within its own.
+    spots = np.arange(len(found_in)) + REACH * (found_in + 1)
+    padded = np.zeros(len(found_in) + REACH * (len(contexts) + 1), np.uint8)
+    padded[spots] = slots[pc.index_in(keys[len(asked_in) :], pa.array(asked)).fill_null(-1).to_numpy()]
+    return padded[spots[:, None] + np.arange(-REACH, REACH + 1)]
 
 
 def _lay_out(
-    questions: Sequence[Words], word_logits: Sequence[np.ndarray], positions: int, first: float, others: float
+    questions: pa.ListArray, contexts: pa.ListArray, of_words: np.ndarray, positions: int, first: float, others: float
 ) -> np.ndarray:
     logits = np.full((len(questions), 2, positions), others)
     logits[:, :, 0] = first
-    for window, question, scores in zip(logits, questions, word_logits):
-        window[:, len(question) + 2 :][:, : len(scores)] = scores.T
+    window, place = _places(contexts)
+    logits[window, :, questions.value_lengths().to_numpy()[window] + 2 + place] = of_words
     return logits
 
 
-def neighbour_reader(questions: Sequence[Words], contexts: Sequence[Words], positions: int) -> np.ndarray:
+def neighbour_reader(questions: pa.ListArray, contexts: pa.ListArray, positions: int) -> np.ndarray:
     """An untrained reader: an answer starts after words from the question, and ends before more of them."""
-    hits = (_neighbour_matches(question, words) > 0 for question, words in zip(questions, contexts))
-    counts = [np.stack([near[:, :REACH].sum(axis=1), near[:, -REACH:].sum(axis=1)], axis=1) for near in hits]
-    return _lay_out(questions, counts, positions, first=2.25, others=-1.0)
+    near = _neighbour_matches(questions, contexts) > 0
+    counts = np.stack([near[:, :REACH].sum(axis=1), near[:, -REACH:].sum(axis=1)], axis=1)
+    return _lay_out(questions, contexts, counts, positions, first=2.25, others=-1.0)
 
 
 @dataclass(frozen=True)
@@ -100,19 +113,19 @@ class TrainedReader:
     model: LinearModel
     abstain_below: float = -3.0
 
-    def __call__(self, questions: Sequence[Words], contexts: Sequence[Words], positions: int) -> np.ndarray:
-        flags = (
-            np.unpackbits(_neighbour_matches(*window), axis=1, bitorder="little") for window in zip(questions, contexts)
-        )
-        return _lay_out(
-            questions, [self.model(features) for features in flags], positions, first=self.abstain_below, others=-1e4
-        )
+    def __call__(self, questions: pa.ListArray, contexts: pa.ListArray, positions: int) -> np.ndarray:
+        flags = np.unpackbits(_neighbour_matches(questions, contexts), axis=1, bitorder="little")
+        return _lay_out(questions, contexts, self.model(flags), positions, first=self.abstain_below, others=-1e4)
+
+
+def _patterns(questions: pa.Array, contexts: pa.Array) -> pa.Array:
+    """Per window, each word's feature flags packed into one integer."""
 
+    def packed(asked: pa.ListArray, words: pa.ListArray) -> pa.Array:
+        patterns = _neighbour_matches(asked, words) @ (1 << SLOTS * np.arange(2 * REACH + 1))
+        return pa.ListArray.from_arrays(words.offsets, patterns)
 
-def _patterns(question: str, context: str) -> np.ndarray:
-    """Each word's feature flags, packed into one integer."""
-    matches = _neighbour_matches(_split(question), _split(context)).astype(np.int64)
-    return (matches << SLOTS * np.arange(2 * REACH + 1)).sum(axis=1)
+    return pa.concat_arrays([packed(*call) for call in _in_calls(questions, contexts)])
 
 
 def train_reader(training_windows: DataFrame) -> LinearModel:
@@ -121,7 +134,7 @@ def train_reader(training_windows: DataFrame) -> LinearModel:
     Most words share a few flag patterns, so the words are counted per pattern first and the
     regressions run on those weighted counts.
     """
-    patterns = value_udf(_patterns, "array<bigint>")(*_window_texts()).alias("patterns")
+    patterns = batch_udf(_patterns, "array<bigint>")(*_window_texts()).alias("patterns")
     ends = {name: F.col(f"{name}_position") - context_offset() for name in ("start", "end")}
     words = training_windows.select(patterns, *[word.alias(name) for name, word in ends.items()]).select(
         *ends, F.posexplode("patterns").alias("word", "pattern")

@@ -1,61 +1,102 @@
-"""Strictly typed access to JSON, on Spark's variant type.
+"""Strictly typed access to JSON of any size, whatever the session's settings.
 
-``from_json`` and casts turn the string "1" into a number and the number 1 into a string. The
-accessors here return null unless the JSON value really is of the kind asked for.
+``from_json`` alone reads the string "1" and the number 1 alike, and the variant type holds neither large
+documents nor repeated names. So ``parse_object`` puts a mark at the start of every string. A *value* is
+then either a string behind that mark or the JSON text of anything else, and its first character tells
+its kind. The accessors return null unless a value really is of the kind asked for.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+import re
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import let
 
-_END_MARK = "end of the document"
+_MARK = "'"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_UNLIMITED = str(2**31 - 1)
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
 
 
-def parse_object(text: Column) -> Column:
-    """The JSON object in ``text`` as a variant; null for invalid JSON or another kind of value.
+def read_as(text: Column, sql_type: str) -> Column:
+    """``from_json`` for standard JSON only, and without its limits on the length of strings and numbers."""
+    return F.from_json(text, sql_type, _STRICT)
 
-    Of a repeated name the last counts. Spark offers that only as a session setting, which this turns on.
-    """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser ignores whatever follows the first value; a mark behind the text exposes that.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    checked = let(marked, lambda pair: F.when(F.try_variant_get(pair, "$[1]", "string") == _END_MARK, at(pair, "$[0]")))
-    return F.when(text.rlike(r"\A\s*\{"), checked)
 
+def is_object(text: Column) -> Column:
+    """Whether ``text`` is one valid JSON object and nothing else."""
 
-def at(value: Column, path: str) -> Column:
-    """The variant at a path such as ``$.a[0]``. It is SQL null only if absent; a JSON null is a value."""
-    return value if path == "$" else F.try_variant_get(value, path, "variant")
+    def ends_properly(document: Column) -> Column:
+        # The parser ignores what follows the first value. An end mark that the text can't hold exposes that.
+        end = F.md5(document)
+        parts = read_as(F.concat(F.lit("["), document, F.lit(',"'), end, F.lit('"]')), "array<string>")
+        return document.rlike(r"\A\s*\{") & (F.get(parts, 1) == end)
+
+    return F.coalesce(let(text, ends_properly), F.lit(False))
 
 
-def _scalar(value: Column, path: str, kinds: str, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(at(value, path)).rlike(f"^(?:{kinds})"), F.try_variant_get(value, path, sql_type))
+def parse_object(text: Column) -> Column:
+    """The JSON object in ``text`` as a value; null for invalid JSON or another kind of value."""
+    return F.when(is_object(text), F.regexp_replace(text, _STRING, f'"{_MARK}$1'))
+
+
+def member(value: Column, name: Column | str) -> Column:
+    """An object's value for a name, the last if the name is repeated. It is SQL null only if absent."""
+    key = F.concat(F.lit(_MARK), F.lit(name))
+    found = F.filter(F.map_entries(read_as(value, "map<string,string>")), lambda entry: entry.key == key)
+    return F.try_element_at(F.transform(found, lambda entry: _or_json_null(entry.value)), F.lit(-1))
+
+
+def at(value: Column, path: str) -> Column:
+    """The value at a path such as ``$.a[0]``. It is SQL null only if absent; a JSON null is a value."""
+    for name, index in re.findall(r"\.(\w+)|\[(\d+)\]", path):
+        value = member(value, name) if name else F.get(list_at(value), int(index))
+    return value
 
 
 def string_at(value: Column, path: str = "$") -> Column:
-    return _scalar(value, path, "STRING", "string")
+    return let(at(value, path), lambda found: F.when(found.startswith(_MARK), F.substr(found, F.lit(2))))
 
 
 def number_at(value: Column, path: str = "$") -> Column:
-    return _scalar(value, path, "BIGINT|DECIMAL|DOUBLE", "double")
+    # A number too large for a double comes out of the parser as "Infinity", in quotes.
+    return F.btrim(at(value, path), F.lit('"')).try_cast("double")
 
 
 def integer_at(value: Column, path: str = "$", sql_type: str = "bigint") -> Column:
-    return _scalar(value, path, "BIGINT", sql_type)
+    return at(value, path).try_cast(sql_type)
 
 
 def boolean_at(value: Column, path: str = "$") -> Column:
-    return _scalar(value, path, "BOOLEAN", "boolean")
+    return let(at(value, path), lambda found: F.when(found.isin("true", "false"), found == "true"))
 
 
 def list_at(value: Column, path: str = "$") -> Column:
-    """A JSON list as an array of variants."""
-    return F.try_variant_get(value, path, "array<variant>")
+    """A JSON list as an array of values."""
+    return F.transform(read_as(at(value, path), "array<string>"), _or_json_null)
 
 
 def members_at(value: Column, path: str = "$") -> Column:
-    """A JSON object as a map from its names to variants."""
-    return F.try_variant_get(value, path, "map<string,variant>")
+    """A JSON object as a map from its names to values. Of a repeated name the last counts."""
+
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(F.substr(entry.key, F.lit(2)).alias("name"), place, _or_json_null(entry.value).alias("value"))
+
+    def last_of_each(ordered: Column) -> Column:
+        lasts = F.filter(ordered, lambda entry, place: ~entry["name"].eqNullSafe(F.get(ordered, place + 1)["name"]))
+        return F.map_from_entries(F.transform(lasts, lambda entry: F.struct(entry["name"], entry.value)))
+
+    entries = F.map_entries(read_as(at(value, path), "map<string,string>"))
+    return let(F.sort_array(F.transform(entries, numbered)), last_of_each)
+
+
+def _or_json_null(value: Column) -> Column:
+    return F.coalesce(value, F.lit("null"))

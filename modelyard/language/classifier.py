@@ -5,12 +5,14 @@ Hashing needs no vocabulary pass, and keeps the model the same size however larg
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import number_of
-from modelyard.functions.arrow_udfs import value_udf
+from modelyard.functions.arrow_udfs import batch_udf, from_matrix
 from modelyard.language.phrases import SENTIMENTS
 from modelyard.operators.scoring import LinearModel, broadcast_model
 from modelyard.operators.training import fit_classifier
@@ -43,5 +45,12 @@ def train(examples: DataFrame, buckets: int = WORD_BUCKETS) -> LinearModel:
 def with_logits(examples: DataFrame, model: LinearModel) -> DataFrame:
     """Replace ``features`` by the model's ``logits``."""
     shipped = broadcast_model(model)
-    logits = value_udf(lambda buckets: shipped.value.bias + shipped.value.weights[buckets].sum(axis=0), "array<double>")
+
+    def sparse_products(buckets: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy())
+        by_class = shipped.value.weights[buckets.flatten().to_numpy()].T
+        sums = np.column_stack([np.bincount(rows, weights, len(buckets)) for weights in by_class])
+        return from_matrix(shipped.value.bias + sums)
+
+    logits = batch_udf(sparse_products, "array<double>")
     return examples.withColumn("logits", logits(F.unwrap_udt("features")["indices"])).drop("features")

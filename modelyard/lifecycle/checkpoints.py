@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import let, once
-from modelyard.functions.json_values import at, boolean_at, members_at, number_at, parse_object, string_at
+from modelyard.functions.json_values import at, boolean_at, member, number_at, parse_object, string_at
 
 
 @dataclass(frozen=True)
@@ -41,16 +41,14 @@ def _first_of_each_uuid(checkpoints: Column) -> Column:
 def _validation_metric(validation: Column, name: Column) -> Column:
     """The named number in a validation record, which spells its section in one of two ways."""
     section = let(
-        parse_object(validation),
-        lambda record: F.coalesce(
-            at(record, "$.metrics.validation_metrics"), at(record, "$.metrics.validationMetrics")
-        ),
+        at(parse_object(validation), "$.metrics"),
+        lambda metrics: F.coalesce(member(metrics, "validation_metrics"), member(metrics, "validationMetrics")),
     )
-    return let(members_at(section)[name], number_at)
+    return number_at(member(section, name))
 
 
 def _learning_rate() -> Column:
-    return let(at(parse_object(F.col("hparams")), "$.learning_rate"), number_at).alias("learning_rate")
+    return number_at(parse_object(F.col("hparams")), "$.learning_rate").alias("learning_rate")
 
 
 def _measured(experiments: DataFrame) -> DataFrame:

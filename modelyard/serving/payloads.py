@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import let, once, total
-from modelyard.functions.json_values import at, list_at, parse_object, string_at
+from modelyard.functions.json_values import at, list_at, parse_object, read_as, string_at
 from modelyard.functions.strings import whole
 from modelyard.vision.digits import SIDE
 
 FLOWER_FEATURES = 4
+# An integer of over eight digits in a JSON list, with the last eight as a group.
+_LONG_INTEGER = r"(?<=[\[,\s]-?)[0-9]+([0-9]{8})(?=[,\]\s])"
 
 
 def _number_rows(value: Column, width: int, accept: Callable[[Column], Column]) -> Column:
@@ -23,8 +25,7 @@ def _number_rows(value: Column, width: int, accept: Callable[[Column], Column])
         complete = F.forall(rows, lambda row: (F.size(row) == width) & ~F.array_contains(row, float("nan")))
         return F.when(complete & accept(rows), rows)
 
-    numeric = F.schema_of_variant(value).rlike("^ARRAY<ARRAY<(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(numeric, let(F.try_variant_get(value, "$", "array<array<double>>"), checked))
+    return let(read_as(value, "array<array<double>>"), checked)
 
 
 def flower_instances(body: Column) -> Column:
@@ -33,12 +34,14 @@ def flower_instances(body: Column) -> Column:
 
 
 def digit_pixels(body: Column) -> Column:
-    """The 784 whole numbers of a 28 x 28 picture, row by row."""
+    """The 784 whole numbers of a 28 x 28 picture, row by row. Huge ones keep their remainder modulo 256."""
 
     def is_picture(rows: Column) -> Column:
         return (F.size(rows) == SIDE) & F.forall(F.array_distinct(F.flatten(rows)), lambda value: value % 1 == 0)
 
-    return F.flatten(_number_rows(at(body, "$.data.ndarray"), SIDE, is_picture))
+    # 256 divides 10 ** 8, so the last eight digits settle the remainder, and a double holds these exactly.
+    shortened = F.regexp_replace(at(body, "$.data.ndarray"), _LONG_INTEGER, "1$1")
+    return F.flatten(_number_rows(shortened, SIDE, is_picture))
 
 
 def pet_pictures(body: Column) -> Column:

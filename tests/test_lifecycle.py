@@ -7,7 +7,7 @@ from modelyard.lifecycle.checkpoints import RetentionPolicy
 from modelyard.lifecycle.registry import ModelRegistry
 from tests import odd_rows
 from tests.odd_rows import checkpoint, experiment
-from tests.support import assert_same, write_files
+from tests.support import assert_same, utc, write_files
 
 # Made-up console logs.
 ODD_LOGS = {
@@ -93,3 +93,26 @@ def test_submissions_can_be_checked_against_a_leaderboard_file(spark, data, tmp_
     root = write_files(tmp_path, {"top.csv": b"experiment_id,uuid,trial_id,metric\n9000002,a,1,0.75\n"})
     checks = jobs.submitted_run_check(spark, data.path, metric_to_beat=0.5, leaderboard=f"{root}/top.csv")
     assert_same(checks.where("passed"), [("submits/late", 9_000_002, "COMPLETED", 0.75, True)])
+
+
+def test_warm_starts_worked_out_by_hand(spark, new_dataset):
+    def run(number: int, start: int, end: int, **fields) -> dict:
+        times = {"started_at": utc(2025, 3, 1, start), "ended_at": utc(2025, 3, 1, end)}
+        return experiment(0, [checkpoint(f"c{number}", 1.0)], experiment_id=number, **times, **fields)
+
+    # The second starts before the first has ended, and the failed third leaves no version.
+    data = new_dataset().add("experiments", [run(1, 0, 2), run(2, 1, 4), run(3, 2, 5, state="ERROR"), run(4, 6, 7)])
+    starts = jobs.run_warm_start(spark, data.path).drop("model_name", "labels")
+    continued = [(3, "continue", 1, 1, "c1"), (4, "continue", 2, 2, "c2")]
+    assert_same(starts, [(1, "new", None, None, None), (2, "new", None, None, None), *continued])
+
+
+def test_retention_worked_out_by_hand(spark, new_dataset):
+    reports = [("a", 1, 0.5), ("b", 1, 0.2), ("c", 1, 0.2), ("d", 1, 0.9), ("e", 2, None)]
+    checkpoints = [
+        checkpoint(uuid, loss, trial_id=trial, reported_at=utc(2025, 3, 1, hour))
+        for hour, (uuid, trial, loss) in enumerate(reports)
+    ]
+    marks = jobs.checkpoint_retention(spark, new_dataset().add("experiments", [experiment(0, checkpoints)]).path)
+    kept = marks.where("keep").select("uuid", "trial_best", "trial_latest")
+    assert_same(kept, [("b", True, False), ("d", False, True), ("e", False, True)])
