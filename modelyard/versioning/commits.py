@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_max, with_running
 from modelyard.operators.sampling import split_exactly
-from modelyard.plans.sizing import broadcast_if_small
+from modelyard.plans.sizing import broadcast_if_small, join_few
 
 COMMIT = ("repo", "commit_no")
 FILE = (*COMMIT, "path")
@@ -79,8 +79,8 @@ def training_sets(changes: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def with_contents(files: DataFrame, listings: DataFrame) -> DataFrame:
-    """Attach ``commit_id`` and ``content`` to rows that name a file of a commit."""
-    return listings.select(*FILE, "commit_id", "content").join(broadcast_if_small(files), list(FILE))
+    """Attach ``commit_id`` and ``content`` to rows that name a file of a commit. Other files' bytes stay put."""
+    return join_few(listings.select(*FILE, "commit_id", "content"), files, FILE)
 
 
 def fingerprints(listings: DataFrame, folder: str = "/images/") -> DataFrame:

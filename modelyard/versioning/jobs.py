@@ -1,4 +1,4 @@
-"""Data versioning jobs over the ``repo_files`` and ``bucket_objects`` tables."""
+"""Data versioning jobs over the ``repo_files``, ``bucket_objects`` and ``table_objects`` tables."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.plans.staging import output_folder
+from modelyard.sources.exports import write_json
 from modelyard.sources.tables import read_table
 from modelyard.sources.versioned import VersionedTable
 from modelyard.versioning import commits
-from modelyard.versioning.table_logs import TableLogs
+from modelyard.versioning.snapshots import read_snapshots
+from modelyard.versioning.table_logs import TableLogs, oversized_logs, table_objects
 
 
 def commit_changed_files(spark: SparkSession, data: str) -> DataFrame:
@@ -35,16 +37,45 @@ def dataset_fingerprint(spark: SparkSession, data: str, folder: str = "/images/"
     return commits.fingerprints(read_table(spark, data, "repo_files"), folder)
 
 
+def _of_table(objects: DataFrame, table: str | None) -> DataFrame:
+    return objects if table is None else objects.where(F.col("object_key").startswith(f"tables/{table}/"))
+
+
 def table_log_snapshot(
     spark: SparkSession, data: str, table: str | None = None, version: int | None = None
 ) -> DataFrame:
     """List the data files of each logged table's last readable version, or of a requested table and version."""
-    objects = read_table(spark, data, "bucket_objects", wide=True)
-    if table is not None:
-        objects = objects.where(F.col("object_key").startswith(f"tables/{table}/"))
-    return TableLogs(objects).snapshot(version)
+    return TableLogs(_of_table(read_table(spark, data, "bucket_objects", wide=True), table)).snapshot(version)
+
 
+def table_log_history(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Show how each logged table grew from version to version, and from where on its log is broken.
 
-def table_log_history(spark: SparkSession, data: str) -> DataFrame:
-    """Show how each logged table grew from version to version, and from where on its log is broken."""
+    Log files whose version is too large for 64 bits are listed in ``set_aside``.
+    """
+    oversized = oversized_logs(read_table(spark, data, "bucket_objects"))
+    write_json(oversized, f"{output_folder(spark, output, 'table_log_history')}/set_aside")
     return TableLogs(read_table(spark, data, "bucket_objects", wide=True)).history().drop("reason")
+
+
+def table_snapshot_rows(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    table: str | None = None,
+    version: int | None = None,
+    files: str | None = None,
+) -> DataFrame:
+    """Describe the rows of each logged photo table's first and last readable version, or of a requested one.
+
+    Snapshots with a missing or broken data file are listed in ``refused``. ``files`` names one table's
+    folder to read instead of the objects. ``snapshots.read_snapshots`` gives other jobs the full rows.
+    """
+    stored = read_table(spark, data, "table_objects", wide=True) if files is None else table_objects(spark, files)
+    objects = _of_table(stored, table)
+    logs = TableLogs(objects)
+    live = logs.first_and_last_snapshots() if version is None else logs.snapshot(version)
+    digest = F.length("image").cast("bigint").alias("image_bytes"), F.md5("image").alias("image_md5")
+    snapshots = read_snapshots(objects, live, ["key", *digest, "annotations"])
+    write_json(snapshots.refused, f"{output_folder(spark, output, 'table_snapshot_rows')}/refused")
+    return snapshots.rows

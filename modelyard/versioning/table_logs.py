@@ -7,6 +7,7 @@ sums of what each action changed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,11 +34,7 @@ class TableLogs:
     """The logs found in objects named ``tables/TABLE/_delta_log/VERSION.json``, parsed once."""
 
     def __init__(self, objects: DataFrame):
-        key = F.col("object_key")
-        files = objects.where(key_matches("tables/", rf"[^/]+/{LOG_FOLDER}/[0-9]{{20}}\.json"))
-        logs = files.select(
-            segment(key, 2).alias("table_name"), stem(key).try_cast("bigint").alias("version"), "content"
-        )
+        logs = _log_files(objects).select(segment(F.col("object_key"), 2).alias("table_name"), "version", "content")
         self._actions = stage(_parse_actions(logs.where(F.col("version").isNotNull())))
 
     def history(self) -> DataFrame:
@@ -62,11 +59,29 @@ class TableLogs:
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         """The live files of each table's last readable version or, if all tables can be read there, of ``version``."""
-        history = self.history()
-        if version is not None:
-            _require_readable(history, version)
-            history = history.where(F.col("version") == version)
-        wanted = history.where("readable").groupBy("table_name").agg(F.max("version").alias("wanted"))
+        if version is None:
+            return self._live_files(F.array)
+        _require_readable(self.history(), version)
+        return self._live_files(lambda last: F.array(F.lit(version).cast("bigint")))
+
+    def first_and_last_snapshots(self) -> DataFrame:
+        """The live files of version 0 and of the last readable version of each table that has any."""
+        return self._live_files(lambda last: F.array_distinct(F.array(F.lit(0), last)))
+
+    def _last_readable(self) -> DataFrame:
+        """Each table's last readable version, or -1: the one before its first fault or missing log."""
+        version = F.col("version")
+        # A log also stands up for the version after it and for version 0, which must then have a sound log.
+        named = F.array(version, F.try_add(version, F.lit(1)), F.lit(0))
+        claims = self._changes_per_version().select("table_name", "fault", F.posexplode(named).alias("role", "number"))
+        is_sound = F.bool_or((F.col("role") == 0) & F.col("fault").isNull())
+        unsound = claims.groupBy("table_name", "number").agg(is_sound.alias("sound")).where(~F.col("sound"))
+        return unsound.groupBy("table_name").agg((F.min("number") - 1).alias("last"))
+
+    def _live_files(self, versions: Callable[[Column], Column]) -> DataFrame:
+        """The live files of the ``versions`` that follow from each table's last readable one."""
+        readable = self._last_readable().where(F.col("last") >= 0)
+        wanted = readable.select("table_name", F.explode(versions(F.col("last"))).alias("wanted"))
         actions = join_lookup(self._actions.where(F.col("path").isNotNull()), wanted, ["table_name"])
         replayed = actions.where(F.col("version") <= F.col("wanted"))
         last = first_by(replayed, ["table_name", "path", "wanted"], [-F.col("version"), -F.col("action_no")])
@@ -99,6 +114,20 @@ class TableLogs:
         )
 
 
+def oversized_logs(objects: DataFrame) -> DataFrame:
+    """The log files that are set aside because their version doesn't fit in 64 bits."""
+    oversized = _log_files(objects).where(F.col("version").isNull())
+    return oversized.select("object_key", F.lit("the version is too large").alias("reason"))
+
+
+def table_objects(spark: SparkSession, table_path: str) -> DataFrame:
+    """The log and data files of the table in a folder, as objects of a table named after that folder."""
+    root = table_path.rstrip("/")
+    prefix = f"tables/{root.rpartition('/')[2]}/"
+    logs = read_objects(spark, f"{root}/{LOG_FOLDER}", key_prefix=f"{prefix}{LOG_FOLDER}/")
+    return logs.unionByName(read_objects(spark, root, key_prefix=prefix))
+
+
 def read_snapshot(spark: SparkSession, table_path: str, version: int | None = None) -> DataFrame:
     """The rows of the logged Parquet table at ``table_path``, as of ``version`` or the last readable one."""
     root = table_path.rstrip("/")
@@ -109,6 +138,11 @@ def read_snapshot(spark: SparkSession, table_path: str, version: int | None = No
     return spark.read.parquet(*[unquote(path) if "://" in path else f"{root}/{unquote(path)}" for path in paths])
 
 
+def _log_files(objects: DataFrame) -> DataFrame:
+    files = objects.where(key_matches("tables/", rf"[^/]+/{LOG_FOLDER}/[0-9]{{20}}\.json"))
+    return files.withColumn("version", stem(F.col("object_key")).try_cast("bigint"))
+
+
 def _action(adds: Column, path: Column, size: Column, fault: Column) -> Column:
     return F.struct(adds, path, size, fault).cast("struct<adds: boolean, path: string, size: bigint, fault: string>")
 

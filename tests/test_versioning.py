@@ -12,7 +12,7 @@ from modelyard.sources.versioned import VersionedTable
 from modelyard.versioning import jobs, sql
 from modelyard.versioning.table_logs import UnreadableVersionError, read_snapshot
 from tests import odd_rows
-from tests.support import assert_same, grouped, json_object, tuples, write_files
+from tests.support import assert_same, grouped, json_lines, json_object, tuples, write_files
 
 
 def add(path: str, size: int | None = None) -> str:
@@ -152,3 +152,12 @@ def test_fingerprints_are_equal_exactly_for_equal_data(spark, data):
     assert len(
         {(sets[row[:2]], row[4]) for row in rows}
     ) == len(set(sets.values())) == len({row[4] for row in rows}) < len(rows)
+
+
+def test_a_log_whose_version_is_too_large_is_set_aside(spark, new_dataset, output):
+    keys = [f"tables/t/_delta_log/{version:020d}.json" for version in (0, 2**63 - 1, 2**63)]
+    data = new_dataset().add_objects(dict.fromkeys(keys, add("a", 1)))
+    history = jobs.table_log_history(spark, data.path, output)
+    assert_same(history, [("t", 0, True, 1, 1), ("t", 2**63 - 1, False, None, None)])
+    assert [row["object_key"] for row in json_lines(f"{output}/set_aside")] == keys[2:]
+    assert_same(jobs.table_log_snapshot(spark, data.path), [("t", "a", 0, 1, 0)])
