@@ -1,13 +1,13 @@
 """Hyperparameter search for softmax classifiers, with all trials sharing each pass over the data.
 
-In a pass, every partition runs mini-batch gradient descent on its own rows, and Spark averages the
-resulting weights (iterative parameter mixing; McDonald, Hall and Mann, 2010). Weak trials are
-stopped by successive halving (Jamieson and Talwalkar, 2016).
+A pass is one round of least-squares boosting: the current errors are regressed on the features, and
+each trial adds its learning rate's share of that fit. The regression needs only sums over the rows, so
+its result doesn't depend on how they are partitioned. Weak trials are stopped by successive halving
+(Jamieson and Talwalkar, 2016).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,14 +20,10 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import cross_entropy
 from modelyard.functions.arrow_udfs import from_matrix, to_matrix
-from modelyard.operators.sampling import random_bits
-from modelyard.operators.scoring import LinearModel, broadcast_model, logits_of
-from modelyard.plans.sizing import fetch_at_most
-from modelyard.plans.staging import stage
+from modelyard.operators.scoring import LinearModel, logits_of
 
-BATCH_SIZE = 64
-# How often a task goes over each Arrow batch; steps are cheap beside reading the batch and averaging.
-LOCAL_EPOCHS = 4
+# The regression's ridge penalty, as a share of the features' mean square.
+RIDGE = 0.25
 
 
 @dataclass(frozen=True)
@@ -36,42 +32,70 @@ class Trial:
 
     number: int
     learning_rate: float
-    momentum: float
     weight_decay: float
     model: LinearModel
     passes: int = 0
     loss: float | None = None
 
 
+class TrainingSet:
+    """Staged rows of (features, label), and the second moments of their ``features`` values."""
+
+    def __init__(self, examples: DataFrame, features: int):
+        self._examples = examples.select("features", "label")
+        self._inputs = features + 1
+        moments = self._mean_products(lambda inputs, labels: inputs, self._inputs)
+        self._moments = moments + RIDGE * max(moments.trace(), 1) / self._inputs * np.eye(self._inputs)
+
+    def advance(self, trials: Sequence[Trial]) -> list[Trial]:
+        """Take all trials one pass further."""
+        side_by_side, classes = np.hstack([trial.model.matrix for trial in trials]), len(trials[0].model.bias)
+
+        def errors(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+            logits = (inputs @ side_by_side).reshape(len(inputs), -1, classes)
+            chances = np.exp(logits - logits.max(axis=2, keepdims=True))
+            chances /= chances.sum(axis=2, keepdims=True)
+            return (np.eye(classes)[labels, None] - chances).reshape(len(inputs), -1)
+
+        # At even odds a probability moves by 1 / classes per unit of its logit.
+        fits = classes * np.linalg.solve(self._moments, self._mean_products(errors, side_by_side.shape[1]))
+
+        def advanced(trial: Trial, fit: np.ndarray) -> Trial:
+            matrix = (1 - trial.weight_decay) * trial.model.matrix + trial.learning_rate * fit
+            return replace(trial, model=LinearModel.from_matrix(matrix), passes=trial.passes + 1, loss=None)
+
+        return list(map(advanced, trials, np.hsplit(fits, len(trials))))
+
+    def _mean_products(self, targets: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int) -> np.ndarray:
+        """The mean over all rows of each input, a constant 1 first, times each of ``width`` targets."""
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums, rows = 0, 0
+            for batch in batches:
+                inputs = np.c_[np.ones(len(batch)), to_matrix(batch["features"])]
+                sums, rows = sums + inputs.T @ targets(inputs, batch["label"].to_numpy()), rows + len(batch)
+            if rows:
+                numbers, counts = np.arange(len(sums)), np.full(len(sums), rows)
+                yield pa.record_batch({"input": numbers, "rows": counts, "sums": from_matrix(sums)})
+
+        totals = (
+            self._examples.mapInArrow(partial_sums, "input bigint, rows bigint, sums array<double>")
+            .groupBy("input")
+            .agg(F.sum("rows").alias("rows"), vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums"))
+            .toArrow()
+            .sort_by("input")
+        )
+        if not totals.num_rows:
+            return np.zeros((self._inputs, width))
+        return to_matrix(totals["sums"].combine_chunks()) / totals["rows"][0].as_py()
+
+
 def log_uniform(low: float, high: float, count: int, generator: np.random.Generator) -> list[float]:
     """``count`` different draws, one from each equal part of the range on a logarithmic scale."""
     shares = (generator.permutation(count) + generator.random(count)) / count
     return (low * (high / low) ** shares).tolist()
 
 
-def shuffle_examples(examples: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
-    """Stage (features, label) in random order, so that each partition is a fair sample of the whole."""
-    drawn = examples.select(random_bits(seed, identity).alias("draw"), "features", "label")
-    return stage(drawn.repartition("draw").sortWithinPartitions("draw").drop("draw"))
-
-
-def train_pass(examples: DataFrame, trials: Sequence[Trial]) -> list[Trial]:
-    """Advance all trials by one pass over shuffled examples."""
-    shipped = broadcast_model(list(trials))
-    local = examples.mapInArrow(
-        lambda batches: _descend(batches, shipped.value), "number bigint, rows bigint, matrix array<double>"
-    )
-    mean = vector_to_array(Summarizer.mean(array_to_vector("matrix"), F.col("rows").cast("double")))
-    averaged = fetch_at_most(local.groupBy("number").agg(mean.alias("matrix")), len(trials), "the trials")
-    matrices = dict(zip(averaged["number"].to_pylist(), averaged["matrix"].to_numpy()))
-
-    def advanced(trial: Trial) -> Trial:
-        matrix = matrices.get(trial.number, trial.model.matrix).reshape(-1, len(trial.model.bias))
-        return replace(trial, model=LinearModel.from_matrix(matrix), passes=trial.passes + 1, loss=None)
-
-    return [advanced(trial) for trial in trials]
-
-
 def with_trial_logits(examples: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     """Replace each example's ``features`` by one row per trial with ``trial_no`` and ``logits``."""
     side_by_side = LinearModel.from_matrix(np.hstack([trial.model.matrix for trial in trials]))
@@ -89,7 +113,7 @@ def validation_losses(examples: DataFrame, trials: Sequence[Trial]) -> dict[int,
 
 
 def successive_halving(
-    examples: DataFrame,
+    examples: TrainingSet,
     trials: Sequence[Trial],
     validate: Callable[[Sequence[Trial]], Mapping[int, float]],
     rungs: Sequence[int],
@@ -102,7 +126,7 @@ def successive_halving(
     history = []
     for passes in rungs:
         while trials[0].passes < passes:
-            trials = train_pass(examples, trials)
+            trials = examples.advance(trials)
         losses = validate(trials)
         trials = sorted((replace(trial, loss=losses[trial.number]) for trial in trials), key=_merit)
         history += trials
@@ -122,27 +146,3 @@ def last_results(history: Sequence[Trial]) -> list[Trial]:
 
 def _merit(trial: Trial) -> tuple:
     return -trial.passes, trial.loss, trial.number
-
-
-def _descend(batches: Iterator[pa.RecordBatch], trials: Sequence[Trial]) -> Iterator[pa.RecordBatch]:
-    """Gradient descent with momentum over one partition, for all trials at once."""
-    matrices = np.stack([trial.model.matrix for trial in trials])
-    settings = np.array([(trial.learning_rate, trial.momentum, trial.weight_decay) for trial in trials])
-    rates, momenta, decays = settings.T[..., None, None]
-    velocity, rows = np.zeros_like(matrices), 0
-    for batch in batches:
-        inputs, labels = np.c_[np.ones(len(batch)), to_matrix(batch["features"])], batch["label"].to_numpy()
-        rows += len(batch)
-        mini_batches = np.array_split(np.arange(len(batch)), math.ceil(len(batch) / BATCH_SIZE))
-        for chosen in mini_batches * LOCAL_EPOCHS:
-            logits = inputs[chosen] @ matrices
-            errors = np.exp(logits - logits.max(axis=2, keepdims=True))
-            errors /= errors.sum(axis=2, keepdims=True)
-            errors[:, np.arange(len(chosen)), labels[chosen]] -= 1
-            velocity = momenta * velocity + inputs[chosen].T @ errors / len(chosen) + decays * matrices
-            matrices = matrices - rates * velocity
-    if rows:
-        flat = from_matrix(matrices.reshape(len(trials), -1))
-        yield pa.record_batch(
-            {"number": [trial.number for trial in trials], "rows": [rows] * len(trials), "matrix": flat}
-        )

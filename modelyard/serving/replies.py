@@ -16,10 +16,7 @@ from modelyard.plans.sizing import broadcast_if_small
 from modelyard.serving.payloads import with_content
 from modelyard.vision.digits import normalise
 from modelyard.vision.inference import PictureModel, apply_to_pictures
-from modelyard.vision.pets import PET_NAMES, p_dog
-
-# What a service says when it can't answer.
-NO_REPLY = "???"
+from modelyard.vision.pets import NO_REPLY, PET_NAMES, p_dog
 
 
 def digit_replies(requests: DataFrame, model: Model) -> DataFrame:

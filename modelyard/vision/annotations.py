@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import reduce
 from xml.etree import ElementTree
 
@@ -110,15 +110,10 @@ def target_rows(files: DataFrame) -> DataFrame:
     return targets.select("image_key", "target_no", class_name(), "label", *CORNERS)
 
 
-def class_histogram(additions: Sequence[DataFrame]) -> DataFrame:
-    """Objects per class in each version of a photo table, given the photos that each version added.
-
-    Every annotation is parsed once, however many versions hold it. Classes never seen count 0.
-    """
-    spark, last_version = additions[0].sparkSession, len(additions) - 1
-    tagged = [photos.select(F.lit(version).alias("since"), "annotations") for version, photos in enumerate(additions)]
+def class_histogram(versions: Mapping[int, DataFrame]) -> DataFrame:
+    """Objects per class in some versions of a photo table, from its annotations alone. Classes never seen count 0."""
+    tagged = [photos.select(F.lit(version).alias("version"), "annotations") for version, photos in versions.items()]
     targets = with_targets(reduce(DataFrame.union, tagged), F.col("annotations"))
-    counts = targets.select("since", F.explode("targets.label").alias("label")).groupBy("since", "label").count()
-    zeros = class_list(spark).select(F.lit(0).alias("since"), "label", F.lit(0).alias("count"))
-    versions = counts.unionByName(zeros).withColumn("version", F.explode(F.sequence("since", F.lit(last_version))))
-    return versions.groupBy("version", class_name(), "label").agg(F.sum("count").alias("objects"))
+    found = targets.select("version", F.explode("targets.label").alias("label"), F.lit(1).alias("objects"))
+    zeros = class_list(found.sparkSession).select(F.explode(F.lit(list(versions))), "label", F.lit(0))
+    return found.union(zeros).groupBy("version", class_name(), "label").agg(F.sum("objects").alias("objects"))

@@ -12,16 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import total
+from modelyard.functions.arrays import name_of, total
 from modelyard.functions.arrow_udfs import batch_udf, from_matrix, to_matrix
 from modelyard.functions.pictures import BLOCKS, block_means
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import first_by, running_max, running_sum, with_running
-from modelyard.plans.sizing import keep_wide
+from modelyard.plans.sizing import broadcast_if_small
 from modelyard.plans.staging import stage
 from modelyard.sources.versioned import VersionedTable
-from modelyard.versioning.commits import COMMIT, FILE, with_contents
+from modelyard.versioning.commits import COMMIT, with_contents
 from modelyard.vision.inference import apply_to_pictures
+from modelyard.vision.pets import NO_REPLY, PET_NAMES
 
 RIDGE = 0.1
 INPUTS = 7
@@ -35,26 +36,54 @@ def continue_training(sets: DataFrame, listings: DataFrame, models: VersionedTab
     latest = first_by(saved, ["repo"], [-F.col("commit_no")])
     marked = join_lookup(sets, latest.select("repo", F.col("commit_no").alias("reached")), ["repo"], "left")
     pending = marked.where(F.col("reached").isNull() | (F.col("commit_no") > F.col("reached")))
-    files = with_contents(pending, keep_wide(listings, FILE))
-    inputs = apply_to_pictures(
-        lambda pictures: [_inputs(pixels) for pixels in pictures], F.col("content"), "array<double>"
-    )
-    examples = stage(files.select(*COMMIT, "commit_id", "subset", "label", inputs.alias("inputs")))
+    partitions = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = with_contents(pending, listings).repartition(partitions)
+    examples = stage(files.select(*COMMIT, "subset", "label", _inputs_of(F.col("content")).alias("inputs")))
 
     versions = stage(_next_versions(examples, latest))
-    guess = (total(F.zip_with("inputs", "weights", lambda value, weight: value * weight)) > 0).cast("int")
+    names = listings.groupBy(*COMMIT).agg(F.min("commit_id").alias("version_name"))
+    guess = (_p_dog() < 0.5).cast("int")
     validating = F.col("subset") == "val"
     results = (
         join_lookup(examples, versions.select(*COMMIT, "weights"), COMMIT)
         .groupBy(*COMMIT)
         .agg(
-            F.max("commit_id").alias("version_name"),
             F.count_if(~validating).alias("train_files"),
             F.count_if(validating).alias("val_files"),
             F.avg(F.when(validating, (guess == F.col("label")).cast("int"))).alias("accuracy"),
         )
     )
-    models.append(versions.join(results, list(COMMIT)))
+    models.append(versions.join(results, list(COMMIT)).join(names, list(COMMIT)))
+
+
+def saved_versions(
+    models: DataFrame, repo: str | None = None, version_name: str | None = None, latest: bool = False
+) -> DataFrame:
+    """All saved (repo, version, version_name, latest, weights), or those asked for, which must exist."""
+    newest = models.groupBy("repo").agg(F.max("version").alias("newest"))
+    is_latest = (F.col("version") == F.col("newest")).alias("latest")
+    versions = join_lookup(models, newest, ["repo"]).select("repo", "version", "version_name", is_latest, "weights")
+    for column, wanted, what in (("repo", repo, "model"), ("version_name", version_name, "version")):
+        if wanted is not None and (versions := versions.where(F.col(column) == wanted)).isEmpty():
+            raise LookupError(f"no {what} named {wanted!r} was saved")
+    return versions.where("latest") if latest else versions
+
+
+def score_with_versions(pictures: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each picture's reply from every given version of its repo's model. A picture is decoded once for all of them."""
+    described = pictures.select("repo", "path", "label", _inputs_of(F.col("content")).alias("inputs"))
+    scored = join_lookup(described, broadcast_if_small(versions), ["repo"]).withColumn("p_dog", _p_dog())
+    reply = F.coalesce(name_of((F.col("p_dog") < 0.5).cast("int"), PET_NAMES), F.lit(NO_REPLY))
+    return scored.select("repo", "version", "path", "version_name", "latest", "label", "p_dog", reply.alias("reply"))
+
+
+def _p_dog() -> Column:
+    """The model aims at -1 for a dog and 1 for a cat; near 0, a logistic curve of twice that is as steep."""
+    return 1 / (1 + F.exp(2 * total(F.zip_with("inputs", "weights", lambda value, weight: value * weight))))
+
+
+def _inputs_of(content: Column) -> Column:
+    return apply_to_pictures(lambda pictures: [_inputs(pixels) for pixels in pictures], content, "array<double>")
 
 
 def _inputs(pixels: np.ndarray) -> np.ndarray:

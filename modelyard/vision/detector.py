@@ -1,6 +1,6 @@
 """A trainable two-stage object detector, light enough to train on the CPUs of a Spark cluster.
 
-Stage one proposes the regions of a picture that share a colour. Stage two, the trained part,
+Stage one proposes the connected regions of a picture that share a colour. Stage two, the trained part,
 classifies each region from its colour and shape as one of the object classes or as background.
 """
 
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import argmax, let, softmax
 from modelyard.functions.boxes import CORNERS, iou
-from modelyard.functions.pictures import value_regions
+from modelyard.functions.pictures import connected_labels, value_regions
 from modelyard.operators.scoring import LinearModel, Model
-from modelyard.operators.search import Trial, log_uniform, shuffle_examples, successive_halving, with_trial_logits
+from modelyard.operators.search import TrainingSet, Trial, log_uniform, successive_halving, with_trial_logits
 from modelyard.plans.staging import stage
 from modelyard.vision.annotations import CLASS_NAMES, with_targets
 from modelyard.vision.inference import apply_to_pictures
@@ -26,31 +26,36 @@ from modelyard.vision.precision import MATCH_IOU, average_precision, match_boxes
 
 BACKGROUND = len(CLASS_NAMES)
 COLOUR_LEVELS = 16
-LEAST_REGION_SHARE = 0.002
 LEARNING_RATES = (0.001, 1.0)
-MOMENTA = (0.7, 0.95)
-WEIGHT_DECAY = 0.0005
+WEIGHT_DECAYS = (0.0001, 0.1)
 FINE_TUNING_SLOWDOWN = 4
 
 _ANCHOR_COLOURS = np.array(list(itertools.product((0.1, 0.5, 0.9), repeat=3)))
-FEATURES = len(_ANCHOR_COLOURS) + 4
+FEATURES = len(_ANCHOR_COLOURS) + 5
 
 
 def propose_regions(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The boxes of a picture's colour regions, and their features: nearness to anchor colours, then shape."""
+    """The boxes of a picture's colour regions, however small, and their features: colour, then shape.
+
+    A colour that falls into several regions is also proposed as a whole, since it may be one object
+    behind another. The last feature is the region's share of its colour.
+    """
     height, width = pixels.shape[:2]
     shape = (COLOUR_LEVELS,) * 3
     plane = np.ravel_multi_index(pixels.transpose(2, 0, 1) // (256 // COLOUR_LEVELS), shape).astype(np.uint16)
-    colours, counts, extents = value_regions(plane)
-    large = counts >= LEAST_REGION_SHARE * plane.size
-    boxes = extents[large] + (0, 0, 1, 1)
-    sides = boxes[:, 2:] - boxes[:, :2]
-    rgb = (np.stack(np.unravel_index(colours[large], shape), axis=1) + 0.5) / COLOUR_LEVELS
+    palette, totals, spreads = value_regions(plane)
+    regions, counts, extents = value_regions(connected_labels(plane) * len(palette) + palette.searchsorted(plane))
+    colours = regions % len(palette)
+    divided = np.flatnonzero(np.bincount(colours) > 1)
+    colours, counts = np.append(colours, divided), np.append(counts, totals[divided])
+    boxes = np.vstack([extents, spreads[divided]]) + (0, 0, 1, 1)
+
+    rgb = (np.stack(np.unravel_index(palette, shape), axis=1) + 0.5) / COLOUR_LEVELS
     nearness = 3 * np.exp(-12 * np.square(rgb[:, None] - _ANCHOR_COLOURS).sum(axis=2))
+    sides = boxes[:, 2:] - boxes[:, :2]
     edges_touched = (boxes == (0, 0, width, height)).mean(axis=1)
-    return boxes, np.column_stack(
-        [nearness, counts[large] / sides.prod(axis=1), sides / (width, height), edges_touched]
-    )
+    outline = counts / sides.prod(axis=1), sides / (width, height), edges_touched, counts / totals[colours]
+    return boxes, np.column_stack([nearness[colours], *outline])
 
 
 @dataclass(frozen=True)
@@ -71,19 +76,23 @@ class RegionDetector:
 
 def _regions(pictures: Sequence[np.ndarray]) -> list[list[tuple]]:
     proposals = map(propose_regions, pictures)
-    return [[(*box, row) for box, row in zip(boxes.tolist(), features.tolist())] for boxes, features in proposals]
+    return [[(*box, row) for box, row in zip(boxes.tolist(), np.float32(features))] for boxes, features in proposals]
+
+
+def regions_of(content: Column) -> Column:
+    """A picture's proposed regions as a list of (x1, y1, x2, y2, features); null if it is unreadable."""
+    region = "struct<x1: int, y1: int, x2: int, y2: int, features: array<float>>"
+    return apply_to_pictures(_regions, content, f"array<{region}>")
 
 
 def with_regions(photos: DataFrame) -> DataFrame:
     """A photo table's readable, well-annotated photos as (image_key, regions, targets)."""
-    regions = apply_to_pictures(
-        _regions, F.col("image"), "array<struct<x1: int, y1: int, x2: int, y2: int, features: array<float>>>"
-    )
-    proposed = with_targets(photos.select("key", "annotations", regions.alias("regions")), F.col("annotations"))
+    regions = regions_of(F.col("image")).alias("regions")
+    proposed = with_targets(photos.select("key", "annotations", regions), F.col("annotations"))
     return proposed.select(F.col("key").alias("image_key"), "regions", "targets").dropna()
 
 
-def _training_examples(images: DataFrame, seed: int) -> DataFrame:
+def _training_set(images: DataFrame) -> TrainingSet:
     """Each region with the label of the target that it matches, or as background."""
 
     def label(overlaps: Column) -> Column:
@@ -92,10 +101,9 @@ def _training_examples(images: DataFrame, seed: int) -> DataFrame:
             .otherwise(BACKGROUND)
         )
 
-    regions = images.select("image_key", "targets", F.posexplode("regions").alias("region_no", "region"))
+    regions = images.select("targets", F.explode("regions").alias("region"))
     overlaps = F.transform("targets", lambda target: iou(F.col("region"), target))
-    labelled = regions.select("image_key", "region_no", "region.features", let(overlaps, label).alias("label"))
-    return shuffle_examples(labelled, ["image_key", "region_no"], seed)
+    return TrainingSet(stage(regions.select("region.features", let(overlaps, label).alias("label"))), FEATURES)
 
 
 class DetectorSearch:
@@ -106,12 +114,12 @@ class DetectorSearch:
         self._seed = seed
 
     def search(self, photos: DataFrame, trials: int = 32) -> list[Trial]:
-        """Try random learning rates and momenta from scratch, and return every validation."""
+        """Try random learning rates and weight decays from scratch, and return every validation."""
         generator = np.random.default_rng(self._seed)
-        settings = zip(log_uniform(*LEARNING_RATES, trials, generator), generator.uniform(*MOMENTA, trials).tolist())
+        settings = zip(*(log_uniform(*bounds, trials, generator) for bounds in (LEARNING_RATES, WEIGHT_DECAYS)))
         untrained = LinearModel.untrained(FEATURES, BACKGROUND + 1)
-        candidates = [Trial(number, *setting, WEIGHT_DECAY, untrained) for number, setting in enumerate(settings)]
-        return self._train(photos, candidates, rungs=(1, 3))
+        candidates = [Trial(number, *setting, untrained) for number, setting in enumerate(settings)]
+        return self._train(photos, candidates, rungs=(2, 6))
 
     def fine_tune(self, photos: DataFrame, trial: Trial, passes: int = 2) -> Trial:
         """Continue a trial on other photos, at a lower learning rate."""
@@ -119,7 +127,7 @@ class DetectorSearch:
         return self._train(photos, [slower], rungs=(trial.passes + passes,))[0]
 
     def _train(self, photos: DataFrame, trials: Sequence[Trial], rungs: Sequence[int]) -> list[Trial]:
-        return successive_halving(_training_examples(with_regions(photos), self._seed), trials, self._losses, rungs)
+        return successive_halving(_training_set(with_regions(photos)), trials, self._losses, rungs)
 
     def _losses(self, trials: Sequence[Trial]) -> dict[int, float]:
         logits = F.col("logits")

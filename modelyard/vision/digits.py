@@ -10,7 +10,7 @@ from modelyard.functions.arrow_udfs import value_udf
 from modelyard.functions.png import decode
 from modelyard.functions.strings import key_matches, segment
 from modelyard.operators.scoring import LinearModel
-from modelyard.operators.search import Trial, log_uniform, shuffle_examples, successive_halving, validation_losses
+from modelyard.operators.search import TrainingSet, Trial, log_uniform, successive_halving, validation_losses
 from modelyard.operators.training import fit_classifier
 
 SIDE = 28
@@ -18,6 +18,7 @@ DIGITS = 10
 # The mean and standard deviation of pixel brightness that digit models are trained with.
 PIXEL_MEAN, PIXEL_DEVIATION = 0.1307, 0.3081
 LEARNING_RATES = (0.0001, 1.0)
+WEIGHT_DECAYS = (0.00001, 0.01)
 
 
 def normalise(pixels: np.ndarray) -> np.ndarray:
@@ -45,17 +46,13 @@ def train(examples: DataFrame) -> LinearModel:
 
 
 def search(training: DataFrame, validation: DataFrame, trials: int = 16, seed: int = 0) -> list[Trial]:
-    """Try random learning rates, momenta and weight decays; return every validation, none if a set is empty."""
+    """Try random learning rates and weight decays; return every validation, none if a set is empty."""
     if training.isEmpty() or validation.isEmpty():
         return []
     generator = np.random.default_rng(seed)
-    settings = zip(
-        log_uniform(*LEARNING_RATES, trials, generator),
-        generator.uniform(0.5, 0.9, trials).tolist(),
-        log_uniform(1e-5, 1e-2, trials, generator),
-    )
+    settings = zip(*(log_uniform(*bounds, trials, generator) for bounds in (LEARNING_RATES, WEIGHT_DECAYS)))
     candidates = [
         Trial(number, *setting, LinearModel.untrained(SIDE * SIDE, DIGITS)) for number, setting in enumerate(settings)
     ]
-    shuffled = shuffle_examples(training, ["object_key"], seed)
-    return successive_halving(shuffled, candidates, lambda live: validation_losses(validation, live), rungs=(1, 2, 4))
+    examples = TrainingSet(training, SIDE * SIDE)
+    return successive_halving(examples, candidates, lambda live: validation_losses(validation, live), rungs=(1, 2, 4))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,24 @@ from modelyard.functions.arrays import argmax, cross_entropy, softmax
 from modelyard.operators.sampling import sample_exactly
 from modelyard.operators.scoring import LinearModel, logits_of
 from modelyard.operators.search import best_trial, last_results
+from modelyard.plans.sizing import widen
 from modelyard.plans.staging import output_folder, stage
 from modelyard.sources.exports import write_json
 from modelyard.sources.files import read_objects
 from modelyard.sources.tables import literal_rows, read_table
 from modelyard.sources.versioned import VersionedTable
 from modelyard.versioning import commits
-from modelyard.vision import annotations, continual, detections, digits, pets, photos, precision, walkers
+from modelyard.vision import (
+    annotations,
+    continual,
+    detections,
+    digits,
+    pets,
+    photos,
+    precision,
+    walker_detector,
+    walkers,
+)
 from modelyard.vision.detector import DetectorSearch
 from modelyard.vision.inference import CellDetector, PictureClassifier, PictureModel, detect_objects
 
@@ -45,8 +58,14 @@ def _append_second_release(objects: DataFrame, table: VersionedTable) -> int:
     return latest if latest > 0 and absent.isEmpty() else table.append(absent)
 
 
-def _releases(objects: DataFrame) -> list[DataFrame]:
-    return [photos.listed_photos(objects, release) for release in (FIRST_RELEASE, SECOND_RELEASE)]
+def _photo_table(spark: SparkSession, data: str, table: str | None) -> VersionedTable:
+    """The stored photo table at ``table`` or, without one, a new training table with a version per release."""
+    if table is not None:
+        return VersionedTable(spark, table)
+    objects = _objects(spark, data)
+    loaded = _training_table(objects, output_folder(spark, None, "photos"))
+    _append_second_release(objects, loaded)
+    return loaded
 
 
 def photo_train_table_load(
@@ -87,7 +106,7 @@ def photo_val_table_sample(
     candidates = stage(photos.listed_ids(objects, FIRST_RELEASE, "val"))
     chosen = sample_exactly(candidates, count, keys, seed)
     table = photos.gzip_table(spark, f"{output_folder(spark, output, 'photos')}/val")
-    table.overwrite(photos.table_rows(photos.select_photos(objects, chosen, FIRST_RELEASE, sampled=True)))
+    table.overwrite(photos.table_rows(photos.select_photos(objects, chosen, FIRST_RELEASE)))
 
     usable = photos.select_photos(objects, candidates, FIRST_RELEASE)
     counts = usable.groupBy(*keys).agg(F.count("*").cast("int").alias("photos"))
@@ -106,9 +125,14 @@ def photo_batch_inference(
     return predictions.read(predictions.overwrite(detected))
 
 
-def _validation_boxes(spark: SparkSession, data: str, detector: PictureModel | None) -> DataFrame:
+def _validation_boxes(
+    spark: SparkSession, data: str, detector: PictureModel | None, table: str | None = None, version: int | None = None
+) -> DataFrame:
     """The readable validation photos with their ``annotations`` and the detector's ``boxes``, best first."""
-    held_out = photos.table_rows(photos.listed_photos(_objects(spark, data, wide=True), FIRST_RELEASE, "val"))
+    if table is None:
+        held_out = photos.table_rows(photos.listed_photos(_objects(spark, data, wide=True), FIRST_RELEASE, "val"))
+    else:
+        held_out = widen(VersionedTable(spark, table).read(version))
     detected = detect_objects(held_out, detector or CellDetector(_stored_model(spark, data, "detector")))
     boxes = detections.best_first(detections.unpack(F.col("prediction"))).alias("boxes")
     readable = detected.where(F.col("prediction").isNotNull())
@@ -123,10 +147,18 @@ def photo_served_detections(
 
 
 def photo_detector_evaluation(
-    spark: SparkSession, data: str, detector: PictureModel | None = None, least_iou: float = precision.MATCH_IOU
+    spark: SparkSession,
+    data: str,
+    detector: PictureModel | None = None,
+    least_iou: float = precision.MATCH_IOU,
+    table: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
-    """Grade a detector end to end, from the validation photos' pixels to its average precision per class."""
-    annotated = annotations.with_targets(_validation_boxes(spark, data, detector), F.col("annotations"))
+    """Grade a detector end to end, from the validation photos' pixels to its average precision per class.
+
+    The photos are a ``version`` of the stored photo ``table``, such as ``val``, or else all listed ones.
+    """
+    annotated = annotations.with_targets(_validation_boxes(spark, data, detector, table, version), F.col("annotations"))
     judged = annotated.where(F.col("targets").isNotNull())
     return precision.average_precision(precision.match_boxes(judged, least_iou)).drop("model")
 
@@ -138,15 +170,21 @@ def annotation_targets(spark: SparkSession, data: str, output: str | None = None
     return annotations.target_rows(files)
 
 
-def class_histogram(spark: SparkSession, data: str) -> DataFrame:
-    """Count the annotated objects per class before and after the second release, to show class imbalance."""
-    return annotations.class_histogram(_releases(_objects(spark, data)))
+def class_histogram(
+    spark: SparkSession, data: str, table: str | None = None, versions: Collection[int] = (0, 1)
+) -> DataFrame:
+    """Count the annotated objects per class in some versions of a photo ``table``, to show class imbalance.
+
+    Without a table, here and in the jobs below, both releases are first loaded into a new one.
+    """
+    stored = _photo_table(spark, data, table)
+    return annotations.class_histogram({version: stored.read(version) for version in versions})
 
 
-def photo_row_ordinals(spark: SparkSession, data: str) -> DataFrame:
-    """Number the training photos of both releases, so that ``photos.row_at`` can fetch any by position."""
-    first, second = (release.select("key", "image_bytes") for release in _releases(_objects(spark, data)))
-    return photos.number_rows(stage(first.unionByName(second)))
+def photo_row_ordinals(spark: SparkSession, data: str, table: str | None = None, version: int = 1) -> DataFrame:
+    """Number the photos in one version of a photo ``table``, so that ``photos.row_at`` can fetch any by position."""
+    rows = _photo_table(spark, data, table).read(version)
+    return photos.number_rows(stage(rows.select("key", F.length("image").cast("bigint").alias("image_bytes"))))
 
 
 def mask_boxes(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -161,6 +199,24 @@ def walker_dataset_split(spark: SparkSession, data: str, seed: int = 0) -> DataF
     return walkers.split_sets(walkers.pair_by_position(_objects(spark, data)), seed)
 
 
+def walker_detector_train(spark: SparkSession, data: str, output: str | None = None, seed: int = 0) -> DataFrame:
+    """Train a pedestrian detector on pictures and masks, save it in ``model`` and run it over all usable pictures.
+
+    The mean best overlap per validation target goes to ``validation``, and unusable pictures to ``left_out``.
+    """
+    folder, objects = output_folder(spark, output, "walker_detector"), _objects(spark, data, wide=True)
+    pairs = walker_dataset_split(spark, data, seed)
+    pictures = stage(walker_detector.examples(objects, pairs, walkers.read_masks(objects)))
+    write_json(pictures.where(F.col("reason").isNotNull()).select("image_key", "reason"), f"{folder}/left_out")
+
+    usable, models = pictures.where(F.col("reason").isNull()), VersionedTable(spark, f"{folder}/model")
+    version = walker_detector.train(usable.where(F.col("subset") == "train")).save(models, "walker")
+    found = stage(walker_detector.detect(usable, LinearModel.load(models, "walker", version)))
+    average_iou = F.try_divide(F.sum("iou_sum"), F.sum("targets")).alias("average_iou")
+    VersionedTable(spark, f"{folder}/validation").overwrite(found.where(F.col("subset") == "val").agg(average_iou))
+    return found
+
+
 def walker_pairs_by_name(spark: SparkSession, data: str) -> DataFrame:
     """Pair pedestrian pictures with masks by name, and so find the missing files that make positions slip."""
     return walkers.pair_by_name(_objects(spark, data))
@@ -229,9 +285,17 @@ def detection_average_precision_approx(spark: SparkSession, data: str, max_error
     return precision.estimate_average_precision(precision.match_boxes(_judged(spark, data)), max_error)
 
 
-def detection_model_comparison(spark: SparkSession, data: str, before: str = "base", after: str = "tuned") -> DataFrame:
-    """Show per class what fine-tuning gained, next to how many training objects the second release brought."""
-    return precision.compare_models(_judged(spark, data), class_histogram(spark, data), before, after)
+def detection_model_comparison(
+    spark: SparkSession,
+    data: str,
+    before: str = "base",
+    after: str = "tuned",
+    table: str | None = None,
+    versions: Collection[int] = (0, 1),
+) -> DataFrame:
+    """Show per class what fine-tuning gained, next to the training objects in some versions of a photo ``table``."""
+    histogram = class_histogram(spark, data, table, versions)
+    return precision.compare_models(_judged(spark, data), histogram, before, after, versions)
 
 
 def detector_train_and_search(
@@ -240,7 +304,8 @@ def detector_train_and_search(
     """Search detector settings on version 0 of the table ``train``, then fine-tune the best on the next version.
 
     Returns one row per search trial and one for the fine-tuning, each with its mean average
-    precision on all validation photos. The two winners become versions of the table ``detector``.
+    precision on all validation photos. The search's winner is saved in the table ``detector``, and the
+    fine-tuned model after it only if it is better; ``best`` marks the one that is then the latest.
     """
     folder, objects = output_folder(spark, output, "detector"), _objects(spark, data, wide=True)
     table = _training_table(objects, folder)
@@ -249,17 +314,18 @@ def detector_train_and_search(
     history = search.search(table.read(0), trials)
     best = best_trial(history)
     tuned = search.fine_tune(table.read(next_version), best)
-    for winner in (best, tuned):
+    winners = [best, tuned] if tuned.loss < best.loss else [best]
+    for winner in winners:
         winner.model.save(VersionedTable(spark, f"{folder}/detector"), "detector")
 
     runs = [("search", 0, trial) for trial in last_results(history)] + [("fine_tune", next_version, tuned)]
     return literal_rows(
         spark,
         [
-            (phase, t.number, version, t.learning_rate, t.momentum, t.passes, 1 - t.loss, t is best or t is tuned)
+            (phase, t.number, version, t.learning_rate, t.weight_decay, t.passes, 1 - t.loss, t is winners[-1])
             for phase, version, t in runs
         ],
-        "phase string, trial_no int, table_version int, learning_rate double, momentum double, "
+        "phase string, trial_no int, table_version int, learning_rate double, weight_decay double, "
         "rounds int, mean_ap double, best boolean",
     )
 
@@ -310,6 +376,29 @@ def pet_classifier_continue(spark: SparkSession, data: str, output: str | None =
     return models.read().select(*continual.RUN_COLUMNS)
 
 
+def pet_saved_version_scoring(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    repo: str | None = None,
+    version_name: str | None = None,
+    latest: bool = False,
+) -> DataFrame:
+    """Score each repo's evaluation pictures with every saved version of its model, into the table ``replies``.
+
+    The versions are those that ``pet_classifier_continue`` left under ``output``; it runs first only if
+    there are none. ``repo``, ``version_name`` and ``latest`` narrow them down, and an unknown name fails the job.
+    """
+    folder = output_folder(spark, output, "pet_continual")
+    models, replies = VersionedTable(spark, f"{folder}/models"), VersionedTable(spark, f"{folder}/replies")
+    if not models.exists():
+        pet_classifier_continue(spark, data, folder)
+    versions = continual.saved_versions(models.read(), repo, version_name, latest)
+    pictures = _pet_pictures(spark, data).where(F.col("subset") == "eval").withColumn("label", F.col("path_label"))
+    pictures = pictures if repo is None else pictures.where(F.col("repo") == repo)
+    return replies.read(replies.overwrite(continual.score_with_versions(pictures, versions)))
+
+
 def _digit_sets(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
     examples = stage(digits.read_examples(_objects(spark, data, wide=True)))
     return examples.where(F.col("subset") == "train"), examples.where(F.col("subset") == "val")

@@ -18,6 +18,8 @@ from modelyard.versioning.commits import is_file, label_from_path, newest_commit
 from modelyard.vision.inference import PictureModel, apply_to_pictures
 
 PET_NAMES = ("dog", "cat")
+# What a service says when it can't answer.
+NO_REPLY = "???"
 PICTURE = ("repo", "path")
 FEATURES = 3 * BLOCKS * BLOCKS
 

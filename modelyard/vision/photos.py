@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.strings import key_matches, segment, stem, utf8_text
 from modelyard.operators.ordering import with_positions
-from modelyard.plans.sizing import broadcast_if_small
+from modelyard.plans.sizing import join_few
 from modelyard.sources.versioned import VersionedTable
 
 PHOTO_ID = ("set_name", "image_id")
@@ -47,17 +47,15 @@ def _wanted(objects: DataFrame, ids: DataFrame, release: str) -> DataFrame:
     return named.join(ids, list(PHOTO_ID), "left_semi").join(annotations, "object_key", "left")
 
 
-def select_photos(objects: DataFrame, ids: DataFrame, release: str, *, sampled: bool = False) -> DataFrame:
+def select_photos(objects: DataFrame, ids: DataFrame, release: str) -> DataFrame:
     """The photos that ``ids`` name, if they have a picture and a UTF-8 annotation.
 
-    Ids and annotations are matched on keys alone. Picture bytes join last, so they move at most once.
-    For ``sampled`` ids it is worth checking whether the rest can be broadcast, so that they don't move at all.
+    Ids and annotations are matched on keys alone. Picture bytes join last: those of the wanted photos
+    move at most once, and the others not at all.
     """
     annotated = _wanted(objects, ids, release).where(F.col("annotations").isNotNull())
     pictures = _pictures(objects, release).withColumn("image_bytes", F.length("image").cast("bigint"))
-    photos = pictures.where(F.col("image_bytes") > 0).join(
-        broadcast_if_small(annotated) if sampled else annotated, "key"
-    )
+    photos = join_few(pictures.where(F.col("image_bytes") > 0), annotated.drop("object_key", "annotated"), ["key"])
     return photos.select(*PHOTO_ID, "key", "image", "image_bytes", "annotations")
 
 

@@ -6,6 +6,8 @@ Ranking a class's boxes is a range-partitioned sort, so one dominant class still
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from modelyard.functions.arrays import argmax, let
 from modelyard.functions.boxes import iou
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_count, running_max, running_sum, with_running, with_sequence
+from modelyard.operators.sampling import random_bits
 from modelyard.plans.sizing import broadcast_if_small
 from modelyard.plans.staging import stage
 from modelyard.vision.annotations import class_name
@@ -20,6 +23,8 @@ from modelyard.vision.detections import IMAGE
 
 CLASS = ("model", "label")
 MATCH_IOU = 0.5
+_BIN = [*CLASS, "bin"]
+_PIVOTS = 64
 
 
 def judged_images(predictions: DataFrame, annotation_files: DataFrame) -> DataFrame:
@@ -66,6 +71,11 @@ def match_rows(matched: DataFrame) -> DataFrame:
     return matched.select(*IMAGE, F.inline_outer("matches")).where(F.col("box_no").isNotNull())
 
 
+def _staged_verdicts(matched: DataFrame) -> DataFrame:
+    verdicts = F.transform("matches", lambda box: box.dropFields("best_target", "best_iou"))
+    return stage(matched.withColumn("matches", verdicts))
+
+
 def _class_totals(matched: DataFrame) -> DataFrame:
     """The number of ``targets``, ``predictions`` and ``hits`` (true positives) of each class that has targets."""
     boxes = F.transform("matches", lambda box: F.struct(box.label.alias("label"), box.true_positive.alias("hit")))
@@ -103,7 +113,7 @@ def _with_mean_ap(classes: DataFrame) -> DataFrame:
 
 def curves(matched: DataFrame) -> DataFrame:
     """The precision-recall curve of every class that has targets, one point per box."""
-    matched = stage(matched)
+    matched = _staged_verdicts(matched)
     points = join_lookup(
         _with_envelope(_ranked(match_rows(matched))), broadcast_if_small(_class_totals(matched)), CLASS
     )
@@ -115,7 +125,7 @@ def curves(matched: DataFrame) -> DataFrame:
 
 def average_precision(matched: DataFrame) -> DataFrame:
     """Precision, recall, F1 and the area under the precision envelope per class that has targets, and its mean."""
-    matched = stage(matched)
+    matched = _staged_verdicts(matched)
     classes = _class_totals(matched).join(_envelope_sums(match_rows(matched)), list(CLASS), "left")
     hits, predictions, targets = F.col("hits"), F.col("predictions"), F.col("targets")
     return _with_mean_ap(
@@ -135,35 +145,62 @@ def average_precision(matched: DataFrame) -> DataFrame:
 def estimate_average_precision(matched: DataFrame, max_error: float = 0.01, bins: int = 4096) -> DataFrame:
     """Average precision within ``max_error``, from a histogram of scores instead of a sort.
 
-    Putting each bin's true positives first or last bounds the exact value from both sides. Only a
-    class whose bounds stay too far apart, as with many equal scores, is ranked in full.
+    Putting each bin's true positives first or last bounds the exact value from both sides. Where a class's
+    bounds stay too far apart, as with many equal scores, only the bins at fault are split, at random boxes
+    of their own, and counted again. So no class is ever ranked in full.
     """
-    matched = stage(matched)
-    boxes = match_rows(matched)
-    score_bin = F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * bins).alias("bin")
-    histogram = boxes.groupBy(*CLASS, score_bin).agg(
-        F.count("*").alias("boxes"), F.count_if("true_positive").alias("hits")
-    )
-
-    downwards, upwards = (Window.partitionBy(*CLASS).orderBy(order) for order in (F.desc("bin"), F.asc("bin")))
-    hits, hits_so_far, boxes_so_far = F.col("hits"), F.sum("hits").over(downwards), F.sum("boxes").over(downwards)
-    precisions = {
-        "low": hits_so_far / boxes_so_far, "high": F.try_divide(hits_so_far, boxes_so_far - F.col("boxes") + hits)
-    }
-    envelopes = histogram.withColumns(precisions).withColumns({name: F.max(name).over(upwards) for name in precisions})
-    sums = envelopes.groupBy(*CLASS).agg(*[F.sum(hits * F.col(name)).alias(name) for name in precisions])
-    totals = _class_totals(matched).withColumnRenamed("hits", "true_positives")
-    classes = stage(totals.join(sums, list(CLASS), "left").fillna(0))
-
-    area = (F.col("low") + F.col("high")) / 2
-    unsettled = classes.where((F.col("high") - area) / F.col("targets") >= max_error * (1 - 1e-9))
-    if not unsettled.isEmpty():
-        exact = _envelope_sums(join_lookup(boxes, unsettled, CLASS, "left_semi"))
-        classes = classes.join(exact, list(CLASS), "left")
-        area = F.coalesce("envelope_sum", area)
-    return _with_mean_ap(
-        classes.select(*CLASS, "targets", "predictions", "true_positives", (area / F.col("targets")).alias("ap"))
+    matched = _staged_verdicts(matched)
+    totals = stage(_class_totals(matched).withColumnRenamed("hits", "true_positives"))
+    score_bin = F.floor(F.least(F.greatest("score", F.lit(0.0)), F.lit(1.0)) * bins).cast("int")
+    place = F.struct(0 - F.col("score"), "image_key", "box_no").alias("place")
+    boxes = match_rows(matched).select(*CLASS, F.array(-score_bin).alias("bin"), place, "true_positive")
+    histogram, most_width = _histogram(boxes), 2 * max_error * (1 - 1e-9)
+    while True:
+        histogram = stage(_with_precision_bounds(histogram))
+        classes = stage(totals.join(_area_bounds(histogram), list(CLASS), "left").fillna(0))
+        width = F.col("high") - F.col("low")
+        unsettled = classes.where(width / F.col("targets") > most_width).select(*CLASS)
+        # A class's bounds are no further apart than those of its loosest bin.
+        loose = histogram.where((F.col("hits") > 0) & (width > most_width)).join(unsettled, list(CLASS), "left_semi")
+        loose = broadcast_if_small(loose.select(*_BIN))
+        if loose.isEmpty():
+            break
+        boxes = stage(_split_bins(stage(boxes.join(loose, _BIN, "left_semi"))))
+        histogram = histogram.drop("low", "high").join(loose, _BIN, "left_anti").unionByName(_histogram(boxes))
+    ap = ((F.col("low") + F.col("high")) / 2 / F.col("targets")).alias("ap")
+    return _with_mean_ap(classes.select(*CLASS, "targets", "predictions", "true_positives", ap))
+
+
+def _histogram(boxes: DataFrame) -> DataFrame:
+    return boxes.groupBy(*_BIN).agg(F.count("*").alias("boxes"), F.count_if("true_positive").alias("hits"))
+
+
+def _with_precision_bounds(histogram: DataFrame) -> DataFrame:
+    """Add the precision after each bin's last true positive: ``low`` if these come last in it, ``high`` if first."""
+    best_first = Window.partitionBy(*CLASS).orderBy("bin")
+    hits, boxes = F.sum("hits").over(best_first), F.sum("boxes").over(best_first)
+    misses_in_bin = F.col("boxes") - F.col("hits")
+    return histogram.withColumns({"low": hits / boxes, "high": F.try_divide(hits, boxes - misses_in_bin)})
+
+
+def _area_bounds(histogram: DataFrame) -> DataFrame:
+    worst_first, bounds = Window.partitionBy(*CLASS).orderBy(F.desc("bin")), ("low", "high")
+    envelopes = histogram.withColumns({name: F.max(name).over(worst_first) for name in bounds})
+    return envelopes.groupBy(*CLASS).agg(*[F.sum(F.col("hits") * F.col(name)).alias(name) for name in bounds])
+
+
+def _split_bins(boxes: DataFrame) -> DataFrame:
+    """Extend each box's bin by where it lies among a few random boxes of that bin, which each get a bin alone."""
+    draw = random_bits(0, ["bin", "place"])
+    pivots = (
+        boxes.groupBy(*_BIN, F.pmod(draw, F.lit(_PIVOTS)))
+        .agg(F.min_by("place", draw).alias("pivot"))
+        .groupBy(*_BIN)
+        .agg(F.collect_list("pivot").alias("pivots"))
     )
+    ahead = F.size(F.filter("pivots", lambda pivot: pivot < F.col("place")))
+    part = 2 * ahead + F.array_contains("pivots", F.col("place")).cast("int")
+    return join_lookup(boxes, pivots, _BIN).withColumn("bin", F.array_append("bin", part)).drop("pivots")
 
 
 def metrics_records(classes: DataFrame) -> DataFrame:
@@ -173,8 +210,10 @@ def metrics_records(classes: DataFrame) -> DataFrame:
     return classes.groupBy("model").agg(record.alias("metrics"))
 
 
-def compare_models(judged: DataFrame, histogram: DataFrame, before: str, after: str) -> DataFrame:
-    """Both models' average precision per class on the images they share, beside two versions' object counts."""
+def compare_models(
+    judged: DataFrame, histogram: DataFrame, before: str, after: str, versions: Collection[int]
+) -> DataFrame:
+    """Both models' average precision per class on the images they share, beside some versions' object counts."""
     pair = judged.where(F.col("model").isin(before, after))
     shared = pair.withColumn("models", F.count("*").over(Window.partitionBy("image_key"))).where(F.col("models") == 2)
     scores = average_precision(match_boxes(shared)).groupBy("class_name").agg(
@@ -184,7 +223,7 @@ def compare_models(judged: DataFrame, histogram: DataFrame, before: str, after:
     objects = histogram.groupBy("class_name").agg(
         *[
             F.max(F.when(F.col("version") == version, F.col("objects"))).alias(f"objects_v{version}")
-            for version in (0, 1)
+            for version in versions
         ]
     )
     return scores.join(objects, "class_name", "right").fillna(0, ["targets"])

@@ -48,6 +48,10 @@ def mask_targets(masks: DataFrame) -> DataFrame:
     return targets.select("mask_key", "instance", "target_no", *CORNERS, area.alias("area"), *constants)
 
 
+def is_picture() -> Column:
+    return key_matches("walkers/", "[^/]+/PNGImages/.+")
+
+
 def _files(objects: DataFrame) -> DataFrame:
     key = F.col("object_key")
     files = objects.where(key_matches("walkers/", "[^/]+/(?:PNGImages|PedMasks)/.+"))
@@ -89,17 +93,19 @@ def split_sets(pairs: DataFrame, seed: int = 0) -> DataFrame:
     return dealt.drop("group_size")
 
 
-def average_best_iou(pairs: DataFrame, masks: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per set, the mean over targets of the best overlap with a box that survives suppression (0 without boxes)."""
+def best_overlap_sum(boxes: Column) -> Column:
+    """The sum over the row's ``targets`` of each one's greatest overlap with any of the boxes."""
 
-    def best_overlaps(kept: Column) -> Column:
-        return F.transform(
-            "targets",
-            lambda target: F.aggregate(kept, F.lit(0.0), lambda best, box: F.greatest(best, iou(box, target))),
-        )
+    def best_overlap(target: Column) -> Column:
+        return F.aggregate(boxes, F.lit(0.0), lambda best, box: F.greatest(best, iou(box, target)))
 
+    return total(F.transform("targets", best_overlap))
+
+
+def average_best_iou(pairs: DataFrame, masks: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per set, the mean over targets of the best overlap with a box that survives suppression (0 without boxes)."""
     pictures = pairs.join(masks.where(F.size("targets") > 0), "mask_key").join(predictions, "image_key")
-    overlap = total(let(suppress_overlaps(F.col("boxes")), best_overlaps))
+    overlap = let(suppress_overlaps(F.col("boxes")), best_overlap_sum)
     scored = pictures.select("set_name", F.size("targets").alias("count"), overlap.alias("overlap"))
     return scored.groupBy("set_name").agg(
         F.count("*").alias("pictures"),

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.pictures import crop_values
 from modelyard.operators.scoring import LinearModel
+from modelyard.plans.staging import stage
+from modelyard.sources.tables import literal_rows, read_table
 from modelyard.sources.versioned import VersionedTable
 from modelyard.versioning.jobs import commit_training_sets
-from modelyard.vision import jobs, pets, sql
+from modelyard.vision import digits, jobs, pets, sql
 from modelyard.vision.inference import PictureClassifier
 from tests import odd_rows
 from tests.pictures import block_features, central_features, cropped, decode_png, encode_png, noise, resized
@@ -182,3 +184,39 @@ def test_the_search_stops_weak_trials_and_keeps_the_best(spark, large, output):
     for longer, shorter in itertools.permutations(trials, 2):
         assert longer.rounds <= shorter.rounds or losses[longer.trial_no, shorter.rounds] <= shorter.loss
     assert LinearModel.load(VersionedTable(spark, f"{output}/model"), "digits").weights.shape == (784, 10)
+
+
+def test_the_search_does_not_depend_on_partitions(spark, data):
+    examples = stage(digits.read_examples(read_table(spark, data.path, "bucket_objects")))
+    few, many = (
+        digits.search(stage(examples.where("subset = 'train'").repartition(count)), examples.where("subset = 'val'"))
+        for count in (2, 32)
+    )
+    assert [trial.number for trial in few] == [trial.number for trial in many]
+    assert [trial.loss for trial in few] == pytest.approx([trial.loss for trial in many])
+
+
+def test_saved_versions_each_give_their_own_reply(spark, new_dataset, output):
+    commit = {"repo": "r", "commit_no": 0, "commit_id": "c", "file_type": "FILE"}
+    files = {"/images/eval/dog.1.jpg": encode_png(noise(0, 30, 30, 3)), "/images/eval/cat.1.jpg": None}
+    data = new_dataset().add("repo_files", [commit | {"path": path, "content": files[path]} for path in files])
+    # Only the constant input has a weight, so the odds of a cat are 1 to 3 and then 4 to 1.
+    odds = {(1, "old"): 1 / 3, (2, "new"): 4}
+    versions = [("r", *version, [math.log(of_cat) / 2] + [0.0] * 6) for version, of_cat in odds.items()]
+    schema = "repo string, version int, version_name string, weights array<double>"
+    VersionedTable(spark, f"{output}/models").append(literal_rows(spark, versions, schema))
+
+    dog, cat = files
+    old = [("r", 1, dog, "old", False, 0, 0.75, "dog"), ("r", 1, cat, "old", False, 1, None, "???")]
+    new = [("r", 2, dog, "new", True, 0, 0.2, "cat"), ("r", 2, cat, "new", True, 1, None, "???")]
+    assert_same(jobs.pet_saved_version_scoring(spark, data.path, output), old + new)
+    assert_same(jobs.pet_saved_version_scoring(spark, data.path, output, "r", "old"), old)
+    assert_same(jobs.pet_saved_version_scoring(spark, data.path, output, latest=True), new)
+    for names, message in ((["other"], "no model named 'other'"), (["r", "newest"], "no version named 'newest'")):
+        with pytest.raises(LookupError, match=message):
+            jobs.pet_saved_version_scoring(spark, data.path, output, *names)
+
+
+def test_the_latest_saved_versions_are_right_on_evaluation_pictures(spark, large):
+    replies = jobs.pet_saved_version_scoring(spark, large).where("latest AND p_dog IS NOT NULL").collect()
+    assert np.mean([row.reply == pets.PET_NAMES[row.label] for row in replies]) >= 0.7

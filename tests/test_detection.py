@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.vision import detections, jobs, sql
+from modelyard.sources.tables import literal_rows
+from modelyard.sources.versioned import VersionedTable
+from modelyard.vision import detections, jobs, precision, sql
 from modelyard.vision.annotations import CLASS_NAMES
 from tests.pictures import decode_png, encode_png, noise
 from tests.support import assert_same, grouped, json_lines, tuples
@@ -130,23 +132,24 @@ def iou(a, b) -> float:
     return shared / union if union > 0 else 0.0
 
 
-def match(predictions: dict, targets: dict) -> list[tuple]:
+def match(predictions: dict, targets: dict, least_iou: float = 0.5) -> list[tuple]:
     rows = []
     for (model, key), boxes in predictions.items():
         taken = set()
         for number, corners, label, score in boxes if targets.get(key) is not None else ():
             overlaps = [iou(corners, target) for _, target in targets[key]]
             best = overlaps.index(max(overlaps)) if overlaps else None
-            hit = label in dict(targets[key]) and overlaps[best] >= 0.5 and best not in taken
+            hit = label in dict(targets[key]) and overlaps[best] >= least_iou and best not in taken
             taken |= {best} if hit else set()
             rows.append((model, key, number, label, score, best, max(overlaps, default=None), hit))
     return rows
 
 
-def evaluate(predictions: dict, targets: dict) -> tuple[list[tuple], list[tuple]]:
+def evaluate(predictions: dict, targets: dict, least_iou: float = 0.5) -> tuple[list[tuple], list[tuple]]:
     """The rows of the curves and of the per-class summary."""
     counts = Counter((model, label) for model, key in predictions for label, _ in targets.get(key) or ())
-    by_class = grouped(sorted(match(predictions, targets), key=lambda r: (-r[4], r[1], r[2])), lambda r: (r[0], r[3]))
+    ranked = sorted(match(predictions, targets, least_iou), key=lambda row: (-row[4], row[1], row[2]))
+    by_class = grouped(ranked, lambda row: (row[0], row[3]))
     curves, classes = [], []
     for (model, label), count in counts.items():
         boxes = by_class.get((model, label), [])
@@ -322,3 +325,37 @@ def test_average_best_overlap(spark, data, pairs, pedestrians, predictions):
         for name, rows in sets.items()
     ]
     assert_same(jobs.walker_average_best_iou(spark, data.path), expected)
+
+
+def test_a_class_of_equal_scores_is_estimated_without_ranking_it(spark, monkeypatch):
+    hits = np.random.default_rng(0).random(20_000) < np.linspace(0.9, 0.1, 20_000)
+    rows = [("m", f"{n:05}", [(0, 1, 0.5, hit)], [1]) for n, hit in enumerate(hits.tolist())]
+    box = "struct<box_no: int, label: int, score: float, true_positive: boolean>"
+    schema = f"model string, image_key string, matches array<{box}>, target_labels array<int>"
+    matched = literal_rows(spark, rows, schema)
+    envelope = np.maximum.accumulate((hits.cumsum() / np.arange(1, 20_001))[::-1])[::-1]
+    monkeypatch.delattr(precision, "with_sequence")
+    assert precision.estimate_average_precision(matched).first().ap == pytest.approx((envelope * hits).mean(), abs=0.01)
+
+
+def test_the_pedestrian_detector_takes_exactly_the_usable_pictures(spark, data, pairs, pedestrians, output):
+    objects, result = data.objects(), jobs.walker_detector_train(spark, data.path, output).collect()
+    usable = {
+        key: list(pedestrians[mask].values())
+        for key, _, _, mask, aligned in pairs
+        if aligned and mask in pedestrians and decode_png(objects[key]) is not None
+    }
+    assert sorted(row.image_key for row in result) == sorted(usable)
+    assert {row["image_key"] for row in json_lines(f"{output}/left_out")} == {pair[0] for pair in pairs} - usable.keys()
+    for row in result:
+        best = [max((iou(box, target) for box in row.boxes), default=0) for target in usable[row.image_key]]
+        assert (row.targets, row.iou_sum) == (len(best), pytest.approx(sum(best)))
+        boxes = [(number, box, 1, score) for number, (box, score) in enumerate(zip(row.boxes, row.scores, strict=True))]
+        assert suppress(boxes) == boxes and all(0 <= score <= 1 for score in row.scores)
+
+
+def test_the_pedestrian_detector_finds_held_out_pedestrians(spark, large, output):
+    held_out = jobs.walker_detector_train(spark, large, output).where("subset = 'val'").collect()
+    average = sum(row.iou_sum for row in held_out) / sum(row.targets for row in held_out)
+    assert average >= 0.75
+    assert_same(VersionedTable(spark, f"{output}/validation").read(), [(average,)])

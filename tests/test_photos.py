@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import itertools
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from modelyard.operators.scoring import LinearModel
 from modelyard.sources.versioned import VersionedTable
 from modelyard.vision import jobs, photos, sql
-from modelyard.vision.detector import RegionDetector
+from modelyard.vision.detector import RegionDetector, propose_regions
 from tests.pictures import decode_png, encode_png, noise
 from tests.support import assert_same, softmax, tuples, write_files
+from tests.test_detection import evaluate, read_targets
 
 VALIDATION_PHOTOS = sql.TRAINING_PHOTOS.replace("Main/train", "Main/val")
 
@@ -143,12 +145,46 @@ def test_the_trained_detector_finds_held_out_objects(spark, data, output):
     runs = jobs.detector_train_and_search(spark, data.path, output).collect()
     trials, (tuned,) = ([run for run in runs if run.phase == phase] for phase in ("search", "fine_tune"))
     assert sorted(trial.trial_no for trial in trials) == list(range(32))
-    (best,) = (trial for trial in trials if trial.best)
-    assert (best.rounds, best.mean_ap) == max((trial.rounds, trial.mean_ap) for trial in trials)
+    best = max(trials, key=lambda trial: (trial.rounds, trial.mean_ap, -trial.trial_no))
+    published = tuned if tuned.mean_ap > best.mean_ap else best
+    assert [run for run in runs if run.best] == [published]
     assert (tuned.trial_no, tuned.table_version) == (best.trial_no, 1)
     assert min(best.mean_ap, tuned.mean_ap) > 0.5
 
-    # The saved model, run as an ordinary detector, earns the score that the search reported.
+    # The latest saved model, run as an ordinary detector, earns the score that the search reported.
     detector = RegionDetector(LinearModel.load(VersionedTable(spark, f"{output}/detector"), "detector"))
     classes = jobs.photo_detector_evaluation(spark, data.path, detector)
-    assert classes.first().mean_ap == pytest.approx(tuned.mean_ap, abs=1e-4)
+    assert classes.first().mean_ap == pytest.approx(published.mean_ap, abs=1e-4)
+
+
+def test_small_and_separate_objects_of_one_colour_are_each_proposed():
+    pixels = np.full((504, 504, 3), 128, np.uint8)
+    pixels[10:30, 40:60] = pixels[300:301, 200:201] = pixels[100:140, 100:105] = pixels[135:140, 80:105] = (226, 30, 30)
+    boxes = propose_regions(pixels)[0].tolist()
+    objects, together = [[40, 10, 60, 30], [80, 100, 105, 140], [200, 300, 201, 301]], [40, 10, 201, 301]
+    assert sorted(boxes) == sorted([[0, 0, 504, 504], *objects, together])
+
+
+def test_a_detector_is_graded_on_the_listed_photos_or_on_a_stored_table(spark, data, predict, output):
+    objects, boxes, targets = data.objects(), {}, {}
+    for key, *_, xml in tuples(data.sql(VALIDATION_PHOTOS)):
+        if prediction := predict(decode_png(objects[key])):
+            corners, labels, scores = np.reshape(prediction[0], (-1, 4)), prediction[1], np.float32(prediction[2])
+            order = np.argsort(-scores, kind="stable").tolist()
+            boxes["detector", key] = [(n, corners[n], int(labels[n]), float(scores[n])) for n in order]
+            targets[key] = read_targets(xml.encode())
+    expected = [row[1:] for row in evaluate(boxes, targets, least_iou=0.15)[1]]
+    assert expected[0][-1] > 0.1
+    assert_same(jobs.photo_detector_evaluation(spark, data.path, least_iou=0.15), expected)
+    jobs.photo_val_table_sample(spark, data.path, output, count=100_000)
+    stored = jobs.photo_detector_evaluation(spark, data.path, least_iou=0.15, table=f"{output}/val", version=0)
+    assert_same(stored, expected)
+
+
+def test_a_stored_table_is_counted_without_its_pictures_and_numbered_by_version(spark, data, output, capsys):
+    jobs.photo_table_append_version(spark, data.path, output)
+    jobs.class_histogram(spark, "unused", f"{output}/train").explain("formatted")
+    assert set(re.findall("ReadSchema: (.*)", capsys.readouterr().out)) == {"struct<annotations:string>"}
+    keys = sorted(data.sql(sql.TRAINING_PHOTOS)["key"].to_pylist())
+    ordinals = jobs.photo_row_ordinals(spark, "unused", f"{output}/train", 0)
+    assert_same(ordinals.select("position", "key"), enumerate(keys))
