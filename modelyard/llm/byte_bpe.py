@@ -99,7 +99,8 @@ class ByteCodec:
             alike, at_once = np.flatnonzero(depths == depth), max(_LEAVES_AT_ONCE >> depth, 64)
             for first in range(0, len(alike), at_once):
                 some = alike[first : first + at_once]
-                places, leaves = ranges(starts[some], lengths[some]), ranges(np.arange(len(some)) << depth, lengths[some])
+                places = ranges(starts[some], lengths[some])
+                leaves = ranges(np.arange(len(some)) << depth, lengths[some])
                 parts = np.full(len(some) << depth, _NO_PART)
                 parts[leaves] = self.byte_ids[data[places]]
                 self._merge(parts, depth)

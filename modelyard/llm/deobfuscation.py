@@ -116,7 +116,9 @@ class CharacterModel:
         restored = readings[arcs, np.arange(len(codes))][arcs != _DROPPED][:-1].tobytes().decode("utf-32-le")
         return pc.split_pattern(pa.array([restored]), END_OF_TEXT).flatten()
 
-    def best_arcs(self, symbols: np.ndarray, arc_costs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    def best_arcs(
+        self, symbols: np.ndarray, arc_costs: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
         """Viterbi over all lattices in step: the arc that the cheapest path takes at each place.
 
         ``symbols`` and ``arc_costs`` have a row per arc and a column per place. Each lattice keeps

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow_udfs import from_matrix
+from modelyard.functions.graphs import smallest_reachable
 from modelyard.llm.batches import chunked_udf
 from modelyard.llm.columns import wide_hash
-from modelyard.llm.components import connected_components, smallest_reachable
+from modelyard.llm.components import connected_components
 from modelyard.llm.vectors import one_per_id, padded_matrix
 from modelyard.operators.joins import join_lookup
 from modelyard.plans.sizing import broadcast_if_small
@@ -53,8 +54,8 @@ class SignHash:
         """Each vector's signature per table, and its sketch."""
         units = _unit_rows(vectors)
         # Rows are drawn in order, so a batch of narrower vectors sees the same hyperplanes, cut short.
-        planes = np.random.default_rng(self.seed).standard_normal((units.shape[1], _SKETCH_BITS + self.tables * self.bits))
-        signs = units @ planes > 0
+        shape = units.shape[1], _SKETCH_BITS + self.tables * self.bits
+        signs = units @ np.random.default_rng(self.seed).standard_normal(shape) > 0
         signatures = signs[:, _SKETCH_BITS:].reshape(len(units), self.tables, self.bits) @ (1 << np.arange(self.bits))
         sketches = np.packbits(signs[:, :_SKETCH_BITS], axis=1).view(np.int64)
         return pa.StructArray.from_arrays([from_matrix(signatures), from_matrix(sketches)], ["signatures", "sketch"])

@@ -96,15 +96,17 @@ def document_languages(spark: SparkSession, data: str) -> DataFrame:
 def document_token_counts(
     spark: SparkSession, data: str, cache: str | None = None, tokenizer: str = COUNTING_TOKENIZER, limit: int = 512
 ) -> DataFrame:
-    """Count every document's tokens and flag those over a limit; a rerun with the same `cache` encodes only new texts."""
+    """Count every document's tokens and flag those over a limit; texts that ``cache`` knows aren't encoded again."""
     docs = read_corpus_table(spark, data, "documents", wide=True)
     counter = TokenCounter.from_file(tokenizer_path(tokenizer))
     counts = count_tokens(docs, counter, output_folder(spark, cache, "token_counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
-def nearest_embeddings(spark: SparkSession, data: str, k: int = 20, query_every: int = 20, scale: float = 64) -> DataFrame:
-    """Find exactly the `k` highest inner products of each embedding whose id is divisible by `query_every`."""
+def nearest_embeddings(
+    spark: SparkSession, data: str, k: int = 20, query_every: int = 20, scale: float = 64
+) -> DataFrame:
+    """Find exactly the ``k`` highest inner products of each embedding whose id is divisible by ``query_every``."""
     embeddings = read_corpus_table(spark, data, "embeddings")
     return top_inner_products(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k=k, scale=scale)
 

@@ -32,6 +32,7 @@ _VALUES_AT_ONCE = 1 << 20
 # Bounds are widened by this share, which is far more than floating point can lose.
 _ROUNDING = 1e-9
 _LONGEST = 2.0**31
+_FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
 @dataclass(frozen=True)
@@ -116,7 +117,7 @@ def top_inner_products(
     def search(visiting: DataFrame, visited: DataFrame) -> DataFrame:
         copies = visited.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
         both = visiting.groupBy("group", "block").cogroup(copies.groupBy("group", "block"))
-        return both.applyInArrow(lambda left, right: tiles.search(left, right), "query_id long, vec_id long, score long")
+        return both.applyInArrow(lambda left, right: tiles.search(left, right), _FOUND)
 
     opening = queries.withColumns({"block": F.lit(0), "floor": F.lit(-math.inf)})
     found = search(opening, ranked.where(F.col("block") == 0))

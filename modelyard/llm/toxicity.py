@@ -79,9 +79,9 @@ class ToxicityModel:
         )
         terms = lexicon["term"].combine_chunks().cast(pa.string())
         numbered = docs.sparkSession.createDataFrame(pa.table({"term": terms, "number": np.arange(len(terms))}))
-        causes = uses.where(F.col("toxic") == 1).join(F.broadcast(numbered), "term").select("doc_id", "number").toArrow()
+        causes = uses.where(F.col("toxic") == 1).join(F.broadcast(numbered), "term").select("doc_id", "number")
         in_harmless = np.append(lexicon["in_any"].to_numpy() - lexicon["in_toxic"].to_numpy(), total - toxic)
-        weights = _fit(causes.sort_by([("doc_id", "ascending"), ("number", "ascending")]), toxic, in_harmless)
+        weights = _fit(causes.toArrow().sort_by([(name, "ascending") for name in causes.columns]), toxic, in_harmless)
         matters = weights[:-1] > 1e-6
         return cls(characters, terms.filter(matters), weights[:-1][matters], float(weights[-1]))
 

@@ -77,10 +77,8 @@ def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataF
     A full index is worth storing if rules change often. For one scan, ``only`` the trigrams that
     its queries ask about are needed, and all others are dropped before the shuffle.
     """
-    doc_id = F.col("doc_id")
-    texts = docs.select(
-        block_of(doc_id).alias("block"), bit_of(doc_id).alias("bit"), F.lower(whole_text()).cast("binary").alias("bytes")
-    )
+    doc_id, lowered = F.col("doc_id"), F.lower(whole_text()).cast("binary")
+    texts = docs.select(block_of(doc_id).alias("block"), bit_of(doc_id).alias("bit"), lowered.alias("bytes"))
     # Bytes can be cut at any place at once, where a string would be walked from its start each time.
     places = texts.select("*", F.explode(F.sequence(F.lit(1), F.greatest(F.length("bytes") - 2, F.lit(1)))).alias("at"))
     uses = places.select(F.substring("bytes", F.col("at"), 3).cast("string").alias("trigram"), "block", "bit")
@@ -152,6 +150,7 @@ def _node(kind, value) -> set[str] | Query:
 
 
 def _choice(options: list[set[str] | Query]) -> set[str] | Query:
-    if all(isinstance(option, set) for option in options) and len(spellings := set().union(*options)) <= _MOST_SPELLINGS:
+    is_spelt_out = all(isinstance(option, set) for option in options)
+    if is_spelt_out and len(spellings := set().union(*options)) <= _MOST_SPELLINGS:
         return spellings
     return _combined(False, map(_as_query, options))

@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "Two words",
     "two\tWORDS\n",
     "12345 !!!",
-    "It's  \n\n they'RE  here  x\x1c y\x85 z  ",
-    "naïve café É é ß İ 日本語の文章 😀😀 á \x00   end",
+    "It's  \n\n they'RE\u00a0 here\u2003 x\x1c y\x85 z  ",
+    "naïve café É é ß İ 日本語の文章 😀😀 a\u0301 \x00 \u2028 end",
     "before <|endoftext|> after<|endoftext|>",
 ]
 # Names that the operators use for helper and result columns.

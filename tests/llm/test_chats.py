@@ -18,13 +18,15 @@ def test_snapshots_collapse_into_the_conversations_that_continue_them(spark):
     branch = [*HISTORY[:2], ("assistant", "Hey")]
     rows = [row for length in range(1, 6) for row in logged(length, HISTORY[:length])]
     rows += logged(6, HISTORY, first=70_000 - 4_467) + logged(7, branch) + logged(8, HISTORY[1::-1])
-    rows += logged(9, [("user", "Be brief.")]) + logged(10, [("user", "again")] * 2) + logged(11, [("user", "again")] * 4)
+    rows += logged(9, [("user", "Be brief.")])
+    rows += logged(10, [("user", "again")] * 2) + logged(11, [("user", "again")] * 4)
     expected = [(5, 5, 2), (7, 3, 1), (8, 2, 1), (9, 1, 1), (11, 4, 1)]
     assert_same(maximal_conversations(table(spark, "conversations", rows)), expected)
 
 
 def test_the_job_renders_every_conversation_with_its_learned_spans(spark, corpus):
-    conversations = grouped(sorted(corpus.rows("conversations"), key=lambda row: row["turn"]), lambda row: row["conv_id"])
+    in_order = sorted(corpus.rows("conversations"), key=lambda row: row["turn"])
+    conversations = grouped(in_order, lambda row: row["conv_id"])
     result = jobs.chat_training_texts(spark, corpus.path).collect()
     assert sorted(row.conv_id for row in result) == sorted(conversations)
     for row in result:

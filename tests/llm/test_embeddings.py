@@ -70,7 +70,8 @@ def test_a_search_over_many_blocks_equals_brute_force_despite_ties(spark):
     whole = np.floor(4 * vectors.astype(float)).astype(np.int64)
     expected = []
     for query in range(0, 900, 10):
-        ranked = sorted((-score, number) for number, score in enumerate((whole @ whole[query]).tolist()) if number != query)
+        scores = (whole @ whole[query]).tolist()
+        ranked = sorted((-score, number) for number, score in enumerate(scores) if number != query)
         expected += [(query, rank, number, -score) for rank, (score, number) in enumerate(ranked[:7], 1)]
     rows = table(spark, "embeddings", list(enumerate(vectors.tolist())))
     assert_same(top_inner_products(rows.where("vec_id % 10 = 0"), rows, k=7, scale=4, block_values=32 * 200), expected)

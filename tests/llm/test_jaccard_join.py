@@ -80,18 +80,20 @@ def test_the_tree_finds_all_similar_sets_and_rules_out_most_others():
     sets, plain = shingle_sets(pa.array(texts), 3), [plain_shingles(text, 3) for text in texts]
     tree, everything = CountTree(sets, Jaccard.at_least(0.9)), np.ones(len(sets), bool)
     for probe, own in zip(sets[::3], plain[::3]):
-        assert sorted(tree.similar(probe, everything)) == [n for n, other in enumerate(plain) if is_similar(own, other, 0.9)]
+        similar = [number for number, other in enumerate(plain) if is_similar(own, other, 0.9)]
+        assert sorted(tree.similar(probe, everything)) == similar
         assert len(tree.candidates(probe, everything)) <= 6
 
 
 def test_ties_link_and_odd_rows_have_their_stated_result(spark):
     words = random_words(random.Random(2), 13)
     nine, ten, eleven = (" ".join(words[: shingles + 2]) for shingles in (9, 10, 11))
-    rows = [(3, nine), (2, ten.upper()), (4, None), (5, ""), (6, " "), (None, nine), (7, "x y"), (7, "x y"), (8, "X  y")]
-    rows += [(9, "É"), (10, "é"), (11, eleven.replace(words[0], "other"))]
+    rows = [(3, nine), (2, ten.upper()), (4, None), (5, ""), (6, " "), (None, nine), (7, "x y"), (7, "x y")]
+    rows += [(8, "X  y"), (9, "É"), (10, "é"), (11, eleven.replace(words[0], "other"))]
     docs = with_clashing_columns(table(spark, "documents", rows))
-    expected = [(3, 9, 2), (2, 10, 2), (4, 0, 4), (5, 0, 5), (6, 0, 6), (None, 9, None), (7, 1, 7), (7, 1, 7), (8, 1, 7)]
-    assert_same(jaccard_components(docs, width=3, similarity=0.9), [*expected, (9, 1, 9), (10, 1, 10), (11, 11, 11)])
+    expected = [(3, 9, 2), (2, 10, 2), (4, 0, 4), (5, 0, 5), (6, 0, 6), (None, 9, None), (7, 1, 7), (7, 1, 7)]
+    expected += [(8, 1, 7), (9, 1, 9), (10, 1, 10), (11, 11, 11)]
+    assert_same(jaccard_components(docs, width=3, similarity=0.9), expected)
 
 
 def test_dropping_keeps_whole_rows_and_takes_an_empty_table(spark):

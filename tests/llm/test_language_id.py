@@ -21,7 +21,8 @@ def invented_text(rng: random.Random, language: int, words: int) -> str:
 def test_the_job_is_accurate_without_the_held_out_labels(spark, corpus, new_dataset):
     docs = corpus.rows("documents")
     held_out = {row["doc_id"] for row in docs if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1}
-    data = new_dataset().add("documents", [row | {"lang": "hidden"} if row["doc_id"] in held_out else row for row in docs])
+    masked = [row | {"lang": "hidden"} if row["doc_id"] in held_out else row for row in docs]
+    data = new_dataset().add("documents", masked)
     result = {row.doc_id: row for row in jobs.document_languages(spark, data.path).collect()}
     assert {doc_id for doc_id, row in result.items() if row.held_out} == held_out
     for row in docs:

@@ -48,8 +48,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, new_dataset,
 @pytest.mark.parametrize(("number", "kept"), list(enumerate([2, 13, 14, 26, 14])))
 def test_a_stage_takes_odd_rows_and_no_rows(spark, number, kept):
     _, apply = corpus_pipeline.STAGES[number]
-    rows = [*enumerate(ODD_TEXTS), (None, None), *[(50, "some plain prose", "en")] * 2]
-    result = apply(spark, with_clashing_columns(table(spark, "documents", [*rows, (51, "0 " * 200_000, None, "s")])), "")
+    rows = [*enumerate(ODD_TEXTS), (None, None), *[(50, "some plain prose", "en")] * 2, (51, "0 " * 200_000, None, "s")]
+    result = apply(spark, with_clashing_columns(table(spark, "documents", rows)), "")
     count = len(result.select("doc_id").collect())
     # The mix takes the long text once or twice, and all others twice.
     assert count in (kept - (apply is corpus_pipeline.mix_to_weights), kept)

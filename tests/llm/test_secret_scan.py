@@ -19,7 +19,7 @@ LEAKS = [
     f'😀é token = "{HEX}" and {ACCESS}',
     "PassWord:'abcdefgh' API_KEY=short apikey  =  12345678",
     "token=secret: swallowed-by-the-short-match",
-    "toKen=not-folded ſecret=not-folded",
+    "to\u212aen=not-folded ſecret=not-folded",
     f"{HEX[1:]} {ACCESS[:-1]} {HEX}{HEX}G{HEX} AKIA{ACCESS}",
     f"{HEX} " * 3000 + "word " * 100_000 + "passwd=at-the-very-end",
 ]

@@ -22,7 +22,8 @@ from modelyard.sources.tables import literal_rows
 from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
 from tests.support import assert_same
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\x85", "\x1c", " ", "'", "s", "ll", "a", "é", "1", "!", "語", "<|endoftext|>"]
+SPACES = [" ", " ", "\n", "\t", "\xa0", "\x85", "\x1c", "\u2003"]
+FRAGMENTS = [*SPACES, "'", "s", "ll", "a", "é", "1", "!", "語", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join), min_size=1)
 
 
@@ -65,7 +66,9 @@ def test_any_texts_encode_and_count_as_in_the_libraries(codec, encoding, counter
     assert counter.count(pa.array(texts)).to_pylist() == [len(tokenizer.encode(text)) for text in texts]
 
 
-@pytest.mark.parametrize(("name", "pattern"), [(BPE_RANKS, SPLIT_PATTERN), ("byte_bpe_multi_50k.tiktoken", r"[^.]+|\.")])
+@pytest.mark.parametrize(
+    ("name", "pattern"), [(BPE_RANKS, SPLIT_PATTERN), ("byte_bpe_multi_50k.tiktoken", r"[^.]+|\.")]
+)
 def test_long_pieces_and_tied_pairs_merge_as_in_the_library(name, pattern):
     rng = random.Random(0)
     texts = [letter * length for letter in "a! é" for length in (*range(1, 40), 255, 256, 1001)]
@@ -95,7 +98,7 @@ def test_odd_rows_and_ids_have_their_stated_result(spark, codec):
 def test_the_counting_job_equals_the_library(spark, corpus, tokenizer):
     texts = {row["doc_id"]: row["text"] or "" for row in corpus.rows("documents")}
     counts = map(len, tokenizer.encode_batch(list(texts.values()), add_special_tokens=False))
-    expected = [(doc_id, len(text.encode()), count, count > 512) for (doc_id, text), count in zip(texts.items(), counts)]
+    expected = [(doc_id, len(texts[doc_id].encode()), count, count > 512) for doc_id, count in zip(texts, counts)]
     assert_same(jobs.document_token_counts(spark, corpus.path), expected)
 
 

@@ -24,7 +24,7 @@ HARMLESS = "you are a good kind friend and i see the little garden is full of tr
 def model(spark):
     rng = random.Random(0)
     labels = [(number, None, int(number % 5 == 0)) for number in range(600)]
-    texts = [(number, " ".join(rng.choices(HARMLESS, k=20) + rng.sample(INSULTS, toxic))) for number, _, toxic in labels]
+    texts = [(n, " ".join(rng.choices(HARMLESS, k=20) + rng.sample(INSULTS, toxic))) for n, _, toxic in labels]
     odd_labels = [(0, None, 0), (1, None, None), (None, None, 1), (9999, None, 1)]
     docs = with_clashing_columns(table(spark, "documents", [*texts, texts[0], (None, None)]))
     return ToxicityModel.learn(docs, table(spark, "labels", labels + odd_labels))
@@ -40,7 +40,7 @@ def model(spark):
         ("a l o s e r", "a loser"),
         ("stuuuuupiiid looooser", "stupid loser"),
         ("l 0 s 3 r", "loser"),
-        ("id​iot", "idiot"),
+        ("id\u200biot", "idiot"),
         ("Good  trees,\nin 2024 it looks well-kept (full)", "good trees, in 2024 it looks well-kept (full)"),
         ("", ""),
     ],
@@ -102,5 +102,6 @@ def test_held_out_labels_change_no_score(spark, corpus, new_dataset):
     def flipped(row: dict) -> dict:
         return row | {"toxic": 1 - row["toxic"]} if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1 else row
 
-    other = new_dataset().add("documents", corpus.table("documents")).add("labels", [*map(flipped, corpus.rows("labels"))])
+    other = new_dataset().add("documents", corpus.table("documents"))
+    other.add("labels", [*map(flipped, corpus.rows("labels"))])
     assert_same(jobs.document_toxicity(spark, other.path), jobs.document_toxicity(spark, corpus.path))
