@@ -149,7 +149,7 @@ def _links_from_trees(texts: DataFrame, postings: DataFrame, width: int, jaccard
     )
     known = connected_components(search(at_home, "shard"))
 
-    placed = sets.select("id", "shard", "weight").join(known, "id", "left")
+    placed = sets.select("id", "family", "shard", "weight").join(known, "id", "left")
     placed = stage(placed.withColumn("component", F.coalesce("component", "id")))
     visits = stage(_visits(postings, placed))
     if visits.isEmpty():
@@ -159,7 +159,7 @@ def _links_from_trees(texts: DataFrame, postings: DataFrame, width: int, jaccard
 
 
 def _deal_into_shards(postings: DataFrame, limit: int) -> DataFrame:
-    """(id, weight, shard, scouted): each set's shard, and the one that it scouts or else its own again."""
+    """(id, weight, family, shard, scouted): each set's shard, and the one that it scouts or else its own again."""
     sets = stage(postings.groupBy("id").agg(F.max("weight").alias("weight"), F.min("leader").alias("family")))
     shards = math.ceil(2 * sets.agg(F.sum("weight")).first()[0] / limit)
     piece_weight = limit / 2
@@ -172,23 +172,32 @@ def _deal_into_shards(postings: DataFrame, limit: int) -> DataFrame:
     is_scout = uniform("scout", ["id"]) < F.col("weight") * _SCOUTS_PER_PIECE / piece_weight
     hub = F.when(is_scout, F.floor(piece / _PIECES_PER_HUB)).otherwise(piece)
     dealt = join_lookup(sets, families.where(F.col("pieces") > 1), ["family"], "left")
-    return dealt.select("id", "weight", shard_of(piece).alias("shard"), shard_of(hub).alias("scouted"))
+    return dealt.select("id", "weight", "family", shard_of(piece).alias("shard"), shard_of(hub).alias("scouted"))
 
 
 def _visits(postings: DataFrame, placed: DataFrame) -> DataFrame:
-    """(id, component, weight, shard) for every other shard where a set meets one of a greater component."""
+    """(id, component, weight, shard) for the other shards where a set may meet one of a greater component.
+
+    The sets of a family's piece share most of their cells, so routes are worked out once for the piece.
+    """
+    piece = ["family", "shard"]
     sizes = placed.groupBy("component").agg(F.count("*").alias("sets"))
     ranked = join_lookup(placed, sizes, ["component"]).withColumn("rank", F.struct("sets", "component"))
     members = stage(postings.select("id", "cell").join(ranked, "id"))
+
+    spread = members.groupBy("cell").agg(F.max("rank").alias("top"), (F.min("shard") < F.max("shard")).alias("spread"))
+    outranked = stage(join_lookup(members, spread.where("spread"), ["cell"]).where(F.col("rank") < F.col("top")))
     hosts = members.groupBy("cell", F.col("shard").alias("host")).agg(F.max("rank").alias("host_rank"))
-    tops = members.groupBy("cell").agg(F.max("rank").alias("top_rank"))
-    travellers = join_lookup(members, tops, ["cell"]).where(F.col("rank") < F.col("top_rank"))
-    return (
-        join_lookup(travellers, hosts, ["cell"])
-        .where((F.col("host") != F.col("shard")) & (F.col("rank") < F.col("host_rank")))
-        .select("id", "component", "weight", F.col("host").alias("shard"))
-        .distinct()
+    is_worth_it = (F.col("host") != F.col("shard")) & (F.col("rank") < F.col("host_rank"))
+    routes = (
+        join_lookup(outranked.groupBy("cell", *piece).agg(F.min("rank").alias("rank")), hosts, ["cell"])
+        .where(is_worth_it)
+        .groupBy(*piece, "host")
+        .agg(F.max("host_rank").alias("host_rank"))
     )
+    travellers = outranked.select("id", "component", "weight", "rank", *piece).distinct()
+    visits = join_lookup(travellers, routes, piece).where(is_worth_it)
+    return visits.select("id", "component", "weight", F.col("host").alias("shard"))
 
 
 def _tiles(visits: DataFrame, placed: DataFrame, limit: int) -> DataFrame:
