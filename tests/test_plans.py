@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from modelyard.cli import all_jobs
 from modelyard.operators.ordering import running_count, running_max, with_running
 from modelyard.plans.staging import stage
+from modelyard.sources.storage import Folder
+from tests.support import assert_same, tuples
 
 
 @pytest.fixture
@@ -75,3 +77,17 @@ def test_jobs_shuffle_no_more_than_they_must(plan, job, shuffles):
 @pytest.mark.parametrize("job", ["detection_true_positives", "pet_image_augment", "wordpiece_encode"])
 def test_python_runs_once_per_row_despite_later_filters(plan, job):
     assert len(re.findall(r"\(\d+\) \w+EvalPython", plan(job))) == 1
+
+
+@pytest.mark.parametrize("job", ["qa_predictions", "sentiment_features", "store_feature_matrix", "phrase_bank_split"])
+def test_an_exporting_job_can_be_run_again_after_a_stop_between_writes(spark, given, output, monkeypatch, job):
+    publish = Folder.publish
+
+    def publish_then_stop(*what) -> None:
+        publish(*what)
+        raise InterruptedError("a stop made up for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "publish", publish_then_stop)
+        all_jobs()[job](spark, str(given), output)
+    assert_same(*(tuples(all_jobs()[job](spark, str(given), output)) for _ in range(2)))
