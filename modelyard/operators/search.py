@@ -45,7 +45,9 @@ class TrainingSet:
         self._examples = examples.select("features", "label")
         self._inputs = features + 1
         moments = self._mean_products(lambda inputs, labels: inputs, self._inputs)
-        self._moments = moments + RIDGE * max(moments.trace(), 1) / self._inputs * np.eye(self._inputs)
+        # Not by ``solve``: some OpenBLAS builds deadlock in a threaded LU after a fork, as when Spark starts.
+        spreads, axes = np.linalg.eigh(moments)
+        self._inverse = axes / (spreads + RIDGE * max(moments.trace(), 1) / self._inputs) @ axes.T
 
     def advance(self, trials: Sequence[Trial]) -> list[Trial]:
         """Take all trials one pass further."""
@@ -58,7 +60,7 @@ class TrainingSet:
             return (np.eye(classes)[labels, None] - chances).reshape(len(inputs), -1)
 
         # At even odds a probability moves by 1 / classes per unit of its logit.
-        fits = classes * np.linalg.solve(self._moments, self._mean_products(errors, side_by_side.shape[1]))
+        fits = classes * self._inverse @ self._mean_products(errors, side_by_side.shape[1])
 
         def advanced(trial: Trial, fit: np.ndarray) -> Trial:
             matrix = (1 - trial.weight_decay) * trial.model.matrix + trial.learning_rate * fit
