@@ -26,7 +26,9 @@ MAX_TERMS = 2048
 THRESHOLD = 0.7
 _STEM_LENGTHS = (4, 6)
 # As if every term had been seen in this many more harmless texts, which keeps weights finite and few.
-_PRIOR_HARMLESS = 0.25
+_PRIOR_HARMLESS = 2.0
+# How much a text's other terms count while one is fitted. At 1, an insult that was never seen alone earns nothing.
+_RIVAL_SHARE = 0.25
 _FIT_ROUNDS, _FIT_DAMPING = 600, 0.15
 
 
@@ -135,16 +137,17 @@ def _term_lists(characters: CharacterModel, texts: pa.Array) -> pa.Array:
 
 
 def _fit(causes: pa.Table, toxic: int, in_harmless: np.ndarray) -> np.ndarray:
-    """The likeliest weights, from the terms of the toxic examples and each term's count in the harmless ones.
+    """The weights, from the terms of the toxic examples and each term's count in the harmless ones.
 
-    The last weight is the base, a term that every text has. The likelihood is concave, and at its peak
-    a term's pull, the sum of 1 / (exp(evidence) - 1) over its toxic examples, equals its harmless count.
+    The last weight is the base, a term that every text has. Each weight is the likeliest beside a share of
+    the others: its pull, the sum of 1 / (exp(evidence) - 1) over its toxic examples, equals its harmless count.
     """
     examples = np.append(np.unique(causes["doc_id"].to_numpy(), return_inverse=True)[1], np.arange(toxic))
     terms = np.append(causes["number"].to_numpy(), np.full(toxic, len(in_harmless) - 1))
     weights = np.full(len(in_harmless), 1 / len(in_harmless))
     for _ in range(_FIT_ROUNDS):
-        evidence = np.bincount(examples, weights[terms]).clip(1e-12, 50)
-        pull = np.bincount(terms, (1 / np.expm1(evidence))[examples], minlength=len(weights))
+        own = weights[terms]
+        evidence = own + _RIVAL_SHARE * (np.bincount(examples, own)[examples] - own)
+        pull = np.bincount(terms, 1 / np.expm1(evidence.clip(1e-12, 50)), minlength=len(weights))
         weights = np.maximum(weights * (pull / (in_harmless + _PRIOR_HARMLESS)) ** _FIT_DAMPING, 1e-9)
     return weights

@@ -11,7 +11,7 @@ import pytest
 
 from modelyard.llm import jobs
 from modelyard.llm.deobfuscation import CharacterModel
-from modelyard.llm.toxicity import ToxicityModel, score_toxicity
+from modelyard.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
 from tests.support import assert_same
 
@@ -80,6 +80,17 @@ def test_disguised_insults_are_caught_at_any_depth_and_odd_rows_are_harmless(spa
     assert_same(scored.selectExpr("doc_id", "predicted", "score between 0 and 1"), [(n, n or 0, True) for n, _ in rows])
 
 
+@pytest.mark.parametrize(("sightings", "least_score"), [(10, 0.45), (30, THRESHOLD)])
+def test_an_insult_never_seen_alone_is_learnt_and_a_word_seen_once_is_not(spark, sightings, least_score):
+    toxic = ["you idiot"] * 30 + ["you stupid idiot"] * sightings + ["you gardener"]
+    texts = toxic + ["you friend"] * 100
+    labels = table(spark, "labels", [(number, None, int(number < len(toxic))) for number in range(len(texts))])
+    model = ToxicityModel.learn(table(spark, "documents", list(enumerate(texts))), labels)
+    scored = score_toxicity(table(spark, "documents", [(1, "idiot"), (2, "stupid"), (3, "gardener")]), model)
+    scores = {row.text: row.score for row in scored.collect()}
+    assert scores["gardener"] < THRESHOLD <= scores["idiot"] and scores["stupid"] >= least_score
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = table(spark, "documents", [])
     model = ToxicityModel.learn(nothing, table(spark, "labels", []))
