@@ -2,14 +2,16 @@
 
 Each piece of a text has a segment tree over its byte positions, whose root is the leftmost pair of
 least rank. A merge changes three leaves, the two merged parts and the live neighbour to their left,
-so a piece of n bytes takes n log n steps. The trees of a chunk's pieces are updated together.
+so a piece of n bytes takes n log n steps. The trees of a chunk's pieces are updated together, except
+where only a few deep ones are left.
 """
 
 from __future__ import annotations
 
 import base64
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +32,8 @@ _NO_RANK = 2**31 - 1
 _NO_PAIR = _NO_RANK << _POSITION_BITS
 _NO_PART = -1
 _LEAVES_AT_ONCE = 1 << 16
+# A step on arrays costs as much as this many single merges, which adds up in trees beyond this depth.
+_MERGES_PER_STEP, _SHALLOW_DEPTH = 12, 10
 
 
 @dataclass(frozen=True)
@@ -123,8 +127,8 @@ class ByteCodec:
         levels = [pair_at(leaves)]
         for _ in range(depth):
             levels.append(np.minimum(levels[-1][0::2], levels[-1][1::2]))
-        roots = levels[-1]
-        while len(best := roots[roots < _NO_PAIR]):
+        roots, least_trees = levels[-1], _MERGES_PER_STEP if depth > _SHALLOW_DEPTH else 1
+        while len(best := roots[roots < _NO_PAIR]) >= least_trees:
             left = best & 2**_POSITION_BITS - 1
             right = after[left]
             parts[left], parts[right] = best >> _POSITION_BITS, _NO_PART
@@ -134,10 +138,41 @@ class ByteCodec:
             live = np.concatenate([before[left], left])
             levels[0][live], levels[0][right] = pair_at(live), _NO_PAIR
             nodes = np.concatenate([live, right])
-            for below, above in zip(levels, levels[1:]):
+            for below, above in pairwise(levels):
                 least = np.minimum(below[nodes], below[nodes ^ 1])
                 nodes >>= 1
                 above[nodes] = least
+        if len(best):
+            self._merge_singly(*map(memoryview, [parts, before, after, *levels]))
+
+    def _merge_singly(self, parts: memoryview, before: memoryview, after: memoryview, *levels: memoryview) -> None:
+        """Finish the trees one merge at a time. An update climbs only as far as it changes a node."""
+        ranks, roots, climb = self._ranks_by_pair, levels[-1], list(pairwise(levels))
+
+        def update(node: int) -> None:
+            rank = ranks.get(parts[node] << 32 | parts[after[node]], _NO_RANK)
+            levels[0][node] = least = rank << _POSITION_BITS | node
+            for below, above in climb:
+                if (sibling := below[node ^ 1]) < least:
+                    least = sibling
+                node >>= 1
+                if above[node] == least:
+                    return
+                above[node] = least
+
+        for tree in range(len(roots)):
+            while roots[tree] < _NO_PAIR:
+                rank, left = divmod(roots[tree], 2**_POSITION_BITS)
+                right = after[left]
+                parts[left], parts[right] = rank, _NO_PART
+                after[left] = after[right]
+                before[after[left]] = left
+                for leaf in (right, before[left], left):
+                    update(leaf)
+
+    @cached_property
+    def _ranks_by_pair(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.pair_ranks.tolist()))
 
 
 def _joined(lengths: np.ndarray, lists: pa.ListArray) -> pa.ListArray:

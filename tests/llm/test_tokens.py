@@ -77,6 +77,13 @@ def test_long_pieces_and_tied_pairs_merge_as_in_the_library(name, pattern):
     assert ByteCodec.from_file(tokenizer_path(name), pattern).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_deep_trees_that_start_together_and_finish_singly_merge_as_in_the_library(codec, encoding):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("abenst", k=length)) for length in (*range(1030, 2040, 50), 60_000)]
+    texts += ["a" * 30_001, " " * 5000, "=" * 4097]
+    assert codec.encode(pa.array(texts)).to_pylist() == encoding.encode_ordinary_batch(texts, num_threads=1)
+
+
 def test_the_round_trip_job_equals_the_library(spark, corpus, encoding):
     texts = {row["doc_id"]: row["text"] or "" for row in corpus.rows("documents")}
     ids = {doc_id: encoding.encode_ordinary(text) for doc_id, text in texts.items()}
