@@ -29,7 +29,7 @@ from modelyard.llm.count_tree import CountTree
 from modelyard.llm.shingles import BANDS, Jaccard, shingle_sets
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.sampling import random_bits, uniform
-from modelyard.plans.sizing import broadcast_if_small
+from modelyard.plans.sizing import broadcast_if_small, join_few
 from modelyard.plans.staging import stage
 
 SHARD_SHINGLES = 1 << 20
@@ -39,6 +39,7 @@ _SCOUTS_PER_PIECE = 8
 _PIECES_PER_HUB = 8
 _CROWD_SAMPLING = 128
 _MOST_CROWDS = 100_000
+_COUNTS = "id bigint, n_links bigint"
 
 
 def jaccard_components(
@@ -48,7 +49,7 @@ def jaccard_components(
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``similarity``; ``component_id`` is the smallest id reachable by links. No link that matters to
-    that is lost, but pairs that are connected already aren't compared, so links aren't counted.
+    that is lost, but pairs that are connected already aren't compared; ``jaccard_link_counts`` does that.
 
     A null, empty or blank text has no shingles and links with nothing. Texts of any length count in
     full. Rows that share an id all keep their row, and link through any of their texts. A row
@@ -56,9 +57,7 @@ def jaccard_components(
     """
     jaccard = Jaccard.at_least(similarity)
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), whole_text().alias("text"))
-    describe = chunked_udf(partial(_describe, width, jaccard), "size bigint, digest binary, cells array<bigint>")
-    described = texts.select("id", describe("text").alias("set"))
-    rows = stage(described.select(F.monotonically_increasing_id().alias("row"), "id", "set.*"))
+    rows = _described(texts, ["id"], width, jaccard)
     sets = rows.where(F.col("id").isNotNull() & (F.col("size") > 0))
 
     firsts = sets.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("copies"))
@@ -84,6 +83,50 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, similarity: float =
     return docs.join(broadcast_if_small(later), "doc_id", "left_anti")
 
 
+def jaccard_link_counts(
+    docs: DataFrame, *, width: int = 5, similarity: float = 0.8, shard_shingles: int = SHARD_SHINGLES
+) -> DataFrame:
+    """For rows of (doc_id, text), give (doc_id, n_links): the other rows that each is directly linked with.
+
+    Links are those of ``jaccard_components``. Each is verified once, in the tree of one of its two sets, and
+    counted there without being listed. Equal sets are compared as one, but n different near copies cost
+    n² comparisons, spread over bounded tasks.
+
+    A row without id or without words links with nothing, and a tie links. Texts of any length count in full.
+    A repeated row links with its repeats. Other columns are ignored, and no rows give no rows.
+    """
+    jaccard, keys = Jaccard.at_least(similarity), ["doc_id", "content"]
+    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("content", F.xxhash64("text"))
+    rows = _described(texts, keys, width, jaccard).withColumnRenamed("row", "id")
+    rows = rows.withColumn("digest", F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("digest")))
+    distinct = stage(
+        rows.dropna(subset="digest")
+        .groupBy("digest")
+        .agg(F.min(F.struct("id", *keys, "cells")).alias("first"), F.count("*").alias("copies"))
+        .select("digest", "copies", "first.*")
+    )
+    counts = distinct.select("id", (F.col("copies") - 1).alias("n_links"))
+    postings = stage(_shared_cells(distinct, jaccard))
+    if not postings.isEmpty():
+        placed = stage(_deal_into_shards(postings, shard_shingles).withColumn("component", F.col("id")))
+        wanted = distinct.join(placed, "id", "left_semi").select(*keys, "id", "copies")
+        sets = join_few(texts, wanted, keys).drop(*keys).distinct()
+        away = _visits(postings, placed)
+        tiles = _tiles(stage(away.union(placed.select(away.columns))), placed, shard_shingles)
+        searches = join_lookup(tiles, sets, ["id"]).groupBy("shard", "part")
+        counts = counts.union(searches.applyInArrow(lambda tile: _count(tile, width, jaccard), _COUNTS))
+    totals = counts.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(distinct.select("id", "digest"), "id")
+    linked = join_lookup(rows.select("doc_id", "digest"), totals.where(F.col("n_links") > 0), ["digest"], "left")
+    return linked.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def _described(texts: DataFrame, keys: list[str], width: int, jaccard: Jaccard) -> DataFrame:
+    """Each row's ``keys``, with a number as ``row`` and the size, digest and cells of its set; staged."""
+    describe = chunked_udf(partial(_describe, width, jaccard), "size bigint, digest binary, cells array<bigint>")
+    described = texts.select(*keys, describe("text").alias("set"))
+    return stage(described.select(F.monotonically_increasing_id().alias("row"), *keys, "set.*"))
+
+
 def _describe(width: int, jaccard: Jaccard, texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts, width)
     cells = [jaccard.cells(shingles) for shingles in sets]
@@ -138,8 +181,7 @@ def _links_from_trees(texts: DataFrame, postings: DataFrame, width: int, jaccard
     def search(tiles: DataFrame, *keys: str) -> DataFrame:
         return tiles.groupBy(*keys).applyInArrow(lambda tile: _search(tile, width, jaccard), "id bigint, root bigint")
 
-    homes = broadcast_if_small(_deal_into_shards(postings, limit))
-    sets = stage(texts.join(homes, "id").distinct())
+    sets = stage(join_few(texts, _deal_into_shards(postings, limit), ["id"]).distinct())
     at_home = sets.select(
         F.explode(F.array_distinct(F.array("shard", "scouted"))).alias("shard"),
         F.col("id").alias("component"),
@@ -229,3 +271,17 @@ def _search(tile: pa.Table, width: int, jaccard: Jaccard) -> pa.Table:
             components[np.isin(components, merged, kind="sort")] = merged.min()
     changes = np.unique(np.column_stack([before, components])[before != components], axis=0)
     return pa.table({"id": changes[:, 0], "root": changes[:, 1]})
+
+
+def _count(tile: pa.Table, width: int, jaccard: Jaccard) -> pa.Table:
+    """Count, at both ends, the links from a tile's probing sets to its indexed sets of greater id."""
+    sets = shingle_sets(tile["text"].combine_chunks(), width)
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    indexed = np.flatnonzero(tile["indexed"].to_numpy())
+    tree = CountTree([sets[row] for row in indexed], jaccard)
+    counts = np.zeros(len(tile), np.int64)
+    for row in np.flatnonzero(tile["probing"].to_numpy()):
+        found = indexed[tree.similar(sets[row], ids[indexed] > ids[row])]
+        counts[row] += copies[found].sum()
+        counts[found] += copies[row]
+    return pa.table({"id": ids, "n_links": counts}).filter(counts > 0)

@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from functools import partial
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +14,9 @@ import pytest
 from modelyard.llm import jobs, sql
 from modelyard.llm.components import connected_components
 from modelyard.llm.count_tree import CountTree
-from modelyard.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from modelyard.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_link_counts
 from modelyard.llm.shingles import BANDS, Jaccard, shingle_sets
+from modelyard.plans.sizing import join_few
 from modelyard.sources.tables import literal_rows
 from tests.llm.corpus import random_words, smallest_linked, table, with_clashing_columns
 from tests.support import assert_same
@@ -60,6 +63,17 @@ def test_groups_that_span_many_shards_lose_no_link(spark, width, similarity):
     result = jaccard_components(docs, width=width, similarity=similarity, shard_shingles=20_000)
     assert_same(result, [(number, len(sets[number]), root) for number, root in expected.items()])
 
+    degrees = Counter(chain.from_iterable(links))
+    counts = jaccard_link_counts(docs, width=width, similarity=similarity, shard_shingles=20_000)
+    assert_same(counts, [(number, degrees[number]) for number in expected])
+
+
+def test_texts_reach_their_trees_when_their_ids_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("modelyard.llm.jaccard_join.join_few", partial(join_few, max_bytes=0))
+    words = random_words(random.Random(4), 200)
+    docs = table(spark, "documents", list(enumerate(map(" ".join, [words[:100], words[1:100], words[100:]]))))
+    assert_same(jaccard_components(docs), [(0, 96, 0), (1, 95, 0), (2, 96, 2)])
+
 
 @pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9, 0.97])
 def test_similar_sets_share_more_than_the_spare_cells(similarity):
@@ -94,12 +108,15 @@ def test_ties_link_and_odd_rows_have_their_stated_result(spark):
     expected = [(3, 9, 2), (2, 10, 2), (4, 0, 4), (5, 0, 5), (6, 0, 6), (None, 9, None), (7, 1, 7), (7, 1, 7)]
     expected += [(8, 1, 7), (9, 1, 9), (10, 1, 10), (11, 11, 11)]
     assert_same(jaccard_components(docs, width=3, similarity=0.9), expected)
+    degrees = {2: 1, 3: 1, 7: 2, 8: 2}
+    assert_same(jaccard_link_counts(docs, width=3, similarity=0.9), [(n, degrees.get(n, 0)) for n, _ in rows])
 
 
 def test_dropping_keeps_whole_rows_and_takes_an_empty_table(spark):
     docs = with_clashing_columns(table(spark, "documents", [(2, "same"), (1, "same"), (3, None)]))
     assert_same(drop_near_duplicates(docs), docs.where("doc_id != 2"))
     assert drop_near_duplicates(table(spark, "documents", [])).count() == 0
+    assert jaccard_link_counts(table(spark, "documents", [])).count() == 0
 
 
 def test_components_of_long_chains_and_large_stars(spark, many_partitions):
