@@ -30,6 +30,8 @@ DISK_USED = "container_fs_usage_bytes"
 GPU_METRICS = (GPU_USE, GPU_MEMORY_USE)
 CPU_MEMORY_METRICS = (CPU_SECONDS, CPU_CORES, MEMORY_USED, MEMORY_INSTALLED)
 DISK_METRICS = (DISK_LIMIT, DISK_USED)
+# CPU use is a share of the whole cluster's cores, so a selection of pools doesn't apply to those.
+POOL_METRICS = (*GPU_METRICS, CPU_SECONDS, MEMORY_USED, MEMORY_INSTALLED, *DISK_METRICS)
 
 ALL_POOLS = "*"
 HIGH_PERCENT = 80
@@ -46,25 +48,25 @@ def with_all_pools(rows: DataFrame) -> DataFrame:
     return rows.withColumn("pool", F.explode(F.array_distinct(F.array("pool", F.lit(ALL_POOLS)))))
 
 
-def hardware_series(samples: DataFrame, metrics: Collection[str], grid: Grid = EVERY_MINUTE) -> DataFrame:
-    """The series rows of some metrics, for the steps of ``grid``."""
-    return series_for(samples.where(metric_is(*metrics)), grid)
+def hardware_series(
+    samples: DataFrame, metrics: Collection[str], grid: Grid = EVERY_MINUTE, pools: Collection[str] | None = None
+) -> DataFrame:
+    """The series rows of some metrics, for the steps of ``grid``. Samples of other ``pools`` go in the scan."""
+    is_selected = selected(pool(), pools) | ~metric_is(*POOL_METRICS)
+    return series_for(samples.where(metric_is(*metrics) & is_selected), grid)
 
 
-def _in_pools(
-    series: DataFrame, metrics: Collection[str], pools: Collection[str] | None, *more: Column | str
-) -> DataFrame:
-    chosen = series.where(metric_is(*metrics) & selected(pool(), pools))
-    return chosen.select("metric", pool().alias("pool"), *more, "hour", "points")
+def _by_pool(series: DataFrame, metrics: Collection[str], *more: Column | str) -> DataFrame:
+    return series.where(metric_is(*metrics)).select("metric", pool().alias("pool"), *more, "hour", "points")
 
 
 def _value_of(metric: str) -> Column:
     return F.when(metric_is(metric), F.col("value"))
 
 
-def gpu_usage(series: DataFrame, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def gpu_usage(series: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
     """The share of busy GPUs, and their utilisation as the mean over GPU slots of each slot's mean."""
-    values = with_all_pools(instant_values(_in_pools(series, GPU_METRICS, pools, label("gpu").alias("gpu")), grid))
+    values = with_all_pools(instant_values(_by_pool(series, GPU_METRICS, label("gpu").alias("gpu")), grid))
     slots = values.groupBy("step", "pool", "gpu").agg(
         F.count_if(_value_of(GPU_USE) > 0).alias("busy"),
         F.count(_value_of(GPU_USE)).alias("gpus"),
@@ -78,18 +80,14 @@ def gpu_usage(series: DataFrame, pools: Collection[str] | None = None, grid: Gri
     )
 
 
-def cpu_memory_usage(series: DataFrame, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def cpu_memory_usage(series: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
     """CPU use as a share of the whole cluster's cores, and memory use as a share of the pool's own.
 
     ``series`` is read more than once, so stage it.
     """
-    busy = rates(_in_pools(series, [CPU_SECONDS], pools), 60, grid).withColumnRenamed("rate", "value")
-    memory = instant_values(_in_pools(series, [MEMORY_USED, MEMORY_INSTALLED], pools), grid)
-    cores = (
-        instant_values(_in_pools(series, [CPU_CORES], None), grid)
-        .groupBy("step")
-        .agg(F.sum("value").alias("cores"))
-    )
+    busy = rates(_by_pool(series, [CPU_SECONDS]), 60, grid).withColumnRenamed("rate", "value")
+    memory = instant_values(_by_pool(series, [MEMORY_USED, MEMORY_INSTALLED]), grid)
+    cores = instant_values(_by_pool(series, [CPU_CORES]), grid).groupBy("step").agg(F.sum("value").alias("cores"))
     used, installed = F.sum(_value_of(MEMORY_USED)), F.sum(_value_of(MEMORY_INSTALLED))
     per_pool = (
         with_all_pools(busy.unionByName(memory, allowMissingColumns=True))
@@ -104,12 +102,12 @@ def cpu_memory_usage(series: DataFrame, pools: Collection[str] | None = None, gr
     return points.where(F.col("cpu_percent").isNotNull() | F.col("memory_percent").isNotNull())
 
 
-def free_disk(series: DataFrame, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def free_disk(series: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
     """The free space of the disks that report both limit and usage, as a share of all limits."""
     # A digest of the disk's identity travels with every step in place of its long labels.
     disk = F.unhex(F.sha2(F.to_json(F.struct("job", "instance", "labels")), 256)).alias("disk")
     disks = (
-        instant_values(_in_pools(series, DISK_METRICS, pools, disk), grid)
+        instant_values(_by_pool(series, DISK_METRICS, disk), grid)
         .groupBy("step", "pool", "disk")
         .agg(F.max(_value_of(DISK_LIMIT)).alias("limit"), F.max(_value_of(DISK_USED)).alias("used"))
     )
@@ -120,12 +118,12 @@ def free_disk(series: DataFrame, pools: Collection[str] | None = None, grid: Gri
 
 def gauges(samples: DataFrame, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
     """Reduce the charts to one number per pool: the peak for the GPU gauges, the mean for CPU and disk."""
-    series = stage(hardware_series(samples, GPU_METRICS + CPU_MEMORY_METRICS + DISK_METRICS, grid))
+    series = stage(hardware_series(samples, GPU_METRICS + CPU_MEMORY_METRICS + DISK_METRICS, grid, pools))
     peaks = {"allocation_percent": "allocation", "gpu_percent": "gpu", "memory_percent": "gpu_memory"}
     charts = [
-        gpu_usage(series, pools, grid).withColumnsRenamed(peaks),
-        cpu_memory_usage(series, pools, grid).select("step", "pool", F.col("cpu_percent").alias("cpu")),
-        free_disk(series, pools, grid).withColumnRenamed("free_percent", "free_disk"),
+        gpu_usage(series, grid).withColumnsRenamed(peaks),
+        cpu_memory_usage(series, grid).select("step", "pool", F.col("cpu_percent").alias("cpu")),
+        free_disk(series, grid).withColumnRenamed("free_percent", "free_disk"),
     ]
     points = reduce(
         DataFrame.unionByName, [chart.unpivot(["step", "pool"], None, "gauge", "point") for chart in charts]

@@ -90,22 +90,22 @@ def cluster_gpu_usage(
     spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
 ) -> DataFrame:
     """Chart per resource pool how many GPUs are busy and how hard they and their memory work."""
-    return hardware.gpu_usage(hardware.hardware_series(_samples(spark, data), hardware.GPU_METRICS, grid), pools, grid)
+    return hardware.gpu_usage(hardware.hardware_series(_samples(spark, data), hardware.GPU_METRICS, grid, pools), grid)
 
 
 def cluster_cpu_memory_usage(
     spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
 ) -> DataFrame:
     """Chart each resource pool's share of the cluster's cores and its use of its own memory."""
-    series = stage(hardware.hardware_series(_samples(spark, data), hardware.CPU_MEMORY_METRICS, grid))
-    return hardware.cpu_memory_usage(series, pools, grid)
+    series = stage(hardware.hardware_series(_samples(spark, data), hardware.CPU_MEMORY_METRICS, grid, pools))
+    return hardware.cpu_memory_usage(series, grid)
 
 
 def cluster_free_disk(
     spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
 ) -> DataFrame:
     """Chart the percentage of disk space that is free in each resource pool."""
-    return hardware.free_disk(hardware.hardware_series(_samples(spark, data), hardware.DISK_METRICS, grid), pools, grid)
+    return hardware.free_disk(hardware.hardware_series(_samples(spark, data), hardware.DISK_METRICS, grid, pools), grid)
 
 
 def hardware_gauges(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.monitoring.grid import EVERY_MINUTE, Grid, instant_values, rates
-from modelyard.monitoring.hardware import CPU_SECONDS, GPU_METRICS, hardware_series, pool
+from modelyard.monitoring.hardware import CPU_SECONDS, GPU_METRICS, hardware_series
 from modelyard.monitoring.labels import label, relabel, selected
 from modelyard.monitoring.series import SOURCE, metric_is
 from modelyard.operators.ordering import with_positions
@@ -64,8 +64,8 @@ def gpu_use(
     samples: DataFrame, pools: Collection[str] | None = None, owners: Owners = EVERYONE, grid: Grid = EVERY_MINUTE
 ) -> DataFrame:
     """GPU and GPU memory utilisation per owner and step: summed per GPU, then averaged at every link."""
-    series = stage(hardware_series(samples, (*GPU_METRICS, GPU_TO_CONTAINER.metric, *_OWNER_METRICS), grid))
-    gpus = _by_id(series.where(metric_is(*GPU_METRICS) & selected(pool(), pools)), label(GPU_TO_CONTAINER.source))
+    series = stage(hardware_series(samples, (*GPU_METRICS, GPU_TO_CONTAINER.metric, *_OWNER_METRICS), grid, pools))
+    gpus = _by_id(series.where(metric_is(*GPU_METRICS)), label(GPU_TO_CONTAINER.source))
     values = instant_values(gpus, grid).groupBy("metric", "id", "step").agg(F.sum("value").alias("value"))
     return _attribute(values, series, GPU_TO_CONTAINER, F.avg, owners, grid).withColumnRenamed("value", "percent")
 
