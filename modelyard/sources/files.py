@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.operators.ordering import with_positions
-from modelyard.sources.storage import Folder
+from modelyard.sources.storage import Folder, listed_files
 
 
 def read_objects(spark: SparkSession, root: str, *, pattern: str = "*", key_prefix: str = "") -> DataFrame:
@@ -18,7 +17,7 @@ def read_objects(spark: SparkSession, root: str, *, pattern: str = "*", key_pref
     """
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
     # Spark lists files of no bytes but doesn't scan them; their names come from the listing it already holds.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = listed_files(files)
     path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
     empty = listed.select(path.alias("path"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
 

@@ -5,7 +5,15 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file in a scan's index, without copying the names out of the JVM that holds them."""
+    spark = scan.sparkSession
+    names = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark).toDF("uri")
 
 
 class Folder:
