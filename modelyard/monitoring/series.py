@@ -42,7 +42,7 @@ def bundle_samples(samples: DataFrame, rules: Sequence[RelabelRule] = DEFAULT_RU
     """Partial series rows, made within each input split before anything is shuffled.
 
     ``collect_list`` would do the same, but it falls back to sorting every wide row once a task has
-    seen 128 groups; dictionary-encoding one packed key in Arrow is several times cheaper.
+    seen 128 groups. Dictionary-encoding one packed key in Arrow is somewhat cheaper, and merges repeats early.
     """
     field_mark, item_mark = F.lit(_FIELD_MARK).cast("string"), F.lit(_ITEM_MARK).cast("string")
     names, values = (
