@@ -59,9 +59,8 @@ def gate_runs(runs: DataFrame, latest: DataFrame) -> DataFrame:
     holders = latest.select("model_name", "metric", F.col("version").alias("held_version"))
     # A holder has no end time, so it sorts before all runs of its model.
     field = stage(runs.unionByName(holders, allowMissingColumns=True))
-    numbered = stage(with_positions(field, ["model_name"], RUN_ORDER))
     compared = with_reigning_value(
-        numbered,
+        with_positions(field, ["model_name"], RUN_ORDER),
         ["model_name"],
         position="position",
         value="metric",

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from modelyard.plans.staging import stage
+from modelyard.plans.staging import stage_with_total
 
 MAX_BROADCAST_BYTES = 64 << 20
 # A Bloom filter has at most this many 64-bit words, one row each, which always fit in a broadcast.
@@ -37,8 +37,8 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     Adaptive execution would find that out too, but only after writing the other side of the join
     to a shuffle. Beyond the limit the join is an ordinary shuffled one.
     """
-    staged = stage(rows)
-    return F.broadcast(staged) if _size_of(staged) <= max_bytes else staged
+    staged, size = _measured(rows)
+    return F.broadcast(staged) if size <= max_bytes else staged
 
 
 def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -47,8 +47,8 @@ def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], max_bytes: in
     If ``few`` is too large to broadcast, a Bloom filter of its keys is broadcast instead and thins out
     ``rows`` in their scan. It lets about one in a hundred others through at ten million keys, and more beyond.
     """
-    staged = stage(few)
-    if _size_of(staged) <= max_bytes:
+    staged, size = _measured(few)
+    if size <= max_bytes:
         return rows.join(F.broadcast(staged), list(keys))
     word = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_WORDS))
     places = [F.shiftright(F.xxhash64(*keys), shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50)]
@@ -59,8 +59,8 @@ def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], max_bytes: in
     return rows.join(F.broadcast(bloom), may_match, "left_semi").join(staged, list(keys))
 
 
-def _size_of(rows: DataFrame) -> int:
-    return rows.agg(F.sum(_bytes_of(F.struct("*"), rows.schema))).first()[0] or 0
+def _measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    return stage_with_total(rows, F.sum(_bytes_of(F.struct(*rows.columns), rows.schema)))
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,3 +35,14 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for results that several later steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """Stage ``rows``, and work out an integer aggregate of them in the same pass; 0 where it is null.
+
+    The tasks that write the rows add it up, and each partition counts once however often it is retried.
+    """
+    observed = rows.observe("staged", total.cast("bigint").alias("total"))
+    staged = stage(observed)
+    # An ``Observation`` would wait for a listener event, and a busy cluster may drop those.
+    return staged, observed._jdf.queryExecution().observedMetrics().apply("staged").get(0) or 0

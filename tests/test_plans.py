@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from modelyard.cli import all_jobs
 from modelyard.operators.ordering import running_count, running_max, with_running
-from modelyard.plans.staging import stage
+from modelyard.plans.sizing import broadcast_if_small
+from modelyard.plans.staging import stage, stage_with_total
 from modelyard.sources.storage import Folder
 from tests.support import assert_same, tuples
 
@@ -34,6 +35,27 @@ def test_running_totals_in_both_directions_shuffle_the_rows_once(spark, capsys):
     assert len(re.findall(r"\) Exchange\nInput .*payload", capsys.readouterr().out)) == 1
 
 
+def test_a_total_taken_while_staging_counts_each_row_once(spark):
+    numbers = spark.range(1000)
+    # A sort reads its input twice, and adaptive execution removes a join that turns out empty.
+    nothing = numbers.join(numbers.where(F.xxhash64("id") == 0).distinct(), "id")
+    for rows, count in [(numbers.orderBy(F.desc("id")), 1000), (nothing, 0), (numbers.limit(0), 0)]:
+        staged, total = stage_with_total(rows, F.sum("id"))
+        assert (staged.count(), total) == (count, sum(range(count)))
+
+
+@pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(200_000, True), (100_000, False)])
+def test_one_job_stages_and_measures_a_join_side(spark, capsys, max_bytes, is_broadcast):
+    rows = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"), F.array("id").alias("list"))
+    context, group = spark.sparkContext, f"measuring {max_bytes}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    side = broadcast_if_small(rows, max_bytes)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    side.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+    assert len(context.statusTracker().getJobIdsForGroup(group)) == 1
+
+
 def key_shuffles(plan: str) -> int:
     return len(re.findall(r"Arguments: (?:hashpartitioning|rangepartitioning|SinglePartition)", plan))
 
