@@ -17,6 +17,7 @@ from modelyard.llm.secret_scan import redact_secrets
 from modelyard.llm.tables import BPE_RANKS, read_corpus_table, tokenizer_path
 from modelyard.plans.sizing import widen
 from modelyard.plans.staging import output_folder
+from modelyard.sources.storage import Folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,15 +78,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, run_id: str | None = None) -> DataFrame:
     """Take ``documents`` in the folder ``sf_dir`` through all stages, and return the last one's table.
 
-    The tables go to a new folder under ``output``, or under the cluster's shared folder.
+    The tables go to the folder ``run-<run_id>`` under ``output``, or under the cluster's shared folder. Without
+    ``run_id`` the run is a new one. With the ``output`` and ``run_id`` of a stopped run, it goes on after the
+    last stage that was written whole.
     """
-    folder = f"{output_folder(spark, output, 'corpus_pipeline')}/run-{uuid.uuid4().hex}"
+    folder = Folder(spark, f"{output_folder(spark, output, 'corpus_pipeline')}/run-{run_id or uuid.uuid4().hex}")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        result = apply(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not folder.exists(name):
+            folder.publish(name, apply(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(f"{folder.path}/{name}")
     return docs

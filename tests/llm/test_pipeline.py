@@ -6,11 +6,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from modelyard.llm.byte_bpe import ByteCodec
 from modelyard.llm.tables import BPE_RANKS, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
+from tests.support import assert_same
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -45,6 +47,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus, new_dataset,
     assert all(result["round_trip_exact"].to_pylist())
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, new_dataset, output, monkeypatch):
+    data, started = new_dataset().add("documents", [{"doc_id": 1, "text": "a"}]), []
+
+    def appending(name, suffix):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.withColumn("text", F.concat("text", suffix))
+
+        return name, apply
+
+    first, stop = appending("first", F.lit("b")), F.raise_error("a stop made up for the test")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, appending("second", stop)])
+    with pytest.raises(Exception, match="a stop made up"):
+        corpus_pipeline.run(spark, data.path, output, "nightly")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, appending("second", F.lit("c"))])
+    assert_same(corpus_pipeline.run(spark, data.path, output, "nightly").select("doc_id", "text"), [(1, "abc")])
+    assert started == ["first", "second", "second"]
+
+
+def test_no_documents_give_an_empty_table_of_tokens(spark, new_dataset, output):
+    result = corpus_pipeline.run(spark, new_dataset().add("documents", []).path, output)
+    assert "token_ids" in result.columns and result.isEmpty()
+
+
 @pytest.mark.parametrize(("number", "kept"), list(enumerate([2, 13, 14, 26, 14])))
 def test_a_stage_takes_odd_rows_and_no_rows(spark, number, kept):
     _, apply = corpus_pipeline.STAGES[number]
