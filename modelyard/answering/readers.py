@@ -31,6 +31,7 @@ WINDOWS_PER_CALL = 256
 REACH = 3
 SLOTS = 8
 FEATURES = (2 * REACH + 1) * SLOTS
+_ENDS = ("start", "end")
 
 
 def _split(texts: pa.Array) -> pa.ListArray:
@@ -128,23 +129,35 @@ def _patterns(questions: pa.Array, contexts: pa.Array) -> pa.Array:
     return pa.concat_arrays([packed(*call) for call in _in_calls(questions, contexts)])
 
 
-def train_reader(training_windows: DataFrame) -> LinearModel:
-    """Fit two logistic regressions over all context words: is it the answer's first word, and is it the last?
+def count_patterns(training_windows: DataFrame) -> DataFrame:
+    """(pattern, start, end, weight): how many context words have these flags and are or aren't an answer's ends.
 
-    Most words share a few flag patterns, so the words are counted per pattern first and the
-    regressions run on those weighted counts.
+    Most words share a few flag patterns, and the counts hold all that training needs from a corpus.
     """
     patterns = batch_udf(_patterns, "array<bigint>")(*_window_texts()).alias("patterns")
-    ends = {name: F.col(f"{name}_position") - context_offset() for name in ("start", "end")}
+    ends = {name: F.col(f"{name}_position") - context_offset() for name in _ENDS}
     words = training_windows.select(patterns, *[word.alias(name) for name, word in ends.items()]).select(
         *ends, F.posexplode("patterns").alias("word", "pattern")
     )
     counts = words.groupBy("pattern", *[(F.col("word") == F.col(name)).alias(name) for name in ends]).count()
+    return counts.select("pattern", *ends, F.col("count").cast("double").alias("weight"))
+
+
+def add_patterns(counts: DataFrame, earlier: DataFrame, share: float) -> DataFrame:
+    """Add ``share`` times the counts of an earlier corpus."""
+    if share <= 0:
+        raise ValueError("the earlier corpus must have a positive share")
+    both = counts.unionByName(earlier.withColumn("weight", F.col("weight") * share))
+    return both.groupBy("pattern", *_ENDS).agg(F.sum("weight").alias("weight"))
+
+
+def train_reader(counts: DataFrame) -> LinearModel:
+    """Fit two logistic regressions on counted words: is it the answer's first word, and is it the last?"""
     flags = F.transform(F.sequence(F.lit(0), F.lit(FEATURES - 1)), lambda bit: F.getbit("pattern", bit).cast("double"))
-    examples = stage(counts.select(flags.alias("features"), F.col("count").alias("weight"), *ends))
+    examples = stage(counts.select(flags.alias("features"), "weight", *_ENDS))
     fits = [
         fit_classifier(examples.withColumnRenamed(name, "label"), FEATURES, 2, penalty=1e-4, iterations=15)
-        for name in ends
+        for name in _ENDS
     ]
     odds = np.stack([fit.matrix[:, 1] - fit.matrix[:, 0] for fit in fits], axis=1)
     return LinearModel.from_matrix(odds)
