@@ -21,8 +21,8 @@ from modelyard.llm.batches import CHUNK_BYTES, chunked_udf, chunks, lengths_of,
 from modelyard.llm.columns import whole_text
 from modelyard.llm.pieces import cut_before_spaces, uncut
 from modelyard.operators.joins import join_lookup
-from modelyard.plans.sizing import broadcast_if_small
-from modelyard.plans.staging import stage
+from modelyard.plans.sizing import MAX_BROADCAST_BYTES, join_few
+from modelyard.plans.staging import stage, stage_with_total
 from modelyard.sources.storage import Folder
 
 CACHE_SCHEMA = "content binary, n_tokens bigint"
@@ -91,12 +91,15 @@ class TokenCounter:
         )
 
 
-def count_tokens(docs: DataFrame, counter: TokenCounter, cache: str) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, counter: TokenCounter, cache: str, *, broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """For rows of (doc_id, text), give (doc_id, n_bytes, n_tokens), and add what was new to the ``cache``.
 
     The cache is a Parquet folder per tokenizer version, holding the count for each content's SHA-256.
     Only digests are compared with it, and one document of each missing content is then encoded where it
-    lies. Nothing is ever replaced, and entries that two runs both added do no harm.
+    lies. If the list of those exceeds ``broadcast_bytes``, a Bloom filter picks the texts that are shuffled
+    to it. Nothing is ever replaced, and entries that two runs both added do no harm.
 
     Content is normalised only in ways that can't change a count: null is empty, and bytes that aren't
     UTF-8 are U+FFFD. Texts of any length count in full. Every row gets its own count, whether its id is
@@ -113,10 +116,11 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, cache: str) -> DataFram
 
     misses = keys.groupBy("content").agg(F.min("row").alias("row"))
     is_warm = Folder(spark, cache).exists(folder)
-    misses = broadcast_if_small((misses.join(stored(), "content", "left_anti") if is_warm else misses).select("row"))
-    if not (is_warm and misses.isEmpty()):
+    misses = misses.join(stored(), "content", "left_anti") if is_warm else misses
+    misses, missing = stage_with_total(misses.select("row"), F.count("*"))
+    if missing or not is_warm:
         count = chunked_udf(counter.count, "bigint", 4 * CHUNK_BYTES)
-        counted = texts.join(misses, "row", "left_semi").select(content, count("text").alias("n_tokens"))
+        counted = join_few(texts, misses, ["row"], broadcast_bytes).select(content, count("text").alias("n_tokens"))
         counted.distinct().write.parquet(path, mode="append")
 
     counts = stored().groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))

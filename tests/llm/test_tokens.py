@@ -109,14 +109,15 @@ def test_the_counting_job_equals_the_library(spark, corpus, tokenizer):
     assert_same(jobs.document_token_counts(spark, corpus.path), expected)
 
 
-def test_stored_counts_are_used_and_only_distinct_misses_are_added(spark, counter, output):
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_stored_counts_are_used_and_only_distinct_misses_are_added(spark, counter, output, broadcast_bytes):
     folder = f"{output}/tokenizer={counter.version_digest()}"
     # A count that is wrong on purpose shows that its text isn't encoded again.
     literal_rows(spark, [(bytes.fromhex(sha256("known")), 77)] * 2, CACHE_SCHEMA).write.parquet(folder)
     rows = [(1, "known"), (2, "new text"), (2, "new text"), (None, "new text"), (2, None), (3, "")]
     docs = with_clashing_columns(table(spark, "documents", rows))
     for _ in range(2):
-        counts = count_tokens(docs, counter, output)
+        counts = count_tokens(docs, counter, output, broadcast_bytes=broadcast_bytes)
         assert_same(counts, [(1, 5, 77), (2, 8, 2), (2, 8, 2), (None, 8, 2), (2, 0, 0), (3, 0, 0)])
         assert spark.read.parquet(folder).count() == 4
 
