@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.graphs import smallest_reachable
 from modelyard.llm.batches import lengths_of
 from modelyard.operators.joins import join_lookup
-from modelyard.plans.staging import stage
+from modelyard.plans.staging import stage_with_total
 
 _NODES_AT_ONCE = 500_000
 
@@ -30,19 +30,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = [F.col(name).cast("bigint") for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("id"), F.least(*ends).alias("component"), F.lit(True).alias("moved"))
-    pointers = _flattened(edges.where(F.col("id") != F.col("component")))
-    while not pointers.where("moved").isEmpty():
+    pointers, moved = _flattened(edges.where(F.col("id") != F.col("component")))
+    while moved:
         targets = pointers.groupBy("id").agg(F.min("component")).toDF("component", "beyond")
         jumped = join_lookup(pointers, targets, ["component"], "left").select(
             "id", F.coalesce("beyond", "component").alias("component"), F.col("beyond").isNotNull().alias("moved")
         )
-        pointers = _flattened(jumped)
+        pointers, moved = _flattened(jumped)
     return pointers.select("id", "component")
 
 
-def _flattened(pointers: DataFrame) -> DataFrame:
+def _flattened(pointers: DataFrame) -> tuple[DataFrame, int]:
+    """The pointers after one round, and how many of them may still move."""
     nodes = pointers.groupBy("id").agg(F.collect_set("component").alias("targets"), F.max("moved").alias("moved"))
-    return stage(nodes.mapInArrow(_flatten_partition, "id bigint, component bigint, moved boolean"))
+    stars = nodes.mapInArrow(_flatten_partition, "id bigint, component bigint, moved boolean")
+    return stage_with_total(stars, F.count_if("moved"))
 
 
 def _flatten_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,7 @@ from modelyard.llm.shingles import BANDS, Jaccard, shingle_sets
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.sampling import random_bits, uniform
 from modelyard.plans.sizing import broadcast_if_small, join_few
-from modelyard.plans.staging import stage
+from modelyard.plans.staging import stage, stage_with_total
 
 SHARD_SHINGLES = 1 << 20
 # What a set costs in a shard besides its shingles.
@@ -202,8 +202,9 @@ def _links_from_trees(texts: DataFrame, postings: DataFrame, width: int, jaccard
 
 def _deal_into_shards(postings: DataFrame, limit: int) -> DataFrame:
     """(id, weight, family, shard, scouted): each set's shard, and the one that it scouts or else its own again."""
-    sets = stage(postings.groupBy("id").agg(F.max("weight").alias("weight"), F.min("leader").alias("family")))
-    shards = math.ceil(2 * sets.agg(F.sum("weight")).first()[0] / limit)
+    weighed = postings.groupBy("id").agg(F.max("weight").alias("weight"), F.min("leader").alias("family"))
+    sets, weight = stage_with_total(weighed, F.sum("weight"))
+    shards = math.ceil(2 * weight / limit)
     piece_weight = limit / 2
     families = sets.groupBy("family").agg(F.ceil(F.sum("weight") / piece_weight).alias("pieces"))
 
