@@ -23,11 +23,12 @@ from modelyard.plans.staging import stage
 
 UNDETERMINED = "und"
 ORDER = 4
-SLOT_BITS = 21
 MAX_LANGUAGES = 256
-# An n-gram is typical of a language if it makes up this share of its n-grams, so a filter holds 250,000 at most,
-_LEAST_SHARE = 4e-6
-# and isn't this many times more frequent in another. That keeps quoted foreign text out of the filter.
+# Filters grow with their n-grams, up to a slot for every value of the 32-bit hashes.
+_SLOTS_PER_GRAM, _LEAST_SLOT_BITS, _HASH_BITS = 8, 21, 32
+# A task fills this many slots of a filter at a time.
+_BLOCK_SLOTS = 1 << 18
+# An n-gram is typical of a language unless it is this many times more frequent in another, as quoted foreign text is.
 _MOST_CONTRAST = 4
 _GRAM_BASE = 0x01000193
 # One odd multiplier per hash function of the filters.
@@ -36,52 +37,59 @@ _PROBES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``n % 8`` of ``masks[n // 8, slot]`` belongs to language n. Languages with more text come first."""
+    """Bit ``n % 8`` of ``masks[n // 8][slot]`` belongs to language n. Languages with more text come first."""
 
     languages: tuple[str, ...]
-    masks: np.ndarray
+    masks: tuple[np.ndarray, ...]
     false_positive_rates: np.ndarray
 
     @classmethod
-    def learn(cls, docs: DataFrame, *, slot_bits: int = SLOT_BITS) -> LanguageFilters:
+    def learn(cls, docs: DataFrame, *, slot_bits: int | None = None) -> LanguageFilters:
         """Build the filters from the whole ``text`` of every row that has a ``lang``.
 
-        They take 2 ** ``slot_bits`` bits per language. More than ``MAX_LANGUAGES`` are refused.
+        No n-gram is left out for being rare. The eight filters that share a mask are sized for the most distinct
+        n-grams among them, unless ``slot_bits`` fixes 2 ** ``slot_bits`` slots. Over ``MAX_LANGUAGES`` are refused.
         """
         labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
         counted = labelled.mapInArrow(_count_grams, "lang string, gram bigint, times bigint")
         counts = stage(counted.groupBy("lang", "gram").agg(F.sum("times").alias("times")))
-        sizes = counts.groupBy("lang").agg(F.sum("times").alias("total"))
+        sizes = counts.groupBy("lang").agg(F.sum("times").alias("total"), F.count("*").alias("grams"))
         totals = fetch_at_most(sizes, MAX_LANGUAGES, "the list of languages")
-        languages = tuple(totals.sort_by([("total", "descending"), ("lang", "ascending")])["lang"].to_pylist())
+        totals = totals.sort_by([("total", "descending"), ("lang", "ascending")])
+        languages, distinct = tuple(totals["lang"].to_pylist()), totals["grams"].to_pylist()
+        mask_bits = [slot_bits or _slot_bits(max(distinct[first : first + 8])) for first in range(0, len(languages), 8)]
+        filter_bits = np.repeat(np.array(mask_bits, np.int64), 8)[: len(languages)]
+        totals = totals.append_column("slot_bits", [filter_bits])
 
         share = F.col("share")
-        filters = (
+        blocks = (
             counts.join(F.broadcast(docs.sparkSession.createDataFrame(totals)), "lang")
             .withColumn("share", F.col("times") / F.col("total"))
-            .where(share >= _LEAST_SHARE)
             .withColumn("top_share", F.max(share).over(Window.partitionBy("gram")))
             .where(share * _MOST_CONTRAST >= F.col("top_share"))
-            .select("lang", "gram")
-            .groupBy("lang")
-            .applyInArrow(lambda grams: _bloom_filter(grams, slot_bits), "lang string, bits binary")
+            .select("lang", "gram", "slot_bits")
+            .mapInArrow(_probed_slots, "lang string, block int, slot int")
+            .groupBy("lang", "block")
+            .applyInArrow(lambda slots: _filled_block(slots), "lang string, block int, bits binary")
         )
-        masks = np.zeros((-(-len(languages) // 8), 2**slot_bits), np.uint8)
-        rates = np.zeros(len(languages))
-        for language, packed in filters.collect():
-            number, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8))
-            masks[number // 8] |= bits << (number % 8)
-            rates[number] = bits.mean() ** len(_PROBES)
-        return cls(languages, masks, rates)
+        masks = tuple(np.zeros(2**bits, np.uint8) for bits in mask_bits)
+        filled = np.zeros(len(languages))
+        for language, block, packed in blocks.collect():
+            number = languages.index(language)
+            slots = masks[number // 8][block * _BLOCK_SLOTS : (block + 1) * _BLOCK_SLOTS]
+            bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(slots))
+            slots |= bits << (number % 8)
+            filled[number] += np.count_nonzero(bits)
+        return cls(languages, masks, (filled / 2**filter_bits) ** len(_PROBES))
 
     def coverage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The share of each text's n-grams that each language truly holds, and each text's number of n-grams."""
         grams, counts = _grams(texts)
-        slots = _slots(grams, self.masks.shape[1].bit_length() - 1)
         first_bins = np.repeat(np.arange(len(texts)) * 256, counts)
         bits_of_mask = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
         hits = np.zeros((len(texts), 8 * len(self.masks)))
         for number, masks in enumerate(self.masks):
+            slots = _slots(grams, len(masks).bit_length() - 1)
             holders = np.bitwise_and.reduce([masks.take(probed) for probed in slots])
             histograms = np.bincount(first_bins + holders, minlength=256 * len(texts)).reshape(-1, 256)
             hits[:, 8 * number : 8 * number + 8] = histograms @ bits_of_mask
@@ -135,8 +143,12 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.add.reduceat(taken, offsets_of(lengths)[:-1], dtype=np.int64)
 
 
-def _slots(grams: np.ndarray, slot_bits: int) -> list[np.ndarray]:
-    return [(grams * multiplier) >> np.uint32(32 - slot_bits) for multiplier in _PROBES]
+def _slot_bits(grams: int) -> int:
+    return min(max((grams * _SLOTS_PER_GRAM - 1).bit_length(), _LEAST_SLOT_BITS), _HASH_BITS)
+
+
+def _slots(grams: np.ndarray, slot_bits: int | np.ndarray) -> list[np.ndarray]:
+    return [(grams * multiplier) >> np.uint32(_HASH_BITS - slot_bits) for multiplier in _PROBES]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +162,14 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 )
 
 
-def _bloom_filter(grams: pa.Table, slot_bits: int) -> pa.Table:
-    bits = np.zeros(2**slot_bits, bool)
-    bits[np.concatenate(_slots(grams["gram"].to_numpy().astype(np.uint32), slot_bits))] = True
-    return pa.table({"lang": grams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _probed_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for probed in _slots(batch["gram"].to_numpy().astype(np.uint32), batch["slot_bits"].to_numpy()):
+            blocks, slots = (part.astype(np.int32) for part in np.divmod(probed, _BLOCK_SLOTS))
+            yield pa.record_batch({"lang": batch["lang"], "block": blocks, "slot": slots})
+
+
+def _filled_block(slots: pa.Table) -> pa.Table:
+    bits = np.zeros(_BLOCK_SLOTS, bool)
+    bits[slots["slot"].to_numpy()] = True
+    return pa.table({"lang": slots["lang"][:1], "block": slots["block"][:1], "bits": [np.packbits(bits).tobytes()]})

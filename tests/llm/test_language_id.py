@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from modelyard.llm import jobs
 from modelyard.llm.language_id import LanguageFilters, identify_languages, keep_identified
@@ -43,6 +44,20 @@ def test_many_languages_are_told_apart_and_crowded_filters_are_corrected(spark):
     assert np.abs(shares - np.eye(11)).mean() < 0.04
 
 
+@pytest.mark.parametrize("documents", [200, 3000])
+def test_a_long_tailed_language_is_kept_however_many_n_grams_it_has(spark, documents):
+    # Made up for the test: texts without spaces, of 1,000 n-grams each, over 3,500 letters with Zipf frequencies.
+    chances = 1 / np.arange(1, 3501)
+    letters = np.random.default_rng(0).choice(3500, (documents, 1001), p=chances / chances.sum())
+    rows = [(n, (0x4E00 + row).astype("<u4").tobytes().decode("utf-32-le"), "zh") for n, row in enumerate(letters)]
+    unknown = "".join(random.Random(0).choices("αβγδεζηθικλμνξοπρστυφχψω", k=1000))
+    docs = table(spark, "documents", [*rows, (-1, "the house", "en"), (-2, unknown, None)])
+    filters = LanguageFilters.learn(docs)
+    kept = {row.doc_id for row in keep_identified(docs, filters).select("doc_id").collect()}
+    assert len(kept - {-1, -2}) == documents and -1 in kept and -2 not in kept
+    assert filters.false_positive_rates.max() < 0.035
+
+
 def test_odd_rows_have_their_stated_result(spark):
     training = [(1, "the house " * 3, "en"), (2, "das haus", "de"), (3, None, "fr"), (4, "la casa", None)]
     filters = LanguageFilters.learn(with_clashing_columns(table(spark, "documents", training)))
