@@ -3,6 +3,7 @@
 The text is taken as the output of a noisy channel. Each character has a few readings: itself, a letter
 that it may stand for, or nothing. Viterbi decoding finds the path through that lattice that is cheapest
 under the channel's costs plus those of a character language model, for many words at once.
+Any space may be dropped. A text is cut only where that can't change the cheapest path.
 """
 
 from __future__ import annotations
@@ -55,10 +56,9 @@ _SYMBOL_BITS, _ORDER = 5, 4
 _SYMBOLS = 2**_SYMBOL_BITS
 _DIGIT, _OTHER_LETTERS = 27, 28
 _CONTEXT_BITS = _SYMBOL_BITS * (_ORDER - 1)
-_COST_BITS = 20
+_CONTEXT_MASK = 2**_CONTEXT_BITS - 1
 
 _LONGEST_FRAGMENT = 2
-_LATTICE_LENGTH = 64
 _LATTICE_BYTES = 1 << 18
 _PUNCTUATION = "\"'(),.:;?![]"
 
@@ -97,35 +97,77 @@ class CharacterModel:
 
     def restore_spans(self, texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
         """The restored spans of all texts and their number per text. Each distinct span is decoded once."""
-        counts, spans = _spans(texts)
+        counts, pieces = _pieces(texts)
+        counts, spans = _joined(counts, pieces, self._may_join(pieces), END_OF_TEXT)
         written = spans.dictionary
         decoded = [self._decode(written[rows]) for rows in chunks(lengths_of(written), _LATTICE_BYTES)]
         return counts, pa.DictionaryArray.from_arrays(spans.indices, pa.concat_arrays(decoded or [written]))
 
+    def _may_join(self, pieces: pa.DictionaryArray) -> np.ndarray:
+        """Whether the cheapest path might drop the space between each piece and the next.
+
+        That depends only on the three symbols on either side. Where they have one reading, both ways are priced.
+        """
+        if len(pieces) < 2:
+            return np.zeros(0, bool)
+        written, used = pieces.dictionary, pieces.indices.to_numpy()
+        ends = np.hstack([_ends(written[rows]) for rows in chunks(lengths_of(written), _LATTICE_BYTES)])
+        heads, tails, sizes = ends.take(used, axis=1)
+        joins = self._may_drop_gap(tails[:-1], heads[1:])
+
+        # A context reaches across a short piece if its other space is dropped too. Its neighbours are never short.
+        short = np.flatnonzero(sizes[1:-1] < _ORDER - 1) + 1
+        before, after, shifts = tails[short - 1], heads[short + 1], sizes[short] * _SYMBOL_BITS
+        across = np.where(before == _BARRED, _BARRED, before << shifts & _CONTEXT_MASK | tails[short])
+        joins[short - 1] |= self._may_drop_gap(before, heads[short] | after >> shifts)
+        joins[short] |= self._may_drop_gap(across, after)
+        return joins
+
+    def _may_drop_gap(self, tails: np.ndarray, heads: np.ndarray) -> np.ndarray:
+        joined, apart = tails & _CONTEXT_MASK, 0
+        saving = self.costs.take(joined << _SYMBOL_BITS).astype(np.int32)
+        for shift in reversed(range(0, _CONTEXT_BITS, _SYMBOL_BITS)):
+            symbol = heads >> shift & _SYMBOLS - 1
+            joined, apart = joined << _SYMBOL_BITS | symbol, apart << _SYMBOL_BITS | symbol
+            saving += self.costs.take(apart) - self.costs.take(joined)
+            joined, apart = _context_after(joined), _context_after(apart)
+        return (saving >= _DROP_ALONE) | (tails == _BARRED) | (heads == _BARRED)
+
     def _decode(self, spans: pa.Array) -> pa.Array:
         codes, lengths = code_points(spans)
         symbol_of = _symbol_table(codes)
-        readings, arc_costs = _lattice(codes, symbol_of[codes], lengths)
-
-        # A longer span is decoded as several lattices, and a lattice without a choice needs no decoding.
-        starts = np.flatnonzero(ranges(np.zeros_like(lengths), lengths) % _LATTICE_LENGTH == 0)
-        stops = np.append(starts[1:], len(codes))
-        has_choice = np.logical_or.reduceat((arc_costs[1:] != _BARRED).any(axis=0), starts)
-        arcs = self.best_arcs(symbol_of[readings], arc_costs, starts[has_choice], stops[has_choice])
+        symbols, ends = symbol_of.take(codes), np.flatnonzero(codes == ord(END_OF_TEXT))
+        readings, arc_costs = _lattice(codes, symbols, np.diff(ends, prepend=-1))
+        spaces = np.delete(ends, ends.searchsorted(lengths.cumsum() - 1))
+        readings[_AS_WRITTEN, spaces], arc_costs[_DROPPED, spaces] = ord(" "), _DROP_ALONE
+
+        # All paths meet after a certain gap or three certain symbols. The next choice starts from that context.
+        certain = (arc_costs[1:] == _BARRED).all(axis=0)
+        meetings = np.flatnonzero(certain & ((symbols == 0) | np.roll(certain, 1) & np.roll(certain, 2)))
+        choices = np.flatnonzero(~certain)
+        stops, firsts = np.unique(meetings[meetings.searchsorted(choices)] + 1, return_index=True)
+        starts = choices[firsts]
+        contexts = _context_after(word_grams(symbols, _ORDER - 1, _SYMBOLS)[starts - 1])
+        arcs = self.best_arcs(symbol_of.take(readings), arc_costs, starts, stops, contexts)
 
         restored = readings[arcs, np.arange(len(codes))][arcs != _DROPPED][:-1].tobytes().decode("utf-32-le")
         return pc.split_pattern(pa.array([restored]), END_OF_TEXT).flatten()
 
     def best_arcs(
-        self, symbols: np.ndarray, arc_costs: np.ndarray, starts: np.ndarray, stops: np.ndarray
+        self,
+        symbols: np.ndarray,
+        arc_costs: np.ndarray,
+        starts: np.ndarray,
+        stops: np.ndarray,
+        contexts: np.ndarray | int = 0,
     ) -> np.ndarray:
         """Viterbi over all lattices in step: the arc that the cheapest path takes at each place.
 
-        ``symbols`` and ``arc_costs`` have a row per arc and a column per place. Each lattice keeps
-        its cheapest path per context of the model, so the result is exact.
+        ``symbols`` and ``arc_costs`` have a row per arc and a column per place. Each lattice starts from its
+        entry of ``contexts`` and keeps its cheapest path per context of the model, so the result is exact.
         """
         lattice = np.arange(len(starts))
-        context, cost, live = np.zeros_like(lattice), np.zeros_like(lattice), lattice
+        context, cost, live = np.zeros_like(lattice) + contexts, np.zeros_like(lattice), lattice
         steps = []
         while len(live):
             places = starts[lattice[live]] + len(steps)
@@ -135,11 +177,12 @@ class CharacterModel:
             gram = context[previous] << _SYMBOL_BITS | symbol
             cost = cost[previous] + arc_costs[arc, place] + self.costs[gram] * is_read
             goes_on = place + 1 < stops[lattice]
-            context = np.where(is_read, (gram & 2**_CONTEXT_BITS - 1) * (symbol != 0), context[previous]) * goes_on
+            context = np.where(is_read, _context_after(gram), context[previous]) * goes_on
 
             state = lattice << _CONTEXT_BITS | context
-            by_cost = (state << _COST_BITS | cost).argsort(kind="stable")
-            best = by_cost[np.diff(state[by_cost], prepend=-1) != 0]
+            by_state = state.argsort(kind="stable")
+            firsts = np.flatnonzero(np.diff(state[by_state], prepend=-1))
+            best = np.minimum.reduceat(cost[by_state] * len(cost) + by_state, firsts) % len(cost)
             live = best[goes_on[best]]
             steps.append((place.astype(np.int32), arc.astype(np.int8), previous.astype(np.int32), best[~goes_on[best]]))
 
@@ -151,6 +194,10 @@ class CharacterModel:
         return arcs
 
 
+def _context_after(grams: np.ndarray) -> np.ndarray:
+    return (grams & _CONTEXT_MASK) * (grams & _SYMBOLS - 1 != 0)
+
+
 def _symbol_table(codes: np.ndarray) -> np.ndarray:
     is_letter = letter_table(codes)
     symbols = (is_letter * (_OTHER_LETTERS + np.arange(len(is_letter)) % (_SYMBOLS - _OTHER_LETTERS))).astype(np.uint8)
@@ -168,7 +215,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"gram": np.flatnonzero(counts), "times": counts[counts > 0]})
 
 
-def _spans(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+def _pieces(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Cut texts at white space, except between two short fragments, which may be parts of one spaced-out word."""
     parts = pc.utf8_split_whitespace(texts)
     is_token = lengths_of(parts.flatten()) > 0
@@ -176,25 +223,50 @@ def _spans(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     counts = run_sums(lengths_of(parts), is_token)
 
     letters = pc.utf8_length(pc.utf8_trim(tokens.dictionary, _PUNCTUATION)).to_numpy()
+    is_fragment = (letters <= _LONGEST_FRAGMENT)[tokens.indices.to_numpy()]
+    return _joined(counts, tokens, is_fragment[1:] & is_fragment[:-1], " ")
+
+
+def _joined(
+    counts: np.ndarray, tokens: pa.DictionaryArray, joins: np.ndarray, separator: str
+) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """Join each token to the next of its text where ``joins`` says so. ``counts`` is their number per text."""
     numbers = tokens.indices.to_numpy()
-    is_fragment = (letters <= _LONGEST_FRAGMENT)[numbers]
     opens = np.ones(len(tokens) + 1, bool)
-    opens[1:-1] = ~(is_fragment[1:] & is_fragment[:-1])
+    opens[1:-1] = ~joins
     opens[offsets_of(counts)] = True
     borders = np.flatnonzero(opens)
     starts, sizes = borders[:-1], np.diff(borders)
 
     is_run = sizes > 1
     fragments = tokens.dictionary.take(numbers[ranges(starts[is_run], sizes[is_run])])
-    runs = pc.binary_join(as_lists(sizes[is_run], fragments), " ").dictionary_encode()
+    runs = pc.binary_join(as_lists(sizes[is_run], fragments), separator).dictionary_encode()
     numbers = numbers[starts]
     numbers[is_run] = runs.indices.to_numpy() + len(tokens.dictionary)
     spans = pa.DictionaryArray.from_arrays(numbers, pa.concat_arrays([tokens.dictionary, runs.dictionary]))
     return run_sums(counts, opens[:-1]), spans
 
 
+def _ends(pieces: pa.Array) -> np.ndarray:
+    """Three rows: each piece's first three symbols, the context after it, and how many symbols of a context it fills.
+
+    An end with several readings is ``_BARRED``. A piece with a gap in it fills a whole context.
+    """
+    codes, lengths = code_points(pieces)
+    symbols = _symbol_table(codes).take(codes)
+    certain = (_lattice(codes, symbols, lengths)[1][1:] == _BARRED).all(axis=0)
+    offsets, steps = offsets_of(lengths), np.arange(_ORDER - 1)[:, None]
+    starts, stops = offsets[:-1], offsets[1:] - 1
+    first, last = np.minimum(starts + steps, stops), np.maximum(stops - 1 - steps, starts)
+    heads = (symbols[first] * _SYMBOLS ** steps[::-1]).sum(axis=0)
+    tails = _context_after(word_grams(symbols, _ORDER - 1, _SYMBOLS)[stops - 1]).astype(np.int64)
+    heads[~certain[first].all(axis=0)] = tails[~certain[last].all(axis=0)] = _BARRED
+    sizes = np.where(symbols[last].all(axis=0), np.minimum(stops - starts, _ORDER - 1), _ORDER - 1)
+    return np.array([heads, tails, sizes], np.int32)
+
+
 def _lattice(codes: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The character that each arc reads at each place, and what it costs. A span without a letter stays as it is."""
+    """The character that each arc reads at each place, and its cost. A piece without a letter stays as it is."""
     offsets = offsets_of(lengths)
     is_letter = (symbols != 0) & (symbols != _DIGIT)
     may_change = np.repeat(np.logical_or.reduceat(is_letter, offsets[:-1]), lengths)

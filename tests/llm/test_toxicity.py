@@ -37,6 +37,10 @@ def model(spark):
         ("a $tup!d l0s3r", "a stupid loser"),
         ("you are s t u p i d.", "you are stupid."),
         ("i.d.i.o.t", "idiot"),
+        ("you are stu pid", "you are stupid"),
+        ("id iot", "idiot"),
+        ("i diot", "idiot"),
+        ("little l0s 3r", "little loser"),
         ("a l o s e r", "a loser"),
         ("stuuuuupiiid looooser", "stupid loser"),
         ("l 0 s 3 r", "loser"),
@@ -49,6 +53,22 @@ def test_disguises_are_undone_and_plain_text_is_left(model, written, meant):
     assert model.characters.restore(pa.array([written])).to_pylist() == [meant]
 
 
+def test_a_disguise_is_undone_at_any_place_of_a_long_run(model):
+    leads = ["garden," * words + "you," * more for words in range(20) for more in range(4)]
+    restored = model.characters.restore(pa.array([f"{lead}s.t.u.p.1.d" for lead in leads]))
+    assert restored.to_pylist() == [f"{lead}stupid" for lead in leads]
+
+
+def test_cutting_texts_into_spans_changes_no_result(model, monkeypatch):
+    # Made up for the test: words with spaces, signs and repeated letters strewn in.
+    rng = random.Random(2)
+    plain = [" ".join(rng.choices(HARMLESS + INSULTS, k=rng.randrange(12))) for _ in range(2000)]
+    texts = pa.array("".join(c + rng.choice([""] * 30 + [" "] * 8 + [c, "1", "."]) for c in text) for text in plain)
+    cut = model.characters.restore(texts)
+    monkeypatch.setattr(CharacterModel, "_may_join", lambda _, pieces: np.ones(len(pieces) - 1, bool))
+    assert cut.to_pylist() == model.characters.restore(texts).to_pylist()
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths():
     rng = np.random.default_rng(0)
     model = CharacterModel(rng.integers(0, 200, 32**4).astype(np.int16))
