@@ -39,7 +39,7 @@ _SCOUTS_PER_PIECE = 8
 _PIECES_PER_HUB = 8
 _CROWD_SAMPLING = 128
 _MOST_CROWDS = 100_000
-_COUNTS = "id bigint, n_links bigint"
+_COUNTS = "id bigint, n_links bigint, doc_id bigint, root bigint"
 
 
 def jaccard_components(
@@ -49,7 +49,7 @@ def jaccard_components(
 
     Two documents link if the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``similarity``; ``component_id`` is the smallest id reachable by links. No link that matters to
-    that is lost, but pairs that are connected already aren't compared; ``jaccard_link_counts`` does that.
+    that is lost, but pairs that are connected already aren't compared; ``jaccard_links`` does that.
 
     A null, empty or blank text has no shingles and links with nothing. Texts of any length count in
     full. Rows that share an id all keep their row, and link through any of their texts. A row
@@ -95,8 +95,27 @@ def jaccard_link_counts(
     A row without id or without words links with nothing, and a tie links. Texts of any length count in full.
     A repeated row links with its repeats. Other columns are ignored, and no rows give no rows.
     """
-    jaccard, keys = Jaccard.at_least(similarity), ["doc_id", "content"]
-    texts = docs.select("doc_id", whole_text().alias("text")).withColumn("content", F.xxhash64("text"))
+    return _counted(docs, width, Jaccard.at_least(similarity), shard_shingles)[0].select("doc_id", "n_links")
+
+
+def jaccard_links(
+    docs: DataFrame, *, width: int = 5, similarity: float = 0.8, shard_shingles: int = SHARD_SHINGLES
+) -> DataFrame:
+    """For rows of (doc_id, text), give (doc_id, n_shingles, component_id, n_links) from one search of the trees.
+
+    The columns are those of ``jaccard_components`` and ``jaccard_link_counts``, at the cost of the latter.
+    """
+    rows, links = _counted(docs, width, Jaccard.at_least(similarity), shard_shingles)
+    return rows.join(connected_components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"), "n_links"
+    )
+
+
+def _counted(docs: DataFrame, width: int, jaccard: Jaccard, shard_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's (doc_id, size, n_links), and enough pairs of ids to connect all that the links connect."""
+    keys = ["doc_id", "content"]
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = texts.withColumn("content", F.xxhash64("text"))
     rows = _described(texts, keys, width, jaccard).withColumnRenamed("row", "id")
     rows = rows.withColumn("digest", F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("digest")))
     distinct = stage(
@@ -106,18 +125,21 @@ def jaccard_link_counts(
         .select("digest", "copies", "first.*")
     )
     counts = distinct.select("id", (F.col("copies") - 1).alias("n_links"))
+    repeated = distinct.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("root"))
+    links = join_lookup(rows.select("doc_id", "digest"), repeated, ["digest"]).select("doc_id", "root")
     postings = stage(_shared_cells(distinct, jaccard))
     if not postings.isEmpty():
         placed = stage(_deal_into_shards(postings, shard_shingles).withColumn("component", F.col("id")))
         wanted = distinct.join(placed, "id", "left_semi").select(*keys, "id", "copies")
-        sets = join_few(texts, wanted, keys).drop(*keys).distinct()
+        sets = join_few(texts, wanted, keys).drop("content").distinct()
         away = _visits(postings, placed)
         tiles = _tiles(stage(away.union(placed.select(away.columns))), placed, shard_shingles)
         searches = join_lookup(tiles, sets, ["id"]).groupBy("shard", "part")
-        counts = counts.union(searches.applyInArrow(lambda tile: _count(tile, width, jaccard), _COUNTS))
+        found = stage(searches.applyInArrow(lambda tile: _count(tile, width, jaccard), _COUNTS))
+        counts, links = counts.union(found.select("id", "n_links")), links.union(found.select("doc_id", "root"))
     totals = counts.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(distinct.select("id", "digest"), "id")
-    linked = join_lookup(rows.select("doc_id", "digest"), totals.where(F.col("n_links") > 0), ["digest"], "left")
-    return linked.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    linked = join_lookup(rows.select("doc_id", "size", "digest"), totals.where("n_links > 0"), ["digest"], "left")
+    return linked.select("doc_id", "size", F.coalesce("n_links", F.lit(0)).alias("n_links")), links
 
 
 def _described(texts: DataFrame, keys: list[str], width: int, jaccard: Jaccard) -> DataFrame:
@@ -268,21 +290,30 @@ def _search(tile: pa.Table, width: int, jaccard: Jaccard) -> pa.Table:
         has_searched[row] = True
         wanted = ((components != components[row]) & ~has_searched)[indexed]
         if len(found := tree.similar(sets[row], wanted)):
-            merged = np.append(components[indexed[found]], components[row])
-            components[np.isin(components, merged, kind="sort")] = merged.min()
+            _merge(components, row, indexed[found])
     changes = np.unique(np.column_stack([before, components])[before != components], axis=0)
     return pa.table({"id": changes[:, 0], "root": changes[:, 1]})
 
 
+def _merge(components: np.ndarray, row: int, linked: np.ndarray) -> None:
+    merged = np.append(components[linked], components[row])
+    if merged.min() < merged.max():
+        components[np.isin(components, merged, kind="sort")] = merged.min()
+
+
 def _count(tile: pa.Table, width: int, jaccard: Jaccard) -> pa.Table:
-    """Count, at both ends, the links from a tile's probing sets to its indexed sets of greater id."""
+    """Count, at both ends, the links from a tile's probing sets to its indexed sets of greater id.
+
+    A set's ``root`` is the smallest document id that these links connect it to.
+    """
     sets = shingle_sets(tile["text"].combine_chunks(), width)
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     indexed = np.flatnonzero(tile["indexed"].to_numpy())
     tree = CountTree([sets[row] for row in indexed], jaccard)
-    counts = np.zeros(len(tile), np.int64)
+    counts, roots = np.zeros(len(tile), np.int64), tile["doc_id"].to_numpy().copy()
     for row in np.flatnonzero(tile["probing"].to_numpy()):
         found = indexed[tree.similar(sets[row], ids[indexed] > ids[row])]
         counts[row] += copies[found].sum()
         counts[found] += copies[row]
-    return pa.table({"id": ids, "n_links": counts}).filter(counts > 0)
+        _merge(roots, row, found)
+    return pa.table({"id": ids, "n_links": counts, "doc_id": tile["doc_id"], "root": roots}).filter(counts > 0)

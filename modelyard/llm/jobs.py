@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.llm.byte_bpe import ByteCodec, with_round_trip
 from modelyard.llm.chats import format_chats
 from modelyard.llm.embedding_duplicates import embedding_components
-from modelyard.llm.jaccard_join import jaccard_components
+from modelyard.llm.jaccard_join import jaccard_links
 from modelyard.llm.language_id import LanguageFilters, identify_languages
 from modelyard.llm.mixing import cyclic_weights, plan_mix
 from modelyard.llm.secret_scan import BASE_RULES, find_secrets
@@ -23,9 +23,9 @@ MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2.0
 
 
 def near_duplicate_documents(spark: SparkSession, data: str, width: int = 3, similarity: float = 0.9) -> DataFrame:
-    """Group the documents whose word shingles are nearly the same, naming each group by its smallest id."""
+    """Group the documents with nearly the same word shingles under their smallest id, and count each one's links."""
     docs = read_corpus_table(spark, data, "documents", wide=True)
-    return jaccard_components(docs, width=width, similarity=similarity)
+    return jaccard_links(docs, width=width, similarity=similarity)
 
 
 def chat_training_texts(spark: SparkSession, data: str) -> DataFrame:

@@ -26,8 +26,10 @@ reached AS (
     SELECT doc_id, doc_id AS target FROM documents
     UNION
     SELECT doc_id, other FROM reached JOIN links ON one = target
-)
-SELECT doc_id, size AS n_shingles, min(target) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+),
+degrees AS (SELECT one AS doc_id, count(*) AS degree FROM links GROUP BY one)
+SELECT doc_id, size AS n_shingles, min(target) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 TOP_INNER_PRODUCTS = """

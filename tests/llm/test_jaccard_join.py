@@ -14,7 +14,7 @@ import pytest
 from modelyard.llm import jobs, sql
 from modelyard.llm.components import connected_components
 from modelyard.llm.count_tree import CountTree
-from modelyard.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_link_counts
+from modelyard.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_link_counts, jaccard_links
 from modelyard.llm.shingles import BANDS, Jaccard, shingle_sets
 from modelyard.plans.sizing import join_few
 from modelyard.sources.tables import literal_rows
@@ -47,6 +47,14 @@ def test_the_job_equals_the_sql(spark, corpus):
     assert_same(jobs.near_duplicate_documents(spark, corpus.path), corpus.sql(sql.DOCUMENT_COMPONENTS))
 
 
+def test_the_job_counts_links_between_documents_that_are_connected_already(spark, new_dataset):
+    words = random_words(random.Random(5), 110)
+    texts = [" ".join(words[start : start + 100]) for start in (0, 0, 1, 2, 7)] + ["on its own"]
+    data = new_dataset().add("documents", [{"doc_id": number, "text": text} for number, text in enumerate(texts)])
+    result = jobs.near_duplicate_documents(spark, data.path).select("doc_id", "component_id", "n_links")
+    assert_same(result, [(0, 0, 3), (1, 0, 3), (2, 0, 3), (3, 0, 4), (4, 0, 1), (5, 5, 0)])
+
+
 @pytest.mark.parametrize(("width", "similarity"), [(3, 0.9), (5, 0.8)])
 def test_groups_that_span_many_shards_lose_no_link(spark, width, similarity):
     rng = random.Random(width)
@@ -67,6 +75,9 @@ def test_groups_that_span_many_shards_lose_no_link(spark, width, similarity):
     counts = jaccard_link_counts(docs, width=width, similarity=similarity, shard_shingles=20_000)
     assert_same(counts, [(number, degrees[number]) for number in expected])
 
+    both = jaccard_links(docs, width=width, similarity=similarity, shard_shingles=20_000)
+    assert_same(both, [(number, len(sets[number]), root, degrees[number]) for number, root in expected.items()])
+
 
 def test_texts_reach_their_trees_when_their_ids_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr("modelyard.llm.jaccard_join.join_few", partial(join_few, max_bytes=0))
@@ -110,6 +121,7 @@ def test_ties_link_and_odd_rows_have_their_stated_result(spark):
     assert_same(jaccard_components(docs, width=3, similarity=0.9), expected)
     degrees = {2: 1, 3: 1, 7: 2, 8: 2}
     assert_same(jaccard_link_counts(docs, width=3, similarity=0.9), [(n, degrees.get(n, 0)) for n, _ in rows])
+    assert_same(jaccard_links(docs, width=3, similarity=0.9), [(*row, degrees.get(row[0], 0)) for row in expected])
 
 
 def test_dropping_keeps_whole_rows_and_takes_an_empty_table(spark):
@@ -117,6 +129,7 @@ def test_dropping_keeps_whole_rows_and_takes_an_empty_table(spark):
     assert_same(drop_near_duplicates(docs), docs.where("doc_id != 2"))
     assert drop_near_duplicates(table(spark, "documents", [])).count() == 0
     assert jaccard_link_counts(table(spark, "documents", [])).count() == 0
+    assert jaccard_links(table(spark, "documents", [])).count() == 0
 
 
 def test_components_of_long_chains_and_large_stars(spark, many_partitions):
