@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import once, total
@@ -31,7 +31,10 @@ _STRIP_ROWS = 512
 _VALUES_AT_ONCE = 1 << 20
 # Bounds are widened by this share, which is far more than floating point can lose.
 _ROUNDING = 1e-9
-_LONGEST = 2.0**31
+# Below this product of two lengths, 64-bit arithmetic is safe.
+_SAFE_PRODUCT = 2.0**62
+# Stands, with its sign, for a score that a long can't hold.
+_OVERFLOW = 2**63 - 1
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
 
 
@@ -58,7 +61,8 @@ class TileSearch:
         candidates = candidates.sort_by([("norm", "descending"), ("id", "ascending")])
         query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
         query_norms, norms = queries["norm"].to_numpy(), candidates["norm"].to_numpy()
-        asked, offered = (padded_matrix(side["vector"], np.int64, len(self.rotation)) for side in (queries, candidates))
+        asked, offered = (padded_matrix(side["vector"], float, len(self.rotation)) for side in (queries, candidates))
+        left, right = (side.clip(-_SAFE_PRODUCT, _SAFE_PRODUCT).astype(np.int64) for side in (asked, offered))
         asked_bounds, offered_bounds = self.bounding(asked), self.bounding(offered)
         slack = _ROUNDING * query_norms * norms.max(initial=0)
         floors = queries["floor"].to_numpy() - slack
@@ -70,7 +74,9 @@ class TileSearch:
             stop = start + min(_STRIP_ROWS, start + self.k + 1)
             rows, columns = np.nonzero(asked_bounds[active] @ offered_bounds[start:stop].T >= floors[active, None])
             rows, columns = active[rows], start + columns
-            scores = _products(asked, rows, offered, columns)
+            scores = _products(left, rows, right, columns)
+            for pair in np.flatnonzero(query_norms[rows] * norms[columns] >= _SAFE_PRODUCT):
+                scores[pair] = _large_product(asked[rows[pair]], offered[columns[pair]])
             counts = (scores >= floors[rows]) & (query_ids[rows] != ids[columns])
             best = np.hstack([best, np.stack([rows, ids[columns], scores])[:, counts]])
 
@@ -93,10 +99,10 @@ def top_inner_products(
     Every query first searches the block of the longest candidates, and then goes only to the blocks whose
     longest vector could still reach its k-th score. A task holds one block of each side.
 
-    Vectors that are null, have a null or non-finite part, or are so long (2 ** 31 after scaling) that
-    scores could overflow take no part. Shorter lists count as filled up with zeros. Rows without id are
-    left out; rows that share one count once, with their greatest usable vector. Other columns are
-    ignored, and an empty side gives no rows.
+    Vectors that are null or have a null or non-finite part take no part. All others do, however long; the
+    search fails if a score among a query's ``k`` best doesn't fit in a long. Shorter lists count as filled up
+    with zeros. Rows without id are left out; rows that share one count once, with their greatest usable
+    vector. Other columns are ignored, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -135,14 +141,27 @@ def top_inner_products(
         found = found.union(search(visits, ranked.where(F.col("block").between(1, last_block))))
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    failure = F.raise_error(F.format_string("the score of vectors %d and %d overflows a long", "query_id", "vec_id"))
+    return best.withColumn("score", F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(failure))
 
 
 def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
-    whole = F.transform("vector", lambda part: F.floor(part.cast("double") * scale))
-    norm = F.sqrt(total(F.transform("vector", lambda part: part.cast("double") * part)))
+    def floored(part: Column) -> Column:
+        # Large doubles are whole already, and ``floor`` would clamp them to a long.
+        scaled = part.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    norm = F.sqrt(total(F.transform("vector", lambda part: part * part)))
     usable = one_per_id(embeddings).where(F.col("vector").isNotNull())
-    return stage(usable.withColumn("vector", whole).withColumn("norm", once(norm)).where(F.col("norm") < _LONGEST))
+    whole = usable.withColumn("vector", F.transform("vector", floored)).withColumn("norm", once(norm))
+    failure = F.raise_error(F.format_string("the length of vector %d overflows a double", "id"))
+    return stage(whole.withColumn("norm", F.when(F.col("norm") < math.inf, F.col("norm")).otherwise(failure)))
+
+
+def _large_product(one: np.ndarray, other: np.ndarray) -> int:
+    """The product in integers of any size, held to ``_OVERFLOW`` on either side."""
+    return max(-_OVERFLOW, min(sum(int(x) * int(y) for x, y in zip(one, other)), _OVERFLOW))
 
 
 def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:

@@ -91,7 +91,20 @@ def test_odd_vectors_are_searched_as_stated(spark):
     rows = [*UNUSABLE, (None, [1.0]), (0, [3e38]), (1, [1.0, -0.1]), (1, [1.0, -0.1]), (2, [2.0]), (3, [])]
     vectors = with_clashing_columns(table(spark, "embeddings", rows))
     expected = [(1, 1, 2, 8), (1, 2, 3, 0), (2, 1, 1, 8), (2, 2, 3, 0), (3, 1, 1, 0), (3, 2, 2, 0)]
-    assert_same(top_inner_products(vectors, vectors, k=20, scale=2), expected)
+    ordinary = vectors.where("vec_id is distinct from 0")
+    assert_same(top_inner_products(ordinary, ordinary, k=20, scale=2), expected)
+    with pytest.raises(Exception, match="overflows a long"):
+        top_inner_products(vectors, vectors, k=20, scale=2).collect()
+
+
+def test_very_long_vectors_are_queries_and_candidates_while_the_best_scores_fit(spark):
+    whole = {1: [2**60, 1, 0], 2: [3, 1, 0], 3: [1, 2, 0], 4: [0, 5, 2**100], 5: [-(2**40), 0, 0], 6: [0, 0, 0]}
+    expected = []
+    for query, asked in whole.items():
+        ranked = sorted((-sum(x * y for x, y in zip(asked, whole[n])), n) for n in whole if n != query)
+        expected += [(query, rank, number, -score) for rank, (score, number) in enumerate(ranked[:2], 1)]
+    rows = table(spark, "embeddings", [(number, [*map(float, vector)]) for number, vector in whole.items()])
+    assert sorted(map(tuple, top_inner_products(rows, rows, k=2, scale=1).collect())) == expected
 
 
 def test_no_vectors_give_no_rows(spark):
