@@ -27,20 +27,21 @@ def write_delimited(rows: DataFrame, path: str, *, separator: str = ",", folders
     writer = rows.write.partitionBy(*folders).options(
         sep=separator, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
-    return _export(rows.sparkSession, path, writer.csv)
+    return export(rows.sparkSession, path, writer.csv)
 
 
 def write_json(rows: DataFrame, path: str) -> str:
     """Write one JSON object per line, keeping null fields."""
-    return _export(rows.sparkSession, path, rows.write.option("ignoreNullFields", False).json)
+    return export(rows.sparkSession, path, rows.write.option("ignoreNullFields", False).json)
 
 
 def write_parquet(rows: DataFrame, path: str, *, folders: Sequence[str] = ()) -> str:
     """Write Parquet, with one subfolder per ``folders`` value."""
-    return _export(rows.sparkSession, path, rows.write.partitionBy(*folders).parquet)
+    return export(rows.sparkSession, path, rows.write.partitionBy(*folders).parquet)
 
 
-def _export(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+def export(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill the next numbered subfolder of ``path``, and return that."""
     folder = Folder(spark, path)
     name = _name(max(_numbers(folder), default=-1) + 1)
     folder.publish(name, write)
