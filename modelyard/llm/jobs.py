@@ -12,11 +12,16 @@ from modelyard.llm.jaccard_join import jaccard_links
 from modelyard.llm.language_id import LanguageFilters, identify_languages
 from modelyard.llm.mixing import cyclic_weights, plan_mix
 from modelyard.llm.secret_scan import BASE_RULES, find_secrets
+from modelyard.llm.sharding import assign_shards, read_shards, write_shards
 from modelyard.llm.tables import BPE_RANKS, COUNTING_TOKENIZER, read_corpus_table, tokenizer_path
 from modelyard.llm.token_counts import TokenCounter, count_tokens
 from modelyard.llm.top_k import top_inner_products
 from modelyard.llm.toxicity import MAX_EXAMPLES, THRESHOLD, ToxicityModel, score_toxicity
-from modelyard.plans.staging import output_folder
+from modelyard.llm.vector_codes import MAX_ENTRIES, Codebooks, compress_vectors
+from modelyard.llm.vectors import usable_vectors
+from modelyard.llm.whitening import Centre, Whitening, identity_error, whiten
+from modelyard.plans.sizing import broadcast_if_small
+from modelyard.plans.staging import output_folder, stage
 
 # The standard mix: sources take these weights in turn, share 150% of the corpus and repeat at most twice.
 MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2.0
@@ -111,6 +116,70 @@ def nearest_embeddings(
     return top_inner_products(embeddings.where(F.col("vec_id") % query_every == 0), embeddings, k=k, scale=scale)
 
 
+def embedding_codes(
+    spark: SparkSession, data: str, parts: int = 4, entries: int = MAX_ENTRIES, rounds: int = 4, scale: float = 1024
+) -> DataFrame:
+    """Compress every embedding to one byte per part, and report what that loses per vector and per label."""
+    embeddings = read_corpus_table(spark, data, "embeddings")
+    books = Codebooks.learn(embeddings, parts=parts, entries=entries, rounds=rounds, scale=scale)
+    # As the field of a struct, a null label joins like any other.
+    coded = stage(compress_vectors(embeddings, books).select("vec_id", "code", "error", F.struct("label").alias("key")))
+    label_errors = coded.groupBy("key").agg(F.sum("error").alias("label_error"))
+    return coded.join(broadcast_if_small(label_errors), "key").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(books.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(
+    spark: SparkSession, data: str, components: int = 16, scale: float = 64, offset: int = 1_000_000
+) -> DataFrame:
+    """Whiten every embedding, with one row per coordinate and the figures that tell how good the fit is.
+
+    Components c are first put on the integer grid floor(``scale`` * c) + ``offset``, and each distinct vector counts
+    once in the fit. ``deviation`` is a vector's squared distance from the mean of those ``n``, times ``n`` squared:
+    an exact integer, or null where a long can't hold it.
+    """
+    on_grid = F.transform("embedding", lambda part: F.floor(part.cast("double") * scale) + offset).alias("embedding")
+    vectors = usable_vectors(read_corpus_table(spark, data, "embeddings")).select("vec_id", on_grid)
+    distinct = stage(vectors.select("embedding").distinct())
+    model = Whitening.fit(distinct, components)
+    measured = whiten(vectors, model).withColumn("deviation", _deviation(model.centre))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.count).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained), F.col("place")).alias("explained"),
+        F.lit(identity_error(distinct, model)).alias("identity_error"),
+    )
+
+
+def document_shards(spark: SparkSession, data: str, output: str | None = None, shards: int = 16) -> DataFrame:
+    """Write the documents into shards by their ids, and list what the files hold and where one more shard moves it.
+
+    ``size`` is a text's UTF-8 bytes and one for a separator; a null text has no bytes.
+    """
+    docs = read_corpus_table(spark, data, "documents")
+    stored = read_shards(spark, write_shards(docs, f"{output_folder(spark, output, 'document_shards')}/shards", shards))
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    digests = (F.length(content).cast("bigint") + 1).alias("size"), F.crc32(content).alias("text_crc32")
+    listed = stored.select("doc_id", *digests, F.lit("key").alias("law"), "shard", "slot")
+    return assign_shards(listed, shards + 1, name="grown_shard")
+
+
+def _deviation(centre: Centre) -> Column:
+    def offset(part: Column, total: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.coalesce(part, F.lit(0)), F.lit(centre.count)), total)
+
+    offsets = F.zip_with("embedding", F.lit([int(total) for total in centre.sums]).cast("array<bigint>"), offset)
+    return F.aggregate(offsets, F.lit(0).cast("bigint"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _held_out() -> Column:
     """Whether a document is in the third that no model learns labels from."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

@@ -14,7 +14,7 @@ TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
     # One turn of a logged conversation.
     "conversations": "conv_id bigint, turn bigint, role string, text string",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"

@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import all_finite
 from modelyard.llm.batches import lengths_of
+from modelyard.operators.scoring import broadcast_model
+
+_BLOCK_ROWS = 512
+
+
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """The rows whose ``embedding`` exists and has no null or non-finite component."""
+    return embeddings.where(all_finite(F.col("embedding")))
 
 
 def one_per_id(embeddings: DataFrame) -> DataFrame:
@@ -28,3 +38,25 @@ def padded_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type, width: int =
     matrix = np.zeros((len(vectors), lengths.max(initial=width)), dtype)
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return matrix
+
+
+def matrix_blocks(batches: Iterable[pa.Array], width: int) -> Iterator[np.ndarray]:
+    """Lists as matrices of doubles with exactly ``width`` columns, few enough rows at a time to stay in the cache."""
+    for vectors in batches:
+        if (longest := lengths_of(vectors).max(initial=0)) > width:
+            raise ValueError(f"a vector has {longest} components, but the model was fitted on {width}")
+        for start in range(0, len(vectors), _BLOCK_ROWS):
+            yield padded_matrix(vectors[start : start + _BLOCK_ROWS], np.float64, width)
+
+
+def matrix_udf(
+    function: Callable[[np.ndarray], pa.Array], width: int, sql_type: str
+) -> Callable[[Column | str], Column]:
+    """A UDF that hands ``matrix_blocks`` to ``function``, which is broadcast with the model that it holds."""
+    shipped = broadcast_model(function)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(shipped.value, matrix_blocks(batches, width))
+
+    # Otherwise Spark copies the call into every filter on its result.
+    return F.arrow_udf(apply, sql_type).asNondeterministic()
