@@ -18,7 +18,6 @@ from modelyard.operators.ordering import Running, running_count, with_running
 from modelyard.plans.sizing import broadcast_if_small
 from modelyard.plans.staging import stage
 
-TURNS_PER_PART = 1024
 _TIES = ("role", "digest")
 _HALVES = ("high", "low")
 
@@ -40,34 +39,32 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Conversations are compared by their sequence of roles and texts, whatever their turn numbers. Of
     equal ones the smallest id stays and counts the copies. See ``format_chats`` for odd rows.
     """
-    return _maximal(_turn_keys(_cleaned(turns)))
+    return _maximal(_numbered(_cleaned(turns)))
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, turns_per_part: int | None = None
 ) -> DataFrame:
-    """Render the maximal conversations, as (conv_id, part, n_turns, n_copies, text, learned_spans).
+    """Render the maximal conversations, one row each: (conv_id, n_turns, n_copies, text, learned_spans).
 
     ``learned_spans`` holds the start and end, in code points from 0, of each turn text of the learned
-    role with its end mark. A conversation gives one row per ``turns_per_part`` turn numbers, so an
-    endless one is spread over many tasks; its parts in order make up its whole text.
+    role with its end mark. For conversations too long for one row, ask for ``turns_per_part``: that many
+    consecutive turns then make a row with a ``part`` from 0, and the parts in order make up the whole text.
 
     Rows without conv_id are left out, and repeated rows count once. A null turn number is 0, a null role
     is ``unknown`` and a null text is empty. Turns with the same number go by role, then by the SHA-256
     of their text. Texts are never cut or escaped. Other columns are ignored, and no rows give no rows.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
     cleaned = _cleaned(turns)
-    keys = _turn_keys(cleaned)
-    kept = join_lookup(keys.select("conv_id", part).distinct(), _maximal(keys), ["conv_id"])
-    parts = (
-        cleaned.select("*", part)
-        .join(broadcast_if_small(kept), ["conv_id", "part"])
-        .groupBy("conv_id", "part", "n_turns", "n_copies")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", *_TIES, "text"))).alias("turns"))
-    )
-    rendered = parts.withColumn("rendered", _render(F.col("turns"), template))
-    return rendered.select("conv_id", "part", "n_turns", "n_copies", "rendered.*")
+    numbered = _numbered(cleaned)
+    kept, shared, row = _maximal(numbered), ["conv_id"], ["conv_id", "n_turns", "n_copies"]
+    if turns_per_part is not None:
+        parts = numbered.withColumn("part", F.floor((F.col("depth") - 1) / turns_per_part))
+        kept, shared = join_lookup(parts, kept, ["conv_id"]), ["conv_id", "turn", *_TIES]
+        row.insert(1, "part")
+    in_order = F.sort_array(F.collect_set(F.struct("turn", *_TIES, "text"))).alias("turns")
+    gathered = cleaned.join(broadcast_if_small(kept), shared).groupBy(*row).agg(in_order)
+    return gathered.withColumn("rendered", _render(F.col("turns"), template)).select(*row, "rendered.*")
 
 
 def _cleaned(turns: DataFrame) -> DataFrame:
@@ -80,17 +77,17 @@ def _cleaned(turns: DataFrame) -> DataFrame:
     )
 
 
-def _turn_keys(cleaned: DataFrame) -> DataFrame:
-    return stage(cleaned.drop("text").distinct())
+def _numbered(cleaned: DataFrame) -> DataFrame:
+    """The distinct turns without their texts, each with its ``depth`` in its conversation, from 1."""
+    return with_running(stage(cleaned.drop("text").distinct()), ["conv_id"], "turn", _TIES, depth=running_count())
 
 
 def _xor(first: Column, second: Column) -> Column:
     return F.coalesce(first, F.lit(0)).bitwiseXOR(F.coalesce(second, F.lit(0)))
 
 
-def _maximal(keys: DataFrame) -> DataFrame:
+def _maximal(numbered: DataFrame) -> DataFrame:
     """A prefix's hash is the running XOR of its turns' hashes, each of which includes the turn's depth."""
-    numbered = with_running(keys, ["conv_id"], "turn", _TIES, depth=running_count())
     hashed = stage(numbered.select("conv_id", "depth", *wide_hash("depth", *_TIES)))
 
     earlier = {f"earlier_{half}": Running(F.col(half), F.bit_xor, _xor, inclusive=False) for half in _HALVES}

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from modelyard.llm import jobs
 from modelyard.llm.chats import ChatTemplate, format_chats, maximal_conversations
 from tests.llm.corpus import table, with_clashing_columns
@@ -24,6 +26,20 @@ def test_snapshots_collapse_into_the_conversations_that_continue_them(spark):
     assert_same(maximal_conversations(table(spark, "conversations", rows)), expected)
 
 
+def test_random_logs_give_one_row_per_maximal_conversation_whatever_their_turn_numbers(spark):
+    rng = random.Random(0)
+    logs = {conv_id: rng.choices(HISTORY[1:4], k=rng.randint(1, 6)) for conv_id in range(400)}
+    numberings = [range(-1, 9), range(1023, 1033), range(10**12, 10**13, 10**9)]
+    rows = [(n, number, *turn) for n, turns in logs.items() for number, turn in zip(rng.choice(numberings), turns)]
+    expected = [
+        (min(ids), len(turns), len(ids), "".join(f"[{role}]{text}$ " for role, text in turns))
+        for turns, ids in grouped(logs, lambda conv_id: tuple(logs[conv_id])).items()
+        if not any(len(other) > len(turns) and tuple(other[: len(turns)]) == turns for other in logs.values())
+    ]
+    assert len(expected) < len(logs) / 2
+    assert_same(format_chats(table(spark, "conversations", rows), BRACKETS).drop("learned_spans"), expected)
+
+
 def test_the_job_renders_every_conversation_with_its_learned_spans(spark, corpus):
     in_order = sorted(corpus.rows("conversations"), key=lambda row: row["turn"])
     conversations = grouped(in_order, lambda row: row["conv_id"])
@@ -42,7 +58,8 @@ def test_odd_turns_have_their_stated_result_and_long_conversations_come_in_parts
     rows += logged(None, HISTORY) + logged(2, [("user", long), ("assistant", "é"), ("assistant", "more")])
     result = format_chats(with_clashing_columns(table(spark, "conversations", rows)), BRACKETS, turns_per_part=2)
     assert sorted(map(tuple, result.collect())) == [
-        (1, 0, 3, 1, "[unknown]x$ [assistant]tie$ [user]$ ", [(23, 27)]),
+        (1, 0, 3, 1, "[unknown]x$ [assistant]tie$ ", [(23, 27)]),
+        (1, 1, 3, 1, "[user]$ ", []),
         (2, 0, 3, 1, f"[user]{long}$ [assistant]é$ ", [(300_019, 300_021)]),
         (2, 1, 3, 1, "[assistant]more$ ", [(11, 16)]),
     ]
