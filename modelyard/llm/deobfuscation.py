@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,9 @@ _CONTEXT_MASK = 2**_CONTEXT_BITS - 1
 
 _LONGEST_FRAGMENT = 2
 _LATTICE_BYTES = 1 << 18
+# A step over all lattices pays off only while many take it, so longer lattices than this are decoded alone.
+_LONGEST_IN_STEP = 2048
+_REMEMBERED_STEPS = 1 << 14
 _PUNCTUATION = "\"'(),.:;?![]"
 
 
@@ -137,7 +141,8 @@ class CharacterModel:
         codes, lengths = code_points(spans)
         symbol_of = _symbol_table(codes)
         symbols, ends = symbol_of.take(codes), np.flatnonzero(codes == ord(END_OF_TEXT))
-        readings, arc_costs = _lattice(codes, symbols, np.diff(ends, prepend=-1))
+        sizes = np.diff(ends, prepend=-1)
+        readings, arc_costs = _lattice(codes, symbols, sizes)
         spaces = np.delete(ends, ends.searchsorted(lengths.cumsum() - 1))
         readings[_AS_WRITTEN, spaces], arc_costs[_DROPPED, spaces] = ord(" "), _DROP_ALONE
 
@@ -150,6 +155,9 @@ class CharacterModel:
         contexts = _context_after(word_grams(symbols, _ORDER - 1, _SYMBOLS)[starts - 1])
         arcs = self.best_arcs(symbol_of.take(readings), arc_costs, starts, stops, contexts)
 
+        # A piece without a letter is a disguise only as a part of its neighbour: "4 trees" stays.
+        joins_next = arcs[ends] == _DROPPED
+        arcs[np.repeat(~(_has_letter(symbols, sizes) | joins_next | np.roll(joins_next, 1)), sizes)] = _AS_WRITTEN
         restored = readings[arcs, np.arange(len(codes))][arcs != _DROPPED][:-1].tobytes().decode("utf-32-le")
         return pc.split_pattern(pa.array([restored]), END_OF_TEXT).flatten()
 
@@ -166,9 +174,13 @@ class CharacterModel:
         ``symbols`` and ``arc_costs`` have a row per arc and a column per place. Each lattice starts from its
         entry of ``contexts`` and keeps its cheapest path per context of the model, so the result is exact.
         """
-        lattice = np.arange(len(starts))
-        context, cost, live = np.zeros_like(lattice) + contexts, np.zeros_like(lattice), lattice
-        steps = []
+        arcs, lattice = np.full(symbols.shape[1], _AS_WRITTEN), np.arange(len(starts))
+        context, cost = np.zeros_like(lattice) + contexts, np.zeros_like(lattice)
+        is_long = stops - starts > _LONGEST_IN_STEP
+        for start, stop, before in zip(starts[is_long], stops[is_long], context[is_long].tolist()):
+            arcs[start:stop] = self._best_arcs_alone(symbols[:, start:stop], arc_costs[:, start:stop], before)
+
+        live, steps = lattice[~is_long], []
         while len(live):
             places = starts[lattice[live]] + len(steps)
             arc, path = np.nonzero(arc_costs.take(places, axis=1) != _BARRED)
@@ -186,13 +198,44 @@ class CharacterModel:
             live = best[goes_on[best]]
             steps.append((place.astype(np.int32), arc.astype(np.int8), previous.astype(np.int32), best[~goes_on[best]]))
 
-        arcs, paths = np.full(symbols.shape[1], _AS_WRITTEN), live
+        paths = live
         for place, arc, previous, finished in reversed(steps):
             paths = np.concatenate([paths, finished])
             arcs[place[paths]] = arc[paths]
             paths = previous[paths]
         return arcs
 
+    def _best_arcs_alone(self, symbols: np.ndarray, arc_costs: np.ndarray, context: int) -> list[int]:
+        """Viterbi over one lattice. Costs count from the cheapest path, so the steps of a run repeat and are reused."""
+        # A context changes the cost of only the next three symbols, so a path further behind never catches up.
+        hopeless = (_ORDER - 1) * int(self.costs.max())
+
+        @lru_cache(_REMEMBERED_STEPS)
+        def step(paths: tuple[tuple[int, int], ...], column: bytes) -> tuple[tuple, tuple[int, ...]]:
+            """The next (context, cost) pairs, cheapest first, and for each its earlier path and arc in one number."""
+            fields, best = memoryview(column).cast("h"), {}
+            for arc, (symbol, arc_cost) in enumerate(zip(fields[:_ARCS], fields[_ARCS:])):
+                for previous, (reached, cost) in enumerate(paths if arc_cost != _BARRED else ()):
+                    if arc != _DROPPED:
+                        gram = reached << _SYMBOL_BITS | symbol
+                        reached, cost = _context_after(gram), cost + self.costs.item(gram)
+                    way = cost + arc_cost, previous * _ARCS + arc, reached
+                    best[reached] = min(way, best.get(reached, way))
+            least = min(best.values())[0]
+            ways = sorted(way for way in best.values() if way[0] <= least + hopeless)
+            return tuple((reached, cost - least) for cost, _, reached in ways), tuple(way[1] for way in ways)
+
+        columns, size = np.vstack([symbols, arc_costs]).T.astype(np.int16).tobytes(), 4 * _ARCS
+        paths, trail = ((context, 0),), []
+        for start in range(0, len(columns), size):
+            paths, choices = step(paths, columns[start : start + size])
+            trail.append(choices)
+        path, arcs = 0, []
+        for choices in reversed(trail):
+            path, arc = divmod(choices[path], _ARCS)
+            arcs.append(arc)
+        return arcs[::-1]
+
 
 def _context_after(grams: np.ndarray) -> np.ndarray:
     return (grams & _CONTEXT_MASK) * (grams & _SYMBOLS - 1 != 0)
@@ -265,12 +308,18 @@ def _ends(pieces: pa.Array) -> np.ndarray:
     return np.array([heads, tails, sizes], np.int32)
 
 
+def _has_letter(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.logical_or.reduceat((symbols != 0) & (symbols != _DIGIT), offsets_of(lengths)[:-1])
+
+
 def _lattice(codes: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The character that each arc reads at each place, and its cost. A piece without a letter stays as it is."""
-    offsets = offsets_of(lengths)
-    is_letter = (symbols != 0) & (symbols != _DIGIT)
-    may_change = np.repeat(np.logical_or.reduceat(is_letter, offsets[:-1]), lengths)
-    may_change[offsets[1:] - 1] = False
+    """The character that each arc reads at each place, and its cost.
+
+    A piece without a letter loses no character, and stands for letters only if it is a short fragment.
+    """
+    may_change = np.repeat(_has_letter(symbols, lengths), lengths)
+    may_change[lengths.cumsum() - 1] = False
+    may_stand_in = may_change | np.repeat(lengths <= _LONGEST_FRAGMENT + 1, lengths)
 
     stand_ins = np.zeros((_DROPPED - 1, 128), "<u4")
     for sign, letters in LEETSPEAK.items():
@@ -278,7 +327,7 @@ def _lattice(codes: np.ndarray, symbols: np.ndarray, lengths: np.ndarray) -> tup
     readings = np.vstack([codes, stand_ins.take(codes, axis=1, mode="clip"), codes])
     costs = np.full((_ARCS, len(codes)), _BARRED, np.int16)
     costs[_AS_WRITTEN] = (symbols == _DIGIT) * _WHICH_DIGIT
-    costs[1:_DROPPED][(readings[1:_DROPPED] != 0) & may_change] = _STAND_IN
+    costs[1:_DROPPED][(readings[1:_DROPPED] != 0) & may_stand_in] = _STAND_IN
 
     repeats = (codes == np.roll(codes, 1)) & may_change
     is_inner_gap = (symbols == 0) & may_change & np.roll(may_change, 1) & np.roll(may_change, -1)

@@ -19,10 +19,11 @@ from modelyard.llm.batches import CHUNK_BYTES, as_lists, chunked_udf, offsets_of
 from modelyard.llm.columns import whole_text
 from modelyard.llm.deobfuscation import CharacterModel
 from modelyard.operators.sampling import sample_exactly
+from modelyard.operators.scoring import broadcast_model
+from modelyard.plans.sizing import broadcast_if_small
 from modelyard.plans.staging import stage
 
 MAX_EXAMPLES = 10_000
-MAX_TERMS = 2048
 THRESHOLD = 0.7
 _STEM_LENGTHS = (4, 6)
 # As if every term had been seen in this many more harmless texts, which keeps weights finite and few.
@@ -47,9 +48,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn spelling from all ``docs`` (doc_id, text), and terms from ``labels`` (doc_id, toxic as 0 or 1).
 
-        The terms are fitted on a repeatable sample of at most ``max_examples`` labelled documents. Null
-        labels are ignored, and of a document's several labels the greatest counts. Without a toxic
-        example every score is 0.
+        The terms are fitted on a repeatable sample of at most ``max_examples`` labelled documents, and every
+        term takes part that has more than the usual share of toxic ones. Null labels are ignored, and of a
+        document's several labels the greatest counts. Without a toxic example every score is 0.
         """
         characters = CharacterModel.learn(docs)
         known = labels.select("doc_id", "toxic").dropna().join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -68,20 +69,17 @@ class ToxicityModel:
             return cls(characters, pa.array([], pa.string()), np.zeros(0), 0.0)
 
         uses = examples.select("doc_id", "toxic", F.explode("terms").alias("term"))
-        # Terms are ranked by how unlikely their share of toxic examples is under the overall share.
         share, usual = F.col("in_toxic") / (F.col("in_any") + 1), (toxic + 1) / (total + 2)
-        surprise = share * F.log(share / usual) + (1 - share) * F.log((1 - share) / (1 - usual))
         lexicon = (
             uses.groupBy("term")
             .agg(F.sum("toxic").alias("in_toxic"), F.count("*").alias("in_any"))
             .where(share > usual)
-            .orderBy(F.desc(F.col("in_any") * surprise), "term")
-            .limit(MAX_TERMS)
             .toArrow()
+            .sort_by("term")
         )
         terms = lexicon["term"].combine_chunks().cast(pa.string())
         numbered = docs.sparkSession.createDataFrame(pa.table({"term": terms, "number": np.arange(len(terms))}))
-        causes = uses.where(F.col("toxic") == 1).join(F.broadcast(numbered), "term").select("doc_id", "number")
+        causes = uses.where(F.col("toxic") == 1).join(broadcast_if_small(numbered), "term").select("doc_id", "number")
         in_harmless = np.append(lexicon["in_any"].to_numpy() - lexicon["in_toxic"].to_numpy(), total - toxic)
         weights = _fit(causes.toArrow().sort_by([(name, "ascending") for name in causes.columns]), toxic, in_harmless)
         matters = weights[:-1] > 1e-6
@@ -89,7 +87,8 @@ class ToxicityModel:
 
     def score(self, text: Column | str = "text") -> Column:
         """How likely a text is toxic, from 0 to 1."""
-        return chunked_udf(self._scores, "double", 2 * CHUNK_BYTES)(whole_text(text))
+        shipped = broadcast_model(self)
+        return chunked_udf(lambda texts: shipped.value._scores(texts), "double", 2 * CHUNK_BYTES)(whole_text(text))
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         rows, numbers, _ = _term_uses(self.characters, texts, self.terms)
@@ -100,7 +99,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float =
     """Add ``score``, from the whole ``text`` and nothing else, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     A null or empty text gets the model's base score. Every row is scored on its own and stays, repeated
-    or not. Columns with the two names are replaced.
+    or not, and no rows give no rows. Columns with the two names are replaced.
     """
     return docs.withColumn("score", model.score()).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from itertools import product
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from modelyard.llm import jobs
+from modelyard.llm import deobfuscation, jobs
 from modelyard.llm.deobfuscation import CharacterModel
 from modelyard.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
@@ -40,6 +41,9 @@ def model(spark):
         ("you are stu pid", "you are stupid"),
         ("id iot", "idiot"),
         ("i diot", "idiot"),
+        ("1 diot", "idiot"),
+        ("you are 5 tupid", "you are stupid"),
+        ("see 4 trees and 1 garden", "see 4 trees and 1 garden"),
         ("little l0s 3r", "little loser"),
         ("a l o s e r", "a loser"),
         ("stuuuuupiiid looooser", "stupid loser"),
@@ -69,7 +73,13 @@ def test_cutting_texts_into_spans_changes_no_result(model, monkeypatch):
     assert cut.to_pylist() == model.characters.restore(texts).to_pylist()
 
 
-def test_viterbi_finds_the_cheapest_of_all_paths():
+def test_a_run_of_a_million_letters_is_restored_whole(model):
+    assert model.characters.restore(pa.array([f"you l{'o' * 10**6}ser"])).to_pylist() == ["you loser"]
+
+
+@pytest.mark.parametrize("longest_in_step", [0, 6, 100])
+def test_viterbi_finds_the_cheapest_of_all_paths(monkeypatch, longest_in_step):
+    monkeypatch.setattr(deobfuscation, "_LONGEST_IN_STEP", longest_in_step)
     rng = np.random.default_rng(0)
     model = CharacterModel(rng.integers(0, 200, 32**4).astype(np.int16))
     symbols, costs = rng.integers(0, 4, (4, 60)), rng.integers(0, 150, (4, 60))
@@ -111,6 +121,27 @@ def test_an_insult_never_seen_alone_is_learnt_and_a_word_seen_once_is_not(spark,
     assert scores["gardener"] < THRESHOLD <= scores["idiot"] and scores["stupid"] >= least_score
 
 
+def test_scores_are_the_noisy_or_of_the_restored_words_and_stems(spark, model):
+    rng, weights = random.Random(3), dict(zip(model.terms.to_pylist(), model.weights))
+    texts = [" ".join(rng.choices([*HARMLESS, *INSULTS, "idiots", "l0s3r", "stupor"], k=5)) for _ in range(200)]
+    expected = []
+    for text, restored in zip(texts, model.characters.restore(pa.array(texts)).to_pylist()):
+        terms = {f"{word} "[:length] for word in restored.split() for length in (4, 6, None)}
+        expected.append((text, 1 - math.exp(-model.base) * math.prod(math.exp(-weights.get(t, 0)) for t in terms)))
+    scored = score_toxicity(table(spark, "documents", list(enumerate(texts))), model)
+    assert_same(scored.select("text", "score"), expected)
+
+
+def test_every_one_of_a_thousand_insults_is_learnt(spark):
+    rng = random.Random(0)
+    insults = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(1000)]
+    texts = [" ".join([*rng.choices(HARMLESS, k=8), *(insults * 6)[n : n + 1]]) for n in range(10_000)]
+    labels = table(spark, "labels", [(number, None, int(number < 6000)) for number in range(10_000)])
+    model = ToxicityModel.learn(table(spark, "documents", list(enumerate(texts))), labels)
+    unseen = table(spark, "documents", [(number, f"you {insult}") for number, insult in enumerate(insults)])
+    assert score_toxicity(unseen, model).where("predicted = 1").count() == 1000
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing = table(spark, "documents", [])
     model = ToxicityModel.learn(nothing, table(spark, "labels", []))
