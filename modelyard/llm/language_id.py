@@ -1,13 +1,16 @@
 """Language identification by bit-sliced Bloom filters of character n-grams.
 
-Each language has a Bloom filter of the n-grams that are typical of it. The filters are stored slot by
-slot, one bit per language, so a few lookups return the mask of all languages that hold an n-gram.
+Each language has a Bloom filter of its typical n-grams for each length from 1 to 4. The filters are stored slot by
+slot, one bit per language, so a few lookups return the mask of all languages that hold an n-gram. Long n-grams
+tell languages apart best, and short ones still speak for a language whose long ones seldom recur.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,104 +21,124 @@ from pyspark.sql import functions as F
 from modelyard.llm.batches import CHUNK_BYTES, chunked_udf, chunks, lengths_of, offsets_of
 from modelyard.llm.columns import spare_name, whole_text
 from modelyard.llm.letters import code_points, letter_table, word_grams
-from modelyard.plans.sizing import fetch_at_most
+from modelyard.operators.scoring import broadcast_model
+from modelyard.plans.sizing import MAX_BROADCAST_BYTES, fetch_at_most
 from modelyard.plans.staging import stage
 
 UNDETERMINED = "und"
-ORDER = 4
+LONGEST_GRAM = 4
 MAX_LANGUAGES = 256
-# Filters grow with their n-grams, up to a slot for every value of the 32-bit hashes.
-_SLOTS_PER_GRAM, _LEAST_SLOT_BITS, _HASH_BITS = 8, 21, 32
+# A language's typical n-grams are its most frequent ones that make up this share of its text. In a large corpus
+# every n-gram occurs somewhere, so without this limit every junk text would be covered in full.
+TYPICAL_SHARE = 0.9
+# An n-gram isn't typical of a language if it is this many times more frequent in another, as quoted foreign text is.
+MOST_CONTRAST = 4
+_SLOTS_PER_GRAM, _LEAST_SLOT_BITS, _HASH_BITS = 16, 16, 32
 # A task fills this many slots of a filter at a time.
 _BLOCK_SLOTS = 1 << 18
-# An n-gram is typical of a language unless it is this many times more frequent in another, as quoted foreign text is.
-_MOST_CONTRAST = 4
 _GRAM_BASE = 0x01000193
 # One odd multiplier per hash function of the filters.
 _PROBES = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+_FILTER = ["lang", "length"]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LanguageFilters:
-    """Bit ``n % 8`` of ``masks[n // 8][slot]`` belongs to language n. Languages with more text come first."""
+    """Bit ``n % 8`` of ``masks[length - 1, n // 8, slot]`` belongs to language n; those with more text come first.
+
+    The other two arrays have a row per length and a column per language. ``usual_coverage`` is the share of a new
+    text's n-grams that its own language can be expected to hold.
+    """
 
     languages: tuple[str, ...]
-    masks: tuple[np.ndarray, ...]
+    masks: np.ndarray
     false_positive_rates: np.ndarray
+    usual_coverage: np.ndarray
 
     @classmethod
-    def learn(cls, docs: DataFrame, *, slot_bits: int | None = None) -> LanguageFilters:
-        """Build the filters from the whole ``text`` of every row that has a ``lang``.
+    def learn(
+        cls, docs: DataFrame, *, corroborated: bool = False, max_bytes: int = MAX_BROADCAST_BYTES
+    ) -> LanguageFilters:
+        """Build the filters from the whole ``text`` of every row that has a ``lang``; no rows give no languages.
 
-        No n-gram is left out for being rare. The eight filters that share a mask are sized for the most distinct
-        n-grams among them, unless ``slot_bits`` fixes 2 ** ``slot_bits`` slots. Over ``MAX_LANGUAGES`` are refused.
+        To judge these same rows, ask for ``corroborated`` n-grams: those that a language has in at least two
+        different texts. Then no text vouches for itself or its copies, whatever its label says.
+
+        The filters grow with their n-grams up to ``max_bytes`` in all. Beyond that they still take every n-gram
+        and fill up, which the scores allow for. Over ``MAX_LANGUAGES`` are refused.
         """
-        labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-        counted = labelled.mapInArrow(_count_grams, "lang string, gram bigint, times bigint")
-        counts = stage(counted.groupBy("lang", "gram").agg(F.sum("times").alias("times")))
-        sizes = counts.groupBy("lang").agg(F.sum("times").alias("total"), F.count("*").alias("grams"))
-        totals = fetch_at_most(sizes, MAX_LANGUAGES, "the list of languages")
-        totals = totals.sort_by([("total", "descending"), ("lang", "ascending")])
-        languages, distinct = tuple(totals["lang"].to_pylist()), totals["grams"].to_pylist()
-        mask_bits = [slot_bits or _slot_bits(max(distinct[first : first + 8])) for first in range(0, len(languages), 8)]
-        filter_bits = np.repeat(np.array(mask_bits, np.int64), 8)[: len(languages)]
-        totals = totals.append_column("slot_bits", [filter_bits])
-
-        share = F.col("share")
+        languages, typical = _typical_grams(docs, corroborated)
+        summary = typical.groupBy(*_FILTER).agg(F.count("*"), F.sum(F.col("share") * F.col("recurs").cast("int")))
+        rates, usual = np.zeros((2, LONGEST_GRAM, len(languages)))
+        wanted_bits, groups = _LEAST_SLOT_BITS, max(math.ceil(len(languages) / 8), 1)
+        for language, length, grams, recurring_share in summary.collect():
+            usual[length - 1, languages.index(language)] = recurring_share
+            wanted_bits = max(wanted_bits, (grams * _SLOTS_PER_GRAM).bit_length())
+        slot_bits = min(wanted_bits, (max_bytes // (groups * LONGEST_GRAM)).bit_length() - 1, _HASH_BITS)
+
         blocks = (
-            counts.join(F.broadcast(docs.sparkSession.createDataFrame(totals)), "lang")
-            .withColumn("share", F.col("times") / F.col("total"))
-            .withColumn("top_share", F.max(share).over(Window.partitionBy("gram")))
-            .where(share * _MOST_CONTRAST >= F.col("top_share"))
-            .select("lang", "gram", "slot_bits")
-            .mapInArrow(_probed_slots, "lang string, block int, slot int")
-            .groupBy("lang", "block")
-            .applyInArrow(lambda slots: _filled_block(slots), "lang string, block int, bits binary")
+            typical.select(*_FILTER, "gram")
+            .mapInArrow(partial(_probed_slots, slot_bits), "lang string, length int, block int, slot int")
+            .groupBy(*_FILTER, "block")
+            .applyInArrow(lambda slots: _filled_block(slots), "lang string, length int, block int, bits binary")
         )
-        masks = tuple(np.zeros(2**bits, np.uint8) for bits in mask_bits)
-        filled = np.zeros(len(languages))
-        for language, block, packed in blocks.collect():
-            number = languages.index(language)
-            slots = masks[number // 8][block * _BLOCK_SLOTS : (block + 1) * _BLOCK_SLOTS]
-            bits = np.unpackbits(np.frombuffer(packed, np.uint8), count=len(slots))
-            slots |= bits << (number % 8)
-            filled[number] += np.count_nonzero(bits)
-        return cls(languages, masks, (filled / 2**filter_bits) ** len(_PROBES))
+        masks = np.zeros((LONGEST_GRAM, groups, 2**slot_bits), np.uint8)
+        for language, length, block, packed in blocks.collect():
+            number, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8))
+            masks[length - 1, number // 8, block * _BLOCK_SLOTS :][: len(bits)] |= bits << (number % 8)
+            rates[length - 1, number] += np.count_nonzero(bits) / 2**slot_bits
+        return cls(languages, masks, rates ** len(_PROBES), usual)
+
+    @property
+    def usual_scores(self) -> np.ndarray:
+        """What a new text in each language can be expected to score."""
+        return self._weighted(self.usual_coverage[:, None] * (1 - self.false_positive_rates[:, None]))[0]
 
     def coverage(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The share of each text's n-grams that each language truly holds, and each text's number of n-grams."""
-        grams, counts = _grams(texts)
-        first_bins = np.repeat(np.arange(len(texts)) * 256, counts)
-        bits_of_mask = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
-        hits = np.zeros((len(texts), 8 * len(self.masks)))
-        for number, masks in enumerate(self.masks):
-            slots = _slots(grams, len(masks).bit_length() - 1)
-            holders = np.bitwise_and.reduce([masks.take(probed) for probed in slots])
-            histograms = np.bincount(first_bins + holders, minlength=256 * len(texts)).reshape(-1, 256)
-            hits[:, 8 * number : 8 * number + 8] = histograms @ bits_of_mask
-        # A filter also claims some of the n-grams that it lacks: seen = true + (1 - true) * rate.
-        seen, rates = hits[:, : len(self.languages)] / np.maximum(counts, 1)[:, None], self.false_positive_rates
-        return ((seen - rates) / np.maximum(1 - rates, 1e-9)).clip(0, 1), counts
+        """Each text's score in each language, and its number of letters."""
+        bits_of_mask = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
+        seen, sizes = [], []
+        for groups, (grams, counts) in zip(self.masks, _grams(texts)):
+            first_bins, hits = np.repeat(np.arange(len(texts)) * 256, counts), []
+            slots = _slots(grams, groups.shape[1].bit_length() - 1)
+            for masks in groups:
+                holders = np.bitwise_and.reduce([masks.take(probed) for probed in slots])
+                histograms = np.bincount(first_bins + holders, minlength=256 * len(texts)).reshape(-1, 256)
+                hits.append(histograms @ bits_of_mask)
+            seen.append(np.hstack(hits)[:, : len(self.languages)] / np.maximum(counts, 1)[:, None])
+            sizes.append(counts)
+        # A filter also claims some of the n-grams that it lacks: seen - rate = true * (1 - rate).
+        return self._weighted(np.array(seen) - self.false_positive_rates[:, None]).clip(0, 1), sizes[0]
 
     def guess(self, text: Column | str = "text") -> Column:
         """A struct of ``lang_pred`` and ``score``; see ``identify_languages``."""
-        return chunked_udf(self._decide, "lang_pred string, score double", CHUNK_BYTES // 4)(whole_text(text))
+        shipped = broadcast_model(self)
+        decide = chunked_udf(
+            lambda texts: shipped.value._decide(texts), "lang_pred string, score double", CHUNK_BYTES // 8
+        )
+        return decide(whole_text(text))
+
+    def _weighted(self, evidence: np.ndarray) -> np.ndarray:
+        """The mean true share from true * (1 - rate) by length, text and language. So a full filter has no say."""
+        weights = 2.0 ** np.arange(LONGEST_GRAM)
+        return np.einsum("l,ltn->tn", weights, evidence) / np.maximum(weights @ (1 - self.false_positive_rates), 1e-9)
 
     def _decide(self, texts: pa.Array) -> pa.Array:
-        shares, counts = self.coverage(texts)
+        scores, letters = self.coverage(texts)
         # Rounding keeps the correction for nearly empty filters from deciding a tie.
-        shares = np.column_stack([shares.round(9), np.zeros(len(texts))])
-        best = np.where(counts > 0, shares.argmax(axis=1), len(self.languages))
+        scores = np.column_stack([scores.round(7), np.zeros(len(texts))])
+        best = np.where(letters > 0, scores.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, pa.array(shares.max(axis=1))], ["lang_pred", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(scores.max(axis=1))], ["lang_pred", "score"])
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred``, the language that holds most of the n-grams of ``text``, and that share as ``score``.
 
-    Texts of any length count in full. A text that is null or has no letter is ``und`` with score 0, and
-    so is every text if no language was learnt. Ties go to the language that had more training text.
-    Every row is judged on its own and stays, repeated or not. Columns with the two names are replaced.
+    The share is a mean over the n-gram lengths, each weighing twice the one before. Texts of any length count in
+    full. A text that is null or has no letter is ``und`` with score 0, and so is every text if no language was
+    learnt. Ties go to the language that had more training text. Every row is judged on its own and stays,
+    repeated or not, and no rows give no rows. Columns with the two names are replaced.
     """
     guess = spare_name(docs, "guess")
     fields = {name: F.col(guess)[name] for name in ("lang_pred", "score")}
@@ -125,51 +148,94 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 def keep_identified(
     docs: DataFrame, filters: LanguageFilters, *, least_score: float = 0.3, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """Keep, unchanged, the rows whose text is in one of ``languages`` (any learnt one) with at least that score."""
-    guess = spare_name(docs, "guess")
-    wanted = F.col(guess).lang_pred.isin(list(filters.languages if languages is None else languages))
-    return docs.withColumn(guess, filters.guess()).where(wanted & (F.col(guess).score >= least_score)).drop(guess)
-
+    """Keep, unchanged, the rows that ``identify_languages`` puts in one of ``languages`` (any learnt one).
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed n-grams of all words with a gap on either side, and their number per text; a word has at least one."""
-    codes, lengths = code_points(texts)
-    is_letter = letter_table(codes).take(codes)
-    behind = np.concatenate([np.zeros(ORDER - 2, bool), is_letter])
-    is_full = np.logical_and.reduce([behind[back : back + len(codes)] for back in range(ORDER - 2)])
-    ends_word = behind[ORDER - 3 : -1] & ~is_letter
-    taken = is_full | ends_word
-    grams = word_grams(codes * is_letter, ORDER, _GRAM_BASE)[taken]
-    return grams, np.add.reduceat(taken, offsets_of(lengths)[:-1], dtype=np.int64)
-
-
-def _slot_bits(grams: int) -> int:
-    return min(max((grams * _SLOTS_PER_GRAM - 1).bit_length(), _LEAST_SLOT_BITS), _HASH_BITS)
+    A text must score over ``least_score`` times what is usual in its language, which may be little where the
+    alphabet is large.
+    """
+    guess = spare_name(docs, "guess")
+    usual = dict(zip(filters.languages, filters.usual_scores.tolist()))
+    wanted = [name for name in usual if languages is None or name in languages]
+    floors = F.map_from_arrays(F.lit(wanted), F.lit([least_score * usual[name] for name in wanted]))
+    floor = F.try_element_at(floors.cast("map<string, double>"), F.col(guess).lang_pred)
+    return docs.withColumn(guess, filters.guess()).where(F.col(guess).score > floor).drop(guess)
+
+
+def _typical_grams(docs: DataFrame, corroborated: bool) -> tuple[tuple[str, ...], DataFrame]:
+    """The languages by falling number of letters, and their n-grams as (lang, length, gram, share, recurs)."""
+    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
+    counted = labelled.withColumn("digest", F.hash("text")).mapInArrow(
+        _count_grams, "lang string, length int, gram bigint, times bigint, least bigint, greatest bigint"
+    )
+    recurs = (F.min("least") < F.max("greatest")).alias("recurs")
+    counts = stage(counted.groupBy(*_FILTER, "gram").agg(F.sum("times").alias("times"), recurs))
+
+    levels = counts.groupBy(*_FILTER, "times").agg(F.sum("times").alias("mass"))
+    in_filter = Window.partitionBy(*_FILTER)
+    more_frequent = F.sum("mass").over(in_filter.orderBy(F.desc("times"))) - F.col("mass")
+    limits = (
+        levels.withColumns({"total": F.sum("mass").over(in_filter), "more_frequent": more_frequent})
+        .where(F.col("more_frequent") < TYPICAL_SHARE * F.col("total"))
+        .groupBy(*_FILTER, "total")
+        .agg(F.min("times").alias("least_times"))
+    )
+    limits = fetch_at_most(limits, MAX_LANGUAGES * LONGEST_GRAM, "the list of the languages' filters")
+    letters = limits.filter(pc.field("length") == 1).sort_by([("total", "descending"), ("lang", "ascending")])
+
+    share = F.col("share")
+    typical = (
+        counts.join(F.broadcast(docs.sparkSession.createDataFrame(limits)), _FILTER)
+        .withColumn("share", F.col("times") / F.col("total"))
+        .withColumn("top_share", F.max(share).over(Window.partitionBy("length", "gram")))
+        .where((F.col("times") >= F.col("least_times")) & (share * MOST_CONTRAST >= F.col("top_share")))
+        .where(F.col("recurs") | F.lit(not corroborated))
+    )
+    return tuple(letters["lang"].to_pylist()), stage(typical.select(*_FILTER, "gram", "share", "recurs"))
+
+
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hashed n-grams of all texts and their number per text.
+
+    From length 2 on, a word has a gap on either side; if that is still too short, it counts whole.
+    """
+    codes, sizes = code_points(texts)
+    is_letter, starts = letter_table(codes).take(codes), offsets_of(sizes)[:-1]
+    symbols, after_letter = codes * is_letter, np.roll(is_letter, 1)
+    is_deep_or_last = after_letter & (np.roll(is_letter, 2) | ~is_letter)
+    for length, taken in enumerate((is_letter, is_letter | after_letter, after_letter, is_deep_or_last), 1):
+        yield word_grams(symbols, length, _GRAM_BASE)[taken], np.add.reduceat(taken, starts, dtype=np.int64)
 
 
-def _slots(grams: np.ndarray, slot_bits: int | np.ndarray) -> list[np.ndarray]:
+def _slots(grams: np.ndarray, slot_bits: int) -> list[np.ndarray]:
     return [(grams * multiplier) >> np.uint32(_HASH_BITS - slot_bits) for multiplier in _PROBES]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each n-gram occurs in a chunk, and the least and greatest digest of the texts that hold it."""
     for batch in batches:
         for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
-            for rows in chunks(lengths_of(texts), CHUNK_BYTES):
-                grams, times = np.unique(_grams(texts[rows])[0], return_counts=True)
-                yield pa.record_batch(
-                    {"lang": pa.repeat(language, len(grams)), "gram": grams.astype(np.int64), "times": times}
-                )
-
-
-def _probed_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = batch.filter(pc.equal(batch["lang"], language))
+            for rows in chunks(lengths_of(own["text"]), CHUNK_BYTES):
+                digests = own["digest"][rows].to_numpy().view(np.uint32)
+                for length, (grams, counts) in enumerate(_grams(own["text"][rows]), 1):
+                    uses = np.column_stack([np.repeat(digests, counts), grams]).astype("<u4", copy=False)
+                    uses.view("<u8").sort(axis=0)
+                    starts = np.flatnonzero(np.append(True, uses[1:, 1] != uses[:-1, 1])[: len(uses)])
+                    times = np.diff(starts, append=len(uses))
+                    (least, gram), greatest = uses[starts].astype(np.int64).T, uses[starts + times - 1, 0]
+                    owner = {"lang": pa.repeat(language, len(gram)), "length": np.full(len(gram), length, np.int32)}
+                    yield pa.record_batch(
+                        owner | {"gram": gram, "times": times, "least": least, "greatest": greatest.astype(np.int64)}
+                    )
+
+
+def _probed_slots(slot_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for probed in _slots(batch["gram"].to_numpy().astype(np.uint32), batch["slot_bits"].to_numpy()):
+        for probed in _slots(batch["gram"].to_numpy().astype(np.uint32), slot_bits):
             blocks, slots = (part.astype(np.int32) for part in np.divmod(probed, _BLOCK_SLOTS))
-            yield pa.record_batch({"lang": batch["lang"], "block": blocks, "slot": slots})
+            yield pa.record_batch({name: batch[name] for name in _FILTER} | {"block": blocks, "slot": slots})
 
 
 def _filled_block(slots: pa.Table) -> pa.Table:
-    bits = np.zeros(_BLOCK_SLOTS, bool)
-    bits[slots["slot"].to_numpy()] = True
-    return pa.table({"lang": slots["lang"][:1], "block": slots["block"][:1], "bits": [np.packbits(bits).tobytes()]})
+    bits = np.packbits(np.bincount(slots["slot"].to_numpy()) > 0)
+    return slots.select([*_FILTER, "block"])[:1].append_column("bits", [[bits.tobytes()]])

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import random
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from modelyard.llm import jobs
-from modelyard.llm.language_id import LanguageFilters, identify_languages, keep_identified
+from modelyard.llm.language_id import MOST_CONTRAST, TYPICAL_SHARE, LanguageFilters, identify_languages, keep_identified
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import assert_same
 
@@ -19,6 +22,56 @@ def invented_text(rng: random.Random, language: int, words: int) -> str:
     return " ".join("".join(rng.choices(letters, k=5)) for _ in range(words))
 
 
+def grams_of(text: str, length: int) -> list[str]:
+    words = [word if length == 1 else f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
+    return [word[start : start + length] for word in words for start in range(max(len(word) - length + 1, 1))]
+
+
+def exact_scores(training: list[tuple[str, str]], texts: list[str], corroborated: bool = False) -> dict:
+    """Each language's scores of the texts, from sets of n-grams instead of filters."""
+    scores = {lang: np.zeros(len(texts)) for _, lang in training}
+    for length in (1, 2, 3, 4):
+        times, holders = ({lang: Counter() for lang in scores} for _ in range(2))
+        for (text, lang), copies in Counter(training).items():
+            times[lang].update(grams_of(text, length) * copies)
+            holders[lang].update(set(grams_of(text, length)))
+        totals, asked = {lang: times[lang].total() for lang in scores}, [grams_of(text, length) for text in texts]
+        for lang, counts in times.items():
+            falling = np.sort(list(counts.values()))[::-1]
+            least = falling[falling.cumsum() - falling < TYPICAL_SHARE * totals[lang]][-1]
+            typical = {
+                gram
+                for gram, count in counts.items()
+                if count >= least and holders[lang][gram] > corroborated
+                if count / totals[lang] * MOST_CONTRAST >= max(times[other][gram] / totals[other] for other in times)
+            }
+            shares = [sum(gram in typical for gram in grams) / max(len(grams), 1) for grams in asked]
+            scores[lang] += 2 ** (length - 1) / 15 * np.array(shares)
+    return scores
+
+
+@pytest.mark.parametrize("corroborated", [False, True])
+def test_scores_equal_those_of_exact_sets(spark, corpus, corroborated):
+    rows = [row for row in corpus.rows("documents") if row["lang"] and 300 < len(row["text"] or "") < 3000]
+    training, texts = [(row["text"], row["lang"]) for row in rows[:200]], [row["text"] for row in rows[150:250]]
+    docs = table(spark, "documents", [(None, *row) for row in training])
+    filters = LanguageFilters.learn(docs, corroborated=corroborated)
+    expected = exact_scores(training, texts, corroborated)
+    errors = np.abs(filters.coverage(pa.array(texts))[0].T - [expected[lang] for lang in filters.languages])
+    assert errors.max() < 0.03 and errors.mean() < 0.001
+
+
+def test_junk_goes_with_or_without_a_label(spark, corpus):
+    # Made up for the test: random letters, half of them labelled as English and copied.
+    rng = random.Random(0)
+    junk = [" ".join("".join(rng.choices(string.ascii_lowercase, k=6)) for _ in range(150)) for _ in range(100)]
+    clean = [(1, row["text"], row["lang"]) for row in corpus.rows("documents") if row["lang"] and row["text"]]
+    planted = [(0, text, "en") for text in junk[:50] + junk[:5]] + [(0, text, None) for text in junk[50:]]
+    docs = table(spark, "documents", clean + planted)
+    kept = dict(keep_identified(docs, LanguageFilters.learn(docs, corroborated=True)).groupBy("doc_id").count().take(2))
+    assert 0 not in kept and kept[1] >= 0.998 * len(clean)
+
+
 def test_the_job_is_accurate_without_the_held_out_labels(spark, corpus, new_dataset):
     docs = corpus.rows("documents")
     held_out = {row["doc_id"] for row in docs if zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1}
@@ -37,35 +90,44 @@ def test_the_job_is_accurate_without_the_held_out_labels(spark, corpus, new_data
 def test_many_languages_are_told_apart_and_crowded_filters_are_corrected(spark):
     rng = random.Random(0)
     rows = [(number, invented_text(rng, number, 4000), f"l{number:02}") for number in range(11)]
-    filters = LanguageFilters.learn(table(spark, "documents", rows), slot_bits=12)
-    assert filters.false_positive_rates.min() > 0.2
+    filters = LanguageFilters.learn(table(spark, "documents", rows), max_bytes=2**15)
+    assert filters.masks.nbytes == 2**15 and filters.false_positive_rates[-1].min() > 0.2
     shares, _ = filters.coverage(pa.array([invented_text(rng, number, 2000) for number in range(11)]))
     assert np.abs(shares - np.eye(11)).max() < 0.25
     assert np.abs(shares - np.eye(11)).mean() < 0.04
 
 
-@pytest.mark.parametrize("documents", [200, 3000])
-def test_a_long_tailed_language_is_kept_however_many_n_grams_it_has(spark, documents):
+@pytest.mark.parametrize(
+    ("documents", "max_bytes", "corroborated"), [(200, 2**26, False), (200, 2**18, False), (3000, 2**26, True)]
+)
+def test_a_long_tailed_language_is_kept_however_many_n_grams_it_has(spark, documents, max_bytes, corroborated):
     # Made up for the test: texts without spaces, of 1,000 n-grams each, over 3,500 letters with Zipf frequencies.
     chances = 1 / np.arange(1, 3501)
-    letters = np.random.default_rng(0).choice(3500, (documents, 1001), p=chances / chances.sum())
-    rows = [(n, (0x4E00 + row).astype("<u4").tobytes().decode("utf-32-le"), "zh") for n, row in enumerate(letters)]
+    letters = np.random.default_rng(0).choice(3500, (documents + 200, 1001), p=chances / chances.sum())
+    texts = [(0x4E00 + row).astype("<u4").tobytes().decode("utf-32-le") for row in letters]
+    rows = [(number, text, "zh" if number < documents else None) for number, text in enumerate(texts)]
     unknown = "".join(random.Random(0).choices("αβγδεζηθικλμνξοπρστυφχψω", k=1000))
-    docs = table(spark, "documents", [*rows, (-1, "the house", "en"), (-2, unknown, None)])
-    filters = LanguageFilters.learn(docs)
+    docs = table(spark, "documents", [*rows, (-1, "the house", "en"), (-1, "the houses", "en"), (-2, unknown, None)])
+    filters = LanguageFilters.learn(docs, corroborated=corroborated, max_bytes=max_bytes)
     kept = {row.doc_id for row in keep_identified(docs, filters).select("doc_id").collect()}
-    assert len(kept - {-1, -2}) == documents and -1 in kept and -2 not in kept
-    assert filters.false_positive_rates.max() < 0.035
+    assert kept == set(range(-1, len(rows))) and filters.masks.nbytes <= max_bytes
+    assert (filters.false_positive_rates.max() < 0.035) == (max_bytes == 2**26)
 
 
 def test_odd_rows_have_their_stated_result(spark):
-    training = [(1, "the house " * 3, "en"), (2, "das haus", "de"), (3, None, "fr"), (4, "la casa", None)]
+    training = [(1, "the inn " * 3, "en"), (2, "das glas", "de"), (3, None, "fr"), (4, "la casa", None)]
     filters = LanguageFilters.learn(with_clashing_columns(table(spark, "documents", training)))
     cases = [(None, "und", 0.0), ("", "und", 0.0), ("12 ?!", "und", 0.0), ("x", "en", 0.0), ("das the", "en", 0.5)]
-    cases += [("DAS HAUS", "de", 1.0)] * 2 + [("the " * 100_000 + "das " * 300_000, "de", 0.75)]
+    cases += [("DAS GLAS", "de", 1.0)] * 2 + [("the " * 100_000 + "das " * 300_000, "de", 0.75)]
     docs = with_clashing_columns(table(spark, "documents", [(None, text) for text, _, _ in cases]))
     assert_same(identify_languages(docs, filters).select("text", "lang_pred", "score"), cases)
-    assert_same(keep_identified(docs, filters, least_score=0.8, languages=["de"]), docs.where("text = 'DAS HAUS'"))
+    assert_same(keep_identified(docs, filters, languages=["en"]), docs.where("text = 'das the'"))
+
+
+def test_a_text_is_kept_by_its_share_of_the_usual_score(spark):
+    training = table(spark, "documents", [(1, "das glas", "de"), (2, "glas das", "de")])
+    docs = table(spark, "documents", [(1, "DAS GLAS"), (2, "the das das das")])
+    assert_same(keep_identified(docs, LanguageFilters.learn(training), least_score=0.8), docs.where("doc_id = 1"))
 
 
 def test_without_training_text_nothing_is_identified(spark):
