@@ -1,4 +1,7 @@
-"""From raw documents to a tokenised training mix, in five stages that each leave a Parquet table."""
+"""From raw documents to a tokenised training mix, in five stages that each leave a Parquet table.
+
+Every stage passes extra columns through, and gives no rows for no rows.
+"""
 
 from __future__ import annotations
 
@@ -23,18 +26,20 @@ from modelyard.sources.storage import Folder
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that aren't recognisably in any language that the corpus labels.
 
-    Null and empty texts and texts without letters go; so does everything if no row has a ``lang``. A row's
-    own ``lang`` doesn't decide, and may be null. Long texts count in full. Rows that stay are unchanged.
+    A text is judged only by n-grams that a language also has in some different text, so neither its own ``lang``,
+    which may be null, nor copies of it can keep it. Null and empty texts and texts without letters go; so does
+    everything if no language has two texts. Long texts count in full. Rows that stay are unchanged, and an empty
+    table stays empty.
     """
     docs = widen(docs)
-    return keep_identified(docs, LanguageFilters.learn(docs))
+    return keep_identified(docs, LanguageFilters.learn(docs, corroborated=True))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by a similarity of 0.8 or more on five-word shingles, keep the smallest id.
 
     Rows without words or without id link with nothing and stay, as do all rows of a kept id. Long texts
-    count in full. Rows that stay are unchanged.
+    count in full. Rows that stay are unchanged, and an empty table stays empty.
     """
     return drop_near_duplicates(widen(docs), width=5, similarity=0.8)
 
@@ -42,7 +47,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every credential by a mark, and set ``n_chars`` to the length of the text that is left.
 
-    Every row stays, repeated or not. Null and empty texts, and all other columns, are unchanged.
+    Every row stays, repeated or not. Null and empty texts, and all other columns, are unchanged. Long texts are
+    searched in full, and an empty table stays empty.
     """
     return redact_secrets(widen(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -51,7 +57,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Repeat or leave out documents so that each source reaches its share of the standard mix.
 
     Null is a source of its own, a null text has no words, and rows equal in id, source and text count
-    once. A document that is taken twice gives two equal rows.
+    once. A document that is taken twice gives two equal rows. A long text weighs all its words and is taken
+    whole or not at all. An empty table stays empty.
     """
     return mix_sources(docs, cyclic_weights(docs, MIX_WEIGHTS), share=MIX_SHARE, max_epochs=MIX_EPOCHS)
 
@@ -59,7 +66,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by its ``token_ids``, with ``n_tokens`` and whether decoding gave the text back.
 
-    Every row stays, repeated or not, and a null text has no tokens. Columns with the new names are replaced.
+    Every row stays, repeated or not, and a null text has no tokens. Long texts are encoded in full, and an empty
+    table stays empty. Columns with the new names are replaced, and one named ``decoded`` goes.
     """
     encoded = with_round_trip(widen(docs), ByteCodec.from_file(tokenizer_path(BPE_RANKS)))
     facts = {
