@@ -194,7 +194,8 @@ def with_round_trip(docs: DataFrame, codec: ByteCodec) -> DataFrame:
     """Add the ``token_ids`` of ``text`` and the bytes ``decoded`` from them, in one visit to Python.
 
     A null text is empty, and texts of any length are encoded in full. Of pairs with the same rank the
-    leftmost merges first. Every row stays, repeated or not. Columns with the two names are replaced.
+    leftmost merges first. Every row stays, repeated or not, and no rows give no rows. Columns with the two
+    names are replaced.
     """
 
     def round_trip(texts: pa.Array) -> pa.Array:

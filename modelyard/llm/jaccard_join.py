@@ -77,7 +77,11 @@ def jaccard_components(
 
 
 def drop_near_duplicates(docs: DataFrame, *, width: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Keep, with all their columns, the rows that have the smallest id of their component or no id."""
+    """Keep, with all their columns, the rows that have the smallest id of their component or no id.
+
+    Null and empty texts link with nothing and stay, and long texts count in full. All rows of a kept id stay,
+    and no rows give no rows.
+    """
     components = jaccard_components(docs, width=width, similarity=similarity)
     later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(broadcast_if_small(later), "doc_id", "left_anti")

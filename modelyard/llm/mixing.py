@@ -35,7 +35,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, *, share: float, max_epochs: f
     In each source the documents' expected copies are summed up in order of size from one random offset,
     and a document is taken once for every integer that its stretch crosses. So it is taken its expected
     number of times rounded up or down, and a source misses its target by no more than its longest document.
-    The same ``seed`` gives the same mix, on any cluster.
+    A long text is never cut. Equal sizes have a fixed order, so the same ``seed`` gives the same mix anywhere.
 
     The result has doc_id, source, identity, size (words), source_size, target, copies and taken (words).
     A null or empty text has size 0. Null is a source and an id like any other. A source without a

@@ -61,13 +61,18 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, *, index: DataF
     ``rule``; different rules may overlap. ``index`` may be a stored ``trigram_index`` of these documents.
 
     A null or empty text has no secrets, and texts of any length are scanned in full. Every row stays and
-    gets the secrets of its own text, whether its id is null or repeated. A column ``secrets`` is replaced.
+    gets the secrets of its own text, whether its id is null or repeated. A column ``secrets`` is replaced,
+    and no rows give no rows.
     """
     return _with_secrets(docs, "secrets", rules, index)
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, *, mark: str = "[REDACTED]") -> DataFrame:
-    """Replace each secret in ``text``, or each run of overlapping ones, by ``mark``. All else stays as it is."""
+    """Replace each secret in ``text``, or each run of overlapping ones, by ``mark``. All else stays as it is.
+
+    Null and empty texts are unchanged, and texts of any length are searched in full. Every row stays, whether its
+    id is null or repeated, and no rows give no rows.
+    """
     secrets = spare_name(docs, "secrets")
     text = F.when(F.size(secrets) > 0, _redacted(whole_text(), F.col(secrets), mark)).otherwise(F.col("text"))
     return _with_secrets(docs, secrets, rules, None).withColumn("text", text).drop(secrets)

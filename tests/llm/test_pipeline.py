@@ -12,7 +12,7 @@ import corpus_pipeline
 from modelyard.llm.byte_bpe import ByteCodec
 from modelyard.llm.tables import BPE_RANKS, tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
-from tests.support import assert_same
+from tests.support import assert_same, tuples
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -71,12 +71,52 @@ def test_no_documents_give_an_empty_table_of_tokens(spark, new_dataset, output):
     assert "token_ids" in result.columns and result.isEmpty()
 
 
-@pytest.mark.parametrize(("number", "kept"), list(enumerate([2, 13, 14, 26, 14])))
-def test_a_stage_takes_odd_rows_and_no_rows(spark, number, kept):
-    _, apply = corpus_pipeline.STAGES[number]
-    rows = [*enumerate(ODD_TEXTS), (None, None), *[(50, "some plain prose", "en")] * 2, (51, "0 " * 200_000, None, "s")]
-    result = apply(spark, with_clashing_columns(table(spark, "documents", rows)), "")
-    count = len(result.select("doc_id").collect())
-    # The mix takes the long text once or twice, and all others twice.
-    assert count in (kept - (apply is corpus_pipeline.mix_to_weights), kept)
-    assert apply(spark, table(spark, "documents", []), "").collect() == []
+LONG = "0 " * 200_000
+# The password is made up for the test.
+ODD_ROWS = [*enumerate(ODD_TEXTS), (None, None), (51, LONG, None, "s"), (53, "password=made-up-1234")]
+ODD_ROWS += [*[(50, "some fine story", "en")] * 2, (52, "story some fine", "en"), (54, "qzx", "en")]
+
+
+@pytest.fixture
+def staged(spark):
+    """Applies a stage to the odd rows, after checking that it takes an empty table."""
+
+    def apply_stage(apply):
+        assert apply(spark, table(spark, "documents", []), "").collect() == []
+        docs = with_clashing_columns(table(spark, "documents", ODD_ROWS))
+        return docs, apply(spark, docs, "")
+
+    return apply_stage
+
+
+def test_of_odd_rows_the_language_stage_keeps_those_that_another_text_speaks_for(staged):
+    docs, result = staged(corpus_pipeline.keep_known_languages)
+    assert_same(result, docs.where("doc_id IN (50, 52)").toArrow())
+
+
+def test_of_odd_rows_the_duplicate_stage_drops_only_the_copy(staged):
+    docs, result = staged(corpus_pipeline.keep_one_of_each_group)
+    assert_same(result, docs.where("doc_id IS DISTINCT FROM 5").toArrow())
+
+
+def test_of_odd_rows_the_secret_stage_changes_only_the_secret(staged):
+    docs, result = staged(corpus_pipeline.remove_secrets)
+    redacted = docs.replace("password=made-up-1234", "password=[REDACTED]", "text")
+    assert_same(result, redacted.withColumn("n_chars", F.length("text")).toArrow())
+
+
+def test_of_odd_rows_the_mix_takes_the_long_text_once_or_twice_and_all_others_twice(staged):
+    docs, result = staged(corpus_pipeline.mix_to_weights)
+    copies = Counter(tuples(result))
+    assert result.columns == docs.columns and copies.keys() == set(tuples(docs))
+    assert all(count == 2 or (count, row[1]) == (1, LONG) for row, count in copies.items())
+
+
+def test_of_odd_rows_the_last_stage_encodes_every_text(staged):
+    docs, result = staged(corpus_pipeline.tokenise)
+    rows = result.toArrow()
+    texts = ByteCodec.from_file(tokenizer_path(BPE_RANKS)).decode(rows["token_ids"].combine_chunks())
+    assert_same(pa.table([rows["doc_id"], texts], ["id", "text"]), [(row[0], (row[1] or "").encode()) for row in ODD_ROWS])
+    assert rows["n_tokens"].to_pylist() == list(map(len, rows["token_ids"].to_pylist()))
+    assert set(rows.column_names) ^ set(docs.columns) == {"text", "decoded", "round_trip_exact"}
+    assert all(rows["round_trip_exact"].to_pylist())
