@@ -2,28 +2,73 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from modelyard.functions.bitmaps import bitmap
+from modelyard.functions.strings import file_name, whole
 from modelyard.operators.ordering import with_positions
+from modelyard.sources.inventory import take_inventory
 from modelyard.sources.storage import Folder, listed_files
+from modelyard.sources.tables import no_rows
+
+# A scan's files are named in its plan, so there is a limit to their number.
+MAX_SCANNED_FILES = 5_000_000
+PICTURE_SUFFIXES = ("bmp", "gif", "jpeg", "jpg", "png")
+
+
+def scan_files(spark: SparkSession, uris: Sequence[str], schema: StructType, **options: object) -> DataFrame:
+    """Scan exactly the Parquet files with these URIs, spelled as ``_metadata.file_path`` spells them."""
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    return spark.read.load(paths, "parquet", schema, **options) if paths else no_rows(spark, schema)
+
+
+def path_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path") -> Column:
+    """A scanned file's path below ``root``. Spark applies a filter on this before it opens any file."""
+    path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
+    return F.substr(path, F.lit(len(Folder(spark, root).qualified_path().rstrip("/")) + 2))
 
 
-def read_objects(spark: SparkSession, root: str, *, pattern: str = "*", key_prefix: str = "") -> DataFrame:
-    """The files under ``root`` whose name matches ``pattern``, as (object_key, content).
+def read_objects(
+    spark: SparkSession, root: str, *, pattern: str = "*", key_prefix: str = "", decode_pictures: bool = False
+) -> DataFrame:
+    """The files under ``root`` whose name matches ``pattern``, with its ``*`` and ``?``, as (object_key, content).
 
     The key is ``key_prefix`` plus the path below ``root``. Selecting only keys reads no bytes.
     As everywhere in Spark, names below the root that start with ``_`` or ``.`` are hidden.
+
+    With ``decode_pictures``, Spark's image source reads the files with a picture suffix, in any format that the JVM
+    knows, and their content is a ``bitmap``. For more files than a scan can list, see ``sources.inventory``.
+    """
+    reader = spark.read.option("recursiveFileLookup", True)
+    key, path = F.col("object_key"), path_below(spark, root).alias("object_key")
+    files = reader.load(root, "binaryFile").select(path, "content")
+    empty = _empty_files(files, root).withColumn("content", F.lit(b""))
+    if decode_pictures:
+        is_picture = F.lower(F.substring_index(key, ".", -1)).isin(*PICTURE_SUFFIXES)
+        pictures = reader.load(root, "image").select(path, bitmap(F.col("image")))
+        files = files.where(~is_picture).union(pictures.where(is_picture))
+    name = re.escape(pattern).replace(r"\*", ".*").replace(r"\?", ".")
+    matching = files.union(empty).where(file_name(key).rlike(whole(name)))
+    return matching.withColumn("object_key", F.concat(F.lit(key_prefix), key))
+
+
+def _empty_files(scan: DataFrame, root: str) -> DataFrame:
+    """The keys of the files without bytes, which Spark's scans skip.
+
+    The executors list a mounted folder themselves. Elsewhere only Spark is known to have the credentials, so the
+    names come from the listing that the scan already holds.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(root)
-    # Spark lists files of no bytes but doesn't scan them; their names come from the listing it already holds.
-    listed = listed_files(files)
-    path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
-    empty = listed.select(path.alias("path"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
-
-    below_root = F.substr("path", F.lit(len(Folder(spark, root).qualified_path().rstrip("/")) + 2))
-    key = F.concat(F.lit(key_prefix), below_root).alias("object_key")
-    return files.select("path", "content").unionByName(empty).select(key, "content")
+    spark = scan.sparkSession
+    if Folder(spark, root).qualified_path().startswith("file:"):
+        return take_inventory(spark, root).where(F.col("size") == 0).select("object_key")
+    listed = listed_files(scan).select(path_below(spark, root, "uri").alias("object_key"))
+    return listed.join(scan, "object_key", "left_anti")
 
 
 def read_lines(spark: SparkSession, path: str, *, encoding: str = "UTF-8", pattern: str = "*") -> DataFrame:

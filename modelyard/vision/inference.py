@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow_udfs import batch_udf
+from modelyard.functions.bitmaps import decode_rgb
 from modelyard.functions.pictures import block_means
-from modelyard.functions.png import decode_rgb
 from modelyard.operators.scoring import Model, broadcast_model
 
 # A picture model maps a list of RGB pictures to one result for each.

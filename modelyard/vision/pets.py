@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import argmax, cross_entropy, name_of, softmax
 from modelyard.functions.arrow_udfs import value_udf
+from modelyard.functions.bitmaps import decode_rgb
 from modelyard.functions.pictures import BLOCKS, CROP_SIDE, Crop, block_means, crop_values, resized_size
-from modelyard.functions.png import decode_rgb
 from modelyard.functions.strings import file_name, segment, whole
 from modelyard.operators.sampling import uniform
 from modelyard.operators.scoring import LinearModel, Model, logits_of
@@ -24,9 +24,9 @@ PICTURE = ("repo", "path")
 FEATURES = 3 * BLOCKS * BLOCKS
 
 
-def read_checkout(spark: SparkSession, root: str, repo: str) -> DataFrame:
+def read_checkout(spark: SparkSession, root: str, repo: str, *, decode_pictures: bool = False) -> DataFrame:
     """The files under a folder, as the listing of a repo with a single commit."""
-    return read_objects(spark, root, key_prefix="/").select(
+    return read_objects(spark, root, key_prefix="/", decode_pictures=decode_pictures).select(
         F.lit(repo).alias("repo"),
         F.lit(0).alias("commit_no"),
         F.col("object_key").alias("path"),
