@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from modelyard.functions.arithmetic import ceil_divide
 from modelyard.functions.arrays import indexes, let
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
-from modelyard.monitoring.series import HOUR, SECOND, to_series
+from modelyard.monitoring.series import HOUR, SECOND, is_bundled, to_series
 
 LOOKBACK_SECONDS = 300
 COUNTER_SUFFIXES = ("_total", "_sum", "_count", "_bucket")
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+MICROSECOND = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,12 @@ class Grid:
         after_start = F.lit(True) if self.start is None else time >= self.start - timedelta(seconds=lookback_seconds)
         return after_start if self.end is None else after_start & (time < self.end)
 
+    def hours(self, lookback_seconds: int = 0) -> range:
+        """The hours since 1970 that hold a time within the bounds, or at most the lookback before them."""
+        first = -(2**63) if self.start is None else (self.start - EPOCH) // MICROSECOND - lookback_seconds * SECOND
+        last = 2**63 if self.end is None else (self.end - EPOCH) // MICROSECOND - 1
+        return range(first // HOUR, last // HOUR + 1)
+
 
 EVERY_MINUTE = Grid()
 
@@ -53,7 +60,12 @@ def series_for(
     lookback_seconds: int = LOOKBACK_SECONDS,
 ) -> DataFrame:
     """The series rows that the steps of ``grid`` need. Filter the samples by job and metric beforehand."""
-    return to_series(samples.where(grid.covers(F.col("ts"), lookback_seconds)), rules, lookback_seconds)
+    if is_bundled(samples):
+        hours = grid.hours(lookback_seconds)
+        needed = F.col("hour").between(hours.start, hours.stop - 1)
+    else:
+        needed = grid.covers(F.col("ts"), lookback_seconds)
+    return to_series(samples.where(needed), rules, lookback_seconds)
 
 
 def is_counter() -> Column:

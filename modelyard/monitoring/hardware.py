@@ -37,6 +37,7 @@ ALL_POOLS = "*"
 HIGH_PERCENT = 80
 # A gauge alerts at 90% of its scale, which ends at 98 for allocation and at 100 otherwise.
 ALLOCATION_ALERT, DEFAULT_ALERT = 88.2, 90.0
+_GPU_PANELS = ("allocation", "gpu", "gpu_memory")
 
 
 def pool() -> Column:
@@ -116,19 +117,21 @@ def free_disk(series: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
     return points.where(F.col("free_percent").isNotNull())
 
 
-def gauges(samples: DataFrame, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
-    """Reduce the charts to one number per pool: the peak for the GPU gauges, the mean for CPU and disk."""
+def pool_points(samples: DataFrame, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
+    """All charts from one pass over the samples, as (step, pool, panel, value); a missing point may be a null."""
     series = stage(hardware_series(samples, GPU_METRICS + CPU_MEMORY_METRICS + DISK_METRICS, grid, pools))
-    peaks = {"allocation_percent": "allocation", "gpu_percent": "gpu", "memory_percent": "gpu_memory"}
     charts = [
-        gpu_usage(series, grid).withColumnsRenamed(peaks),
-        cpu_memory_usage(series, grid).select("step", "pool", F.col("cpu_percent").alias("cpu")),
-        free_disk(series, grid).withColumnRenamed("free_percent", "free_disk"),
+        gpu_usage(series, grid).toDF("step", "pool", *_GPU_PANELS),
+        cpu_memory_usage(series, grid).toDF("step", "pool", "cpu", "memory"),
+        free_disk(series, grid).toDF("step", "pool", "free_disk"),
     ]
-    points = reduce(
-        DataFrame.unionByName, [chart.unpivot(["step", "pool"], None, "gauge", "point") for chart in charts]
-    )
-    value = F.when(F.col("gauge").isin(*peaks.values()), F.max("point")).otherwise(F.avg("point"))
+    return reduce(DataFrame.unionByName, [chart.unpivot(["step", "pool"], None, "panel", "value") for chart in charts])
+
+
+def gauges(samples: DataFrame, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE) -> DataFrame:
+    """Reduce the charts to one number per pool: the peak for the GPU gauges, the mean for CPU and disk."""
+    points = pool_points(samples, pools, grid).where(F.col("panel") != "memory").toDF("step", "pool", "gauge", "point")
+    value = F.when(F.col("gauge").isin(*_GPU_PANELS), F.max("point")).otherwise(F.avg("point"))
     alert_level = F.when(F.col("gauge") == "allocation", ALLOCATION_ALERT).otherwise(DEFAULT_ALERT)
     return (
         points.where(is_finite(F.col("point")))

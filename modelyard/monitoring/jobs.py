@@ -1,4 +1,7 @@
-"""Monitoring jobs over the ``metric_samples`` and ``bucket_objects`` tables."""
+"""Monitoring jobs over the ``metric_samples`` and ``bucket_objects`` tables.
+
+Where a job takes ``series``, that may name a table stored by ``metric_ingest`` to read instead of the raw samples.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +10,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.monitoring import api, benchmarks, hardware, owners, utilisation
+from modelyard.monitoring import api, benchmarks, dashboard, hardware, owners, utilisation
 from modelyard.monitoring.grid import EVERY_MINUTE, Grid, instant_values, is_counter, rates, series_for
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
 from modelyard.monitoring.series import SOURCE, with_label_text
-from modelyard.monitoring.store import SeriesTable, refresh_points
+from modelyard.monitoring.store import PointTable, SeriesTable
 from modelyard.plans.staging import output_folder, stage
 from modelyard.sources.exports import write_json
 from modelyard.sources.tables import read_table
-from modelyard.sources.versioned import VersionedTable
 
 
-def _samples(spark: SparkSession, data: str) -> DataFrame:
-    return read_table(spark, data, "metric_samples")
+def _samples(spark: SparkSession, data: str, series: str | None = None) -> DataFrame:
+    return read_table(spark, data, "metric_samples") if series is None else SeriesTable(spark, series).read()
 
 
 def metric_ingest(
@@ -34,85 +36,146 @@ def metric_ingest(
     return table.samples()
 
 
-def metric_instant_values(spark: SparkSession, data: str, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def metric_instant_values(
+    spark: SparkSession, data: str, grid: Grid = EVERY_MINUTE, series: str | None = None
+) -> DataFrame:
     """Give every series its current value at each step, so that series scraped at different moments line up."""
-    values = instant_values(with_label_text(series_for(_samples(spark, data), grid)), grid)
+    values = instant_values(with_label_text(series_for(_samples(spark, data, series), grid)), grid)
     return values.select(*SOURCE, "label_text", "step", "sample_ts", "value")
 
 
 def counter_rates(
-    spark: SparkSession, data: str, ranges: Collection[int] = (60, 300), grid: Grid = EVERY_MINUTE
+    spark: SparkSession,
+    data: str,
+    ranges: Collection[int] = (60, 300),
+    grid: Grid = EVERY_MINUTE,
+    series: str | None = None,
 ) -> DataFrame:
     """Turn every counter into rates per second over the last one and five minutes, allowing for restarts."""
-    series = series_for(_samples(spark, data).where(is_counter()), grid, lookback_seconds=max(ranges))
-    per_second = rates(with_label_text(series), F.lit(list(ranges)), grid)
+    counters = series_for(_samples(spark, data, series).where(is_counter()), grid, lookback_seconds=max(ranges))
+    per_second = rates(with_label_text(counters), F.lit(list(ranges)), grid)
     return per_second.select(*SOURCE, "label_text", "range_seconds", "step", "rate")
 
 
-def api_request_rates(spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def api_request_rates(
+    spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
+) -> DataFrame:
     """Chart requests per second by outcome, status code and endpoint, and the handling time per second."""
-    return api.REQUEST_RATES.draw(_samples(spark, data), job, grid)
+    return api.REQUEST_RATES.draw(_samples(spark, data, series), job, grid)
 
 
-def api_p95_latency(spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def api_p95_latency(
+    spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
+) -> DataFrame:
     """Chart the time within which each endpoint answered 95% of the last five minutes' requests."""
-    return api.P95_LATENCY.draw(_samples(spark, data), job, grid)
+    return api.P95_LATENCY.draw(_samples(spark, data, series), job, grid)
 
 
 def api_slow_request_share(
-    spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE
+    spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
 ) -> DataFrame:
     """Chart the percentage of each endpoint's requests that took over five seconds."""
-    return api.SLOW_REQUEST_SHARE.draw(_samples(spark, data), job, grid)
+    return api.SLOW_REQUEST_SHARE.draw(_samples(spark, data, series), job, grid)
 
 
-def api_mean_duration(spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE) -> DataFrame:
+def api_mean_duration(
+    spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
+) -> DataFrame:
     """Chart each endpoint's handling time per request, over all instances together."""
-    return api.MEAN_DURATION.draw(_samples(spark, data), job, grid)
+    return api.MEAN_DURATION.draw(_samples(spark, data, series), job, grid)
 
 
 def api_errors_by_endpoint(
-    spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE
+    spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
 ) -> DataFrame:
     """Chart errors per second, and as a percentage of requests, for the endpoints that count any."""
-    return api.ERRORS_BY_ENDPOINT.draw(_samples(spark, data), job, grid)
+    return api.ERRORS_BY_ENDPOINT.draw(_samples(spark, data, series), job, grid)
 
 
 def api_dashboard_refresh(
-    spark: SparkSession, data: str, output: str | None = None, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    job: str = api.API_JOB,
+    grid: Grid = EVERY_MINUTE,
+    series: str | None = None,
 ) -> DataFrame:
     """Compute all ten API panels in one pass and replace the grid's time range in the table ``points/JOB``."""
-    table = VersionedTable(spark, f"{output_folder(spark, output, 'api_dashboard')}/points/{job}")
-    return table.read(refresh_points(table, api.DASHBOARD.draw(_samples(spark, data), job, grid), grid))
+    table = PointTable(spark, f"{output_folder(spark, output, 'api_dashboard')}/points/{job}")
+    table.refresh(api.DASHBOARD.draw(_samples(spark, data, series), job, grid), grid)
+    return table.read()
 
 
 def cluster_gpu_usage(
-    spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
+    spark: SparkSession,
+    data: str,
+    pools: Collection[str] | None = None,
+    grid: Grid = EVERY_MINUTE,
+    series: str | None = None,
 ) -> DataFrame:
     """Chart per resource pool how many GPUs are busy and how hard they and their memory work."""
-    return hardware.gpu_usage(hardware.hardware_series(_samples(spark, data), hardware.GPU_METRICS, grid, pools), grid)
+    gpus = hardware.hardware_series(_samples(spark, data, series), hardware.GPU_METRICS, grid, pools)
+    return hardware.gpu_usage(gpus, grid)
 
 
 def cluster_cpu_memory_usage(
-    spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
+    spark: SparkSession,
+    data: str,
+    pools: Collection[str] | None = None,
+    grid: Grid = EVERY_MINUTE,
+    series: str | None = None,
 ) -> DataFrame:
     """Chart each resource pool's share of the cluster's cores and its use of its own memory."""
-    series = stage(hardware.hardware_series(_samples(spark, data), hardware.CPU_MEMORY_METRICS, grid, pools))
-    return hardware.cpu_memory_usage(series, grid)
+    machines = stage(hardware.hardware_series(_samples(spark, data, series), hardware.CPU_MEMORY_METRICS, grid, pools))
+    return hardware.cpu_memory_usage(machines, grid)
 
 
 def cluster_free_disk(
-    spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
+    spark: SparkSession,
+    data: str,
+    pools: Collection[str] | None = None,
+    grid: Grid = EVERY_MINUTE,
+    series: str | None = None,
 ) -> DataFrame:
     """Chart the percentage of disk space that is free in each resource pool."""
-    return hardware.free_disk(hardware.hardware_series(_samples(spark, data), hardware.DISK_METRICS, grid, pools), grid)
+    disks = hardware.hardware_series(_samples(spark, data, series), hardware.DISK_METRICS, grid, pools)
+    return hardware.free_disk(disks, grid)
 
 
 def hardware_gauges(
-    spark: SparkSession, data: str, pools: Collection[str] | None = None, grid: Grid = EVERY_MINUTE
+    spark: SparkSession,
+    data: str,
+    pools: Collection[str] | None = None,
+    grid: Grid = EVERY_MINUTE,
+    series: str | None = None,
 ) -> DataFrame:
     """Reduce the hardware charts over a time range to five gauges per pool, and say which are in alert."""
-    return hardware.gauges(_samples(spark, data), pools, grid)
+    return hardware.gauges(_samples(spark, data, series), pools, grid)
+
+
+def hardware_dashboard_refresh(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    series: str | None = None,
+    pools: Collection[str] | None = None,
+    labels: Collection[str] | None = None,
+    experiments: Collection[str] | None = None,
+    tasks: Collection[str] | None = None,
+    grid: Grid = EVERY_MINUTE,
+) -> DataFrame:
+    """Draw every hardware chart, per pool and per owner, from stored series, and return the grid's points.
+
+    Without ``series``, the raw samples are first loaded into a table of that name under ``output``. The points
+    replace the grid's time range in the table ``points/all``; each narrower selection has a table of its own.
+    """
+    folder, selection = output_folder(spark, output, "hardware_dashboard"), owners.Owners(tasks, experiments, labels)
+    stored = SeriesTable(spark, series or f"{folder}/series")
+    if series is None:
+        stored.load(_samples(spark, data))
+    table = PointTable(spark, f"{folder}/points/{dashboard.selection_name(pools, selection)}")
+    table.refresh(dashboard.hardware_points(stored.read(), pools, selection, grid), grid)
+    return table.read(grid)
 
 
 def gpu_usage_by_owner(
@@ -122,14 +185,15 @@ def gpu_usage_by_owner(
     selection: owners.Owners = owners.EVERYONE,
     grid: Grid = EVERY_MINUTE,
     strict: bool = False,
+    series: str | None = None,
 ) -> DataFrame:
     """Chart GPU and GPU memory utilisation per task, experiment and experiment label.
 
     A GPU that is scraped twice counts with its sum or, with ``strict``, fails the job.
     """
     if strict:
-        owners.require_no_conflicts(owners.match_conflicts(_samples(spark, data), grid, hardware.GPU_METRICS))
-    return owners.gpu_use(_samples(spark, data), pools, selection, grid)
+        owners.require_no_conflicts(owners.match_conflicts(_samples(spark, data, series), grid, hardware.GPU_METRICS))
+    return owners.gpu_use(_samples(spark, data, series), pools, selection, grid)
 
 
 def cpu_usage_by_owner(
@@ -138,6 +202,7 @@ def cpu_usage_by_owner(
     selection: owners.Owners = owners.EVERYONE,
     grid: Grid = EVERY_MINUTE,
     strict: bool = False,
+    series: str | None = None,
 ) -> DataFrame:
     """Chart the cores kept busy per task, experiment and experiment label.
 
@@ -145,36 +210,36 @@ def cpu_usage_by_owner(
     """
     if strict:
         links = [owners.ALLOCATION_TO_EXPERIMENT.metric]
-        owners.require_no_conflicts(owners.match_conflicts(_samples(spark, data), grid, links))
-    return owners.cpu_use(_samples(spark, data), selection, grid)
+        owners.require_no_conflicts(owners.match_conflicts(_samples(spark, data, series), grid, links))
+    return owners.cpu_use(_samples(spark, data, series), selection, grid)
 
 
 def metric_match_conflicts(
-    spark: SparkSession, data: str, strict: bool = False, grid: Grid = EVERY_MINUTE
+    spark: SparkSession, data: str, strict: bool = False, grid: Grid = EVERY_MINUTE, series: str | None = None
 ) -> DataFrame:
     """List the ids that have several series at once, which one-to-many charts can't resolve.
 
     With ``strict`` the job fails instead, naming the earliest conflict.
     """
-    conflicts = owners.match_conflicts(_samples(spark, data), grid)
+    conflicts = owners.match_conflicts(_samples(spark, data, series), grid)
     if strict:
         owners.require_no_conflicts(conflicts)
     return conflicts
 
 
-def dashboard_variables(spark: SparkSession, data: str) -> DataFrame:
+def dashboard_variables(spark: SparkSession, data: str, series: str | None = None) -> DataFrame:
     """List, in order, the labels, pools, experiments and tasks that the dashboards' selectors offer."""
-    return owners.selector_values(_samples(spark, data))
+    return owners.selector_values(_samples(spark, data, series))
 
 
-def utilisation_percentiles(spark: SparkSession, data: str) -> DataFrame:
+def utilisation_percentiles(spark: SparkSession, data: str, series: str | None = None) -> DataFrame:
     """Summarise GPU and memory readings per pool by exact percentiles, pool-wide and for the average node."""
-    return utilisation.percentiles(_samples(spark, data))
+    return utilisation.percentiles(_samples(spark, data, series))
 
 
-def utilisation_percentiles_approx(spark: SparkSession, data: str) -> DataFrame:
+def utilisation_percentiles_approx(spark: SparkSession, data: str, series: str | None = None) -> DataFrame:
     """Estimate percentiles of GPU and memory readings per pool with sketches, without sorting the history."""
-    return utilisation.approximate_percentiles(_samples(spark, data))
+    return utilisation.approximate_percentiles(_samples(spark, data, series))
 
 
 def bench_results_flatten(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

@@ -40,6 +40,15 @@ CONTAINER_TO_ALLOCATION = Link("container_id_allocation_id", "container_id", "al
 ALLOCATION_TO_TASK = Link("allocation_id_task_id_task_actor", "allocation_id", "task_id")
 ALLOCATION_TO_EXPERIMENT = Link("allocation_id_task_id_task_actor", "allocation_id", "experiment_id")
 EXPERIMENT_TO_LABEL = Link("experiment_id_label", "experiment_id", "label")
+_LINKS = (
+    GPU_TO_CONTAINER,
+    RUNTIME_TO_CONTAINER,
+    CONTAINER_TO_ALLOCATION,
+    ALLOCATION_TO_TASK,
+    ALLOCATION_TO_EXPERIMENT,
+    EXPERIMENT_TO_LABEL,
+)
+LINK_METRICS = tuple(dict.fromkeys(link.metric for link in _LINKS))
 _OWNER_METRICS = (CONTAINER_TO_ALLOCATION.metric, ALLOCATION_TO_TASK.metric, EXPERIMENT_TO_LABEL.metric)
 _MATCHED_METRICS = (*GPU_METRICS, ALLOCATION_TO_EXPERIMENT.metric)
 
@@ -65,27 +74,41 @@ def gpu_use(
 ) -> DataFrame:
     """GPU and GPU memory utilisation per owner and step: summed per GPU, then averaged at every link."""
     series = stage(hardware_series(samples, (*GPU_METRICS, GPU_TO_CONTAINER.metric, *_OWNER_METRICS), grid, pools))
-    gpus = _by_id(series.where(metric_is(*GPU_METRICS)), label(GPU_TO_CONTAINER.source))
-    values = instant_values(gpus, grid).groupBy("metric", "id", "step").agg(F.sum("value").alias("value"))
-    return _attribute(values, series, GPU_TO_CONTAINER, F.avg, owners, grid).withColumnRenamed("value", "percent")
+    return attribute_gpus(series, live_links(series, grid), owners, grid).withColumnRenamed("value", "percent")
 
 
 def cpu_use(samples: DataFrame, owners: Owners = EVERYONE, grid: Grid = EVERY_MINUTE) -> DataFrame:
     """Busy cores per owner and step, summed at every link."""
     series = stage(hardware_series(samples, (CPU_SECONDS, RUNTIME_TO_CONTAINER.metric, *_OWNER_METRICS), grid))
+    attributed = attribute_cores(series, live_links(series, grid), owners, grid)
+    return attributed.select("level", "owner", "step", F.col("value").alias("cores"))
+
+
+def live_links(series: DataFrame, grid: Grid = EVERY_MINUTE) -> DataFrame:
+    """Each info series at each step that it lasts, with its ids as columns. It is staged once for the whole chain."""
+    ids = dict.fromkeys(name for link in _LINKS for name in (link.source, link.target))
+    ends = series.where(metric_is(*LINK_METRICS)).withColumns({name: label(name) for name in ids})
+    return stage(instant_values(ends.select("metric", *ids, "hour", "points"), grid).select("metric", *ids, "step"))
+
+
+def attribute_gpus(series: DataFrame, links: DataFrame, owners: Owners, grid: Grid) -> DataFrame:
+    """The GPU metrics among series rows, passed along ``live_links``, as (metric, level, owner, step, value)."""
+    gpus = _by_id(series.where(metric_is(*GPU_METRICS)), label(GPU_TO_CONTAINER.source))
+    values = instant_values(gpus, grid).groupBy("metric", "id", "step").agg(F.sum("value").alias("value"))
+    return _attribute(values, links, GPU_TO_CONTAINER, F.avg, owners)
+
+
+def attribute_cores(series: DataFrame, links: DataFrame, owners: Owners, grid: Grid) -> DataFrame:
+    """Like ``attribute_gpus``, for the rates of the CPU counters."""
     containers = _by_id(series.where(metric_is(CPU_SECONDS)), label(RUNTIME_TO_CONTAINER.source))
     values = rates(containers, 60, grid).groupBy("metric", "id", "step").agg(F.sum("rate").alias("value"))
-    attributed = _attribute(values, series, RUNTIME_TO_CONTAINER, F.sum, owners, grid)
-    return attributed.select("level", "owner", "step", F.col("value").alias("cores"))
+    return _attribute(values, links, RUNTIME_TO_CONTAINER, F.sum, owners)
 
 
-def follow_link(
-    values: DataFrame, series: DataFrame, link: Link, combine: Callable[[str], Column], grid: Grid = EVERY_MINUTE
-) -> DataFrame:
+def follow_link(values: DataFrame, links: DataFrame, link: Link, combine: Callable[[str], Column]) -> DataFrame:
     """Pass values (metric, id, step, value) along every link alive at their step, and combine them per target."""
-    ends = _by_id(series.where(metric_is(link.metric)), label(link.source), label(link.target).alias("target"))
-    links = instant_values(ends.where(F.col("target") != ""), grid).select("id", "target", "step")
-    arrived = values.join(links, ["id", "step"])
+    ends = links.where(metric_is(link.metric) & (F.col(link.source) != "") & (F.col(link.target) != ""))
+    arrived = values.join(ends.select(link.source, link.target, "step").toDF("id", "target", "step"), ["id", "step"])
     return arrived.groupBy("metric", F.col("target").alias("id"), "step").agg(combine("value").alias("value"))
 
 
@@ -94,10 +117,10 @@ def _by_id(series: DataFrame, identifier: Column, *more: Column) -> DataFrame:
 
 
 def _attribute(
-    values: DataFrame, series: DataFrame, first: Link, combine: Callable[[str], Column], owners: Owners, grid: Grid
+    values: DataFrame, links: DataFrame, first: Link, combine: Callable[[str], Column], owners: Owners
 ) -> DataFrame:
     def follow(sources: DataFrame, link: Link) -> DataFrame:
-        return follow_link(sources, series, link, combine, grid)
+        return follow_link(sources, links, link, combine)
 
     def report(level: str, reached: DataFrame, choices: Collection[str] | None) -> DataFrame:
         chosen = reached.where(selected(F.col("id"), choices))

@@ -5,6 +5,8 @@ A sample is 16 bytes of time and value under some 200 bytes of names and labels.
 ``points`` lists (micros, value) by time and a null value is a stale marker. Labels are then
 cleaned, shuffled and compared once an hour rather than once a sample, and however long or busy a
 series is, no task holds more than an hour of it.
+
+Whatever takes ``samples`` also takes the rows of a stored ``SeriesTable``, which need no bundling or relabelling.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule, label_text,
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
 SOURCE = ("job", "instance", "metric")
+SERIES_SCHEMA = (
+    "job string, instance string, metric string, labels map<string, string>, "
+    "points array<struct<micros: bigint, value: double>>, hour bigint"
+)
 
 _BUNDLE_SCHEMA = (
     "job string, instance string, metric string, label_names array<string>, label_values array<string>, "
@@ -38,12 +44,19 @@ def to_series(samples: DataFrame, rules: Sequence[RelabelRule] = DEFAULT_RULES,
     return merge_series(bundle_samples(samples, rules), lookback_seconds)
 
 
+def is_bundled(samples: DataFrame) -> bool:
+    """Whether these are stored series rows rather than raw samples."""
+    return "points" in samples.columns
+
+
 def bundle_samples(samples: DataFrame, rules: Sequence[RelabelRule] = DEFAULT_RULES) -> DataFrame:
     """Partial series rows, made within each input split before anything is shuffled.
 
     ``collect_list`` would do the same, but it falls back to sorting every wide row once a task has
     seen 128 groups. Dictionary-encoding one packed key in Arrow is somewhat cheaper, and merges repeats early.
     """
+    if is_bundled(samples):
+        return samples
     field_mark, item_mark = F.lit(_FIELD_MARK).cast("string"), F.lit(_ITEM_MARK).cast("string")
     names, values = (
         F.call_function("array_join", part, item_mark, F.lit(""))

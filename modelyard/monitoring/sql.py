@@ -259,6 +259,20 @@ CPU_USE_BY_OWNER = _ALL + _OWNERS_OF.format(
     columns="level, owner, step, value AS cores",
 )
 
+HARDWARE_DASHBOARD = f"""{_ALL}
+FROM (
+    SELECT unnest(['allocation', 'gpu', 'gpu_memory']) AS panel, 'pool' AS level, pool AS name, step,
+           unnest([allocation_percent, gpu_percent, memory_percent]) AS value FROM ({_GPU_USAGE})
+    UNION ALL SELECT unnest(['cpu', 'memory']), 'pool', pool, step, unnest([cpu_percent, memory_percent])
+    FROM ({_CPU_MEMORY_USAGE})
+    UNION ALL SELECT 'free_disk', 'pool', pool, step, free_percent FROM ({_FREE_DISK})
+    UNION ALL SELECT if(metric = 'DCGM_FI_DEV_GPU_UTIL', 'gpu', 'gpu_memory'), level, owner, step, percent
+    FROM ({GPU_USE_BY_OWNER})
+    UNION ALL SELECT 'cpu_cores', level, owner, step, cores FROM ({CPU_USE_BY_OWNER})
+)
+WHERE value IS NOT NULL
+"""
+
 MATCH_CONFLICTS = f"""{_ALL}
 SELECT metric, labels[if(metric LIKE 'DCGM%', 'gpu_uuid', 'experiment_id')] AS match_value, step, count(*) AS series
 FROM instants

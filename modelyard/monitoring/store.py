@@ -1,50 +1,95 @@
-"""Stored series and chart points."""
+"""Stored series and chart points, both partitioned by the hour since 1970."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from modelyard.functions.arrays import once
-from modelyard.monitoring.grid import Grid
+from modelyard.functions.arithmetic import floor_divide
+from modelyard.monitoring.grid import EVERY_MINUTE, Grid
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
-from modelyard.monitoring.series import merge_series, to_samples, to_series
+from modelyard.monitoring.series import HOUR, SERIES_SCHEMA, merge_series, to_samples, to_series
 from modelyard.sources.batched import BatchTable
-from modelyard.sources.versioned import VersionedTable
+from modelyard.sources.storage import Folder
+from modelyard.sources.tables import no_rows
+
+_MANIFEST = "_hours.json"
 
 
 class SeriesTable:
-    """A table of series rows, sorted by hour so that reading some hours skips the others.
+    """Series rows in folders ``batch=N/hour=H``, sorted by metric: a chart reads its own hours and metrics only.
 
     A load only adds files, so its cost doesn't depend on what is stored. A series may thus have several
-    rows for an hour, and reads merge these.
+    rows for an hour, which the charts merge.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: tuple[RelabelRule, ...] = DEFAULT_RULES):
-        self.table = BatchTable(spark, path)
+        self._table = BatchTable(spark, path)
         self._rules = rules
 
     def load(self, samples: DataFrame, batch_id: int | None = None) -> None:
         """Add raw samples, as a stream's batch or as the next one. Repeated samples change nothing."""
-        batch_id = max(self.table.batch_ids(), default=-1) + 1 if batch_id is None else batch_id
-        self.table.write(to_series(samples, self._rules).sortWithinPartitions("hour"), batch_id)
+        batch_id = max(self._table.batch_ids(), default=-1) + 1 if batch_id is None else batch_id
+        # Ranges give each task few hours to write, and still split an hour or a metric of any size.
+        order = "hour", "metric", "job", F.xxhash64("instance", F.map_entries("labels"))
+        series = to_series(samples, self._rules).repartitionByRange(*order).sortWithinPartitions(*order)
+        self._table.write(series, batch_id, folders=["hour"])
+
+    def read(self) -> DataFrame:
+        """The stored rows, which every chart takes in place of raw samples."""
+        return self._table.read(SERIES_SCHEMA)
 
     def samples(self) -> DataFrame:
         """One row per stored sample: job, instance, metric, label_text, ts and value."""
-        series = self.table.read()
-        return to_samples(merge_series(series) if len(self.table.batch_ids()) > 1 else series).drop("labels")
+        series = merge_series(self.read()) if len(self._table.batch_ids()) > 1 else self.read()
+        return to_samples(series).drop("labels")
+
+
+class PointTable:
+    """Chart points in folders ``refresh=N/hour=H``, by the hour of their ``step``.
+
+    A refresh writes the hours of its time range only, with a manifest that says which refresh holds each hour from
+    then on. Both appear together or not at all, and nothing is deleted. A table has one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+
+    def read(self, grid: Grid = EVERY_MINUTE) -> DataFrame:
+        """The current points in a grid's time range, from the files of those hours alone."""
+        if not (manifest := self._manifest()):
+            raise LookupError(f"{self._folder.path} holds no points")
+        wanted = {hour: number for hour, number in manifest["hours"].items() if int(hour) in grid.hours()}
+        return self._scan(wanted, manifest["schema"]).where(grid.covers(F.col("step")))
+
+    def refresh(self, points: DataFrame, grid: Grid) -> None:
+        """Let ``points`` replace the stored ones within the grid's time range, and only those."""
+        earlier, schema, hours = self._manifest(), points.schema.jsonValue(), grid.hours()
+        number, stored = earlier.get("number", -1) + 1, earlier.get("hours", {})
+        untouched = {hour: holder for hour, holder in stored.items() if int(hour) not in hours}
+        edges = {hour: holder for hour, holder in stored.items() if int(hour) in (*hours[:1], *hours[-1:])}
+        in_range = grid.covers(F.col("step"))
+        rows = points.where(in_range).unionByName(self._scan(edges, schema).where(~in_range))
+
+        def write(path: str) -> None:
+            by_hour = rows.withColumn("hour", floor_divide(F.unix_micros("step"), HOUR)).hint("rebalance", "hour")
+            by_hour.write.partitionBy("hour").parquet(path)
+            draft = Folder(self._spark, path)
+            written = {name.removeprefix("hour="): number for name in draft.names() if name.startswith("hour=")}
+            manifest = {"number": number, "schema": schema, "hours": untouched | written}
+            draft.publish_text(_MANIFEST, json.dumps(manifest))
 
-    def series_for(self, grid: Grid, hours: Collection[int], lookback_seconds: int) -> DataFrame:
-        """The series rows for the steps of ``grid`` in some ``hours``, looking back by at most one hour."""
-        stored = self.table.read().where(F.col("hour").isin(sorted({*hours, *(hour - 1 for hour in hours)})))
-        needed = F.filter("points", lambda point: grid.covers(F.timestamp_micros(point.micros), lookback_seconds))
-        parts = stored.withColumn("points", once(needed)).where(F.size("points") > 0)
-        return merge_series(parts, lookback_seconds).where(F.col("hour").isin(sorted(hours)))
+        self._folder.publish(f"refresh={number}", write)
 
+    def _manifest(self) -> dict:
+        numbers = [int(name.removeprefix("refresh=")) for name in self._folder.names() if name.startswith("refresh=")]
+        return json.loads(self._folder.read_text(f"refresh={max(numbers)}/{_MANIFEST}")) if numbers else {}
 
-def refresh_points(table: VersionedTable, points: DataFrame, grid: Grid) -> int:
-    """Add a version in which ``points`` replace the stored ones within the grid's time range, and only those."""
-    in_range = grid.covers(F.col("step"))
-    return table.overwrite(points.where(in_range).unionByName(table.read_or_empty(points.schema).where(~in_range)))
+    def _scan(self, holders: Mapping[str, int], schema: dict) -> DataFrame:
+        paths = [f"{self._folder.path}/refresh={number}/hour={hour}" for hour, number in holders.items()]
+        columns = StructType.fromJson(schema)
+        return self._spark.read.schema(columns).parquet(*paths) if paths else no_rows(self._spark, columns)

@@ -26,13 +26,14 @@ class BatchTable:
     def holds(self, batch_id: int) -> bool:
         return self._folder.exists(f"{_BATCH}={batch_id}")
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, *, folders: Sequence[str] = ()) -> None:
+        """Write a batch, with one subfolder per ``folders`` value."""
         if not self.holds(batch_id):
-            self._folder.publish(f"{_BATCH}={batch_id}", rows.write.parquet)
+            self._folder.publish(f"{_BATCH}={batch_id}", rows.write.partitionBy(*folders).parquet)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.spark.read.parquet(self._folder.path).drop(_BATCH)
+    def read(self, schema: str | None = None) -> DataFrame:
+        """The rows of all batches. A table with subfolders needs its ``schema``, as it has no file without rows."""
+        return self.spark.read.load(self._folder.path, "parquet", schema).drop(_BATCH)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(f"{self._folder.path}/{_BATCH}={batch_id}")
