@@ -22,13 +22,15 @@ def read_table(spark: SparkSession, data: str, name: str, *, wide: bool = False)
 
 
 def stream_table(
-    spark: SparkSession, data: str, name: str, batch_bytes: int = BATCH_BYTES, *, wide: bool = False
+    spark: SparkSession, data: str, name: str, batch_bytes: int | None = BATCH_BYTES, *, wide: bool = False
 ) -> DataFrame:
     """Read a table as a stream: what it holds now, then the files that are added to it.
 
-    A micro-batch takes the oldest unread files up to ``batch_bytes``, and at least one.
+    A micro-batch takes the oldest unread files up to ``batch_bytes``, and at least one; with None, all.
     """
-    reader = spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(TABLES[name])
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a single file only when it is named by a pattern, hence the braces.
     stream = reader.parquet(f"{data}/{{{name}.parquet}}")
     return widen(stream, like=read_table(spark, data, name)) if wide else stream

@@ -8,62 +8,87 @@ from pyspark.sql import functions as F
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_sum, with_running
 from modelyard.plans.staging import stage
-from modelyard.streaming.microbatch import OrderedJob
+from modelyard.sources.tables import BATCH_BYTES
+from modelyard.streaming.ordered import OrderedJob, Slice
+from modelyard.streaming.state import fold_by
 from modelyard.versioning.commits import COMMIT, changed_files, digests, label_from_path, with_contents
 
+LISTING_PARTS = 1024
+# The part that holds no paths and that every commit of its repo updates, so that it names the repo's head.
+_HEAD = -1
+_LISTING = "array<struct<path: string, size: bigint, md5: string, checksum: bigint>>"
+
 
 class CommitRuns(OrderedJob):
     """Delivers each commit's changed files to the table ``run_files`` and enters its run in ``ledger``.
 
-    A commit that arrives after a later one of its repo has run fails the job. The table ``heads``
-    remembers each repo's latest listing as digests; a batch adds those of the repos that it touches.
+    The state holds each repo's number of runs, and its latest listing as digests. A listing is split by path into
+    ``parts`` keys, a number that must stay the same for a folder. A commit that arrives after a later one of its
+    repo has run fails the job.
     """
 
-    order, lane = "commit_no", "repo"
-
-    def __init__(self, spark: SparkSession, folder: str, backlog: DataFrame | None = None):
-        super().__init__(spark, folder, backlog)
-        self.run_files, self.ledger, self.heads = map(self.table, ("run_files", "ledger", "heads"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.heads.holds(batch_id):
-            return
-        arrived = stage(digests(batch))
-        heads = self._heads_of(arrived) if batch_id else arrived.limit(0).withColumn("runs", F.lit(0))
-        known = heads.select(*COMMIT, "runs").distinct()
-        compared = changed_files(arrived.unionByName(heads.drop("runs")))
-        changes = stage(join_lookup(compared, known, COMMIT, "left_anti"))
-        runs = stage(_count_runs(arrived.select(*COMMIT).distinct(), changes, known.drop("commit_no")))
-
-        self.run_files.write(with_contents(changes, batch).sortWithinPartitions(*COMMIT), batch_id)
-        self.ledger.write(runs.drop("runs"), batch_id)
-        newest = runs.groupBy("repo").agg(F.max("commit_no").alias("commit_no"), F.max("runs").alias("runs"))
-        self.heads.write(join_lookup(arrived, newest, COMMIT), batch_id)
-
-    def _heads_of(self, arrived: DataFrame) -> DataFrame:
-        first_arrivals = arrived.groupBy("repo").agg(F.min("commit_no").alias("first_no"))
-        heads = stage(join_lookup(self.heads.current(["repo"]), first_arrivals, ["repo"]))
-        stale = heads.where(F.col("first_no") <= F.col("commit_no")).first()
+    order = "commit_no"
+
+    def __init__(self, spark: SparkSession, folder: str, slice_bytes: int = BATCH_BYTES, parts: int = LISTING_PARTS):
+        super().__init__(spark, folder, slice_bytes)
+        self.run_files, self.ledger = self.table("run_files"), self.table("ledger")
+        self._listings = self.state("listings", fold_by(["repo", "part"], _later_listing))
+        self._runs = self.state("runs", fold_by(["repo"], _more_runs))
+        self._parts = parts
+
+    def process(self, piece: Slice) -> None:
+        arrived = stage(digests(piece.rows))
+        commits = stage(arrived.select(*COMMIT).distinct())
+        compared = changed_files(arrived.unionByName(self._swap_heads(arrived, commits, piece.number)))
+        changes = stage(join_lookup(compared, commits, COMMIT, "left_semi"))
+        entries = stage(_tallies(commits, changes))
+        new_runs = entries.groupBy("repo").agg(F.count_if(F.col("status") == "run").alias("runs"))
+
+        self.run_files.write(with_contents(changes, piece.rows).sortWithinPartitions(*COMMIT), piece.number)
+        self.ledger.write(_number_runs(entries, self._runs.ask(new_runs, piece.number)), piece.number)
+
+    def _swap_heads(self, arrived: DataFrame, commits: DataFrame, number: int) -> DataFrame:
+        """Store the newest arrived listing of each repo, and return the files of the one that it replaces.
+
+        Only the parts that the new commits have paths in take part. The others keep an older commit's number,
+        which tells a later slice that their files are gone.
+        """
+        spans = commits.groupBy("repo").agg(F.min("commit_no").alias("first_no"), F.max("commit_no").alias("last_no"))
+        files = join_lookup(arrived.where(F.col("md5").isNotNull()), spans, ["repo"])
+        entry = F.when(F.col("commit_no") == F.col("last_no"), F.struct("path", "size", "md5", "checksum"))
+        part = F.pmod(F.xxhash64("path"), F.lit(self._parts))
+        listings = files.groupBy("repo", part, "last_no").agg(F.to_json(F.collect_list(entry)))
+        updates = listings.union(spans.select("repo", F.lit(_HEAD), "last_no", F.lit("[]")))
+        held = self._listings.ask(updates.toDF("repo", "part", "commit_no", "listing"), number)
+
+        heads = held.where(F.col("part") == _HEAD).select(*COMMIT)
+        stale = heads.join(spans, "repo").where(F.col("first_no") <= F.col("commit_no")).first()
         if stale is not None:
             raise ValueError(f"commit {stale.first_no} of {stale.repo} arrived after its commit {stale.commit_no}")
-        return heads.drop("first_no")
+        return join_lookup(held, heads, COMMIT, "left_semi").select(*COMMIT, F.inline(F.from_json("listing", _LISTING)))
 
 
-def _count_runs(commits: DataFrame, changes: DataFrame, earlier_runs: DataFrame) -> DataFrame:
-    """The ledger rows of new commits, with each repo's number of ``runs`` so far."""
+def _later_listing(held: dict, update: dict) -> dict:
+    return update if update["commit_no"] > held["commit_no"] else held
+
+
+def _more_runs(held: dict, update: dict) -> dict:
+    return {"runs": held["runs"] + update["runs"]}
+
+
+def _tallies(commits: DataFrame, changes: DataFrame) -> DataFrame:
     tallies = changes.groupBy(*COMMIT).agg(
         F.count("*").alias("changed_files"),
         F.sum("size").alias("changed_bytes"),
         F.count_if(label_from_path() == 0).alias("dogs"),
         F.count_if(label_from_path() == 1).alias("cats"),
     )
-    entries = join_lookup(commits.join(tallies, list(COMMIT), "left"), earlier_runs, ["repo"], "left").fillna(0)
-    has_data = F.col("changed_files") > 0
-    counted = with_running(entries, ["repo"], "commit_no", new_runs=running_sum(has_data.cast("int")))
-    runs = F.col("runs") + F.col("new_runs")
-    outcome = {
-        "status": F.when(has_data, "run").otherwise("no_data"),
-        "run_no": F.when(has_data, runs.cast("int")),
-        "runs": runs,
-    }
-    return counted.withColumns(outcome).drop("new_runs")
+    status = F.when(F.col("changed_files") > 0, "run").otherwise("no_data")
+    return commits.join(tallies, list(COMMIT), "left").fillna(0).withColumn("status", status)
+
+
+def _number_runs(entries: DataFrame, earlier_runs: DataFrame) -> DataFrame:
+    is_run = F.col("status") == "run"
+    counted = with_running(entries, ["repo"], "commit_no", new_runs=running_sum(is_run.cast("int")))
+    run_no = F.when(is_run, F.coalesce("runs", F.lit(0)) + F.col("new_runs")).cast("int")
+    return join_lookup(counted, earlier_runs, ["repo"], "left").select(*entries.columns, run_no.alias("run_no"))

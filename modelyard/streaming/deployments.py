@@ -10,12 +10,14 @@ from modelyard.lifecycle.checkpoints import finished_runs
 from modelyard.lifecycle.registry import RUN_ORDER
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import running_min, with_running, with_sequence
+from modelyard.plans.sizing import widen
 from modelyard.plans.staging import stage
 from modelyard.sources.tables import BATCH_BYTES, no_rows
-from modelyard.streaming.microbatch import MicroBatchJob, OrderedJob, start_query
+from modelyard.streaming.microbatch import MicroBatchJob, start_query
+from modelyard.streaming.ordered import OrderedJob, Slice
+from modelyard.streaming.state import fold_by
 
 DETECTOR_NAME_LENGTH = 5
-BEST_SCHEMA = "model_name string, best_metric double"
 MODEL_INFO_SCHEMA = (
     "model_name string, ended_at timestamp, experiment_id bigint, version_name string, repo string, uuid string"
 )
@@ -28,31 +30,39 @@ DEPLOYMENT_SCHEMA = (
 class DeployGate(OrderedJob):
     """Deploys a run only if its metric is its model's smallest yet, taking runs in the order they ended.
 
-    Decisions are appended to the table ``decisions``; ``best`` gets a model's smallest metric whenever that
-    falls. A decision is final, so a run that turns up after later ones were decided has to beat those too.
+    The state holds each model's smallest metric. Decisions are appended to the table ``decisions``, and ``best``
+    gets a model's smallest metric whenever that falls. A decision is final, so a run that turns up after later
+    ones were decided has to beat those too.
     """
 
     order = "ended_at"
 
-    def __init__(self, spark: SparkSession, folder: str, backlog: DataFrame | None = None):
-        super().__init__(spark, folder, backlog)
+    def __init__(self, spark: SparkSession, folder: str, slice_bytes: int = BATCH_BYTES):
+        super().__init__(spark, folder, slice_bytes)
         self.decisions, self.best = self.table("decisions"), self.table("best")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return finished_runs(stream).select("model_name", *RUN_ORDER, "metric")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        runs = with_sequence(stage(batch), ["model_name"], RUN_ORDER)
-        stored = self.best.current(["model_name"]) if batch_id else no_rows(self.spark, BEST_SCHEMA)
-        compared = with_running(runs, ["model_name"], best_in_batch=running_min(F.col("metric"), inclusive=False))
-        last_best = F.least("best_in_batch", "best_metric")
+        self._bests = self.state("bests", fold_by(["model_name"], _smaller_metric))
+
+    def process(self, piece: Slice) -> None:
+        finished = stage(finished_runs(widen(piece.rows)).select("model_name", *RUN_ORDER, "metric"))
+        held = self._bests.ask(_best_metrics(finished), piece.number)
+        runs = with_sequence(finished, ["model_name"], RUN_ORDER)
+        compared = with_running(runs, ["model_name"], best_in_slice=running_min(F.col("metric"), inclusive=False))
+        last_best = F.least("best_in_slice", "best_metric")
         decision = F.when(last_best <= F.col("metric"), "failure").otherwise("deploy")
-        decisions = join_lookup(compared, stored, ["model_name"], "left").select(
+        decisions = join_lookup(compared, held, ["model_name"], "left").select(
             "experiment_id", "model_name", "metric", last_best.alias("last_best"), decision.alias("decision")
         )
-        self.decisions.write(decisions, batch_id)
-        deployed = self.decisions.read_batch(batch_id).where(F.col("decision") == "deploy")
-        self.best.write(deployed.groupBy("model_name").agg(F.min("metric").alias("best_metric")), batch_id)
+        self.decisions.write(decisions, piece.number)
+        deployed = self.decisions.read_batch(piece.number).where(F.col("decision") == "deploy")
+        self.best.write(_best_metrics(deployed), piece.number)
+
+
+def _best_metrics(runs: DataFrame) -> DataFrame:
+    return runs.groupBy("model_name").agg(F.min("metric").alias("best_metric"))
+
+
+def _smaller_metric(held: dict, update: dict) -> dict:
+    return {"best_metric": min(held["best_metric"], update["best_metric"])}
 
 
 def publish_model_info(experiments: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

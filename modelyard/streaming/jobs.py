@@ -1,7 +1,7 @@
 """The continuous jobs, each run until it has caught up with its input table.
 
-Called again with the same ``output``, a job goes on with the files added to the table since. A
-micro-batch takes at most ``batch_bytes`` of files, and the results don't depend on that. To keep
+Called again with the same ``output``, a job goes on with the files added to the table since. It
+handles about ``batch_bytes`` of input at a time, and the results don't depend on that. To keep
 one running, call ``start(stream, every=...)`` on its class instead.
 """
 
@@ -31,8 +31,8 @@ def commit_runs_stream(
     spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Start a run for each arriving commit that changed data, and return the ledger of all commits."""
-    runs = CommitRuns(spark, output_folder(spark, output, "commit_runs"), read_table(spark, data, "repo_files"))
-    runs.catch_up(stream_table(spark, data, "repo_files", batch_bytes))
+    runs = CommitRuns(spark, output_folder(spark, output, "commit_runs"), batch_bytes)
+    runs.catch_up(stream_table(spark, data, "repo_files", batch_bytes=None))
     return runs.ledger.read()
 
 
@@ -53,8 +53,8 @@ def api_rate_stream(
     spark: SparkSession, data: str, output: str | None = None, job: str = API_JOB, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep each endpoint's one-minute and five-minute request and error rates up to date, and return them."""
-    rates = RequestRates(spark, output_folder(spark, output, "request_rates"), job)
-    rates.catch_up(stream_table(spark, data, "metric_samples", batch_bytes))
+    rates = RequestRates(spark, output_folder(spark, output, "request_rates"), job, batch_bytes)
+    rates.catch_up(stream_table(spark, data, "metric_samples", batch_bytes=None))
     return rates.current()
 
 
@@ -62,8 +62,8 @@ def deploy_gate_stream(
     spark: SparkSession, data: str, output: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Decide for each finishing run whether it beats its model's best metric, and return all decisions."""
-    gate = DeployGate(spark, output_folder(spark, output, "deploy_gate"), read_table(spark, data, "experiments"))
-    gate.catch_up(stream_table(spark, data, "experiments", batch_bytes, wide=True))
+    gate = DeployGate(spark, output_folder(spark, output, "deploy_gate"), batch_bytes)
+    gate.catch_up(stream_table(spark, data, "experiments", batch_bytes=None))
     return gate.decisions.read()
 
 
@@ -104,8 +104,8 @@ def _monitor(
     start: datetime,
     batch_bytes: int,
 ) -> DataFrame:
-    monitor = BatchMonitor(spark, folder, judge, start, backlog=read_table(spark, data, "serving_requests"))
-    monitor.catch_up(stream_table(spark, data, "serving_requests", batch_bytes, wide=True))
+    monitor = BatchMonitor(spark, folder, judge, start, slice_bytes=batch_bytes)
+    monitor.catch_up(stream_table(spark, data, "serving_requests", batch_bytes=None))
     return monitor.results.read()
 
 

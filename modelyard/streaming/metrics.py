@@ -1,7 +1,7 @@
 """Scraped samples as they arrive.
 
-Lateness is judged per row, from its own arrival time. A watermark would make the outcome depend on
-how rows happen to be batched, and let one sample from a wrong clock shut out all others.
+Lateness is judged per row, from its own arrival time. A watermark on the samples' own times would make the outcome
+depend on how rows happen to be batched, and let one sample from a wrong clock shut out all others.
 """
 
 from __future__ import annotations
@@ -10,22 +10,28 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from modelyard.monitoring.api import API_JOB, HANDLED, is_error, request_totals
-from modelyard.monitoring.grid import EPOCH, Grid
-from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
-from modelyard.monitoring.series import HOUR, SECOND, metric_is
+from modelyard.monitoring.grid import EPOCH, MICROSECOND, Grid
+from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule, label_text
+from modelyard.monitoring.series import SECOND, bundle_samples, merge_series, metric_is
 from modelyard.monitoring.store import SeriesTable
-from modelyard.plans.sizing import fetch_at_most
+from modelyard.plans.staging import stage
+from modelyard.sources.tables import BATCH_BYTES
 from modelyard.streaming.microbatch import MicroBatchJob
+from modelyard.streaming.ordered import OrderedJob, Slice
+from modelyard.streaming.state import EVENT_TIME, fold_by
 
 ALLOWED_DELAY = timedelta(minutes=2)
+ALLOWED_DISORDER = timedelta(minutes=5)
 RANGES = (60, 300)
-MAX_HOURS_PER_BATCH = 100_000
+SERIES_PARTS = 128
+_WINDOW = max(RANGES) * SECOND
 
 
 def is_late(allowed: timedelta = ALLOWED_DELAY) -> Column:
-    return F.unix_micros("received_at") - F.unix_micros("ts") > allowed // timedelta(microseconds=1)
+    return F.unix_micros("received_at") - F.unix_micros("ts") > allowed // MICROSECOND
 
 
 class SampleIngest(MicroBatchJob):
@@ -41,40 +47,74 @@ class SampleIngest(MicroBatchJob):
         self.series.load(batch.where(~is_late()), batch_id)
 
 
-class RequestRates(MicroBatchJob):
+class RequestRates(OrderedJob):
     """Keeps each endpoint's sliding request and error rates current in the table ``rates``.
 
-    A batch is added to the stored counters, and just the steps that its samples can affect are
-    computed again. So the newest points appear at once and are corrected as stragglers come in.
+    The state holds the counters in five-minute windows of sample time, split by series into ``parts`` keys. A slice
+    computes the steps that are still open from these and its own samples, so the newest points appear at once and
+    are corrected as stragglers come in. A watermark, ``disorder`` behind the latest ``received_at``, evicts each
+    window once no timely sample can share a step with it. Rows of a file that turns up behind the watermark can't
+    be counted any more, and are kept in the table ``overdue``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, job: str = API_JOB):
-        super().__init__(spark, folder)
-        self.counters = SeriesTable(spark, f"{folder}/counters")
-        self.rates = self.table("rates")
-        self._job = job
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where((F.col("job") == self._job) & metric_is(HANDLED) & ~is_late())
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counters.load(batch, batch_id)
-        ends = F.min(F.get("points", 0).micros).alias("first"), F.max(F.element_at("points", -1).micros).alias("last")
-        loaded = self.counters.table.read_batch(batch_id).groupBy("hour").agg(*ends)
-        spans = fetch_at_most(loaded, MAX_HOURS_PER_BATCH, "the list of a batch's hours")
-        firsts, lasts = spans["first"].to_pylist(), [last + max(RANGES) * SECOND for last in spans["last"].to_pylist()]
-        start, end = (EPOCH + timedelta(microseconds=time) for time in (min(firsts, default=0), max(lasts, default=0)))
-        affected = Grid(start=start, end=end)
-        series = self.counters.series_for(affected, {time // HOUR for time in firsts + lasts}, max(RANGES))
+    order = "received_at"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        job: str = API_JOB,
+        slice_bytes: int = BATCH_BYTES,
+        disorder: timedelta = ALLOWED_DISORDER,
+        parts: int = SERIES_PARTS,
+    ):
+        super().__init__(spark, folder, slice_bytes)
+        self.rates, self.overdue = self.table("rates"), self.table("overdue")
+        self._windows = self.state("windows", fold_by(["part"], _open_windows, disorder))
+        self._job, self._disorder, self._parts = job, disorder, parts
+
+    def process(self, piece: Slice) -> None:
+        watermark = EPOCH + piece.reached * MICROSECOND - self._disorder
+        timely = piece.rows.where((F.col("job") == self._job) & metric_is(HANDLED) & ~is_late())
+        self.overdue.write(timely.where(F.col("received_at") < watermark), piece.number)
+
+        fresh = stage(bundle_samples(timely.where(F.col("received_at") >= watermark)))
+        windows = self._windows.ask(self._updates(fresh, piece.reach), piece.number).select(F.explode("series"))
+        held = windows.select(F.inline(F.from_json("col", ArrayType(fresh.schema))))
+        series, open_steps = merge_series(fresh.union(held), max(RANGES)), Grid(start=watermark - ALLOWED_DELAY)
         points = (
-            request_totals(series, [(HANDLED, seconds) for seconds in RANGES], affected)
+            request_totals(series, [(HANDLED, seconds) for seconds in RANGES], open_steps)
             .groupBy("range_seconds", "step", "grpc_method")
             .agg(
                 F.sum("rate").alias("requests_per_second"),
                 F.sum(F.when(is_error(), F.col("rate")).otherwise(0.0)).alias("errors_per_second"),
             )
         )
-        self.rates.write(points.where(affected.covers(F.col("step"))), batch_id)
+        self.rates.write(points, piece.number)
 
     def current(self) -> DataFrame:
         return self.rates.current(["step"])
+
+    def _updates(self, fresh: DataFrame, reach: int) -> DataFrame:
+        """For every part, the windows that outlast this slice: when each ``closes``, and its ``series`` as JSON."""
+
+        def closing_time(point: Column) -> Column:
+            return point.micros - F.pmod(point.micros, F.lit(_WINDOW)) + (2 * _WINDOW + ALLOWED_DELAY // MICROSECOND)
+
+        windows = (
+            fresh.withColumn("closes", F.explode(F.array_distinct(F.transform("points", closing_time))))
+            .where(F.col("closes") > reach - self._disorder // MICROSECOND)
+            .withColumn("points", F.filter("points", lambda point: closing_time(point) == F.col("closes")))
+            .groupBy(F.pmod(F.xxhash64("instance", label_text()), F.lit(self._parts)).alias("part"), "closes")
+            .agg(F.to_json(F.collect_list(F.struct(*fresh.columns))).alias("series"))
+            .select("part", F.struct("closes", "series").alias("window"))
+        )
+        every_part = self.spark.range(self._parts, numPartitions=1).toDF("part")
+        listed = windows.unionByName(every_part, allowMissingColumns=True).groupBy("part")
+        clock = F.timestamp_micros(F.lit(max(reach, 0))).alias(EVENT_TIME)
+        return listed.agg(F.collect_list("window").alias("open")).select("part", "open.closes", "open.series", clock)
+
+
+def _open_windows(held: dict, update: dict) -> dict:
+    kept = [index for index, closes in enumerate(held["closes"]) if closes > update["watermark"]]
+    return {name: [held[name][index] for index in kept] + update[name] for name in ("closes", "series")}

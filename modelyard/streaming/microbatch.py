@@ -5,11 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from modelyard.plans.sizing import broadcast_if_small
-from modelyard.plans.staging import stage
 from modelyard.sources.batched import BatchTable
 
 
@@ -22,17 +19,13 @@ def start_query(writer: DataStreamWriter, progress: str, every: str | None) -> S
     return paced.option("checkpointLocation", progress).start()
 
 
-class MicroBatchJob(ABC):
-    """A job that handles each micro-batch with batch operators and keeps its tables under one folder.
+class StreamJob(ABC):
+    """A job that keeps its tables and its progress under one folder.
 
-    Batch operators spread a dominant key over many tasks, where a per-key state function would put
-    it through one. Every table write carries the batch id, and the table that the next batch builds
-    on is written last. A batch replayed after a failure therefore computes the same rows, and
-    writes only those that are still missing.
+    It works with batch operators, which spread a dominant key over many tasks. Every table write carries a
+    batch's number, so work that is replayed after a failure computes the same rows and writes only the missing.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -40,14 +33,6 @@ class MicroBatchJob(ABC):
     def table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The transformations ahead of ``process``."""
-        return stream
-
-    @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch."""
-
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_query(self._writer(stream), f"{self.folder}/progress", every)
 
@@ -55,40 +40,23 @@ class MicroBatchJob(ABC):
         """Process what has arrived since the last call, then stop."""
         self.start(stream).awaitTermination()
 
+    @abstractmethod
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        """The query, but for its trigger and its checkpoint."""
 
 
-class OrderedJob(MicroBatchJob):
-    """A job that must see its rows by rising ``order``, equal ones together, separately for each ``lane``.
+class MicroBatchJob(StreamJob):
+    """A job whose result doesn't depend on the order of its rows, and that takes each micro-batch as it comes."""
 
-    A file source goes by modification time, which says little about the rows of a large backlog. Given
-    ``backlog``, a batch scan of the streamed files, a row therefore waits in the table ``waiting`` until
-    no unread file holds one that isn't later. Files that do come in order leave next to nothing there.
-    """
+    output_mode = "append"
 
-    order: str
-    lane: str | None = None
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The transformations ahead of ``process``."""
+        return stream
 
-    def __init__(self, spark: SparkSession, folder: str, backlog: DataFrame | None = None):
-        super().__init__(spark, folder)
-        self._backlog = backlog
+    @abstractmethod
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one micro-batch."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        if self._backlog is None:
-            return super()._writer(stream)
-        place = {"file": F.col("_metadata.file_path"), "lane": F.lit("") if self.lane is None else F.col(self.lane)}
-        starts = stage(self._backlog.withColumns(place).groupBy(*place).agg(F.min(self.order).alias("start")))
-        files_read, waiting = self.table("files_read"), self.table("waiting")
-
-        def release(batch: DataFrame, batch_id: int) -> None:
-            files_read.write(batch.select("file").distinct(), batch_id)
-            unread = starts.join(files_read.read(), "file", "left_anti")
-            horizons = broadcast_if_small(unread.groupBy("lane").agg(F.min("start").alias("horizon")))
-            rows = batch.unionByName(waiting.read_batch(batch_id - 1)) if waiting.holds(batch_id - 1) else batch
-            rows = rows.join(horizons, "lane", "left")
-            must_wait = F.coalesce(F.col(self.order) >= F.col("horizon"), F.lit(False))
-            waiting.write(rows.where(must_wait).drop("horizon"), batch_id)
-            self.process(self.prepare(rows.where(~must_wait).select(*stream.columns)), batch_id)
-
-        return stream.withColumns(place).writeStream.foreachBatch(release)
+        return self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)

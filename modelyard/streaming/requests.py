@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from modelyard.language.sentiment import SentenceScorer
 from modelyard.operators.joins import join_lookup
+from modelyard.plans.sizing import widen
 from modelyard.plans.staging import stage
 from modelyard.serving import drift
 from modelyard.serving.replies import reply_sentiments
-from modelyard.streaming.microbatch import MicroBatchJob, OrderedJob
+from modelyard.sources.tables import BATCH_BYTES
+from modelyard.streaming.microbatch import MicroBatchJob
+from modelyard.streaming.ordered import OrderedJob, Slice
+from modelyard.streaming.state import first_sightings, fold_by
 
 
 class SentimentCounts(MicroBatchJob):
@@ -48,9 +53,9 @@ class SentimentCounts(MicroBatchJob):
 class BatchMonitor(OrderedJob):
     """Cuts each model's requests into batches, and appends what ``judge`` says of the full ones to ``results``.
 
-    The table ``recent`` holds each model's last few, which include the batch that is still filling up.
-    A request is a repeat only if its id is in the table ``counted``. A new one that turns up after later
-    ones were counted takes the next place, so it is judged all the same.
+    The state holds one key per request id, so a repeat is recognised however late it comes. Per model it holds
+    only the number of requests and the last few, which include the batch that is still filling up. A new request
+    that turns up after later ones were counted takes the next place, so it is judged all the same.
     """
 
     order = "received_at"
@@ -62,36 +67,40 @@ class BatchMonitor(OrderedJob):
         judge: Callable[[DataFrame], DataFrame],
         start: datetime = drift.REFERENCE_END,
         batch_size: int = drift.REQUESTS_PER_BATCH,
-        backlog: DataFrame | None = None,
+        slice_bytes: int = BATCH_BYTES,
     ):
-        super().__init__(spark, folder, backlog)
-        self.results, self.counted, self.recent = map(self.table, ("results", "counted", "recent"))
+        super().__init__(spark, folder, slice_bytes)
+        self.results = self.table("results")
+        self._ids = self.state("ids", first_sightings)
+        self._models = self.state("models", fold_by(["model_name"], partial(_more_requests, batch_size)))
         self._judge, self._start, self._size = judge, start, batch_size
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return drift.watched_requests(stream, self._start)
+    def process(self, piece: Slice) -> None:
+        watched = stage(drift.watched_requests(widen(piece.rows), self._start))
+        new_ids = self._ids.ask(watched.select("request_id"), piece.number)
+        numbered = stage(self._continue(drift.number_requests(watched.join(new_ids, "request_id")), piece.number))
+        self.results.write(self._judge(drift.complete_batches(numbered, self._size)), piece.number)
+
+    def _continue(self, new: DataFrame, number: int) -> DataFrame:
+        """Number a slice's requests on from the ``seen`` ones of their model, and put its unjudged ones first."""
+        seen, request = F.col("seen"), new.select("request_id", "instances").schema
+        packed = F.struct("position", F.to_json(F.struct(*request.names)).alias("json"))
+        last = new.where(F.col("position") >= F.col("requests") - self._size).groupBy("model_name", "requests")
+        updates = last.agg(F.sort_array(F.collect_list(packed)).json.alias("recent"))
+        held = self._models.ask(updates, number).withColumnRenamed("requests", "seen")
+
+        unjudged = (
+            held.join(updates.drop("recent"), "model_name")
+            .select("*", F.posexplode("recent").alias("place", "json"))
+            .withColumns({"position": F.col("place") - F.size("recent"), "request": F.from_json("json", request)})
+            .where(F.col("position") + seen % self._size >= 0)
+            .select("model_name", "request.*", "position", "requests", "seen")
+        )
+        fresh = join_lookup(new, held.drop("recent"), ["model_name"], "left").fillna({"seen": 0})
+        both = fresh.select(*unjudged.columns).union(unjudged)
+        return both.withColumns({name: F.col(name) + seen for name in ("position", "requests")}).drop("seen")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.recent.holds(batch_id):
-            return
-        if not self.counted.holds(batch_id):
-            self.counted.write(self._unseen(stage(batch)) if batch_id else batch, batch_id)
-        new = self.counted.read_batch(batch_id)
-        numbered = stage(self._continue(new)) if batch_id else drift.number_requests(new).withColumn("seen", F.lit(0))
-        unjudged = numbered.where(F.col("position") >= F.col("seen") - F.col("seen") % self._size)
-        self.results.write(self._judge(drift.complete_batches(unjudged, self._size)), batch_id)
-        last = numbered.where(F.col("position") >= F.col("requests") - self._size)
-        self.recent.write(last.select(*batch.columns, "position"), batch_id)
-
-    def _unseen(self, batch: DataFrame) -> DataFrame:
-        # A repeat has the time of its original, so files of earlier requests are skipped unread.
-        earliest = F.timestamp_micros(F.lit(batch.agg(F.min(F.unix_micros("received_at"))).first()[0] or 0))
-        return batch.join(self.counted.read().where(F.col("received_at") >= earliest), "request_id", "left_anti")
-
-    def _continue(self, new: DataFrame) -> DataFrame:
-        """Number the new requests on from the ``seen`` ones of their model, and put its recent ones before them."""
-        recent = stage(self.recent.current(["model_name"]))
-        seen = recent.groupBy("model_name").agg((F.max("position") + 1).alias("seen"))
-        fresh = drift.number_requests(join_lookup(new, seen, ["model_name"], "left").fillna({"seen": 0}))
-        fresh = fresh.withColumns({name: F.col(name) + F.col("seen") for name in ("position", "requests")})
-        return fresh.unionByName(recent.join(fresh.select("model_name", "seen", "requests").distinct(), "model_name"))
+
+def _more_requests(batch_size: int, held: dict, update: dict) -> dict:
+    recent = [*held["recent"], *update["recent"]]
+    return {"requests": held["requests"] + update["requests"], "recent": recent[-batch_size:]}
