@@ -6,17 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import let
-from modelyard.functions.json_values import is_object, read_as
+from modelyard.functions.json_values import read_as, read_object
 from modelyard.functions.strings import key_matches, utf8_text
 from modelyard.operators.ordering import first_by
 
 # The format version whose questions may have no answer.
 VERSION_WITH_IMPOSSIBLE = "v2.0"
+LARGE_FILE_BYTES = 4 << 20
 
 _WORD = r"[^ \t\r\n]+"
 _FILE_NAME = r"(train|dev)-(v1\.1|v2\.0)\.json"
 _TEXTS = ("title", "question", "context", "answers")
-_ARTICLES = """array<struct<
+_ARTICLE = """struct<
     title: string,
     paragraphs: array<struct<
         context: string,
@@ -25,7 +26,7 @@ _ARTICLES = """array<struct<
             answers: array<struct<text: string, answer_start: int>>
         >>
     >>
->>"""
+>"""
 
 
 def words_of(text: Column) -> Column:
@@ -33,14 +34,29 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def parse_files(objects: DataFrame) -> DataFrame:
-    """The question files as (object_key, articles), where the articles are null if it isn't a valid JSON object."""
+def parse_files(objects: DataFrame, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """The question files as (object_key, part_no, articles), where the articles are null for invalid JSON.
 
-    def articles(text: Column) -> Column:
-        return F.when(is_object(text), F.coalesce(read_as(text, f"struct<data: {_ARTICLES}>").data, F.array()))
-
-    files = objects.where(key_matches("qa/", f"[^/]+/{_FILE_NAME}"))
-    return files.select("object_key", let(utf8_text(F.col("content")), articles).alias("articles"))
+    One task only cuts a file of over ``large_bytes`` into the texts of its articles. These become a part each and
+    are spread over all tasks, which parse them and unpack their questions.
+    """
+    named = objects.where(key_matches("qa/", f"[^/]+/{_FILE_NAME}"))
+    is_large = F.coalesce(F.length("content") > large_bytes, F.lit(False))
+
+    def articles_as(kind: str) -> Column:
+        document = read_object(utf8_text(F.col("content")), f"data: array<{kind}>")
+        return let(document, lambda found: F.when(found.isNotNull(), F.coalesce(found.data, F.array())))
+
+    cut = named.where(is_large).select("object_key", articles_as("string").alias("texts"))
+    part = F.posexplode_outer("texts").alias("part_no", "text")
+    large = (
+        cut.withColumn("valid", F.isnotnull("texts"))
+        .select("object_key", "valid", part)
+        .repartition("object_key", "part_no")
+        .select("object_key", "part_no", F.when(F.col("valid"), F.array(read_as(F.col("text"), _ARTICLE))))
+    )
+    small = named.where(~is_large).select("object_key", F.lit(0), articles_as(_ARTICLE))
+    return small.union(large).toDF("object_key", "part_no", "articles")
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
@@ -89,5 +105,5 @@ def _occurrences(files: DataFrame) -> DataFrame:
         is_impossible.alias("is_impossible"),
         F.coalesce(answers.text, F.array()).alias("answers"),
         F.get(answers, 0).answer_start.alias("answer_start"),
-        F.struct("object_key", *levels.values()).alias("place"),
+        F.struct("object_key", "part_no", *levels.values()).alias("place"),
     )

@@ -4,6 +4,9 @@
 documents nor repeated names. So ``parse_object`` puts a mark at the start of every string. A *value* is
 then either a string behind that mark or the JSON text of anything else, and its first character tells
 its kind. The accessors return null unless a value really is of the kind asked for.
+
+The parser can't be told to take names of over 50,000 characters, or to hand on values nested over 1,000 deep. The rare
+document with either is rewritten to fit: see ``valid_object``.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import let
+from modelyard.functions.arrays import indexes, let, part
 
 _MARK = "'"
 _STRING = r'"((?:[^"\\]++|\\.)*+"?)'
@@ -23,35 +26,63 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "maxStringLen": _UNLIMITED,
     "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
+    "columnNameOfCorruptRecord": "_corrupt",
 }
 
+_WHOLE_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# All up to the next name of over 20,000 characters, and that name.
+_UP_TO_LONG_NAME = rf'\G((?:[^"]++|"(?:[^"\\]|\\.){{0,20000}}+"|{_WHOLE_STRING}(?!\s*+:))*+)({_WHOLE_STRING})'
+_LONG_NAME, _LONG_NAMES_VALUE = "long name", "value of the long name"
+_UP_TO_BRACKET = rf'(?:[^"\[\]{{}}]++|{_WHOLE_STRING})*+[\[\]{{}}]'
+_KEPT_DEPTH = 900
+
 
 def read_as(text: Column, sql_type: str) -> Column:
     """``from_json`` for standard JSON only, and without its limits on the length of strings and numbers."""
     return F.from_json(text, sql_type, _STRICT)
 
 
-def is_object(text: Column) -> Column:
-    """Whether ``text`` is one valid JSON object and nothing else."""
+def valid_object(text: Column) -> Column:
+    """``text`` if it is one valid JSON object and nothing else, in a form that the parser takes; otherwise null.
+
+    A member with a very long name becomes two, which hold the name and the value. Where nesting is too deep, the
+    lists and objects 900 levels down are emptied, after they have been checked.
+    """
+
+    def rewritten(document: Column) -> Column:
+        renamed = F.regexp_replace(document, _UP_TO_LONG_NAME, f'$1"{_LONG_NAME}":$2,"{_LONG_NAMES_VALUE}"')
+        return let(renamed, lambda fit: F.when(_is_object_at_any_depth(fit), _without_deep_values(fit)))
+
+    return let(text, lambda document: F.when(_is_object(document), document).otherwise(rewritten(document)))
+
 
-    def ends_properly(document: Column) -> Column:
-        # The parser ignores what follows the first value. An end mark that the text can't hold exposes that.
+def read_object(text: Column, fields: str) -> Column:
+    """Some ``fields`` of a valid JSON object as a struct, else null. A regular document is parsed only once."""
+    kind = f"struct<{fields}, _end: string>"
+
+    def read(document: Column) -> Column:
         end = F.md5(document)
-        parts = read_as(F.concat(F.lit("["), document, F.lit(',"'), end, F.lit('"]')), "array<string>")
-        return document.rlike(r"\A\s*\{") & (F.get(parts, 1) == end)
+        wrapped = F.concat(F.lit('{"parts":['), document, F.lit(',{"_end":"'), end, F.lit('"}]}'))
+        at_once = let(
+            read_as(wrapped, f"parts array<{kind}>, _corrupt string"),
+            lambda got: F.when(got["_corrupt"].isNull() & (F.get(got.parts, 1)["_end"] == end), got.parts[0]),
+        )
+        return F.coalesce(at_once, read_as(valid_object(document), kind))
 
-    return F.coalesce(let(text, ends_properly), F.lit(False))
+    return let(text, read)
 
 
 def parse_object(text: Column) -> Column:
     """The JSON object in ``text`` as a value; null for invalid JSON or another kind of value."""
-    return F.when(is_object(text), F.regexp_replace(text, _STRING, f'"{_MARK}$1'))
+    return valid_object(F.regexp_replace(text, _STRING, f'"{_MARK}$1'))
 
 
 def member(value: Column, name: Column | str) -> Column:
     """An object's value for a name, the last if the name is repeated. It is SQL null only if absent."""
     key = F.concat(F.lit(_MARK), F.lit(name))
-    found = F.filter(F.map_entries(read_as(value, "map<string,string>")), lambda entry: entry.key == key)
+    entries = _entries(value) if isinstance(name, str) else _with_long_names(_entries(value))
+    found = F.filter(entries, lambda entry: entry.key == key)
     return F.try_element_at(F.transform(found, lambda entry: _or_json_null(entry.value)), F.lit(-1))
 
 
@@ -94,9 +125,60 @@ def members_at(value: Column, path: str = "$") -> Column:
         lasts = F.filter(ordered, lambda entry, place: ~entry["name"].eqNullSafe(F.get(ordered, place + 1)["name"]))
         return F.map_from_entries(F.transform(lasts, lambda entry: F.struct(entry["name"], entry.value)))
 
-    entries = F.map_entries(read_as(at(value, path), "map<string,string>"))
+    entries = _with_long_names(_entries(at(value, path)))
     return let(F.sort_array(F.transform(entries, numbered)), last_of_each)
 
 
 def _or_json_null(value: Column) -> Column:
     return F.coalesce(value, F.lit("null"))
+
+
+def _entries(value: Column) -> Column:
+    return F.map_entries(read_as(value, "map<string,string>"))
+
+
+def _with_long_names(entries: Column) -> Column:
+    """Make one entry again of the two that stand for a member with a very long name."""
+
+    def restored(listed: Column) -> Column:
+        def named(entry: Column, place: Column) -> Column:
+            key = F.when(entry.key == _LONG_NAMES_VALUE, listed[place - 1].value).otherwise(entry.key)
+            return entry.withField("key", key)
+
+        return F.filter(F.transform(listed, named), lambda entry: entry.key != _LONG_NAME)
+
+    return let(entries, restored)
+
+
+def _is_object(document: Column) -> Column:
+    # The parser ignores what follows the first value. An end mark that the text can't hold exposes that.
+    end = F.md5(document)
+    parts = read_as(F.concat(F.lit("["), document, F.lit(',"'), end, F.lit('"]')), "array<string>")
+    return document.rlike(r"\A\s*\{") & (F.get(parts, 1) == end)
+
+
+def _is_object_at_any_depth(document: Column) -> Column:
+    """The parser skips a value of any depth. Only a single value can stand both in a list and behind a name."""
+    end, verdict = F.md5(document), document.rlike(r"\A\s*\{")
+    for frame in ('{"skipped":[%s],"mark":"%s"}', '{"skipped":%s,"mark":"%s"}'):
+        verdict &= read_as(F.format_string(frame, document, end), "mark string").mark.eqNullSafe(end)
+    return verdict
+
+
+def _without_deep_values(document: Column) -> Column:
+    """Valid JSON with nothing left inside its brackets at ``_KEPT_DEPTH``."""
+
+    def shortened(pieces: Column) -> Column:
+        # Each piece ends with one bracket. Its depth follows from its place among all and among those of its kind.
+        places = indexes(F.lit(0), F.size(pieces))
+        opening = F.filter(places, lambda place: F.right(pieces[place], F.lit(1)).isin("[", "{"))
+        closing = F.array_except(places, opening)
+        cut_after = F.filter(opening, lambda place, rank: 2 * rank - place + 1 == _KEPT_DEPTH)
+        resume_at = F.filter(closing, lambda place, rank: place - 2 * rank == _KEPT_DEPTH)
+
+        def stretch(first: Column, last: Column) -> Column:
+            return F.concat_ws("", F.right(pieces[first], F.lit(1)), part(pieces, first + 1, last + 1))
+
+        return F.zip_with(F.array_prepend(resume_at, 0), F.array_append(cut_after, F.size(pieces) - 1), stretch)
+
+    return F.array_join(let(F.regexp_extract_all(document, F.lit(rf"\G{_UP_TO_BRACKET}"), 0), shortened), "")

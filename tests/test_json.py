@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelyard.answering.jobs import qa_examples
+from modelyard.answering.questions import parse_files, read_questions, unreadable_files
 from modelyard.functions import json_values
 from modelyard.monitoring.jobs import bench_results_flatten
 from modelyard.serving.jobs import digit_request_scoring, request_payloads
-from modelyard.sources.tables import literal_rows
+from modelyard.sources.tables import literal_rows, read_table
 from tests.support import assert_same, json_object, utc
 
 
@@ -76,3 +77,45 @@ def test_a_question_file_of_over_128_mib_gives_all_its_questions(spark, new_data
     paragraphs = [{"context": "x" * 2**20, "qas": [{"id": str(number), "question": "?"}]} for number in range(130)]
     data = new_dataset().add_objects({"qa/c/dev-v1.1.json": json.dumps({"data": [{"paragraphs": paragraphs}]})})
     assert_same(qa_examples(spark, data.path).select(F.length("context")), [(2**20,)] * 130)
+
+
+DEEP = '[{"}": 1, "a":' * 3000 + '"]"' + "}]" * 3000
+# Members that are valid JSON beyond what the parser takes by itself, and deliberately broken ones like them.
+HUGE_MEMBERS = [f'"x": {"[" * depth}{"]" * depth}' for depth in (998, 999, 1000, 1001, 100_000)]
+HUGE_MEMBERS += [f'"{letter * size}" : ["{letter * size}"]' for letter in ("n", "😀") for size in (50_000, 50_001)]
+HUGE_MEMBERS += [f'"x": [{DEEP}, {DEEP}], "{"n" * 60_000}": {DEEP}']
+BROKEN_MEMBERS = [f'"x": {DEEP[:-1]}', '"x": ' + DEEP.replace('"]"', "tru"), f'"x": ["{"n" * 60_000}": 1]']
+BROKEN_MEMBERS += [f'"x": {DEEP}}}, {{"y": 1', f'"x": {DEEP}}}, "z": {{"y": 1']
+
+
+def test_no_depth_or_length_of_an_extra_member_makes_a_body_invalid(spark, new_dataset):
+    bodies = [f' {{{extra}, "instances": [[1, 2, 3, 4]]}}\n' for extra in HUGE_MEMBERS + BROKEN_MEMBERS]
+    data = new_dataset().add("serving_requests", requests("flowers", *bodies))
+    expected = ["ok"] * len(HUGE_MEMBERS) + ["bad_json"] * len(BROKEN_MEMBERS)
+    assert_same(request_payloads(spark, data.path).select("request_id", "status"), enumerate(expected))
+
+
+def test_files_with_huge_members_give_all_their_rows(spark, new_dataset):
+    name, question = "s" * 50_001, '{"paragraphs": [{"context": "c", "qas": [{"id": "q", "question": "?", %s}]}]}'
+    files = {
+        "bench/site/run.json": '{"x": %s, "%s": {"t": {"m": {"%s": 1, "n": 2}}}}' % (DEEP, name, name),
+        "qa/c/dev-v1.1.json": '{"data": [%s]}' % (question % HUGE_MEMBERS[-1]),
+    }
+    data = new_dataset().add_objects(files)
+    numbers = bench_results_flatten(spark, data.path).select("scope", "statistic", "value")
+    assert_same(numbers, [(name, name, 1.0), (name, "n", 2.0)])
+    assert_same(qa_examples(spark, data.path).select("question_id"), [("q",)])
+
+
+def test_the_articles_of_large_files_are_spread_and_give_the_same_questions(spark, new_dataset, many_partitions):
+    odd = ["{}", '{"data": 1}', '{"data": [null]}', '{"data": []} x', '{"data": [tru], "data": []}', "null", ""]
+    data = new_dataset().add_given("bucket_objects")
+    data.add_objects({f"qa/odd{number}/dev-v1.1.json": text for number, text in enumerate(odd)})
+    objects = read_table(spark, data.path, "bucket_objects")
+    whole, spread = parse_files(objects), parse_files(objects, large_bytes=0)
+    assert_same(read_questions(spread), read_questions(whole).toArrow())
+    invalid = [(key,) for key, text in data.objects().items() if key.startswith("qa/") and json_object(text) is None]
+    for files in (whole, spread):
+        assert_same(unreadable_files(files).select("object_key"), invalid)
+    tasks = spread.select("object_key", F.spark_partition_id()).distinct().groupBy("object_key").count()
+    assert tasks.agg(F.max("count")).first()[0] > 1
