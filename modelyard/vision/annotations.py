@@ -39,6 +39,18 @@ CLASS_NAMES = (
     "tvmonitor",
 )
 _CORNER_TAGS = ("xmin", "ymin", "xmax", "ymax")
+# Lists keep repeated children, of which the first counts.
+_OBJECTS = """object array<struct<
+    name: array<string>,
+    bndbox: array<struct<xmin: array<string>, ymin: array<string>, xmax: array<string>, ymax: array<string>>>
+>>"""
+
+# The pieces of plain XML: the characters that XML forbids, a leaf's text, and what may stand between elements.
+_FORBIDDEN = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
+_TEXT = rf"(?!\s*+<)(?:[^<>&{_FORBIDDEN}]++|&(?:amp|lt|gt|quot|apos);)++"
+_GAP = rf"(?:[ \t\r\n]++|<!--(?:[^-{_FORBIDDEN}]++|-(?!-))*+-->)*+"
+_DECLARATION = r"""<\?xml version="1\.0"(?: encoding="(?:UTF|utf)-8")? ?\?>"""
+_PLAIN_DEPTH = 5
 
 
 def class_list(spark: SparkSession) -> DataFrame:
@@ -50,11 +62,29 @@ def class_name() -> Column:
     return name_of(F.col("label"), CLASS_NAMES).alias("class_name")
 
 
-def _object_texts(xml: str | None) -> list[list[str | None]] | None:
-    """The name and the four corners of each object, as raw text; None unless the XML is an annotation.
+def is_plain(xml: Column) -> Column:
+    """Whether an annotation is certainly well-formed, and so simple that ``from_xml`` can't misread it.
 
-    ``from_xml`` won't do: it accepts any root and trailing text, and keeps the last of repeated children.
+    That parser alone would accept any root, trailing text and tags in any case. So a plain file has lower-case tags
+    without attributes, and each element holds either elements or text, whichever an annotation expects of it.
     """
+    leaves, children = "|".join(f"<{tag}>" for tag in ("name", *_CORNER_TAGS)), "(?!)"
+    for depth in range(_PLAIN_DEPTH):
+        content = f"(?<!{leaves}){_GAP}{children}|(?<!<object>|<bndbox>){_TEXT}"
+        children = rf"(?:<(?<tag{depth}>[a-z][a-z0-9_]*+)>(?:{content})</\k<tag{depth}>>{_GAP})++"
+    return xml.rlike(rf"\A(?:{_DECLARATION})?{_GAP}<annotation>{_GAP}{children}</annotation>{_GAP}\z")
+
+
+def _plain_object_texts(xml: Column) -> Column:
+    def texts(element: Column) -> Column:
+        box = F.get(element.bndbox, 0)
+        return F.array(F.get(element["name"], 0), *[F.get(box[tag], 0) for tag in _CORNER_TAGS])
+
+    return F.coalesce(F.transform(F.from_xml(xml, _OBJECTS)["object"], texts), F.array())
+
+
+def _object_texts(xml: str | None) -> list[list[str | None]] | None:
+    """The name and the four corners of each object, as raw text; None unless the XML is an annotation."""
     try:
         root = ElementTree.fromstring(xml or "")
     except ElementTree.ParseError:
@@ -69,7 +99,10 @@ def _object_texts(xml: str | None) -> list[list[str | None]] | None:
 
 
 def with_targets(rows: DataFrame, xml: Column) -> DataFrame:
-    """Add ``targets``, a list of (label, x1, y1, x2, y2). For a bad annotation it is null, and ``problem`` says why."""
+    """Add ``targets``, a list of (label, x1, y1, x2, y2). For a bad annotation it is null, and ``problem`` says why.
+
+    Plain files are parsed in the JVM. Only the text of the others goes to Python, where a strict parser decides.
+    """
 
     def target(texts: Column) -> Column:
         corners = [decimal_number(strip(texts[index])).alias(name) for index, name in enumerate(CORNERS, 1)]
@@ -83,7 +116,9 @@ def with_targets(rows: DataFrame, xml: Column) -> DataFrame:
         .when(F.exists("targets", lambda box: box.label.isNull()), "an object has no known class")
         .when(F.exists("targets", lacks_corners), "an object lacks four numeric corners")
     )
-    parsed = rows.withColumn("targets", F.transform(value_udf(_object_texts, "array<array<string>>")(xml), target))
+    plain = rows.withColumn("targets", F.when(is_plain(xml), _plain_object_texts(xml)))
+    odd_texts = value_udf(_object_texts, "array<array<string>>")(F.when(F.col("targets").isNull(), xml))
+    parsed = plain.withColumn("targets", F.transform(F.coalesce("targets", odd_texts), target))
     return parsed.withColumn("problem", problem).withColumn(
         "targets", F.when(F.col("problem").isNull(), F.col("targets"))
     )
