@@ -10,8 +10,8 @@ from modelyard.sources.exports import write_json
 from modelyard.sources.tables import read_table
 from modelyard.sources.versioned import VersionedTable
 from modelyard.versioning import commits
-from modelyard.versioning.snapshots import read_snapshots
-from modelyard.versioning.table_logs import TableLogs, oversized_logs, table_objects
+from modelyard.versioning.snapshots import open_tables
+from modelyard.versioning.table_logs import TableLogs, of_table, oversized_logs
 
 
 def commit_changed_files(spark: SparkSession, data: str) -> DataFrame:
@@ -37,15 +37,11 @@ def dataset_fingerprint(spark: SparkSession, data: str, folder: str = "/images/"
     return commits.fingerprints(read_table(spark, data, "repo_files"), folder)
 
 
-def _of_table(objects: DataFrame, table: str | None) -> DataFrame:
-    return objects if table is None else objects.where(F.col("object_key").startswith(f"tables/{table}/"))
-
-
 def table_log_snapshot(
     spark: SparkSession, data: str, table: str | None = None, version: int | None = None
 ) -> DataFrame:
     """List the data files of each logged table's last readable version, or of a requested table and version."""
-    return TableLogs(_of_table(read_table(spark, data, "bucket_objects", wide=True), table)).snapshot(version)
+    return TableLogs(of_table(read_table(spark, data, "bucket_objects", wide=True), table)).snapshot(version)
 
 
 def table_log_history(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -69,13 +65,15 @@ def table_snapshot_rows(
     """Describe the rows of each logged photo table's first and last readable version, or of a requested one.
 
     Snapshots with a missing or broken data file are listed in ``refused``. ``files`` names one table's
-    folder to read instead of the objects. ``snapshots.read_snapshots`` gives other jobs the full rows.
+    folder to read instead of the objects. ``LoggedTables.read_snapshots`` gives other jobs the full rows.
     """
-    stored = read_table(spark, data, "table_objects", wide=True) if files is None else table_objects(spark, files)
-    objects = _of_table(stored, table)
-    logs = TableLogs(objects)
-    live = logs.first_and_last_snapshots() if version is None else logs.snapshot(version)
-    digest = F.length("image").cast("bigint").alias("image_bytes"), F.md5("image").alias("image_md5")
-    snapshots = read_snapshots(objects, live, ["key", *digest, "annotations"])
+
+    def described(rows: DataFrame) -> DataFrame:
+        digest = F.length("image").cast("bigint").alias("image_bytes"), F.md5("image").alias("image_md5")
+        return rows.select(*rows.drop("image", "annotations").columns, *digest, "annotations")
+
+    tables = open_tables(spark, data, table, files)
+    live = tables.logs.first_and_last_snapshots() if version is None else tables.logs.snapshot(version)
+    snapshots = tables.read_snapshots(live, described)
     write_json(snapshots.refused, f"{output_folder(spark, output, 'table_snapshot_rows')}/refused")
     return snapshots.rows

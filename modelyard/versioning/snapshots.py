@@ -1,27 +1,44 @@
-"""The rows of logged photo tables whose Parquet files are held as objects."""
+"""The rows of logged photo tables, whose Parquet files are held as objects or lie in a folder."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from modelyard.operators.joins import join_lookup
-from modelyard.plans.sizing import broadcast_if_small, join_few
+from modelyard.plans.sizing import broadcast_if_small, fetch_at_most, join_few
 from modelyard.plans.staging import stage
+from modelyard.sources.files import MAX_SCANNED_FILES, path_below, scan_files
+from modelyard.sources.tables import read_table
+from modelyard.versioning.table_logs import TableLogs, of_table, table_objects
 
 SNAPSHOT = ("table_name", "version")
+FILE = ("table_name", "path")
 PHOTO_COLUMNS = ("key", "image", "annotations")
+IS_MISSING, IS_BROKEN = "is missing", "isn't a complete Parquet file"
+_PHOTO_TYPES = dict(zip(PHOTO_COLUMNS, ("string", "binary", "string")))
 _ROWS_PER_BATCH = 256
-_FILE = {"table_name": pa.string(), "path": pa.string(), "versions": pa.list_(pa.int64())}
-_PHOTO = dict(zip(PHOTO_COLUMNS, (pa.string(), pa.binary(), pa.string())))
-_DECODED = pa.schema(_FILE | _PHOTO | {"row_no": pa.int64()})
+
+# Turns the photo columns into what a job needs of them, row by row, and leaves all other columns.
+Reduction = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class FileRows:
+    """The ``rows`` of some data files, and as ``faults`` the missing and broken files, each with its ``problem``."""
+
+    rows: DataFrame
+    faults: DataFrame
 
 
 @dataclass(frozen=True)
@@ -32,45 +49,107 @@ class Snapshots:
     refused: DataFrame
 
 
-def read_snapshots(objects: DataFrame, live: DataFrame, columns: Sequence[Column | str] = PHOTO_COLUMNS) -> Snapshots:
-    """Read the files ``tables/TABLE/PATH`` that ``live`` (table_name, version, path) lists.
+class LoggedTables:
+    """The tables in objects named ``tables/TABLE/PATH``. A data file is one value there, so a task decodes it."""
+
+    def __init__(self, objects: DataFrame):
+        self.logs = TableLogs(objects)
+        self._objects = objects.select("object_key", "content")
+
+    def read_snapshots(
+        self, live: DataFrame, reduce: Reduction = lambda rows: rows, columns: Sequence[str] = PHOTO_COLUMNS
+    ) -> Snapshots:
+        """Read the files that ``live`` (table_name, version, path) lists, each once, as ``read_files`` does.
+
+        Each row has its table_name, version, path and row_no first. A snapshot with a faulty file gives no rows.
+        """
+        files = self.read_files(live.groupBy(*FILE).agg(F.collect_set("version").alias("versions")), reduce, columns)
+        snapshot = "table_name", F.explode("versions").alias("version")
+        reasons = files.faults.select(*snapshot, F.concat_ws(" ", "path", "problem").alias("reason"))
+        refused = stage(reasons.groupBy(*SNAPSHOT).agg(F.min("reason").alias("reason")))
+        rows = files.rows.select(*snapshot, *files.rows.drop("table_name", "versions").columns)
+        return Snapshots(join_lookup(rows, broadcast_if_small(refused), SNAPSHOT, "left_anti"), refused)
+
+    def read_files(self, files: DataFrame, reduce: Reduction, columns: Sequence[str]) -> FileRows:
+        """Read the photo ``columns`` of the distinct ``files`` (table_name, path), and stage what ``reduce`` leaves.
+
+        Each row also has the columns of ``files`` and its ``row_no`` in the file. A column that a file lacks is null.
+        """
+        keyed = stage(files.withColumn("object_key", F.concat_ws("/", F.lit("tables"), *FILE)))
+        rows, is_broken = self._rows_of(keyed, reduce, columns), F.col("row_no").isNull()
+        missing = keyed.join(self._objects, "object_key", "left_anti").select(*files.columns, F.lit(IS_MISSING))
+        broken = rows.where(is_broken).select(*files.columns, F.lit(IS_BROKEN).alias("problem"))
+        return FileRows(rows.where(~is_broken), broken.union(missing))
+
+    def _rows_of(self, files: DataFrame, reduce: Reduction, columns: Sequence[str]) -> DataFrame:
+        """The reduced rows of those files that exist; a broken file ends with a row that has no ``row_no``."""
+        return stage(reduce(_decoded(self._objects, files, columns)))
+
 
-    Each row has its table_name, version, path and row_no, then ``columns`` over key, image and annotations;
-    any of those three that a file lacks is null. A snapshot with a missing or broken file gives no rows.
-    A file is decoded once, however many of the snapshots hold it.
+class FolderTable(LoggedTables):
+    """The table in a folder. Spark's Parquet scan splits its files among tasks and reads only the wanted columns.
+
+    That scan can only fail on a file or pass over it in silence. So each file's rows are counted against its footer,
+    and the few files that fall short or have no rows are decoded as objects, which tells broken from merely odd.
     """
-    key = F.concat_ws("/", F.lit("tables"), "table_name", "path").alias("object_key")
-    files = stage(live.groupBy("table_name", "path").agg(F.collect_set("version").alias("versions")).select("*", key))
-    held = join_few(objects.select("object_key", "content"), files, ["object_key"]).drop("object_key")
-    decoded = stage(held.mapInArrow(_decode_files, from_arrow_schema(_DECODED)).select(*_FILE, "row_no", *columns))
 
-    def faults(rows: DataFrame, problem: str) -> DataFrame:
-        reason = F.concat("path", F.lit(f" {problem}")).alias("reason")
-        return rows.select("table_name", F.explode("versions").alias("version"), reason)
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(table_objects(spark, path))
+        self._spark, self._path = spark, path.rstrip("/")
+
+    def _rows_of(self, files: DataFrame, reduce: Reduction, columns: Sequence[str]) -> DataFrame:
+        doubtful, parts = stage(files.join(self._objects, "object_key", "left_semi")), []
+        if paths := _values(doubtful, "path"):
+            uris = [quote(f"{self._path}/{path}") for path in paths]
+            scan = scan_files(self._spark, uris, _photo_schema(columns), ignoreCorruptFiles=True)
+            path, row_no = path_below(self._spark, self._path).alias("path"), F.col("_metadata.row_index")
+            located = scan.select(path, row_no.alias("row_no"), *columns).join(broadcast_if_small(files), "path")
+            rows = stage(reduce(located.select(*files.drop("object_key").columns, "row_no", *columns)))
+            whole = broadcast_if_small(rows.groupBy("path").count().intersect(scan.groupBy(path).count()))
+            parts.append(join_lookup(rows, whole, ["path"], "left_semi"))
+            doubtful = doubtful.join(whole, "path", "left_anti")
+        if (keys := _values(doubtful, "object_key")) or not parts:
+            parts.append(stage(reduce(_decoded(self._objects.where(F.col("object_key").isin(keys)), files, columns))))
+        return parts[0] if len(parts) == 1 else DataFrame.union(*parts)
+
+
+def open_tables(spark: SparkSession, data: str, table: str | None = None, folder: str | None = None) -> LoggedTables:
+    """The table in ``folder`` or else, of those in the input table ``table_objects``, the named one or all."""
+    if folder is not None:
+        return FolderTable(spark, folder)
+    return LoggedTables(of_table(read_table(spark, data, "table_objects", wide=True), table))
+
+
+def _values(files: DataFrame, name: str) -> list[str]:
+    return fetch_at_most(files.select(name), MAX_SCANNED_FILES, "the list of data files")[name].to_pylist()
 
-    missing = faults(files.join(objects, "object_key", "left_anti"), "is missing")
-    broken = faults(decoded.where(F.col("row_no").isNull()), "isn't a complete Parquet file")
-    refused = stage(missing.union(broken).groupBy(*SNAPSHOT).agg(F.min("reason").alias("reason")))
-    rows = decoded.select("table_name", F.explode("versions").alias("version"), "path", *decoded.columns[len(_FILE) :])
-    return Snapshots(join_lookup(rows, broadcast_if_small(refused), SNAPSHOT, "left_anti"), refused)
 
+def _photo_schema(columns: Sequence[str]) -> StructType:
+    return StructType.fromDDL(", ".join(f"{name} {_PHOTO_TYPES[name]}" for name in columns))
+
+
+def _decoded(objects: DataFrame, files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    held = join_few(objects, files, ["object_key"]).drop("object_key")
+    schema = StructType([*held.drop("content").schema, *StructType.fromDDL("row_no bigint"), *_photo_schema(columns)])
+    return held.mapInArrow(partial(_decode_files, to_arrow_schema(schema), columns), schema)
+
+
+def _decode_files(
+    schema: pa.Schema, columns: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def with_file(file: pa.RecordBatch, found: dict, count: int) -> pa.RecordBatch:
+        found = found | dict(zip(file.column_names, file.take(np.zeros(count, int)).columns))
+        return pa.record_batch([found.get(field.name, pa.nulls(count, field.type)) for field in schema], schema)
 
-def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file's rows; a broken file ends with a row that has no ``row_no``."""
     for batch in batches:
         for number, content in enumerate(batch["content"]):
-            file, start = batch.select(list(_FILE)).slice(number, 1), 0
+            file, start = batch.drop_columns("content").slice(number, 1), 0
             try:
                 parquet = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
-                present = [name for name in _PHOTO if name in parquet.schema_arrow.names]
+                present = [name for name in columns if name in parquet.schema_arrow.names]
                 for rows in parquet.iter_batches(_ROWS_PER_BATCH, columns=present or None, use_threads=False):
-                    found = {name: rows[name].cast(_PHOTO[name]) for name in present}
-                    yield _with_file(file, found | {"row_no": np.arange(start, start + len(rows))}, len(rows))
+                    found = {name: rows[name].cast(schema.field(name).type) for name in present}
+                    yield with_file(file, found | {"row_no": np.arange(start, start + len(rows))}, len(rows))
                     start += len(rows)
             except (pa.ArrowException, OSError):
-                yield _with_file(file, {}, 1)
-
-
-def _with_file(file: pa.RecordBatch, columns: dict, count: int) -> pa.RecordBatch:
-    columns = columns | dict(zip(_FILE, file.take(np.zeros(count, int)).columns))
-    return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in _DECODED], _DECODED)
+                yield with_file(file, {}, 1)

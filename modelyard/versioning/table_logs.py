@@ -20,10 +20,9 @@ from modelyard.operators.joins import join_lookup
 from modelyard.operators.ordering import first_by, running_count, running_max, running_min, running_sum, with_running
 from modelyard.plans.sizing import fetch_at_most
 from modelyard.plans.staging import stage
-from modelyard.sources.files import read_objects
+from modelyard.sources.files import MAX_SCANNED_FILES, read_objects
 
 LOG_FOLDER = "_delta_log"
-MAX_SNAPSHOT_FILES = 5_000_000
 
 
 class UnreadableVersionError(LookupError):
@@ -64,10 +63,18 @@ class TableLogs:
         _require_readable(self.history(), version)
         return self._live_files(lambda last: F.array(F.lit(version).cast("bigint")))
 
+    def first_snapshots(self) -> DataFrame:
+        """The live files of version 0 of each table that can be read there."""
+        return self._live_files(lambda last: F.array(F.lit(0).cast("bigint")))
+
     def first_and_last_snapshots(self) -> DataFrame:
         """The live files of version 0 and of the last readable version of each table that has any."""
         return self._live_files(lambda last: F.array_distinct(F.array(F.lit(0), last)))
 
+    def file_changes(self) -> DataFrame:
+        """The actions that make a path live or end that, as (table_name, version, path, files_gained of 1 or -1)."""
+        return self._changes().where(F.col("files_gained") != 0).drop("bytes_gained", "fault")
+
     def _last_readable(self) -> DataFrame:
         """Each table's last readable version, or -1: the one before its first fault or missing log."""
         version = F.col("version")
@@ -89,7 +96,7 @@ class TableLogs:
             "table_name", "path", F.col("wanted").alias("version"), "size", F.col("version").alias("added_in")
         )
 
-    def _changes_per_version(self) -> DataFrame:
+    def _changes(self) -> DataFrame:
         state = F.struct("version", "action_no", "adds", "size")
         replayed = with_running(
             self._actions.where(F.col("path").isNotNull()),
@@ -99,21 +106,30 @@ class TableLogs:
             before=running_max(state, inclusive=False),
         )
         was_live = F.coalesce("before.adds", F.lit(False))
-        changes = replayed.select(
+        return replayed.select(
             "table_name",
             "version",
+            "path",
             (F.col("adds").cast("int") - was_live.cast("int")).alias("files_gained"),
             (F.coalesce("size", F.lit(0)) - F.coalesce("before.size", F.lit(0))).alias("bytes_gained"),
             F.when(~F.col("adds") & ~was_live, F.format_string("removes %s, which isn't live", "path")).alias("fault"),
         )
+
+    def _changes_per_version(self) -> DataFrame:
         others = self._actions.where(F.col("path").isNull()).select("table_name", "version", "fault")
         return (
-            changes.unionByName(others, allowMissingColumns=True)
+            self._changes()
+            .unionByName(others, allowMissingColumns=True)
             .groupBy("table_name", "version")
             .agg(*[F.sum(name).alias(name) for name in ("files_gained", "bytes_gained")], F.min("fault").alias("fault"))
         )
 
 
+def of_table(objects: DataFrame, table: str | None) -> DataFrame:
+    """The objects of the named table, or of all."""
+    return objects if table is None else objects.where(F.col("object_key").startswith(f"tables/{table}/"))
+
+
 def oversized_logs(objects: DataFrame) -> DataFrame:
     """The log files that are set aside because their version doesn't fit in 64 bits."""
     oversized = _log_files(objects).where(F.col("version").isNull())
@@ -132,7 +148,7 @@ def read_snapshot(spark: SparkSession, table_path: str, version: int | None = No
     """The rows of the logged Parquet table at ``table_path``, as of ``version`` or the last readable one."""
     root = table_path.rstrip("/")
     logs = TableLogs(read_objects(spark, f"{root}/{LOG_FOLDER}", key_prefix=f"tables/table/{LOG_FOLDER}/"))
-    paths = fetch_at_most(logs.snapshot(version).select("path"), MAX_SNAPSHOT_FILES, "the snapshot")["path"].to_pylist()
+    paths = fetch_at_most(logs.snapshot(version).select("path"), MAX_SCANNED_FILES, "the snapshot")["path"].to_pylist()
     if not paths:
         raise UnreadableVersionError(f"the snapshot of {root} holds no files")
     return spark.read.parquet(*[unquote(path) if "://" in path else f"{root}/{unquote(path)}" for path in paths])

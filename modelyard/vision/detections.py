@@ -49,7 +49,7 @@ def unpack(prediction: Column) -> Column:
 
 def pack(boxes: Column) -> Column:
     """The inverse of ``unpack``."""
-    return F.array(F.flatten(_corner_lists(boxes)), boxes.label.cast("array<float>"), boxes.score)
+    return F.array(F.flatten(corner_lists(boxes)), boxes.label.cast("array<float>"), boxes.score)
 
 
 def predicted_boxes(detections: DataFrame) -> DataFrame:
@@ -92,10 +92,10 @@ def cut_by_score(
         *IMAGE,
         F.size("boxes").alias("detected"),
         "served",
-        _corner_lists(F.slice("boxes", 1, F.col("served"))).alias("boxes"),
+        corner_lists(F.slice("boxes", 1, F.col("served"))).alias("boxes"),
         F.greatest(leading(preview_score) - 1, F.lit(0)).alias("preview"),
     )
 
 
-def _corner_lists(boxes: Column) -> Column:
+def corner_lists(boxes: Column) -> Column:
     return F.transform(boxes, lambda box: F.array(*[box[name] for name in CORNERS]))

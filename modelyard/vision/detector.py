@@ -1,61 +1,38 @@
 """A trainable two-stage object detector, light enough to train on the CPUs of a Spark cluster.
 
-Stage one proposes the connected regions of a picture that share a colour. Stage two, the trained part,
-classifies each region from its colour and shape as one of the object classes or as background.
+Stage one proposes the regions of a picture. Stage two, the trained part, classifies each region from its colour
+and shape as one of the object classes or as background. Finds that mostly repeat a better one are suppressed.
 """
 
 from __future__ import annotations
 
-import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import argmax, let, softmax
+from modelyard.functions.arrays import argmax, let
+from modelyard.functions.arrow_udfs import batch_udf, to_matrix
+from modelyard.functions.box_grid import unsuppressed
 from modelyard.functions.boxes import CORNERS, iou
-from modelyard.functions.pictures import connected_labels, value_regions
-from modelyard.operators.scoring import LinearModel, Model
-from modelyard.operators.search import TrainingSet, Trial, log_uniform, successive_halving, with_trial_logits
+from modelyard.operators.scoring import LinearModel, Model, broadcast_model
+from modelyard.operators.search import TrainingSet, Trial, log_uniform, successive_halving
 from modelyard.plans.staging import stage
 from modelyard.vision.annotations import CLASS_NAMES, with_targets
+from modelyard.vision.detections import unpack
 from modelyard.vision.inference import apply_to_pictures
 from modelyard.vision.precision import MATCH_IOU, average_precision, match_boxes
+from modelyard.vision.regions import FEATURES, propose_regions
 
 BACKGROUND = len(CLASS_NAMES)
-COLOUR_LEVELS = 16
 LEARNING_RATES = (0.001, 1.0)
 WEIGHT_DECAYS = (0.0001, 0.1)
 FINE_TUNING_SLOWDOWN = 4
-
-_ANCHOR_COLOURS = np.array(list(itertools.product((0.1, 0.5, 0.9), repeat=3)))
-FEATURES = len(_ANCHOR_COLOURS) + 5
-
-
-def propose_regions(pixels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The boxes of a picture's colour regions, however small, and their features: colour, then shape.
-
-    A colour that falls into several regions is also proposed as a whole, since it may be one object
-    behind another. The last feature is the region's share of its colour.
-    """
-    height, width = pixels.shape[:2]
-    shape = (COLOUR_LEVELS,) * 3
-    plane = np.ravel_multi_index(pixels.transpose(2, 0, 1) // (256 // COLOUR_LEVELS), shape).astype(np.uint16)
-    palette, totals, spreads = value_regions(plane)
-    regions, counts, extents = value_regions(connected_labels(plane) * len(palette) + palette.searchsorted(plane))
-    colours = regions % len(palette)
-    divided = np.flatnonzero(np.bincount(colours) > 1)
-    colours, counts = np.append(colours, divided), np.append(counts, totals[divided])
-    boxes = np.vstack([extents, spreads[divided]]) + (0, 0, 1, 1)
-
-    rgb = (np.stack(np.unravel_index(palette, shape), axis=1) + 0.5) / COLOUR_LEVELS
-    nearness = 3 * np.exp(-12 * np.square(rgb[:, None] - _ANCHOR_COLOURS).sum(axis=2))
-    sides = boxes[:, 2:] - boxes[:, :2]
-    edges_touched = (boxes == (0, 0, width, height)).mean(axis=1)
-    outline = counts / sides.prod(axis=1), sides / (width, height), edges_touched, counts / totals[colours]
-    return boxes, np.column_stack([nearness[colours], *outline])
+# A find that overlaps a better one by more than this is the same object again.
+REPEAT_IOU = 0.7
 
 
 @dataclass(frozen=True)
@@ -65,18 +42,25 @@ class RegionDetector:
     model: Model
 
     def __call__(self, pictures: Sequence[np.ndarray]) -> list:
-        return [self._detect(*propose_regions(pixels)) for pixels in pictures]
+        return [self.predict(*propose_regions(pixels)) for pixels in pictures]
 
-    def _detect(self, boxes: np.ndarray, features: np.ndarray) -> list[list[float]]:
+    def predict(self, boxes: np.ndarray, features: np.ndarray) -> list[list[float]]:
+        """The raw prediction for one picture's regions: flat boxes, labels and scores, best first."""
         logits = self.model(features)
         labels, scores = logits.argmax(axis=1), 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-        found = [index for index in np.argsort(-scores, kind="stable") if labels[index] != BACKGROUND]
+        found = np.argsort(-scores, kind="stable")
+        found = found[labels[found] != BACKGROUND]
+        found = found[unsuppressed(boxes[found].tolist(), REPEAT_IOU)]
         return [boxes[found].ravel().tolist(), labels[found].tolist(), scores[found].tolist()]
 
 
+def untrained_model() -> LinearModel:
+    return LinearModel.untrained(FEATURES, BACKGROUND + 1)
+
+
 def _regions(pictures: Sequence[np.ndarray]) -> list[list[tuple]]:
     proposals = map(propose_regions, pictures)
-    return [[(*box, row) for box, row in zip(boxes.tolist(), np.float32(features))] for boxes, features in proposals]
+    return [[(*box, row) for box, row in zip(boxes.tolist(), features)] for boxes, features in proposals]
 
 
 def regions_of(content: Column) -> Column:
@@ -86,14 +70,19 @@ def regions_of(content: Column) -> Column:
 
 
 def with_regions(photos: DataFrame) -> DataFrame:
-    """A photo table's readable, well-annotated photos as (image_key, regions, targets)."""
-    regions = regions_of(F.col("image")).alias("regions")
-    proposed = with_targets(photos.select("key", "annotations", regions), F.col("annotations"))
-    return proposed.select(F.col("key").alias("image_key"), "regions", "targets").dropna()
+    """Replace ``image`` by ``regions`` and ``annotations`` by ``targets``; ``problem`` says why either is null."""
+    proposed = photos.withColumn("regions", regions_of(F.col("image"))).drop("image")
+    problem = F.when(F.col("regions").isNull(), "the picture is unreadable").otherwise(F.col("problem"))
+    return with_targets(proposed, F.col("annotations")).withColumn("problem", problem).drop("annotations")
+
+
+def usable(images: DataFrame) -> DataFrame:
+    """The rows from ``with_regions`` that have a readable picture and good annotations."""
+    return images.where(F.col("problem").isNull())
 
 
-def _training_set(images: DataFrame) -> TrainingSet:
-    """Each region with the label of the target that it matches, or as background."""
+def training_set(images: DataFrame) -> TrainingSet:
+    """Each region of the usable images with the label of the target that it matches, or as background."""
 
     def label(overlaps: Column) -> Column:
         return (
@@ -101,24 +90,57 @@ def _training_set(images: DataFrame) -> TrainingSet:
             .otherwise(BACKGROUND)
         )
 
-    regions = images.select("targets", F.explode("regions").alias("region"))
+    regions = usable(images).select("targets", F.explode("regions").alias("region"))
     overlaps = F.transform("targets", lambda target: iou(F.col("region"), target))
     return TrainingSet(stage(regions.select("region.features", let(overlaps, label).alias("label"))), FEATURES)
 
 
+class Validation:
+    """Photos to judge detectors on. Their regions are proposed once, for any number of models."""
+
+    def __init__(self, photos: DataFrame):
+        self._images = stage(usable(with_regions(photos)).select(F.col("key").alias("image_key"), "regions", "targets"))
+
+    def judged(self, models: Mapping[int, Model]) -> DataFrame:
+        """Per ``model`` number and image_key: the ``targets``, the raw ``prediction`` and its ``boxes``."""
+        shipped = broadcast_model({number: RegionDetector(model) for number, model in models.items()})
+
+        def predict_all(regions: pa.StructArray) -> list[tuple]:
+            boxes = np.column_stack([regions.field(name) for name in CORNERS])
+            features = to_matrix(regions.field("features"))
+            return [(number, detector.predict(boxes, features)) for number, detector in shipped.value.items()]
+
+        predictions = batch_udf(
+            lambda batch: [predict_all(regions.values) for regions in batch],
+            "array<struct<model: int, prediction: array<array<float>>>>",
+        )
+        predicted = self._images.select("image_key", "targets", predictions("regions").alias("all"))
+        per_model = predicted.select("image_key", "targets", F.inline("all"))
+        return per_model.withColumn("boxes", unpack(F.col("prediction")))
+
+    def mean_precisions(self, models: Mapping[int, Model]) -> dict[int, float]:
+        """Each model's mean average precision; none if the photos have no targets."""
+        classes = average_precision(match_boxes(self.judged(models)))
+        return dict(classes.select("model", "mean_ap").distinct().take(len(models)))
+
+    def losses(self, trials: Sequence[Trial]) -> dict[int, float]:
+        """1 minus each trial's mean average precision."""
+        means = self.mean_precisions({trial.number: trial.model for trial in trials})
+        return {trial.number: 1 - means.get(trial.number, 0.0) for trial in trials}
+
+
 class DetectorSearch:
-    """Trains detectors and judges them on validation photos. A trial's loss is 1 minus its mean average precision."""
+    """Trains detectors with many settings side by side, and judges them on validation photos."""
 
     def __init__(self, validation_photos: DataFrame, seed: int = 0):
-        self._validation = stage(with_regions(validation_photos))
+        self._validation = Validation(validation_photos)
         self._seed = seed
 
     def search(self, photos: DataFrame, trials: int = 32) -> list[Trial]:
         """Try random learning rates and weight decays from scratch, and return every validation."""
         generator = np.random.default_rng(self._seed)
         settings = zip(*(log_uniform(*bounds, trials, generator) for bounds in (LEARNING_RATES, WEIGHT_DECAYS)))
-        untrained = LinearModel.untrained(FEATURES, BACKGROUND + 1)
-        candidates = [Trial(number, *setting, untrained) for number, setting in enumerate(settings)]
+        candidates = [Trial(number, *setting, untrained_model()) for number, setting in enumerate(settings)]
         return self._train(photos, candidates, rungs=(2, 6))
 
     def fine_tune(self, photos: DataFrame, trial: Trial, passes: int = 2) -> Trial:
@@ -127,21 +149,4 @@ class DetectorSearch:
         return self._train(photos, [slower], rungs=(trial.passes + passes,))[0]
 
     def _train(self, photos: DataFrame, trials: Sequence[Trial], rungs: Sequence[int]) -> list[Trial]:
-        return successive_halving(_training_set(with_regions(photos)), trials, self._losses, rungs)
-
-    def _losses(self, trials: Sequence[Trial]) -> dict[int, float]:
-        logits = F.col("logits")
-        scored = with_trial_logits(self._validation.select("image_key", F.inline("regions")), trials)
-        box = F.struct(F.array_max(softmax(logits)).alias("score"), *CORNERS, argmax(logits).alias("label"))
-        found = scored.where(argmax(logits) != BACKGROUND).groupBy("image_key", F.col("trial_no").alias("model"))
-        best_first = F.transform(
-            F.sort_array(F.collect_list(box), asc=False), lambda item, i: item.withField("box_no", i)
-        )
-
-        images = self._validation.select(
-            "image_key", "targets", F.explode(F.lit([t.number for t in trials])).alias("model")
-        )
-        judged = images.join(found.agg(best_first.alias("boxes")), ["image_key", "model"], "left")
-        judged = judged.withColumn("boxes", F.coalesce("boxes", F.array()))
-        means = dict(average_precision(match_boxes(judged)).groupBy("model").agg(F.avg("ap")).take(len(trials)))
-        return {trial.number: 1 - means.get(trial.number, 0.0) for trial in trials}
+        return successive_halving(training_set(with_regions(photos)), trials, self._validation.losses, rungs)

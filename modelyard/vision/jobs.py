@@ -1,8 +1,13 @@
-"""Picture jobs over the ``bucket_objects``, ``detections``, ``repo_files`` and ``model_weights`` tables."""
+"""Picture jobs over ``bucket_objects``, ``table_objects``, ``detections``, ``repo_files`` and ``model_weights``.
+
+Pictures in these tables must be PNG. Where a job takes ``pictures``, that may name a folder with the same layout to
+read instead, whose pictures Spark's image source decodes: JPEG too.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +20,11 @@ from modelyard.plans.sizing import widen
 from modelyard.plans.staging import output_folder, stage
 from modelyard.sources.exports import write_json
 from modelyard.sources.files import read_objects
+from modelyard.sources.inventory import INVENTORY_SCHEMA, fetch_objects
 from modelyard.sources.tables import literal_rows, read_table
 from modelyard.sources.versioned import VersionedTable
 from modelyard.versioning import commits
+from modelyard.versioning.snapshots import open_tables
 from modelyard.vision import (
     annotations,
     continual,
@@ -29,14 +36,31 @@ from modelyard.vision import (
     walker_detector,
     walkers,
 )
-from modelyard.vision.detector import DetectorSearch
+from modelyard.vision.class_history import class_history
+from modelyard.vision.detector import DetectorSearch, Validation, with_regions
+from modelyard.vision.detector_runs import DetectorRuns, graded_predictions
 from modelyard.vision.inference import CellDetector, PictureClassifier, PictureModel, detect_objects
 
 FIRST_RELEASE, SECOND_RELEASE = "v1", "v2"
+FIRST_RUN = "first"
+
+
+def _objects(
+    spark: SparkSession, data: str, files: str | None = None, inventory: str | None = None, *, wide: bool = False
+) -> DataFrame:
+    if files is None:
+        return read_table(spark, data, "bucket_objects", wide=wide)
+    if inventory is None:
+        return read_objects(spark, files)
+    return fetch_objects(spark.read.schema(INVENTORY_SCHEMA).parquet(inventory), files)
+
+
+def _objects_to_decode(spark: SparkSession, data: str, pictures: str | None) -> DataFrame:
+    return _objects(spark, data, wide=True) if pictures is None else read_objects(spark, pictures, decode_pictures=True)
 
 
-def _objects(spark: SparkSession, data: str, files: str | None = None, *, wide: bool = False) -> DataFrame:
-    return read_table(spark, data, "bucket_objects", wide=wide) if files is None else read_objects(spark, files)
+def _validation_photos(objects: DataFrame) -> DataFrame:
+    return photos.table_rows(photos.listed_photos(objects, FIRST_RELEASE, "val"))
 
 
 def _stored_model(spark: SparkSession, data: str, name: str) -> LinearModel:
@@ -58,25 +82,33 @@ def _append_second_release(objects: DataFrame, table: VersionedTable) -> int:
     return latest if latest > 0 and absent.isEmpty() else table.append(absent)
 
 
-def _photo_table(spark: SparkSession, data: str, table: str | None) -> VersionedTable:
-    """The stored photo table at ``table`` or, without one, a new training table with a version per release."""
+def _photo_facts(spark: SparkSession, data: str, table: str | None, versions: Collection[int]) -> dict[int, DataFrame]:
+    """Some versions of the stored photo ``table``, as (key, image_bytes, annotations).
+
+    Without a table, they are the versions that loading one release after the other would give. No picture is copied.
+    """
     if table is not None:
-        return VersionedTable(spark, table)
-    objects = _objects(spark, data)
-    loaded = _training_table(objects, output_folder(spark, None, "photos"))
-    _append_second_release(objects, loaded)
-    return loaded
+        return {version: photos.photo_facts(VersionedTable(spark, table).read(version)) for version in versions}
+    releases = (FIRST_RELEASE, SECOND_RELEASE)
+    if unknown := set(versions) - set(range(len(releases))):
+        raise LookupError(f"the releases make no version {min(unknown)}")
+    listed = [
+        stage(photos.listed_photos(_objects(spark, data), release).select("key", "image_bytes", "annotations"))
+        for release in releases[: max(versions) + 1]
+    ]
+    return {version: reduce(DataFrame.union, listed[: version + 1]) for version in versions}
 
 
 def photo_train_table_load(
-    spark: SparkSession, data: str, output: str | None = None, files: str | None = None
+    spark: SparkSession, data: str, output: str | None = None, files: str | None = None, inventory: str | None = None
 ) -> DataFrame:
     """Land the first release's training photos and annotations in the table ``train``, and describe what it holds.
 
-    Rejected photos go to ``rejected`` with their reason. ``files`` names a folder to read instead of the table.
+    Rejected photos go to ``rejected`` with their reason. ``files`` names a folder to read instead of the table,
+    and ``inventory`` a Parquet table of its (object_key, size), which spares listing it.
     """
     folder = output_folder(spark, output, "photos")
-    objects = _objects(spark, data, files)
+    objects = _objects(spark, data, files, inventory)
     table = photos.gzip_table(spark, f"{folder}/train")
     loaded = table.read(table.overwrite(photos.table_rows(photos.listed_photos(objects, FIRST_RELEASE))))
     VersionedTable(spark, f"{folder}/rejected").overwrite(photos.rejected_photos(objects, loaded, FIRST_RELEASE))
@@ -85,10 +117,10 @@ def photo_train_table_load(
 
 
 def photo_table_append_version(
-    spark: SparkSession, data: str, output: str | None = None, files: str | None = None
+    spark: SparkSession, data: str, output: str | None = None, files: str | None = None, inventory: str | None = None
 ) -> DataFrame:
     """Append the second release to the table ``train``, and list its first and its new version side by side."""
-    objects = _objects(spark, data, files)
+    objects = _objects(spark, data, files, inventory)
     table = _training_table(objects, output_folder(spark, output, "photos"))
     digests = F.md5("image").alias("image_md5"), F.md5("annotations").alias("annotations_md5")
     first, appended = (
@@ -115,24 +147,23 @@ def photo_val_table_sample(
 
 
 def photo_batch_inference(
-    spark: SparkSession, data: str, output: str | None = None, detector: PictureModel | None = None, version: int = 0
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    detector: PictureModel | None = None,
+    version: int = 0,
+    pictures: str | None = None,
 ) -> DataFrame:
     """Run a detector over one version of the table ``train`` and store its raw output in ``predictions``."""
     folder = output_folder(spark, output, "photos")
-    images = _training_table(_objects(spark, data, wide=True), folder).read(version).select("key", "image")
+    images = _training_table(_objects_to_decode(spark, data, pictures), folder).read(version).select("key", "image")
     predictions = photos.gzip_table(spark, f"{folder}/predictions")
     detected = detect_objects(images, detector or CellDetector(_stored_model(spark, data, "detector")))
     return predictions.read(predictions.overwrite(detected))
 
 
-def _validation_boxes(
-    spark: SparkSession, data: str, detector: PictureModel | None, table: str | None = None, version: int | None = None
-) -> DataFrame:
+def _validation_boxes(spark: SparkSession, data: str, detector: PictureModel | None, held_out: DataFrame) -> DataFrame:
     """The readable validation photos with their ``annotations`` and the detector's ``boxes``, best first."""
-    if table is None:
-        held_out = photos.table_rows(photos.listed_photos(_objects(spark, data, wide=True), FIRST_RELEASE, "val"))
-    else:
-        held_out = widen(VersionedTable(spark, table).read(version))
     detected = detect_objects(held_out, detector or CellDetector(_stored_model(spark, data, "detector")))
     boxes = detections.best_first(detections.unpack(F.col("prediction"))).alias("boxes")
     readable = detected.where(F.col("prediction").isNotNull())
@@ -140,10 +171,15 @@ def _validation_boxes(
 
 
 def photo_served_detections(
-    spark: SparkSession, data: str, detector: PictureModel | None = None, served_score: float = detections.SERVED_SCORE
+    spark: SparkSession,
+    data: str,
+    detector: PictureModel | None = None,
+    served_score: float = detections.SERVED_SCORE,
+    pictures: str | None = None,
 ) -> DataFrame:
     """Show what a detector would serve for each validation photo: its boxes, best first, cut at a score."""
-    return detections.cut_by_score(_validation_boxes(spark, data, detector), served_score).drop("model")
+    held_out = _validation_photos(_objects_to_decode(spark, data, pictures))
+    return detections.cut_by_score(_validation_boxes(spark, data, detector, held_out), served_score).drop("model")
 
 
 def photo_detector_evaluation(
@@ -153,12 +189,17 @@ def photo_detector_evaluation(
     least_iou: float = precision.MATCH_IOU,
     table: str | None = None,
     version: int | None = None,
+    pictures: str | None = None,
 ) -> DataFrame:
     """Grade a detector end to end, from the validation photos' pixels to its average precision per class.
 
     The photos are a ``version`` of the stored photo ``table``, such as ``val``, or else all listed ones.
     """
-    annotated = annotations.with_targets(_validation_boxes(spark, data, detector, table, version), F.col("annotations"))
+    if table is None:
+        held_out = _validation_photos(_objects_to_decode(spark, data, pictures))
+    else:
+        held_out = widen(VersionedTable(spark, table).read(version))
+    annotated = annotations.with_targets(_validation_boxes(spark, data, detector, held_out), F.col("annotations"))
     judged = annotated.where(F.col("targets").isNotNull())
     return precision.average_precision(precision.match_boxes(judged, least_iou)).drop("model")
 
@@ -175,16 +216,14 @@ def class_histogram(
 ) -> DataFrame:
     """Count the annotated objects per class in some versions of a photo ``table``, to show class imbalance.
 
-    Without a table, here and in the jobs below, both releases are first loaded into a new one.
+    Without a table, here and in the jobs below, version 0 is the first release and version 1 both.
     """
-    stored = _photo_table(spark, data, table)
-    return annotations.class_histogram({version: stored.read(version) for version in versions})
+    return annotations.class_histogram(_photo_facts(spark, data, table, versions))
 
 
 def photo_row_ordinals(spark: SparkSession, data: str, table: str | None = None, version: int = 1) -> DataFrame:
     """Number the photos in one version of a photo ``table``, so that ``photos.row_at`` can fetch any by position."""
-    rows = _photo_table(spark, data, table).read(version)
-    return photos.number_rows(stage(rows.select("key", F.length("image").cast("bigint").alias("image_bytes"))))
+    return photos.number_rows(stage(_photo_facts(spark, data, table, [version])[version].drop("annotations")))
 
 
 def mask_boxes(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -299,7 +338,12 @@ def detection_model_comparison(
 
 
 def detector_train_and_search(
-    spark: SparkSession, data: str, output: str | None = None, trials: int = 32, seed: int = 0
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    trials: int = 32,
+    seed: int = 0,
+    pictures: str | None = None,
 ) -> DataFrame:
     """Search detector settings on version 0 of the table ``train``, then fine-tune the best on the next version.
 
@@ -307,10 +351,10 @@ def detector_train_and_search(
     precision on all validation photos. The search's winner is saved in the table ``detector``, and the
     fine-tuned model after it only if it is better; ``best`` marks the one that is then the latest.
     """
-    folder, objects = output_folder(spark, output, "detector"), _objects(spark, data, wide=True)
+    folder, objects = output_folder(spark, output, "detector"), _objects_to_decode(spark, data, pictures)
     table = _training_table(objects, folder)
     next_version = _append_second_release(objects, table)
-    search = DetectorSearch(photos.table_rows(photos.listed_photos(objects, FIRST_RELEASE, "val")), seed)
+    search = DetectorSearch(_validation_photos(objects), seed)
     history = search.search(table.read(0), trials)
     best = best_trial(history)
     tuned = search.fine_tune(table.read(next_version), best)
@@ -330,8 +374,60 @@ def detector_train_and_search(
     )
 
 
-def _pet_pictures(spark: SparkSession, data: str) -> DataFrame:
-    return pets.labelled_pictures(read_table(spark, data, "repo_files", wide=True))
+def snapshot_class_history(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    table: str | None = None,
+    version: int | None = None,
+    files: str | None = None,
+) -> DataFrame:
+    """Count the objects per class in every version of the logged photo tables, or in a requested one.
+
+    This shows how appends, deletions and restores shift the class balance. ``files`` names one table's folder to
+    read instead of the objects. Snapshots that can't be counted go to ``refused``, and the causes to ``faulty_files``.
+    """
+    folder = output_folder(spark, output, "snapshot_class_history")
+    history = class_history(open_tables(spark, data, table, files), version)
+    write_json(history.refused, f"{folder}/refused")
+    write_json(history.faulty_files, f"{folder}/faulty_files")
+    return history.counts
+
+
+def snapshot_detector_continue(
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    table: str | None = None,
+    version: int | None = None,
+    files: str | None = None,
+    start_from: str | None = None,
+    run_name: str = "continued",
+) -> DataFrame:
+    """Fine-tune a saved detector on the logged tables' latest snapshots, and predict the validation photos with both.
+
+    Run 1 is the one that an earlier call saved as ``start_from`` under ``output``; an unknown name fails the job.
+    Without one it is trained now, on version 0, as 'first'. Run 2 continues it as ``run_name``, on the last readable
+    or the requested ``version``. ``files`` names one table's folder to read instead of the objects. Each run's folder
+    under ``runs`` lists what it refused or left out, and the result is also the table ``predictions``.
+    """
+    folder = output_folder(spark, output, "snapshot_detector")
+    runs = DetectorRuns(spark, f"{folder}/runs")
+    start = None if start_from is None else runs.load(start_from)
+    tables = open_tables(spark, data, table, files)
+    latest, validation = tables.logs.snapshot(version), Validation(_validation_photos(_objects(spark, data, wide=True)))
+    if start is None:
+        runs.train(FIRST_RUN, tables.read_snapshots(tables.logs.first_snapshots(), with_regions), validation)
+        start = runs.load(FIRST_RUN)
+    runs.train(run_name, tables.read_snapshots(latest, with_regions), validation, start)
+    predictions = VersionedTable(spark, f"{folder}/predictions")
+    return predictions.read(predictions.overwrite(graded_predictions([start, runs.load(run_name)], validation)))
+
+
+def _pet_pictures(spark: SparkSession, data: str, pictures: str | None = None) -> DataFrame:
+    if pictures is None:
+        return pets.labelled_pictures(read_table(spark, data, "repo_files", wide=True))
+    return pets.labelled_pictures(pets.read_checkout(spark, pictures, repo=pictures, decode_pictures=True))
 
 
 def pet_folder_labels(spark: SparkSession, data: str, files: str | None = None) -> DataFrame:
@@ -340,25 +436,29 @@ def pet_folder_labels(spark: SparkSession, data: str, files: str | None = None)
     return pets.labelled_pictures(listings).drop("content")
 
 
-def pet_image_preprocess(spark: SparkSession, data: str) -> DataFrame:
+def pet_image_preprocess(spark: SparkSession, data: str, pictures: str | None = None) -> DataFrame:
     """Resize, centre-crop and normalise every labelled picture, and summarise the crop in 48 block means."""
-    return pets.preprocess(_pet_pictures(spark, data).select(*pets.PICTURE, "content"))
+    return pets.preprocess(_pet_pictures(spark, data, pictures).select(*pets.PICTURE, "content"))
 
 
-def pet_image_augment(spark: SparkSession, data: str, seed: int = 0) -> DataFrame:
+def pet_image_augment(spark: SparkSession, data: str, seed: int = 0, pictures: str | None = None) -> DataFrame:
     """Vary the training pictures by a random crop and flip; pass the epoch as ``seed`` for new ones each time."""
-    return pets.augment(_pet_pictures(spark, data).where(F.col("subset") == "train"), seed)
+    return pets.augment(_pet_pictures(spark, data, pictures).where(F.col("subset") == "train"), seed)
 
 
-def pet_classifier_evaluation(spark: SparkSession, data: str, classifier: PictureModel | None = None) -> DataFrame:
+def pet_classifier_evaluation(
+    spark: SparkSession, data: str, classifier: PictureModel | None = None, pictures: str | None = None
+) -> DataFrame:
     """Report per repo how well a dog-or-cat model does on the evaluation folder."""
-    pictures = _pet_pictures(spark, data).where(F.col("subset") == "eval")
-    return pets.evaluate(pictures, classifier or PictureClassifier(_stored_model(spark, data, "pets")))
+    held_out = _pet_pictures(spark, data, pictures).where(F.col("subset") == "eval")
+    return pets.evaluate(held_out, classifier or PictureClassifier(_stored_model(spark, data, "pets")))
 
 
-def pet_classifier_train(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def pet_classifier_train(
+    spark: SparkSession, data: str, output: str | None = None, pictures: str | None = None
+) -> DataFrame:
     """Train a dog-or-cat model on all training folders, save it in ``model`` and score the evaluation folders."""
-    examples = stage(pets.preprocess(_pet_pictures(spark, data)).where(F.col("features").isNotNull()))
+    examples = stage(pets.preprocess(_pet_pictures(spark, data, pictures)).where(F.col("features").isNotNull()))
     models = VersionedTable(spark, f"{output_folder(spark, output, 'pet_classifier')}/model")
     version = pets.train(examples.where(F.col("subset") == "train")).save(models, "pets")
     return pets.classify(examples.where(F.col("subset") == "eval"), LinearModel.load(models, "pets", version))

@@ -64,6 +64,11 @@ def listed_photos(objects: DataFrame, release: str, subset: str = "train") -> Da
     return select_photos(objects, listed_ids(objects, release, subset), release)
 
 
+def photo_facts(photos: DataFrame) -> DataFrame:
+    """Table rows with the size of each picture in place of its bytes."""
+    return photos.select("key", F.length("image").cast("bigint").alias("image_bytes"), "annotations")
+
+
 def table_rows(photos: DataFrame) -> DataFrame:
     """The photos as a photo table holds them."""
     return photos.select("key", "image", "annotations")

@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.arrays import let, once, total
+from modelyard.functions.arrays import once, total
+from modelyard.functions.arrow_udfs import value_udf
+from modelyard.functions.box_grid import unsuppressed
 from modelyard.functions.boxes import CORNERS, iou
 from modelyard.operators.scoring import LinearModel
 from modelyard.operators.training import fit_classifier
 from modelyard.plans.staging import stage
-from modelyard.vision.detections import suppress_overlaps
-from modelyard.vision.detector import FEATURES, regions_of
+from modelyard.vision.detections import OVERLAP_LIMIT, best_first, corner_lists
+from modelyard.vision.detector import regions_of
 from modelyard.vision.precision import MATCH_IOU
+from modelyard.vision.regions import FEATURES
 from modelyard.vision.walkers import best_overlap_sum, is_picture
 
 LEAST_SCORE = 0.5
@@ -55,11 +58,13 @@ def detect(pictures: DataFrame, model: LinearModel, least_score: float = LEAST_S
         return F.struct(number.alias("box_no"), *corners, score.cast("float").alias("score"))
 
     likely = F.filter(F.transform("regions", scored), lambda box: box.score >= least_score)
-    return pictures.withColumn("kept", once(let(likely, suppress_overlaps))).select(
+    places = value_udf(lambda boxes: unsuppressed(boxes, OVERLAP_LIMIT), "array<int>")(corner_lists(F.col("likely")))
+    ranked = pictures.withColumn("likely", once(best_first(likely))).withColumn("places", places)
+    return ranked.withColumn("kept", F.transform("places", lambda place: F.col("likely")[place])).select(
         "image_key",
         "subset",
         F.size("targets").alias("targets"),
-        F.transform("kept", lambda box: F.array(*[box[name] for name in CORNERS])).alias("boxes"),
+        corner_lists(F.col("kept")).alias("boxes"),
         F.col("kept.score").alias("scores"),
         best_overlap_sum(F.col("kept")).alias("iou_sum"),
     )

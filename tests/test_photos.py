@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from modelyard.operators.scoring import LinearModel
 from modelyard.sources.versioned import VersionedTable
 from modelyard.vision import jobs, photos, sql
-from modelyard.vision.detector import RegionDetector, propose_regions
+from modelyard.vision.detector import RegionDetector
+from modelyard.vision.regions import propose_regions
 from tests.pictures import decode_png, encode_png, noise
 from tests.support import assert_same, softmax, tuples, write_files
 from tests.test_detection import evaluate, read_targets

@@ -3,15 +3,22 @@ from __future__ import annotations
 import hashlib
 import io
 import re
+from collections import Counter
+from functools import cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from modelyard.versioning import jobs
-from modelyard.versioning.snapshots import read_snapshots
-from modelyard.versioning.table_logs import TableLogs, table_objects
-from tests.support import assert_same, json_lines, utc, write_files
+from modelyard.versioning.snapshots import FolderTable
+from modelyard.vision.annotations import CLASS_NAMES
+from modelyard.vision.detector_runs import DetectorRuns, UnknownRunError
+from modelyard.vision.jobs import snapshot_class_history, snapshot_detector_continue
+from tests.pictures import decode_png
+from tests.support import assert_same, grouped, json_lines, utc, write_files
+from tests.test_detection import annotation, evaluate, read_targets, xml_object
 from tests.test_versioning import add, remove, replay
 
 
@@ -34,30 +41,81 @@ ODD_TABLE = {
     **log(1, remove("a"), add("deep/b")),
     **log(2, add("cut")),
 }
+# Another, whose faulty files come and go, and which ends empty and then restored.
+MENDED_TABLE = {
+    "pets [1] 5%": parquet(annotations=[annotation(xml_object("dog"), xml_object("cat"))] * 2 + ["", None]),
+    "numbered": parquet(key=[1, 2], annotations=[3, 4]),
+    "no bytes": b"",
+    **log(0, add("pets [1] 5%"), add("pets [1] 5%"), add("numbered")),
+    **log(1, add("gone"), add("no bytes")),
+    **log(2, remove("gone")),
+    **log(3, remove("no bytes"), remove("numbered"), remove("pets [1] 5%"), add("gone"), remove("gone")),
+    **log(4, add("pets [1] 5%")),
+}
 
 
 @pytest.fixture(scope="module")
 def data(new_dataset):
     rows = [
-        {"object_key": f"tables/odd/{name}", "content": content, "modified_at": utc(2025, 1, 1)}
-        for name, content in ODD_TABLE.items()
+        {"object_key": f"tables/{table}/{name}", "content": content, "modified_at": utc(2025, 1, 1)}
+        for table, files in (("odd", ODD_TABLE), ("mended", MENDED_TABLE))
+        for name, content in files.items()
     ]
-    return new_dataset().add_given("table_objects").add("table_objects", rows)
+    return new_dataset().add_given("table_objects", "bucket_objects").add("table_objects", rows)
+
+
+@pytest.fixture(scope="module")
+def objects(data) -> dict[str, bytes]:
+    return dict(sorted((row["object_key"], row["content"]) for row in data.rows("table_objects")))
 
 
-def test_rows_come_from_the_live_files_of_complete_snapshots(spark, data, output):
-    objects, readable = dict(sorted((row["object_key"], row["content"]) for row in data.rows("table_objects"))), {}
+@pytest.fixture(scope="module")
+def readable(objects) -> dict[str, list]:
+    """The live paths of each table's readable versions."""
+    histories = {}
     for key, content in objects.items():
         if found := re.fullmatch(r"tables/([^/]+)/_delta_log/(\d{20})\.json", key):
-            history = readable.setdefault(found[1], [])
+            history = histories.setdefault(found[1], [])
             live = replay(content.decode().split("\n"), history[-1] if history else {}, 0)
             history += [live] if live is not None and int(found[2]) == len(history) else []
+    return histories
+
+
+@pytest.fixture(scope="module")
+def snapshots(objects, readable) -> dict[tuple, list | None]:
+    """The (image, targets) rows of every readable version, each read on its own; None if it is refused."""
+
+    @cache
+    def photos_in(key: str) -> list[tuple]:
+        rows = pq.ParquetFile(io.BytesIO(objects[key])).read().to_pylist()
+        return [(row.get("image"), read_targets(str(row.get("annotations")).encode())) for row in rows]
+
+    def photos_of(table: str, paths) -> list | None:
+        try:
+            return [photo for path in paths for photo in photos_in(f"tables/{table}/{path}")]
+        except (KeyError, pa.ArrowInvalid):
+            return None
+
+    return {(name, n): photos_of(name, live) for name, history in readable.items() for n, live in enumerate(history)}
 
+
+def class_counts(snapshots: dict) -> list[tuple]:
+    counted = []
+    for snapshot, photos in snapshots.items():
+        if photos is not None:
+            labels = Counter(label for _, targets in photos for label, _ in targets or ())
+            totals = len(photos), sum(targets is None for _, targets in photos)
+            counted += [(*snapshot, name, label, labels[label], *totals) for label, name in enumerate(CLASS_NAMES)]
+    return counted
+
+
+def test_rows_come_from_the_live_files_of_complete_snapshots(spark, data, objects, readable, output):
     def rows_of(table: str, path: str) -> list[tuple]:
         photos = pq.ParquetFile(io.BytesIO(objects[f"tables/{table}/{path}"])).read().to_pylist()
         images = [photo.get("image") for photo in photos]
         digests = [(None, None) if image is None else (len(image), hashlib.md5(image).hexdigest()) for image in images]
-        return [(path, n, photo.get("key"), *digests[n], photo.get("annotations")) for n, photo in enumerate(photos)]
+        texts = [[photo.get(name) and str(photo[name]) for name in ("key", "annotations")] for photo in photos]
+        return [(path, n, key, *digests[n], annotations) for n, (key, annotations) in enumerate(texts)]
 
     expected, refused = [], set()
     for table, history in readable.items():
@@ -75,6 +133,73 @@ def test_a_requested_version_is_read_from_a_folder(spark, tmp_path):
     root = write_files(tmp_path / "odd", ODD_TABLE)
     described = jobs.table_snapshot_rows(spark, "unused", version=1, files=root)
     assert_same(described, [("odd", 1, "deep/b", number, None, None, None, None) for number in range(300)])
-    objects = table_objects(spark, root)
-    full = read_snapshots(objects, TableLogs(objects).snapshot(0)).rows
+    table = FolderTable(spark, root)
+    full = table.read_snapshots(table.logs.snapshot(0)).rows
     assert_same(full.select("key", "image", "annotations"), [("k", b"x", None), ("k", None, None)])
+
+
+def test_a_sound_file_in_a_folder_is_split_and_pruned_without_python(spark, tmp_path, capsys):
+    photos = pa.table({"key": [str(number) for number in range(4000)], "image": [b"picture"] * 4000})
+    pq.write_table(photos, sink := io.BytesIO(), row_group_size=500)
+    table = FolderTable(spark, write_files(tmp_path / "t", {"large": sink.getvalue(), **log(0, add("large"))}))
+
+    def with_task(rows):
+        rows.explain("formatted")
+        return rows.selectExpr("*", "spark_partition_id() AS task")
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8000")
+    try:
+        rows = table.read_snapshots(table.logs.snapshot(), with_task, ["key"]).rows.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((row.row_no, int(row.key)) for row in rows) == [(number, number) for number in range(4000)]
+    plan = capsys.readouterr().out
+    assert len({row.task for row in rows}) > 2 and "ReadSchema: struct<key:string," in plan and "Arrow" not in plan
+
+
+def test_classes_are_counted_in_every_version(spark, data, snapshots, output):
+    assert_same(snapshot_class_history(spark, data.path, output), class_counts(snapshots))
+    reasons = {(row["table_name"], row["version"]): row["reason"] for row in json_lines(f"{output}/refused")}
+    assert reasons.keys() == {snapshot for snapshot, photos in snapshots.items() if photos is None}
+    assert reasons["mended", 1] == "of its live files, 1 are missing and 1 aren't complete Parquet"
+    assert {"table_name": "mended", "path": "gone", "problem": "is missing"} in json_lines(f"{output}/faulty_files")
+
+
+@pytest.mark.parametrize("version", [None, 3])
+def test_a_folder_gives_the_class_counts_and_refusals_of_its_objects(spark, snapshots, tmp_path, version):
+    counts = snapshot_class_history(spark, "", version=version, files=write_files(tmp_path / "mended", MENDED_TABLE))
+    assert_same(counts, [row for row in class_counts(snapshots) if row[0] == "mended" and version in (None, row[1])])
+
+
+def test_a_saved_detector_is_continued_and_both_runs_are_graded(spark, data, readable, snapshots, output):
+    runs = grouped(snapshot_detector_continue(spark, data.path, output).collect(), lambda row: row.run_no)
+    bucket = data.objects()
+    for run_no, rows in runs.items():
+        versions = [(table, 0 if run_no == 1 else len(history) - 1) for table, history in readable.items() if history]
+        photos = [photo for snapshot in versions for photo in snapshots[snapshot] or ()]
+        usable = sum(targets is not None and decode_png(image) is not None for image, targets in photos)
+        boxes, targets = {}, {}
+        for row in rows:
+            corners, labels, scores = row.prediction
+            assert scores == sorted(scores, reverse=True) and all(0 <= score <= 1 for score in scores)
+            found = zip(np.reshape(corners, (-1, 4)), map(int, labels), scores, strict=True)
+            boxes[run_no, row.key] = [(number, *box) for number, box in enumerate(found)]
+            targets[row.key] = read_targets(bucket[row.key.replace("JPEGImages", "Annotations")[:-3] + "xml"])
+        classes = evaluate(boxes, targets)[1]
+        facts = [(row.train_photos, row.targets, row.mean_ap) for row in rows]
+        assert_same(facts, [(usable, len(targets[row.key]), classes[0][-1]) for row in rows])
+        assert sum(row.true_positives for row in rows) == round(sum(row[6] * row[3] for row in classes))
+        assert rows[0].mean_ap == pytest.approx(
+            max(row["mean_ap"] for row in json_lines(f"{output}/runs/{('first', 'continued')[run_no - 1]}/checkpoints"))
+        )
+    assert runs.keys() == {1, 2} and runs[2][0].mean_ap >= 0.5
+
+    # The table 'odd' has no usable photo, so the next run stays as it starts.
+    again = snapshot_detector_continue(spark, data.path, output, "odd", start_from="continued", run_name="third")
+    assert_same(again.select("key", "prediction"), [(row.key, row.prediction) for row in runs[2]] * 2)
+    third = DetectorRuns(spark, f"{output}/runs").load("third")
+    assert (third.train_photos, third.started_from) == (0, "continued")
+    assert [row["version"] for row in json_lines(f"{output}/runs/third/refused")] == [2]
+    assert "the picture is unreadable" in {row["reason"] for row in json_lines(f"{output}/runs/first/left_out")}
+    with pytest.raises(UnknownRunError, match="no run 'fourth'"):
+        snapshot_detector_continue(spark, data.path, output, start_from="fourth")
