@@ -29,6 +29,7 @@ MAX_WIDTH = 4096
 # A task merges at most this many factors, and beyond two at most this many of their values.
 FAN_IN = 64
 _MERGED_VALUES = 1 << 22
+_LIMB_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,19 @@ class Centre:
 
     @classmethod
     def of(cls, vectors: DataFrame) -> Centre:
-        is_whole = isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
-        total = F.sum(F.col("col").cast("decimal(28,0)" if is_whole else "double"))
+        value = F.col("col")
+        if isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType):
+            # Sums of such limbs fit in a long for trillions of rows, and cost far less than decimal sums.
+            low, middle, top = (F.shiftright(value.cast("bigint"), place * _LIMB_BITS) for place in range(3))
+            limbs = [low.bitwiseAND(2**_LIMB_BITS - 1), middle.bitwiseAND(2**_LIMB_BITS - 1), top]
+        else:
+            limbs = [value.cast("double")]
         # Every vector, even an empty one, has a row in dimension 0.
         values = vectors.select(F.posexplode_outer("embedding")).fillna(0)
-        sums = values.groupBy("pos").agg(F.count("*").alias("count"), total.alias("sum"))
-        fetched = fetch_at_most(sums, MAX_WIDTH, "the list of dimensions").sort_by("pos").to_pydict()
-        return cls(max(fetched["count"], default=0), tuple(map(Fraction, fetched["sum"])))
+        totals = values.groupBy("pos").agg(F.count("*").alias("count"), F.array(*map(F.sum, limbs)).alias("limbs"))
+        fetched = fetch_at_most(totals, MAX_WIDTH, "the list of dimensions").sort_by("pos").to_pydict()
+        sums = (sum(Fraction(limb) * 2 ** (n * _LIMB_BITS) for n, limb in enumerate(row)) for row in fetched["limbs"])
+        return cls(max(fetched["count"], default=0), tuple(sums))
 
     @cached_property
     def _mean(self) -> np.ndarray:
