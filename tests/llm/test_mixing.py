@@ -9,6 +9,7 @@ import pytest
 
 from modelyard.llm import jobs
 from modelyard.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from modelyard.operators.sampling import uniform
 from modelyard.sources.tables import literal_rows
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import assert_same, grouped
@@ -44,6 +45,14 @@ def test_the_job_meets_the_targets_within_one_document(spark, corpus, many_parti
         assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows)
 
 
+def test_a_document_is_taken_once_per_integer_that_its_stretch_crosses(spark, many_partitions):
+    docs = table(spark, "documents", [(number, "w " * (number + 1), None, "s") for number in range(200)])
+    offset = docs.select(uniform(7, ["source"])).first()[0]
+    crossed = Counter(math.floor((integer - offset) / 1.375) for integer in range(1, 276))
+    plan = plan_mix(docs, cyclic_weights(docs, (1,)), share=1.375, max_epochs=2, seed=7)
+    assert_same(plan.select("doc_id", "copies"), crossed.items())
+
+
 def test_the_mix_does_not_depend_on_partitions_and_follows_its_plan(spark, request):
     rows = [(number, "w " * (number % 17), None, "hot" if number % 3 else f"s{number % 4}") for number in range(900)]
     docs = table(spark, "documents", rows)

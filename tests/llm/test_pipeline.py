@@ -116,7 +116,8 @@ def test_of_odd_rows_the_last_stage_encodes_every_text(staged):
     docs, result = staged(corpus_pipeline.tokenise)
     rows = result.toArrow()
     texts = ByteCodec.from_file(tokenizer_path(BPE_RANKS)).decode(rows["token_ids"].combine_chunks())
-    assert_same(pa.table([rows["doc_id"], texts], ["id", "text"]), [(row[0], (row[1] or "").encode()) for row in ODD_ROWS])
+    expected = [(doc_id, (text or "").encode()) for doc_id, text, *_ in ODD_ROWS]
+    assert_same(pa.table({"doc_id": rows["doc_id"], "text": texts}), expected)
     assert rows["n_tokens"].to_pylist() == list(map(len, rows["token_ids"].to_pylist()))
     assert set(rows.column_names) ^ set(docs.columns) == {"text", "decoded", "round_trip_exact"}
     assert all(rows["round_trip_exact"].to_pylist())
