@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ def whole(pattern: str) -> str:
     return rf"(?s)\A(?:{pattern})\z"
 
 
+def glob_pattern(glob: str) -> str:
+    """The regular expression for a file name pattern with ``*``, ``?``, ``[a-z]`` and ``{one,other}``."""
+
+    def translated(piece: str) -> str:
+        if len(piece) == 1:
+            return {"*": ".*", "?": "."}.get(piece, re.escape(piece))
+        if piece.startswith("{"):
+            return f"(?:{'|'.join(map(glob_pattern, piece[1:-1].split(',')))})"
+        return piece.replace("[!", "[^")
+
+    return "".join(map(translated, re.findall(r"(?s)\{[^}]*}|\[[^]]+]|.", glob)))
+
+
 def strip(text: Column) -> Column:
     """Trim Unicode white space from both ends."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.bitmaps import bitmap
-from modelyard.functions.strings import file_name, whole
+from modelyard.functions.strings import file_name, glob_pattern, whole
 from modelyard.operators.ordering import with_positions
 from modelyard.sources.inventory import take_inventory
 from modelyard.sources.storage import Folder, listed_files
@@ -20,6 +20,7 @@ from modelyard.sources.tables import no_rows
 # A scan's files are named in its plan, so there is a limit to their number.
 MAX_SCANNED_FILES = 5_000_000
 PICTURE_SUFFIXES = ("bmp", "gif", "jpeg", "jpg", "png")
+_MOUNTED_SCHEME = "file:"
 
 
 def scan_files(spark: SparkSession, uris: Sequence[str], schema: StructType, **options: object) -> DataFrame:
@@ -37,7 +38,7 @@ def path_below(spark: SparkSession, root: str, uri: str = "_metadata.file_path")
 def read_objects(
     spark: SparkSession, root: str, *, pattern: str = "*", key_prefix: str = "", decode_pictures: bool = False
 ) -> DataFrame:
-    """The files under ``root`` whose name matches ``pattern``, with its ``*`` and ``?``, as (object_key, content).
+    """The files under ``root`` whose name matches the glob ``pattern``, as (object_key, content).
 
     The key is ``key_prefix`` plus the path below ``root``. Selecting only keys reads no bytes.
     As everywhere in Spark, names below the root that start with ``_`` or ``.`` are hidden.
@@ -53,8 +54,7 @@ def read_objects(
         is_picture = F.lower(F.substring_index(key, ".", -1)).isin(*PICTURE_SUFFIXES)
         pictures = reader.load(root, "image").select(path, bitmap(F.col("image")))
         files = files.where(~is_picture).union(pictures.where(is_picture))
-    name = re.escape(pattern).replace(r"\*", ".*").replace(r"\?", ".")
-    matching = files.union(empty).where(file_name(key).rlike(whole(name)))
+    matching = files.union(empty).where(file_name(key).rlike(whole(glob_pattern(pattern))))
     return matching.withColumn("object_key", F.concat(F.lit(key_prefix), key))
 
 
@@ -65,7 +65,7 @@ def _empty_files(scan: DataFrame, root: str) -> DataFrame:
     names come from the listing that the scan already holds.
     """
     spark = scan.sparkSession
-    if Folder(spark, root).qualified_path().startswith("file:"):
+    if Folder(spark, root).qualified_path().startswith(_MOUNTED_SCHEME):
         return take_inventory(spark, root).where(F.col("size") == 0).select("object_key")
     listed = listed_files(scan).select(path_below(spark, root, "uri").alias("object_key"))
     return listed.join(scan, "object_key", "left_anti")

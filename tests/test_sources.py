@@ -75,11 +75,13 @@ def test_an_export_can_be_repeated_after_a_failure_and_replaces_nothing(spark, t
     assert (tmp_path / "keep.txt").read_bytes() == b"x"
 
 
-def test_objects_include_empty_files_and_odd_names(spark, tmp_path):
+@pytest.mark.parametrize("mounted_scheme", ["file:", "another:"])
+def test_objects_include_empty_files_and_odd_names(spark, tmp_path, monkeypatch, mounted_scheme):
+    monkeypatch.setattr("modelyard.sources.files._MOUNTED_SCHEME", mounted_scheme)
     contents = {"a/b c+%20.jpg": b"x", "a/d e+%20.jpg": b"", "f.txt": b"y"}
     root = write_files(tmp_path / "my bucket", contents)
     assert dict(tuples(read_objects(spark, root))) == contents
-    assert_same(read_objects(spark, f"{root}/", pattern="*.txt", key_prefix="k/"), [("k/f.txt", b"y")])
+    assert_same(read_objects(spark, f"{root}/", pattern="[!a-e]*.{t?t,jpg}", key_prefix="k/"), [("k/f.txt", b"y")])
 
 
 def test_line_numbers_run_on_across_splits(spark, tmp_path):
