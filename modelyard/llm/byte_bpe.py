@@ -182,7 +182,7 @@ def _joined(lengths: np.ndarray, lists: pa.ListArray) -> pa.ListArray:
 
 def encoded(text: Column | str, codec: ByteCodec) -> Column:
     """The token ids of a whole text, without special tokens; none for a null or empty text."""
-    return chunked_udf(codec.encode, "array<int>", 2 * CHUNK_BYTES)(whole_text(text))
+    return chunked_udf(codec.encode, "array<int>", CHUNK_BYTES // 2)(whole_text(text))
 
 
 def decoded(token_ids: Column | str, codec: ByteCodec) -> Column:
@@ -203,6 +203,6 @@ def with_round_trip(docs: DataFrame, codec: ByteCodec) -> DataFrame:
         return pa.StructArray.from_arrays([token_ids, codec.decode(token_ids)], ["token_ids", "decoded"])
 
     both = spare_name(docs, "round_trip")
-    result = chunked_udf(round_trip, "token_ids array<int>, decoded binary", 2 * CHUNK_BYTES)(whole_text())
+    result = chunked_udf(round_trip, "token_ids array<int>, decoded binary", CHUNK_BYTES // 2)(whole_text())
     fields = {name: F.col(both)[name] for name in ("token_ids", "decoded")}
     return docs.withColumn(both, result).withColumns(fields).drop(both)

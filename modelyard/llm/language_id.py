@@ -215,7 +215,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
             own = batch.filter(pc.equal(batch["lang"], language))
-            for rows in chunks(lengths_of(own["text"]), CHUNK_BYTES):
+            for rows in chunks(lengths_of(own["text"]), CHUNK_BYTES // 4):
                 digests = own["digest"][rows].to_numpy().view(np.uint32)
                 for length, (grams, counts) in enumerate(_grams(own["text"][rows]), 1):
                     uses = np.column_stack([np.repeat(digests, counts), grams]).astype("<u4", copy=False)
