@@ -1,14 +1,16 @@
 """Exact top-k search by inner product over quantised vectors.
 
-Candidates are visited from the longest to the shortest, and a query stops once no shorter one can reach
-its k-th best score. Before that, products are summed over the leading axes of an SVD only, and the
-Cauchy-Schwarz bound on the other axes decides which pairs are worth their exact integer product.
+Candidates are cut by descending length into waves, each eight times as large as the one before. A wave is laid out
+once and stays where it is; the queries that it could still serve come to it in broadcasts of bounded size. Each
+query brings the k-th best score of the earlier waves, so most tasks find nothing for it and send nothing back.
+``top_k_scan`` has the pruning within a task.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,134 +18,109 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import once, total
+from modelyard.llm.top_k_scan import FOUND, NO_SCORE, OVERFLOW, ROUNDING, TopKScan
 from modelyard.llm.vectors import one_per_id, padded_matrix
-from modelyard.operators.ordering import with_positions
+from modelyard.operators.ordering import running_sum, with_positions, with_running
 from modelyard.operators.sampling import sample_exactly
-from modelyard.plans.sizing import broadcast_if_small
+from modelyard.operators.scoring import broadcast_model
 from modelyard.plans.staging import stage
+from modelyard.sources.tables import no_rows
 
-# The vector components in a block of candidates. A block of queries has an eighth as many rows.
+# About how many vector components a task's candidates have, and a broadcast's queries.
 BLOCK_VALUES = 1 << 20
-# The axes are fitted on this many vectors at most. They affect the speed only, since any rotation is exact.
+BROADCAST_VALUES = 1 << 22
+# The axes are fitted on at most this many vectors and components. That affects the speed only: any rotation is exact.
 AXIS_SAMPLE = 4096
-_LEADING_ENERGY = 0.9
-_STRIP_ROWS = 512
-_VALUES_AT_ONCE = 1 << 20
-# Bounds are widened by this share, which is far more than floating point can lose.
-_ROUNDING = 1e-9
-# Below this product of two lengths, 64-bit arithmetic is safe.
-_SAFE_PRODUCT = 2.0**62
-# Stands, with its sign, for a score that a long can't hold.
-_OVERFLOW = 2**63 - 1
-_FOUND = "query_id bigint, vec_id bigint, score bigint"
-
-
-@dataclass(frozen=True)
-class TileSearch:
-    """Searches one block of candidates for one block of queries. ``rotation`` has the SVD's axes as columns."""
-
-    k: int
-    rotation: np.ndarray
-    leading: int
-
-    @classmethod
-    def fitted(cls, k: int, sample: np.ndarray) -> TileSearch:
-        axes, energy, _ = np.linalg.svd(sample.T @ sample, hermitian=True)
-        return cls(k, axes, int(np.cumsum(energy).searchsorted(_LEADING_ENERGY * energy.sum())) + 1)
-
-    def bounding(self, vectors: np.ndarray) -> np.ndarray:
-        """The leading coordinates and the length of the rest: the product of two such rows bounds the true one."""
-        rotated = vectors @ self.rotation
-        return np.column_stack([rotated[:, : self.leading], np.linalg.norm(rotated[:, self.leading :], axis=1)])
-
-    def search(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Each query's k best candidates among those that reach its ``floor``, as (query_id, vec_id, score)."""
-        candidates = candidates.sort_by([("norm", "descending"), ("id", "ascending")])
-        query_ids, ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-        query_norms, norms = queries["norm"].to_numpy(), candidates["norm"].to_numpy()
-        asked, offered = (padded_matrix(side["vector"], float, len(self.rotation)) for side in (queries, candidates))
-        left, right = (side.clip(-_SAFE_PRODUCT, _SAFE_PRODUCT).astype(np.int64) for side in (asked, offered))
-        asked_bounds, offered_bounds = self.bounding(asked), self.bounding(offered)
-        slack = _ROUNDING * query_norms * norms.max(initial=0)
-        floors = queries["floor"].to_numpy() - slack
-
-        best = np.empty((3, 0), np.int64)
-        start = 0
-        while start < len(ids) and len(active := np.flatnonzero(query_norms * norms[start] >= floors)):
-            # Short strips first, which raise the floors before much is computed.
-            stop = start + min(_STRIP_ROWS, start + self.k + 1)
-            rows, columns = np.nonzero(asked_bounds[active] @ offered_bounds[start:stop].T >= floors[active, None])
-            rows, columns = active[rows], start + columns
-            scores = _products(left, rows, right, columns)
-            for pair in np.flatnonzero(query_norms[rows] * norms[columns] >= _SAFE_PRODUCT):
-                scores[pair] = _large_product(asked[rows[pair]], offered[columns[pair]])
-            counts = (scores >= floors[rows]) & (query_ids[rows] != ids[columns])
-            best = np.hstack([best, np.stack([rows, ids[columns], scores])[:, counts]])
-
-            best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-            places = np.arange(best.shape[1]) - best[0].searchsorted(best[0])
-            full, _, last_scores = best[:, places == self.k - 1]
-            floors[full] = np.maximum(floors[full], last_scores - slack[full])
-            best, start = best[:, places < self.k], stop
-        return pa.table({"query_id": query_ids[best[0]], "vec_id": best[1], "score": best[2]})
+MAX_AXES = 2048
+_GROWTH = 8
 
 
 def top_inner_products(
-    queries: DataFrame, candidates: DataFrame, *, k: int, scale: float, block_values: int = BLOCK_VALUES
+    queries: DataFrame,
+    candidates: DataFrame,
+    *,
+    k: int,
+    scale: float,
+    block_values: int = BLOCK_VALUES,
+    broadcast_values: int = BROADCAST_VALUES,
 ) -> DataFrame:
     """For two tables of (vec_id, embedding), give each query's ``k`` best as (query_id, rank, vec_id, score).
 
     Each component x becomes floor(``scale`` * x), and the score is the integer inner product. Ranks count
     from 1, ties go to the smaller id, and a query never finds its own id. With fewer candidates it gets all.
-
-    Every query first searches the block of the longest candidates, and then goes only to the blocks whose
-    longest vector could still reach its k-th score. A task holds one block of each side.
+    How often a candidate is shuffled doesn't depend on the number of queries.
 
     Vectors that are null or have a null or non-finite part take no part. All others do, however long; the
     search fails if a score among a query's ``k`` best doesn't fit in a long. Shorter lists count as filled up
-    with zeros. Rows without id are left out; rows that share one count once, with their greatest usable
-    vector. Other columns are ignored, and an empty side gives no rows.
+    with zeros, and one with far more components than the others counts in full and costs only its own size.
+    Rows without id are left out; rows that share one count once, with their greatest usable vector. Other
+    columns are ignored, and an empty side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, candidates = _quantised(queries, scale), _quantised(candidates, scale)
-    (asked, query_width), (offered, width) = (
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)
+    offered, usual_size = candidates.agg(F.count("*"), F.percentile_approx(F.size("vector"), 0.9)).first()
+    width = min(usual_size or 1, MAX_AXES)
+    sample = sample_exactly(candidates.withColumn("vector", F.slice("vector", 1, width)), AXIS_SAMPLE, ["id"], 0)
+    scan = TopKScan.fitted(k, padded_matrix(sample.toArrow()["vector"], np.float64, width))
+
+    best = _ranked(no_rows(queries.sparkSession, FOUND), k)
+    for wave in _waves(candidates, offered, max(block_values // max(usual_size or 0, 32), k + 1)):
+        asking = _still_asking(queries, best, k, wave.agg(F.max("norm")).first()[0])
+        # A query takes room for its vector, padded to the axes, and for its ranking.
+        blocks = _in_blocks(asking, F.greatest(F.size("vector"), F.lit(width)) + 3 * k, broadcast_values)
+        if not (found := [_searched(wave, scan, block) for block in blocks]):
+            break
+        best = stage(_ranked(reduce(DataFrame.union, found, best.drop("rank")), k))
+
+    failure = F.raise_error(F.format_string("the score of vectors %d and %d overflows a long", "query_id", "vec_id"))
+    return best.withColumn("score", F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(failure))
+
+
+def _waves(candidates: DataFrame, count: int, block_rows: int) -> Iterator[DataFrame]:
+    """The candidates from the longest down, in staged waves. Each task's block is sorted by length too."""
+    if count > _GROWTH * block_rows:
+        ranked = with_positions(candidates, [], [F.desc("norm"), "id"])
+    else:
+        ranked = candidates.withColumn("position", F.lit(0))
+    start, rows = 0, _GROWTH * block_rows
+    while start < count:
+        wave = ranked.where(F.col("position").between(start, start + rows - 1)).drop("position")
+        tasks = max(math.ceil(min(rows, count - start) / block_rows), _GROWTH)
+        yield stage(wave.repartition(tasks, "id").sortWithinPartitions(F.desc("norm"), "id"))
+        start, rows = start + rows, rows * _GROWTH
+
+
+def _still_asking(queries: DataFrame, best: DataFrame, k: int, longest: float) -> DataFrame:
+    """The queries whose k-th score a candidate of this length may reach, with that ``last_score`` and ``last_id``."""
+    last = best.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("id", "last_score", "last_id")
+    known = queries.join(last, "id", "left").withColumns(
+        {"last_score": F.coalesce("last_score", F.lit(NO_SCORE)), "last_id": F.coalesce("last_id", F.lit(0))}
     )
-    width = max(query_width or 1, width or 1)
-    sample = sample_exactly(candidates, AXIS_SAMPLE, ["id"], 0).toArrow()
-    tiles = TileSearch.fitted(k, padded_matrix(sample["vector"], np.float64, width))
-
-    block_rows = max(block_values // max(width, 32), k + 1)
-    blocks, groups = math.ceil(offered / block_rows), max(math.ceil(8 * asked / block_rows), 1)
-    queries = queries.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))
-    ranked = with_positions(candidates, [], [F.desc("norm"), "id"])
-    ranked = ranked.withColumn("block", F.floor(F.col("position") / block_rows).cast("int")).drop("position")
-
-    def search(visiting: DataFrame, visited: DataFrame) -> DataFrame:
-        copies = visited.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        both = visiting.groupBy("group", "block").cogroup(copies.groupBy("group", "block"))
-        return both.applyInArrow(lambda left, right: tiles.search(left, right), _FOUND)
-
-    opening = queries.withColumns({"block": F.lit(0), "floor": F.lit(-math.inf)})
-    found = search(opening, ranked.where(F.col("block") == 0))
-    if blocks > 1:
-        found = stage(found)
-        floors = found.groupBy(F.col("query_id").alias("id")).agg(F.min("score").cast("double").alias("floor"))
-        longest = ranked.groupBy("block").agg(F.max("norm").alias("longest"))
-        visits = (
-            stage(queries.join(floors, "id"))
-            .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks - 1))))
-            .join(broadcast_if_small(longest), "block")
-            .where(F.col("norm") * F.col("longest") * (1 + _ROUNDING) >= F.col("floor"))
-        )
-        last_block = visits.agg(F.max("block")).first()[0] or 0
-        found = found.union(search(visits, ranked.where(F.col("block").between(1, last_block))))
+    reach = F.col("norm") * longest * (1 + ROUNDING)
+    return known.where(reach >= F.col("last_score"))
+
+
+def _in_blocks(rows: DataFrame, weight: Column, limit: int) -> Iterator[pa.Table]:
+    """Fetch all rows, one block at a time. A block weighs less than ``limit`` without its last row."""
+    numbered = stage(rows.withColumn("number", F.monotonically_increasing_id()))
+    summed = with_running(numbered, [], "number", before=running_sum(weight.cast("bigint"), inclusive=False))
+    blocks = stage(summed.select(*rows.columns, F.floor(F.col("before") / limit).alias("block")))
+    last = blocks.agg(F.coalesce(F.max("block"), F.lit(-1))).first()[0]
+    return filter(len, (blocks.where(F.col("block") == number).drop("block").toArrow() for number in range(last + 1)))
+
+
+def _searched(wave: DataFrame, scan: TopKScan, queries: pa.Table) -> DataFrame:
+    """What each task of a wave finds for a block of queries. It is staged, so that the block can be let go of."""
+    shipped = broadcast_model(partial(scan.search, queries.combine_chunks()))
+    found = stage(wave.mapInArrow(lambda batches: shipped.value(batches), FOUND))
+    shipped.destroy()
+    return found
 
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
-    failure = F.raise_error(F.format_string("the score of vectors %d and %d overflows a long", "query_id", "vec_id"))
-    return best.withColumn("score", F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(failure))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
@@ -157,16 +134,3 @@ def _quantised(embeddings: DataFrame, scale: float) -> DataFrame:
     whole = usable.withColumn("vector", F.transform("vector", floored)).withColumn("norm", once(norm))
     failure = F.raise_error(F.format_string("the length of vector %d overflows a double", "id"))
     return stage(whole.withColumn("norm", F.when(F.col("norm") < math.inf, F.col("norm")).otherwise(failure)))
-
-
-def _large_product(one: np.ndarray, other: np.ndarray) -> int:
-    """The product in integers of any size, held to ``_OVERFLOW`` on either side."""
-    return max(-_OVERFLOW, min(sum(int(x) * int(y) for x, y in zip(one, other)), _OVERFLOW))
-
-
-def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """The exact products of some pairs of rows, a bounded number at a time."""
-    scores, step = np.empty(len(rows), np.int64), max(_VALUES_AT_ONCE // left.shape[1], 1)
-    for pairs in (slice(start, start + step) for start in range(0, len(rows), step)):
-        scores[pairs] = np.einsum("ij,ij->i", left[rows[pairs]], right[columns[pairs]])
-    return scores

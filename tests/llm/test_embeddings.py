@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from modelyard.llm import jobs, sql, top_k
+from modelyard.llm import jobs, sql, top_k, top_k_scan
 from modelyard.llm.embedding_duplicates import SignHash, embedding_components
-from modelyard.llm.top_k import TileSearch, top_inner_products
+from modelyard.llm.top_k import top_inner_products
+from modelyard.llm.top_k_scan import NO_SCORE, TopKScan
 from tests.llm.corpus import smallest_linked, table, with_clashing_columns
 from tests.support import assert_same
 
@@ -77,13 +78,46 @@ def test_a_search_over_many_blocks_equals_brute_force_despite_ties(spark):
     assert_same(top_inner_products(rows.where("vec_id % 10 = 0"), rows, k=7, scale=4, block_values=32 * 200), expected)
 
 
+def plain_top(vectors: list[list[int]], queries: range, k: int) -> list[tuple]:
+    rows = []
+    for query in queries:
+        scores = (sum(x * y for x, y in zip(vectors[query], other)) for other in vectors)
+        ranked = sorted((-score, number) for number, score in enumerate(scores) if number != query)
+        rows += [(query, rank, number, -score) for rank, (score, number) in enumerate(ranked[:k], 1)]
+    return rows
+
+
+def whole_vectors(spark, vectors: list[list[int]]):
+    return table(spark, "embeddings", [(number, [*map(float, vector)]) for number, vector in enumerate(vectors)])
+
+
+def test_queries_come_in_bounded_blocks_and_only_to_the_waves_that_can_serve_them(spark, monkeypatch):
+    rng, sent, searched = np.random.default_rng(4), [], top_k._searched
+    vectors = (9 * rng.normal(size=(1000, 6)) * rng.lognormal(size=(1000, 1))).astype(int)
+    vectors[1::3], vectors[20] = vectors[1], 0
+    monkeypatch.setattr(top_k, "_searched", lambda *given: sent.append(len(given[2])) or searched(*given))
+    rows = whole_vectors(spark, vectors.tolist())
+    result = top_inner_products(rows.where("vec_id % 10 = 0"), rows, k=3, scale=1, block_values=320, broadcast_values=600)
+    assert_same(result, plain_top(vectors.tolist(), range(0, 1000, 10), 3))
+    assert sent[:3] == [40, 40, 20] and len(sent) == 5 and sum(sent[3:]) < 20
+
+
+def test_a_few_very_wide_vectors_count_in_full(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-9, 10, (60, 4)).tolist()
+    vectors[0], vectors[7], vectors[9] = [1] * 200_000, [0] * 199_999 + [500], [-9] * 4 + [2] * 70_000
+    rows = whole_vectors(spark, vectors)
+    assert_same(top_inner_products(rows, rows, k=2, scale=1), plain_top(vectors, range(60), 2))
+
+
 def test_the_bounds_spare_most_exact_products(monkeypatch):
     whole = np.floor(64 * unit(np.random.default_rng(3).normal(size=(8000, 64)))).astype(np.int64)
     rows = pa.table({"id": np.arange(8000), "vector": list(whole), "norm": np.linalg.norm(whole, axis=1)})
-    computed, products = [], top_k._products
-    monkeypatch.setattr(top_k, "_products", lambda *sides: computed.append(len(sides[1])) or products(*sides))
-    queries = rows[:50].append_column("floor", [np.full(50, -np.inf)])
-    assert len(TileSearch.fitted(5, whole.astype(float)).search(queries, rows)) == 250
+    computed, products = [], top_k_scan._products
+    monkeypatch.setattr(top_k_scan, "_products", lambda *sides: computed.append(len(sides[1])) or products(*sides))
+    queries = rows[:50].append_column("last_score", [[NO_SCORE] * 50]).append_column("last_id", [[0] * 50])
+    longest_first = rows.sort_by([("norm", "descending")]).to_batches()
+    assert sum(map(len, TopKScan.fitted(5, whole.astype(float)).search(queries, longest_first))) == 250
     assert sum(computed) < 0.05 * 50 * 8000
 
 
