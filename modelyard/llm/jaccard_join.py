@@ -1,14 +1,16 @@
 """An exact Jaccard self-join on word shingles, through a forest of count-vector R-trees.
 
 One tree can't hold a corpus, so the sets are dealt into shards of bounded size with a tree each, and
-shared cells (see ``Jaccard.cells``) tell which trees a set has to search. Every link between two
-different sets comes out of a tree search and is verified on the shingles themselves.
+shared cells (see ``Jaccard.cells``) tell which trees a set has to search. Links between
+different sets come out of a tree search and are verified on the shingles themselves.
 
 1. Equal sets are merged, and sets that share too few cells to have a partner are left out.
 2. Sets that share cells are put into the same shard, and each tree is joined with itself. A family
    too large for one shard is cut into pieces, and a few scouts of each piece also go to another.
 3. A set then searches every other tree in which it shares a cell with a set that it isn't yet
    connected to. The smaller component travels, so a huge group of near copies stays where it is.
+
+Counting links can't skip the pairs that are connected already. It skips those within a clique (see ``cliques``).
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.llm.batches import as_lists, chunked_udf
+from modelyard.llm.cliques import find_cliques
 from modelyard.llm.columns import whole_text
 from modelyard.llm.components import connected_components
 from modelyard.llm.count_tree import CountTree
@@ -39,6 +42,8 @@ _SCOUTS_PER_PIECE = 8
 _PIECES_PER_HUB = 8
 _CROWD_SAMPLING = 128
 _MOST_CROWDS = 100_000
+# Cliques are numbered above all sets, so single sets travel to a clique and never the other way.
+_FIRST_CLIQUE = 1 << 62
 _COUNTS = "id bigint, n_links bigint, doc_id bigint, root bigint"
 
 
@@ -93,8 +98,9 @@ def jaccard_link_counts(
     """For rows of (doc_id, text), give (doc_id, n_links): the other rows that each is directly linked with.
 
     Links are those of ``jaccard_components``. Each is verified once, in the tree of one of its two sets, and
-    counted there without being listed. Equal sets are compared as one, but n different near copies cost
-    n² comparisons, spread over bounded tasks.
+    counted there without being listed. Equal sets are compared as one, and the near copies that lie within half the
+    allowed distance of their group's pivot are counted together, in linear time. Looser copies are each compared
+    with their whole group, spread over bounded tasks.
 
     A row without id or without words links with nothing, and a tie links. Texts of any length count in full.
     A repeated row links with its repeats. Other columns are ignored, and no rows give no rows.
@@ -132,20 +138,32 @@ def _counted(docs: DataFrame, width: int, jaccard: Jaccard, shard_shingles: int)
     repeated = distinct.where(F.col("copies") > 1).select("digest", F.col("doc_id").alias("root"))
     links = join_lookup(rows.select("doc_id", "digest"), repeated, ["digest"]).select("doc_id", "root")
     postings = stage(_shared_cells(distinct, jaccard))
+
+    def with_texts(some: DataFrame) -> DataFrame:
+        return join_few(texts, distinct.select(*keys, "id", "copies").join(some, "id"), keys).drop("content")
+
     if not postings.isEmpty():
-        placed = stage(_deal_into_shards(postings, shard_shingles).withColumn("component", F.col("id")))
-        wanted = distinct.join(placed, "id", "left_semi").select(*keys, "id", "copies")
-        sets = join_few(texts, wanted, keys).drop("content").distinct()
-        away = _visits(postings, placed)
+        cliques = find_cliques(postings, with_texts, width, jaccard)
+        placed = _deal_into_shards(postings, shard_shingles).join(cliques, "id", "left")
+        placed = stage(placed.withColumn("component", F.coalesce(F.col("leader") + _FIRST_CLIQUE, "id")).drop("leader"))
+        sets = with_texts(placed.select("id")).distinct()
+        away = _visits(postings, placed.withColumn("rank", F.col("component")))
         tiles = _tiles(stage(away.union(placed.select(away.columns))), placed, shard_shingles)
         searches = join_lookup(tiles, sets, ["id"]).groupBy("shard", "part")
-        found = stage(searches.applyInArrow(lambda tile: _count(tile, width, jaccard), _COUNTS))
+        found = searches.applyInArrow(lambda tile: _count(tile, width, jaccard), _COUNTS)
+        found = stage(found.union(_count_cliques(distinct.join(cliques, "id"))))
         counts, links = counts.union(found.select("id", "n_links")), links.union(found.select("doc_id", "root"))
     totals = counts.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(distinct.select("id", "digest"), "id")
     linked = join_lookup(rows.select("doc_id", "size", "digest"), totals.where("n_links > 0"), ["digest"], "left")
     return linked.select("doc_id", "size", F.coalesce("n_links", F.lit(0)).alias("n_links")), links
 
 
+def _count_cliques(members: DataFrame) -> DataFrame:
+    """What ``_count`` would give for the pairs within each clique."""
+    totals = members.groupBy("leader").agg(F.sum("copies").alias("rows"), F.min("doc_id").alias("root"))
+    return join_lookup(members, totals, ["leader"]).select("id", F.col("rows") - F.col("copies"), "doc_id", "root")
+
+
 def _described(texts: DataFrame, keys: list[str], width: int, jaccard: Jaccard) -> DataFrame:
     """Each row's ``keys``, with a number as ``row`` and the size, digest and cells of its set; staged."""
     describe = chunked_udf(partial(_describe, width, jaccard), "size bigint, digest binary, cells array<bigint>")
@@ -219,7 +237,9 @@ def _links_from_trees(texts: DataFrame, postings: DataFrame, width: int, jaccard
 
     placed = sets.select("id", "family", "shard", "weight").join(known, "id", "left")
     placed = stage(placed.withColumn("component", F.coalesce("component", "id")))
-    visits = stage(_visits(postings, placed))
+    sizes = placed.groupBy("component").agg(F.count("*").alias("sets"))
+    ranked = join_lookup(placed, sizes, ["component"]).withColumn("rank", F.struct("sets", "component"))
+    visits = stage(_visits(postings, ranked))
     if visits.isEmpty():
         return known
     tiles = join_lookup(_tiles(visits, placed, limit), sets.select("id", "text"), ["id"])
@@ -244,14 +264,12 @@ def _deal_into_shards(postings: DataFrame, limit: int) -> DataFrame:
     return dealt.select("id", "weight", "family", shard_of(piece).alias("shard"), shard_of(hub).alias("scouted"))
 
 
-def _visits(postings: DataFrame, placed: DataFrame) -> DataFrame:
-    """(id, component, weight, shard) for the other shards where a set may meet one of a greater component.
+def _visits(postings: DataFrame, ranked: DataFrame) -> DataFrame:
+    """(id, component, weight, shard) for the other shards where a set may meet one of a greater ``rank``.
 
     The sets of a family's piece share most of their cells, so routes are worked out once for the piece.
     """
     piece = ["family", "shard"]
-    sizes = placed.groupBy("component").agg(F.count("*").alias("sets"))
-    ranked = join_lookup(placed, sizes, ["component"]).withColumn("rank", F.struct("sets", "component"))
     members = stage(postings.select("id", "cell").join(ranked, "id"))
 
     spread = members.groupBy("cell").agg(F.max("rank").alias("top"), (F.min("shard") < F.max("shard")).alias("spread"))
@@ -306,17 +324,17 @@ def _merge(components: np.ndarray, row: int, linked: np.ndarray) -> None:
 
 
 def _count(tile: pa.Table, width: int, jaccard: Jaccard) -> pa.Table:
-    """Count, at both ends, the links from a tile's probing sets to its indexed sets of greater id.
+    """Count, at both ends, the links from a tile's probing sets to its indexed sets of a greater ``component``.
 
     A set's ``root`` is the smallest document id that these links connect it to.
     """
     sets = shingle_sets(tile["text"].combine_chunks(), width)
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    ids, copies, components = (tile[name].to_numpy() for name in ("id", "copies", "component"))
     indexed = np.flatnonzero(tile["indexed"].to_numpy())
-    tree = CountTree([sets[row] for row in indexed], jaccard)
+    tree, hosts = CountTree([sets[row] for row in indexed], jaccard), components[indexed]
     counts, roots = np.zeros(len(tile), np.int64), tile["doc_id"].to_numpy().copy()
-    for row in np.flatnonzero(tile["probing"].to_numpy()):
-        found = indexed[tree.similar(sets[row], ids[indexed] > ids[row])]
+    for row in np.flatnonzero(tile["probing"].to_numpy() & (components < hosts.max())):
+        found = indexed[tree.similar(sets[row], hosts > components[row])]
         counts[row] += copies[found].sum()
         counts[found] += copies[row]
         _merge(roots, row, found)

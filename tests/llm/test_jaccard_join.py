@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from modelyard.llm import jobs, sql
+from modelyard.llm.cliques import find_cliques, is_near, majority
 from modelyard.llm.components import connected_components
 from modelyard.llm.count_tree import CountTree
 from modelyard.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_link_counts, jaccard_links
@@ -79,6 +80,44 @@ def test_groups_that_span_many_shards_lose_no_link(spark, width, similarity):
     assert_same(both, [(number, len(sets[number]), root, degrees[number]) for number, root in expected.items()])
 
 
+def replaced(rng: random.Random, words: list[str], edits: int) -> str:
+    changes = dict(zip(rng.sample(range(len(words)), edits), random_words(rng, edits)))
+    return " ".join(changes.get(at, word) for at, word in enumerate(words))
+
+
+def test_links_within_between_and_around_cliques_equal_brute_force(spark, monkeypatch):
+    rng, cliques = random.Random(6), []
+    words = random_words(rng, 210)
+    originals = [words[:200], words[6:206], random_words(rng, 150)]
+    texts = [replaced(rng, original, edits) for original in originals for edits in [1] * 170 + [2, 3, 5] * 10]
+    rows = list(enumerate(rng.sample(texts + texts[::9], len(texts) + len(texts[::9]))))
+    rows += rows[:20]
+    sets = [plain_shingles(text, 3) for _, text in rows]
+    links = [(a, b) for a, b in combinations(range(len(rows)), 2) if is_similar(sets[a], sets[b], 0.9)]
+    roots = smallest_linked({number for number, _ in rows}, [(rows[a][0], rows[b][0]) for a, b in links])
+    degrees = Counter(chain.from_iterable(links))
+
+    def recorded(*arguments):
+        cliques.append(find_cliques(*arguments))
+        return cliques[-1]
+
+    monkeypatch.setattr("modelyard.llm.jaccard_join.find_cliques", recorded)
+    result = jaccard_links(table(spark, "documents", rows), width=3, similarity=0.9, shard_shingles=40_000)
+    assert_same(result, [(n, len(sets[at]), roots[n], degrees[at]) for at, (n, _) in enumerate(rows)])
+    assert cliques[0].count() >= 150
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.9])
+def test_all_sets_near_one_pivot_are_similar(similarity):
+    rng, jaccard = random.Random(7), Jaccard.at_least(similarity)
+    words = random_words(rng, 160)
+    texts = [replaced(rng, words[: rng.randint(150, 160)], rng.randint(0, 4) ** 2) for _ in range(120)]
+    sets = shingle_sets(pa.array(texts), 3)
+    near = [plain_shingles(text, 3) for text, own in zip(texts, sets) if is_near(own, majority(sets), jaccard)]
+    assert 10 < len(near) < len(texts)
+    assert all(is_similar(one, other, similarity) for one, other in combinations(near, 2))
+
+
 def test_texts_reach_their_trees_when_their_ids_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr("modelyard.llm.jaccard_join.join_few", partial(join_few, max_bytes=0))
     words = random_words(random.Random(4), 200)
