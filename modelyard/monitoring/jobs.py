@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.monitoring import api, benchmarks, dashboard, hardware, owners, utilisation
-from modelyard.monitoring.grid import EVERY_MINUTE, Grid, instant_values, is_counter, rates, series_for
+from modelyard.monitoring.grid import (
+    EVERY_MINUTE,
+    LOOKBACK_SECONDS,
+    Grid,
+    instant_values,
+    is_counter,
+    rates,
+    series_for,
+)
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
 from modelyard.monitoring.series import SOURCE, with_label_text
 from modelyard.monitoring.store import PointTable, SeriesTable
@@ -20,19 +28,34 @@ from modelyard.sources.exports import write_json
 from modelyard.sources.tables import read_table
 
 
-def _samples(spark: SparkSession, data: str, series: str | None = None) -> DataFrame:
-    return read_table(spark, data, "metric_samples") if series is None else SeriesTable(spark, series).read()
+def _samples(
+    spark: SparkSession,
+    data: str,
+    series: str | None = None,
+    grid: Grid = EVERY_MINUTE,
+    lookback_seconds: int = LOOKBACK_SECONDS,
+) -> DataFrame:
+    if series is None:
+        return read_table(spark, data, "metric_samples")
+    return SeriesTable(spark, series).read(grid, lookback_seconds)
 
 
 def metric_ingest(
-    spark: SparkSession, data: str, output: str | None = None, rules: tuple[RelabelRule, ...] = DEFAULT_RULES
+    spark: SparkSession,
+    data: str,
+    output: str | None = None,
+    rules: tuple[RelabelRule, ...] = DEFAULT_RULES,
+    compact: bool = False,
 ) -> DataFrame:
     """Relabel scraped samples, merge repeats and store them in the table ``series``.
 
-    Returns one row per stored sample; a null value marks the end of a series.
+    With ``compact``, the hours that several loads wrote to are then merged, so that charts read one row per series
+    and hour. Returns one row per stored sample; a null value marks the end of a series.
     """
     table = SeriesTable(spark, f"{output_folder(spark, output, 'metric_ingest')}/series", rules)
     table.load(_samples(spark, data))
+    if compact:
+        table.compact()
     return table.samples()
 
 
@@ -40,7 +63,7 @@ def metric_instant_values(
     spark: SparkSession, data: str, grid: Grid = EVERY_MINUTE, series: str | None = None
 ) -> DataFrame:
     """Give every series its current value at each step, so that series scraped at different moments line up."""
-    values = instant_values(with_label_text(series_for(_samples(spark, data, series), grid)), grid)
+    values = instant_values(with_label_text(series_for(_samples(spark, data, series, grid), grid)), grid)
     return values.select(*SOURCE, "label_text", "step", "sample_ts", "value")
 
 
@@ -52,7 +75,8 @@ def counter_rates(
     series: str | None = None,
 ) -> DataFrame:
     """Turn every counter into rates per second over the last one and five minutes, allowing for restarts."""
-    counters = series_for(_samples(spark, data, series).where(is_counter()), grid, lookback_seconds=max(ranges))
+    samples = _samples(spark, data, series, grid, max(ranges))
+    counters = series_for(samples.where(is_counter()), grid, lookback_seconds=max(ranges))
     per_second = rates(with_label_text(counters), F.lit(list(ranges)), grid)
     return per_second.select(*SOURCE, "label_text", "range_seconds", "step", "rate")
 
@@ -61,35 +85,35 @@ def api_request_rates(
     spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
 ) -> DataFrame:
     """Chart requests per second by outcome, status code and endpoint, and the handling time per second."""
-    return api.REQUEST_RATES.draw(_samples(spark, data, series), job, grid)
+    return api.REQUEST_RATES.draw(_samples(spark, data, series, grid), job, grid)
 
 
 def api_p95_latency(
     spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
 ) -> DataFrame:
     """Chart the time within which each endpoint answered 95% of the last five minutes' requests."""
-    return api.P95_LATENCY.draw(_samples(spark, data, series), job, grid)
+    return api.P95_LATENCY.draw(_samples(spark, data, series, grid), job, grid)
 
 
 def api_slow_request_share(
     spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
 ) -> DataFrame:
     """Chart the percentage of each endpoint's requests that took over five seconds."""
-    return api.SLOW_REQUEST_SHARE.draw(_samples(spark, data, series), job, grid)
+    return api.SLOW_REQUEST_SHARE.draw(_samples(spark, data, series, grid), job, grid)
 
 
 def api_mean_duration(
     spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
 ) -> DataFrame:
     """Chart each endpoint's handling time per request, over all instances together."""
-    return api.MEAN_DURATION.draw(_samples(spark, data, series), job, grid)
+    return api.MEAN_DURATION.draw(_samples(spark, data, series, grid), job, grid)
 
 
 def api_errors_by_endpoint(
     spark: SparkSession, data: str, job: str = api.API_JOB, grid: Grid = EVERY_MINUTE, series: str | None = None
 ) -> DataFrame:
     """Chart errors per second, and as a percentage of requests, for the endpoints that count any."""
-    return api.ERRORS_BY_ENDPOINT.draw(_samples(spark, data, series), job, grid)
+    return api.ERRORS_BY_ENDPOINT.draw(_samples(spark, data, series, grid), job, grid)
 
 
 def api_dashboard_refresh(
@@ -102,7 +126,7 @@ def api_dashboard_refresh(
 ) -> DataFrame:
     """Compute all ten API panels in one pass and replace the grid's time range in the table ``points/JOB``."""
     table = PointTable(spark, f"{output_folder(spark, output, 'api_dashboard')}/points/{job}")
-    table.refresh(api.DASHBOARD.draw(_samples(spark, data, series), job, grid), grid)
+    table.refresh(api.DASHBOARD.draw(_samples(spark, data, series, grid), job, grid), grid)
     return table.read()
 
 
@@ -114,7 +138,7 @@ def cluster_gpu_usage(
     series: str | None = None,
 ) -> DataFrame:
     """Chart per resource pool how many GPUs are busy and how hard they and their memory work."""
-    gpus = hardware.hardware_series(_samples(spark, data, series), hardware.GPU_METRICS, grid, pools)
+    gpus = hardware.hardware_series(_samples(spark, data, series, grid), hardware.GPU_METRICS, grid, pools)
     return hardware.gpu_usage(gpus, grid)
 
 
@@ -126,7 +150,8 @@ def cluster_cpu_memory_usage(
     series: str | None = None,
 ) -> DataFrame:
     """Chart each resource pool's share of the cluster's cores and its use of its own memory."""
-    machines = stage(hardware.hardware_series(_samples(spark, data, series), hardware.CPU_MEMORY_METRICS, grid, pools))
+    samples = _samples(spark, data, series, grid)
+    machines = stage(hardware.hardware_series(samples, hardware.CPU_MEMORY_METRICS, grid, pools))
     return hardware.cpu_memory_usage(machines, grid)
 
 
@@ -138,7 +163,7 @@ def cluster_free_disk(
     series: str | None = None,
 ) -> DataFrame:
     """Chart the percentage of disk space that is free in each resource pool."""
-    disks = hardware.hardware_series(_samples(spark, data, series), hardware.DISK_METRICS, grid, pools)
+    disks = hardware.hardware_series(_samples(spark, data, series, grid), hardware.DISK_METRICS, grid, pools)
     return hardware.free_disk(disks, grid)
 
 
@@ -150,7 +175,7 @@ def hardware_gauges(
     series: str | None = None,
 ) -> DataFrame:
     """Reduce the hardware charts over a time range to five gauges per pool, and say which are in alert."""
-    return hardware.gauges(_samples(spark, data, series), pools, grid)
+    return hardware.gauges(_samples(spark, data, series, grid), pools, grid)
 
 
 def hardware_dashboard_refresh(
@@ -174,7 +199,7 @@ def hardware_dashboard_refresh(
     if series is None:
         stored.load(_samples(spark, data))
     table = PointTable(spark, f"{folder}/points/{dashboard.selection_name(pools, selection)}")
-    table.refresh(dashboard.hardware_points(stored.read(), pools, selection, grid), grid)
+    table.refresh(dashboard.hardware_points(stored.read(grid), pools, selection, grid), grid)
     return table.read(grid)
 
 
@@ -191,9 +216,10 @@ def gpu_usage_by_owner(
 
     A GPU that is scraped twice counts with its sum or, with ``strict``, fails the job.
     """
+    samples = _samples(spark, data, series, grid)
     if strict:
-        owners.require_no_conflicts(owners.match_conflicts(_samples(spark, data, series), grid, hardware.GPU_METRICS))
-    return owners.gpu_use(_samples(spark, data, series), pools, selection, grid)
+        owners.require_no_conflicts(owners.match_conflicts(samples, grid, hardware.GPU_METRICS))
+    return owners.gpu_use(samples, pools, selection, grid)
 
 
 def cpu_usage_by_owner(
@@ -210,8 +236,8 @@ def cpu_usage_by_owner(
     """
     if strict:
         links = [owners.ALLOCATION_TO_EXPERIMENT.metric]
-        owners.require_no_conflicts(owners.match_conflicts(_samples(spark, data, series), grid, links))
-    return owners.cpu_use(_samples(spark, data, series), selection, grid)
+        owners.require_no_conflicts(owners.match_conflicts(_samples(spark, data, series, grid), grid, links))
+    return owners.cpu_use(_samples(spark, data, series, grid), selection, grid)
 
 
 def metric_match_conflicts(
@@ -221,7 +247,7 @@ def metric_match_conflicts(
 
     With ``strict`` the job fails instead, naming the earliest conflict.
     """
-    conflicts = owners.match_conflicts(_samples(spark, data, series), grid)
+    conflicts = owners.match_conflicts(_samples(spark, data, series, grid), grid)
     if strict:
         owners.require_no_conflicts(conflicts)
     return conflicts

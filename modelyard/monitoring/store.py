@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.arithmetic import floor_divide
-from modelyard.monitoring.grid import EVERY_MINUTE, Grid
+from modelyard.monitoring.grid import EVERY_MINUTE, LOOKBACK_SECONDS, Grid
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule
 from modelyard.monitoring.series import HOUR, SERIES_SCHEMA, merge_series, to_samples, to_series
-from modelyard.sources.batched import BatchTable
+from modelyard.sources.hourly import HourlyTable
 from modelyard.sources.storage import Folder
 from modelyard.sources.tables import no_rows
 
@@ -21,32 +22,45 @@ _MANIFEST = "_hours.json"
 
 
 class SeriesTable:
-    """Series rows in folders ``batch=N/hour=H``, sorted by metric: a chart reads its own hours and metrics only.
+    """Series rows in an ``HourlyTable``, sorted by metric: a chart lists and reads its own hours and metrics only.
 
     A load only adds files, so its cost doesn't depend on what is stored. A series may thus have several
-    rows for an hour, which the charts merge.
+    rows for an hour, which the charts merge until ``compact`` has done so for good.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: tuple[RelabelRule, ...] = DEFAULT_RULES):
-        self._table = BatchTable(spark, path)
+        self._table = HourlyTable(spark, path, SERIES_SCHEMA)
         self._rules = rules
 
     def load(self, samples: DataFrame, batch_id: int | None = None) -> None:
         """Add raw samples, as a stream's batch or as the next one. Repeated samples change nothing."""
-        batch_id = max(self._table.batch_ids(), default=-1) + 1 if batch_id is None else batch_id
-        # Ranges give each task few hours to write, and still split an hour or a metric of any size.
-        order = "hour", "metric", "job", F.xxhash64("instance", F.map_entries("labels"))
-        series = to_series(samples, self._rules).repartitionByRange(*order).sortWithinPartitions(*order)
-        self._table.write(series, batch_id, folders=["hour"])
+        batch_id = self._table.last_batch() + 1 if batch_id is None else batch_id
+        self._table.add(_laid_out(to_series(samples, self._rules)), batch_id)
 
-    def read(self) -> DataFrame:
-        """The stored rows, which every chart takes in place of raw samples."""
-        return self._table.read(SERIES_SCHEMA)
+    def compact(self, grid: Grid = EVERY_MINUTE) -> list[int]:
+        """Give every series one row in each of a grid's hours, and say which hours had to be rewritten for that.
+
+        A stream leaves a row per series and batch, with all its labels. Charts are the same before and after,
+        and samples that come later are added as ever.
+        """
+        return self._table.compact(grid.hours(), lambda parts: _laid_out(merge_series(parts)))
+
+    def read(self, grid: Grid = EVERY_MINUTE, lookback_seconds: int = LOOKBACK_SECONDS) -> DataFrame:
+        """The stored rows that the steps of a grid need, which every chart takes in place of raw samples."""
+        return self._table.scan([*chain(*self._table.parts(grid.hours(lookback_seconds)).values())])
 
     def samples(self) -> DataFrame:
         """One row per stored sample: job, instance, metric, label_text, ts and value."""
-        series = merge_series(self.read()) if len(self._table.batch_ids()) > 1 else self.read()
-        return to_samples(series).drop("labels")
+        hours = self._table.parts(EVERY_MINUTE.hours()).values()
+        merged = self._table.scan([parts[0] for parts in hours if len(parts) == 1])
+        scattered = self._table.scan([part for parts in hours if len(parts) > 1 for part in parts])
+        return to_samples(merged.unionByName(merge_series(scattered))).drop("labels")
+
+
+def _laid_out(series: DataFrame) -> DataFrame:
+    # Ranges give each task few hours to write, and still split an hour or a metric of any size.
+    order = "hour", "metric", "job", F.xxhash64("instance", F.map_entries("labels"))
+    return series.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 class PointTable:

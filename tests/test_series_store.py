@@ -12,8 +12,10 @@ import pytest
 from modelyard.monitoring import jobs, sql
 from modelyard.monitoring.grid import Grid
 from modelyard.monitoring.hardware import GPU_USE
-from modelyard.monitoring.store import PointTable
-from modelyard.sources.tables import literal_rows
+from modelyard.monitoring.series import to_series
+from modelyard.monitoring.store import PointTable, SeriesTable
+from modelyard.sources.storage import Folder
+from modelyard.sources.tables import literal_rows, read_table
 from tests import odd_rows
 from tests.odd_rows import NINE, samples_of
 from tests.support import assert_same
@@ -82,6 +84,84 @@ def test_a_selection_has_its_own_lines_and_its_own_table(spark, series, output):
     assert not Path(output, "points/all").exists()
 
 
+@pytest.fixture
+def readings(spark, new_dataset):
+    """Makes raw samples of one series from its values by minute."""
+
+    def make(values: dict[int, float]):
+        rows = samples_of(GPU_USE, {"resource_pool": "a"}, {60 * minute: value for minute, value in values.items()})
+        return read_table(spark, new_dataset().add("metric_samples", rows).path, "metric_samples")
+
+    return make
+
+
+def assert_stored(table: SeriesTable, values: dict[int, float]) -> None:
+    expected = [(NINE + timedelta(minutes=minute), value) for minute, value in values.items()]
+    assert_same(table.samples().select("ts", "value"), expected)
+
+
+def test_compaction_merges_scattered_hours_and_later_samples_still_count(spark, readings, output):
+    table = SeriesTable(spark, output)
+    for values in ({10: 1.0, 70: 2.0}, {10: 5.0, 20: 3.0, 80: 4.0}, {130: 6.0}):
+        table.load(readings(values))
+    assert table.compact(minutes(0, 60)) == [NINE_HOUR]
+    assert table.compact() == [NINE_HOUR + 1] and table.compact() == []
+    assert table.read().count() == 3
+    assert_stored(table, stored := {10: 5.0, 20: 3.0, 70: 2.0, 80: 4.0, 130: 6.0})
+
+    table.load(readings({10: 0.0, 30: 7.0}))
+    assert_stored(table, stored | {30: 7.0})
+    assert table.compact() == [NINE_HOUR] and len(table.read(minutes(10, 60)).inputFiles()) == 1
+    assert_stored(table, stored | {30: 7.0})
+    assert spark.read.parquet(output).count() == 6
+
+
+def test_a_read_lists_its_own_hours_only(spark, readings, output):
+    table = SeriesTable(spark, output)
+    with pytest.raises(LookupError):
+        table.read()
+    table.load(readings({-50: 1.0, 10: 2.0, 70: 3.0, 130: 4.0}))
+    listed = {Path(uri).parent.name for uri in table.read(minutes(60, 120)).inputFiles()}
+    assert listed == {f"hour={NINE_HOUR}", f"hour={NINE_HOUR + 1}"}
+    assert jobs.cluster_gpu_usage(spark, "unused", grid=minutes(600, 660), series=output).count() == 0
+
+
+def test_batches_without_an_index_are_refused_until_a_load_indexes_them(spark, readings, output):
+    to_series(readings({10: 1.0})).write.partitionBy("hour").parquet(f"{output}/batch=0")
+    table = SeriesTable(spark, output)
+    with pytest.raises(LookupError, match="no index"):
+        table.read()
+    table.load(readings({}))
+    assert_stored(table, {10: 1.0})
+
+
+def test_a_write_that_fails_after_indexing_leaves_no_trace(spark, readings, output, monkeypatch):
+    table, publish_text = SeriesTable(spark, output), Folder.publish_text
+    table.load(readings({10: 1.0}))
+    table.load(readings({20: 2.0}))
+
+    def failing(*arguments):
+        publish_text(*arguments)
+        raise OSError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "publish_text", failing)
+        for write in (table.compact, lambda: table.load(readings({30: 3.0}))):
+            with pytest.raises(OSError):
+                write()
+    table.load(readings({70: 4.0}))
+    assert_stored(table, {10: 1.0, 20: 2.0, 70: 4.0})
+
+
+def test_compacted_series_give_the_same_samples_and_long_rates(spark, data, new_dataset, output):
+    samples = data.table("metric_samples")
+    jobs.metric_ingest(spark, new_dataset().add("metric_samples", samples[::2]).path, output)
+    assert_same(jobs.metric_ingest(spark, data.path, output, compact=True), data.sql(sql.MERGED_SAMPLES))
+    stored = jobs.counter_rates(spark, "unused", [7200], minutes(70, 72), f"{output}/series")
+    assert stored.count() > 0
+    assert_same(stored, jobs.counter_rates(spark, data.path, [7200], minutes(70, 72)))
+
+
 def test_a_refresh_replaces_its_range_and_writes_no_other_hour(spark, output):
     def points(name: str, *times: int) -> list[tuple]:
         return [(name, NINE + timedelta(minutes=time)) for time in times]
