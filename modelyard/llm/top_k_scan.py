@@ -24,7 +24,7 @@ ROUNDING = 1e-9
 OVERFLOW = 2**63 - 1
 # The score to beat of a query that hasn't found k candidates yet.
 NO_SCORE = -(2**63)
-_LEADING_ENERGY = 0.9
+_LEADING_ENERGY = 0.97
 _QUERY_ROWS = 2048
 _STRIP_ROWS = 512
 _VALUES_AT_ONCE = 1 << 20
@@ -126,12 +126,13 @@ class _Ranking:
         return np.where(self._last_scores > -OVERFLOW, floors, -np.inf)
 
     def _keep(self, entries: np.ndarray) -> None:
-        best = np.hstack([self._best, entries])
+        is_changed = np.isin(self._best[0], entries[0], kind="table")
+        best = np.hstack([self._best[:, is_changed], entries])
         best = best[:, np.lexsort((best[1], -best[2], best[0]))]
         places = np.arange(best.shape[1]) - best[0].searchsorted(best[0])
         full, last_ids, last_scores = best[:, places == self._k - 1]
         self._last_ids[full], self._last_scores[full] = last_ids, last_scores
-        self._best = best[:, places < self._k]
+        self._best = np.hstack([self._best[:, ~is_changed], best[:, places < self._k]])
 
 
 def _scores(left: _Block, rows: np.ndarray, right: _Block, columns: np.ndarray) -> np.ndarray:

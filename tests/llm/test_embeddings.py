@@ -97,7 +97,8 @@ def test_queries_come_in_bounded_blocks_and_only_to_the_waves_that_can_serve_the
     vectors[1::3], vectors[20] = vectors[1], 0
     monkeypatch.setattr(top_k, "_searched", lambda *given: sent.append(len(given[2])) or searched(*given))
     rows = whole_vectors(spark, vectors.tolist())
-    result = top_inner_products(rows.where("vec_id % 10 = 0"), rows, k=3, scale=1, block_values=320, broadcast_values=600)
+    queries = rows.where("vec_id % 10 = 0")
+    result = top_inner_products(queries, rows, k=3, scale=1, block_values=320, broadcast_values=600)
     assert_same(result, plain_top(vectors.tolist(), range(0, 1000, 10), 3))
     assert sent[:3] == [40, 40, 20] and len(sent) == 5 and sum(sent[3:]) < 20
 
