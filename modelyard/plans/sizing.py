@@ -50,13 +50,35 @@ def join_few(rows: DataFrame, few: DataFrame, keys: Sequence[str], max_bytes: in
     staged, size = _measured(few)
     if size <= max_bytes:
         return rows.join(F.broadcast(staged), list(keys))
+    return rows.join(*_key_filter(staged, keys), "left_semi").join(staged, list(keys))
+
+
+def without_few(
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """The heavy ``rows`` that none of the ``few`` names, without shuffling most of them.
+
+    If ``few`` is too large to broadcast, ``rows`` is read twice, and only those that pass the Bloom filter of
+    ``join_few`` are shuffled for the exact test. Rows with a null key stay.
+    """
+    staged, size = _measured(few.select(*keys))
+    if size <= max_bytes:
+        return rows.join(F.broadcast(staged), list(keys), "left_anti")
+    # Equal numbers of different types have different hashes.
+    as_in_rows = staged.select(*[F.col(key).try_cast(rows.select(key).schema[0].dataType).alias(key) for key in keys])
+    key_filter = _key_filter(as_in_rows, keys)
+    suspects = rows.join(*key_filter, "left_semi")
+    return suspects.join(staged, list(keys), "left_anti").unionByName(rows.join(*key_filter, "left_anti"))
+
+
+def _key_filter(few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A Bloom filter of the keys, marked for broadcast, and the join condition under which a row may have one."""
     word = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_WORDS))
     places = [F.shiftright(F.xxhash64(*keys), shift).bitwiseAND(63).cast("int") for shift in (32, 38, 44, 50)]
     bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
     mask = reduce(lambda some, other: some.bitwiseOR(other), bits)
-    bloom = staged.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(bloom), may_match, "left_semi").join(staged, list(keys))
+    bloom = few.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return F.broadcast(bloom), (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(mask) == mask)
 
 
 def _measured(rows: DataFrame) -> tuple[DataFrame, int]:

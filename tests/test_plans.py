@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard.cli import all_jobs
 from modelyard.operators.ordering import running_count, running_max, with_running
-from modelyard.plans.sizing import broadcast_if_small
+from modelyard.plans.sizing import broadcast_if_small, without_few
 from modelyard.plans.staging import stage, stage_with_total
 from modelyard.sources.storage import Folder
 from tests.support import assert_same, tuples
@@ -113,3 +113,11 @@ def test_an_exporting_job_can_be_run_again_after_a_stop_between_writes(spark, gi
         patch.setattr(Folder, "publish", publish_then_stop)
         all_jobs()[job](spark, str(given), output)
     assert_same(*(tuples(all_jobs()[job](spark, str(given), output)) for _ in range(2)))
+
+
+@pytest.mark.parametrize(("max_bytes", "filter_words"), [(1 << 20, 1 << 21), (0, 1 << 21), (0, 4)])
+def test_dropping_a_few_is_exact_however_full_the_filter_is(spark, monkeypatch, max_bytes, filter_words):
+    monkeypatch.setattr("modelyard.plans.sizing._FILTER_WORDS", filter_words)
+    rows = spark.range(600).selectExpr("nullif(int(id % 300), 0) AS key", "id AS _word", "id AS _bits")
+    kept = without_few(rows, spark.range(0, 400, 3).toDF("key"), ["key"], max_bytes)
+    assert sorted(row["_word"] for row in kept.collect()) == [n for n in range(600) if n % 3 or n % 300 == 0]
