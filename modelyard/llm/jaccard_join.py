@@ -32,7 +32,7 @@ from modelyard.llm.count_tree import CountTree
 from modelyard.llm.shingles import BANDS, Jaccard, shingle_sets
 from modelyard.operators.joins import join_lookup
 from modelyard.operators.sampling import random_bits, uniform
-from modelyard.plans.sizing import broadcast_if_small, join_few
+from modelyard.plans.sizing import broadcast_if_small, join_few, without_few
 from modelyard.plans.staging import stage, stage_with_total
 
 SHARD_SHINGLES = 1 << 20
@@ -67,11 +67,11 @@ def jaccard_components(
 
     firsts = sets.groupBy("digest").agg(F.min(F.struct("id", "row")).alias("first"), F.count("*").alias("copies"))
     repeated = join_lookup(sets.select("row", "id", "digest"), firsts.where(F.col("copies") > 1), ["digest"])
-    copies = broadcast_if_small(
+    copies = stage(
         repeated.where(F.col("row") != F.col("first.row")).select("row", "id", F.col("first.id").alias("first"))
     )
     links = copies.select("id", "first")
-    postings = stage(_shared_cells(sets.join(copies, "row", "left_anti"), jaccard))
+    postings = stage(_shared_cells(without_few(sets, copies, ["row"]), jaccard))
     if not postings.isEmpty():
         links = links.union(_links_from_trees(texts, postings, width, jaccard, shard_shingles))
     return rows.join(connected_components(links), "id", "left").select(
@@ -89,7 +89,7 @@ def drop_near_duplicates(docs: DataFrame, *, width: int = 5, similarity: float =
     """
     components = jaccard_components(docs, width=width, similarity=similarity)
     later = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(broadcast_if_small(later), "doc_id", "left_anti")
+    return without_few(docs, later, ["doc_id"])
 
 
 def jaccard_link_counts(

@@ -17,7 +17,7 @@ from modelyard.llm.components import connected_components
 from modelyard.llm.count_tree import CountTree
 from modelyard.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_link_counts, jaccard_links
 from modelyard.llm.shingles import BANDS, Jaccard, shingle_sets
-from modelyard.plans.sizing import join_few
+from modelyard.plans.sizing import join_few, without_few
 from modelyard.sources.tables import literal_rows
 from tests.llm.corpus import random_words, smallest_linked, table, with_clashing_columns
 from tests.support import assert_same
@@ -171,6 +171,12 @@ def test_dropping_keeps_whole_rows_and_takes_an_empty_table(spark):
     assert jaccard_links(table(spark, "documents", [])).count() == 0
 
 
+def test_dropping_works_when_the_copies_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("modelyard.llm.jaccard_join.without_few", partial(without_few, max_bytes=0))
+    docs = with_clashing_columns(table(spark, "documents", [(2, "same"), (1, "same"), (3, None), (None, "same")]))
+    assert_same(drop_near_duplicates(docs), docs.where("doc_id is distinct from 2"))
+
+
 def test_components_of_long_chains_and_large_stars(spark, many_partitions):
     chain = random.Random(3).sample(range(-500, 500), 1000)
     links = [*zip(chain, chain[1:]), *((9000, leaf) for leaf in range(2000, 5000)), (7, 7), (None, 1500)]
