@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import once, total
 from modelyard.llm.top_k_scan import FOUND, NO_SCORE, OVERFLOW, ROUNDING, TopKScan
 from modelyard.llm.vectors import one_per_id, padded_matrix
-from modelyard.operators.ordering import running_sum, with_positions, with_running
+from modelyard.operators.ordering import BLOCK_BITS, with_positions
 from modelyard.operators.sampling import sample_exactly
 from modelyard.operators.scoring import broadcast_model
 from modelyard.plans.staging import stage
@@ -102,12 +102,27 @@ def _still_asking(queries: DataFrame, best: DataFrame, k: int, longest: float) -
 
 
 def _in_blocks(rows: DataFrame, weight: Column, limit: int) -> Iterator[pa.Table]:
-    """Fetch all rows, one block at a time. A block weighs less than ``limit`` without its last row."""
-    numbered = stage(rows.withColumn("number", F.monotonically_increasing_id()))
-    summed = with_running(numbered, [], "number", before=running_sum(weight.cast("bigint"), inclusive=False))
-    blocks = stage(summed.select(*rows.columns, F.floor(F.col("before") / limit).alias("block")))
-    last = blocks.agg(F.coalesce(F.max("block"), F.lit(-1))).first()[0]
-    return filter(len, (blocks.where(F.col("block") == number).drop("block").toArrow() for number in range(last + 1)))
+    """Fetch all rows, one block at a time. A block weighs less than ``limit`` without its last row.
+
+    Short runs of rows are cut into pieces of at most that weight, and consecutive pieces share a block while they fit.
+    """
+    numbered = stage(rows.withColumns({"number": F.monotonically_increasing_id(), "weight": weight}))
+    run = F.shiftright("number", BLOCK_BITS)
+    before = F.sum("weight").over(Window.partitionBy(run).orderBy("number")) - F.col("weight")
+    cut = numbered.select("number", "weight", F.floor(before / limit).alias("piece"))
+    pieces = cut.groupBy(run, "piece").agg(F.max("number").alias("last"), F.sum("weight").alias("weight"))
+
+    def fetched(first: int, last: int) -> pa.Table:
+        return numbered.where(F.col("number").between(first, last)).select(rows.columns).toArrow()
+
+    first, last, held = 0, -1, 0
+    for piece in pieces.orderBy("last").toLocalIterator():
+        if held and held + piece.weight > limit:
+            yield fetched(first, last)
+            first, held = last + 1, 0
+        last, held = piece.last, held + piece.weight
+    if held:
+        yield fetched(first, last)
 
 
 def _searched(wave: DataFrame, scan: TopKScan, queries: pa.Table) -> DataFrame:
