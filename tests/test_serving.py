@@ -85,7 +85,9 @@ def test_drift_equals_comparing_whole_distributions(spark, data):
         for key, batch in batches.items()
         for feature, test in enumerate(drift_tests(reference, batch))
     ]
-    assert_same(jobs.request_drift_batches(spark, data.path), expected)
+    tests = jobs.request_drift_batches(spark, data.path)
+    assert_same(tests, expected)
+    assert_same(tests, data.sql(sql.DRIFT_TESTS))
 
 
 def test_there_is_no_drift_test_without_a_reference(spark, data):
