@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -64,7 +64,7 @@ class HourlyTable:
         if not self._folder.exists(name := f"batch={batch_id}"):
             self._publish(rows, self._folder, name)
 
-    def parts(self, hours: range, last_batch: float = math.inf) -> dict[int, list[Part]]:
+    def parts(self, hours: Container[int], last_batch: float = math.inf) -> dict[int, list[Part]]:
         """For each of the ``hours`` that has rows, the fewest folders that hold them all, up to a batch."""
         if not self._folder.exists(_INDEX):
             raise LookupError(f"{self._folder.path} has no index of hours; add a batch first")

@@ -7,17 +7,21 @@ depend on how rows happen to be batched, and let one sample from a wrong clock s
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from modelyard.functions.arithmetic import ceil_divide, floor_divide
 from modelyard.monitoring.api import API_JOB, HANDLED, is_error, request_totals
 from modelyard.monitoring.grid import EPOCH, MICROSECOND, Grid
 from modelyard.monitoring.labels import DEFAULT_RULES, RelabelRule, label_text
-from modelyard.monitoring.series import SECOND, bundle_samples, merge_series, metric_is
+from modelyard.monitoring.series import HOUR, SECOND, SERIES_SCHEMA, bundle_samples, merge_series, metric_is
 from modelyard.monitoring.store import SeriesTable
-from modelyard.plans.staging import stage
+from modelyard.plans.sizing import fetch_at_most
+from modelyard.plans.staging import stage_with_total
+from modelyard.sources.hourly import HourlyTable
 from modelyard.sources.tables import BATCH_BYTES
 from modelyard.streaming.microbatch import MicroBatchJob
 from modelyard.streaming.ordered import OrderedJob, Slice
@@ -27,6 +31,8 @@ ALLOWED_DELAY = timedelta(minutes=2)
 ALLOWED_DISORDER = timedelta(minutes=5)
 RANGES = (60, 300)
 SERIES_PARTS = 128
+# Over a century. The hours that one slice reopens are named in its plan.
+MAX_REOPENED_HOURS = 1_000_000
 _WINDOW = max(RANGES) * SECOND
 
 
@@ -53,8 +59,11 @@ class RequestRates(OrderedJob):
     The state holds the counters in five-minute windows of sample time, split by series into ``parts`` keys. A slice
     computes the steps that are still open from these and its own samples, so the newest points appear at once and
     are corrected as stragglers come in. A watermark, ``disorder`` behind the latest ``received_at``, evicts each
-    window once no timely sample can share a step with it. Rows of a file that turns up behind the watermark can't
-    be counted any more, and are kept in the table ``overdue``.
+    window once no timely sample can share a step with it.
+
+    A file that turns up behind the watermark counts all the same. Every slice files its counters by the hour under
+    ``counters``, and just the closed steps that such a file reaches are drawn again from there. The table
+    ``overdue`` lists its rows; if it fills up, a longer ``disorder`` saves that work.
     """
 
     order = "received_at"
@@ -70,6 +79,7 @@ class RequestRates(OrderedJob):
     ):
         super().__init__(spark, folder, slice_bytes)
         self.rates, self.overdue = self.table("rates"), self.table("overdue")
+        self._counters = HourlyTable(spark, f"{folder}/counters", SERIES_SCHEMA)
         self._windows = self.state("windows", fold_by(["part"], _open_windows, disorder))
         self._job, self._disorder, self._parts = job, disorder, parts
 
@@ -78,23 +88,33 @@ class RequestRates(OrderedJob):
         timely = piece.rows.where((F.col("job") == self._job) & metric_is(HANDLED) & ~is_late())
         self.overdue.write(timely.where(F.col("received_at") < watermark), piece.number)
 
-        fresh = stage(bundle_samples(timely.where(F.col("received_at") >= watermark)))
+        open_steps, closed_steps = Grid(start=watermark - ALLOWED_DELAY), Grid(end=watermark - ALLOWED_DELAY)
+        reopens = closed_steps.covers(F.timestamp_micros(F.get("points", 0).micros))
+        fresh, reopening = stage_with_total(bundle_samples(timely), F.count_if(reopens))
+        self._counters.add(fresh, piece.number)
+
         windows = self._windows.ask(self._updates(fresh, piece.reach), piece.number).select(F.explode("series"))
         held = windows.select(F.inline(F.from_json("col", ArrayType(fresh.schema))))
-        series, open_steps = merge_series(fresh.union(held), max(RANGES)), Grid(start=watermark - ALLOWED_DELAY)
-        points = (
-            request_totals(series, [(HANDLED, seconds) for seconds in RANGES], open_steps)
-            .groupBy("range_seconds", "step", "grpc_method")
-            .agg(
-                F.sum("rate").alias("requests_per_second"),
-                F.sum(F.when(is_error(), F.col("rate")).otherwise(0.0)).alias("errors_per_second"),
-            )
-        )
+        points = _endpoint_rates(merge_series(fresh.union(held), max(RANGES)), open_steps)
+        if reopening:
+            points = points.unionByName(self._redrawn(fresh.where(reopens), closed_steps))
         self.rates.write(points, piece.number)
 
     def current(self) -> DataFrame:
         return self.rates.current(["step"])
 
+    def _redrawn(self, bundles: DataFrame, grid: Grid) -> DataFrame:
+        """The points of the grid's steps that ``bundles`` reach, from all stored counters of those hours."""
+        spacing, first, last = grid.step_seconds * SECOND, F.get("points", 0).micros, F.element_at("points", -1).micros
+        times = F.sequence(ceil_divide(first, spacing) * spacing, last + _WINDOW, F.lit(spacing))
+        steps = bundles.select(F.explode(times)).distinct().select(F.timestamp_micros("col").alias("step"))
+        reached = steps.select(floor_divide(F.unix_micros("step"), HOUR).alias("hour")).distinct()
+        hours = fetch_at_most(reached, MAX_REOPENED_HOURS, "the list of reopened hours")["hour"].to_pylist()
+
+        parts = self._counters.parts({*hours, *(hour - 1 for hour in hours)}).values()
+        series = merge_series(self._counters.scan([*chain(*parts)]), max(RANGES)).where(F.col("hour").isin(hours))
+        return _endpoint_rates(series, grid).join(steps, "step", "left_semi")
+
     def _updates(self, fresh: DataFrame, reach: int) -> DataFrame:
         """For every part, the windows that outlast this slice: when each ``closes``, and its ``series`` as JSON."""
 
@@ -115,6 +135,17 @@ class RequestRates(OrderedJob):
         return listed.agg(F.collect_list("window").alias("open")).select("part", "open.closes", "open.series", clock)
 
 
+def _endpoint_rates(series: DataFrame, steps: Grid) -> DataFrame:
+    return (
+        request_totals(series, [(HANDLED, seconds) for seconds in RANGES], steps)
+        .groupBy("range_seconds", "step", "grpc_method")
+        .agg(
+            F.sum("rate").alias("requests_per_second"),
+            F.sum(F.when(is_error(), F.col("rate")).otherwise(0.0)).alias("errors_per_second"),
+        )
+    )
+
+
 def _open_windows(held: dict, update: dict) -> dict:
     kept = [index for index, closes in enumerate(held["closes"]) if closes > update["watermark"]]
     return {name: [held[name][index] for index in kept] + update[name] for name in ("closes", "series")}

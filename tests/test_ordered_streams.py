@@ -5,7 +5,7 @@ from __future__ import annotations
 import time
 from collections import Counter
 from contextlib import closing
-from datetime import timedelta
+from datetime import UTC, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +17,7 @@ from modelyard.monitoring.api import HANDLED
 from modelyard.monitoring.sql import TIMELY_ENDPOINT_RATES
 from modelyard.sources.tables import literal_rows, stream_table
 from modelyard.streaming.commits import CommitRuns
+from modelyard.streaming.jobs import api_rate_stream
 from modelyard.streaming.metrics import RequestRates
 from modelyard.streaming.ordered import Slice, Slicer
 from modelyard.streaming.state import StateQuery, fold_by
@@ -65,25 +66,41 @@ def test_a_file_that_returns_slices_after_its_deletion_is_added(spark, output):
     assert_same(ledger, [(0, 1, 1, 1), (1, 0, 0, None), (2, 1, 0, 2)])
 
 
-def test_closed_windows_leave_the_state_and_overdue_rows_are_set_aside(spark, new_dataset, output):
-    def counter(code: str, start: int, **how) -> list[dict]:
-        points = {at: float(at % 1000) for at in range(start, start + 300, 15)}
-        return samples_of(HANDLED, {"grpc_method": "Get", "grpc_code": code}, points, job="api-server", **how)
+def counter(code: str, start: int, seconds: int = 300, **how) -> list[dict]:
+    points = {at: float(at % 1000) for at in range(start, start + seconds, 15)}
+    return samples_of(HANDLED, {"grpc_method": "Get", "grpc_code": code}, points, job="api-server", **how)
 
+
+def test_an_overdue_file_fills_its_gaps_and_redraws_only_the_steps_that_it_reaches(spark, new_dataset, output):
+    whole = counter("OK", 0, 8 * 3600)
+    on_the_hour = [place for place, row in enumerate(whole) if row["ts"].minute == row["ts"].second == 0]
+    # The first gap needs the samples of the hour before it, and the second counts for the hour after it.
+    gaps = whole[on_the_hour[1] + 1 : on_the_hour[1] + 9] + whole[on_the_hour[5] - 9 : on_the_hour[5] - 1]
+    data = new_dataset()
+    for arrival in ([row for row in whole if row not in gaps] + counter("Internal", 0, 8 * 3600), gaps):
+        rates = api_rate_stream(spark, data.add("metric_samples", arrival).path, output)
+    assert_same(rates, data.sql(TIMELY_ENDPOINT_RATES))
+    written = {step.replace(tzinfo=UTC) for step in pq.read_table(f"{output}/rates/batch=1")["step"].to_pylist()}
+    redrawn = {step for step in written if step < whole[on_the_hour[7]]["ts"]}
+    minutes = {1: range(1, 8), 5: range(-2, 5)}
+    assert redrawn == {whole[on_the_hour[n]]["ts"] + timedelta(minutes=m) for n in minutes for m in minutes[n]}
+
+
+def test_closed_windows_leave_the_state_and_overdue_rows_are_counted_and_listed(spark, new_dataset, output):
     data = new_dataset().add("metric_samples", counter("OK", 0) + counter("Early", 1500, delay=-1500))
     for start in range(300, 3600, 300):
         data.add("metric_samples", counter("OK", start))
-    expected = data.sql(TIMELY_ENDPOINT_RATES)
     rates = RequestRates(spark, output, slice_bytes=1, disorder=timedelta(0), parts=2)
     query = rates.start(stream_table(spark, data.path, "metric_samples", None), every="1 second")
     try:
         query.processAllAvailable()
         late_file = new_dataset().add("metric_samples", counter("Lost", 600))
-        Path(late_file.path, "metric_samples.parquet/part-000.parquet").rename(f"{data.path}/metric_samples.parquet/x")
+        arrived = Path(data.path, "metric_samples.parquet/late.parquet")
+        Path(late_file.path, "metric_samples.parquet/part-000.parquet").rename(arrived)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same(rates.current(), expected)
+    assert_same(rates.current(), data.sql(TIMELY_ENDPOINT_RATES))
     assert_same(rates.overdue.read().select("labels.grpc_code"), [("Lost",)] * 20)
 
     held = [pq.read_table(f"{output}/state/windows/answers/{number}")["closes"] for number in range(13)]
