@@ -12,7 +12,7 @@ from modelyard.llm.jaccard_join import jaccard_links
 from modelyard.llm.language_id import LanguageFilters, identify_languages
 from modelyard.llm.mixing import cyclic_weights, plan_mix
 from modelyard.llm.secret_scan import BASE_RULES, find_secrets
-from modelyard.llm.sharding import assign_shards, read_shards, write_shards
+from modelyard.llm.sharding import append_shards, assign_shards, read_shards, write_shards
 from modelyard.llm.tables import BPE_RANKS, COUNTING_TOKENIZER, read_corpus_table, tokenizer_path
 from modelyard.llm.token_counts import TokenCounter, count_tokens
 from modelyard.llm.top_k import top_inner_products
@@ -22,6 +22,7 @@ from modelyard.llm.vectors import usable_vectors
 from modelyard.llm.whitening import Centre, Whitening, identity_error, whiten
 from modelyard.plans.sizing import broadcast_if_small
 from modelyard.plans.staging import output_folder, stage
+from modelyard.sources.exports import latest_export
 
 # The standard mix: sources take these weights in turn, share 150% of the corpus and repeat at most twice.
 MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS = (3, 1, 2), 1.5, 2.0
@@ -117,11 +118,27 @@ def nearest_embeddings(
 
 
 def embedding_codes(
-    spark: SparkSession, data: str, parts: int = 4, entries: int = MAX_ENTRIES, rounds: int = 4, scale: float = 1024
+    spark: SparkSession,
+    data: str,
+    parts: int = 4,
+    entries: int = MAX_ENTRIES,
+    rounds: int = 4,
+    scale: float = 1024,
+    save_to: str | None = None,
+    load_from: str | None = None,
 ) -> DataFrame:
-    """Compress every embedding to one byte per part, and report what that loses per vector and per label."""
+    """Compress every embedding to one byte per part, and report what that loses per vector and per label.
+
+    ``save_to`` keeps the codebooks, without which no code can be read. ``load_from`` takes the newest ones saved
+    there instead of learning any, so that later embeddings get codes of the same meaning.
+    """
     embeddings = read_corpus_table(spark, data, "embeddings")
-    books = Codebooks.learn(embeddings, parts=parts, entries=entries, rounds=rounds, scale=scale)
+    if load_from is None:
+        books = Codebooks.learn(embeddings, parts=parts, entries=entries, rounds=rounds, scale=scale)
+    else:
+        books = Codebooks.load(spark, latest_export(spark, load_from))
+    if save_to is not None:
+        books.save(spark, save_to)
     # As the field of a struct, a null label joins like any other.
     coded = stage(compress_vectors(embeddings, books).select("vec_id", "code", "error", F.struct("label").alias("key")))
     label_errors = coded.groupBy("key").agg(F.sum("error").alias("label_error"))
@@ -135,18 +152,32 @@ def embedding_codes(
 
 
 def whitened_embeddings(
-    spark: SparkSession, data: str, components: int = 16, scale: float = 64, offset: int = 1_000_000
+    spark: SparkSession,
+    data: str,
+    components: int = 16,
+    scale: float = 64,
+    offset: int = 1_000_000,
+    save_to: str | None = None,
+    load_from: str | None = None,
 ) -> DataFrame:
     """Whiten every embedding, with one row per coordinate and the figures that tell how good the fit is.
 
     Components c are first put on the integer grid floor(``scale`` * c) + ``offset``, and each distinct vector counts
     once in the fit. ``deviation`` is a vector's squared distance from the mean of those ``n``, times ``n`` squared:
     an exact integer, or null where a long can't hold it.
+
+    ``save_to`` keeps the fit. ``load_from`` takes the newest one saved there, which must be of the same grid, so that
+    later embeddings get the same axes; ``identity_error`` then tells how far they have drifted from the fitted ones.
     """
     on_grid = F.transform("embedding", lambda part: F.floor(part.cast("double") * scale) + offset).alias("embedding")
     vectors = usable_vectors(read_corpus_table(spark, data, "embeddings")).select("vec_id", on_grid)
     distinct = stage(vectors.select("embedding").distinct())
-    model = Whitening.fit(distinct, components)
+    if load_from is None:
+        model = Whitening.fit(distinct, components)
+    else:
+        model = Whitening.load(spark, latest_export(spark, load_from))
+    if save_to is not None:
+        model.save(spark, save_to)
     measured = whiten(vectors, model).withColumn("deviation", _deviation(model.centre))
     return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
@@ -159,13 +190,20 @@ def whitened_embeddings(
     )
 
 
-def document_shards(spark: SparkSession, data: str, output: str | None = None, shards: int = 16) -> DataFrame:
+def document_shards(
+    spark: SparkSession, data: str, output: str | None = None, shards: int = 16, append: bool = False
+) -> DataFrame:
     """Write the documents into shards by their ids, and list what the files hold and where one more shard moves it.
 
-    ``size`` is a text's UTF-8 bytes and one for a separator; a null text has no bytes.
+    ``size`` is a text's UTF-8 bytes and one for a separator; a null text has no bytes. With ``append``, the
+    documents aren't read: the newest shards in ``output`` grow to ``shards``, and only the rows that move are written.
     """
-    docs = read_corpus_table(spark, data, "documents")
-    stored = read_shards(spark, write_shards(docs, f"{output_folder(spark, output, 'document_shards')}/shards", shards))
+    path = f"{output_folder(spark, output, 'document_shards')}/shards"
+    if append:
+        folder = append_shards(spark, latest_export(spark, path), shards)
+    else:
+        folder = write_shards(read_corpus_table(spark, data, "documents"), path, shards)
+    stored = read_shards(spark, folder)
     content = F.coalesce("text", F.lit("")).cast("binary")
     digests = (F.length(content).cast("bigint") + 1).alias("size"), F.crc32(content).alias("text_crc32")
     listed = stored.select("doc_id", *digests, F.lit("key").alias("law"), "shard", "slot")

@@ -2,11 +2,16 @@
 
 A row's shard follows from its key and the number of shards alone, without any table. Appending a shard moves
 an even share of every other shard's rows into it, and no row anywhere else.
+
+The hash also tells which future shard will take a row next, and a shard is stored with the rows that leave first at
+its end. So appending shards reads and writes only those tails, and every other row keeps its file and its slot.
 """
 
 from __future__ import annotations
 
 import json
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +27,36 @@ from modelyard.sources.storage import Folder
 
 # The multiplier of the published algorithm's random number generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
+_LAYOUT = "layout.json"
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """What an export holds. The column ``taker`` is each row's next shard; ``earlier`` exports hold older shards."""
+
+    shards: int
+    key: str
+    taker: str
+    schema: dict
+    earlier: list[str]
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> _Layout:
+        return cls(**json.loads(Folder(spark, folder).read_text(_LAYOUT)))
+
+    def scan(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The rows in one export's own files that no appended shard has taken."""
+        rows = spark.read.schema(StructType.fromJson(self.schema)).parquet(f"{folder}/rows")
+        return rows.where(F.col(self.taker) >= self.shards)
+
+    def scans(self, spark: SparkSession, folder: str) -> list[DataFrame]:
+        parent = folder.rstrip("/").rpartition("/")[0]
+        return [self.scan(spark, place) for place in (*(f"{parent}/{name}" for name in self.earlier), folder)]
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit key. The key seeds the shard counts at which it would move; it jumps along these."""
-    found = np.zeros(len(keys), np.int32)
-    moving, state = np.arange(len(keys)), keys.astype(np.uint64)
-    while len(moving):
-        state = state * _MULTIPLIER + np.uint64(1)
-        target = ((found[moving] + 1.0) * (2.0**31 / ((state >> np.uint64(33)) + 1.0))).astype(np.int64)
-        exists = target < shards
-        moving, state = moving[exists], state[exists]
-        found[moving] = target[exists]
-    return found
+    return _jumps(keys, shards)[0]
 
 
 def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", name: str = "shard") -> DataFrame:
@@ -43,11 +65,7 @@ def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", name: st
     An integer key is used as it is, so any other implementation of the algorithm finds the same shard. Any other
     key goes through ``xxhash64`` first, and a null key is 0. Every row stays, and repeated rows share their shard.
     """
-    if not 1 <= shards < 2**31:
-        raise ValueError("the number of shards must be a positive 32-bit integer")
-    is_integer = isinstance(rows.select(key).schema[0].dataType, IntegralType)
-    bits = F.when(F.col(key).isNull(), 0).otherwise(F.col(key).cast("bigint") if is_integer else F.xxhash64(key))
-    return rows.withColumn(name, batch_udf(lambda keys: pa.array(jump_hash(keys.to_numpy(), shards)), "int")(bits))
+    return rows.withColumn(name, _placement(rows, shards, key).shard)
 
 
 def moved_rows(rows: DataFrame, shards: int, grown: int, *, key: str = "doc_id") -> DataFrame:
@@ -58,47 +76,114 @@ def moved_rows(rows: DataFrame, shards: int, grown: int, *, key: str = "doc_id")
 def write_shards(rows: DataFrame, path: str, shards: int, *, key: str = "doc_id") -> str:
     """Write the rows as a new export under ``path``, whole or not at all, and return its folder.
 
-    It holds Parquet files in ``rows/shard=N``, sorted by key, and an ``index`` of (shard, file, first_slot, rows).
-    The rows are shuffled once, by ranges of shard and key, so a shard or a hot key spreads over many tasks.
+    It holds Parquet files in ``rows/shard=N``, sorted by falling next shard and then by key, and an ``index`` of
+    (shard, export, file, first_slot, rows). A shard consists of the first ``rows`` rows of each of its files, which
+    lie in the neighbouring ``export`` of that name or, for null, in this one. The rows are shuffled once, by ranges
+    of that order, so a shard or a hot key spreads over many tasks.
 
-    Every row is written unchanged, whatever is null, empty, long or repeated in it. Null keys come first in
-    shard 0, and rows with equal keys follow each other in any order. Columns named ``shard`` and ``slot`` are
-    replaced. No rows give an export without files, which reads as an empty table.
+    Every row is written unchanged, whatever is null, empty, long or repeated in it. Null keys go to shard 0, and
+    rows with equal keys follow each other in any order. Columns named ``shard`` and ``slot`` are replaced. No rows
+    give an export without files, which reads as an empty table.
     """
-    spark, dealt = rows.sparkSession, assign_shards(rows.drop("slot"), shards, key=key)
-    ordered = dealt.repartitionByRange("shard", key, F.spark_partition_id()).sortWithinPartitions("shard", key)
+    taker = spare_name(rows, "next_shard")
+    dealt = _dealt(rows.drop("slot"), shards, key, taker)
+    return _export(dealt, path, _Layout(shards, key, taker, dealt.schema.jsonValue(), []))
 
-    def write(folder: str) -> None:
-        ordered.write.partitionBy("shard").parquet(f"{folder}/rows")
-        Folder(spark, folder).publish_text("schema.json", dealt.schema.json())
-        _index(_stored_rows(spark, folder), key).write.parquet(f"{folder}/index")
 
-    return export(spark, path, write)
+def append_shards(spark: SparkSession, folder: str, shards: int) -> str:
+    """Grow the export in ``folder`` to ``shards``, as a new export beside it, and return that one's folder.
+
+    Only the rows that move are shuffled and written, and the scan skips row groups without any. The new export
+    refers to the older files, which must be kept and still read as before. Rows, shards and slots are those of
+    ``write_shards`` with that number, for odd rows and for none too. An export that has as many shards already is
+    returned as it is; one with more is refused.
+    """
+    layout, (path, _, name) = _Layout.of(spark, folder), folder.rstrip("/").rpartition("/")
+    if shards < layout.shards:
+        raise ValueError(f"{folder} has {layout.shards} shards, and shards can only be appended")
+    if shards == layout.shards:
+        return folder
+    tails = [rows.where(F.col(layout.taker) < shards) for rows in layout.scans(spark, folder)]
+    losses = reduce(DataFrame.union, (tail.groupBy("shard", _file_of(tail).alias("file")).count() for tail in tails))
+    shortened = (
+        spark.read.parquet(f"{folder}/index")
+        .join(losses, ["shard", "file"], "left")
+        .fillna({"export": name, "count": 0})
+        .withColumn("rows", F.col("rows") - F.col("count"))
+        .where(F.col("rows") > 0)
+        .drop("count")
+    )
+    moved = _dealt(reduce(DataFrame.union, tails), shards, layout.key, layout.taker)
+    return _export(moved, path, replace(layout, shards=shards, earlier=[*layout.earlier, name]), shortened)
 
 
 def read_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows in a folder from ``write_shards``, with their ``shard`` and their ``slot`` in it, gapless from 0."""
-    rows, index = _stored_rows(spark, folder), spark.read.parquet(f"{folder}/index")
-    file, first_slot = spare_name(rows, "file"), spare_name(rows, "first_slot")
-    placed = rows.withColumns({file: _file_of(rows), "slot": rows.metadataColumn("_metadata").row_index})
+    """The rows of a written or grown export, with their ``shard`` and their ``slot`` in it, gapless from 0."""
+    layout, index = _Layout.of(spark, folder), spark.read.parquet(f"{folder}/index")
+    scans = layout.scans(spark, folder)
+    file, first_slot = spare_name(scans[0], "file"), spare_name(scans[0], "first_slot")
+    placed = (
+        rows.withColumns({file: _file_of(rows), "slot": rows.metadataColumn("_metadata").row_index}) for rows in scans
+    )
     starts = index.select("shard", F.col("file").alias(file), F.col("first_slot").alias(first_slot))
-    numbered = placed.join(broadcast_if_small(starts), ["shard", file])
-    return numbered.withColumn("slot", F.col(first_slot) + F.col("slot")).drop(file, first_slot)
+    numbered = reduce(DataFrame.union, placed).join(broadcast_if_small(starts), ["shard", file])
+    return numbered.withColumn("slot", F.col(first_slot) + F.col("slot")).drop(file, first_slot, layout.taker)
 
 
-def _stored_rows(spark: SparkSession, folder: str) -> DataFrame:
-    schema = StructType.fromJson(json.loads(Folder(spark, folder).read_text("schema.json")))
-    return spark.read.schema(schema).parquet(f"{folder}/rows")
+def _jumps(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key's last jump within ``shards`` lands, and where its first one beyond them does."""
+    found, beyond = np.zeros(len(keys), np.int32), np.zeros(len(keys), np.int64)
+    moving, state = np.arange(len(keys)), keys.astype(np.uint64)
+    while len(moving):
+        state = state * _MULTIPLIER + np.uint64(1)
+        target = ((found[moving] + 1.0) * (2.0**31 / ((state >> np.uint64(33)) + 1.0))).astype(np.int64)
+        beyond[moving], exists = target, target < shards
+        moving, state = moving[exists], state[exists]
+        found[moving] = target[exists]
+    return found, beyond
+
+
+def _placement(rows: DataFrame, shards: int, key: str) -> Column:
+    """Each row's ``shard``, and the ``taker`` that it moves to once that shard exists."""
+    if not 1 <= shards < 2**31:
+        raise ValueError("the number of shards must be a positive 32-bit integer")
+
+    def place(keys: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(_jumps(keys.to_numpy(), shards), ["shard", "taker"])
+
+    is_integer = isinstance(rows.select(key).schema[0].dataType, IntegralType)
+    bits = F.when(F.col(key).isNull(), 0).otherwise(F.col(key).cast("bigint") if is_integer else F.xxhash64(key))
+    return batch_udf(place, "shard int, taker bigint")(bits)
+
+
+def _dealt(rows: DataFrame, shards: int, key: str, taker: str) -> DataFrame:
+    placed = rows.withColumn(taker, _placement(rows, shards, key))
+    return placed.withColumns({"shard": F.col(taker).shard, taker: F.col(taker).taker})
+
+
+def _export(dealt: DataFrame, path: str, layout: _Layout, older_files: DataFrame | None = None) -> str:
+    spark, order = dealt.sparkSession, ("shard", F.desc(layout.taker), layout.key)
+    ordered = dealt.repartitionByRange(*order, F.spark_partition_id()).sortWithinPartitions(*order)
+
+    def write(folder: str) -> None:
+        ordered.write.partitionBy("shard").parquet(f"{folder}/rows")
+        Folder(spark, folder).publish_text(_LAYOUT, json.dumps(asdict(layout)))
+        index = _index(layout.scan(spark, folder), layout)
+        (index if older_files is None else index.unionByName(older_files)).write.parquet(f"{folder}/index")
+
+    return export(spark, path, write)
 
 
 def _file_of(rows: DataFrame) -> Column:
     return rows.metadataColumn("_metadata").file_name
 
 
-def _index(rows: DataFrame, key: str) -> DataFrame:
-    """Where each file starts in its shard, from the keys of the written files alone."""
+def _index(rows: DataFrame, layout: _Layout) -> DataFrame:
+    """Where each file starts in its shard, from the sort columns of the written files alone."""
+    order = F.struct(-F.col(layout.taker), layout.key)
     files = rows.groupBy("shard", _file_of(rows).alias("file")).agg(
-        F.count("*").alias("rows"), F.min(F.struct(key)).alias("least"), F.max(F.struct(key)).alias("greatest")
+        F.count("*").alias("rows"), F.min(order).alias("least"), F.max(order).alias("greatest")
     )
     through_file = F.sum("rows").over(Window.partitionBy("shard").orderBy("least", "greatest", "file"))
-    return files.select("shard", "file", (through_file - F.col("rows")).alias("first_slot"), "rows")
+    this_export = F.lit(None).cast("string").alias("export")
+    return files.select("shard", this_export, "file", (through_file - F.col("rows")).alias("first_slot"), "rows")

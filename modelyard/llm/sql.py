@@ -99,7 +99,8 @@ jumps AS (
     FROM jumps WHERE shard < 17
 ),
 dealt AS (
-    SELECT doc_id, max(shard) FILTER (shard < 16) AS shard, max(shard) FILTER (shard < 17) AS grown_shard
+    SELECT doc_id, max(shard) FILTER (shard < 16) AS shard, max(shard) FILTER (shard < 17) AS grown_shard,
+           min(shard) FILTER (shard >= 16) AS next_shard
     FROM jumps GROUP BY doc_id
 )
 SELECT
@@ -107,7 +108,7 @@ SELECT
     coalesce(strlen(text), 0) + 1 AS size,
     'key' AS law,
     shard::INTEGER AS shard,
-    row_number() OVER (PARTITION BY shard ORDER BY doc_id) - 1 AS slot,
+    row_number() OVER (PARTITION BY shard ORDER BY next_shard DESC, doc_id) - 1 AS slot,
     grown_shard::INTEGER AS grown_shard
 FROM documents JOIN dealt USING (doc_id)
 """

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrow_udfs import batch_udf, from_matrix
@@ -21,6 +21,8 @@ from modelyard.llm.columns import spare_name
 from modelyard.llm.limbs import TOO_FAR, squared_distances
 from modelyard.llm.vectors import matrix_blocks, matrix_udf, padded_matrix, usable_vectors
 from modelyard.operators.scoring import broadcast_model
+from modelyard.sources.exports import write_parquet
+from modelyard.sources.tables import literal_rows
 
 MAX_ENTRIES = 256
 # The widest vectors whose codebooks still travel in 32 MiB.
@@ -62,6 +64,17 @@ class Codebooks:
             books = books._refined(usable.select("embedding"))
         return books
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Codebooks:
+        """The codebooks in a folder from ``save``."""
+        saved = spark.read.parquet(folder).first()
+        return cls(np.array(saved.entries, np.int64).reshape(saved.shape), saved.scale)
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write the codebooks as the next export under ``path``, and return its folder."""
+        row = float(self.scale), list(self.entries.shape), self.entries.ravel()
+        return write_parquet(literal_rows(spark, [row], "scale double, shape array<int>, entries array<bigint>"), path)
+
     @property
     def width(self) -> int:
         return self.entries.shape[0] * self.entries.shape[2]

@@ -15,7 +15,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -23,6 +23,8 @@ from modelyard.functions.arrow_udfs import from_matrix
 from modelyard.llm.bidiagonal import leading_directions
 from modelyard.llm.vectors import matrix_blocks, matrix_udf, usable_vectors
 from modelyard.plans.sizing import fetch_at_most
+from modelyard.sources.exports import write_parquet
+from modelyard.sources.tables import literal_rows
 
 # The widest vectors whose triangular factor still fits in 128 MiB.
 MAX_WIDTH = 4096
@@ -30,6 +32,8 @@ MAX_WIDTH = 4096
 FAN_IN = 64
 _MERGED_VALUES = 1 << 22
 _LIMB_BITS = 21
+# The sums are fractions in text, as no number type holds them exactly.
+_SAVED = "vectors bigint, sums array<string>, directions array<double>, variances array<double>, total_variance double"
 
 
 @dataclass(frozen=True)
@@ -97,6 +101,20 @@ class Whitening:
         variances = np.square(values) / centre.count
         return cls(centre, directions, variances[: directions.shape[1]], float(variances.sum()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """The model in a folder from ``save``."""
+        saved = spark.read.parquet(folder).first()
+        centre = Centre(saved.vectors, tuple(map(Fraction, saved.sums)))
+        directions = np.reshape(saved.directions, (len(saved.sums), len(saved.variances)))
+        return cls(centre, directions, np.array(saved.variances), saved.total_variance)
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write the model, without any rounding, as the next export under ``path``, and return its folder."""
+        sums = [str(total) for total in self.centre.sums]
+        row = self.centre.count, sums, self.directions.ravel(), self.variances, self.total_variance
+        return write_parquet(literal_rows(spark, [row], _SAVED), path)
+
     @property
     def explained(self) -> np.ndarray:
         """Each direction's share of the total variance."""

@@ -10,18 +10,33 @@ import xxhash
 from pyspark.sql import functions as F
 
 from modelyard.llm import jobs
-from modelyard.llm.sharding import assign_shards, jump_hash, moved_rows, read_shards, write_shards
+from modelyard.llm.sharding import append_shards, assign_shards, jump_hash, moved_rows, read_shards, write_shards
 from modelyard.llm.sql import JUMP_SHARDS
 from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns
 from tests.support import assert_same, grouped
 
 
-def plain_shard(key: int, shards: int) -> int:
+def plain_jumps(key: int, shards: int) -> tuple[int, int]:
     shard = target = 0
     while target < shards:
         shard, key = target, (key * 2862933555777941757 + 1) % 2**64
         target = int((shard + 1) * (2**31 / ((key >> 33) + 1)))
-    return shard
+    return shard, target
+
+
+def plain_shard(key: int, shards: int) -> int:
+    return plain_jumps(key, shards)[0]
+
+
+def loaded_by_index(folder: Path) -> list[tuple]:
+    """(doc_id, shard, slot) as a loader without Spark finds them."""
+    return [
+        (doc_id, file["shard"], slot)
+        for file in pq.read_table(folder / "index").to_pylist()
+        for holder in [folder.with_name(file["export"] or folder.name)]
+        for ids in [pq.read_table(holder / f"rows/shard={file['shard']}" / file["file"])["doc_id"]]
+        for slot, doc_id in enumerate(ids[: file["rows"]].to_pylist(), file["first_slot"])
+    ]
 
 
 @pytest.mark.parametrize("shards", [1, 2, 16, 1000, 2**31 - 1])
@@ -44,13 +59,20 @@ def test_the_job_equals_its_sql_and_its_files_hold_the_texts(spark, corpus, outp
     assert_same(listed.select("doc_id", "text_crc32"), checksums)
 
     (folder,) = Path(output, "shards").glob("v*")
-    by_index = [
-        (doc_id, file["shard"], slot)
-        for file in pq.read_table(folder / "index").to_pylist()
-        for ids in [pq.read_table(folder / f"rows/shard={file['shard']}" / file["file"])["doc_id"]]
-        for slot, doc_id in enumerate(ids.to_pylist(), file["first_slot"])
-    ]
-    assert_same(listed.select("doc_id", "shard", "slot"), by_index)
+    assert_same(listed.select("doc_id", "shard", "slot"), loaded_by_index(folder))
+
+
+def test_appended_shards_equal_fresh_ones_and_only_moved_rows_are_written(spark, corpus, output, many_partitions):
+    jobs.document_shards(spark, corpus.path, output, 5)
+    jobs.document_shards(spark, "unused", output, 15, append=True)
+    grown = jobs.document_shards(spark, "unused", output, 16, append=True)
+    assert_same(grown.drop("text_crc32"), corpus.sql(JUMP_SHARDS))
+
+    _, older, newest = sorted(Path(output, "shards").glob("v*"))
+    before, after = loaded_by_index(older), loaded_by_index(newest)
+    assert_same(grown.select("doc_id", "shard", "slot"), after)
+    moved = set(after) - set(before)
+    assert {shard for _, shard, _ in moved} == {15} and pq.read_table(newest / "rows").num_rows == len(moved)
 
 
 def test_text_keys_are_hashed_and_growth_moves_rows_into_new_shards_only(spark):
@@ -62,23 +84,29 @@ def test_text_keys_are_hashed_and_growth_moves_rows_into_new_shards_only(spark):
     assert_same(moved, [(name, shard) for name, shard in shards.items() if shard >= 5])
 
 
-def test_odd_rows_come_back_unchanged_and_a_hot_key_spreads_over_files(spark, output, many_partitions):
+@pytest.mark.parametrize("first_shards", [4, 1])
+def test_odd_rows_come_back_unchanged_and_a_hot_key_spreads_over_files(spark, output, many_partitions, first_shards):
     odd = [*enumerate(ODD_TEXTS, -3), (None, None), (None, "x" * 3_000_000), *[(77, "again")] * 3000]
     rows = with_clashing_columns(table(spark, "documents", odd))
-    rows = rows.withColumns({name: F.lit("clash") for name in ("file", "First_Slot", "rows", "least", "_metadata")})
-    folder = write_shards(rows.withColumns({"shard": F.lit("old"), "slot": F.lit("old")}), output, 4)
+    clashing = "file", "First_Slot", "rows", "least", "_metadata", "Next_Shard", "export", "count"
+    rows = rows.withColumns({name: F.lit("clash") for name in clashing})
+    first = write_shards(rows.withColumns({"shard": F.lit("old"), "slot": F.lit("old")}), output, first_shards)
+    folder = append_shards(spark, first, 4)
     stored = read_shards(spark, folder)
     assert_same(stored.drop("shard", "slot"), rows)
     for shard, members in grouped(stored.orderBy("slot").collect(), lambda row: row.shard).items():
         ids = [row.doc_id for row in members]
         assert [row.slot for row in members] == list(range(len(members)))
-        assert ids == sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id))
+        assert ids == sorted(ids, key=lambda doc_id: (-plain_jumps(doc_id or 0, 4)[1], doc_id is not None, doc_id))
         assert {plain_shard(doc_id or 0, 4) for doc_id in ids} == {shard}
     assert max(pq.read_table(f"{folder}/index")["rows"].to_pylist()) < 1500
 
 
 def test_no_rows_give_empty_shards_and_no_shards_are_refused(spark, output):
     nothing = table(spark, "documents", [])
-    assert read_shards(spark, write_shards(nothing, output, 4)).collect() == []
+    folder = write_shards(nothing, output, 4)
+    assert read_shards(spark, folder).collect() == read_shards(spark, append_shards(spark, folder, 5)).collect() == []
+    with pytest.raises(ValueError, match="only be appended"):
+        append_shards(spark, folder, 3)
     with pytest.raises(ValueError, match="positive"):
         assign_shards(nothing, 0)

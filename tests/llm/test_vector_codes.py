@@ -91,3 +91,15 @@ def test_what_can_not_be_coded_exactly_is_refused(spark):
             compress_vectors(table(spark, "embeddings", [(1, vector)]), books).collect()
     with pytest.raises(ValueError, match="components"):
         Codebooks.learn(table(spark, "embeddings", [(1, [0.0] * (MAX_WIDTH + 1))]))
+
+
+def test_saved_codebooks_give_later_embeddings_the_same_codes(spark, corpus, new_dataset, output):
+    whole = jobs.embedding_codes(spark, corpus.path, rounds=1, save_to=output).drop("label_error")
+    later = new_dataset().add("embeddings", [row for row in corpus.rows("embeddings") if row["vec_id"] % 7 == 3])
+    coded = jobs.embedding_codes(spark, later.path, load_from=output).drop("label_error")
+    assert_same(coded, whole.where("vec_id % 7 = 3"))
+
+
+def test_codebooks_without_entries_can_be_saved(spark, output):
+    books = Codebooks.learn(table(spark, "embeddings", []))
+    assert Codebooks.load(spark, books.save(spark, output)).entries.shape == books.entries.shape

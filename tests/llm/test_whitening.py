@@ -125,3 +125,18 @@ def test_without_variance_there_are_no_directions(spark, rows):
 def test_a_vector_too_wide_for_a_factor_is_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         Whitening.fit(table(spark, "embeddings", [(1, [0.0] * (MAX_WIDTH + 1))]), 2)
+
+
+def test_a_saved_fit_gives_later_embeddings_the_same_axes_and_shows_their_drift(spark, corpus, new_dataset, output):
+    whole = jobs.whitened_embeddings(spark, corpus.path, save_to=output)
+    later = new_dataset().add("embeddings", [row for row in corpus.rows("embeddings") if row["vec_id"] % 7 == 3])
+    whitened = jobs.whitened_embeddings(spark, later.path, load_from=output)
+    assert_same(whitened.drop("identity_error"), whole.where("vec_id % 7 = 3").drop("identity_error"))
+    assert whole.first().identity_error < 1e-10 and whitened.first().identity_error > 0.01
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [0.1, 0.7])]])
+def test_a_fit_without_directions_can_be_saved(spark, output, rows):
+    model = Whitening.fit(table(spark, "embeddings", rows), 2)
+    loaded = Whitening.load(spark, model.save(spark, output))
+    assert (loaded.centre, loaded.directions.shape) == (model.centre, model.directions.shape)
