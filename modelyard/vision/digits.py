@@ -12,6 +12,7 @@ from modelyard.functions.strings import key_matches, segment
 from modelyard.operators.scoring import LinearModel
 from modelyard.operators.search import TrainingSet, Trial, log_uniform, successive_halving, validation_losses
 from modelyard.operators.training import fit_classifier
+from modelyard.plans.sizing import spread
 
 SIDE = 28
 DIGITS = 10
@@ -35,7 +36,7 @@ def read_examples(objects: DataFrame) -> DataFrame:
     key = F.col("object_key")
     pictures = objects.where(key_matches("digits/", r"[^/]+/(?:train|val)/[0-9]/[^/]+\.png"))
     features = value_udf(_features, "array<float>")("content").alias("features")
-    examples = pictures.select(
+    examples = spread(pictures.select(key, "content")).select(
         key, segment(key, 3).alias("subset"), segment(key, 4).cast("int").alias("label"), features
     )
     return examples.where(F.col("features").isNotNull())

@@ -500,7 +500,7 @@ def pet_saved_version_scoring(
 
 
 def _digit_sets(spark: SparkSession, data: str) -> tuple[DataFrame, DataFrame]:
-    examples = stage(digits.read_examples(_objects(spark, data, wide=True)))
+    examples = stage(digits.read_examples(_objects(spark, data)))
     return examples.where(F.col("subset") == "train"), examples.where(F.col("subset") == "val")
 
 
