@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import argmax, let
-from modelyard.functions.arrow_udfs import batch_udf, to_matrix
+from modelyard.functions.arrow_udfs import from_lengths, sliced_udf, to_matrix
 from modelyard.functions.box_grid import unsuppressed
 from modelyard.functions.boxes import CORNERS, iou
 from modelyard.operators.scoring import LinearModel, Model, broadcast_model
 from modelyard.operators.search import TrainingSet, Trial, log_uniform, successive_halving
+from modelyard.plans.sizing import spread
 from modelyard.plans.staging import stage
 from modelyard.vision.annotations import CLASS_NAMES, with_targets
 from modelyard.vision.detections import unpack
 from modelyard.vision.inference import apply_to_pictures
 from modelyard.vision.precision import MATCH_IOU, average_precision, match_boxes
-from modelyard.vision.regions import FEATURES, propose_regions
+from modelyard.vision.regions import FEATURES, propose_for_each
 
 BACKGROUND = len(CLASS_NAMES)
 LEARNING_RATES = (0.001, 1.0)
@@ -33,6 +35,7 @@ WEIGHT_DECAYS = (0.0001, 0.1)
 FINE_TUNING_SLOWDOWN = 4
 # A find that overlaps a better one by more than this is the same object again.
 REPEAT_IOU = 0.7
+JUDGED_PER_CALL = 512
 
 
 @dataclass(frozen=True)
@@ -42,16 +45,50 @@ class RegionDetector:
     model: Model
 
     def __call__(self, pictures: Sequence[np.ndarray]) -> list:
-        return [self.predict(*propose_regions(pixels)) for pixels in pictures]
+        return [self.predict(*proposal) for proposal in propose_for_each(pictures)]
 
     def predict(self, boxes: np.ndarray, features: np.ndarray) -> list[list[float]]:
         """The raw prediction for one picture's regions: flat boxes, labels and scores, best first."""
-        logits = self.model(features)
+        return self.predict_each(Proposals(boxes, features, np.array([len(boxes)])))[0].as_py()
+
+    def predict_each(self, proposals: Proposals) -> pa.Array:
+        """The raw prediction for each of several pictures, from one call of the model."""
+        logits = self.model(proposals.features)
         labels, scores = logits.argmax(axis=1), 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-        found = np.argsort(-scores, kind="stable")
-        found = found[labels[found] != BACKGROUND]
-        found = found[unsuppressed(boxes[found].tolist(), REPEAT_IOU)]
-        return [boxes[found].ravel().tolist(), labels[found].tolist(), scores[found].tolist()]
+        found = np.lexsort((-scores, proposals.pictures))
+        found = proposals.without_repeats(found[labels[found] != BACKGROUND])
+
+        values = np.concatenate([proposals.boxes[found].ravel(), labels[found], scores[found]])
+        first_list = 3 * proposals.pictures[found]
+        lists = np.concatenate([first_list.repeat(4), first_list + 1, first_list + 2])
+        parts = from_lengths(values[lists.argsort(kind="stable")], np.bincount(lists, minlength=3 * proposals.count))
+        return from_lengths(parts, np.full(proposals.count, 3))
+
+
+class Proposals:
+    """The regions of ``count`` pictures, one picture after the other, for any number of detectors to choose from."""
+
+    def __init__(self, boxes: np.ndarray, features: np.ndarray, lengths: np.ndarray):
+        self.boxes, self.features, self.count = boxes, features, len(lengths)
+        self.pictures = np.arange(self.count).repeat(lengths)
+        self._corners, self._kept = boxes.tolist(), {}
+        # Where no region repeats another, no choice among them does.
+        each = [tuple(range(*span)) for span in pairwise([0, *np.cumsum(lengths)])]
+        self._crowded = np.flatnonzero([len(self._unsuppressed(regions)) < len(regions) for regions in each])
+
+    def without_repeats(self, found: np.ndarray) -> np.ndarray:
+        """Of some regions' numbers, by picture and then best first, those that repeat no better one."""
+        numbers, stays = found.tolist(), np.ones(len(found), bool)
+        for start, stop in self.pictures[found].searchsorted(self._crowded[:, None] + (0, 1)).tolist():
+            places = stays[start:stop]
+            places[:] = False
+            places[self._unsuppressed(tuple(numbers[start:stop]))] = True
+        return found[stays]
+
+    def _unsuppressed(self, regions: tuple[int, ...]) -> list[int]:
+        if regions not in self._kept:
+            self._kept[regions] = unsuppressed([self._corners[region] for region in regions], REPEAT_IOU)
+        return self._kept[regions]
 
 
 def untrained_model() -> LinearModel:
@@ -59,7 +96,7 @@ def untrained_model() -> LinearModel:
 
 
 def _regions(pictures: Sequence[np.ndarray]) -> list[list[tuple]]:
-    proposals = map(propose_regions, pictures)
+    proposals = propose_for_each(pictures)
     return [[(*box, row) for box, row in zip(boxes.tolist(), features)] for boxes, features in proposals]
 
 
@@ -99,21 +136,25 @@ class Validation:
     """Photos to judge detectors on. Their regions are proposed once, for any number of models."""
 
     def __init__(self, photos: DataFrame):
-        self._images = stage(usable(with_regions(photos)).select(F.col("key").alias("image_key"), "regions", "targets"))
+        images = usable(with_regions(spread(photos)))
+        self._images = stage(images.select(F.col("key").alias("image_key"), "regions", "targets"))
 
     def judged(self, models: Mapping[int, Model]) -> DataFrame:
         """Per ``model`` number and image_key: the ``targets``, the raw ``prediction`` and its ``boxes``."""
         shipped = broadcast_model({number: RegionDetector(model) for number, model in models.items()})
 
-        def predict_all(regions: pa.StructArray) -> list[tuple]:
+        def predict_all(pictures: pa.ListArray) -> pa.Array:
+            regions, detectors = pictures.flatten(), shipped.value
             boxes = np.column_stack([regions.field(name) for name in CORNERS])
-            features = to_matrix(regions.field("features"))
-            return [(number, detector.predict(boxes, features)) for number, detector in shipped.value.items()]
-
-        predictions = batch_udf(
-            lambda batch: [predict_all(regions.values) for regions in batch],
-            "array<struct<model: int, prediction: array<array<float>>>>",
-        )
+            proposals = Proposals(boxes, to_matrix(regions.field("features")), pictures.value_lengths().to_numpy())
+            found = pa.concat_arrays([detector.predict_each(proposals) for detector in detectors.values()])
+            numbers = np.repeat(list(detectors), len(pictures))
+            by_model = pa.StructArray.from_arrays([numbers, found], ["model", "prediction"])
+            by_picture = by_model.take(np.arange(len(by_model)).reshape(len(detectors), -1).T.ravel())
+            return from_lengths(by_picture, np.full(len(pictures), len(detectors)))
+
+        kind = "array<struct<model: int, prediction: array<array<float>>>>"
+        predictions = sliced_udf(predict_all, kind, JUDGED_PER_CALL)
         predicted = self._images.select("image_key", "targets", predictions("regions").alias("all"))
         per_model = predicted.select("image_key", "targets", F.inline("all"))
         return per_model.withColumn("boxes", unpack(F.col("prediction")))
@@ -149,4 +190,4 @@ class DetectorSearch:
         return self._train(photos, [slower], rungs=(trial.passes + passes,))[0]
 
     def _train(self, photos: DataFrame, trials: Sequence[Trial], rungs: Sequence[int]) -> list[Trial]:
-        return successive_halving(training_set(with_regions(photos)), trials, self._validation.losses, rungs)
+        return successive_halving(training_set(with_regions(spread(photos))), trials, self._validation.losses, rungs)

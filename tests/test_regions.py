@@ -8,7 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from modelyard.functions import box_grid
-from modelyard.vision.regions import FEATURES, propose_regions
+from modelyard.operators.scoring import LinearModel
+from modelyard.vision import regions
+from modelyard.vision.detector import BACKGROUND, REPEAT_IOU, Proposals, RegionDetector, untrained_model
+from modelyard.vision.regions import FEATURES, propose_for_each, propose_regions
 from tests.pictures import noise
 from tests.test_detection import iou, suppress
 
@@ -52,3 +55,44 @@ def test_the_grid_compares_a_box_with_its_neighbours_only(monkeypatch):
     monkeypatch.setattr(box_grid, "_overlap", lambda *pair: compared.append(pair) or overlap(*pair))
     boxes = [(x, y, x + 9, y + 9) for x in range(0, 1000, 10) for y in range(0, 1000, 10)]
     assert len(box_grid.unsuppressed(boxes, 0.1)) == 10_000 and len(compared) < 50_000
+
+
+def mixed_pictures() -> list[np.ndarray]:
+    plain = [np.zeros((4, 6, 3), np.uint8)] * 2
+    noisy = [noise(seed, *shape, 3) for seed, shape in enumerate([(1, 1), (1, 9), (9, 1), (20, 30), (30, 20)])]
+    return [*plain, *noisy, noisy_gradient(40, 50, ((5, 5, 20, 30), (226, 30, 30))), *plain]
+
+
+@pytest.mark.parametrize("pixels_per_pass", [1000, regions.PIXELS_PER_PASS])
+def test_pictures_that_share_a_pass_get_the_regions_that_they_get_alone(monkeypatch, pixels_per_pass):
+    monkeypatch.setattr(regions, "PIXELS_PER_PASS", pixels_per_pass)
+    pictures = mixed_pictures()
+    for together, pixels in zip(propose_for_each(pictures), pictures, strict=True):
+        assert all(map(np.array_equal, together, propose_regions(pixels)))
+    assert propose_for_each([]) == []
+
+
+def test_many_small_pictures_take_no_more_merging_steps_than_one(monkeypatch):
+    steps, merges = [], regions._cheap_merges
+    monkeypatch.setattr(regions, "_cheap_merges", lambda *given: steps.append(1) or merges(*given))
+    RegionDetector(untrained_model())([noisy_gradient(20, 30)])
+    for_one = len(steps)
+    RegionDetector(untrained_model())([noisy_gradient(20, 30)] * 50)
+    assert len(steps) == 2 * for_one
+
+
+def test_predicting_for_many_pictures_suppresses_repeats_within_each():
+    proposed, expected, repeats = propose_for_each(mixed_pictures()), [], 0
+    model = LinearModel.from_matrix(np.random.default_rng(0).normal(size=untrained_model().matrix.shape))
+    for boxes, features in proposed:
+        logits = model(features)
+        labels, scores = logits.argmax(axis=1), 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
+        ranked = sorted(np.flatnonzero(labels != BACKGROUND), key=lambda region: -scores[region])
+        kept = [ranked[place] for place in box_grid.unsuppressed(boxes[ranked].tolist(), REPEAT_IOU)]
+        expected.append([boxes[kept].ravel().tolist(), labels[kept].tolist(), scores[kept].tolist()])
+        repeats += len(ranked) - len(kept)
+    together = Proposals(*map(np.vstack, zip(*proposed)), np.array([len(boxes) for boxes, _ in proposed]))
+    assert repeats and RegionDetector(model).predict_each(together).to_pylist() == expected
+
+    blind = LinearModel(np.eye(BACKGROUND + 1)[BACKGROUND], untrained_model().weights)
+    assert RegionDetector(blind).predict_each(together).to_pylist() == [[[], [], []]] * len(proposed)
