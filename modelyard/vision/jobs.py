@@ -228,7 +228,7 @@ def photo_row_ordinals(spark: SparkSession, data: str, table: str | None = None,
 
 def mask_boxes(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Derive a training box for each pedestrian in the instance masks, listing broken masks in ``unreadable``."""
-    masks = stage(walkers.read_masks(_objects(spark, data, wide=True)))
+    masks = stage(walkers.read_masks(_objects(spark, data)))
     write_json(walkers.unreadable_masks(masks), f"{output_folder(spark, output, 'mask_boxes')}/unreadable")
     return walkers.mask_targets(masks)
 
@@ -243,7 +243,7 @@ def walker_detector_train(spark: SparkSession, data: str, output: str | None = N
 
     The mean best overlap per validation target goes to ``validation``, and unusable pictures to ``left_out``.
     """
-    folder, objects = output_folder(spark, output, "walker_detector"), _objects(spark, data, wide=True)
+    folder, objects = output_folder(spark, output, "walker_detector"), _objects(spark, data)
     pairs = walker_dataset_split(spark, data, seed)
     pictures = stage(walker_detector.examples(objects, pairs, walkers.read_masks(objects)))
     write_json(pictures.where(F.col("reason").isNotNull()).select("image_key", "reason"), f"{folder}/left_out")
@@ -273,7 +273,7 @@ def _judged(spark: SparkSession, data: str) -> DataFrame:
 
 def walker_average_best_iou(spark: SparkSession, data: str, model: str = "walker") -> DataFrame:
     """Measure per set how well the pedestrian detector's surviving boxes cover the masks' pedestrians."""
-    pairs, masks = walkers.pair_by_position(_objects(spark, data)), walkers.read_masks(_objects(spark, data, wide=True))
+    pairs, masks = walkers.pair_by_position(_objects(spark, data)), walkers.read_masks(_objects(spark, data))
     return walkers.average_best_iou(pairs, masks, _predictions(spark, data).where(F.col("model") == model))
 
 

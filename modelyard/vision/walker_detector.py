@@ -11,6 +11,7 @@ from modelyard.functions.box_grid import unsuppressed
 from modelyard.functions.boxes import CORNERS, iou
 from modelyard.operators.scoring import LinearModel
 from modelyard.operators.training import fit_classifier
+from modelyard.plans.sizing import spread
 from modelyard.plans.staging import stage
 from modelyard.vision.detections import OVERLAP_LIMIT, best_first, corner_lists
 from modelyard.vision.detector import regions_of
@@ -28,16 +29,18 @@ def examples(objects: DataFrame, pairs: DataFrame, masks: DataFrame) -> DataFram
         """The targets end at their last pixel, not behind it."""
         return region.withField("x2", region.x2 - 1).withField("y2", region.y2 - 1)
 
-    pictures = objects.where(is_picture()).withColumnRenamed("object_key", "image_key")
-    proposed = pictures.select("image_key", regions_of(F.col("content")).alias("regions"))
+    pictures = objects.where(is_picture()).select(F.col("object_key").alias("image_key"), "content")
     reason = (
         F.when(~F.col("aligned"), "it isn't paired with its own mask")
         .when(F.col("regions").isNull(), "the picture is unreadable")
         .when(F.col("targets").isNull(), "the mask isn't a complete 8-bit grey PNG")
     )
-    joined = pairs.join(proposed, "image_key").join(masks, "mask_key", "left")
+    # The pairs move to the pictures' tasks, so that training and detection are as evenly spread as the decoding.
+    dealt = spread(pictures, "image_key")
+    joined = pairs.join(masks.hint("merge"), "mask_key", "left").join(dealt.hint("merge"), "image_key")
+    proposed = joined.withColumn("regions", regions_of(F.col("content")))
     regions = F.transform("regions", to_last_pixel).alias("regions")
-    return joined.select("image_key", "subset", regions, "targets", reason.alias("reason"))
+    return proposed.select("image_key", "subset", regions, "targets", reason.alias("reason"))
 
 
 def train(pictures: DataFrame) -> LinearModel:

@@ -14,6 +14,7 @@ from modelyard.functions.png import decode
 from modelyard.functions.strings import file_name, key_matches, segment
 from modelyard.operators.ordering import with_positions
 from modelyard.operators.sampling import split_exactly
+from modelyard.plans.sizing import spread
 from modelyard.vision.detections import suppress_overlaps
 
 PEDESTRIAN_LABEL = 1
@@ -31,7 +32,8 @@ def read_masks(objects: DataFrame) -> DataFrame:
     """Each mask's ``targets``: a box per pixel value but the smallest, the background; null if unreadable."""
     instances = value_udf(_instances, "array<struct<instance: int, x1: int, y1: int, x2: int, y2: int>>")
     masks = objects.where(key_matches("walkers/", "[^/]+/PedMasks/.+"))
-    return masks.select(F.col("object_key").alias("mask_key"), instances("content").alias("targets"))
+    dealt = spread(masks.select(F.col("object_key").alias("mask_key"), "content"))
+    return dealt.select("mask_key", instances("content").alias("targets"))
 
 
 def unreadable_masks(masks: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from modelyard.plans.sizing import spread
 from modelyard.plans.staging import stage
 from modelyard.sources.tables import literal_rows
-from modelyard.vision import digits
+from modelyard.vision import digits, walker_detector, walkers
 from tests.pictures import encode_png, noise
 
 
@@ -32,3 +32,13 @@ def test_more_rows_make_more_tasks_not_larger_ones(spark, limit):
 def test_digits_from_one_split_are_decoded_by_all_cores(spark):
     objects = [(f"digits/a/train/{n % 10}/{n}.png", encode_png(noise(n, 28, 28, 1))) for n in range(80)]
     assert task_sizes(digits.read_examples(in_one_split(spark, objects))) == [10] * 8
+
+
+def test_pedestrians_from_one_split_are_decoded_and_learnt_by_all_cores(spark):
+    picture, mask = encode_png(noise(0, 4, 4, 3)), encode_png(noise(0, 4, 4, 1) // 128)
+    files = {"PNGImages/{}.png": picture, "PedMasks/{}_mask.png": mask}
+    rows = [(f"walkers/a/{name.format(n)}", content) for name, content in files.items() for n in range(100, 500)]
+    objects = in_one_split(spark, rows)
+    pairs, masks = walkers.split_sets(walkers.pair_by_position(objects)), walkers.read_masks(objects)
+    for sizes in (task_sizes(masks), task_sizes(walker_detector.examples(objects, pairs, masks))):
+        assert sum(sizes) == 400 and max(sizes) < 80
