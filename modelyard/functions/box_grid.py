@@ -1,4 +1,8 @@
-"""Non-maximum suppression for many boxes, which compares a box only with the kept ones near it."""
+"""Non-maximum suppression.
+
+Among many boxes, a box is compared only with the kept ones near it. Small groups are compared pair by pair instead,
+many groups at once.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,8 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
+
 
 def unsuppressed(boxes: Sequence[Sequence[float]], limit: float) -> list[int]:
     """The places of those boxes (x1, y1, x2, y2), given best first, that overlap no kept one by more than ``limit``.
@@ -27,6 +33,28 @@ def unsuppressed(boxes: Sequence[Sequence[float]], limit: float) -> list[int]:
     return kept
 
 
+def overlapping_pairs(boxes: np.ndarray, groups: np.ndarray, limit: float) -> np.ndarray:
+    """The places, as 2 x n, of any two boxes of one group that overlap by more than ``limit``. ``groups`` is sorted."""
+    places = np.arange(len(groups))
+    followers = groups.searchsorted(groups, side="right") - places - 1
+    first = places.repeat(followers)
+    pairs = np.stack([first, first + 1 + np.arange(len(first)) - (followers.cumsum() - followers)[first]])
+    (ax1, bx1), (ay1, by1), (ax2, bx2), (ay2, by2) = boxes.T.astype(float).take(pairs, axis=1)
+    width, height = np.minimum(ax2, bx2) - np.maximum(ax1, bx1), np.minimum(ay2, by2) - np.maximum(ay1, by1)
+    union = (ax2 - ax1) * (ay2 - ay1) + (bx2 - bx1) * (by2 - by1) - width * height
+    overlaps = np.divide(width * height, union, out=np.zeros(len(first)), where=(width > 0) & (height > 0))
+    return pairs[:, overlaps > limit]
+
+
+def survivors(count: int, pairs: np.ndarray) -> np.ndarray:
+    """Whether each of ``count`` boxes, given best first, is in none of the overlapping ``pairs`` with a kept one."""
+    better, worse, kept = np.minimum(*pairs), np.maximum(*pairs), np.ones(count, bool)
+    # Each step settles at least the next best box of every group.
+    while not np.array_equal(kept, unbeaten := np.bincount(worse[kept[better]], minlength=count) == 0):
+        kept = unbeaten
+    return kept
+
+
 def _overlap(first: Sequence[float], second: Sequence[float]) -> float:
     (ax1, ay1, ax2, ay2), (bx1, by1, bx2, by2) = first, second
     width, height = min(ax2, bx2) - max(ax1, bx1), min(ay2, by2) - max(ay1, by1)

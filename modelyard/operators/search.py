@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.arrays import cross_entropy
 from modelyard.functions.arrow_udfs import from_matrix, to_matrix
 from modelyard.operators.scoring import LinearModel, logits_of
+from modelyard.plans.staging import stage
 
 # The regression's ridge penalty, as a share of the features' mean square.
 RIDGE = 0.25
@@ -39,10 +40,16 @@ class Trial:
 
 
 class TrainingSet:
-    """Staged rows of (features, label), and the second moments of their ``features`` values."""
+    """Staged rows of (features, label), and the second moments of their ``features`` values.
 
-    def __init__(self, examples: DataFrame, features: int):
-        self._examples = examples.select("features", "label")
+    With ``pack`` the rows are staged here instead, as whole Arrow batches. That suits rows with few features,
+    where reading them one by one costs more than a pass itself.
+    """
+
+    def __init__(self, examples: DataFrame, features: int, *, pack: bool = False):
+        self._examples, self._is_packed = examples.select("features", "label"), pack
+        if pack:
+            self._examples = stage(self._examples.mapInArrow(_packed, "batch binary"))
         self._inputs = features + 1
         moments = self._mean_products(lambda inputs, labels: inputs, self._inputs)
         # Not by ``solve``: some OpenBLAS builds deadlock in a threaded LU after a fork, as when Spark starts.
@@ -70,10 +77,11 @@ class TrainingSet:
 
     def _mean_products(self, targets: Callable[[np.ndarray, np.ndarray], np.ndarray], width: int) -> np.ndarray:
         """The mean over all rows of each input, a constant 1 first, times each of ``width`` targets."""
+        is_packed = self._is_packed
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums, rows = 0, 0
-            for batch in batches:
+            for batch in _unpacked(batches) if is_packed else batches:
                 inputs = np.c_[np.ones(len(batch)), to_matrix(batch["features"])]
                 sums, rows = sums + inputs.T @ targets(inputs, batch["label"].to_numpy()), rows + len(batch)
             if rows:
@@ -92,6 +100,20 @@ class TrainingSet:
         return to_matrix(totals["sums"].combine_chunks()) / totals["rows"][0].as_py()
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch["batch"]:
+            yield from pa.ipc.open_stream(packed.as_buffer())
+
+
 def log_uniform(low: float, high: float, count: int, generator: np.random.Generator) -> list[float]:
     """``count`` different draws, one from each equal part of the range on a logarithmic scale."""
     shares = (generator.permutation(count) + generator.random(count)) / count

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +16,16 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.arrays import argmax, let
 from modelyard.functions.arrow_udfs import from_lengths, sliced_udf, to_matrix
-from modelyard.functions.box_grid import unsuppressed
+from modelyard.functions.box_grid import overlapping_pairs, survivors, unsuppressed
 from modelyard.functions.boxes import CORNERS, iou
 from modelyard.operators.scoring import LinearModel, Model, broadcast_model
 from modelyard.operators.search import TrainingSet, Trial, log_uniform, successive_halving
 from modelyard.plans.sizing import spread
 from modelyard.plans.staging import stage
 from modelyard.vision.annotations import CLASS_NAMES, with_targets
-from modelyard.vision.detections import unpack
+from modelyard.vision.detections import pack
 from modelyard.vision.inference import apply_to_pictures
-from modelyard.vision.precision import MATCH_IOU, average_precision, match_boxes
+from modelyard.vision.precision import MATCH_IOU, average_precision, best_target, match_boxes
 from modelyard.vision.regions import FEATURES, propose_for_each
 
 BACKGROUND = len(CLASS_NAMES)
@@ -36,6 +35,12 @@ FINE_TUNING_SLOWDOWN = 4
 # A find that overlaps a better one by more than this is the same object again.
 REPEAT_IOU = 0.7
 JUDGED_PER_CALL = 512
+# Up to this many regions in a picture, comparing all pairs costs less than a grid.
+FEW_REGIONS = 32
+_JUDGED_BOX = (
+    "struct<box_no: int, x1: float, y1: float, x2: float, y2: float, label: int, score: float, "
+    "best_target: int, best_iou: double>"
+)
 
 
 @dataclass(frozen=True)
@@ -51,14 +56,18 @@ class RegionDetector:
         """The raw prediction for one picture's regions: flat boxes, labels and scores, best first."""
         return self.predict_each(Proposals(boxes, features, np.array([len(boxes)])))[0].as_py()
 
-    def predict_each(self, proposals: Proposals) -> pa.Array:
-        """The raw prediction for each of several pictures, from one call of the model."""
+    def find(self, proposals: Proposals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The numbers, labels and scores of the regions that show objects, by picture and then best first."""
         logits = self.model(proposals.features)
         labels, scores = logits.argmax(axis=1), 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
         found = np.lexsort((-scores, proposals.pictures))
         found = proposals.without_repeats(found[labels[found] != BACKGROUND])
+        return found, labels[found], scores[found]
 
-        values = np.concatenate([proposals.boxes[found].ravel(), labels[found], scores[found]])
+    def predict_each(self, proposals: Proposals) -> pa.Array:
+        """The raw prediction for each of several pictures, from one call of the model."""
+        found, labels, scores = self.find(proposals)
+        values = np.concatenate([proposals.boxes[found].ravel(), labels, scores])
         first_list = 3 * proposals.pictures[found]
         lists = np.concatenate([first_list.repeat(4), first_list + 1, first_list + 2])
         parts = from_lengths(values[lists.argsort(kind="stable")], np.bincount(lists, minlength=3 * proposals.count))
@@ -71,23 +80,27 @@ class Proposals:
     def __init__(self, boxes: np.ndarray, features: np.ndarray, lengths: np.ndarray):
         self.boxes, self.features, self.count = boxes, features, len(lengths)
         self.pictures = np.arange(self.count).repeat(lengths)
-        self._corners, self._kept = boxes.tolist(), {}
+        few, many = np.flatnonzero(lengths[self.pictures] <= FEW_REGIONS), np.flatnonzero(lengths > FEW_REGIONS)
+        self._repeats, self._kept = few[overlapping_pairs(boxes[few], self.pictures[few], REPEAT_IOU)], {}
         # Where no region repeats another, no choice among them does.
-        each = [tuple(range(*span)) for span in pairwise([0, *np.cumsum(lengths)])]
-        self._crowded = np.flatnonzero([len(self._unsuppressed(regions)) < len(regions) for regions in each])
+        each = [tuple(range(*span)) for span in self.pictures.searchsorted(many[:, None] + (0, 1))]
+        self._crowded = many[[len(self._unsuppressed(regions)) < len(regions) for regions in each]]
 
     def without_repeats(self, found: np.ndarray) -> np.ndarray:
         """Of some regions' numbers, by picture and then best first, those that repeat no better one."""
-        numbers, stays = found.tolist(), np.ones(len(found), bool)
+        ranks = np.full(len(self.boxes), -1)
+        ranks[found] = np.arange(len(found))
+        pairs = ranks[self._repeats]
+        stays = survivors(len(found), pairs[:, np.minimum(*pairs) >= 0])
         for start, stop in self.pictures[found].searchsorted(self._crowded[:, None] + (0, 1)).tolist():
             places = stays[start:stop]
             places[:] = False
-            places[self._unsuppressed(tuple(numbers[start:stop]))] = True
+            places[self._unsuppressed(tuple(found[start:stop].tolist()))] = True
         return found[stays]
 
     def _unsuppressed(self, regions: tuple[int, ...]) -> list[int]:
         if regions not in self._kept:
-            self._kept[regions] = unsuppressed([self._corners[region] for region in regions], REPEAT_IOU)
+            self._kept[regions] = unsuppressed(self.boxes[list(regions)].tolist(), REPEAT_IOU)
         return self._kept[regions]
 
 
@@ -129,35 +142,38 @@ def training_set(images: DataFrame) -> TrainingSet:
 
     regions = usable(images).select("targets", F.explode("regions").alias("region"))
     overlaps = F.transform("targets", lambda target: iou(F.col("region"), target))
-    return TrainingSet(stage(regions.select("region.features", let(overlaps, label).alias("label"))), FEATURES)
+    return TrainingSet(regions.select("region.features", let(overlaps, label).alias("label")), FEATURES, pack=True)
 
 
 class Validation:
-    """Photos to judge detectors on. Their regions are proposed once, for any number of models."""
+    """Photos to judge detectors on. Their regions are proposed and compared with the targets once, for all models."""
 
     def __init__(self, photos: DataFrame):
         images = usable(with_regions(spread(photos)))
-        self._images = stage(images.select(F.col("key").alias("image_key"), "regions", "targets"))
+        best_targets = F.transform("regions", lambda region: best_target(region)).alias("best_targets")
+        self._images = stage(images.select(F.col("key").alias("image_key"), "regions", "targets", best_targets))
 
     def judged(self, models: Mapping[int, Model]) -> DataFrame:
-        """Per ``model`` number and image_key: the ``targets``, the raw ``prediction`` and its ``boxes``."""
+        """Per ``model`` number and image_key: the ``targets``, the raw ``prediction`` and its ``boxes``.
+
+        Each box also has the fields of its ``best_target``.
+        """
         shipped = broadcast_model({number: RegionDetector(model) for number, model in models.items()})
 
-        def predict_all(pictures: pa.ListArray) -> pa.Array:
-            regions, detectors = pictures.flatten(), shipped.value
+        def predict_all(pictures: pa.ListArray, best_targets: pa.ListArray) -> pa.Array:
+            regions, bests, detectors = pictures.flatten(), best_targets.flatten(), shipped.value
             boxes = np.column_stack([regions.field(name) for name in CORNERS])
             proposals = Proposals(boxes, to_matrix(regions.field("features")), pictures.value_lengths().to_numpy())
-            found = pa.concat_arrays([detector.predict_each(proposals) for detector in detectors.values()])
+            found = pa.concat_arrays([_judged_boxes(detector, proposals, bests) for detector in detectors.values()])
             numbers = np.repeat(list(detectors), len(pictures))
-            by_model = pa.StructArray.from_arrays([numbers, found], ["model", "prediction"])
+            by_model = pa.StructArray.from_arrays([numbers, found], ["model", "boxes"])
             by_picture = by_model.take(np.arange(len(by_model)).reshape(len(detectors), -1).T.ravel())
             return from_lengths(by_picture, np.full(len(pictures), len(detectors)))
 
-        kind = "array<struct<model: int, prediction: array<array<float>>>>"
-        predictions = sliced_udf(predict_all, kind, JUDGED_PER_CALL)
-        predicted = self._images.select("image_key", "targets", predictions("regions").alias("all"))
+        predict = sliced_udf(predict_all, f"array<struct<model: int, boxes: array<{_JUDGED_BOX}>>>", JUDGED_PER_CALL)
+        predicted = self._images.select("image_key", "targets", predict("regions", "best_targets").alias("all"))
         per_model = predicted.select("image_key", "targets", F.inline("all"))
-        return per_model.withColumn("boxes", unpack(F.col("prediction")))
+        return per_model.select("image_key", "targets", "model", pack(F.col("boxes")).alias("prediction"), "boxes")
 
     def mean_precisions(self, models: Mapping[int, Model]) -> dict[int, float]:
         """Each model's mean average precision; none if the photos have no targets."""
@@ -170,6 +186,16 @@ class Validation:
         return {trial.number: 1 - means.get(trial.number, 0.0) for trial in trials}
 
 
+def _judged_boxes(detector: RegionDetector, proposals: Proposals, best_targets: pa.StructArray) -> pa.Array:
+    """Each picture's finds as a list of ``_JUDGED_BOX``, given the best target of every region."""
+    found, labels, scores = detector.find(proposals)
+    pictures, corners = proposals.pictures[found], proposals.boxes[found].T.astype(np.float32)
+    numbers, bests = np.arange(len(found)) - pictures.searchsorted(pictures), best_targets.take(found)
+    names = ["box_no", *CORNERS, "label", "score", *(field.name for field in bests.type)]
+    boxes = pa.StructArray.from_arrays([numbers, *corners, labels, scores, *bests.flatten()], names)
+    return from_lengths(boxes, np.bincount(pictures, minlength=proposals.count))
+
+
 class DetectorSearch:
     """Trains detectors with many settings side by side, and judges them on validation photos."""
 

@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from modelyard.functions import box_grid
+from modelyard.operators import ordering
+from modelyard.operators.scoring import LinearModel
+from modelyard.operators.search import TrainingSet, Trial
+from modelyard.plans.staging import stage
 from modelyard.sources.tables import literal_rows
-from modelyard.vision.detector import BACKGROUND, Validation
-from tests.pictures import encode_png
+from modelyard.vision import precision
+from modelyard.vision.detections import unpack
+from modelyard.vision.detector import BACKGROUND, REPEAT_IOU, Proposals, RegionDetector, Validation, untrained_model
+from tests.pictures import encode_png, noise
+from tests.support import assert_same
 
 
 def test_each_checkpoint_scores_many_photos_in_one_call(spark):
@@ -21,3 +31,71 @@ def test_each_checkpoint_scores_many_photos_in_one_call(spark):
     assert sorted((int(row.image_key), row.model, *row.prediction[:2]) for row in judged) == [
         (width, passes, [0, 0, width, 2], [labels[passes]]) for width in widths for passes in sorted(labels)
     ]
+
+
+def test_photos_with_few_regions_lose_their_repeats_without_a_call_per_pair(monkeypatch):
+    generator, lengths = np.random.default_rng(0), np.tile(np.arange(1, 31), 5)
+    boxes = generator.integers(0, 5, (lengths.sum(), 4)) + (0, 0, 10, 10)
+    ranked = [generator.permutation(length)[1:] + stop - length for length, stop in zip(lengths, lengths.cumsum())]
+    expected = np.concatenate([found[box_grid.unsuppressed(boxes[found].tolist(), REPEAT_IOU)] for found in ranked])
+    monkeypatch.delattr(box_grid, "_overlap")
+    kept = Proposals(boxes, np.zeros((len(boxes), 1)), lengths).without_repeats(np.concatenate(ranked))
+    assert kept.tolist() == expected.tolist() and len(kept) < sum(map(len, ranked))
+
+
+def test_regions_are_compared_with_the_targets_once_for_all_checkpoints(spark, monkeypatch):
+    box = "<bndbox><xmin>{0}</xmin><ymin>0</ymin><xmax>{1}</xmax><ymax>1</ymax></bndbox>"
+    objects = [f"<object><name>bird</name>{box.format(left, left + 1.25)}</object>" for left in range(3)]
+    pictures = [noise(seed, 1 + seed % 9, 6, 3) for seed in range(24)]
+    photos = [
+        (str(number), encode_png(pixels), f"<annotation>{''.join(objects[: number % 4])}</annotation>")
+        for number, pixels in enumerate(pictures)
+    ]
+    matrices = np.random.default_rng(0).normal(size=(3, *untrained_model().matrix.shape))
+    matrices[1, 0, 2] = matrices[2, 0, BACKGROUND] = 100
+    models = dict(enumerate(map(LinearModel.from_matrix, matrices)))
+    validation = Validation(literal_rows(spark, photos, "key string, image binary, annotations string"))
+    judged = validation.judged(models)
+    assert {(row.model, int(row.image_key)): row.prediction for row in judged.collect()} == {
+        (passes, number): [np.float32(values).tolist() for values in prediction]
+        for passes, model in models.items()
+        for number, prediction in enumerate(RegionDetector(model)(pictures))
+    }
+
+    expected = precision.match_rows(precision.match_boxes(judged.withColumn("boxes", unpack(F.col("prediction")))))
+    monkeypatch.delattr(precision, "iou")
+    assert_same(precision.match_rows(precision.match_boxes(validation.judged(models))), expected.toArrow())
+    assert expected.where("true_positive").count() > 10
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_average_precision_stages_blocks_of_ranked_boxes_and_stays_exact(spark, monkeypatch):
+    generator, count = np.random.default_rng(0), 3000
+    scores, labels = generator.integers(0, 64, count) / 64, generator.integers(0, 3, count)
+    # Middling scores never hit, so some blocks are empty and later ones raise the envelope. Class 2 has no hits.
+    hits = (generator.random(count) < 1.1 - scores) & (abs(scores - 0.6) > 0.1) & (labels < 2)
+    boxes = enumerate(zip(labels.tolist(), scores.tolist(), hits.tolist()))
+    rows = [("m", f"{number:04}", [(0, *box)], [box[0]]) for number, box in boxes]
+    box = "struct<box_no: int, label: int, score: float, true_positive: boolean>"
+    schema = f"model string, image_key string, matches array<{box}>, target_labels array<int>"
+    expected = {}
+    for label in range(3):
+        ranked = hits[labels == label][np.argsort(-scores[labels == label], kind="stable")]
+        envelope = np.maximum.accumulate((ranked.cumsum() / np.arange(1, len(ranked) + 1))[::-1])[::-1]
+        expected[label] = (envelope * ranked).mean()
+
+    staged = []
+    monkeypatch.setattr(ordering, "BLOCK_BITS", 5)
+    monkeypatch.setattr(ordering, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    classes = precision.average_precision(literal_rows(spark, rows, schema))
+    assert dict(classes.select("label", "ap").collect()) == pytest.approx(expected, abs=1e-12)
+    assert count / 32 <= sum(rows.count() for rows in staged) < count / 16
+
+
+@pytest.mark.parametrize("count", [0, 25_000])
+def test_packed_examples_train_the_same_checkpoint(spark, count):
+    features = F.array(F.sin("id"), F.cos("id")).cast("array<float>").alias("features")
+    examples = spark.range(count, numPartitions=2).select(features, (F.sin("id") > 0.3).cast("int").alias("label"))
+    trial = Trial(0, 0.5, 0.001, LinearModel.untrained(2, 2))
+    plain, packed = (TrainingSet(examples, 2, pack=pack).advance([trial])[0].model.matrix for pack in (False, True))
+    assert np.array_equal(plain, packed) and packed.any() == bool(count)
